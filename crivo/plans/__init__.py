@@ -1,6 +1,6 @@
 """The batch jobs and analyses, one package per subject.
 
 Jobs take paths, and analyses take and return DataFrames. Each package's ``queries`` module
-wires them to an archive folder, as functions of ``(spark, archive)``. Its ``sql`` folder states
+wires them to an archive folder, as functions of ``(spark, archive)``. Its ``sql`` module states
 the same results in DuckDB's SQL, against which the tests check them.
 """

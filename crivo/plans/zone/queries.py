@@ -5,38 +5,21 @@ from dataclasses import asdict
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from crivo.concurrency import side_by_side
-from crivo.plans.zone import datasets, refresh, tables
+from crivo.plans.zone.refresh import refresh_zone
+from crivo.plans.zone.restore import restore_raw_zone
+from crivo.plans.zone.tables import load_tables
 from crivo.scratch import scratch_folder
-from crivo.sources import layouts
-from crivo.sources.archive import read_table
-from crivo.sources.restore import restore_export, restore_station_files
-
-_EXPORTS = {
-    datasets.APPOINTMENTS: layouts.APPOINTMENTS,
-    datasets.CANCELLATIONS: layouts.CANCELLATIONS,
-}
 
 
 def _restored_zone(spark: SparkSession, archive: str) -> str:
-    """The root of a scratch zone whose raw folders are restored from the archive."""
     root = scratch_folder(spark, "zone")
-
-    def restore(dataset: datasets.Dataset) -> None:
-        raw = dataset.folder(root, "raw")
-        if export := _EXPORTS.get(dataset):
-            restore_export(read_table(spark, archive, export.table), export, raw)
-        else:
-            files = read_table(spark, archive, "weather_files")
-            restore_station_files(files, read_table(spark, archive, "weather_readings"), raw)
-
-    side_by_side(spark, restore, list(datasets.DATASETS.values()))
+    restore_raw_zone(spark, archive, root)
     return root
 
 
 def trusted_zone_refresh(spark: SparkSession, archive: str) -> DataFrame:
     """Refresh the three trusted datasets from restored raw files, and account for every row."""
-    outcomes = refresh.refresh_zone(spark, _restored_zone(spark, archive))
+    outcomes = refresh_zone(spark, _restored_zone(spark, archive))
     records = pa.Table.from_pylist(list(map(asdict, outcomes)))
     counts = records.select(["dataset", "rows_read", "rows_dropped", "rows_written"])
     return spark.createDataFrame(counts)
@@ -45,5 +28,5 @@ def trusted_zone_refresh(spark: SparkSession, archive: str) -> DataFrame:
 def trusted_tables_load(spark: SparkSession, archive: str) -> DataFrame:
     """Publish the refreshed trusted files as typed tables, and say what each month holds."""
     root = _restored_zone(spark, archive)
-    refresh.refresh_zone(spark, root)
-    return tables.load_tables(spark, root)
+    refresh_zone(spark, root)
+    return load_tables(spark, root)

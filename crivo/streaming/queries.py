@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crivo.scratch import scratch_folder
 from crivo.sources.replay import replay_to_inbox
 from crivo.streaming import appointments, board, rain_alerts, salon_matches, station_days
+from crivo.streaming.running import await_all
 
 
 def _replay(spark: SparkSession, archive: str, table: str) -> DataFrame:
@@ -15,14 +16,14 @@ def stream_weather_daily(spark: SparkSession, archive: str) -> DataFrame:
     """Keep each station's labelled days up to date from a stream of raw lines."""
     path = scratch_folder(spark, "station-days")
     lines = _replay(spark, archive, "weather_readings")
-    station_days.start_station_days(lines, path).awaitTermination()
+    await_all(station_days.start_station_days(lines, path))
     return station_days.read_streamed_days(spark, path)
 
 
 def stream_station_latest(spark: SparkSession, archive: str) -> DataFrame:
     """Keep a board of each station's latest temperature, and of which have fallen silent."""
     path = scratch_folder(spark, "board")
-    board.start_board(_replay(spark, archive, "weather_readings"), path).awaitTermination()
+    await_all(board.start_board(_replay(spark, archive, "weather_readings"), path))
     return board.read_board(spark, path)
 
 
@@ -30,7 +31,7 @@ def stream_rain_alerts(spark: SparkSession, archive: str) -> DataFrame:
     """Raise an alert when a station gets 50 mm of rain within a sliding 24 hours."""
     path = scratch_folder(spark, "rain-alerts")
     lines = _replay(spark, archive, "weather_readings")
-    rain_alerts.start_rain_alerts(lines, path).awaitTermination()
+    await_all(rain_alerts.start_rain_alerts(lines, path))
     return rain_alerts.read_rain_alerts(spark, path)
 
 
@@ -38,8 +39,7 @@ def stream_appointments_clean(spark: SparkSession, archive: str) -> DataFrame:
     """Clean appointment rows as they arrive, and append each once to the trusted zone."""
     path = scratch_folder(spark, "appointments")
     exported = _replay(spark, archive, "appointments")
-    for query in appointments.start_appointment_cleaning(exported, path):
-        query.awaitTermination()
+    await_all(appointments.start_appointment_cleaning(exported, path))
     return appointments.read_cleaned_appointments(spark, path)
 
 
@@ -48,5 +48,5 @@ def stream_cancel_no_show_match(spark: SparkSession, archive: str) -> DataFrame:
     path = scratch_folder(spark, "matches")
     cancellations = _replay(spark, archive, "salon_cancellations")
     no_shows = _replay(spark, archive, "salon_no_shows")
-    salon_matches.start_matching(cancellations, no_shows, path).awaitTermination()
+    await_all(salon_matches.start_matching(cancellations, no_shows, path))
     return salon_matches.read_matches(spark, path)

@@ -1,6 +1,6 @@
-"""Starting streams."""
+"""Starting streams, and waiting for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,3 +17,14 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Hand each batch and its number to ``load``. After a stop, the last may be handed again."""
     return checkpointed(stream, f"{path}/checkpoint", every).foreachBatch(load).start()
+
+
+def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
+    running = list(started) if isinstance(started, Sequence) else [started]
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
