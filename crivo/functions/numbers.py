@@ -6,18 +6,22 @@ from pyspark.sql import functions as F
 # The value that weather loggers write when a sensor gave nothing.
 SENTINEL = -9999.0
 
-_DECIMAL = r" *[+-]?(?:\d+(?:[.,]\d*)?|[.,]\d+) *"
+_DECIMAL = r"\A *[+-]?(?:\d+(?:[.,]\d*)?|[.,]\d+) *\z"
+_PLAIN_FIELD = r"-?+\d*+[.,]?+\d*+(?<![-.,]);"
 
 
 def is_decimal(text: Column) -> Column:
     """True for a sign and digits with at most one comma or point, and spaces around them."""
-    return text.rlike(rf"\A{_DECIMAL}\z")
+    return text.rlike(_DECIMAL)
 
 
-def all_decimal_or_empty(*texts: Column | str) -> Column:
-    """True if each value is a number, empty or null. One match is faster than one per value."""
-    fields = rf"\A(?>(?:{_DECIMAL})?;){{{len(texts)}}}\z"
-    return F.array_join(F.array(*texts, F.lit("")), ";", "").rlike(fields)
+def all_plain_or_empty(*texts: Column | str) -> Column:
+    """True if each value is null, empty or a plainly written number such as ``-20,5``.
+
+    One match clears a whole line, so that only the few others need a check of each value.
+    """
+    fields = F.array_join(F.array(*texts, F.lit("")), ";", "")
+    return fields.rlike(rf"\A{_PLAIN_FIELD * len(texts)}\z")
 
 
 def comma_to_point(text: Column) -> Column:
@@ -26,11 +30,15 @@ def comma_to_point(text: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """Read ``20,5``, ``,5`` or ``20.5`` as a double.
+    """Read what ``is_decimal``, such as ``20,5``, ``,5`` or ``20.5``; all else gives null.
 
-    All else is null, also what a plain cast would accept, such as ``NaN`` and ``1e3``.
+    A bare cast would also take ``NaN``, ``1e3``, ``3d`` and white space. None of those still
+    reads once it is given an exponent, and that check costs half as much as a pattern would.
     """
-    return F.when(is_decimal(text), comma_to_point(text).try_cast("double"))
+    trimmed = F.trim(text)
+    starts_like_number = trimmed.between("+", ":")
+    with_exponent = F.concat(comma_to_point(trimmed), F.lit("e0"))
+    return F.when(starts_like_number, with_exponent.try_cast("double"))
 
 
 def replace_sentinel(

@@ -35,14 +35,20 @@ _FOLDABLE_CODE_POINTS = range(0x80, 0x20000)
 _ASCII_RUN_OR_OTHER_CHARACTER = r"\p{ASCII}+|\P{ASCII}"
 
 
+@cache
+def _missing_marks() -> tuple[Column, ...]:
+    """Built once, because each literal costs several calls into the JVM."""
+    return tuple(map(F.lit, MISSING_MARKS))
+
+
 def is_missing(text: Column) -> Column:
     """True for null and for the missing marks; never null itself."""
-    return text.isNull() | text.isin(*MISSING_MARKS)
+    return text.isNull() | text.isin(*_missing_marks())
 
 
 def null_if_missing(text: Column) -> Column:
     """Null in place of a missing mark."""
-    return F.when(~text.isin(*MISSING_MARKS), text)
+    return F.when(~text.isin(*_missing_marks()), text)
 
 
 def null_if_empty(text: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crivo.errors import SetupError
-from crivo.functions import codes, dates, text
+from crivo.functions import codes, dates, numbers, text
 from crivo.functions.checks import Parser, is_unreadable, parse_or_fail
 from crivo.operators.columns import (
     column,
@@ -28,6 +28,8 @@ from crivo.operators.columns import (
 
 Names = Sequence[str]
 
+_MAX_UNROLLED_PARSES = 9
+
 
 def null_missing_marks(table: DataFrame, columns: Names | None = None) -> DataFrame:
     """Turn ``N/A``, ``null``, empty text and the other missing marks into null."""
@@ -82,6 +84,20 @@ def binary_flags(
     return map_columns(table, lambda value: codes.yes_no_to_binary(value, unmapped), columns)
 
 
+def parse_decimals(table: DataFrame, columns: Names) -> DataFrame:
+    """Read numbers with a decimal comma or point as doubles. Unreadable text gives null.
+
+    Spark generates one method for a whole row, and the JVM does not compile a very long one. So
+    many columns are parsed in a loop, though Spark can then no longer skip the unused ones.
+    """
+    if len(columns) <= _MAX_UNROLLED_PARSES:
+        return map_columns(table, numbers.parse_decimal, columns)
+    require_columns(table, columns)
+    parsed = F.transform(F.array(*map(column, columns)), numbers.parse_decimal)
+    values = {name: F.col("_parsed")[place] for place, name in enumerate(columns)}
+    return table.withColumn("_parsed", parsed).withColumns(values).drop("_parsed")
+
+
 def standardize_timestamps(table: DataFrame, columns: Names) -> DataFrame:
     """Rewrite ISO timestamps day first. An unreadable one stops the job."""
 
@@ -113,6 +129,7 @@ RULES: Mapping[str, Callable[..., DataFrame]] = {
         collapse_spaces,
         standardize_codes,
         binary_flags,
+        parse_decimals,
         standardize_timestamps,
         standardize_dates,
     )

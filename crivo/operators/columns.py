@@ -27,6 +27,12 @@ def text_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, StringType)]
 
 
+def columns_except(table: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The names of all columns but the keys, for a rule that applies to all the others."""
+    require_columns(table, keys)
+    return [name for name in table.columns if name not in keys]
+
+
 def require_columns(table: DataFrame, names: Iterable[str]) -> None:
     """Fail unless the table has all these columns."""
     present = table.columns
@@ -78,12 +84,6 @@ def map_columns(table: DataFrame, rule: ColumnRule, names: Sequence[str]) -> Dat
     return table.withColumns({name: rule(column(name)) for name in names})
 
 
-def map_columns_except(table: DataFrame, rule: ColumnRule, keys: Sequence[str]) -> DataFrame:
-    """Apply a rule to every column but the keys."""
-    require_columns(table, keys)
-    return map_columns(table, rule, [name for name in table.columns if name not in keys])
-
-
 def map_text(table: DataFrame, rule: ColumnRule, names: Sequence[str] | None = None) -> DataFrame:
     """Apply a rule to the named columns or, by default, to every string column."""
     return map_columns(table, rule, text_columns(table) if names is None else names)

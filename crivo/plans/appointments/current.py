@@ -9,9 +9,10 @@ from crivo.functions.text import name_key
 from crivo.operators.columns import with_required_column
 from crivo.sources.stored import IncrementalTable
 
-# Ids rise with time, so an export touches few of the stored table's ranges of ids.
-IDS_PER_RANGE = 10_000_000
-PARTITIONS = 256
+# The stored table is divided into ranges of ids. Ids rise with time, so an export touches few.
+# Each range is a little wider than the one before, which keeps them few whatever the ids are.
+FIRST_RANGE_IDS = 100_000
+RANGE_GROWTH = 0.01
 
 
 def typed_versions(exported: DataFrame) -> DataFrame:
@@ -76,5 +77,6 @@ def read_current_appointments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, path: str) -> IncrementalTable:
-    partition = F.pmod(F.floor(F.col("appointment_id") / IDS_PER_RANGE), F.lit(PARTITIONS))
+    first_ranges = F.abs(F.col("appointment_id") / FIRST_RANGE_IDS)
+    partition = F.floor(F.log1p(first_ranges * RANGE_GROWTH) / RANGE_GROWTH)
     return IncrementalTable(spark, path, partition, latest_versions)

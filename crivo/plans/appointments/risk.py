@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,7 +123,7 @@ def odds_ratios(appointments: DataFrame) -> DataFrame:
 
     coefficients = [None] * (len(terms) + 1)
     if 0 < no_shows < row_count:
-        regression = LogisticRegression(labelCol="no_show", tol=1e-14, maxIter=200)
+        regression = GeneralizedLinearRegression(labelCol="no_show", family="binomial")
         model = regression.fit(_vectorised(examples))
         coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
     fitted = pa.table(

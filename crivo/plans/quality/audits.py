@@ -39,8 +39,9 @@ def date_form(text: Column) -> Column:
 def date_census(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many values of each column have each ``date_form``, with the smallest as an example."""
     values = table.unpivot([], list(map(column, columns)), "column_name", "value")
-    return values.groupBy("column_name", date_form(F.col("value")).alias("form")).agg(
-        F.count("*").alias("value_count"), F.min("value").alias("example")
+    spellings = values.groupBy("column_name", "value").count()
+    return spellings.groupBy("column_name", date_form(F.col("value")).alias("form")).agg(
+        F.sum("count").alias("value_count"), F.min("value").alias("example")
     )
 
 

@@ -162,8 +162,8 @@ def parse_time_of_day(spark: SparkSession, archive: str) -> DataFrame:
 
 def parse_decimal_comma(spark: SparkSession, archive: str) -> DataFrame:
     """Read all 17 measures of the weather lines as numbers, the sentinel among them."""
-    measures = _lines(spark, archive, *layouts.STATION_MEASURES)
-    return columns.map_columns_except(measures, numbers.parse_decimal, _LINE_KEY)
+    lines = _lines(spark, archive, *layouts.STATION_MEASURES)
+    return cleaning.parse_decimals(lines, columns.columns_except(lines, _LINE_KEY))
 
 
 def replace_sentinel(spark: SparkSession, archive: str) -> DataFrame:

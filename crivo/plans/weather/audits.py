@@ -8,7 +8,7 @@ from crivo.functions.checks import is_unreadable
 from crivo.functions.labels import temperature_band
 from crivo.functions.numbers import (
     SENTINEL,
-    all_decimal_or_empty,
+    all_plain_or_empty,
     replace_sentinel,
     round_half_even,
 )
@@ -25,6 +25,15 @@ from crivo.plans.weather.readings import (
 )
 from crivo.sources.layouts import STATION_DIALECT, STATION_FIELDS, STATION_MEASURES
 
+_CHECKED_MEASURES = (
+    *MAIN_MEASURES,
+    "temp_orvalho_c",
+    "temp_max_c",
+    "temp_min_c",
+    "vento_direcao_graus",
+    "vento_rajada_max_ms",
+)
+
 
 def _header_fields() -> Column:
     return count_of(F.col("header_line"), STATION_DIALECT.separator) + 1
@@ -77,7 +86,7 @@ def value_rejects(lines: DataFrame) -> DataFrame:
         **{name: is_unreadable_measure(F.col(name)) for name in STATION_MEASURES},
     }
     doubtful = lines.where(
-        faults["data"] | faults["hora_utc"] | ~all_decimal_or_empty(*STATION_MEASURES)
+        faults["data"] | faults["hora_utc"] | ~all_plain_or_empty(*STATION_MEASURES)
     )
     checks = {name: F.when(fault, F.array(name)) for name, fault in faults.items()}
     field = F.col("field")
@@ -107,7 +116,7 @@ def plausibility_checks(lines: DataFrame) -> DataFrame:
         "DEW_ABOVE_TEMP": F.when(dew_point > air, dew_point),
     }
     line = ["file_id", "line_no", "station", "DATA"]
-    broken = findings(dated_readings(lines), line, rules, "rule_name", "observed")
+    broken = findings(dated_readings(lines, _CHECKED_MEASURES), line, rules, "rule_name", "observed")
     return broken.select("file_id", "line_no", "rule_name", "station", "DATA", "observed")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crivo.errors import DataQualityError, MissingInputError
 from crivo.functions import dates
-from crivo.functions.numbers import all_decimal_or_empty
+from crivo.functions.numbers import all_plain_or_empty
 from crivo.operators.rollup import finish_subtotals, merge_subtotals, subtotals
 from crivo.plans.csv_job import JobCounts, quarantine_beside
 from crivo.plans.weather.days import (
@@ -107,7 +107,7 @@ def _digest(records: DataFrame, sentinel_as: float | None) -> DataFrame:
     day = dates.year_first_date(F.col("data"))
     lines = lines.withColumns({"DATA": day, "is_header": is_header})
     noted = F.struct(*records.columns, F.array(*STATION_MEASURES).alias("measures"))
-    worth_noting = is_header | F.col("DATA").isNull() | ~all_decimal_or_empty(*STATION_MEASURES)
+    worth_noting = is_header | F.col("DATA").isNull() | ~all_plain_or_empty(*STATION_MEASURES)
     lines = lines.withColumn("noted", F.when(worth_noting, noted))
     readings = with_typed_measures(lines, MAIN_MEASURES, sentinel_as)
     return subtotals(readings, ["is_header", "DATA", "noted"], COUNTED_DAY_MEASURES)

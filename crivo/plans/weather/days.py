@@ -11,6 +11,7 @@ from crivo.operators.columns import map_columns
 from crivo.operators.rollup import COUNT, MAX, MEAN, MIN, SUM, Measure, roll_up
 from crivo.operators.tables import with_prior_year
 from crivo.plans.weather.readings import MAIN_MEASURES, PUBLISHED_SENTINEL, dated_readings
+from crivo.scratch import stage
 from crivo.sources.stored import replace_partitions
 
 # A day's extremes are those of the air temperature, not of the loggers' own hourly extremes.
@@ -78,11 +79,15 @@ def beside_prior_year(days: DataFrame) -> DataFrame:
 
 
 def store_station_days(lines: DataFrame, path: str, years: Collection[int] | None = None) -> None:
-    """Store the station days by year. Only the ``years`` that are run are replaced."""
+    """Replace the stored station days of some ``years``; by default, of all that have lines."""
     days = station_days(lines).withColumn("year", F.year("DATA"))
-    if years is not None:
-        days = days.where(F.col("year").isin(*years))
-    replace_partitions(days, path, "year")
+    if years is None:
+        replace_partitions(days, path, "year")
+        return
+    chosen = stage(days.where(F.col("year").isin(*years)))
+    for year in years:
+        its_days = chosen.where(F.col("year") == year).drop("year")
+        its_days.write.parquet(f"{path}/year={year}", mode="overwrite")
 
 
 def read_station_days(spark: SparkSession, path: str) -> DataFrame:

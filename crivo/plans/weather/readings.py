@@ -1,7 +1,7 @@
 """Typing the raw lines of station files.
 
 Raw fields have lower-case names, and typed ones upper-case names. Other columns, such as the
-station or the file, pass through. Spark parses only the measures that a later step uses.
+station or the file, pass through.
 """
 
 from collections.abc import Sequence
@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crivo.functions import dates
-from crivo.functions.numbers import is_decimal, parse_decimal, replace_sentinel
+from crivo.functions.numbers import is_decimal, replace_sentinel
 from crivo.functions.text import is_missing
-from crivo.operators.columns import map_columns, with_required_column
+from crivo.operators.cleaning import parse_decimals
+from crivo.operators.columns import with_required_column
 from crivo.sources.layouts import STATION_FIELDS, STATION_MEASURES
 
 RAIN = "precipitacao_mm"
@@ -29,9 +30,9 @@ def with_typed_measures(
     lines: DataFrame, measures: Sequence[str], sentinel_as: float | None
 ) -> DataFrame:
     """Turn raw measures into doubles with upper-case names. Unreadable text gives null."""
-    parsed = lines.withColumns({name.upper(): parse_decimal(F.col(name)) for name in measures})
-    names = [name.upper() for name in measures]
-    return map_columns(parsed, lambda value: replace_sentinel(value, sentinel_as), names)
+    return parse_decimals(lines, measures).withColumns(
+        {name.upper(): replace_sentinel(F.col(name), sentinel_as) for name in measures}
+    )
 
 
 def dated_readings(

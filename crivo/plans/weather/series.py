@@ -4,7 +4,7 @@ All take current readings, one per station and minute at most. Series are cut in
 30 days, so a window never holds more than about 45,000 readings, however busy the station.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crivo.functions.dates import DAY, HOUR, from_epoch_seconds, to_epoch_seconds
@@ -18,13 +18,17 @@ BLOCK_SECONDS = 30 * DAY
 
 def sensor_outages(readings: DataFrame, min_readings: int = 3) -> DataFrame:
     """The runs of readings in which a main sensor gave nothing, and when it recovered."""
-    sensors = (
-        F.struct(F.lit(name).alias("measure"), F.isnull(name).alias("silent"))
-        for name in MAIN_MEASURES
+    in_block = Window.partitionBy("station", "block").orderBy("at")
+    silent = F.array(*map(F.isnull, MAIN_MEASURES))
+    rows = _on_time_axis(readings).withColumn("now", silent)
+    rows = rows.withColumn("before", F.lag("now").over(in_block))
+
+    # Of the readings in which a sensor works, only the first of each stretch ends an outage.
+    states = (
+        rows.select("station", "block", "at", "before", F.posexplode("now").alias("no", "silent"))
+        .where(F.col("silent") | F.coalesce(F.get("before", "no"), F.lit(True)))
+        .withColumn("measure", F.get(F.lit(list(MAIN_MEASURES)), "no"))
     )
-    # Shuffling first moves each reading once, and not once per sensor.
-    in_blocks = _on_time_axis(readings).repartition("station", "block")
-    states = in_blocks.select("station", "block", "at", F.inline(F.array(*sensors)))
     runs = find_runs(
         states, ["station", "measure"], "at", "block", alike=["silent"], min_rows=min_readings
     )

@@ -49,25 +49,11 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_fields(records: DataFrame, names: Sequence[str], dialect: Dialect) -> DataFrame:
-    """Append the fields of each record as text, named by position. Empty ones are null.
-
-    Most records hold no quote, and splitting those is much faster than parsing them.
-    """
-    record = F.col("record")
-    quoted = record.contains(QUOTE)
+    """Append the fields of each record as text, named by position. Empty ones are null."""
     schema = ", ".join(f"field_{place} string" for place in range(len(names)))
-    parsed = F.from_csv(record, schema, {"sep": dialect.separator, "escape": QUOTE})
-    cut = records.withColumns(
-        {
-            "_parsed": F.when(quoted, parsed),
-            "_split": F.when(~quoted, F.split(record, re.escape(dialect.separator))),
-        }
-    )
-    fields = (
-        F.expr(f"nullif(coalesce(get(_split, {place}), _parsed.field_{place}), '')").alias(name)
-        for place, name in enumerate(names)
-    )
-    return cut.select(*records.columns, *fields)
+    fields = F.from_csv("record", schema, {"sep": dialect.separator, "escape": QUOTE})
+    parsed = records.withColumn("_fields", fields).select(*records.columns, "_fields.*")
+    return parsed.toDF(*records.columns, *names)
 
 
 def records_of_small_files(contents: DataFrame, dialect: Dialect) -> DataFrame:

@@ -58,11 +58,8 @@ def _head() -> Column:
 
 
 def _data_line() -> Column:
-    separator = STATION_DIALECT.separator
-    needs_quotes = F.concat_ws("", *STATION_FIELDS).rlike(f'[{separator}"\r\n]')
-    quoted = F.to_csv(F.struct(*STATION_FIELDS), {**VERBATIM_OPTIONS, "sep": separator})
-    plain = F.array_join(F.array(*STATION_FIELDS), separator, "")
-    return F.when(needs_quotes, quoted).otherwise(plain)
+    options = {**VERBATIM_OPTIONS, "sep": STATION_DIALECT.separator}
+    return F.to_csv(F.struct(*STATION_FIELDS), options)
 
 
 def _write_named_files(texts: DataFrame, folder: Location, encoding: str) -> None:

@@ -20,12 +20,12 @@ def publish_table(table: DataFrame, path: str, partition_by: str | None = None)
     return _as_stored(table, path)
 
 
-def replace_partitions(table: DataFrame, path: str, *partition_by: str) -> None:
+def replace_partitions(table: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions for which ``table`` has rows, and leave the others as they are.
 
     Rebalancing splits a large partition among tasks, and spares a small one from many files.
     """
-    writer = table.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    writer = table.hint("rebalance", partition_by).write.partitionBy(partition_by)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
@@ -35,10 +35,11 @@ def _as_stored(table: DataFrame, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Commit:
-    """The state of an incremental table: its last load, and the live slot of each partition."""
+    """The state of an incremental table after a load, with the live slot of each partition."""
 
     load_id: int = -1
     slots: dict[str, int] = field(default_factory=dict)
+    receipt_books: int = 0
     schema: dict[str, Any] | None = None
 
 
@@ -46,8 +47,8 @@ class IncrementalTable:
     """A Parquet table into which loads are merged, each exactly once, by one writer at a time.
 
     A load reads and rewrites only the partitions that it touches. Each partition has two
-    folders, ``slot=0`` and ``slot=1``. A load writes to the idle ones, and then makes them live
-    with one journal entry. So a load that stops half-way has changed nothing.
+    folders, its slots 0 and 1. A load writes to the idle ones, and then makes them live with one
+    journal entry. So a load that stops half-way has changed nothing.
 
     Args:
         spark: the session.
@@ -87,12 +88,12 @@ class IncrementalTable:
 
     def not_yet_loaded(self, offered: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` is not among the receipts of any finished load."""
-        load_id = self.next_load_id()
-        if load_id == 0:
+        books = self._last_commit().receipt_books
+        if books == 0:
             return offered
-        schema = StructType([offered.schema[key]]).add("load", "long")
+        schema = StructType([offered.schema[key]]).add("book", "long")
         receipts = self._spark.read.schema(schema).parquet(f"{self._path}/receipts")
-        return offered.join(receipts.where(F.col("load") < load_id), key, "anti")
+        return offered.join(receipts.where(F.col("book") < books), key, "anti")
 
     def merge(
         self, changes: DataFrame, *, load_id: int | None = None, receipts: DataFrame | None = None
@@ -115,21 +116,22 @@ class IncrementalTable:
 
         idle = {str(partition): 1 - commit.slots.get(str(partition), 1) for partition in touched}
         if touched:
-            to_slot_one = F.col("part").isin([part for part in touched if idle[str(part)]])
-            placed = merged.withColumn("part", self._partition)
-            placed = placed.withColumn("slot", to_slot_one.cast("int"))
-            replace_partitions(placed, f"{self._path}/rows", "part", "slot")
+            slot = self._partition.isin([part for part in touched if idle[str(part)]]).cast("int")
+            placed = merged.withColumn("part", F.concat_ws("_", self._partition, slot))
+            replace_partitions(placed, f"{self._path}/rows", "part")
+        books = commit.receipt_books
         if receipts is not None:
-            receipts.write.parquet(f"{self._path}/receipts/load={load_id}", mode="overwrite")
+            receipts.write.parquet(f"{self._path}/receipts/book={books}", mode="overwrite")
+            books += 1
         schema = merged.schema.jsonValue()
-        self._journal.append(asdict(_Commit(load_id, commit.slots | idle, schema)))
+        self._journal.append(asdict(_Commit(load_id, commit.slots | idle, books, schema)))
 
     def _last_commit(self) -> _Commit:
         return _Commit(**(self._journal.last() or {}))
 
     def _rows(self, commit: _Commit, partitions: Collection[int] | None) -> DataFrame:
         folders = [
-            f"{self._path}/rows/part={partition}/slot={slot}"
+            f"{self._path}/rows/part={partition}_{slot}"
             for partition, slot in commit.slots.items()
             if partitions is None or int(partition) in partitions
         ]

@@ -31,6 +31,16 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def split_spark(spark: SparkSession) -> SparkSession:
+    """A session that cuts tiny inputs into many splits and partitions, as a cluster does big ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "128")
+    session.conf.set("spark.sql.files.maxPartitionNum", "8")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_archive() -> str:
     """Two years of realistic data."""
