@@ -28,8 +28,9 @@ from crivo.plans.zone.tables import load_tables
 from crivo.session import build_session
 from crivo.sources.archive import read_table
 from crivo.sources.csv_files import read_csv_text
+from crivo.sources.incremental import PERIODS
 from crivo.sources.replay import Inbox
-from crivo.sources.stored import publish_table
+from crivo.sources.stored import write_table
 from crivo.streaming.appointments import start_appointment_cleaning
 from crivo.streaming.board import start_board
 from crivo.streaming.rain_alerts import start_rain_alerts
@@ -60,7 +61,8 @@ STREAMING_JOBS = {
 
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Clean one dataset from a raw path to a trusted folder."""
-    counts = CLEANING_JOBS[args.dataset](spark, args.raw, args.trusted, args.quarantine, args.strict)
+    job = CLEANING_JOBS[args.dataset]
+    counts = job(spark, args.raw, args.trusted, args.quarantine, args.strict)
     print(json.dumps(asdict(counts)))
 
 
@@ -100,7 +102,7 @@ def merge_readings(spark: SparkSession, args: Namespace) -> None:
     """Merge an archive's new weather files into a stored table of current readings."""
     lines = read_table(spark, args.archive, "weather_readings")
     files = read_table(spark, args.archive, "weather_files")
-    merge_deliveries(with_arrival(lines, files), args.table)
+    merge_deliveries(with_arrival(lines, files), args.table, args.period)
 
 
 def merge_appointments(spark: SparkSession, args: Namespace) -> None:
@@ -124,7 +126,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
     """Run a query over an archive, and show its first rows or store all of them."""
     result = queries()[args.name](spark, args.archive)
     if args.output:
-        publish_table(result, args.output)
+        write_table(result, args.output)
     else:
         result.show(args.rows)
 
@@ -139,8 +141,8 @@ def build_parser() -> ArgumentParser:
         name = run.__name__.replace("_", "-")
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        for argument, values in choices.items():
-            added.add_argument(argument, choices=values, metavar=argument.upper(), help="%(choices)s")
+        for choice, values in choices.items():
+            added.add_argument(choice, choices=values, metavar=choice.upper(), help="%(choices)s")
         for path in paths:
             added.add_argument(path, metavar=path.upper())
         return added
@@ -160,7 +162,8 @@ def build_parser() -> ArgumentParser:
 
     command(restore, "archive", "root")
     command(load_weather, "raw", "table")
-    command(merge_readings, "archive", "table")
+    merging = command(merge_readings, "archive", "table")
+    merging.add_argument("--period", choices=PERIODS, default="month", help="of one partition")
     command(merge_appointments, "archive", "table")
     command(station_days, "archive", "table").add_argument("--years", nargs="+", type=int)
     streaming = command(stream, "inbox", "output", job=STREAMING_JOBS)

@@ -99,11 +99,6 @@ def year_earlier(day: Column) -> Column:
     return F.add_months(day, -12)
 
 
-def month_number(day: Column) -> Column:
-    """The month of a date or timestamp as a number such as 202401."""
-    return F.year(day) * 100 + F.month(day)
-
-
 def to_epoch_seconds(moment: Column) -> Column:
     """The whole seconds from 1970 to a timestamp without zone."""
     return (moment - F.expr(_EPOCH)).cast("bigint")

@@ -1,7 +1,9 @@
 """Missing marks, accents, case and spacing."""
 
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -32,7 +34,6 @@ MISSING_MARKS = (
 
 # Unicode's higher planes hold no character that decomposes into ASCII.
 _FOLDABLE_CODE_POINTS = range(0x80, 0x20000)
-_ASCII_RUN_OR_OTHER_CHARACTER = r"\p{ASCII}+|\P{ASCII}"
 
 
 @cache
@@ -77,33 +78,46 @@ class _FoldTables(NamedTuple):
     accented: str
     plain: str
     expansions: str
+    expanding_class: str
 
 
 @cache
 def _fold_tables() -> _FoldTables:
     remainders = {
-        character: unicodedata.normalize("NFKD", character).encode("ascii", "ignore").decode()
+        character: "".join(filter(str.isascii, unicodedata.normalize("NFKD", character)))
         for character in map(chr, _FOLDABLE_CODE_POINTS)
         if unicodedata.decomposition(character)
     }
     singles = {key: value for key, value in remainders.items() if len(value) == 1}
-    expansions = (f"{key}\t{value}" for key, value in remainders.items() if len(value) > 1)
-    return _FoldTables("".join(singles), "".join(singles.values()), "\n".join(expansions))
+    longer = {key: value for key, value in remainders.items() if len(value) > 1}
+    return _FoldTables(
+        accented="".join(singles),
+        plain="".join(singles.values()),
+        expansions="\n".join(f"{key}\t{value}" for key, value in longer.items()),
+        expanding_class=_character_class(longer),
+    )
+
+
+def _character_class(ascending: Iterable[str]) -> str:
+    """A pattern for any of some characters, with consecutive ones joined into ranges."""
+    runs = groupby(enumerate(ascending), key=lambda placed: ord(placed[1]) - placed[0])
+    ranges = ([character for _, character in run] for _, run in runs)
+    return "[" + "".join(f"{run[0]}-{run[-1]}" for run in ranges) + "]"
 
 
 def fold_to_ascii(text: Column) -> Column:
     """Decompose by Unicode NFKD and delete all that is not ASCII: ``ç`` gives ``c``, ``ß`` nothing.
 
     Spark has no normalisation function, but what remains of a character never depends on its
-    neighbours. So ``translate`` handles those that leave one letter, and a lookup the rare
-    ones that leave several, such as ``ﬁ`` and ``½``.
+    neighbours. So ``translate`` handles those that leave one letter, a lookup handles the rare
+    ones that leave several, such as ``ﬁ`` and ``½``, and all others are passed over.
     """
     tables = _fold_tables()
     expansions = F.str_to_map(F.lit(tables.expansions), F.lit("\n"), F.lit("\t"))
     translated = F.translate(text, tables.accented, tables.plain)
     pieces = F.transform(
-        F.regexp_extract_all(translated, F.lit(_ASCII_RUN_OR_OTHER_CHARACTER), 0),
-        lambda piece: F.when(is_ascii(piece), piece).otherwise(F.try_element_at(expansions, piece)),
+        F.regexp_extract_all(translated, F.lit(rf"\p{{ASCII}}+|{tables.expanding_class}"), 0),
+        lambda piece: F.when(is_ascii(piece), piece).otherwise(expansions[piece]),
     )
     return F.when(is_ascii(text), text).otherwise(F.array_join(pieces, ""))
 

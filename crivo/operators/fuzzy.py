@@ -1,71 +1,88 @@
 """Joining names by edit distance, with no match missed and without comparing all pairs.
 
-A known name is cut into chunks. Two edits spoil at most two of them, so a misspelling holds
-all the others, each moved by a few places at most. Both sides hash their text with every
-choice of two chunks left out, and only equal hashes are compared. Three quarters of a name
-must agree for that, so a common first word brings no candidates by itself; and the number of
-hashes does not grow with the length of a name.
+A known name is cut into chunks. An edit spoils at most one of them, so a misspelling holds all
+the others, each moved by a few places at most. Both sides hash their text with every choice of
+spoilt chunks left out, and only equal hashes are compared. Nearly all of a name must agree for
+that, so a common first word brings no candidates by itself; and the number of hashes does not
+grow with the length of a name.
 """
 
 import json
-from itertools import combinations, product
+from collections.abc import Sequence
+from itertools import accumulate, combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_EDITS = 2
-CHUNKS = 8
+from crivo.operators.tables import union_by_name
+from crivo.scratch import stage
 
-_SIZE_CHANGES = [
-    (first, second)
-    for first, second in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2)
-    if abs(first) + abs(second) <= MAX_EDITS
-]
-_CHOICES = "array<struct<first: int, second: int, first_grew: int, second_grew: int>>"
+CHUNKS = 16
 
 
-def similar_pairs(typed: DataFrame, text: str, known: DataFrame, name: str) -> DataFrame:
-    """The rows of both tables side by side where ``text`` is within two edits of ``name``.
+def closest_matches(
+    typed: DataFrame, text: str, known: DataFrame, name: str, max_edits: int
+) -> DataFrame:
+    """Each distinct ``text`` with its ``edit_distance`` to the closest row of ``known``, and that.
+
+    Ties go to the row that sorts first by its columns. Texts without a match have no row. Most
+    typos are of one edit, so the wider searches are left to the few texts that need them.
+    """
+    unmatched, found = typed.select(text), []
+    for edits in range(1, max_edits + 1):
+        closest = F.min(F.struct("edit_distance", *known.columns)).alias("closest")
+        pairs = similar_pairs(unmatched, text, known, name, edits)
+        found.append(stage(pairs.groupBy(text).agg(closest).select(text, "closest.*")))
+        unmatched = unmatched.join(found[-1], text, "anti")
+    return union_by_name(*found)
+
+
+def similar_pairs(
+    typed: DataFrame, text: str, known: DataFrame, name: str, max_edits: int
+) -> DataFrame:
+    """The rows of both tables side by side where ``text`` is within some edits of ``name``.
 
     An edit inserts, deletes or replaces one character; their number is the ``edit_distance``.
     """
-    probes = _with_signatures(typed, text, _SIZE_CHANGES)
-    targets = _with_signatures(known, name, [(0, 0)])
+    growths = [
+        growth
+        for growth in product(range(-max_edits, max_edits + 1), repeat=max_edits)
+        if sum(map(abs, growth)) <= max_edits
+    ]
+    probes = _with_signatures(typed, text, growths)
+    targets = _with_signatures(known, name, [(0,) * max_edits])
+
+    # Spark's size estimates overlook how many signatures a name has, so it must not broadcast.
     return (
-        probes.join(targets, "_signature")
+        probes.join(targets.hint("merge"), "_signature")
         .drop("_signature")
-        .withColumn("edit_distance", F.levenshtein(text, name, MAX_EDITS))
+        .withColumn("edit_distance", F.levenshtein(text, name, max_edits))
         .where(F.col("edit_distance") >= 0)
         .distinct()
     )
 
 
-def _with_signatures(table: DataFrame, name: str, size_changes: list[tuple[int, int]]) -> DataFrame:
-    """A row for each choice of two spoilt chunks and of how much each of them grew."""
+def _with_signatures(table: DataFrame, name: str, growths: Sequence[Sequence[int]]) -> DataFrame:
+    """A row for each choice of spoilt chunks, and of how many characters each of them gained.
+
+    A choice lists the intact stretches: their first chunk, their end, and how far they moved.
+    """
+    edits = len(growths[0])
     choices = [
-        {"first": first, "second": second, "first_grew": grew[0], "second_grew": grew[1]}
-        for (first, second), grew in product(combinations(range(CHUNKS), 2), size_changes)
+        list(zip([0, *(n + 1 for n in spoilt)], [*spoilt, CHUNKS], accumulate(growth, initial=0)))
+        for spoilt, growth in product(combinations(range(CHUNKS), edits), growths)
     ]
-    choice, text = F.col("_choice"), F.col(name)
-    first, second = choice["first"], choice["second"]
-    moved_middle = choice["first_grew"]
-    moved_end = moved_middle + choice["second_grew"]
-    length = F.col("_length")
-
-    def chunks(start: Column, end: Column, moved: Column) -> Column:
-        begin, finish = (F.floor(chunk * length / CHUNKS) for chunk in (start, end))
-        return F.substr(text, begin + moved + 1, finish - begin)
-
-    signature = F.xxhash64(
-        length,
-        first,
-        second,
-        chunks(F.lit(0), first, F.lit(0)),
-        chunks(first + 1, second, moved_middle),
-        chunks(second + 1, F.lit(CHUNKS), moved_end),
-    )
+    text, choice, length = F.col(name), F.col("_choice"), F.col("_unspoilt_length")
+
+    def intact(stretch: Column) -> Column:
+        begin, end = (F.floor(stretch[side] * length / CHUNKS) for side in (0, 1))
+        return F.substr(text, begin + stretch[2] + 1, end - begin)
+
+    stretches = [choice[place] for place in range(edits + 1)]
+    signature = F.xxhash64(length, *(stretch[0] for stretch in stretches), *map(intact, stretches))
+    all_choices = F.from_json(F.lit(json.dumps(choices)), "array<array<array<int>>>")
     return (
-        table.withColumn("_choice", F.explode(F.from_json(F.lit(json.dumps(choices)), _CHOICES)))
-        .withColumn("_length", F.length(text) - moved_end)
+        table.withColumn("_choice", F.explode(all_choices))
+        .withColumn("_unspoilt_length", F.length(text) - stretches[-1][2])
         .select(*table.columns, signature.alias("_signature"))
     )

@@ -90,8 +90,10 @@ def _within_radius(searches: DataFrame, candidates: DataFrame) -> DataFrame:
         searches = searches.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
         placed = placed.withColumn(f"cell_{axis}", F.floor(F.col(axis) / edge))
     placed = placed.select(*_CELL, "neighbour", F.struct(*_POSITION).alias("there"))
+
+    # Spark's size estimates overlook how both sides were multiplied, so it must not broadcast.
     return (
-        searches.join(placed, _CELL)
+        searches.join(placed.hint("merge"), _CELL)
         .withColumn("distance_m", distance_m(F.struct(*_POSITION), F.col("there")))
         .where(F.col("distance_m") <= radius)
         .select(*_POSITION, "neighbour", "distance_m")

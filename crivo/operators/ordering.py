@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crivo.operators.columns import column
-from crivo.scratch import freeze
+from crivo.scratch import freeze, stage
 
 # The low 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
 _PLACE_IN_PARTITION = (1 << 33) - 1
@@ -32,6 +32,16 @@ def with_row_index(
     return ordered.select((start + place).alias(name), "*")
 
 
+def with_number_in_group(
+    table: DataFrame, keys: Sequence[str], order_by: Sequence[str], name: str
+) -> DataFrame:
+    """Append each row's place, from 1, among the rows with the same non-null keys."""
+    indexed = with_row_index(table, [*keys, *order_by], "_index")
+    starts = stage(indexed.groupBy(*keys).agg(F.min("_index").alias("_start")))
+    number = F.col("_index") - F.col("_start") + 1
+    return indexed.join(starts, list(keys)).select(*table.columns, number.alias(name))
+
+
 def with_descending_rank(
     table: DataFrame, keys: Sequence[str], value: str, bucket: Column, name: str
 ) -> DataFrame:

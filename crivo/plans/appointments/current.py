@@ -7,12 +7,8 @@ from crivo.functions.codes import SEX_CODES, standard_code, yes_no_to_binary
 from crivo.functions.dates import iso_timestamp
 from crivo.functions.text import name_key
 from crivo.operators.columns import with_required_column
-from crivo.sources.stored import IncrementalTable
-
-# The stored table is divided into ranges of ids. Ids rise with time, so an export touches few.
-# Each range is a little wider than the one before, which keeps them few whatever the ids are.
-FIRST_RANGE_IDS = 100_000
-RANGE_GROWTH = 0.01
+from crivo.sources.incremental import IncrementalTable, by_id_range
+from crivo.sources.stored import write_table
 
 
 def typed_versions(exported: DataFrame) -> DataFrame:
@@ -63,20 +59,19 @@ def merge_export(exported: DataFrame, path: str) -> None:
     Exports may come in any order and overlap; a ``row_no`` counts once. Rows without two
     readable timestamps go to the table's ``quarantine`` folder.
     """
-    table = _table(exported.sparkSession, path)
+    table = IncrementalTable(exported.sparkSession, path)
     new_rows = table.not_yet_loaded(exported, "row_no")
     scheduled, due = (iso_timestamp(F.col(name)) for name in ("scheduled_day", "appointment_day"))
     rejected = new_rows.where(scheduled.isNull() | due.isNull())
-    rejected.write.parquet(f"{path}/quarantine/load={table.next_load_id()}", mode="overwrite")
-    table.merge(typed_versions(new_rows), receipts=new_rows.select("row_no"))
+    write_table(rejected, f"{path}/quarantine/load={table.next_load_id()}")
+    table.merge(
+        typed_versions(new_rows),
+        by_id_range("appointment_id"),
+        latest_versions,
+        receipts=new_rows.select("row_no"),
+    )
 
 
 def read_current_appointments(spark: SparkSession, path: str) -> DataFrame:
     """The stored appointments after the last finished load."""
-    return _table(spark, path).read()
-
-
-def _table(spark: SparkSession, path: str) -> IncrementalTable:
-    first_ranges = F.abs(F.col("appointment_id") / FIRST_RANGE_IDS)
-    partition = F.floor(F.log1p(first_ranges * RANGE_GROWTH) / RANGE_GROWTH)
-    return IncrementalTable(spark, path, partition, latest_versions)
+    return IncrementalTable(spark, path).read()

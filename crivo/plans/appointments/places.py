@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crivo.functions import labels
 from crivo.functions.text import name_key
 from crivo.operators.columns import with_required_column
-from crivo.operators.fuzzy import similar_pairs
+from crivo.operators.fuzzy import closest_matches
 from crivo.scratch import stage
 
 _DAY_WEATHER = ("PRECIPITACAO_TOTAL_MM", "TEMP_MEDIA_C", "CLASSIFICACAO_TEMP_MEDIA")
@@ -58,8 +58,8 @@ def backlog(appointments: DataFrame) -> DataFrame:
     return days.withColumn("waiting", F.sum(F.col("booked") - F.col("due")).over(so_far))
 
 
-def name_repairs(exported: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
-    """Each cleaned name that is not registered, with the closest that is, if within two edits."""
+def name_repairs(exported: DataFrame, neighbourhoods: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Each cleaned name that is not registered, with the closest that is, if close enough."""
     register = stage(registered_places(neighbourhoods).drop("station"))
     spellings = exported.groupBy("neighbourhood").count()
     unknown = stage(
@@ -68,12 +68,8 @@ def name_repairs(exported: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("row_count"))
         .join(register, "place", "anti")
     )
-    known = register.withColumnRenamed("place", "matched_place")
-    closest = (
-        similar_pairs(unknown.select("place"), "place", known, "matched_place")
-        .groupBy("place")
-        .agg(F.min(F.struct("edit_distance", "neighbourhood_id", "matched_place")).alias("best"))
-    )
+    known = register.select("neighbourhood_id", F.col("place").alias("matched_place"))
+    closest = closest_matches(unknown, "place", known, "matched_place", max_edits)
     return unknown.join(closest, "place", "left").select(
-        "place", "row_count", "best.neighbourhood_id", "best.matched_place", "best.edit_distance"
+        "place", "row_count", "neighbourhood_id", "matched_place", "edit_distance"
     )

@@ -14,7 +14,7 @@ from crivo.sources.archive import read_table
 from crivo.sources.csv_files import ROW_INDEX, write_csv
 from crivo.sources.layouts import Export
 from crivo.sources.restore import restore_export
-from crivo.sources.stored import publish_table
+from crivo.sources.stored import write_table
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,7 @@ def clean_and_publish(
     clean, rejected = sift(raw, steps)
     quarantine = quarantine or quarantine_beside(trusted)
     dropped, written = Observation(), Observation()
-    publish_table(rejected.observe(dropped, F.count("*").alias("rows")), quarantine)
+    write_table(rejected.observe(dropped, F.count("*").alias("rows")), quarantine)
     rows_dropped = dropped.get["rows"]
     if rows_dropped:
         message = f"{rows_dropped} rows have an unreadable date or timestamp; see {quarantine}"

@@ -70,11 +70,11 @@ def misses_by_weather(missed: DataFrame, salons: DataFrame, days: DataFrame) ->
     salon_counts = salons.groupBy("station").agg(F.count("*").alias("salons"))
     is_cancelled = F.col("outcome") == "CANCELLED"
     misses = (
-        missed.join(salons, "salon_id")
-        .groupBy("station", F.col("booking_date").alias("DATA"))
-        .agg(
-            F.count_if(is_cancelled).alias("cancelled"), F.count_if(~is_cancelled).alias("no_shows")
-        )
+        missed.groupBy("salon_id", F.col("booking_date").alias("DATA"))
+        .agg(F.count_if(is_cancelled).alias("cancelled"), F.count_if(~is_cancelled).alias("absent"))
+        .join(salons, "salon_id")
+        .groupBy("station", "DATA")
+        .agg(F.sum("cancelled").alias("cancelled"), F.sum("absent").alias("no_shows"))
     )
     per_day = (F.col("cancelled") + F.col("no_shows")) / F.col("salon_days")
     return (

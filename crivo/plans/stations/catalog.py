@@ -1,16 +1,18 @@
 """What the preambles of station files say about their stations."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crivo.functions.numbers import parse_decimal
 from crivo.functions.text import fold_to_ascii, null_if_empty
 from crivo.operators.linkage import linked_groups
+from crivo.operators.ordering import with_number_in_group, with_row_index
 from crivo.operators.sequences import find_runs
 from crivo.scratch import stage
 
 DESCRIPTION = ("station_name", "latitude", "longitude", "altitude")
 LOCALITY_LINK_M = 10_000
+FILES_PER_BLOCK = 100_000
 
 _LABEL_END = ":;"
 
@@ -50,14 +52,18 @@ def catalog(files: DataFrame) -> DataFrame:
 
 
 def history(files: DataFrame) -> DataFrame:
-    """The successive versions of each station's name and position, with their periods."""
-    described = with_description(files).withColumns(
-        {"arrival": _arrival(), "arrival_day": F.to_date("received_at")}
-    )
-    versions = find_runs(described, ["station"], "arrival", "arrival_day", alike=DESCRIPTION)
-    return versions.select(
+    """The successive versions of each station's name and position, with their periods.
+
+    A network of loggers can send a large share of all files under one code, even at one time.
+    So files are cut into blocks by their place in the order, and not by station or date.
+    """
+    described = with_description(files.select("station", "preamble", _arrival().alias("arrival")))
+    in_order = with_row_index(described, ["station", "arrival"], "place")
+    in_blocks = in_order.withColumn("block", F.floor(F.col("place") / FILES_PER_BLOCK))
+    versions = find_runs(in_blocks, ["station"], "arrival", "block", alike=DESCRIPTION)
+    return with_number_in_group(versions, ["station"], ["first_at"], "version_no").select(
         "station",
-        F.row_number().over(Window.partitionBy("station").orderBy("first_at")).alias("version_no"),
+        F.col("version_no").cast("int"),
         *DESCRIPTION,
         F.col("first_at.received_at").alias("valid_from"),
         F.col("next_at.received_at").alias("valid_to"),

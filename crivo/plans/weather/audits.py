@@ -116,7 +116,8 @@ def plausibility_checks(lines: DataFrame) -> DataFrame:
         "DEW_ABOVE_TEMP": F.when(dew_point > air, dew_point),
     }
     line = ["file_id", "line_no", "station", "DATA"]
-    broken = findings(dated_readings(lines, _CHECKED_MEASURES), line, rules, "rule_name", "observed")
+    readings = dated_readings(lines, _CHECKED_MEASURES)
+    broken = findings(readings, line, rules, "rule_name", "observed")
     return broken.select("file_id", "line_no", "rule_name", "station", "DATA", "observed")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crivo.functions.labels import RAINY_DAY_MM, TEMPERATURE_BANDS, season_year
 from crivo.functions.sums import exact_mean, exact_sum
+from crivo.operators.columns import with_required_column
 from crivo.operators.tables import findings
 
 HOT_BANDS = ("QUENTE", "MUITO_QUENTE")
@@ -97,7 +98,7 @@ def spells(days: DataFrame, min_days: int = 3) -> DataFrame:
     """Heat waves and cold spells: consecutive calendar days in the hot or in the cold bands."""
     band = F.col("CLASSIFICACAO_TEMP_MEDIA")
     kind = F.when(band.isin(*HOT_BANDS), "HOT").when(band.isin(*COLD_BANDS), "COLD")
-    extreme = days.withColumn("spell_kind", kind).where(F.col("spell_kind").isNotNull())
+    extreme = with_required_column(days, "spell_kind", kind)
 
     # Along consecutive days, the date and the row number rise together.
     place = F.row_number().over(Window.partitionBy("station", "spell_kind").orderBy("DATA"))

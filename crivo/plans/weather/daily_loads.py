@@ -9,7 +9,7 @@ from crivo.plans.weather.days import COUNTED_DAY_MEASURES, round_and_label
 from crivo.plans.weather.readings import MAIN_MEASURES, PUBLISHED_SENTINEL, dated_readings
 from crivo.scratch import stage
 from crivo.sources.folders import list_csv_files
-from crivo.sources.stored import IncrementalTable
+from crivo.sources.incremental import IncrementalTable, by_period
 
 FILES_PER_LOAD = 50_000
 
@@ -25,7 +25,7 @@ def load_new_files(
     being read again. A file is known by its name and counts once. A backlog is worked off in
     several loads, each of which happens whole or not at all. Returns the number of new files.
     """
-    table = _table(spark, path)
+    table = IncrementalTable(spark, path)
     delivered = list_csv_files(spark, raw).select("file_name")
     loaded = 0
     while True:
@@ -33,7 +33,7 @@ def load_new_files(
         names = [name for (name,) in new_files.collect()]
         if names or table.next_load_id() == 0:
             changes = stage(_day_subtotals(read_station_lines(spark, raw, only=names)))
-            table.merge(changes, receipts=new_files)
+            table.merge(changes, by_period("DATA", "year"), _merge_days, receipts=new_files)
         loaded += len(names)
         if len(names) < files_per_load:
             return loaded
@@ -41,11 +41,7 @@ def load_new_files(
 
 def read_loaded_days(spark: SparkSession, path: str) -> DataFrame:
     """The labelled days of all files loaded so far, with ``line_count`` and ``file_count``."""
-    return round_and_label(finish_subtotals(_table(spark, path).read(), _STORED_MEASURES))
-
-
-def _table(spark: SparkSession, path: str) -> IncrementalTable:
-    return IncrementalTable(spark, path, F.year("DATA"), _merge_days)
+    return round_and_label(finish_subtotals(IncrementalTable(spark, path).read(), _STORED_MEASURES))
 
 
 def _merge_days(parts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from crivo.operators.rollup import COUNT, MAX, MEAN, MIN, SUM, Measure, roll_up
 from crivo.operators.tables import with_prior_year
 from crivo.plans.weather.readings import MAIN_MEASURES, PUBLISHED_SENTINEL, dated_readings
 from crivo.scratch import stage
-from crivo.sources.stored import replace_partitions
+from crivo.sources.stored import replace_partitions, write_table
 
 # A day's extremes are those of the air temperature, not of the loggers' own hourly extremes.
 DAY_MEASURES = (
@@ -86,8 +86,7 @@ def store_station_days(lines: DataFrame, path: str, years: Collection[int] | Non
         return
     chosen = stage(days.where(F.col("year").isin(*years)))
     for year in years:
-        its_days = chosen.where(F.col("year") == year).drop("year")
-        its_days.write.parquet(f"{path}/year={year}", mode="overwrite")
+        write_table(chosen.where(F.col("year") == year).drop("year"), f"{path}/year={year}")
 
 
 def read_station_days(spark: SparkSession, path: str) -> DataFrame:

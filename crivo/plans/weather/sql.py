@@ -27,7 +27,7 @@ _CARRIED = (
 
 
 def _typed(sentinel_as: str) -> str:
-    measures = (f"{measure(f'r.{name}', sentinel_as)} AS {name.upper()}" for name in STATION_MEASURES)
+    measures = (f"{measure(f'r.{raw}', sentinel_as)} AS {raw.upper()}" for raw in STATION_MEASURES)
     return f"""
     SELECT file_id, line_no, station, {year_first("r.data")} AS "DATA",
         {clock("r.hora_utc")}::VARCHAR AS HORA_UTC, {", ".join(measures)}

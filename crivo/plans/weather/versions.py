@@ -9,12 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crivo.functions.dates import month_number
 from crivo.operators.tables import findings
 from crivo.plans.weather.readings import timed_readings, with_typed_measures
 from crivo.scratch import stage
+from crivo.sources.incremental import IncrementalTable, Period, by_period
 from crivo.sources.layouts import STATION_MEASURES
-from crivo.sources.stored import IncrementalTable
 
 READING_KEY = ("station", "observed_at")
 _LINE_KEY = ("file_id", "line_no")
@@ -33,20 +32,25 @@ def current_readings(
     return _latest_versions(_versions(delivered, measures)).drop("received_at")
 
 
-def merge_deliveries(delivered: DataFrame, path: str) -> None:
+def merge_deliveries(delivered: DataFrame, path: str, period: Period = "month") -> None:
     """Merge whole files, as lines ``with_arrival``, into the current readings stored at ``path``.
 
-    Files may come in any order. One that was merged before is skipped.
+    Files may come in any order. One that was merged before is skipped. The table is divided by
+    ``period``, and only those in which the files have readings are rewritten.
     """
-    table = _table(delivered.sparkSession, path)
+    table = IncrementalTable(delivered.sparkSession, path)
     new_lines = table.not_yet_loaded(delivered, "file_id")
-    receipts = new_lines.select("file_id").distinct()
-    table.merge(_versions(new_lines, STATION_MEASURES), receipts=receipts)
+    table.merge(
+        _versions(new_lines, STATION_MEASURES),
+        by_period("observed_at", period),
+        _latest_versions,
+        receipts=new_lines.select("file_id").distinct(),
+    )
 
 
 def read_current_readings(spark: SparkSession, path: str) -> DataFrame:
     """The stored winners, each with the number of its ``versions``."""
-    return _table(spark, path).read().drop("received_at")
+    return IncrementalTable(spark, path).read().drop("received_at")
 
 
 def redelivery_changes(delivered: DataFrame) -> DataFrame:
@@ -89,10 +93,6 @@ def redelivery_changes(delivered: DataFrame) -> DataFrame:
     )
 
 
-def _table(spark: SparkSession, path: str) -> IncrementalTable:
-    return IncrementalTable(spark, path, month_number(F.col("observed_at")), _latest_versions)
-
-
 def _versions(delivered: DataFrame, measures: Sequence[str]) -> DataFrame:
     return timed_readings(delivered, measures).select(
         *READING_KEY, *_RANK, F.lit(1).cast("bigint").alias("versions"), *map(str.upper, measures)

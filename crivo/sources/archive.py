@@ -33,9 +33,14 @@ SCHEMAS = {
 }
 
 
+def table_path(archive: str, name: str) -> str:
+    """Where a table lies, be it a file or a folder."""
+    return f"{archive}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
-    """The table ``<archive>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{archive}/{name}.parquet")
+    """A table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(archive, name))
 
 
 def export_schema(export: Export) -> StructType:

@@ -1,6 +1,7 @@
 """Replaying the archive in instalments, to rebuild tables that are kept current load by load."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crivo.scratch import scratch_folder
-from crivo.sources.archive import SCHEMAS, read_table
+from crivo.sources.archive import SCHEMAS, read_table, table_path
 
 INSTALMENTS = 3
 
@@ -42,12 +43,22 @@ class Inbox:
 
 
 def replay_to_inbox(
-    spark: SparkSession, archive: str, table: str, batches: int = INSTALMENTS
+    spark: SparkSession,
+    archive: str,
+    table: str,
+    columns: Sequence[str] = ("*",),
+    batches: int = INSTALMENTS,
 ) -> Inbox:
-    """Copy an archive table to a scratch inbox, which a stream reads in several batches."""
-    rows = read_table(spark, archive, table)
-    path = f"{scratch_folder(spark, 'inbox')}/{table}"
-    rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    files = spark.read.schema(rows.schema).parquet(path).inputFiles()
-    return Inbox(table, path, math.ceil(len(files) / batches))
+    """An inbox from which a stream reads an archive table in several batches.
+
+    A table of many files is read where it lies. Of one in few files, the ``columns`` that the
+    job needs are copied to a scratch folder, in enough files for every batch to use all cores.
+    """
+    rows, path = read_table(spark, archive, table), table_path(archive, table)
+    enough_files = batches * spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) < enough_files:
+        path = f"{scratch_folder(spark, 'inbox')}/{table}"
+        rows_per_file = math.ceil(rows.count() / enough_files)
+        rows.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
+    return Inbox(table, path, math.ceil(len(rows.inputFiles()) / batches))

@@ -1,23 +1,23 @@
-"""Parquet tables that jobs publish, and tables that they keep current load by load."""
+"""Parquet tables that jobs publish."""
 
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
-from typing import Any
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from crivo.operators.columns import column
+from crivo.storage import Location
 
-from crivo.errors import MissingInputError
-from crivo.storage import Journal, Location
 
-
-def publish_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as stored. A failure leaves it whole."""
+def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Replace the Parquet table at ``path``. A failure leaves the earlier one whole."""
+    balanced = table.hint("rebalance", partition_by) if partition_by else table
     with Location(table.sparkSession, path).replacement() as draft:
-        balanced = table.hint("rebalance", partition_by) if partition_by else table
         balanced.write.parquet(draft, partitionBy=partition_by)
-    return _as_stored(table, path)
+
+
+def publish_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """``write_table``, and return the table as stored."""
+    write_table(table, path, partition_by)
+    stored = table.sparkSession.read.schema(table.schema).parquet(path)
+    return stored.select(*map(column, table.columns)) if partition_by else stored
 
 
 def replace_partitions(table: DataFrame, path: str, partition_by: str) -> None:
@@ -27,112 +27,3 @@ def replace_partitions(table: DataFrame, path: str, partition_by: str) -> None:
     """
     writer = table.hint("rebalance", partition_by).write.partitionBy(partition_by)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
-
-
-def _as_stored(table: DataFrame, path: str) -> DataFrame:
-    return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
-
-
-@dataclass(frozen=True)
-class _Commit:
-    """The state of an incremental table after a load, with the live slot of each partition."""
-
-    load_id: int = -1
-    slots: dict[str, int] = field(default_factory=dict)
-    receipt_books: int = 0
-    schema: dict[str, Any] | None = None
-
-
-class IncrementalTable:
-    """A Parquet table into which loads are merged, each exactly once, by one writer at a time.
-
-    A load reads and rewrites only the partitions that it touches. Each partition has two
-    folders, its slots 0 and 1. A load writes to the idle ones, and then makes them live with one
-    journal entry. So a load that stops half-way has changed nothing.
-
-    Args:
-        spark: the session.
-        path: the table's folder.
-        partition: a row's partition, as an integer that is never null. Rows to be combined must
-            share it, and it must have few values, as months have.
-        combine: reduces stored and new rows, stacked, to one row per key. By default, equal rows
-            are kept once.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition: Column,
-        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
-    ) -> None:
-        self._spark = spark
-        self._path = path
-        self._partition = partition
-        self._combine = combine
-        self._journal = Journal(spark, f"{path}/journal")
-
-    def next_load_id(self) -> int:
-        return self._last_commit().load_id + 1
-
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows after the last finished load, of all partitions or of some."""
-        commit = self._last_commit()
-        if commit.schema is None:
-            raise MissingInputError(f"nothing has been loaded into {self._path}")
-        return self._rows(commit, partitions)
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions into which some rows fall."""
-        return [partition for (partition,) in rows.select(self._partition).distinct().collect()]
-
-    def not_yet_loaded(self, offered: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` is not among the receipts of any finished load."""
-        books = self._last_commit().receipt_books
-        if books == 0:
-            return offered
-        schema = StructType([offered.schema[key]]).add("book", "long")
-        receipts = self._spark.read.schema(schema).parquet(f"{self._path}/receipts")
-        return offered.join(receipts.where(F.col("book") < books), key, "anti")
-
-    def merge(
-        self, changes: DataFrame, *, load_id: int | None = None, receipts: DataFrame | None = None
-    ) -> None:
-        """Merge a load.
-
-        Args:
-            changes: the new rows. They are evaluated twice and must be the same both times.
-            load_id: a rising number, such as that of a stream's batch. A load whose number has
-                been reached is skipped. The default is the next number.
-            receipts: the keys of the input behind this load, for ``not_yet_loaded``.
-        """
-        commit = self._last_commit()
-        load_id = commit.load_id + 1 if load_id is None else load_id
-        if load_id <= commit.load_id:
-            return
-        touched = self.partitions_of(changes)
-        stacked = self._rows(commit, touched).unionByName(changes) if commit.schema else changes
-        merged = self._combine(stacked)
-
-        idle = {str(partition): 1 - commit.slots.get(str(partition), 1) for partition in touched}
-        if touched:
-            slot = self._partition.isin([part for part in touched if idle[str(part)]]).cast("int")
-            placed = merged.withColumn("part", F.concat_ws("_", self._partition, slot))
-            replace_partitions(placed, f"{self._path}/rows", "part")
-        books = commit.receipt_books
-        if receipts is not None:
-            receipts.write.parquet(f"{self._path}/receipts/book={books}", mode="overwrite")
-            books += 1
-        schema = merged.schema.jsonValue()
-        self._journal.append(asdict(_Commit(load_id, commit.slots | idle, books, schema)))
-
-    def _last_commit(self) -> _Commit:
-        return _Commit(**(self._journal.last() or {}))
-
-    def _rows(self, commit: _Commit, partitions: Collection[int] | None) -> DataFrame:
-        folders = [
-            f"{self._path}/rows/part={partition}_{slot}"
-            for partition, slot in commit.slots.items()
-            if partitions is None or int(partition) in partitions
-        ]
-        return self._spark.read.schema(StructType.fromJson(commit.schema)).parquet(*folders)

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -60,12 +61,6 @@ class Location:
         self._fs.deleteOnExit(folder._path)
         return folder
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
-
     def move_to(self, target: "Location") -> None:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
@@ -94,7 +89,9 @@ class Location:
         If the block fails, the earlier content stays whole. Otherwise it is kept under
         ``_replaced`` in the parent folder, from where a bad publication can be undone.
         """
-        stamp = f"{self.name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        # Spark overlooks a name that starts with an underscore, unless it looks like a partition.
+        name = self.name.replace("=", "-")
+        stamp = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         draft = self.parent / f"_draft-{stamp}"
         try:
             yield str(draft)
@@ -131,5 +128,9 @@ class Journal:
         return self._folder / f"{number:010d}.json"
 
     def _last_number(self) -> int:
-        entries = [name for name in self._folder.names() if name.endswith(".json")]
-        return int(entries[-1].removesuffix(".json")) if entries else 0
+        """Numbers have no gaps, so a binary search spares listing the records of a long stream."""
+        beyond = 1
+        while self._entry(beyond).exists():
+            beyond *= 2
+        unchecked = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unchecked, True, key=lambda n: not self._entry(n).exists())

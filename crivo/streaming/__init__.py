@@ -6,5 +6,6 @@ only a few partitions. Each job keeps its checkpoint in its own folder, and can
 started again with no row lost or counted twice.
 
 With ``every``, such as ``"1 minute"``, a job keeps running. Without it, the job works off what
-has arrived and ends.
+has arrived and ends. ``period`` is the length of a partition: a month suits a few batches a
+day, and a day suits frequent batches of a large network.
 """

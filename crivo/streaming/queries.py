@@ -1,5 +1,7 @@
 """The streaming jobs, fed with a replay of an archive folder until it is used up."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crivo.scratch import scratch_folder
@@ -8,14 +10,16 @@ from crivo.streaming import appointments, board, rain_alerts, salon_matches, sta
 from crivo.streaming.running import await_all
 
 
-def _replay(spark: SparkSession, archive: str, table: str) -> DataFrame:
-    return replay_to_inbox(spark, archive, table).stream(spark)
+def _replay(
+    spark: SparkSession, archive: str, table: str, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    return replay_to_inbox(spark, archive, table, columns).stream(spark)
 
 
 def stream_weather_daily(spark: SparkSession, archive: str) -> DataFrame:
     """Keep each station's labelled days up to date from a stream of raw lines."""
     path = scratch_folder(spark, "station-days")
-    lines = _replay(spark, archive, "weather_readings")
+    lines = _replay(spark, archive, "weather_readings", station_days.INPUT_COLUMNS)
     await_all(station_days.start_station_days(lines, path))
     return station_days.read_streamed_days(spark, path)
 
@@ -23,14 +27,15 @@ def stream_weather_daily(spark: SparkSession, archive: str) -> DataFrame:
 def stream_station_latest(spark: SparkSession, archive: str) -> DataFrame:
     """Keep a board of each station's latest temperature, and of which have fallen silent."""
     path = scratch_folder(spark, "board")
-    await_all(board.start_board(_replay(spark, archive, "weather_readings"), path))
+    lines = _replay(spark, archive, "weather_readings", board.INPUT_COLUMNS)
+    await_all(board.start_board(lines, path))
     return board.read_board(spark, path)
 
 
 def stream_rain_alerts(spark: SparkSession, archive: str) -> DataFrame:
     """Raise an alert when a station gets 50 mm of rain within a sliding 24 hours."""
     path = scratch_folder(spark, "rain-alerts")
-    lines = _replay(spark, archive, "weather_readings")
+    lines = _replay(spark, archive, "weather_readings", rain_alerts.INPUT_COLUMNS)
     await_all(rain_alerts.start_rain_alerts(lines, path))
     return rain_alerts.read_rain_alerts(spark, path)
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crivo.functions.dates import month_number
 from crivo.functions.sums import exact_sum
 from crivo.plans.weather.readings import RAIN, timed_readings
 from crivo.scratch import held
-from crivo.sources.stored import IncrementalTable
+from crivo.sources.incremental import IncrementalTable, Period, by_period
 from crivo.streaming.running import for_each_batch
 
+INPUT_COLUMNS = ("station", "data", "hora_utc", RAIN)
 ALERT_MM = 50.0
 WINDOW_HOURS = 24
 SLIDE_HOURS = 6
@@ -19,25 +19,30 @@ _WINDOW_KEY = ["station", "window_start", "window_end"]
 
 
 def start_rain_alerts(
-    lines: DataFrame, path: str, every: str | None = None, alert_mm: float = ALERT_MM
+    lines: DataFrame,
+    path: str,
+    every: str | None = None,
+    period: Period = "month",
+    alert_mm: float = ALERT_MM,
 ) -> StreamingQuery:
     """Keep at ``path`` the windows in which a station got ``alert_mm`` of rain or more.
 
     The distinct rainy readings are stored too, so a line sent again counts once, however much
     later it comes. After each batch, the windows that it touched are summed anew.
     """
-    spark = lines.sparkSession
-    readings = IncrementalTable(spark, f"{path}/readings", month_number(F.col("observed_at")))
-    alerts = _alerts(spark, path)
+    readings = IncrementalTable(lines.sparkSession, f"{path}/readings")
+    alerts = IncrementalTable(lines.sparkSession, f"{path}/alerts")
+    by_time = by_period("observed_at", period)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with held(batch) as new:
-            readings.merge(new, load_id=batch_id)
-            touched = _in_windows(new).select(*_WINDOW_KEY).distinct()
+            readings.merge(new, by_time, load_id=batch_id)
+            touched = _in_windows(new).select(*_WINDOW_KEY)
             ends = touched.select(F.explode(F.array(*_WINDOW_KEY[1:])).alias("observed_at"))
-            around = _in_windows(readings.read(readings.partitions_of(ends)))
-            with held(_alerts_among(around.join(touched, _WINDOW_KEY, "semi"), alert_mm)) as raised:
-                alerts.merge(raised, load_id=batch_id)
+            around = _in_windows(readings.read(by_time.numbers_in(ends)))
+            inside = around.join(touched.distinct(), _WINDOW_KEY, "semi")
+            with held(_alerts_among(inside, alert_mm)) as raised:
+                alerts.merge(raised, by_period("window_start", period), _newest, load_id=batch_id)
 
     rainy = timed_readings(lines, [RAIN]).where(F.col("PRECIPITACAO_MM") > 0)
     return for_each_batch(
@@ -47,7 +52,7 @@ def start_rain_alerts(
 
 def read_rain_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The alerts that stand after the last batch."""
-    return _alerts(spark, path).read()
+    return IncrementalTable(spark, f"{path}/alerts").read()
 
 
 def _in_windows(readings: DataFrame) -> DataFrame:
@@ -64,10 +69,7 @@ def _alerts_among(windowed: DataFrame, alert_mm: float) -> DataFrame:
     return sums.where(F.col("rain_mm") >= alert_mm)
 
 
-def _alerts(spark: SparkSession, path: str) -> IncrementalTable:
-    def newest(versions: DataFrame) -> DataFrame:
-        """A window only ever gains rain, so its largest figures are its newest."""
-        figures = (F.max(name).alias(name) for name in ("rain_mm", "reading_count"))
-        return versions.groupBy(*_WINDOW_KEY).agg(*figures)
-
-    return IncrementalTable(spark, f"{path}/alerts", month_number(F.col("window_start")), newest)
+def _newest(versions: DataFrame) -> DataFrame:
+    """A window only ever gains rain, so its largest figures are its newest."""
+    figures = (F.max(name).alias(name) for name in ("rain_mm", "reading_count"))
+    return versions.groupBy(*_WINDOW_KEY).agg(*figures)

@@ -4,34 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crivo.functions.dates import month_number
 from crivo.operators.tables import union_by_name
 from crivo.plans.salon.bookings import BOOKING_KEY, WALK_IN, typed_cancellations, typed_no_shows
 from crivo.scratch import held
-from crivo.sources.stored import IncrementalTable
+from crivo.sources.incremental import IncrementalTable, Period, by_period
 from crivo.streaming.running import for_each_batch
 
 
 def start_matching(
-    cancellations: DataFrame, no_shows: DataFrame, path: str, every: str | None = None
+    cancellations: DataFrame,
+    no_shows: DataFrame,
+    path: str,
+    every: str | None = None,
+    period: Period = "month",
 ) -> StreamingQuery:
     """Keep at ``path`` each cancellation whose booking is also in the no-show report, once.
 
-    Both sides wait in one table by booking month, so either may come first, by any time. An
+    Both sides wait in one table by booking date, so either may come first, by any time. An
     entry with a ``row_no`` is a cancellation, and one without is a no-show.
     """
-    spark = cancellations.sparkSession
-    entries, matches = _table(spark, f"{path}/entries"), _table(spark, f"{path}/matches")
-    key = list(BOOKING_KEY)
+    entries = IncrementalTable(cancellations.sparkSession, f"{path}/entries")
+    matches = IncrementalTable(cancellations.sparkSession, f"{path}/matches")
+    key, by_date = list(BOOKING_KEY), by_period("booking_date", period)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with held(batch.dropna(subset=key).where(F.col("code") != WALK_IN)) as new:
-            entries.merge(new, load_id=batch_id)
-            touched = entries.read(entries.partitions_of(new)).join(new, key, "semi")
+            entries.merge(new, by_date, load_id=batch_id)
+            stored = entries.read(by_date.numbers_in(new))
             is_no_show = F.col("row_no").isNull()
-            found = touched.where(~is_no_show).join(touched.where(is_no_show), key, "semi")
+            absences = stored.where(is_no_show).join(new.select(*key).distinct(), key, "semi")
+            found = stored.where(~is_no_show).join(absences, key, "semi")
             with held(found.select("row_no", *key, "notice_days")) as changes:
-                matches.merge(changes, load_id=batch_id)
+                matches.merge(changes, by_date, load_id=batch_id)
 
     in_time = (
         typed_cancellations(cancellations)
@@ -44,8 +48,4 @@ def start_matching(
 
 def read_matches(spark: SparkSession, path: str) -> DataFrame:
     """The matches found so far."""
-    return _table(spark, f"{path}/matches").read()
-
-
-def _table(spark: SparkSession, path: str) -> IncrementalTable:
-    return IncrementalTable(spark, path, month_number(F.col("booking_date")))
+    return IncrementalTable(spark, f"{path}/matches").read()

@@ -1,27 +1,29 @@
 """Each station's labelled days, revised as its lines stream in."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crivo.functions.dates import month_number
 from crivo.operators.rollup import finish_subtotals, merge_subtotals, subtotals
 from crivo.plans.weather.days import COUNTED_DAY_MEASURES, round_and_label
 from crivo.plans.weather.readings import MAIN_MEASURES, dated_readings
 from crivo.scratch import held
-from crivo.sources.stored import IncrementalTable
+from crivo.sources.incremental import IncrementalTable, Period, by_period
 from crivo.streaming.running import for_each_batch
 
+INPUT_COLUMNS = ("station", "data", *MAIN_MEASURES)
+
 _KEYS = ["station", "DATA"]
 
 
-def start_station_days(lines: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+def start_station_days(
+    lines: DataFrame, path: str, every: str | None = None, period: Period = "month"
+) -> StreamingQuery:
     """Add each batch's subtotals to the days stored at ``path``."""
-    table = _table(lines.sparkSession, path)
+    table = IncrementalTable(lines.sparkSession, path)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with held(subtotals(batch, _KEYS, COUNTED_DAY_MEASURES)) as changes:
-            table.merge(changes, load_id=batch_id)
+            table.merge(changes, by_period("DATA", period), _merge_days, load_id=batch_id)
 
     readings = dated_readings(lines, MAIN_MEASURES).select(*_KEYS, *map(str.upper, MAIN_MEASURES))
     return for_each_batch(readings, load, path, every)
@@ -29,12 +31,9 @@ def start_station_days(lines: DataFrame, path: str, every: str | None = None) ->
 
 def read_streamed_days(spark: SparkSession, path: str) -> DataFrame:
     """The station days of all lines so far."""
-    totals = finish_subtotals(_table(spark, path).read(), COUNTED_DAY_MEASURES)
+    totals = finish_subtotals(IncrementalTable(spark, path).read(), COUNTED_DAY_MEASURES)
     return round_and_label(totals, ["station"])
 
 
-def _table(spark: SparkSession, path: str) -> IncrementalTable:
-    def combine(parts: DataFrame) -> DataFrame:
-        return merge_subtotals(parts, _KEYS, COUNTED_DAY_MEASURES)
-
-    return IncrementalTable(spark, path, month_number(F.col("DATA")), combine)
+def _merge_days(parts: DataFrame) -> DataFrame:
+    return merge_subtotals(parts, _KEYS, COUNTED_DAY_MEASURES)

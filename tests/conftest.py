@@ -33,7 +33,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def split_spark(spark: SparkSession) -> SparkSession:
-    """A session that cuts tiny inputs into many splits and partitions, as a cluster does big ones."""
+    """A session that cuts tiny inputs into many splits and partitions, as if they were big."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "128")
     session.conf.set("spark.sql.files.maxPartitionNum", "8")

@@ -64,6 +64,7 @@ PERIOD_STARTS = [
 PLACES = ["São João", "Sao Joao", "Vila Nova", "Vila Nove", "Sé", "Jardim das Flores"]
 TYPED_PLACES = [*PLACES, " vila  nova", "VILA NOV", "Vlia Nova", "S", "Jardim dsa Flore", "Outro"]
 SERVICES = ["COR", "cor", "CÔR ", "TES", "HID", "NA"]
+BRANDS = ["Açaí", " acai", "Boa  Vista"]
 
 
 class _Maker:
@@ -93,7 +94,7 @@ class _Maker:
             "ESTAÇÃO:;ignored",
             "LATITUDE:;" + self.mostly(latitude, ["", "1e1"], 0.05),
             f"Longitude:;{longitude}",
-            self.mostly("ALTITUDE:;760,5", ["ALTITUDE: 3", "ALTITUDE:;s/ dado", "ALTITUDE:;1"], 0.3),
+            "ALTITUDE" + self.mostly(":;760,5", [": 3", ":;s/ dado", ":;1"], 0.3),
             "",
             "INSTALAÇÃO:;2001-01-01",
         ]
@@ -171,6 +172,9 @@ class _Maker:
     def staff(self) -> str | None:
         return self.mostly(self.pick(["Inês", "ines ", "Rui", "unknown"]), ODD_TEXT, 0.2)
 
+    def cancellations(self) -> list[tuple]:
+        return [self.cancellation(row_no) for row_no in self.random.sample(range(999), 400)]
+
     def cancellation(self, row_no: int) -> tuple:
         salon, day, code, service = self.booking()
         notice = self.pick([0, 0, 1, 4, 30, -2])
@@ -184,7 +188,7 @@ class _Maker:
 
     def product(self) -> tuple:
         on_hand, cost = self.pick([-2, 0, 1, 3, 9]), self.pick([0.0, 1.015, 2.345, 81.125, 12.0])
-        names = (self.mostly(self.pick(["Açaí", " acai", "Boa  Vista"]), ODD_TEXT, 0.3) for _ in "1234")
+        names = (self.mostly(self.pick(BRANDS), ODD_TEXT, 0.3) for _ in range(4))
         return (
             self.pick([1, 1, 2]),
             self.pick([True, True, False, None]),
@@ -209,7 +213,7 @@ class _Maker:
             "appointments": self.appointments(),
             "neighbourhoods": list(zip(range(8), [*PLACES, "N/A", "中"], stations)),
             "salons": [(1, "Um", "CITY"), (2, "Dois", "CITY"), (3, None, None), (4, "X", "NEAR")],
-            "salon_cancellations": list(map(self.cancellation, self.random.sample(range(999), 400))),
+            "salon_cancellations": self.cancellations(),
             "salon_no_shows": no_shows + no_shows[:20],
             "salon_services": [
                 (code, self.mostly(True), self.pick(ODD_TEXT), self.staff(), price, self.mostly(3))

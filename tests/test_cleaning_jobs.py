@@ -49,7 +49,7 @@ class TestWeatherJob:
 
         assert clean_weather(spark, str(raw), str(trusted), strict=True) == JobCounts(6, 1, 4)
         assert csv_lines(trusted) == [
-            "﻿DATA,PRECIPITACAO_TOTAL_MM,TEMP_MEDIA_C,TEMP_MAXIMA_C,TEMP_MINIMA_C,"
+            "\ufeffDATA,PRECIPITACAO_TOTAL_MM,TEMP_MEDIA_C,TEMP_MAXIMA_C,TEMP_MINIMA_C,"
             "UMIDADE_MEDIA,VENTO_VELOCIDADE_MEDIA_MS,CLASSIFICACAO_ESTACAO,"
             "CLASSIFICACAO_TEMP_MEDIA,DIA_SEMANA",
             "29/02/2024,1.6,10.25,20.5,0.0,81.12,1.5,VERAO,FRIO,QUINTA-FEIRA",
@@ -165,7 +165,7 @@ class TestZone:
 
         write_station_file(tmp_path / "weather/raw/a.csv", station_line("2024-01-01"))
         outcomes = refresh_zone(spark, root, self.DATASETS)
-        assert [(outcome.rows_read, outcome.rows_written) for outcome in outcomes] == [(1, 1), (3, 2)]
+        assert [(done.rows_read, done.rows_written) for done in outcomes] == [(1, 1), (3, 2)]
         assert [run["error"] is None for run in runs("weather")] == [False, True]
         assert len(runs("cancellations")) == 1
 

@@ -147,12 +147,14 @@ class TestWeatherFits:
             planted = {"A": 1.5 * (offset >= 200) - 2.5 * (offset >= 420)}
             for station in "ABCD":
                 value = shared + planted.get(station, 0) + draw.gauss(0, 0.4)
-                days.append((station, START + timedelta(offset), None if offset % 53 == 7 else value))
+                is_gap = offset % 53 == 7
+                days.append((station, START + timedelta(offset), None if is_gap else value))
         measured = frame(spark, "station string, DATA date, TEMP_MEDIA_C double", days)
         pairs = [(a, b, 5000) for a in "ABCD" for b in "ABCD" if a != b]
         neighbours = frame(spark, "station string, neighbour string, distance_m bigint", pairs)
 
-        found = network.homogenised(measured, network.series_breaks(measured, neighbours)).toPandas()
+        breaks = network.series_breaks(measured, neighbours)
+        found = network.homogenised(measured, breaks).toPandas()
         assert len(found) == sum(value is not None for *_, value in days)
         assert (found[found["station"] != "A"]["adjustment_c"] == 0).all()
         segments = found[found["station"] == "A"].groupby("segment_no")
@@ -206,8 +208,8 @@ class TestForecasts:
         last_year = past[past["booking_date"] >= december - timedelta(365)]
         flat = found["salon_id"].map(last_year["salon_id"].value_counts()).fillna(0) / 365
         assert (found["expected"] >= 0).all()
-        ours, theirs = (((guess - found["actual"]) ** 2).mean() for guess in (found["expected"], flat))
-        assert ours < theirs
+        errors = [((guess - found["actual"]) ** 2).mean() for guess in (found["expected"], flat)]
+        assert errors[0] < errors[1]
 
     def test_later_bookings_never_affect_the_forecast(self, spark):
         past = [(1, START - timedelta(7 * week + 1)) for week in range(10)] + [(2, date(24, 1, 1))]
@@ -224,8 +226,8 @@ class TestNoShowModels:
     @pytest.fixture
     def visits(self, sample_archive) -> pd.DataFrame:
         joined = f"""
-            SELECT a.*, PRECIPITACAO_TOTAL_MM, TEMP_MEDIA_C
-            FROM ({CURRENT_APPOINTMENTS}) a JOIN ({APPOINTMENTS_WITH_WEATHER}) USING (appointment_id)"""
+            SELECT a.*, PRECIPITACAO_TOTAL_MM, TEMP_MEDIA_C FROM ({CURRENT_APPOINTMENTS}) a
+            JOIN ({APPOINTMENTS_WITH_WEATHER}) USING (appointment_id)"""
         return run_sql(sample_archive, joined).to_pandas()
 
     def test_scores_beat_the_base_rate_and_the_wait_alone(self, spark, sample_archive, visits):
@@ -299,7 +301,8 @@ class TestNoShowModels:
         for segment, true_effect in ((overall, -0.05), (young, -0.1), (old, 0)):
             assert segment["effect_low"] < true_effect < segment["effect_high"]
             assert segment["effect_high"] - segment["effect_low"] < 0.05
-        assert overall["prevented_no_shows"] == pytest.approx(-overall["effect"] * overall["compared"])
+        prevented = -overall["effect"] * overall["compared"]
+        assert overall["prevented_no_shows"] == pytest.approx(prevented)
 
     def test_every_dimension_adds_up_to_the_overall_effect(self, spark, archive):
         found = appointments.sms_reminder_effect(spark, archive).toPandas()

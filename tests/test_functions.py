@@ -39,13 +39,13 @@ class TestText:
             "1º ½ ﬁ": "1o 12 fi",
             "Łódź": "odz",
             "中🙂": "",
-            "ç\n\t": "c\n\t",
+            "c\u0327\n\t": "c\n\t",
             None: None,
         }
         assert_maps(spark, text.fold_to_ascii, cases)
 
     def test_folding_agrees_with_nfkd_on_every_character(self, spark):
-        characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+        characters = list(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
         texts = ["|".join(characters[at : at + 5000]) for at in range(0, len(characters), 5000)]
         assert evaluate(spark, text.fold_to_ascii, texts) == list(map(python_fold, texts))
 
@@ -55,11 +55,11 @@ class TestText:
         assert twice == list(map(python_fold, texts))
 
     def test_only_plain_spaces_collapse(self, spark):
-        cases = {"  a   b ": "a b", "   ": "", "\ta  b\n": "\ta  b\n"}
+        cases = {"  a   b ": "a b", "   ": "", "\ta\u00a0\u00a0b\n": "\ta\u00a0\u00a0b\n"}
         assert_maps(spark, text.single_spaced, cases)
 
     def test_name_keys_ignore_case_accents_and_spacing(self, spark):
-        cases = {" são  joão ": "SAO JOAO", "NA": None, "na": "NA", " 中 ": None}
+        cases = {" são\u00a0 joão ": "SAO JOAO", "NA": None, "na": "NA", " 中 ": None}
         assert_maps(spark, text.name_key, cases)
 
 

@@ -6,11 +6,18 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from crivo.errors import MissingInputError
+from crivo.errors import MissingInputError, SetupError
 from crivo.plans.appointments import current
 from crivo.plans.weather import daily_loads, days, versions
+from crivo.sources.incremental import (
+    PERIODS,
+    IncrementalTable,
+    Partitioning,
+    by_hash,
+    by_id_range,
+    by_period,
+)
 from crivo.sources.replay import Inbox, instalments, replay_to_inbox
-from crivo.sources.stored import IncrementalTable
 from crivo.storage import Journal
 from crivo.streaming import appointments, board, rain_alerts, salon_matches, station_days
 from crivo.streaming.running import await_all
@@ -43,37 +50,64 @@ def appointment(row_no: int, scheduled: str = "2024-01-01T08:00:00Z", **others)
     return {"row_no": row_no, "appointment_id": 1, **timestamps, **others}
 
 
+def test_a_journal_finds_its_last_record(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"))
+    assert journal.last() is None
+    for number in range(9):
+        journal.append({"number": number})
+        assert journal.last() == {"number": number}
+
+
 class TestIncrementalTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
+        return IncrementalTable(spark, str(tmp_path))
+
+    @pytest.fixture
+    def count(self, spark, table):
+        """Add 1 to the stored counts of some keys, which are divided by tens."""
+
         def add_up(stacked):
             return stacked.groupBy("key").agg(F.sum("n").alias("n"))
 
-        return IncrementalTable(spark, str(tmp_path), F.floor(F.col("key") / 10), add_up)
+        def merge(*keys: int, load_id: int | None = None, receipted: bool = False):
+            ones = frame(spark, "key int, n bigint", [(key, 1) for key in keys])
+            by_tens = Partitioning("tens", F.floor(F.col("key") / 10))
+            receipts = ones.select("key") if receipted else None
+            table.merge(ones, by_tens, add_up, load_id=load_id, receipts=receipts)
 
-    @pytest.fixture
-    def ones(self, spark):
-        return lambda *keys: frame(spark, "key int, n bigint", [(key, 1) for key in keys])
+        return merge
 
-    def test_a_load_rewrites_only_its_partitions_and_counts_once(self, table, ones):
+    def test_a_load_rewrites_only_its_partitions_and_counts_once(self, table, count):
         with pytest.raises(MissingInputError):
             table.read()
-        table.merge(ones(1, 11), load_id=0)
+        count(1, 11, load_id=0)
         untouched = table.read([1]).inputFiles()
-        table.merge(ones(1, 2), load_id=1)
-        table.merge(ones(1, 2), load_id=1)
-        table.merge(ones())
+        count(1, 2, load_id=1)
+        count(1, 2, load_id=1)
+        count()
         assert_same_rows(table.read(), [(1, 2), (2, 1), (11, 1)])
         assert table.read([1]).inputFiles() == untouched
+        with pytest.raises(SetupError, match="divided by tens"):
+            table.merge(table.read(), by_hash("key", 4))
 
-    def test_a_stopped_load_leaves_no_trace_even_if_another_follows(self, table, ones):
-        table.merge(ones(1), receipts=ones(1).select("key"))
+    def test_a_stopped_load_leaves_no_trace_even_if_another_follows(self, spark, table, count):
+        count(1, receipted=True)
         with stop_before_commit():
-            table.merge(ones(1, 21), receipts=ones(21).select("key"))
+            count(1, 21, receipted=True)
         assert_same_rows(table.read(), [(1, 1)])
-        table.merge(ones(22))
+        count(22)
         assert_same_rows(table.read(), [(1, 1), (22, 1)])
-        assert_same_rows(table.not_yet_loaded(ones(1, 21), "key"), [(21, 1)])
+        offered = frame(spark, "key int", [(1,), (21,)])
+        assert rows(table.not_yet_loaded(offered, "key")) == [(21,)]
+
+    def test_partitions_stay_few(self, spark):
+        ids = frame(spark, "id bigint", [(n,) for n in (0, 99_999, 150_000, -(2**63), 2**63 - 1)])
+        first, second, last = sorted(by_id_range("id").numbers_in(ids))
+        assert (first, second) == (0, 1) and last < 3000
+        moment = frame(spark, "at timestamp_ntz", [(datetime(2024, 3, 10, 2, 30),)])
+        starts = [by_period("at", period).numbers_in(moment) for period in PERIODS]
+        assert starts == [[20240101], [20240301], [20240304], [20240310]]
 
 
 class TestLoads:
@@ -99,8 +133,8 @@ class TestLoads:
     def test_an_older_delivery_never_overwrites_a_newer_one(self, spark, tmp_path):
         def delivery(file_id: int, received_at: datetime | None, **measures: str):
             lines = frame(spark, "weather_readings", [line(file_id, "2024-01-01", **measures)])
-            files = frame(spark, "weather_files", [{"file_id": file_id, "received_at": received_at}])
-            return versions.with_arrival(lines, files)
+            file = {"file_id": file_id, "received_at": received_at}
+            return versions.with_arrival(lines, frame(spark, "weather_files", [file]))
 
         newest = delivery(1, datetime(2024, 5, 1), precipitacao_mm="2")
         unknown = delivery(3, None, precipitacao_mm="7", temp_ar_c="20")

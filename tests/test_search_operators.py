@@ -105,7 +105,8 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark):
     assert_same_rows(connected_components(frame(spark, "a int, b int", edges * 2)), expected)
 
 
-def test_no_name_within_two_edits_is_missed(spark):
+@pytest.mark.parametrize("edits", [1, 2])
+def test_no_name_within_the_edit_distance_is_missed(spark, edits):
     draw = random.Random(8)
 
     def misspelt(name: str) -> str:
@@ -119,7 +120,8 @@ def test_no_name_within_two_edits_is_missed(spark):
     spellings = {misspelt(name) for name in sorted(names) for _ in range(12)}
     typed = frame(spark, "text string", [(text,) for text in spellings])
     all_pairs = typed.join(known).withColumn("edits", F.levenshtein("text", "name"))
-    assert_same_rows(similar_pairs(typed, "text", known, "name"), all_pairs.where("edits <= 2"))
+    expected = all_pairs.where(F.col("edits") <= edits)
+    assert_same_rows(similar_pairs(typed, "text", known, "name", edits), expected)
 
 
 class TestSequences:

@@ -82,7 +82,7 @@ class TestReadingCsv:
     @pytest.mark.parametrize("unsplit_file_bytes", [100, 10**6])
     def test_rows_are_numbered_in_file_order(self, split_spark, tmp_path, unsplit_file_bytes):
         body, fields = awkward_csv(",", 150)
-        write_file(tmp_path / "part-9.csv", "﻿n,a.b,c d\n" + body)
+        write_file(tmp_path / "part-9.csv", "\ufeffn,a.b,c d\n" + body)
         write_file(tmp_path / "part-10.csv", "n,a.b,c d\r\nlast,,\r\n")
         found = csv_files.read_csv_text(
             split_spark, str(tmp_path), numbered=True, unsplit_file_bytes=unsplit_file_bytes
@@ -114,7 +114,8 @@ class TestReadingCsv:
         write_file(tmp_path / "a.csv", f"{header}TRUE,N/A,2,007,{10**20},2024-01-01,\n")
         write_file(tmp_path / "b.csv", f"{header}null,-3,1.5E3, x,1,nan,NA\n")
         found = csv_files.read_csv_inferred(spark, str(tmp_path))
-        assert [kind for _, kind in found.dtypes] == ["boolean", "bigint", "double"] + ["string"] * 4
+        kinds = [kind for _, kind in found.dtypes]
+        assert kinds == ["boolean", "bigint", "double"] + ["string"] * 4
         assert_same_rows(
             found,
             [
@@ -129,7 +130,7 @@ class TestWritingCsv:
         schema = "a string, b string, c double, d string, e boolean, f date"
         table = frame(spark, schema, [(" á ", None, 92.0, 'q"x', True, date(2024, 5, 2))])
         csv_files.write_csv(table, str(tmp_path / "out"), byte_order_mark=True, single_file=True)
-        expected = '﻿a,b,c,d,e,f\n á ,,92.0,"q""x",TRUE,02/05/2024\n'
+        expected = '\ufeffa,b,c,d,e,f\n á ,,92.0,"q""x",TRUE,02/05/2024\n'
         assert csv_parts(tmp_path / "out") == [expected]
 
     def test_an_index_comes_first_and_has_no_header(self, spark, tmp_path):
