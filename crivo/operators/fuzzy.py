@@ -14,10 +14,12 @@ from itertools import accumulate, combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crivo.operators.tables import union_by_name
+from crivo.operators.tables import spread, union_by_name
 from crivo.scratch import stage
 
-CHUNKS = 16
+# Chunks are two characters long, and longer only in names that would otherwise have too many.
+MIN_CHUNK_WIDTH = 2
+MAX_CHUNKS = 16
 
 
 def closest_matches(
@@ -69,20 +71,25 @@ def _with_signatures(table: DataFrame, name: str, growths: Sequence[Sequence[int
     """
     edits = len(growths[0])
     choices = [
-        list(zip([0, *(n + 1 for n in spoilt)], [*spoilt, CHUNKS], accumulate(growth, initial=0)))
-        for spoilt, growth in product(combinations(range(CHUNKS), edits), growths)
+        list(zip([0, *(n + 1 for n in bad)], [*bad, MAX_CHUNKS], accumulate(growth, initial=0)))
+        for bad, growth in product(combinations(range(MAX_CHUNKS), edits), growths)
     ]
-    text, choice, length = F.col(name), F.col("_choice"), F.col("_unspoilt_length")
+    stretches = [F.col("_choice")[place] for place in range(edits + 1)]
+    last_spoilt, total_growth = stretches[-1][0] - 1, stretches[-1][2]
+    text, length, width = F.col(name), F.col("_unspoilt_length"), F.col("_width")
 
     def intact(stretch: Column) -> Column:
-        begin, end = (F.floor(stretch[side] * length / CHUNKS) for side in (0, 1))
-        return F.substr(text, begin + stretch[2] + 1, end - begin)
+        first_chunk, end_chunk, moved = (stretch[place] for place in range(3))
+        return F.substr(text, first_chunk * width + moved + 1, (end_chunk - first_chunk) * width)
 
-    stretches = [choice[place] for place in range(edits + 1)]
     signature = F.xxhash64(length, *(stretch[0] for stretch in stretches), *map(intact, stretches))
     all_choices = F.from_json(F.lit(json.dumps(choices)), "array<array<array<int>>>")
     return (
-        table.withColumn("_choice", F.explode(all_choices))
-        .withColumn("_unspoilt_length", F.length(text) - stretches[-1][2])
+        spread(table, name)
+        .withColumn("_length", F.length(text))
+        .withColumn("_choice", F.explode(all_choices))
+        .withColumn("_unspoilt_length", F.col("_length") - total_growth)
+        .withColumn("_width", F.greatest(F.ceil(length / MAX_CHUNKS), F.lit(MIN_CHUNK_WIDTH)))
+        .where((last_spoilt * width < length) | (last_spoilt < edits))
         .select(*table.columns, signature.alias("_signature"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crivo.functions.geo import chord_m, distance_m, in_space, is_located
 from crivo.operators.components import connected_components
-from crivo.operators.tables import union_by_name
+from crivo.operators.tables import spread, union_by_name
 from crivo.scratch import stage
 
 DIRECT_PAIRS = 1024
@@ -97,18 +97,20 @@ def _boxes(points: DataFrame, edge: float) -> DataFrame:
 
 def _nearby_pairs(boxes: DataFrame) -> DataFrame:
     offsets = F.from_json(F.lit(json.dumps(_FORWARD_OFFSETS)), "array<array<bigint>>")
-    shifted = boxes.select(F.col("cell").alias("home_a"), F.explode(offsets).alias("offset"))
-    pairs = shifted.select("home_a", F.zip_with("home_a", "offset", lambda a, b: a + b))
-    return pairs.toDF("home_a", "home_b").withColumns(
-        {"cell_a": F.col("home_a"), "cell_b": F.col("home_b")}
-    )
+    here = F.col("cell")
+    there = F.array(*(here[place] + F.col("offset")[place] for place in range(len(_AXES))))
+    shifted = spread(boxes, "cell").withColumn("offset", F.explode(offsets))
+    return shifted.select(here, there, here, there).toDF("home_a", "home_b", "cell_a", "cell_b")
 
 
 def _beside(pairs: DataFrame, per_cell: DataFrame) -> DataFrame:
-    """Pairs of cells with the rows of ``per_cell`` for each, as structs ``a`` and ``b``."""
+    """Pairs of cells with the rows of ``per_cell`` for each, as structs ``a`` and ``b``.
+
+    Spark's size estimates overlook how many pairs a cell has, so it must not broadcast them.
+    """
     for side in "ab":
         rows = per_cell.select(F.col("cell").alias(f"cell_{side}"), F.struct("*").alias(side))
-        pairs = pairs.join(rows, f"cell_{side}")
+        pairs = pairs.hint("merge").join(rows, f"cell_{side}")
     return pairs
 
 

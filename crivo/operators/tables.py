@@ -25,6 +25,15 @@ def preview(table: DataFrame, order_by: Sequence[str], rows: int = 5) -> DataFra
     return table.orderBy(*map(column, order_by)).limit(rows)
 
 
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Deal rows out to all shuffle partitions, ahead of a step that multiplies them.
+
+    Spark sizes its tasks by their input, and would leave a small table to a single one.
+    """
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.repartition(partitions, column(key))
+
+
 def select_with_suffix(
     table: DataFrame, names: Sequence[str], suffix: str, keys: Sequence[str] = ()
 ) -> DataFrame:

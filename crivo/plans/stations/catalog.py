@@ -57,8 +57,8 @@ def history(files: DataFrame) -> DataFrame:
     A network of loggers can send a large share of all files under one code, even at one time.
     So files are cut into blocks by their place in the order, and not by station or date.
     """
-    described = with_description(files.select("station", "preamble", _arrival().alias("arrival")))
-    in_order = with_row_index(described, ["station", "arrival"], "place")
+    arrivals = files.select("station", "preamble", _arrival().alias("arrival"))
+    in_order = with_description(with_row_index(arrivals, ["station", "arrival"], "place"))
     in_blocks = in_order.withColumn("block", F.floor(F.col("place") / FILES_PER_BLOCK))
     versions = find_runs(in_blocks, ["station"], "arrival", "block", alike=DESCRIPTION)
     return with_number_in_group(versions, ["station"], ["first_at"], "version_no").select(
