@@ -6,20 +6,22 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from crivo.catalog import queries
 from crivo.errors import CrivoError, SetupError
 from crivo.operators.cleaning import Step
+from crivo.plans.appointments import risk
 from crivo.plans.appointments.cleaning import clean_appointments
-from crivo.plans.appointments.current import merge_export
+from crivo.plans.appointments.current import current_appointments, merge_export
 from crivo.plans.csv_job import clean_and_publish
 from crivo.plans.salon import cleaning as salon
+from crivo.plans.weather import days
 from crivo.plans.weather.daily_job import clean_weather
 from crivo.plans.weather.daily_loads import load_new_files
-from crivo.plans.weather.days import store_station_days
 from crivo.plans.weather.versions import merge_deliveries, with_arrival
 from crivo.plans.zone.datasets import DATASETS
 from crivo.plans.zone.refresh import refresh_zone
@@ -112,14 +114,40 @@ def merge_appointments(spark: SparkSession, args: Namespace) -> None:
 
 def station_days(spark: SparkSession, args: Namespace) -> None:
     """Store each station's days by year, for all years of an archive or for some."""
-    store_station_days(read_table(spark, args.archive, "weather_readings"), args.table, args.years)
+    lines = read_table(spark, args.archive, "weather_readings")
+    days.store_station_days(lines, args.table, args.years)
+
+
+def train_risk(spark: SparkSession, args: Namespace) -> None:
+    """Train and save the no-show model before a date, and tell how it does from then on."""
+    examples = _risk_examples(spark, args.archive)
+    risk.train_risk_model(examples, args.before, args.model)
+    report = risk.evaluate_risk(risk.score_risk(examples, args.before, args.model))
+    print(json.dumps(asdict(report)))
+
+
+def score_risk(spark: SparkSession, args: Namespace) -> None:
+    """Store a saved no-show model's probability for each appointment from a date on."""
+    scored = risk.score_risk(_risk_examples(spark, args.archive), args.since, args.model)
+    write_table(scored, args.output)
+
+
+def _risk_examples(spark: SparkSession, archive: str) -> DataFrame:
+    return risk.risk_examples(
+        current_appointments(read_table(spark, archive, "appointments")),
+        read_table(spark, archive, "neighbourhoods"),
+        days.station_days(read_table(spark, archive, "weather_readings")),
+    )
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the Parquet files that arrive in INBOX/<table name>."""
     start, tables = STREAMING_JOBS[args.job]
+    options = {"period": args.period} if args.period else {}
+    if not options.keys() <= inspect.signature(start).parameters.keys():
+        raise SetupError(f"the output of {args.job} is not divided by period")
     sources = (Inbox(table, f"{args.inbox}/{table}").stream(spark) for table in tables)
-    await_all(start(*sources, args.output, args.every))
+    await_all(start(*sources, args.output, args.every, **options))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -166,8 +194,13 @@ def build_parser() -> ArgumentParser:
     merging.add_argument("--period", choices=PERIODS, default="month", help="of one partition")
     command(merge_appointments, "archive", "table")
     command(station_days, "archive", "table").add_argument("--years", nargs="+", type=int)
+    training = command(train_risk, "archive", "model")
+    training.add_argument("--before", required=True, type=date.fromisoformat, metavar="DATE")
+    scoring = command(score_risk, "archive", "model", "output")
+    scoring.add_argument("--since", required=True, type=date.fromisoformat, metavar="DATE")
     streaming = command(stream, "inbox", "output", job=STREAMING_JOBS)
     streaming.add_argument("--every", help="keep running, with a batch every '1 minute', say")
+    streaming.add_argument("--period", choices=PERIODS, help="of one partition; default: month")
     querying = command(query, "archive", name=queries())
     querying.add_argument("--output", help="a folder for the whole result, as Parquet")
     querying.add_argument("--rows", type=int, default=20, help="how many rows to show")

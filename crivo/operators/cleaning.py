@@ -28,7 +28,7 @@ from crivo.operators.columns import (
 
 Names = Sequence[str]
 
-_MAX_UNROLLED_PARSES = 9
+_PARSES_PER_METHOD = 6
 
 
 def null_missing_marks(table: DataFrame, columns: Names | None = None) -> DataFrame:
@@ -88,14 +88,33 @@ def parse_decimals(table: DataFrame, columns: Names) -> DataFrame:
     """Read numbers with a decimal comma or point as doubles. Unreadable text gives null.
 
     Spark generates one method for a whole row, and the JVM does not compile a very long one. So
-    many columns are parsed in a loop, though Spark can then no longer skip the unused ones.
+    many columns are parsed in groups, though Spark can then no longer skip the unused ones.
     """
-    if len(columns) <= _MAX_UNROLLED_PARSES:
+    if len(columns) <= _PARSES_PER_METHOD:
         return map_columns(table, numbers.parse_decimal, columns)
+    for start in range(0, len(columns), _PARSES_PER_METHOD):
+        group = columns[start : start + _PARSES_PER_METHOD]
+        rows, values = _parse_apart(table, group, numbers.parse_decimal)
+        table = rows.withColumns(values).drop("_parsed")
+    return table
+
+
+def parse_or_drop(table: DataFrame, columns: Names, parse: Parser) -> DataFrame:
+    """Parse text columns in place. Rows with an unreadable value go; missing values are null."""
+    rows, values = _parse_apart(table, columns, parse)
+    for name, value in values.items():
+        rows = rows.where(value.isNotNull() | text.is_missing(column(name)))
+    return rows.withColumns(values).drop("_parsed")
+
+
+def _parse_apart(
+    table: DataFrame, columns: Names, parse: Parser
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The table with an array ``_parsed``, made in a step of its own, and each column's element."""
     require_columns(table, columns)
-    parsed = F.transform(F.array(*map(column, columns)), numbers.parse_decimal)
+    parsed = F.array(*(parse(column(name)) for name in columns))
     values = {name: F.col("_parsed")[place] for place, name in enumerate(columns)}
-    return table.withColumn("_parsed", parsed).withColumns(values).drop("_parsed")
+    return with_required_column(table, "_parsed", parsed), values
 
 
 def standardize_timestamps(table: DataFrame, columns: Names) -> DataFrame:
@@ -192,13 +211,3 @@ def sift(table: DataFrame, steps: Sequence[Step]) -> Sifted:
     require_columns(uppercase_headers(table), [name.upper() for name in faults])
     faulty = reduce(or_, faults.values(), F.lit(False))
     return Sifted(apply_steps(table.where(~faulty), steps), table.where(faulty))
-
-
-def parse_or_drop(table: DataFrame, columns: Names, parse: Parser) -> DataFrame:
-    """Parse text columns in place. Rows with an unreadable value go; missing values are null."""
-    parsed = F.array(*(parse(column(name)) for name in columns))
-    rows = with_required_column(table, "_parsed", parsed)
-    values = {name: F.col("_parsed")[place] for place, name in enumerate(columns)}
-    for name, value in values.items():
-        rows = rows.where(value.isNotNull() | text.is_missing(column(name)))
-    return rows.withColumns(values).drop("_parsed")

@@ -13,6 +13,9 @@ from crivo.operators.tables import findings
 MAX_AGE = 120
 RECENT_DAYS = 90
 
+VISIT_COLUMNS = ("appointment_id", "patient_id", "scheduled_at", "appointment_date", "no_show")
+"""What histories and rebookings need of an appointment."""
+
 
 def consistency_checks(appointments: DataFrame) -> DataFrame:
     """One row per appointment and rule that it breaks, alone or with the patient's others."""

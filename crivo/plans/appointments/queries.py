@@ -1,5 +1,6 @@
 """The appointment jobs and analyses, run over an archive folder."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,6 @@ from crivo.sources.stored import publish_table
 
 SCORE_FROM = date(2024, 7, 1)
 
-_VISIT = ("appointment_id", "patient_id", "scheduled_at", "appointment_date", "no_show")
-
 
 def _exported(spark: SparkSession, archive: str) -> DataFrame:
     return read_table(spark, archive, "appointments")
@@ -40,13 +39,18 @@ def _current(spark: SparkSession, archive: str) -> DataFrame:
 
 def _staged_visits(spark: SparkSession, archive: str, *details: str) -> DataFrame:
     """Current appointments for an analysis that reads them more than once."""
-    return stage(_current(spark, archive).select(*_VISIT, *details))
+    return stage(_current(spark, archive).select(*patients.VISIT_COLUMNS, *details))
+
 
+def _weather_tables(spark: SparkSession, archive: str) -> tuple[DataFrame, DataFrame]:
+    """The register that names each neighbourhood's station, and the station days."""
+    lines = read_table(spark, archive, "weather_readings")
+    return read_table(spark, archive, "neighbourhoods"), station_days(lines)
 
-def _with_weather(appointments: DataFrame, archive: str) -> DataFrame:
-    spark = appointments.sparkSession
-    days = station_days(read_table(spark, archive, "weather_readings"))
-    return places.with_weather(appointments, read_table(spark, archive, "neighbourhoods"), days)
+
+def _with_weather(spark: SparkSession, archive: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    appointments = _current(spark, archive).select(*columns)
+    return places.with_weather(appointments, *_weather_tables(spark, archive))
 
 
 def appointments_clean(spark: SparkSession, archive: str) -> DataFrame:
@@ -81,13 +85,13 @@ def appointment_consistency_checks(spark: SparkSession, archive: str) -> DataFra
 def appointments_with_weather(spark: SparkSession, archive: str) -> DataFrame:
     """Store each appointment with the day's weather at its neighbourhood's station."""
     columns = ["appointment_id", "appointment_date", "place", "no_show"]
-    joined = _with_weather(_current(spark, archive).select(*columns), archive)
+    joined = _with_weather(spark, archive, columns)
     return publish_table(joined, f"{scratch_folder(spark, 'appointments')}/with_weather")
 
 
 def no_show_by_weather(spark: SparkSession, archive: str) -> DataFrame:
     """Compare no-show rates across seasons, temperature bands and rainy or dry days."""
-    return rates.by_weather(_with_weather(_current(spark, archive), archive))
+    return rates.by_weather(_with_weather(spark, archive))
 
 
 def no_show_rates_cube(spark: SparkSession, archive: str) -> DataFrame:
@@ -134,23 +138,21 @@ def approx_distinct_patients(spark: SparkSession, archive: str) -> DataFrame:
     return reach.distinct_patients(publish_table(summaries, table))
 
 
-def no_show_model(spark: SparkSession, archive: str, score_from: date = SCORE_FROM) -> DataFrame:
+def no_show_model(
+    spark: SparkSession, archive: str, score_from: date = SCORE_FROM, model_path: str | None = None
+) -> DataFrame:
     """Train and save a model of staying away, and score the later appointments with it."""
-    details = ["lead_days", "age", "place", "scholarship", "sms_received"]
-    known = _with_weather(patients.with_history(_staged_visits(spark, archive, *details)), archive)
-    columns = ["appointment_id", "appointment_date", "no_show", "features"]
-    examples = stage(risk.with_risk_features(known).select(*columns))
-
-    model = f"{scratch_folder(spark, 'appointments')}/model"
+    examples = risk.risk_examples(_current(spark, archive), *_weather_tables(spark, archive))
+    model = model_path or f"{scratch_folder(spark, 'appointments')}/model"
     risk.train_risk_model(examples, score_from, model)
-    scored = risk.score_risk(examples.where(F.col("appointment_date") >= F.lit(score_from)), model)
+    scored = risk.score_risk(examples, score_from, model)
     risk.evaluate_risk(scored)
     return scored
 
 
 def no_show_odds_ratios(spark: SparkSession, archive: str) -> DataFrame:
     """Estimate how rain, temperature, wait, age and reminders change the odds of a no-show."""
-    return risk.odds_ratios(_with_weather(_current(spark, archive), archive))
+    return risk.odds_ratios(_with_weather(spark, archive))
 
 
 def sms_reminder_effect(spark: SparkSession, archive: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from crivo.errors import MissingInputError
 from crivo.functions.labels import RAINY_DAY_MM
-from crivo.plans.appointments.patients import MAX_AGE
+from crivo.plans.appointments.patients import MAX_AGE, VISIT_COLUMNS, with_history
+from crivo.plans.appointments.places import with_weather
 from crivo.plans.appointments.rates import with_outcome
 from crivo.scratch import stage
 from crivo.storage import Location
@@ -42,6 +43,14 @@ class RiskReport:
     area_under_roc: float | None
 
 
+def risk_examples(appointments: DataFrame, neighbourhoods: DataFrame, days: DataFrame) -> DataFrame:
+    """The id, date, outcome and ``features`` of current appointments, to train on or to score."""
+    details = ["lead_days", "age", "place", "scholarship", "sms_received"]
+    visits = stage(appointments.select(*VISIT_COLUMNS, *details))
+    examples = with_risk_features(with_weather(with_history(visits), neighbourhoods, days))
+    return stage(examples.select("appointment_id", "appointment_date", "no_show", "features"))
+
+
 def with_risk_features(appointments: DataFrame) -> DataFrame:
     """Append ``features``, never null, to appointments that have their history and weather.
 
@@ -78,9 +87,10 @@ def train_risk_model(examples: DataFrame, before: date, model_path: str) -> None
         regression.fit(_vectorised(past)).save(draft)
 
 
-def score_risk(examples: DataFrame, model_path: str) -> DataFrame:
-    """Each example's ``probability`` of a no-show by a saved model, strictly between 0 and 1."""
-    scored = LogisticRegressionModel.load(model_path).transform(_vectorised(examples))
+def score_risk(examples: DataFrame, since: date, model_path: str) -> DataFrame:
+    """A saved model's ``probability`` of a no-show, never 0 or 1, for those due from a date on."""
+    later = examples.where(F.col("appointment_date") >= F.lit(since))
+    scored = LogisticRegressionModel.load(model_path).transform(_vectorised(later))
     chance = vector_to_array(F.col("probability"))[1]
     bounded = F.least(F.greatest(chance, F.lit(_MIN_PROBABILITY)), F.lit(1 - _MIN_PROBABILITY))
     return scored.select("appointment_id", "no_show", bounded.alias("probability"))

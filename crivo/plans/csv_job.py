@@ -30,7 +30,7 @@ class JobCounts:
 
 def quarantine_beside(trusted: str) -> str:
     """Where a job puts what it rejects, unless it is told otherwise."""
-    return f"{str(trusted).rstrip('/')}_quarantine"
+    return f"{str(trusted).rstrip('/').removesuffix('.csv')}_quarantine"
 
 
 def clean_and_publish(

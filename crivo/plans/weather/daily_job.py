@@ -83,8 +83,7 @@ def clean_weather(
 
     totals = stage(merge_subtotals(lines.where(dated), ["DATA"], COUNTED_DAY_MEASURES))
     days = round_and_label(finish_subtotals(totals.drop("line_count"), DAY_MEASURES))
-    in_order = days.orderBy("DATA").withColumn("DATA", dates.format_date(F.col("DATA")))
-    write_csv(in_order, trusted, byte_order_mark=True)
+    write_csv(days, trusted, order_by="DATA", byte_order_mark=True)
 
     day_count, lines_used = totals.agg(F.count("*"), F.sum("line_count")).first()
     undated = found.get("BAD_DATE", 0)

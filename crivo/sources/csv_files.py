@@ -182,34 +182,45 @@ def write_csv(
     table: DataFrame,
     path: str,
     *,
+    order_by: str | None = None,
     index: str | None = None,
     byte_order_mark: bool = False,
-    single_file: bool = False,
     rows_per_file: int | None = None,
 ) -> None:
-    """Replace the folder ``path`` by the table's rows; if that fails, the folder stays whole.
-
-    Each part file has a header, and the parts in name order hold the rows in table order.
+    """Replace what is at ``path`` by the table's rows; if that fails, it stays whole.
 
     Args:
-        table: the rows. Nulls become empty fields, and booleans ``TRUE`` and ``FALSE``.
-        path: the folder.
-        index: a column to write first, under an empty header.
+        table: the rows. Nulls become empty fields, booleans ``TRUE`` and ``FALSE``, and dates
+            are written day first.
+        path: a folder of part files, each with a header, that hold the rows in order. A path
+            that ends in ``.csv`` becomes a single file, which suits only small tables and is in
+            order only with ``order_by`` or ``index``.
+        order_by: a column to sort by.
+        index: a column by which the table is sorted, to be written first under an empty header.
         byte_order_mark: start each file with the mark by which spreadsheets know UTF-8.
-        single_file: write one part, through one task. Only for small tables.
-        rows_per_file: start a new part after this many rows.
+        rows_per_file: in a folder, start a new part after this many rows.
     """
+    order = order_by or index
+    require_columns(table, filter(None, [order_by, index]))
+    single_file = str(path).lower().endswith(".csv")
+    if single_file:
+        table, rows_per_file = table.repartition(1), None
+        table = table.sortWithinPartitions(column(order)) if order else table
+    elif order_by:
+        table = table.orderBy(column(order_by))
+
+    writer = _as_written(table, index, byte_order_mark).write
+    writer = writer.options(**VERBATIM_OPTIONS, **_DAY_FIRST_OPTIONS)
+    with Location(table.sparkSession, path).replacement(single_file) as draft:
+        writer.option("maxRecordsPerFile", rows_per_file or 0).csv(draft, header=True)
+
+
+def _as_written(table: DataFrame, index: str | None, byte_order_mark: bool) -> DataFrame:
     booleans = [field.name for field in table.schema if field.dataType == T.BooleanType()]
     table = map_columns(table, lambda flag: F.when(flag, "TRUE").when(~flag, "FALSE"), booleans)
-    names = table.columns
+    names = [name for name in table.columns if name != index]
     if index is not None:
-        require_columns(table, [index])
-        names.remove(index)
         table, names = table.select(*map(column, [index, *names])), ["", *names]
     if byte_order_mark:
         names[0] = BYTE_ORDER_MARK + names[0]
-    if single_file:
-        table = table.coalesce(1)
-    with Location(table.sparkSession, path).replacement() as draft:
-        writer = table.toDF(*names).write.options(**VERBATIM_OPTIONS, **_DAY_FIRST_OPTIONS)
-        writer.option("maxRecordsPerFile", rows_per_file or 0).csv(draft, header=True)
+    return table.toDF(*names)

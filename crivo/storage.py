@@ -83,11 +83,12 @@ class Location:
         draft.move_to(self)
 
     @contextmanager
-    def replacement(self) -> Iterator[str]:
+    def replacement(self, single_file: bool = False) -> Iterator[str]:
         """Yield a folder to write to, which takes this one's place if the block succeeds.
 
         If the block fails, the earlier content stays whole. Otherwise it is kept under
-        ``_replaced`` in the parent folder, from where a bad publication can be undone.
+        ``_replaced`` in the parent folder, from where a bad publication can be undone. With
+        ``single_file``, the folder's one part file takes the place instead.
         """
         # Spark overlooks a name that starts with an underscore, unless it looks like a partition.
         name = self.name.replace("=", "-")
@@ -95,10 +96,15 @@ class Location:
         draft = self.parent / f"_draft-{stamp}"
         try:
             yield str(draft)
-            self._swap(draft, kept_as=self.parent / f"{REPLACED_FOLDER}/{stamp}")
+            new = draft._only_part() if single_file else draft
+            self._swap(new, kept_as=self.parent / f"{REPLACED_FOLDER}/{stamp}")
         finally:
             self._fs.delete(draft._path, True)
 
+    def _only_part(self) -> "Location":
+        (part,) = self._fs.globStatus((self / "part-*")._path)
+        return self / part.getPath().getName()
+
     def _swap(self, draft: "Location", kept_as: "Location") -> None:
         if self.exists():
             kept_as.parent.make_folder()

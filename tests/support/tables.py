@@ -63,6 +63,8 @@ def assert_same_rows(actual: Any, expected: Any, tolerance: float = 1e-9) -> Non
             return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
         return left == right
 
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table) and _equal(actual, expected):
+        return
     found, wanted = in_order(actual), in_order(expected)
     for got, want in zip(found, wanted):
         assert len(got) == len(want) and all(map(same, got, want)), f"got {got}, expected {want}"
@@ -74,5 +76,11 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def _equal(left: pa.Table, right: pa.Table) -> bool:
+    """A quick check for large tables that agree to the last bit."""
+    order = [(name, "ascending") for name in left.column_names]
+    return left.sort_by(order).columns == right.sort_by(order).columns
+
+
 def _sort_key(value: Any) -> tuple:
     return value is not None, round(value, 6) if isinstance(value, float) else value

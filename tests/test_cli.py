@@ -56,6 +56,15 @@ def test_a_query_can_be_stored(spark, odd_archive, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
 
 
+def test_a_saved_model_scores_odd_appointments(spark, odd_archive, tmp_path, capsys):
+    model, scores = tmp_path / "model", tmp_path / "scores"
+    assert run("train-risk", odd_archive, model, "--before", "2024-04-01") == 0
+    assert json.loads(capsys.readouterr().out)["outcomes"] > 0
+    assert run("score-risk", odd_archive, model, scores, "--since", "2024-07-01") == 0
+    chances = [row.probability for row in spark.read.parquet(str(scores)).collect()]
+    assert chances and all(0 < chance < 1 for chance in chances)
+
+
 def test_a_stream_works_off_its_inbox(spark, odd_archive, tmp_path):
     (tmp_path / "weather_readings").mkdir()
     shutil.copy(f"{odd_archive}/weather_readings.parquet", tmp_path / "weather_readings")

@@ -15,7 +15,7 @@ from crivo.sources import csv_files
 from crivo.sources.folders import folder_fingerprint, list_csv_files
 from crivo.sources.layouts import STATION_DIALECT
 from crivo.sources.records import read_records, with_fields
-from tests.support.files import STATION_PREAMBLE, csv_parts, write_file
+from tests.support.files import STATION_PREAMBLE, csv_lines, csv_parts, write_file
 from tests.support.tables import assert_same_rows, frame, rows
 
 AWKWARD = ["", "plain", " é ", '"', '""', 'a"b', ";", ",", "x\ny", "\n\n", '"\n"', "\n" * 150]
@@ -129,27 +129,34 @@ class TestWritingCsv:
     def test_values_are_written_verbatim_behind_a_byte_order_mark(self, spark, tmp_path):
         schema = "a string, b string, c double, d string, e boolean, f date"
         table = frame(spark, schema, [(" á ", None, 92.0, 'q"x', True, date(2024, 5, 2))])
-        csv_files.write_csv(table, str(tmp_path / "out"), byte_order_mark=True, single_file=True)
-        expected = '\ufeffa,b,c,d,e,f\n á ,,92.0,"q""x",TRUE,02/05/2024\n'
-        assert csv_parts(tmp_path / "out") == [expected]
+        csv_files.write_csv(table, str(tmp_path / "out.csv"), byte_order_mark=True)
+        expected = 'a,b,c,d,e,f\n á ,,92.0,"q""x",TRUE,02/05/2024\n'
+        assert (tmp_path / "out.csv").read_bytes() == expected.encode("utf-8-sig")
 
     def test_an_index_comes_first_and_has_no_header(self, spark, tmp_path):
-        table = frame(spark, "A string, place int", [("a", 0)])
-        csv_files.write_csv(table, str(tmp_path / "out"), index="place", single_file=True)
-        assert csv_parts(tmp_path / "out") == [",A\n0,a\n"]
+        table = frame(spark, "A string, place int", [("a", 0), ("b", 1)])
+        csv_files.write_csv(table, str(tmp_path / "out.csv"), index="place")
+        assert (tmp_path / "out.csv").read_text() == ",A\n0,a\n1,b\n"
+
+    def test_parts_hold_the_rows_in_order(self, split_spark, tmp_path):
+        table = split_spark.range(99, -1, -1)
+        csv_files.write_csv(table, str(tmp_path / "out"), order_by="id", rows_per_file=10)
+        assert len(csv_parts(tmp_path / "out")) >= 10
+        assert csv_lines(tmp_path / "out") == ["id", *map(str, range(100))]
 
     def test_a_failed_write_leaves_the_earlier_one_whole(self, spark, tmp_path):
         target = tmp_path / "out"
-        csv_files.write_csv(spark.range(1), str(target), single_file=True)
+        csv_files.write_csv(spark.range(1), str(target))
         with pytest.raises(Exception, match="broken"):
-            csv_files.write_csv(spark.range(5).where(F.raise_error("broken").isNull()), str(target))
-        assert csv_parts(target) == ["id\n0\n"]
+            broken = spark.range(0, 5, numPartitions=1).where(F.raise_error("broken").isNull())
+            csv_files.write_csv(broken, str(target))
+        assert csv_lines(target) == ["id", "0"]
         assert [path.name for path in tmp_path.iterdir()] == ["out"]
 
-        csv_files.write_csv(spark.range(7, 8), str(target), single_file=True)
-        assert csv_parts(target) == ["id\n7\n"]
+        csv_files.write_csv(spark.range(7, 8), str(target))
+        assert csv_lines(target) == ["id", "7"]
         (replaced,) = (tmp_path / "_replaced").iterdir()
-        assert csv_parts(replaced) == ["id\n0\n"]
+        assert csv_lines(replaced) == ["id", "0"]
 
     @settings(max_examples=4)
     @given(st.lists(st.text(' ,;"\\\r\n\t#aé🙂', min_size=1), min_size=40, max_size=60))
