@@ -19,8 +19,11 @@ from crivo.functions import codes, dates, numbers, text
 from crivo.functions.checks import Parser, is_unreadable, parse_or_fail
 from crivo.operators.columns import (
     column,
+    drop_columns,
     map_columns,
     map_text,
+    rename_columns,
+    rename_positional,
     require_columns,
     uppercase_headers,
     with_required_column,
@@ -99,22 +102,31 @@ def parse_decimals(table: DataFrame, columns: Names) -> DataFrame:
     return table
 
 
-def parse_or_drop(table: DataFrame, columns: Names, parse: Parser) -> DataFrame:
-    """Parse text columns in place. Rows with an unreadable value go; missing values are null."""
-    rows, values = _parse_apart(table, columns, parse)
-    for name, value in values.items():
-        rows = rows.where(value.isNotNull() | text.is_missing(column(name)))
-    return rows.withColumns(values).drop("_parsed")
+def replace_sentinels(
+    table: DataFrame,
+    columns: Names,
+    replacement: float | None = 0.0,
+    sentinel: float = numbers.SENTINEL,
+) -> DataFrame:
+    """Replace the number that stands for a missing reading, by another or by null."""
+    return map_columns(
+        table, lambda value: numbers.replace_sentinel(value, replacement, sentinel), columns
+    )
 
 
-def _parse_apart(
-    table: DataFrame, columns: Names, parse: Parser
-) -> tuple[DataFrame, dict[str, Column]]:
-    """The table with an array ``_parsed``, made in a step of its own, and each column's element."""
-    require_columns(table, columns)
-    parsed = F.array(*(parse(column(name)) for name in columns))
-    values = {name: F.col("_parsed")[place] for place, name in enumerate(columns)}
-    return with_required_column(table, "_parsed", parsed), values
+def round_numbers(table: DataFrame, columns: Names, places: int = 2) -> DataFrame:
+    """Round doubles, with ties going to the even digit."""
+    return map_columns(table, lambda value: numbers.round_half_even(value, places), columns)
+
+
+def parse_dates(table: DataFrame, columns: Names, formats: Sequence[str]) -> DataFrame:
+    """Read dates by the first of some Spark patterns that fits. Unreadable text gives null."""
+    return map_columns(table, lambda value: dates.date_in_formats(value, formats), columns)
+
+
+def standardize_times(table: DataFrame, columns: Names) -> DataFrame:
+    """Rewrite ``7:05`` as ``07:05:00``. Unreadable text gives null."""
+    return map_columns(table, dates.time_of_day, columns)
 
 
 def standardize_timestamps(table: DataFrame, columns: Names) -> DataFrame:
@@ -138,17 +150,24 @@ def standardize_dates(table: DataFrame, columns: Names) -> DataFrame:
 RULES: Mapping[str, Callable[..., DataFrame]] = {
     rule.__name__: rule
     for rule in (
+        uppercase_headers,
+        rename_positional,
+        rename_columns,
+        drop_columns,
         null_missing_marks,
         fill_missing_text,
         null_empty_text,
         strip_accents,
         uppercase_text,
-        uppercase_headers,
         trim_spaces,
         collapse_spaces,
         standardize_codes,
         binary_flags,
         parse_decimals,
+        replace_sentinels,
+        round_numbers,
+        parse_dates,
+        standardize_times,
         standardize_timestamps,
         standardize_dates,
     )
@@ -206,8 +225,29 @@ def unreadable_values(steps: Sequence[Step]) -> dict[str, Column]:
 
 
 def sift(table: DataFrame, steps: Sequence[Step]) -> Sifted:
-    """Set aside the rows with an unreadable raw date or timestamp, and clean the others."""
+    """Set aside the rows with an unreadable raw date or timestamp, and clean the others.
+
+    Dates are checked before any rule runs, so their columns must be named as in the raw table.
+    """
     faults = unreadable_values(steps)
     require_columns(uppercase_headers(table), [name.upper() for name in faults])
     faulty = reduce(or_, faults.values(), F.lit(False))
     return Sifted(apply_steps(table.where(~faulty), steps), table.where(faulty))
+
+
+def parse_or_drop(table: DataFrame, columns: Names, parse: Parser) -> DataFrame:
+    """Parse text columns in place. Rows with an unreadable value go; missing values are null."""
+    rows, values = _parse_apart(table, columns, parse)
+    for name, value in values.items():
+        rows = rows.where(value.isNotNull() | text.is_missing(column(name)))
+    return rows.withColumns(values).drop("_parsed")
+
+
+def _parse_apart(
+    table: DataFrame, columns: Names, parse: Parser
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The table with an array ``_parsed``, made in a step of its own, and each column's element."""
+    require_columns(table, columns)
+    parsed = F.array(*(parse(column(name)) for name in columns))
+    values = {name: F.col("_parsed")[place] for place, name in enumerate(columns)}
+    return with_required_column(table, "_parsed", parsed), values

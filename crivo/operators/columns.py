@@ -72,10 +72,10 @@ def underscore_headers(table: DataFrame) -> DataFrame:
     return rename_positional(table, [re.sub(r"\W", "_", name) for name in table.columns])
 
 
-def drop_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
+def drop_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop columns, all of which must exist."""
-    require_columns(table, names)
-    return table.drop(*names)
+    require_columns(table, columns)
+    return table.drop(*columns)
 
 
 def map_columns(table: DataFrame, rule: ColumnRule, names: Sequence[str]) -> DataFrame:

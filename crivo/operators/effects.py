@@ -16,8 +16,8 @@ from crivo.errors import ConvergenceError
 from crivo.operators.components import connected_components
 from crivo.scratch import stage
 
-TOLERANCE = 1e-8
-"""The fit is done when the residuals of no date add up to more than this per unit."""
+TOLERANCE = 1e-9
+"""The fit is done when the largest mean residual of a date has shrunk by this factor."""
 
 
 def date_levels(observations: DataFrame, unit: str, date: str, value: str) -> DataFrame:
@@ -99,9 +99,10 @@ def _conjugate_gradients(
 ) -> np.ndarray:
     solution, residual = np.zeros(len(target)), target.copy()
     direction, last_size = np.zeros(len(target)), 1.0
+    small_enough = TOLERANCE * np.abs(target / diagonal).max(initial=1)
     for _ in range(2 * len(target) + 1):
         scaled = residual / diagonal
-        if np.abs(scaled).max(initial=0) <= TOLERANCE:
+        if np.abs(scaled).max(initial=0) <= small_enough:
             return solution
         size = residual @ scaled
         if not np.isfinite(size):

@@ -188,7 +188,7 @@ def round_half_even(spark: SparkSession, archive: str) -> DataFrame:
     """Bring the products' amounts of money to two places, with ties going to the even digit."""
     amounts = ["cost", "cog", "ytd"]
     products = read_table(spark, archive, "salon_products").select("salon_id", "code", *amounts)
-    return columns.map_columns(products, numbers.round_half_even, amounts)
+    return cleaning.round_numbers(products, amounts)
 
 
 def season_label(spark: SparkSession, archive: str) -> DataFrame:

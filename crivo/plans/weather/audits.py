@@ -6,14 +6,9 @@ from pyspark.sql import functions as F
 from crivo.functions import dates
 from crivo.functions.checks import is_unreadable
 from crivo.functions.labels import temperature_band
-from crivo.functions.numbers import (
-    SENTINEL,
-    all_plain_or_empty,
-    replace_sentinel,
-    round_half_even,
-)
+from crivo.functions.numbers import SENTINEL, all_plain_or_empty, replace_sentinel
 from crivo.functions.text import count_of
-from crivo.operators.columns import map_columns
+from crivo.operators.cleaning import round_numbers
 from crivo.operators.rollup import COUNT, MEAN, Measure, roll_up
 from crivo.operators.tables import findings
 from crivo.plans.weather.readings import (
@@ -138,7 +133,7 @@ def sentinel_impact(lines: DataFrame) -> DataFrame:
     ]
     days = roll_up(readings, ["station", "DATA"], measures).where(F.col("sentinel_lines") > 0)
     return (
-        map_columns(days, round_half_even, ["mean_as_zero", "mean_as_missing"])
+        round_numbers(days, ["mean_as_zero", "mean_as_missing"])
         .withColumn("band_as_zero", temperature_band(F.col("mean_as_zero")))
         .withColumn("band_as_missing", temperature_band(F.col("mean_as_missing")))
         .withColumn("band_changed", ~F.col("band_as_zero").eqNullSafe(F.col("band_as_missing")))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crivo.functions import labels
-from crivo.functions.numbers import round_half_even
-from crivo.operators.columns import map_columns
+from crivo.operators.cleaning import round_numbers
 from crivo.operators.rollup import COUNT, MAX, MEAN, MIN, SUM, Measure, roll_up
 from crivo.operators.tables import with_prior_year
 from crivo.plans.weather.readings import MAIN_MEASURES, PUBLISHED_SENTINEL, dated_readings
@@ -50,7 +49,7 @@ def round_and_label(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     day = F.col("DATA")
     found = labels.season(day), labels.temperature_band(F.col("TEMP_MEDIA_C")), labels.weekday(day)
     leading = [*keys, "DATA", *MEASURE_NAMES]
-    return map_columns(days, round_half_even, MEASURE_NAMES).select(
+    return round_numbers(days, MEASURE_NAMES).select(
         *leading,
         *(label.alias(name) for name, label in zip(LABEL_NAMES, found)),
         *(name for name in days.columns if name not in leading),

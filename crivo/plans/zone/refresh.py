@@ -78,7 +78,7 @@ def _run(spark: SparkSession, root: str, dataset: Dataset, strict: bool) -> Outc
         counts = dataset.clean(spark, raw, trusted, dataset.folder(root, "quarantine"), strict)
         published = folder_fingerprint(spark, trusted)
     except Exception as error:
-        log.exception("the job of %s failed", dataset.name)
+        log.error("the job of %s failed", dataset.name, exc_info=not isinstance(error, CrivoError))
         return Outcome(dataset.name, strict, error=f"{type(error).__name__}: {error}")
     return Outcome(dataset.name, strict, before, published, **asdict(counts))
 

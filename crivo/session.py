@@ -8,7 +8,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One station, neighbourhood or patient can hold a large share of the rows of a join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM does not compile longer methods, so Spark must split its generated code before.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

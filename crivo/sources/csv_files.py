@@ -16,8 +16,8 @@ from crivo.operators.cleaning import null_missing_marks
 from crivo.operators.columns import column, map_columns, require_columns, require_distinct
 from crivo.operators.ordering import with_row_index
 from crivo.sources.folders import file_name, file_size, scan_csv_files
-from crivo.sources.layouts import Dialect
-from crivo.sources.records import QUOTE, records_of_large_files, scan_lines, with_fields
+from crivo.sources.layouts import EXPORT_DIALECT
+from crivo.sources.records import records_of_large_files, scan_lines, with_fields
 from crivo.storage import Location
 
 ROW_INDEX = "ROW_INDEX"
@@ -28,13 +28,6 @@ UNSPLIT_FILE_BYTES = 1024 * 1024 * 1024
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# Left to its defaults, Spark trims values and escapes quotes with a backslash.
-VERBATIM_OPTIONS = {
-    "escape": QUOTE,
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 _DAY_FIRST_OPTIONS = {"dateFormat": dates.DATE_FORMAT, "timestampNTZFormat": dates.TIMESTAMP_FORMAT}
 
 _SOURCE, _PLACE = "_source_file", "_place_in_file"
@@ -49,9 +42,10 @@ def read_csv_text(
 ) -> DataFrame:
     """Read a CSV file or folder with every column as text and empty fields as null.
 
-    Quoted commas, quotes and line breaks stay intact. All files must have the same header.
-    With ``numbered``, the rows come in file order behind a ``ROW_INDEX``. Files go by name,
-    shorter names first, so that ``part-9`` precedes ``part-10``.
+    Quoted commas, quotes and line breaks stay intact. All files must have the same header, and
+    a row with more or fewer fields stops the job. With ``numbered``, the rows come in file order
+    behind a ``ROW_INDEX``. Files go by name, shorter names first, so that ``part-9`` precedes
+    ``part-10``.
     """
     lines = scan_lines(spark, path)
     header = _first_header(lines, path)
@@ -59,8 +53,8 @@ def read_csv_text(
     require_distinct([ROW_INDEX, *names] if numbered else names)
 
     schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
-    reader = spark.read.format("csv").schema(schema)
-    reader = reader.options(header=True, enforceSchema=False, multiLine=True, escape=QUOTE)
+    reader = spark.read.format("csv").schema(schema).options(**EXPORT_DIALECT.options)
+    reader = reader.options(header=True, enforceSchema=False, multiLine=True, mode="FAILFAST")
     is_large = file_size() > unsplit_file_bytes
     rows = scan_csv_files(spark, reader, path).where(~is_large)
     rows = rows.select(file_name(), F.monotonically_increasing_id(), "*")
@@ -87,14 +81,14 @@ def _names_in(header_line: str) -> list[str]:
 
 
 def _rows_of_large_files(lines: DataFrame, header: Sequence[str]) -> DataFrame:
-    records = records_of_large_files(lines, Dialect())
+    records = records_of_large_files(lines, EXPORT_DIALECT)
     is_header = F.col("record_no") == 0
     headers = records.where(is_header).groupBy("record").agg(F.min("file_name"))
     for found, name in headers.toLocalIterator():
         if _names_in(found) != header:
             raise LayoutError(f"the header of {name} differs from {header}")
     places = [f"field_{place}" for place in range(len(header))]
-    rows = with_fields(records.where(~is_header), places, Dialect())
+    rows = with_fields(records.where(~is_header), places, EXPORT_DIALECT, exact=True)
     return rows.select("file_name", "record_no", *places)
 
 
@@ -210,7 +204,7 @@ def write_csv(
         table = table.orderBy(column(order_by))
 
     writer = _as_written(table, index, byte_order_mark).write
-    writer = writer.options(**VERBATIM_OPTIONS, **_DAY_FIRST_OPTIONS)
+    writer = writer.options(**EXPORT_DIALECT.options, **_DAY_FIRST_OPTIONS)
     with Location(table.sparkSession, path).replacement(single_file) as draft:
         writer.option("maxRecordsPerFile", rows_per_file or 0).csv(draft, header=True)
 

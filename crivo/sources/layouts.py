@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from crivo.operators.columns import rename_columns
 
+QUOTE = '"'
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -15,7 +17,23 @@ class Dialect:
     encoding: str = "UTF-8"
     preamble_lines: int = 0
 
+    @property
+    def options(self) -> dict[str, str]:
+        """The CSV options under which Spark reads and writes every value verbatim.
+
+        By default it would trim values, escape quotes with a backslash, and lose NUL characters.
+        """
+        return {
+            "sep": self.separator,
+            "escape": QUOTE,
+            "charToEscapeQuoteEscaping": QUOTE,
+            "emptyValue": "",
+            "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false",
+        }
+
 
+EXPORT_DIALECT = Dialect()
 STATION_DIALECT = Dialect(separator=";", encoding="ISO-8859-1", preamble_lines=8)
 
 # The fields of a station file, in file order. The last is what follows the final semicolon.

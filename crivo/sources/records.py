@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from crivo.functions.text import count_of
 from crivo.scratch import stage
 from crivo.sources.folders import file_name, file_size, scan_csv_files
-from crivo.sources.layouts import Dialect
+from crivo.sources.layouts import QUOTE, Dialect
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
-QUOTE = '"'
 
 _QUOTED_TEXT = '"(?:[^"]++|"")*+"'
 
@@ -48,10 +47,16 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return scan_csv_files(spark, spark.read.format("text").option("lineSep", "\n"), path)
 
 
-def with_fields(records: DataFrame, names: Sequence[str], dialect: Dialect) -> DataFrame:
-    """Append the fields of each record as text, named by position. Empty ones are null."""
+def with_fields(
+    records: DataFrame, names: Sequence[str], dialect: Dialect, exact: bool = False
+) -> DataFrame:
+    """Append the fields of each record as text, named by position. Empty ones are null.
+
+    A record with more or fewer fields is cut or padded or, with ``exact``, stops the job.
+    """
     schema = ", ".join(f"field_{place} string" for place in range(len(names)))
-    fields = F.from_csv("record", schema, {"sep": dialect.separator, "escape": QUOTE})
+    options = {**dialect.options, "mode": "FAILFAST" if exact else "PERMISSIVE"}
+    fields = F.from_csv("record", schema, options)
     parsed = records.withColumn("_fields", fields).select(*records.columns, "_fields.*")
     return parsed.toDF(*records.columns, *names)
 
@@ -88,7 +93,7 @@ def records_of_large_files(lines: DataFrame, dialect: Dialect) -> DataFrame:
     A pass over the totals of a file's splits then settles which count is right.
     """
     counted = stage(_count_records_both_ways(lines, dialect))
-    splits = _settle_splits(counted, dialect)
+    splits = stage(_settle_splits(counted, dialect))
     begins_inside = F.col("begins_inside")
     state = F.when(begins_inside, F.col("if_inside")).otherwise(F.col("if_outside"))
     record_no = F.col("records_before") + state["ended_before"] - dialect.preamble_lines

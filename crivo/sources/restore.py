@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crivo.operators.columns import column
-from crivo.sources.csv_files import VERBATIM_OPTIONS, write_csv
+from crivo.sources.csv_files import write_csv
 from crivo.sources.layouts import STATION_DIALECT, STATION_FIELDS, Export
 from crivo.storage import Location
 
@@ -40,9 +40,8 @@ def restore_station_files(files: DataFrame, readings: DataFrame, folder: str) ->
     heads = files.select(
         "file_id", F.concat_ws("-", "file_id", safe_name).alias("name"), _head().alias("text")
     )
-    lines = readings.join(files, "file_id", "semi").select(
-        "file_id", "line_no", _data_line().alias("text")
-    )
+    line = F.to_csv(F.struct(*STATION_FIELDS), STATION_DIALECT.options)
+    lines = readings.join(files, "file_id", "semi").select("file_id", "line_no", line.alias("text"))
     texts = heads.unionByName(lines, allowMissingColumns=True)
     in_order = texts.repartition("file_id").sortWithinPartitions("file_id", "line_no")
     _write_named_files(in_order.select("name", "text"), location, STATION_DIALECT.encoding)
@@ -57,11 +56,6 @@ def _head() -> Column:
     return F.array_join(lines, "\n", "")
 
 
-def _data_line() -> Column:
-    options = {**VERBATIM_OPTIONS, "sep": STATION_DIALECT.separator}
-    return F.to_csv(F.struct(*STATION_FIELDS), options)
-
-
 def _write_named_files(texts: DataFrame, folder: Location, encoding: str) -> None:
     """Write lines of ``text``; a row with a ``name`` starts the file of that name.
 

@@ -30,11 +30,11 @@ def start_rain_alerts(
     The distinct rainy readings are stored too, so a line sent again counts once, however much
     later it comes. After each batch, the windows that it touched are summed anew.
     """
-    readings = IncrementalTable(lines.sparkSession, f"{path}/readings")
-    alerts = IncrementalTable(lines.sparkSession, f"{path}/alerts")
     by_time = by_period("observed_at", period)
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        readings = IncrementalTable(batch.sparkSession, f"{path}/readings")
+        alerts = IncrementalTable(batch.sparkSession, f"{path}/alerts")
         with held(batch) as new:
             readings.merge(new, by_time, load_id=batch_id)
             touched = _in_windows(new).select(*_WINDOW_KEY)

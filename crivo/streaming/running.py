@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_COALESCE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def checkpointed(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     """A writer that runs a batch ``every`` so often, or else until the input is used up."""
@@ -16,7 +18,13 @@ def for_each_batch(
     stream: DataFrame, load: Callable[[DataFrame, int], None], path: str, every: str | None
 ) -> StreamingQuery:
     """Hand each batch and its number to ``load``. After a stop, the last may be handed again."""
-    return checkpointed(stream, f"{path}/checkpoint", every).foreachBatch(load).start()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # A stream has a session of its own. This lets it cache a small result in few partitions.
+        batch.sparkSession.conf.set(_COALESCE_CACHED_PARTITIONS, "true")
+        load(batch, batch_id)
+
+    return checkpointed(stream, f"{path}/checkpoint", every).foreachBatch(handle).start()
 
 
 def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:

@@ -8,6 +8,7 @@ from crivo.operators.tables import union_by_name
 from crivo.plans.salon.bookings import BOOKING_KEY, WALK_IN, typed_cancellations, typed_no_shows
 from crivo.scratch import held
 from crivo.sources.incremental import IncrementalTable, Period, by_period
+from crivo.sources.stored import write_table
 from crivo.streaming.running import for_each_batch
 
 
@@ -18,34 +19,45 @@ def start_matching(
     every: str | None = None,
     period: Period = "month",
 ) -> StreamingQuery:
-    """Keep at ``path`` each cancellation whose booking is also in the no-show report, once.
+    """Append to ``<path>/matches`` each cancellation whose booking is also a no-show.
 
-    Both sides wait in one table by booking date, so either may come first, by any time. An
-    entry with a ``row_no`` is a cancellation, and one without is a no-show.
+    Both sides wait in one table by booking date, so either may come first, by any time. A match
+    is written by the batch that first brought its later side, and so only once.
     """
-    entries = IncrementalTable(cancellations.sparkSession, f"{path}/entries")
-    matches = IncrementalTable(cancellations.sparkSession, f"{path}/matches")
-    key, by_date = list(BOOKING_KEY), by_period("booking_date", period)
+    by_date = by_period("booking_date", period)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with held(batch.dropna(subset=key).where(F.col("code") != WALK_IN)) as new:
-            entries.merge(new, by_date, load_id=batch_id)
-            stored = entries.read(by_date.numbers_in(new))
-            is_no_show = F.col("row_no").isNull()
-            absences = stored.where(is_no_show).join(new.select(*key).distinct(), key, "semi")
-            found = stored.where(~is_no_show).join(absences, key, "semi")
-            with held(found.select("row_no", *key, "notice_days")) as changes:
-                matches.merge(changes, by_date, load_id=batch_id)
-
-    in_time = (
-        typed_cancellations(cancellations)
-        .select(*key, "row_no", F.datediff("booking_date", "cancel_date").alias("notice_days"))
-        .where(F.col("notice_days") >= 0)
-    )
-    both = union_by_name(in_time, typed_no_shows(no_shows).select(*key))
+        entries = IncrementalTable(batch.sparkSession, f"{path}/entries")
+        identified = batch.dropna(subset=list(BOOKING_KEY)).where(F.col("code") != WALK_IN)
+        with held(identified.withColumn("came_in", F.lit(batch_id).cast("bigint"))) as new:
+            entries.merge(new, by_date, _first_arrivals, load_id=batch_id)
+            touched = entries.read(by_date.numbers_in(new))
+        write_table(_completed_by(touched, batch_id), f"{path}/matches/batch={batch_id}")
+
+    notice = F.datediff("booking_date", "cancel_date").alias("notice_days")
+    cancelled = typed_cancellations(cancellations).select(*BOOKING_KEY, "row_no", notice)
+    absent = typed_no_shows(no_shows).select(*BOOKING_KEY)
+    both = union_by_name(cancelled.where(F.col("notice_days") >= 0), absent)
     return for_each_batch(both, load, path, every)
 
 
 def read_matches(spark: SparkSession, path: str) -> DataFrame:
     """The matches found so far."""
-    return IncrementalTable(spark, f"{path}/matches").read()
+    return spark.read.parquet(f"{path}/matches").drop("batch")
+
+
+def _first_arrivals(entries: DataFrame) -> DataFrame:
+    """Each entry once. No-shows have no ``row_no``, so those of a booking become one."""
+    same_entry = entries.groupBy(*BOOKING_KEY, "row_no", "notice_days")
+    return same_entry.agg(F.min("came_in").alias("came_in"))
+
+
+def _completed_by(entries: DataFrame, batch_id: int) -> DataFrame:
+    is_no_show = F.col("row_no").isNull()
+    absences = entries.where(is_no_show).select(*BOOKING_KEY, F.col("came_in").alias("marked_in"))
+    return (
+        entries.where(~is_no_show)
+        .join(absences, list(BOOKING_KEY))
+        .where(F.greatest("came_in", "marked_in") == batch_id)
+        .select("row_no", *BOOKING_KEY, "notice_days")
+    )

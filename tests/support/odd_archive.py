@@ -24,7 +24,7 @@ ODD_TEXT = [
     *MISSING,
     *["   ", " na", "nä", "maßa", "1º ½ ﬁm", "Łódź", "中文", "🙂 🙂", "a\u00a0b", "c\u0327a"],
     *['say "hi"', '"', "a,b", "a;b", "x\ny", "x\r\ny", "x\ry", "\n", "back\\", "\\\"", "#1", "\t"],
-    "longa nota… " * 300,
+    *["\0,\0", "longa nota… " * 300],
 ]
 ODD_NUMBERS = [
     *MISSING,

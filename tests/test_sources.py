@@ -92,10 +92,11 @@ class TestReadingCsv:
         assert rows(found) == [(no, *(value or None for value in row)) for no, row in expected]
 
     @pytest.mark.parametrize("unsplit_file_bytes", [0, 10**6])
-    def test_files_must_share_their_header(self, spark, tmp_path, unsplit_file_bytes):
+    @pytest.mark.parametrize("other, error", [("y,x\n2,1", "header"), ("x,y\n1,2,3", "MALFORMED")])
+    def test_misfits_stop_the_job(self, spark, tmp_path, unsplit_file_bytes, other, error):
         write_file(tmp_path / "a.csv", "x,y\n1,2\n")
-        write_file(tmp_path / "b.csv", "y,x\n2,1\n")
-        with pytest.raises(Exception, match="header"):
+        write_file(tmp_path / "b.csv", other)
+        with pytest.raises(Exception, match=error):
             read = csv_files.read_csv_text
             read(spark, str(tmp_path), unsplit_file_bytes=unsplit_file_bytes).collect()
 
@@ -159,7 +160,7 @@ class TestWritingCsv:
         assert csv_lines(replaced) == ["id", "0"]
 
     @settings(max_examples=4)
-    @given(st.lists(st.text(' ,;"\\\r\n\t#aé🙂', min_size=1), min_size=40, max_size=60))
+    @given(st.lists(st.text(' ,;"\\\r\n\t\0#aé🙂', min_size=1), min_size=40, max_size=60))
     def test_any_text_comes_back_as_it_was_written(self, spark, tmp_path_factory, texts):
         path = str(tmp_path_factory.mktemp("csv") / "out")
         table = frame(spark, "a string, b string", list(zip(texts, reversed(texts))))

@@ -67,6 +67,21 @@ class TestCleaning:
         table = frame(spark, schema, [["k", "x", *[" 1,5"] * (width - 1)]])
         assert rows(cleaning.parse_decimals(table, names)) == [("k", None, *[1.5] * (width - 1))]
 
+    def test_a_chain_can_type_a_feed_of_readings(self, spark):
+        raw = [("31.01.2024", "7:05", "81,125", "x"), ("n/d", "24:00", "-999", None)]
+        steps = [
+            Step("rename_positional", options={"names": ["day", "hour", "value", "rest"]}),
+            Step("drop_columns", ["rest"]),
+            Step("parse_dates", ["day"], {"formats": ["dd.MM.yyyy"]}),
+            Step("standardize_times", ["hour"]),
+            Step("parse_decimals", ["value"]),
+            Step("replace_sentinels", ["value"], {"sentinel": -999}),
+            Step("round_numbers", ["value"]),
+        ]
+        table = frame(spark, "a string, b string, c string, d string", raw)
+        expected = [(date(2024, 1, 31), "07:05:00", 81.12), (None, None, 0)]
+        assert rows(cleaning.apply_steps(table, steps)) == expected
+
     def test_unknown_rules_options_and_columns_fail(self, spark):
         with pytest.raises(SetupError, match="unknown rule"):
             Step("polish")
