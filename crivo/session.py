@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, so Spark must split its generated code before.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job compiles more classes than the 100 that Spark keeps, and loads and batches repeat them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for each expression takes longer than planning the wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

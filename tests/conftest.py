@@ -26,7 +26,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             # On tiny data, compiling takes longer than running.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,4 +1,7 @@
-"""Jobs that keep a table current lose and double nothing when they stop or get input twice."""
+"""Jobs that keep a table current lose and double nothing when they stop or get input twice.
+
+All rows and failures here are made up for the tests.
+"""
 
 from contextlib import contextmanager
 from datetime import date, datetime

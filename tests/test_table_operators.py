@@ -1,4 +1,4 @@
-"""Columns, cleaning chains, roll-ups, stacking and ordering."""
+"""Columns, cleaning chains, roll-ups, stacking and ordering, on made-up rows."""
 
 import math
 import random
