@@ -3,25 +3,35 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crivo.functions.text import MISSING_MARKS, is_missing
+
 # The value that weather loggers write when a sensor gave nothing.
 SENTINEL = -9999.0
 
-_DECIMAL = r"\A *[+-]?(?:\d+(?:[.,]\d*)?|[.,]\d+) *\z"
-_PLAIN_FIELD = r"-?+\d*+[.,]?+\d*+(?<![-.,]);"
+_DECIMAL = r" *[+-]?(?:\d+(?:[.,]\d*)?|[.,]\d+) *"
+_MISSING = "|".join(rf"\Q{mark}\E" for mark in MISSING_MARKS)
+_READABLE_FIELD = f"(?>(?:{_DECIMAL}|{_MISSING});)"
+_USUAL_FIELD = r"-?+\d*+[.,]?+\d*+(?<![-.,]);"
 
 
 def is_decimal(text: Column) -> Column:
     """True for a sign and digits with at most one comma or point, and spaces around them."""
-    return text.rlike(_DECIMAL)
+    return text.rlike(rf"\A{_DECIMAL}\z")
+
+
+def is_bad_number(text: Column) -> Column:
+    """True for text that is neither a decimal nor missing; never null."""
+    return ~is_decimal(text) & ~is_missing(text)
 
 
-def all_plain_or_empty(*texts: Column | str) -> Column:
-    """True if each value is null, empty or a plainly written number such as ``-20,5``.
+def any_bad_number(*texts: Column | str) -> Column:
+    """Whether one of many values ``is_bad_number``, at a fraction of the cost of asking each.
 
-    One match clears a whole line, so that only the few others need a check of each value.
+    The values are matched as one line, and a quick pattern clears those written the usual way.
     """
-    fields = F.array_join(F.array(*texts, F.lit("")), ";", "")
-    return fields.rlike(rf"\A{_PLAIN_FIELD * len(texts)}\z")
+    line = F.array_join(F.array(*texts, F.lit("")), ";", "")
+    is_usual = line.rlike(rf"\A{_USUAL_FIELD * len(texts)}\z")
+    return ~is_usual & ~line.rlike(rf"\A{_READABLE_FIELD}{{{len(texts)}}}\z")
 
 
 def comma_to_point(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crivo.functions import dates
 from crivo.functions.checks import is_unreadable
 from crivo.functions.labels import temperature_band
-from crivo.functions.numbers import SENTINEL, all_plain_or_empty, replace_sentinel
+from crivo.functions.numbers import SENTINEL, any_bad_number, is_bad_number, replace_sentinel
 from crivo.functions.text import count_of
 from crivo.operators.cleaning import round_numbers
 from crivo.operators.rollup import COUNT, MEAN, Measure, roll_up
@@ -16,7 +16,6 @@ from crivo.plans.weather.readings import (
     PUBLISHED_SENTINEL,
     TEMPERATURE,
     dated_readings,
-    is_unreadable_measure,
 )
 from crivo.sources.layouts import STATION_DIALECT, STATION_FIELDS, STATION_MEASURES
 
@@ -78,15 +77,13 @@ def value_rejects(lines: DataFrame) -> DataFrame:
     faults = {
         "data": dates.year_first_date(F.col("data")).isNull(),
         "hora_utc": is_unreadable(F.col("hora_utc"), dates.second_of_day),
-        **{name: is_unreadable_measure(F.col(name)) for name in STATION_MEASURES},
+        **{name: is_bad_number(F.col(name)) for name in STATION_MEASURES},
     }
-    doubtful = lines.where(
-        faults["data"] | faults["hora_utc"] | ~all_plain_or_empty(*STATION_MEASURES)
-    )
+    faulty = lines.where(faults["data"] | faults["hora_utc"] | any_bad_number(*STATION_MEASURES))
     checks = {name: F.when(fault, F.array(name)) for name, fault in faults.items()}
     field = F.col("field")
     reason = F.when(field == "data", "BAD_DATE").when(field == "hora_utc", "BAD_TIME")
-    return findings(doubtful, ["file_id", "line_no", "station"], checks, "field", "found").select(
+    return findings(faulty, ["file_id", "line_no", "station"], checks, "field", "found").select(
         "file_id",
         "line_no",
         "field",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crivo.errors import DataQualityError, MissingInputError
 from crivo.functions import dates
-from crivo.functions.numbers import all_plain_or_empty
+from crivo.functions.numbers import any_bad_number
 from crivo.operators.rollup import finish_subtotals, merge_subtotals, subtotals
 from crivo.plans.csv_job import JobCounts, quarantine_beside
 from crivo.plans.weather.days import (
@@ -18,12 +18,7 @@ from crivo.plans.weather.days import (
     MEASURE_NAMES,
     round_and_label,
 )
-from crivo.plans.weather.readings import (
-    MAIN_MEASURES,
-    PUBLISHED_SENTINEL,
-    is_unreadable_measure,
-    with_typed_measures,
-)
+from crivo.plans.weather.readings import MAIN_MEASURES, PUBLISHED_SENTINEL, with_typed_measures
 from crivo.scratch import stage
 from crivo.sources.csv_files import write_csv
 from crivo.sources.layouts import STATION_DIALECT, STATION_FIELDS, STATION_MEASURES
@@ -97,7 +92,7 @@ def _is_usable_line() -> Column:
 def _digest(records: DataFrame, sentinel_as: float | None) -> DataFrame:
     """All that the job needs from one pass over the raw files.
 
-    Sound lines are reduced to subtotals per date. Headers and doubtful lines each keep a row
+    Sound lines are reduced to subtotals per date. Headers and faulty lines each keep a row
     of their own, with the record in ``noted``.
     """
     is_header = F.col("record_no") == 0
@@ -105,9 +100,8 @@ def _digest(records: DataFrame, sentinel_as: float | None) -> DataFrame:
     lines = with_fields(wanted, STATION_FIELDS, STATION_DIALECT)
     day = dates.year_first_date(F.col("data"))
     lines = lines.withColumns({"DATA": day, "is_header": is_header})
-    noted = F.struct(*records.columns, F.array(*STATION_MEASURES).alias("measures"))
-    worth_noting = is_header | F.col("DATA").isNull() | ~all_plain_or_empty(*STATION_MEASURES)
-    lines = lines.withColumn("noted", F.when(worth_noting, noted))
+    worth_noting = is_header | F.col("DATA").isNull() | any_bad_number(*STATION_MEASURES)
+    lines = lines.withColumn("noted", F.when(worth_noting, F.struct(*records.columns)))
     readings = with_typed_measures(lines, MAIN_MEASURES, sentinel_as)
     return subtotals(readings, ["is_header", "DATA", "noted"], COUNTED_DAY_MEASURES)
 
@@ -126,7 +120,7 @@ def _problems(digest: DataFrame, usual_header: str) -> DataFrame:
         F.when(F.col("header_fields") != len(STATION_FIELDS), "OTHER_WIDTH")
         .when(F.col("is_header"), F.when(F.col("record") != usual_header, "OTHER_HEADER"))
         .when(F.col("DATA").isNull(), "BAD_DATE")
-        .when(F.exists("measures", is_unreadable_measure), "BAD_NUMBER")
+        .otherwise("BAD_NUMBER")
     )
     noted = digest.where(F.col("noted").isNotNull()).select("is_header", "DATA", "noted.*")
     listed = noted.select("file_name", "record_no", problem.alias("problem"), "record")

@@ -6,12 +6,11 @@ station or the file, pass through.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crivo.functions import dates
-from crivo.functions.numbers import is_decimal, replace_sentinel
-from crivo.functions.text import is_missing
+from crivo.functions.numbers import replace_sentinel
 from crivo.operators.cleaning import parse_decimals
 from crivo.operators.columns import with_required_column
 from crivo.sources.layouts import STATION_FIELDS, STATION_MEASURES
@@ -61,10 +60,5 @@ def timed_readings(
     )
 
 
-def is_unreadable_measure(text: Column) -> Column:
-    """True for text that is neither a number nor missing."""
-    return ~is_decimal(text) & ~is_missing(text)
-
-
 def _other_columns(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name not in STATION_FIELDS]

@@ -70,19 +70,19 @@ class TestNumbers:
 
     def test_parsing_and_checking_agree_with_the_grammar(self, spark):
         short = ["".join(letters) for n in range(5) for letters in product("1,.+- \ted", repeat=n)]
-        texts = [*short, "NaN", "Infinity", "-inf", "0x1p3", "0x1", "1f", "1\n", "٣", "1;2"]
+        castable = ["NAN", "Infinity", "-inf", "0x1p3", "1f", "1\n"]
+        texts = [*short, *castable, *text.MISSING_MARKS, "1x#IND", "٣", "1;2", ";"]
         grammar = re.compile(r" *[+-]?([0-9]+[.,]?[0-9]*|[.,][0-9]+) *")
 
         def verdicts(value):
-            found = numbers.parse_decimal, numbers.is_decimal, numbers.all_plain_or_empty
+            found = numbers.parse_decimal, numbers.is_bad_number, numbers.any_bad_number
             return F.struct(*(rule(value).alias(rule.__name__) for rule in found))
 
         for value, verdict in zip(texts, evaluate(spark, verdicts, texts)):
             number = float(value.replace(",", ".")) if grammar.fullmatch(value) else None
             assert verdict["parse_decimal"] == number, repr(value)
-            assert verdict["is_decimal"] == (number is not None), repr(value)
-            if verdict["all_plain_or_empty"]:
-                assert number is not None or value == "", repr(value)
+            is_bad = number is None and value not in text.MISSING_MARKS
+            assert verdict["is_bad_number"] == verdict["any_bad_number"] == is_bad, repr(value)
 
     def test_strict_parsing_stops_on_text_but_not_on_missing_values(self, spark):
         def strict(value):

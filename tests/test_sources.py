@@ -15,6 +15,7 @@ from crivo.sources import csv_files
 from crivo.sources.folders import folder_fingerprint, list_csv_files
 from crivo.sources.layouts import STATION_DIALECT
 from crivo.sources.records import read_records, with_fields
+from crivo.sources.restore import restore_station_files
 from tests.support.files import STATION_PREAMBLE, csv_lines, csv_parts, write_file
 from tests.support.tables import assert_same_rows, frame, rows
 
@@ -166,3 +167,21 @@ class TestWritingCsv:
         table = frame(spark, "a string, b string", list(zip(texts, reversed(texts))))
         csv_files.write_csv(table, path)
         assert_same_rows(csv_files.read_csv_text(spark, path), table)
+
+
+def test_restoring_station_files_again_gives_the_same_bytes(spark, tmp_path):
+    """One file runs over several Arrow batches, one has no lines, and one line has no file."""
+    head = {"preamble": ["ESTAÇÃO:;Sé", None], "header_line": "Dia;"}
+    files = [{"file_id": n, "file_name": "../a.csv", **head} for n in (1, 2)]
+    count = 12_000
+    lines = [{"file_id": 1, "line_no": n, "data": str(n)} for n in reversed(range(count))]
+    lines += [{"file_id": n, "line_no": count, "hora_utc": ' é€;"\n'} for n in (1, 3)]
+    folder = tmp_path / "dados brutos é"
+
+    start = "ESTAÇÃO:;Sé" + "\n" * 8 + "Dia;\n"
+    body = "".join(f"{n}{';' * 19}\n" for n in range(count)) + ';" é?;""\n"' + ";" * 18 + "\n"
+    for _ in range(2):
+        tables = frame(spark, "weather_files", files), frame(spark, "weather_readings", lines)
+        restore_station_files(*tables, str(folder))
+        written = {path.name: path.read_bytes().decode("latin-1") for path in folder.iterdir()}
+        assert written == {"1-.._a.csv": start + body, "2-.._a.csv": start}
