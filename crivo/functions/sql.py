@@ -24,55 +24,67 @@ def _ascii_of(character: str, form: str = "NFKD") -> str:
 
 
 def folded(text: str) -> str:
+    """Text folded to ASCII."""
     compatible = _patched(text, _ascii_of, lambda c: _ascii_of(c) != _ascii_of(c, "NFD"))
     return rf"regexp_replace(strip_accents({compatible}), '[^\x00-\x7F]', '', 'g')"
 
 
 def upper(text: str) -> str:
+    """Text upper-cased by the full Unicode rules."""
     return f"upper({_patched(text, str.upper, lambda c: len(c.upper()) > 1)})"
 
 
 def present(text: str) -> str:
+    """Null in place of a missing mark."""
     marks = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
     return f"(CASE WHEN {text} NOT IN ({marks}) THEN {text} END)"
 
 
 def single_spaced(text: str) -> str:
+    """One space between words and none at the ends."""
     return f"trim(regexp_replace({text}, ' +', ' ', 'g'), ' ')"
 
 
 def clinic_text(text: str) -> str:
+    """Text as the appointment job cleans it."""
     return f"nullif(upper({folded(present(text))}), '')"
 
 
 def salon_text(text: str) -> str:
+    """Text as the salon jobs clean it."""
     return f"nullif({folded(upper(present(text)))}, '')"
 
 
 def salon_key(text: str) -> str:
+    """``salon_text``, also trimmed."""
     return f"nullif(trim({folded(upper(present(text)))}, ' '), '')"
 
 
 def name_key(text: str) -> str:
+    """``clinic_text``, also single-spaced."""
     return f"nullif(upper({single_spaced(folded(present(text)))}), '')"
 
 
 def sex(text: str) -> str:
+    """M, F or null."""
     return f"""CASE WHEN upper(trim({text}, ' ')) IN ('M', 'MALE', 'MASCULINO') THEN 'M'
         WHEN upper(trim({text}, ' ')) IN ('F', 'FEMALE', 'FEMININO') THEN 'F' END"""
 
 
 def binary(text: str) -> str:
+    """1 for Yes, 0 for No, else null."""
     return f"CASE {text} WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END"
 
 
 def number(text: str) -> str:
+    """A number with a decimal comma or point, else null."""
     pointed = f"replace(trim({text}, ' '), ',', '.')"
     return rf"""(CASE WHEN regexp_full_match({pointed}, '[+-]?(\d+\.?\d*|\.\d+)')
         THEN {pointed}::DOUBLE END)"""
 
 
 def measure(text: str, sentinel_as: str) -> str:
+    """``number``, with the sentinel replaced."""
     return f"(CASE WHEN {number(text)} = -9999 THEN {sentinel_as} ELSE {number(text)} END)"
 
 
@@ -83,52 +95,64 @@ def _parsed(text: str, shape: str, value: str, pattern: str) -> str:
 
 
 def year_first(text: str) -> str:
+    """A date written year first, else null."""
     shape = r"\d{4}(-\d\d?-|/\d\d?/)\d\d?"
     return _parsed(text, shape, f"replace({text}, '/', '-')", "%Y-%m-%d") + "::DATE"
 
 
 def month_first(text: str) -> str:
+    """A date written month first, else null."""
     return _parsed(text, r"\d\d?/\d\d?/\d{4}", text, "%m/%d/%Y") + "::DATE"
 
 
 def day_first(text: str) -> str:
+    """A date written day first, else null."""
     return _parsed(text, r"\d\d?/\d\d?/\d{4}", text, "%d/%m/%Y") + "::DATE"
 
 
 def iso_timestamp(text: str) -> str:
+    """The wall clock of an ISO 8601 timestamp, else null."""
     shape = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?"
     return _parsed(text, shape, f"left({text}, 19)", "%Y-%m-%dT%H:%M:%S")
 
 
 def clock(text: str) -> str:
+    """A time of hours and minutes, else null."""
     return _parsed(text, r"\d\d?:\d\d?", text, "%H:%M") + "::TIME"
 
 
 def readable_or_missing(parse: Callable[[str], str], *texts: str) -> str:
+    """Whether none of the values would be rejected."""
     return " AND ".join(f"({present(text)} IS NULL OR {parse(text)} IS NOT NULL)" for text in texts)
 
 
 def trusted_date(text: str) -> str:
+    """A month-first date as day-first text."""
     return f"strftime({month_first(text)}, '%d/%m/%Y')"
 
 
 def trusted_timestamp(text: str) -> str:
+    """An ISO timestamp as day-first text."""
     return f"strftime({iso_timestamp(text)}, '%d/%m/%Y %H:%M:%S')"
 
 
 def exact_sum(value: str) -> str:
+    """Aggregate: the double nearest to the decimal sum; 0 without values."""
     return f"coalesce(sum(({value})::DECIMAL(30, 9))::VARCHAR::DOUBLE, 0)"
 
 
 def exact_mean(value: str) -> str:
+    """Aggregate: ``exact_sum`` over the count."""
     return f"({exact_sum(value)} / nullif(count({value}), 0))"
 
 
 def rounded(value: str) -> str:
+    """Two places, with ties to even."""
     return f"(round_even({value} * 100, 0) / 100 + 0.0)"
 
 
 def season(day: str) -> str:
+    """The southern season of a date."""
     month_day = f"strftime({day}, '%m-%d')"
     return f"""CASE WHEN {month_day} BETWEEN '03-21' AND '06-20' THEN 'OUTONO'
         WHEN {month_day} BETWEEN '06-21' AND '09-21' THEN 'INVERNO'
@@ -137,11 +161,13 @@ def season(day: str) -> str:
 
 
 def band(celsius: str) -> str:
+    """The band of a temperature."""
     return f"""CASE WHEN {celsius} >= 30 THEN 'MUITO_QUENTE' WHEN {celsius} >= 24 THEN 'QUENTE'
         WHEN {celsius} >= 17 THEN 'AGRADAVEL' WHEN {celsius} >= 10 THEN 'FRIO'
         WHEN {celsius} < 10 THEN 'MUITO_FRIO' END"""
 
 
 def weekday(day: str) -> str:
+    """The Portuguese weekday of a date."""
     return f"""['SEGUNDA-FEIRA', 'TERÇA-FEIRA', 'QUARTA-FEIRA', 'QUINTA-FEIRA', 'SEXTA-FEIRA',
         'SÁBADO', 'DOMINGO'][isodow({day})]"""

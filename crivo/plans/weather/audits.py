@@ -74,22 +74,26 @@ def value_rejects(lines: DataFrame) -> DataFrame:
 
     A line must have a date, so a missing one is a fault too. A missing time or measure is not.
     """
-    faults = {
-        "data": dates.year_first_date(F.col("data")).isNull(),
-        "hora_utc": is_unreadable(F.col("hora_utc"), dates.second_of_day),
-        **{name: is_bad_number(F.col(name)) for name in STATION_MEASURES},
-    }
-    faulty = lines.where(faults["data"] | faults["hora_utc"] | any_bad_number(*STATION_MEASURES))
-    checks = {name: F.when(fault, F.array(name)) for name, fault in faults.items()}
-    field = F.col("field")
-    reason = F.when(field == "data", "BAD_DATE").when(field == "hora_utc", "BAD_TIME")
-    return findings(faulty, ["file_id", "line_no", "station"], checks, "field", "found").select(
-        "file_id",
-        "line_no",
-        "field",
-        "station",
-        F.col("found")[0].alias("raw_value"),
-        reason.otherwise("BAD_NUMBER").alias("reason"),
+
+    def is_bad_date(text: Column) -> Column:
+        return dates.year_first_date(text).isNull()
+
+    def is_bad_time(text: Column) -> Column:
+        return is_unreadable(text, dates.second_of_day)
+
+    is_misdated = is_bad_date(F.col("data")) | is_bad_time(F.col("hora_utc"))
+    field, value = F.col("field"), F.col("raw_value")
+    reason = (
+        F.when(field == "data", F.when(is_bad_date(value), "BAD_DATE"))
+        .when(field == "hora_utc", F.when(is_bad_time(value), "BAD_TIME"))
+        .when(is_bad_number(value), "BAD_NUMBER")
+    )
+    checked = ["data", "hora_utc", *STATION_MEASURES]
+    return (
+        lines.where(is_misdated | any_bad_number(*STATION_MEASURES))
+        .unpivot(["file_id", "line_no", "station"], checked, "field", "raw_value")
+        .select("file_id", "line_no", "field", "station", "raw_value", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
 
 
