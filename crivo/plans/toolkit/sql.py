@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 
 from crivo.functions import sql as rules
-from crivo.plans.weather.sql import ACCEPTED_FILES, STATION_DAYS, WEATHER_READINGS_TYPED
+from crivo.plans.weather.sql import RESTORED_LINES, STATION_DAYS, WEATHER_READINGS_TYPED
 from crivo.sources.layouts import STATION_FIELDS, STATION_MEASURES
 
 _APPOINTMENT_TEXT = "gender scheduled_day appointment_day neighbourhood notes no_show".split()
@@ -37,11 +37,8 @@ SELECT salon_id AS Salon, is_active AS IsActive,
 FROM salon_products t
 """
 
-SCAN_CSV_PREAMBLE = rf"""
-SELECT file_id || '-' || regexp_replace(file_name, '[/\\:[:cntrl:]]', '_', 'g') AS file_name,
-    row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS record_no,
-    {_each(_through_latin_1, STATION_FIELDS)}
-FROM weather_readings t JOIN weather_files USING (file_id) WHERE file_id IN ({ACCEPTED_FILES})
+SCAN_CSV_PREAMBLE = f"""
+SELECT file_name, record_no, {_each(_through_latin_1, STATION_FIELDS)} FROM ({RESTORED_LINES}) t
 """
 
 SINK_CSV_BOM = f"SELECT * REPLACE ({_each(_unless_empty, _PRODUCT_TEXT)}) FROM salon_products t"

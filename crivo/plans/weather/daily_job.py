@@ -85,6 +85,13 @@ def clean_weather(
     return JobCounts((lines_used or 0) + undated, undated, day_count)
 
 
+def problems_per_file(quarantined: DataFrame) -> DataFrame:
+    """The job's quarantine in brief, as a list for the operators of the stations."""
+    return quarantined.groupBy("file_name", "problem").agg(
+        F.count("*").alias("record_count"), F.min("record_no").alias("first_record_no")
+    )
+
+
 def _is_usable_line() -> Column:
     return (F.col("record_no") > 0) & (F.col("header_fields") == len(STATION_FIELDS))
 

@@ -58,15 +58,27 @@ def _staged_days(spark: SparkSession, archive: str, *measures: str) -> DataFrame
     return stage(_days(spark, archive).select("station", "DATA", *measures))
 
 
-def weather_daily(spark: SparkSession, archive: str) -> DataFrame:
-    """Run the daily job on the restored station files, and return the trusted CSV's rows."""
+def _run_daily_job(spark: SparkSession, archive: str) -> tuple[str, str]:
+    """The trusted and the quarantine folder after a run on the restored station files."""
     folder = scratch_folder(spark, "weather")
-    raw, trusted = f"{folder}/raw", f"{folder}/trusted"
+    raw, trusted, quarantine = (f"{folder}/{part}" for part in ("raw", "trusted", "quarantine"))
     restore_station_files(_files(spark, archive), _lines(spark, archive), raw)
-    daily_job.clean_weather(spark, raw, trusted)
+    daily_job.clean_weather(spark, raw, trusted, quarantine)
+    return trusted, quarantine
+
+
+def weather_daily(spark: SparkSession, archive: str) -> DataFrame:
+    """Run the daily job on the restored station files, and return the trusted CSV's rows."""
+    trusted, _ = _run_daily_job(spark, archive)
     return read_csv(spark, trusted, daily_job.TRUSTED_SCHEMA, parse_dates=False)
 
 
+def weather_daily_problems(spark: SparkSession, archive: str) -> DataFrame:
+    """Count per station file what the daily job quarantines, and tell where the first case is."""
+    _, quarantine = _run_daily_job(spark, archive)
+    return daily_job.problems_per_file(spark.read.parquet(quarantine))
+
+
 def weather_daily_incremental(spark: SparkSession, archive: str) -> DataFrame:
     """Deliver the station files in order of arrival, loading each delivery into stored days."""
     folder = scratch_folder(spark, "weather")

@@ -8,6 +8,7 @@ from crivo.functions.sql import (
     measure,
     number,
     present,
+    readable_or_missing,
     rounded,
     season,
     weekday,
@@ -65,6 +66,34 @@ SELECT * EXCLUDE (line_count, file_count) REPLACE (strftime("DATA", '%d/%m/%Y')
 FROM ({POOLED_DAYS})
 """
 
+RESTORED_FILES = r"""
+SELECT file_id, header_line,
+    file_id || '-' || regexp_replace(file_name, '[/\\:[:cntrl:]]', '_', 'g') AS file_name
+FROM weather_files WHERE file_name ILIKE '%.csv'
+"""
+
+RESTORED_LINES = f"""
+SELECT file_name, row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS record_no, r.*
+FROM weather_readings r JOIN ({RESTORED_FILES}) USING (file_id) WHERE file_id IN ({ACCEPTED_FILES})
+"""
+
+WEATHER_DAILY_PROBLEMS = f"""
+WITH usual AS (
+    SELECT header_line FROM weather_files WHERE file_id IN ({ACCEPTED_FILES})
+    GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+), problems(file_name, record_no, problem) AS (
+    SELECT file_name, 0, CASE WHEN file_id NOT IN ({ACCEPTED_FILES}) THEN 'OTHER_WIDTH'
+        WHEN header_line NOT IN (FROM usual) THEN 'OTHER_HEADER' END
+    FROM ({RESTORED_FILES})
+    UNION ALL
+    SELECT file_name, record_no, CASE WHEN {year_first("data")} IS NULL THEN 'BAD_DATE'
+        WHEN NOT ({readable_or_missing(number, *STATION_MEASURES)}) THEN 'BAD_NUMBER' END
+    FROM ({RESTORED_LINES})
+)
+SELECT file_name, problem, count(*) AS record_count, min(record_no) AS first_record_no
+FROM problems WHERE problem IS NOT NULL GROUP BY 1, 2
+"""
+
 STATION_DAYS = f"""
 SELECT station, {_DAY_COLUMNS} FROM ({READINGS_WITHOUT_SENTINELS}) GROUP BY station, "DATA"
 """

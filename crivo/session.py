@@ -1,4 +1,7 @@
-"""The Spark session of the command line. Library functions work with any session."""
+"""The Spark session of the command line.
+
+The library also works with other sessions, if they leave column names case-insensitive.
+"""
 
 from collections.abc import Mapping
 
