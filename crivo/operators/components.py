@@ -7,7 +7,7 @@ passes grows with the logarithm of the longest chain, and the edges never multip
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crivo.scratch import stage
+from crivo.scratch import Workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,10 +16,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes that name their component, those without an edge among them, have no row.
     """
     ends = F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")
-    links = stage(edges.select(*ends).where(F.col("high") != F.col("low")).distinct())
-    while not _are_stars(links):
-        links = stage(_small_star(_large_star(links)))
-    return links.toDF("node", "component")
+    with Workspace() as work:
+        links = work.stage(edges.select(*ends).where(F.col("high") != F.col("low")).distinct())
+        while not _are_stars(links):
+            links = work.stage(_small_star(_large_star(links)), replacing=links)
+        return work.keep(links).toDF("node", "component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from crivo.errors import SetupError
 from crivo.storage import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_DROP_SPENT_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,10 +40,55 @@ def stage(table: DataFrame) -> DataFrame:
     This cuts the lineage, spares a second computation where a table is used twice, and tells
     Spark the table's true size, so that a join broadcasts it only if it really is small.
     """
-    spark = table.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return _stage_in(scratch_folder(table.sparkSession, "stage"), table)
+
+
+def _stage_in(folder: str, table: DataFrame) -> DataFrame:
+    table.write.parquet(f"{folder}/rows")
+    return table.sparkSession.read.schema(table.schema).parquet(f"{folder}/rows")
+
+
+class Workspace:
+    """Stages the tables that a job needs on its way, and removes them when its block ends.
+
+    The shuffle files behind a table go as soon as it is written, so a long job needs disk for its
+    largest step and not for the sum of its steps.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, Location] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def stage(self, table: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Stage a table, and then release the one that it is ``replacing``."""
+        spark = table.sparkSession
+        folder = scratch_folder(spark, "stage")
+        setting = spark.conf.get(_DROP_SPENT_SHUFFLES)
+        spark.conf.set(_DROP_SPENT_SHUFFLES, "true")
+        try:
+            staged = _stage_in(folder, table)
+        finally:
+            spark.conf.set(_DROP_SPENT_SHUFFLES, setting)
+        self._folders[staged] = Location(spark, folder)
+        if replacing is not None:
+            self.release(replacing)
+        return staged
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """The job's result, staged so that it outlasts the block."""
+        staged = table if table in self._folders else self.stage(table)
+        del self._folders[staged]
+        return staged
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that were staged here and that nothing reads any more."""
+        for table in tables:
+            self._folders.pop(table).discard_scratch()
 
 
 def freeze(table: DataFrame) -> DataFrame:

@@ -61,6 +61,11 @@ class Location:
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    def discard_scratch(self) -> None:
+        """Remove a scratch folder of this application ahead of time. Any other path is left."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
     def move_to(self, target: "Location") -> None:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
