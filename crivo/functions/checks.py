@@ -10,6 +10,26 @@ from crivo.functions.text import is_missing
 Parser = Callable[[Column], Column]
 """Reads text as another type and gives null where it cannot."""
 
+FAULT = "_FAULT"
+"""The column that tells why a row is set aside. It is null for a sound row."""
+
+
+def fault(
+    reason: Column | str,
+    content: Column,
+    column: str | None = None,
+    file_name: Column | None = None,
+    record_no: Column | None = None,
+) -> Column:
+    """A ``FAULT``: the broken rule or kind of damage, the value or record, and where it is."""
+    return F.struct(
+        F.lit(reason).alias("reason"),
+        F.lit(column).cast("string").alias("column"),
+        content.cast("string").alias("content"),
+        F.lit(file_name).cast("string").alias("file_name"),
+        F.lit(record_no).cast("bigint").alias("record_no"),
+    )
+
 
 def is_unreadable(text: Column, parse: Parser) -> Column:
     """True if there is a value and ``parse`` cannot read it; never null."""

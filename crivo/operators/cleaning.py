@@ -7,7 +7,7 @@ A text rule without ``columns`` applies to every string column. Order matters: `
 import inspect
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import Any, Literal, NamedTuple
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crivo.errors import SetupError
 from crivo.functions import codes, dates, numbers, text
-from crivo.functions.checks import Parser, is_unreadable, parse_or_fail
+from crivo.functions.checks import FAULT, Parser, fault, is_unreadable, parse_or_fail
 from crivo.operators.columns import (
     column,
     drop_columns,
@@ -32,6 +32,7 @@ from crivo.operators.columns import (
 Names = Sequence[str]
 
 _PARSES_PER_METHOD = 6
+_RAW = "_RAW"
 
 
 def null_missing_marks(table: DataFrame, columns: Names | None = None) -> DataFrame:
@@ -87,17 +88,18 @@ def binary_flags(
     return map_columns(table, lambda value: codes.yes_no_to_binary(value, unmapped), columns)
 
 
-def parse_decimals(table: DataFrame, columns: Names) -> DataFrame:
-    """Read numbers with a decimal comma or point as doubles. Unreadable text gives null.
+def parse_decimals(table: DataFrame, columns: Names, strict: bool = False) -> DataFrame:
+    """Read numbers with a decimal comma or point. Unreadable text is null or, if strict, an error.
 
     Spark generates one method for a whole row, and the JVM does not compile a very long one. So
     many columns are parsed in groups, though Spark can then no longer skip the unused ones.
     """
+    parse = _parser(numbers.parse_decimal, strict)
     if len(columns) <= _PARSES_PER_METHOD:
-        return map_columns(table, numbers.parse_decimal, columns)
+        return map_columns(table, parse, columns)
     for start in range(0, len(columns), _PARSES_PER_METHOD):
         group = columns[start : start + _PARSES_PER_METHOD]
-        rows, values = _parse_apart(table, group, numbers.parse_decimal)
+        rows, values = _parse_apart(table, group, parse)
         table = rows.withColumns(values).drop("_parsed")
     return table
 
@@ -124,27 +126,35 @@ def parse_dates(table: DataFrame, columns: Names, formats: Sequence[str]) -> Dat
     return map_columns(table, lambda value: dates.date_in_formats(value, formats), columns)
 
 
+def parse_year_first_dates(table: DataFrame, columns: Names) -> DataFrame:
+    """Read dates like ``2024-01-31`` and ``2024/1/31``. Unreadable text gives null."""
+    return map_columns(table, dates.year_first_date, columns)
+
+
+def format_dates(table: DataFrame, columns: Names) -> DataFrame:
+    """Write dates as day-first text."""
+    return map_columns(table, dates.format_date, columns)
+
+
 def standardize_times(table: DataFrame, columns: Names) -> DataFrame:
     """Rewrite ``7:05`` as ``07:05:00``. Unreadable text gives null."""
     return map_columns(table, dates.time_of_day, columns)
 
 
-def standardize_timestamps(table: DataFrame, columns: Names) -> DataFrame:
-    """Rewrite ISO timestamps day first. An unreadable one stops the job."""
-
-    def rewrite(value: Column) -> Column:
-        return dates.format_timestamp(parse_or_fail(value, dates.iso_timestamp))
+def standardize_timestamps(table: DataFrame, columns: Names, strict: bool = True) -> DataFrame:
+    """Rewrite ISO timestamps day first. An unreadable one is an error or, if not strict, null."""
+    parse = _parser(dates.iso_timestamp, strict)
+    return map_columns(table, lambda value: dates.format_timestamp(parse(value)), columns)
 
-    return map_columns(table, rewrite, columns)
 
+def standardize_dates(table: DataFrame, columns: Names, strict: bool = True) -> DataFrame:
+    """Rewrite month-first dates day first. An unreadable one is an error or, if not strict, null."""
+    parse = _parser(dates.month_first_date, strict)
+    return map_columns(table, lambda value: dates.format_date(parse(value)), columns)
 
-def standardize_dates(table: DataFrame, columns: Names) -> DataFrame:
-    """Rewrite month-first dates day first. An unreadable one stops the job."""
 
-    def rewrite(value: Column) -> Column:
-        return dates.format_date(parse_or_fail(value, dates.month_first_date))
-
-    return map_columns(table, rewrite, columns)
+def _parser(parse: Parser, strict: bool) -> Parser:
+    return partial(parse_or_fail, parse=parse) if strict else parse
 
 
 RULES: Mapping[str, Callable[..., DataFrame]] = {
@@ -167,6 +177,8 @@ RULES: Mapping[str, Callable[..., DataFrame]] = {
         replace_sentinels,
         round_numbers,
         parse_dates,
+        parse_year_first_dates,
+        format_dates,
         standardize_times,
         standardize_timestamps,
         standardize_dates,
@@ -174,6 +186,7 @@ RULES: Mapping[str, Callable[..., DataFrame]] = {
 }
 
 _PARSER_OF_RULE: Mapping[str, Parser] = {
+    "parse_decimals": numbers.parse_decimal,
     "standardize_timestamps": dates.iso_timestamp,
     "standardize_dates": dates.month_first_date,
 }
@@ -199,9 +212,17 @@ class Step:
     def arguments(self) -> dict[str, Any]:
         return {**self.options, **({} if self.columns is None else {"columns": self.columns})}
 
+    @property
+    def is_checked(self) -> bool:
+        """Whether ``sift`` sets aside the rows that this step cannot read."""
+        return self.rule in _PARSER_OF_RULE and self.options.get("strict", True)
+
+    def with_options(self, **options: Any) -> "Step":
+        return Step(self.rule, self.columns, {**self.options, **options})
+
 
 class Sifted(NamedTuple):
-    """The cleaned rows, and the rows that could not be cleaned, as they came."""
+    """The cleaned rows, and those that could not be cleaned, as they came and with their ``FAULT``."""
 
     clean: DataFrame
     rejected: DataFrame
@@ -214,25 +235,46 @@ def apply_steps(table: DataFrame, steps: Sequence[Step]) -> DataFrame:
     return table
 
 
-def unreadable_values(steps: Sequence[Step]) -> dict[str, Column]:
-    """For each date or timestamp column of a chain, whether its value would stop the chain."""
-    return {
-        name: is_unreadable(column(name), _PARSER_OF_RULE[step.rule])
-        for step in steps
-        if step.rule in _PARSER_OF_RULE
-        for name in step.columns
-    }
-
-
 def sift(table: DataFrame, steps: Sequence[Step]) -> Sifted:
-    """Set aside the rows with an unreadable raw date or timestamp, and clean the others.
+    """Clean rows by a chain, and set aside those with an unreadable number, date or timestamp.
 
-    Dates are checked before any rule runs, so their columns must be named as in the raw table.
+    Each rule is judged at its place, on the names and values that the rules before it left, and a
+    row is rejected by the first that it breaks. A step with the option ``strict`` off rejects
+    nothing. Rows that come with a ``FAULT``, as broken records do, are set aside as well.
     """
-    faults = unreadable_values(steps)
-    require_columns(uppercase_headers(table), [name.upper() for name in faults])
-    faulty = reduce(or_, faults.values(), F.lit(False))
-    return Sifted(apply_steps(table.where(~faulty), steps), table.where(faulty))
+    if FAULT not in table.columns:
+        table = table.withColumn(FAULT, F.when(F.lit(False), fault("", F.lit(""))))
+    clean = table.where(F.col(FAULT).isNull()).drop(FAULT)
+    for step in steps:
+        if step.is_checked:
+            clean = clean.where(~reduce(or_, _unreadable(clean, step).values(), F.lit(False)))
+            step = step.with_options(strict=False)
+        clean = apply_steps(clean, [step])
+    return Sifted(clean, _rejected(table, steps))
+
+
+def _unreadable(table: DataFrame, step: Step) -> dict[str, Column]:
+    require_columns(table, step.columns)
+    return {name: is_unreadable(column(name), _PARSER_OF_RULE[step.rule]) for name in step.columns}
+
+
+def _rejected(table: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    """Follow the chain up to its last check, carrying each raw row and its first fault along."""
+    values = [column(name) for name in table.columns if name != FAULT]
+    rows, waiting = table.select(*values, F.struct(*values).alias(_RAW), FAULT), []
+    for step in steps:
+        if step.is_checked:
+            rows, waiting = apply_steps(rows, waiting), []
+            faults = (
+                F.when(unreadable, fault(step.rule, column(name), name))
+                for name, unreadable in _unreadable(rows, step).items()
+            )
+            rows = rows.withColumn(FAULT, F.coalesce(FAULT, *faults))
+            step = step.with_options(strict=False)
+        elif step.rule == "rename_positional":
+            step = step.with_options(names=[*step.options["names"], _RAW, FAULT])
+        waiting.append(step)
+    return rows.where(F.col(FAULT).isNotNull()).select(f"{_RAW}.*", FAULT)
 
 
 def parse_or_drop(table: DataFrame, columns: Names, parse: Parser) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from crivo.operators.columns import column
 from crivo.scratch import freeze, stage
 
-# The low 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
-_PLACE_IN_PARTITION = (1 << 33) - 1
+
+def place_in_partition() -> Column:
+    """A row's place in its partition, from 0: the low 33 bits of Spark's rising id."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
 
 
 def with_row_index(
@@ -28,8 +30,7 @@ def with_row_index(
     partitions = range(max(sizes, default=0))
     starts = list(accumulate((sizes.get(partition, 0) for partition in partitions), initial=0))
     start = F.get(F.lit(np.array(starts, dtype=np.int64)), F.spark_partition_id())
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
-    return ordered.select((start + place).alias(name), "*")
+    return ordered.select((start + place_in_partition()).alias(name), "*")
 
 
 def with_number_in_group(

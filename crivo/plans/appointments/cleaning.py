@@ -32,21 +32,21 @@ DECLARED_STEPS = (
 )
 """All conventions of the trusted zone: accents stay, spaces are single, and sex is M or F."""
 
-_DETAILS = """
-    PATIENTID bigint, APPOINTMENTID bigint, GENDER string, SCHEDULEDDAY timestamp_ntz,
-    APPOINTMENTDAY timestamp_ntz, AGE int, NEIGHBOURHOOD string, SCHOLARSHIP int,
-    HYPERTENSION int, DIABETES int, SMS_RECEIVED int, NOTES string"""
-TRUSTED_SCHEMA = f"{ROW_INDEX} bigint, {_DETAILS}, `NO-SHOW` string"
-DECLARED_SCHEMA = f"ROW_NO bigint, {_DETAILS}, `NO-SHOW` int"
+TRUSTED_SCHEMA = f"""
+    {ROW_INDEX} bigint, PATIENTID bigint, APPOINTMENTID bigint, GENDER string,
+    SCHEDULEDDAY timestamp_ntz, APPOINTMENTDAY timestamp_ntz, AGE int, NEIGHBOURHOOD string,
+    SCHOLARSHIP int, HYPERTENSION int, DIABETES int, SMS_RECEIVED int, NOTES string,
+    `NO-SHOW` string"""
 
 
 def clean_appointments(
-    spark: SparkSession, raw: str, trusted: str, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession, raw: str, trusted: str, quarantine: str | None = None, **options: bool
 ) -> JobCounts:
     """Clean the appointment CSV at ``raw``, and replace the trusted CSV with it.
 
     The file needs ``ScheduledDay``, ``AppointmentDay`` and ``No-show``, and may have any other
-    columns. Rows keep their order, and their index shows where rejected rows stood.
+    columns. Rows keep their order, and their index shows where rejected rows stood. The ``options``
+    are ``strict`` and ``single_file``, as in ``clean_and_publish``.
     """
-    rows = read_csv_text(spark, raw, numbered=True)
-    return clean_and_publish(rows, TRUSTED_STEPS, trusted, quarantine, strict)
+    rows = read_csv_text(spark, raw, numbered=True, keep_broken=True)
+    return clean_and_publish(rows, TRUSTED_STEPS, trusted, quarantine, **options)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crivo.operators.cleaning import Step, apply_steps
 from crivo.operators.columns import underscore_headers
 from crivo.plans.appointments import (
     cleaning,
@@ -60,12 +61,14 @@ def appointments_clean(spark: SparkSession, archive: str) -> DataFrame:
     return underscore_headers(read_csv(spark, trusted, cleaning.TRUSTED_SCHEMA, parse_dates=False))
 
 
-def appointments_declared_style(spark: SparkSession, archive: str) -> DataFrame:
+def appointments_declared_style(
+    spark: SparkSession, archive: str, steps: Sequence[Step] = cleaning.DECLARED_STEPS
+) -> DataFrame:
     """Write the appointments as CSV by all conventions of the trusted zone, keeping accents."""
     trusted = f"{scratch_folder(spark, 'appointments')}/trusted"
     rows = APPOINTMENTS.with_headers(_exported(spark, archive))
-    clean_and_publish(rows, cleaning.DECLARED_STEPS, trusted)
-    return underscore_headers(read_csv(spark, trusted, cleaning.DECLARED_SCHEMA, parse_dates=False))
+    clean_and_publish(rows, steps, trusted)
+    return underscore_headers(read_csv(spark, trusted, apply_steps(rows, steps).schema))
 
 
 def appointments_upsert(spark: SparkSession, archive: str) -> DataFrame:

@@ -39,12 +39,13 @@ def clean_and_publish(
     trusted: str,
     quarantine: str | None = None,
     strict: bool = False,
+    single_file: bool = False,
 ) -> JobCounts:
     """Clean rows by a chain of rules and replace the trusted CSV with them.
 
-    Rows with an unreadable date or timestamp go to a Parquet quarantine, as they came. A
-    ``strict`` job stops after that and leaves the trusted folder as it was. A ``ROW_INDEX``
-    column is written first, under an empty header.
+    Broken records and rows with an unreadable number, date or timestamp go to a Parquet
+    quarantine, as they came and with their ``FAULT``. A ``strict`` job stops after that and leaves
+    the trusted folder as it was. A ``ROW_INDEX`` column is written first, under an empty header.
     """
     clean, rejected = sift(raw, steps)
     quarantine = quarantine or quarantine_beside(trusted)
@@ -52,13 +53,14 @@ def clean_and_publish(
     write_table(rejected.observe(dropped, F.count("*").alias("rows")), quarantine)
     rows_dropped = dropped.get["rows"]
     if rows_dropped:
-        message = f"{rows_dropped} rows have an unreadable date or timestamp; see {quarantine}"
+        message = f"{rows_dropped} rows are broken or have an unreadable value; see {quarantine}"
         if strict:
             raise DataQualityError(message)
         log.warning(message)
 
     index = ROW_INDEX if ROW_INDEX in clean.columns else None
-    write_csv(clean.observe(written, F.count("*").alias("rows")), trusted, index=index)
+    counted = clean.observe(written, F.count("*").alias("rows"))
+    write_csv(counted, trusted, index=index, single_file=single_file)
     rows_written = written.get["rows"]
     return JobCounts(rows_dropped + rows_written, rows_dropped, rows_written)
 

@@ -1,6 +1,7 @@
 """The salon jobs: cancellations, no-shows and the two price lists become trusted files.
 
 Unlike the appointment job, these upper-case text before accents go, so ``ß`` ends as ``SS``.
+Their ``options`` are ``strict`` and ``single_file``, as in ``clean_and_publish``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,39 +45,39 @@ def salon_key(text: Column) -> Column:
 
 
 def clean_cancellations(
-    spark: SparkSession, raw: str, trusted: str, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession, raw: str, trusted: str, quarantine: str | None = None, **options: bool
 ) -> JobCounts:
     """Clean the cancellation CSV at ``raw``, and replace the trusted CSV with it.
 
     The file needs ``Cancel Date`` and ``Booking Date``, and may have any other columns. Rows
     keep their order, and their index shows where rejected rows stood.
     """
-    rows = read_csv_text(spark, raw, numbered=True)
-    return clean_and_publish(rows, CANCELLATION_STEPS, trusted, quarantine, strict)
+    rows = read_csv_text(spark, raw, numbered=True, keep_broken=True)
+    return clean_and_publish(rows, CANCELLATION_STEPS, trusted, quarantine, **options)
 
 
 def clean_no_shows(
-    spark: SparkSession, raw: str, trusted: str, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession, raw: str, trusted: str, quarantine: str | None = None, **options: bool
 ) -> JobCounts:
     """Clean the no-show report at ``raw``, and replace the trusted CSV with it."""
-    rows = read_csv(spark, raw, export_schema(NO_SHOWS))
-    return clean_and_publish(rows, NO_SHOW_STEPS, trusted, quarantine, strict)
+    rows = read_csv(spark, raw, export_schema(NO_SHOWS), keep_broken=True)
+    return clean_and_publish(rows, NO_SHOW_STEPS, trusted, quarantine, **options)
 
 
 def clean_services(
-    spark: SparkSession, raw: str, trusted: str, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession, raw: str, trusted: str, quarantine: str | None = None, **options: bool
 ) -> JobCounts:
     """Clean the service list at ``raw``, and replace the trusted CSV with it."""
-    rows = read_csv(spark, raw, export_schema(SERVICES))
-    return clean_and_publish(rows, LIST_STEPS, trusted, quarantine, strict)
+    rows = read_csv(spark, raw, export_schema(SERVICES), keep_broken=True)
+    return clean_and_publish(rows, LIST_STEPS, trusted, quarantine, **options)
 
 
 def clean_products(
-    spark: SparkSession, raw: str, trusted: str, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession, raw: str, trusted: str, quarantine: str | None = None, **options: bool
 ) -> JobCounts:
     """Clean the product list at ``raw``, and replace the trusted CSV with it."""
-    rows = read_csv(spark, raw, export_schema(PRODUCTS))
-    return clean_and_publish(rows, LIST_STEPS, trusted, quarantine, strict)
+    rows = read_csv(spark, raw, export_schema(PRODUCTS), keep_broken=True)
+    return clean_and_publish(rows, LIST_STEPS, trusted, quarantine, **options)
 
 
 def price_list(services: DataFrame, products: DataFrame) -> DataFrame:

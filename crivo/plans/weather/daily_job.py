@@ -19,10 +19,10 @@ from crivo.plans.weather.days import (
     round_and_label,
 )
 from crivo.plans.weather.readings import MAIN_MEASURES, PUBLISHED_SENTINEL, with_typed_measures
-from crivo.scratch import stage
+from crivo.scratch import Workspace
 from crivo.sources.csv_files import write_csv
 from crivo.sources.layouts import STATION_DIALECT, STATION_FIELDS, STATION_MEASURES
-from crivo.sources.records import read_records, with_fields
+from crivo.sources.records import OTHER_WIDTH, read_records, with_fields
 from crivo.sources.stored import publish_table
 
 log = logging.getLogger(__name__)
@@ -36,12 +36,12 @@ TRUSTED_SCHEMA = ", ".join(
 )
 
 
-def read_station_lines(
-    spark: SparkSession, raw: str, only: Sequence[str] | None = None
-) -> DataFrame:
-    """``file_name``, ``record_no`` and the raw fields of the files that have the usual width."""
-    records = read_records(spark, raw, STATION_DIALECT, only).where(_is_usable_line())
-    return with_fields(records, STATION_FIELDS, STATION_DIALECT).drop("header_fields", "record")
+def read_station_lines(spark: SparkSession, raw: str) -> DataFrame:
+    """``file_name``, ``record_no`` and the raw fields of the sound lines of the accepted files."""
+    records = read_records(spark, raw, STATION_DIALECT)
+    sound = records.where(_is_accepted_line() & F.col("fault").isNull())
+    fields = with_fields(sound, STATION_FIELDS, STATION_DIALECT)
+    return fields.select("file_name", "record_no", *STATION_FIELDS)
 
 
 def clean_weather(
@@ -50,39 +50,50 @@ def clean_weather(
     trusted: str,
     quarantine: str | None = None,
     strict: bool = False,
+    single_file: bool = False,
     sentinel_as: float | None = PUBLISHED_SENTINEL,
 ) -> JobCounts:
     """Pool the station files in ``raw`` by day, and replace the trusted CSV with the days.
 
-    The Parquet quarantine lists each ``problem`` with its file and record:
-
-    - ``OTHER_WIDTH``: the header has not 20 fields, and the file is left out.
-    - ``OTHER_HEADER``: the header differs from the commonest. Fields count by position anyway.
+    Problems are reported as by ``report_problems``. A ``strict`` job that stops on them leaves the
+    trusted folder as it was.
+    """
+    with Workspace() as work:
+        digest = work.stage(digest_records(read_records(spark, raw, STATION_DIALECT), sentinel_as))
+        usual_header = commonest_header(digest)
+        if usual_header is None:
+            raise MissingInputError(f"{raw} holds no CSV file")
+        quarantine = quarantine or quarantine_beside(trusted)
+        dropped = report_problems(digest, usual_header, quarantine, strict)
+
+        totals = work.stage(merge_subtotals(dated_subtotals(digest), ["DATA"], COUNTED_DAY_MEASURES))
+        days = round_and_label(finish_subtotals(totals.drop("line_count"), DAY_MEASURES))
+        write_csv(days, trusted, order_by="DATA", byte_order_mark=True, single_file=single_file)
+        day_count, lines_used = totals.agg(F.count("*"), F.sum("line_count")).first()
+    return JobCounts((lines_used or 0) + dropped, dropped, day_count)
+
+
+def report_problems(digest: DataFrame, usual_header: str | None, path: str, strict: bool) -> int:
+    """Quarantine each ``problem`` with its file and record, and count the lines that are left out.
+
+    - ``OTHER_WIDTH``: a line has not 20 fields and is left out; for a header, its whole file is.
+    - ``OPEN_QUOTE``: a quote is never closed, and its line is left out.
+    - ``OTHER_HEADER``: the header differs from the usual one. Fields count by position anyway.
     - ``BAD_DATE``: the line has no readable date and is left out.
     - ``BAD_NUMBER``: the line has unreadable measures, which count as missing.
 
-    A ``strict`` job stops on all but ``BAD_DATE``, and leaves the trusted folder as it was.
+    If ``strict``, all but ``BAD_DATE`` are an error.
     """
-    digest = stage(_digest(read_records(spark, raw, STATION_DIALECT), sentinel_as))
-    lines = digest.where(~F.col("is_header"))
-    dated = F.col("DATA").isNotNull()
-
-    quarantine = quarantine or quarantine_beside(trusted)
-    problems = publish_table(_problems(digest, _commonest_header(digest, raw)), quarantine)
-    found = dict(problems.groupBy("problem").count().collect())
+    problems = publish_table(_problems(digest, usual_header), path)
+    is_left_out = (F.col("record_no") > 0) & (F.col("problem") != "BAD_NUMBER")
+    counts = problems.groupBy("problem").agg(F.count("*"), F.count_if(is_left_out)).collect()
+    found = {problem: count for problem, count, _ in counts}
     if found:
-        message = f"the station files have the problems {found}; see {quarantine}"
+        message = f"the station files have the problems {found}; see {path}"
         if strict and found.keys() - {"BAD_DATE"}:
             raise DataQualityError(message)
         log.warning(message)
-
-    totals = stage(merge_subtotals(lines.where(dated), ["DATA"], COUNTED_DAY_MEASURES))
-    days = round_and_label(finish_subtotals(totals.drop("line_count"), DAY_MEASURES))
-    write_csv(days, trusted, order_by="DATA", byte_order_mark=True)
-
-    day_count, lines_used = totals.agg(F.count("*"), F.sum("line_count")).first()
-    undated = found.get("BAD_DATE", 0)
-    return JobCounts((lines_used or 0) + undated, undated, day_count)
+    return sum(left_out for _, _, left_out in counts)
 
 
 def problems_per_file(quarantined: DataFrame) -> DataFrame:
@@ -92,41 +103,47 @@ def problems_per_file(quarantined: DataFrame) -> DataFrame:
     )
 
 
-def _is_usable_line() -> Column:
+def _is_accepted_line() -> Column:
     return (F.col("record_no") > 0) & (F.col("header_fields") == len(STATION_FIELDS))
 
 
-def _digest(records: DataFrame, sentinel_as: float | None) -> DataFrame:
-    """All that the job needs from one pass over the raw files.
+def digest_records(
+    records: DataFrame, sentinel_as: float | None, keys: Sequence[str] = ()
+) -> DataFrame:
+    """All that a job needs from one pass over the raw files.
 
-    Sound lines are reduced to subtotals per date. Headers and faulty lines each keep a row
-    of their own, with the record in ``noted``.
+    Sound lines are reduced to subtotals per date and ``keys``. Headers and faulty lines each keep a
+    row of their own, with the record in ``noted``.
     """
     is_header = F.col("record_no") == 0
-    wanted = records.where(is_header | _is_usable_line())
+    wanted = records.where(is_header | _is_accepted_line())
     lines = with_fields(wanted, STATION_FIELDS, STATION_DIALECT)
     day = dates.year_first_date(F.col("data"))
     lines = lines.withColumns({"DATA": day, "is_header": is_header})
     worth_noting = is_header | F.col("DATA").isNull() | any_bad_number(*STATION_MEASURES)
     lines = lines.withColumn("noted", F.when(worth_noting, F.struct(*records.columns)))
     readings = with_typed_measures(lines, MAIN_MEASURES, sentinel_as)
-    return subtotals(readings, ["is_header", "DATA", "noted"], COUNTED_DAY_MEASURES)
+    return subtotals(readings, [*keys, "is_header", "DATA", "noted"], COUNTED_DAY_MEASURES)
+
+
+def dated_subtotals(digest: DataFrame) -> DataFrame:
+    """The part of a digest that counts towards the days."""
+    return digest.where(~F.col("is_header") & F.col("DATA").isNotNull())
 
 
-def _commonest_header(digest: DataFrame, raw: str) -> str:
+def commonest_header(digest: DataFrame) -> str | None:
+    """The header that most files of the right width have; none without files."""
     headers = digest.where("is_header").groupBy("noted.header_fields", "noted.record").count()
     usual_width = F.col("header_fields") == len(STATION_FIELDS)
     commonest = headers.orderBy(usual_width.desc(), F.desc("count"), "record").first()
-    if commonest is None:
-        raise MissingInputError(f"{raw} holds no CSV file")
-    return commonest.record
+    return commonest and commonest.record
 
 
-def _problems(digest: DataFrame, usual_header: str) -> DataFrame:
+def _problems(digest: DataFrame, usual_header: str | None) -> DataFrame:
     problem = (
-        F.when(F.col("header_fields") != len(STATION_FIELDS), "OTHER_WIDTH")
+        F.when(F.col("header_fields") != len(STATION_FIELDS), OTHER_WIDTH)
         .when(F.col("is_header"), F.when(F.col("record") != usual_header, "OTHER_HEADER"))
-        .when(F.col("DATA").isNull(), "BAD_DATE")
+        .when(F.col("DATA").isNull(), F.coalesce("fault", F.lit("BAD_DATE")))
         .otherwise("BAD_NUMBER")
     )
     noted = digest.where(F.col("noted").isNotNull()).select("is_header", "DATA", "noted.*")

@@ -75,7 +75,8 @@ def _run(spark: SparkSession, root: str, dataset: Dataset, strict: bool) -> Outc
     raw, trusted = dataset.folder(root, "raw"), dataset.folder(root, "trusted")
     try:
         before = folder_fingerprint(spark, raw)
-        counts = dataset.clean(spark, raw, trusted, dataset.folder(root, "quarantine"), strict)
+        quarantine = dataset.folder(root, "quarantine")
+        counts = dataset.clean(spark, raw, trusted, quarantine, strict=strict)
         published = folder_fingerprint(spark, trusted)
     except Exception as error:
         log.error("the job of %s failed", dataset.name, exc_info=not isinstance(error, CrivoError))

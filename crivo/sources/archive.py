@@ -31,6 +31,9 @@ SCHEMAS = {
         brand string, category string, price double, on_hand int, minimum int, maximum int,
         cost double, cog double, ytd double, is_package boolean""",
 }
+# The stations that are read by hand send files of the same layout.
+SCHEMAS["observer_files"] = SCHEMAS["weather_files"]
+SCHEMAS["observer_readings"] = SCHEMAS["weather_readings"]
 
 
 def table_path(archive: str, name: str) -> str:

@@ -1,6 +1,7 @@
 """Comma-separated UTF-8 files with a header: raw exports and the trusted zone."""
 
 import csv
+import io
 from collections.abc import Iterable, Sequence
 from enum import IntFlag
 
@@ -10,102 +11,111 @@ from pyspark.sql import types as T
 
 from crivo.errors import LayoutError, MissingInputError
 from crivo.functions import dates
-from crivo.functions.checks import Parser, parse_or_fail
+from crivo.functions.checks import FAULT, Parser, fault, is_unreadable, parse_or_fail
+from crivo.functions.numbers import plain_decimal
 from crivo.functions.text import is_missing
 from crivo.operators.cleaning import null_missing_marks
 from crivo.operators.columns import column, map_columns, require_columns, require_distinct
-from crivo.operators.ordering import with_row_index
-from crivo.sources.folders import file_name, file_size, scan_csv_files
-from crivo.sources.layouts import EXPORT_DIALECT
-from crivo.sources.records import records_of_large_files, scan_lines, with_fields
+from crivo.operators.ordering import place_in_partition, with_row_index
+from crivo.sources.layouts import EXPORT_DIALECT, QUOTE
+from crivo.sources.records import read_records, record_fault, scan_lines, with_fields
 from crivo.storage import Location
 
 ROW_INDEX = "ROW_INDEX"
 """The name in a DataFrame of the index column, whose header in a file is empty."""
 
-UNSPLIT_FILE_BYTES = 1024 * 1024 * 1024
-"""Quoted line breaks tie a file to one task. Files above this size are split all the same."""
+BAD_VALUE = "BAD_VALUE"
+"""The fault of a row with a value that does not fit its declared type."""
 
 BYTE_ORDER_MARK = "\ufeff"
 
 _DAY_FIRST_OPTIONS = {"dateFormat": dates.DATE_FORMAT, "timestampNTZFormat": dates.TIMESTAMP_FORMAT}
 
-_SOURCE, _PLACE = "_source_file", "_place_in_file"
+FILE_NAME, RECORD_NO = "_FILE_NAME", "_RECORD_NO"
+"""The names of the columns that tell where a row was read."""
 
 
 def read_csv_text(
-    spark: SparkSession,
-    path: str,
-    *,
-    numbered: bool = False,
-    unsplit_file_bytes: int = UNSPLIT_FILE_BYTES,
+    spark: SparkSession, path: str, *, numbered: bool = False, keep_broken: bool = False
 ) -> DataFrame:
     """Read a CSV file or folder with every column as text and empty fields as null.
 
-    Quoted commas, quotes and line breaks stay intact. All files must have the same header, and
-    a row with more or fewer fields stops the job. With ``numbered``, the rows come in file order
-    behind a ``ROW_INDEX``. Files go by name, shorter names first, so that ``part-9`` precedes
-    ``part-10``.
+    Quoted commas, quotes and line breaks stay intact, and all files must have the same header. A
+    record with an unclosed quote, a byte that is not UTF-8, or more or fewer fields stops the job
+    or, with ``keep_broken``, is a row of nulls with a ``FAULT``. With ``numbered``, the rows come
+    in file order behind a ``ROW_INDEX``. Files go by name, shorter names first, so that ``part-9``
+    precedes ``part-10``.
     """
-    lines = scan_lines(spark, path)
-    header = _first_header(lines, path)
-    names = [name or ROW_INDEX for name in header]
-    require_distinct([ROW_INDEX, *names] if numbered else names)
-
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
-    reader = spark.read.format("csv").schema(schema).options(**EXPORT_DIALECT.options)
-    reader = reader.options(header=True, enforceSchema=False, multiLine=True, mode="FAILFAST")
-    is_large = file_size() > unsplit_file_bytes
-    rows = scan_csv_files(spark, reader, path).where(~is_large)
-    rows = rows.select(file_name(), F.monotonically_increasing_id(), "*")
-    rows = rows.toDF(_SOURCE, _PLACE, *names)
-    if not lines.where(is_large).isEmpty():
-        rows = rows.union(_rows_of_large_files(lines.where(is_large), header))
-
+    rows = read_csv_records(spark, path)
+    if not keep_broken:
+        told = F.format_string("record %d of %s is MALFORMED: %s", RECORD_NO, FILE_NAME, f"{FAULT}.reason")
+        rows = rows.where(F.assert_true(F.col(FAULT).isNull(), told).isNull()).drop(FAULT)
     if not numbered:
-        return rows.drop(_SOURCE, _PLACE)
-    file_order = [F.octet_length(_SOURCE), _SOURCE, _PLACE]
-    return with_row_index(rows, file_order, ROW_INDEX, drop=[_SOURCE, _PLACE])
+        return rows.drop(FILE_NAME, RECORD_NO)
+    require_distinct([ROW_INDEX, *rows.columns])
+    return with_row_index(rows, file_order(FILE_NAME, RECORD_NO), ROW_INDEX, [FILE_NAME, RECORD_NO])
 
 
-def _first_header(lines: DataFrame, path: str) -> list[str]:
-    at_start = F.col("_metadata.file_block_start") == 0
-    first = lines.where(at_start & ~F.col("value").isin("", "\r")).first()
-    if first is None:
-        raise MissingInputError(f"{path} holds no CSV file")
-    return _names_in(first.value)
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """``FILE_NAME``, ``RECORD_NO``, the fields under their headers, and ``FAULT``."""
+    header = read_header(spark, path)
+    names = [FILE_NAME, RECORD_NO, *(title or ROW_INDEX for title in header), FAULT]
+    require_distinct(names)
+    places = [f"field_{place}" for place in range(len(header))]
+    records = with_fields(read_records(spark, path, EXPORT_DIALECT), places, EXPORT_DIALECT)
 
+    usual = F.lit([title or None for title in header]).cast("array<string>")
+    is_usual = (F.col("header_fields") == len(header)) & (F.array(*places) == usual)
+    check = F.assert_true(is_usual, F.concat(F.lit(f"the header is not {header} in "), "file_name"))
+    rows = records.where(F.when(F.col("record_no") == 0, check.isNotNull()).otherwise(True))
+    return rows.select("file_name", "record_no", *places, record_fault()).toDF(*names)
 
-def _names_in(header_line: str) -> list[str]:
-    return next(csv.reader([header_line.removeprefix(BYTE_ORDER_MARK)]))
 
+def file_order(file_name: str, record_no: str) -> list[Column]:
+    """The order of the records of an export that comes in several files."""
+    return [F.octet_length(file_name), F.col(file_name), F.col(record_no)]
 
-def _rows_of_large_files(lines: DataFrame, header: Sequence[str]) -> DataFrame:
-    records = records_of_large_files(lines, EXPORT_DIALECT)
-    is_header = F.col("record_no") == 0
-    headers = records.where(is_header).groupBy("record").agg(F.min("file_name"))
-    for found, name in headers.toLocalIterator():
-        if _names_in(found) != header:
-            raise LayoutError(f"the header of {name} differs from {header}")
-    places = [f"field_{place}" for place in range(len(header))]
-    rows = with_fields(records.where(~is_header), places, EXPORT_DIALECT, exact=True)
-    return rows.select("file_name", "record_no", *places)
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The names in the header of one of the CSV files at ``path``."""
+    at_start = F.col("_metadata.file_block_start") == 0
+    first = scan_lines(spark, path).where(at_start & ~F.col("value").isin("", "\r")).first()
+    if first is None:
+        raise MissingInputError(f"{path} holds no CSV file")
+    return next(csv.reader([first.value]))
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | str, *, parse_dates: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str,
+    *,
+    parse_dates: bool = True,
+    numbered: bool = False,
+    keep_broken: bool = False,
 ) -> DataFrame:
-    """Read a CSV file or folder whose header must be that of ``schema``.
+    """Like ``read_csv_text``, for a file or folder whose header must be that of ``schema``.
 
-    A value that does not fit its type stops the job. Dates and timestamps are read day first
-    or, without ``parse_dates``, left as they are written.
+    A value that does not fit its type makes its record a broken one. Dates and timestamps are read
+    day first or, without ``parse_dates``, left as they are written.
     """
     declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = read_csv_text(spark, path)
-    if rows.columns != declared.names:
-        raise LayoutError(f"{path} has the header {rows.columns}, not {declared.names}")
-    left_as_text = () if parse_dates else (T.DateType, T.TimestampNTZType)
-    return _typed(rows, [f for f in declared if not isinstance(f.dataType, left_as_text)])
+    rows = read_csv_text(spark, path, numbered=numbered, keep_broken=keep_broken)
+    header = rows.drop(FAULT).columns[numbered:]
+    if header != declared.names:
+        raise LayoutError(f"{path} has the header {header}, not {declared.names}")
+    left_as_text = (T.StringType,) if parse_dates else (T.StringType, T.DateType, T.TimestampNTZType)
+    fields = [field for field in declared if not isinstance(field.dataType, left_as_text)]
+    if not keep_broken:
+        return _typed(rows, fields)
+    parsers = {field.name: _parser_for(field.dataType) for field in fields}
+    record = F.to_csv(F.struct(*map(column, header)), EXPORT_DIALECT.options)
+    misfits = (
+        F.when(is_unreadable(column(name), parse), fault(BAD_VALUE, record, name))
+        for name, parse in parsers.items()
+    )
+    values = {name: parse(column(name)) for name, parse in parsers.items()}
+    return rows.withColumns({**values, FAULT: F.coalesce(FAULT, *misfits)})
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -122,21 +132,22 @@ class _Kind(IntFlag):
 
 
 _TYPE_OF_KINDS = {
+    _Kind(0): T.DoubleType(),
     _Kind.BOOLEAN: T.BooleanType(),
     _Kind.INTEGER: T.LongType(),
     _Kind.FRACTION: T.DoubleType(),
     _Kind.INTEGER | _Kind.FRACTION: T.DoubleType(),
 }
-_BOOLEAN = r"\A(?:TRUE|FALSE|True|False|true|false)\z"
 _INTEGER = r"\A[+-]?\d+\z"
-_NUMBER = r"\A[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|inf|Infinity)\z"
+_NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def infer_schema(rows: DataFrame) -> T.StructType:
     """The narrowest of boolean, bigint, double and string that holds all values of each column.
 
     Unlike Spark's inference, this skips the missing marks and leaves timestamps as text. So it
-    does integers too long for a bigint, of which a double would lose digits.
+    does integers too long for a bigint, of which a double would lose digits. Only ``TRUE`` and
+    ``FALSE`` are booleans, and a column without any value is a double.
     """
 
     def kind(text: Column) -> Column:
@@ -145,12 +156,12 @@ def infer_schema(rows: DataFrame) -> T.StructType:
             F.when(is_missing(text), 0)
             .when(integer & text.try_cast("bigint").isNotNull(), _Kind.INTEGER.value)
             .when(~integer & text.rlike(_NUMBER), _Kind.FRACTION.value)
-            .when(text.rlike(_BOOLEAN), _Kind.BOOLEAN.value)
+            .when(text.isin("TRUE", "FALSE"), _Kind.BOOLEAN.value)
             .otherwise(_Kind.TEXT.value)
         )
 
     found = rows.agg(*(F.bit_or(kind(column(name))) for name in rows.columns)).first()
-    types = (_TYPE_OF_KINDS.get(kinds, T.StringType()) for kinds in found)
+    types = (_TYPE_OF_KINDS.get(kinds or 0, T.StringType()) for kinds in found)
     return T.StructType(list(map(T.StructField, rows.columns, types)))
 
 
@@ -180,41 +191,65 @@ def write_csv(
     index: str | None = None,
     byte_order_mark: bool = False,
     rows_per_file: int | None = None,
+    single_file: bool = False,
 ) -> None:
     """Replace what is at ``path`` by the table's rows; if that fails, it stays whole.
 
     Args:
-        table: the rows. Nulls become empty fields, booleans ``TRUE`` and ``FALSE``, and dates
-            are written day first.
-        path: a folder of part files, each with a header, that hold the rows in order. A path
-            that ends in ``.csv`` becomes a single file, which suits only small tables and is in
-            order only with ``order_by`` or ``index``.
+        table: the rows. Nulls become empty fields, booleans ``TRUE`` and ``FALSE``, doubles plain
+            decimals without an exponent, and dates are written day first.
+        path: a folder of part files, each with a header, that hold the rows in order.
         order_by: a column to sort by.
         index: a column by which the table is sorted, to be written first under an empty header.
         byte_order_mark: start each file with the mark by which spreadsheets know UTF-8.
         rows_per_file: in a folder, start a new part after this many rows.
+        single_file: make ``path`` one file. One task writes it, so this suits only small tables,
+            and it is in order only with ``order_by`` or ``index``.
     """
     order = order_by or index
     require_columns(table, filter(None, [order_by, index]))
-    single_file = str(path).lower().endswith(".csv")
     if single_file:
         table, rows_per_file = table.repartition(1), None
         table = table.sortWithinPartitions(column(order)) if order else table
     elif order_by:
         table = table.orderBy(column(order_by))
 
-    writer = _as_written(table, index, byte_order_mark).write
-    writer = writer.options(**EXPORT_DIALECT.options, **_DAY_FIRST_OPTIONS)
+    rows, options = _as_written(table, index), EXPORT_DIALECT.options | _DAY_FIRST_OPTIONS
+    first, *others = rows.columns
+    if byte_order_mark and _header_line([first, ""]).startswith(QUOTE):
+        writer = _marked_lines(rows, options, rows_per_file).write.format("text")
+    else:
+        named = rows.toDF(BYTE_ORDER_MARK * byte_order_mark + first, *others)
+        writer = named.write.format("csv").options(header=True, **options)
     with Location(table.sparkSession, path).replacement(single_file) as draft:
-        writer.option("maxRecordsPerFile", rows_per_file or 0).csv(draft, header=True)
+        writer.option("maxRecordsPerFile", rows_per_file or 0).save(draft)
+        Location(table.sparkSession, draft).change_endings(".txt", ".csv")
+
 
+def _as_written(table: DataFrame, index: str | None) -> DataFrame:
+    def of_type(kind: T.DataType) -> list[str]:
+        return [field.name for field in table.schema if field.dataType == kind]
 
-def _as_written(table: DataFrame, index: str | None, byte_order_mark: bool) -> DataFrame:
-    booleans = [field.name for field in table.schema if field.dataType == T.BooleanType()]
+    booleans, doubles = of_type(T.BooleanType()), of_type(T.DoubleType())
     table = map_columns(table, lambda flag: F.when(flag, "TRUE").when(~flag, "FALSE"), booleans)
+    table = map_columns(table, plain_decimal, doubles)
+    if index is None:
+        return table
     names = [name for name in table.columns if name != index]
-    if index is not None:
-        table, names = table.select(*map(column, [index, *names])), ["", *names]
-    if byte_order_mark:
-        names[0] = BYTE_ORDER_MARK + names[0]
-    return table.toDF(*names)
+    return table.select(*map(column, [index, *names])).toDF("", *names)
+
+
+def _header_line(names: Sequence[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(names)
+    return line.getvalue()
+
+
+def _marked_lines(rows: DataFrame, options: dict[str, str], rows_per_file: int | None) -> DataFrame:
+    """The files as lines, for a first name inside whose quotes Spark would put the mark."""
+    header = BYTE_ORDER_MARK + _header_line(rows.columns)
+    if rows.isEmpty():
+        return rows.sparkSession.range(0, 1, numPartitions=1).select(F.lit(header[:-1]))
+    place = place_in_partition() % rows_per_file if rows_per_file else place_in_partition()
+    line = F.to_csv(F.struct("*"), options)
+    return rows.select(F.concat(F.when(place == 0, header).otherwise(""), line))

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from crivo.errors import MissingInputError
 from crivo.storage import Location
 
-_CSV_FILES = "*.[cC][sS][vV]"
+CSV_FILES = "*.[cC][sS][vV]"
+ALL_FILES = "*"
 
 
-def scan_csv_files(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
-    """Load one file, or the files of a folder that end in ``.csv`` in any case.
+def scan_files(
+    spark: SparkSession, reader: DataFrameReader, path: str, pattern: str = CSV_FILES
+) -> DataFrame:
+    """Load one file, or the files of a folder whose names fit a pattern.
 
     Subfolders are not read. They are listed all the same, because Spark would otherwise take
     one named like ``year=2023`` for a partition and read it instead of the folder itself.
@@ -20,7 +23,7 @@ def scan_csv_files(spark: SparkSession, reader: DataFrameReader, path: str) -> D
         raise MissingInputError(f"{path} does not exist")
     if not location.is_folder():
         return reader.load(str(location))
-    files = reader.load(str(location), pathGlobFilter=_CSV_FILES, recursiveFileLookup=True)
+    files = reader.load(str(location), pathGlobFilter=pattern, recursiveFileLookup=True)
     in_folder = F.concat(F.lit(location.url_path.rstrip("/") + "/"), "_metadata.file_name")
     return files.where(F.col("_metadata.file_path").endswith(in_folder))
 
@@ -35,9 +38,9 @@ def file_size() -> Column:
     return F.col("_metadata.file_size")
 
 
-def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
+def list_csv_files(spark: SparkSession, path: str, pattern: str = CSV_FILES) -> DataFrame:
     """``file_name``, ``size`` and ``modified_at`` of each non-empty CSV file. None is opened."""
-    return scan_csv_files(spark, spark.read.format("binaryFile"), path).select(
+    return scan_files(spark, spark.read.format("binaryFile"), path, pattern).select(
         file_name().alias("file_name"),
         F.col("length").alias("size"),
         F.col("modificationTime").alias("modified_at"),

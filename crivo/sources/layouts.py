@@ -1,6 +1,7 @@
 """What the raw files look like."""
 
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
@@ -11,11 +12,16 @@ QUOTE = '"'
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a delimited file is written. The header follows ``preamble_lines`` other lines."""
+    """How a delimited file is written.
+
+    The header follows ``preamble_lines`` other lines. A record has ``width`` fields or, if that
+    is not fixed, as many as the header.
+    """
 
     separator: str = ","
-    encoding: str = "UTF-8"
+    encoding: Literal["UTF-8", "ISO-8859-1"] = "UTF-8"
     preamble_lines: int = 0
+    width: int | None = None
 
     @property
     def options(self) -> dict[str, str]:
@@ -34,7 +40,7 @@ class Dialect:
 
 
 EXPORT_DIALECT = Dialect()
-STATION_DIALECT = Dialect(separator=";", encoding="ISO-8859-1", preamble_lines=8)
+STATION_DIALECT = Dialect(separator=";", encoding="ISO-8859-1", preamble_lines=8, width=20)
 
 # The fields of a station file, in file order. The last is what follows the final semicolon.
 STATION_FIELDS = (

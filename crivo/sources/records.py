@@ -1,27 +1,58 @@
-"""Cutting delimited files into records, where Spark's CSV reader falls short.
+"""Cutting delimited files into records, and telling the broken ones from the sound.
 
-That reader cannot skip a preamble, and it cannot split a file whose quoted fields may hold
-line breaks. Here small files are cut up in the task that reads them, without a shuffle. Large
-files are read in splits, and window functions find the lines that continue a record.
+Spark's CSV reader cannot skip a preamble, cannot split a file whose quoted fields may hold line
+breaks, and lets an unclosed quote swallow the rest of a file. So all files are cut here, by one
+grammar:
 
-Both ways give ``file_name``, ``header_fields``, ``record_no`` and ``record``. The header is
-record 0. Blank lines count as records but are not returned.
+- A field that starts with a quote runs to the next quote that is not doubled. That quote must end
+  the field, at most ``MAX_QUOTED_LINES`` lines further on.
+- Otherwise the quote is unclosed. Its record ends with its line and spoils no later one.
+- Any other quote is an ordinary character. Lines end in LF or CRLF.
+
+Size chooses the plan and never the result. A small file is cut in the task that reads it, without
+a shuffle. A large one is read in splits, and window functions find the lines that belong together.
+Both work on Latin-1, which gives every byte a character; the records are decoded afterwards.
 """
 
 import re
+from codecs import BOM_UTF8
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from crivo.functions.checks import FAULT, fault
 from crivo.functions.text import count_of
-from crivo.scratch import stage
-from crivo.sources.folders import file_name, file_size, scan_csv_files
+from crivo.scratch import Workspace
+from crivo.sources.folders import CSV_FILES, file_name, file_size, scan_files
 from crivo.sources.layouts import QUOTE, Dialect
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
+MAX_QUOTED_LINES = 10_000
+
+OPEN_QUOTE, BAD_BYTE, OTHER_WIDTH = "OPEN_QUOTE", "BAD_BYTE", "OTHER_WIDTH"
+
+_ANY_BYTE = "ISO-8859-1"
+_IN_QUOTES = r'(?:[^"\n]++|"")*+'
+_SPLIT = ["file_name", "split"]
+
+
+class _Grammar:
+    """The patterns of a dialect."""
+
+    def __init__(self, dialect: Dialect) -> None:
+        separator = re.escape(dialect.separator)
+        closing = rf'"(?={separator}|\r?(?:\n|\z))'
+        quoted = rf'"{_IN_QUOTES}(?:\n{_IN_QUOTES}){{0,{MAX_QUOTED_LINES}}}+{closing}'
+        field = rf'(?>{quoted}|(?!")[^{separator}\n]*+)'
+        all_but_last = rf"(?:{field}{separator})*+"
 
-_QUOTED_TEXT = '"(?:[^"]++|"")*+"'
+        self.record = rf"({all_but_last}(?:{quoted})?+[^\n]*+)(?:\n|\z)"
+        self.sound = rf"\A{all_but_last}{field}\z"
+        self.quoted_field = rf"(?<![^{separator}]){quoted}"
+        self.ends_in_quotes = rf'\A{all_but_last}"{_IN_QUOTES}\z'
+        self.has_no_lone_quote = rf"\A{_IN_QUOTES}\z"
+        self.closes_quote = rf"\A{_IN_QUOTES}{closing}"
 
 
 def read_records(
@@ -29,109 +60,196 @@ def read_records(
     path: str,
     dialect: Dialect,
     only: Sequence[str] | None = None,
-    small_file_bytes: int = SMALL_FILE_BYTES,
+    pattern: str = CSV_FILES,
+    preamble: bool = False,
 ) -> DataFrame:
-    """The records of all CSV files at ``path``, or of ``only`` the files with these names."""
+    """The records of the files at ``path`` that fit a pattern, or ``only`` of some of them.
+
+    The columns are ``file_name``, the ``header_fields`` of the file, ``record_no``, ``record`` and
+    ``fault``. The header is record 0, and the lines of the ``preamble``, if wanted, have negative
+    numbers. Without a preamble, the header is the first line that is not blank. Later blank lines
+    count as records but are not returned.
+
+    The fault is null or the first that applies of ``OPEN_QUOTE``, ``BAD_BYTE`` (the record is then
+    given in Latin-1), and ``OTHER_WIDTH`` than the dialect's or, if it has none, the header's.
+    """
     chosen = F.lit(True) if only is None else file_name().isin(*only)
-    is_small = file_size() <= small_file_bytes
-    contents = scan_csv_files(spark, spark.read.format("binaryFile"), path)
-    records = records_of_small_files(contents.where(chosen & is_small), dialect)
-    if contents.where(chosen & ~is_small).isEmpty():
-        return records
-    lines = scan_lines(spark, path).where(chosen & ~is_small)
-    return records.unionByName(records_of_large_files(lines, dialect))
+    is_small = file_size() <= SMALL_FILE_BYTES
+    contents = scan_files(spark, spark.read.format("binaryFile"), path, pattern)
+    records = _cut_whole_files(contents.where(chosen & is_small), dialect)
+    if not contents.where(chosen & ~is_small).isEmpty():
+        lines = scan_lines(spark, path, pattern).where(chosen & ~is_small)
+        records = records.unionByName(_cut_split_files(lines, dialect))
 
+    record_no = F.col("record_no")
+    is_data = (record_no > 0) & ~F.col("record").isin("", "\r")
+    return _judged(records.where(is_data | (record_no <= 0 if preamble else record_no == 0)), dialect)
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The undecoded lines of the CSV files at ``path``, blank ones too, as column ``value``."""
-    return scan_csv_files(spark, spark.read.format("text").option("lineSep", "\n"), path)
 
+def scan_lines(spark: SparkSession, path: str, pattern: str = CSV_FILES) -> DataFrame:
+    """The undecoded lines of the files at ``path``, blank ones too, as column ``value``."""
+    return scan_files(spark, spark.read.format("text").option("lineSep", "\n"), path, pattern)
 
-def with_fields(
-    records: DataFrame, names: Sequence[str], dialect: Dialect, exact: bool = False
-) -> DataFrame:
-    """Append the fields of each record as text, named by position. Empty ones are null.
 
-    A record with more or fewer fields is cut or padded or, with ``exact``, stops the job.
+def with_fields(records: DataFrame, names: Sequence[str], dialect: Dialect) -> DataFrame:
+    """Append the fields of each sound record as text, named by position. Empty ones are null.
+
+    All fields of a faulty data record are null, so that none can be taken for another.
     """
     schema = ", ".join(f"field_{place} string" for place in range(len(names)))
-    options = {**dialect.options, "mode": "FAILFAST" if exact else "PERMISSIVE"}
-    fields = F.from_csv("record", schema, options)
-    parsed = records.withColumn("_fields", fields).select(*records.columns, "_fields.*")
-    return parsed.toDF(*records.columns, *names)
+    sound = F.when(F.col("fault").isNull() | (F.col("record_no") == 0), F.col("record"))
+    parsed = records.withColumn("_fields", F.from_csv(sound, schema, dialect.options))
+    return parsed.select(*records.columns, "_fields.*").toDF(*records.columns, *names)
+
 
+def record_fault() -> Column:
+    """The ``FAULT`` of a record, with its content and where it is."""
+    reason, place = F.col("fault"), (F.col("file_name"), F.col("record_no"))
+    return F.when(reason.isNotNull(), fault(reason, F.col("record"), None, *place)).alias(FAULT)
 
-def records_of_small_files(contents: DataFrame, dialect: Dialect) -> DataFrame:
+
+def _judged(records: DataFrame, dialect: Dialect) -> DataFrame:
+    """Drop the carriage return of a Windows line end, decode, and add the ``fault``."""
+    record, stored = F.col("record"), F.col("stored")
+    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    as_stored = bare if dialect.encoding == _ANY_BYTE else F.encode(bare, _ANY_BYTE).cast("string")
+    width = F.lit(dialect.width) if dialect.width else F.col("header_fields")
+    reason = (
+        F.when(F.col("record_no") < 0, None)
+        .when(stored.contains(QUOTE) & ~stored.rlike(_Grammar(dialect).sound), OPEN_QUOTE)
+        .when(~F.is_valid_utf8(stored), BAD_BYTE)
+        .when(_field_count(stored, dialect) != width, OTHER_WIDTH)
+    )
+    text = F.coalesce(F.try_validate_utf8(stored), F.decode(stored.cast("binary"), _ANY_BYTE))
+    # A generator keeps Spark from copying the checks into every filter on their result.
+    return records.withColumn("stored", as_stored).select(
+        "file_name",
+        "header_fields",
+        F.col("record_no").cast("bigint"),
+        text.alias("record"),
+        F.explode(F.array(reason)).alias("fault"),
+    )
+
+
+def _field_count(record: Column, dialect: Dialect) -> Column:
+    unquoted = F.regexp_replace(record, _Grammar(dialect).quoted_field, "")
+    return count_of(F.when(record.contains(QUOTE), unquoted).otherwise(record), dialect.separator) + 1
+
+
+def _cut_whole_files(contents: DataFrame, dialect: Dialect) -> DataFrame:
     """The records of a ``binaryFile`` scan, whose files must each fit a task's memory."""
-    header_place = dialect.preamble_lines
-    parts = F.split(F.decode("content", dialect.encoding), "\n", header_place + 2)
+    content, head_lines = F.col("content"), dialect.preamble_lines + 1
+    marked = F.substring(content, 1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
+    unmarked = F.when(marked, F.substr(content, F.lit(len(BOM_UTF8) + 1))).otherwise(content)
+    text = F.decode(unmarked, _ANY_BYTE)
+    if not dialect.preamble_lines:
+        text = F.regexp_replace(text, r"\A(?:\r?\n)++", "")
+    parts = F.split(F.concat(text, F.lit("\n" * head_lines)), "\n", head_lines + 1)
     files = contents.select(file_name().alias("file_name"), parts.alias("parts")).select(
         "file_name",
-        F.coalesce(F.get("parts", header_place), F.lit("")).alias("header"),
-        F.coalesce(F.get("parts", header_place + 1), F.lit("")).alias("body"),
+        _field_count(F.get("parts", head_lines - 1), dialect).alias("header_fields"),
+        F.slice("parts", 1, head_lines).alias("head"),
+        F.get("parts", head_lines).alias("body"),
     )
 
-    separator = re.escape(dialect.separator)
-    field = rf"(?:{_QUOTED_TEXT})?+[^{separator}\n]*+"
-    record = rf"({field}(?:{separator}{field})*+)(?:\n|\z)"
     body = F.col("body")
-    quote_aware = F.regexp_extract_all(body, F.lit(record), 1)
+    quote_aware = F.regexp_extract_all(body, F.lit(_Grammar(dialect).record), 1)
     records = F.when(body.contains(QUOTE), quote_aware).otherwise(F.split(body, "\n"))
-    return _without_line_ends(
-        files.withColumn("header_fields", _field_count(F.col("header"), dialect)).select(
-            "file_name",
-            "header_fields",
-            F.posexplode(F.concat(F.array("header"), records)).alias("record_no", "record"),
-        )
-    )
+    numbered = F.posexplode(F.concat("head", records)).alias("record_no", "record")
+    cut = files.select("file_name", "header_fields", numbered)
+    return cut.withColumn("record_no", F.col("record_no") - dialect.preamble_lines)
 
 
-def records_of_large_files(lines: DataFrame, dialect: Dialect) -> DataFrame:
+def _cut_split_files(scanned: DataFrame, dialect: Dialect) -> DataFrame:
     """The records behind ``scan_lines``. No task sees more than one split of a file.
 
     A split cannot know whether it begins inside quotes, so its records are counted both ways.
     A pass over the totals of a file's splits then settles which count is right.
     """
-    counted = stage(_count_records_both_ways(lines, dialect))
-    splits = stage(_settle_splits(counted, dialect))
-    begins_inside = F.col("begins_inside")
-    state = F.when(begins_inside, F.col("if_inside")).otherwise(F.col("if_outside"))
-    record_no = F.col("records_before") + state["ended_before"] - dialect.preamble_lines
-    placed = counted.join(splits, ["file_name", "split"]).withColumns(
+    with Workspace() as work:
+        lines = work.stage(_classify_lines(scanned, dialect))
+        placed = lines.join(work.stage(_place_splits(lines, dialect)), _SPLIT)
+        counted = work.keep(_count_records_both_ways(placed))
+        splits = work.keep(_settle_splits(counted, dialect))
+
+    state = F.when(F.col("begins_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    record_no = F.col("records_before") + state["ended_before"] - F.col("header_no")
+    numbered = counted.join(splits, _SPLIT).withColumns(
         {"record_no": record_no, "is_whole": ~state["was_open"] & ~state["is_open"]}
     )
-
     keys = ["file_name", "header_fields", "record_no"]
-    in_order = F.array_sort(F.collect_list(F.struct("split", "place", "line")))
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))
     rejoined = (
-        placed.where(~F.col("is_whole"))
+        numbered.where(~F.col("is_whole"))
         .groupBy(*keys)
         .agg(F.array_join(in_order["line"], "\n").alias("record"))
     )
-    whole = placed.where("is_whole").select(*keys, F.col("line").alias("record"))
-    return _without_line_ends(whole.unionByName(rejoined).where(F.col("record_no") >= 0))
-
-
-def _count_records_both_ways(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Each line with its state ``if_outside`` and ``if_inside`` quotes at the split's start."""
-    in_split = Window.partitionBy("file_name", "split").orderBy("place")
-    placed = lines.select(
+    whole = numbered.where(F.col("is_whole") & (F.col("record_no") >= -dialect.preamble_lines))
+    # A file that ends before its header is filled up with blank lines.
+    short = splits.where((F.col("split") == 0) & (F.col("last_record_no") < 0))
+    blanks = short.withColumn("record_no", F.explode(F.sequence(F.col("last_record_no") + 1, F.lit(0))))
+    return rejoined.union(whole.select(*keys, "line")).union(blanks.select(*keys, F.lit("")))
+
+
+def _classify_lines(scanned: DataFrame, dialect: Dialect) -> DataFrame:
+    """What each line does to quotes. ``closes`` is null if an open quote would just run on."""
+    grammar, line = _Grammar(dialect), F.col("line")
+    has_quotes = line.contains(QUOTE)
+    decides = has_quotes & ~line.rlike(grammar.has_no_lone_quote)
+    return scanned.select(
         file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
-        F.decode(F.col("value").cast("binary"), dialect.encoding).alias("line"),
+        F.decode(F.col("value").cast("binary"), _ANY_BYTE).alias("line"),
+    ).withColumns(
+        {
+            "opens": has_quotes & line.rlike(grammar.ends_in_quotes),
+            "stays_open": ~has_quotes | F.concat(F.lit(QUOTE), line).rlike(grammar.ends_in_quotes),
+            "closes": F.when(decides, line.rlike(grammar.closes_quote)),
+        }
+    )
+
+
+def _place_splits(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Per split: the ``shift`` from places to line numbers, the ``header_no`` of its file, and as
+    ``beyond`` the first later line that decides about an open quote."""
+    place = F.col("place")
+    splits = lines.groupBy(_SPLIT).agg(
+        F.count("*").alias("lines"),
+        F.min(place).alias("first"),
+        F.min(F.when(~F.col("line").isin("", "\r"), place)).alias("filled"),
+        F.min(F.when(F.col("closes").isNotNull(), F.struct(place, "closes"))).alias("deciding"),
+    )
+    in_file = Window.partitionBy("file_name")
+    shift = F.sum("lines").over(in_file.orderBy("split")) - F.col("lines") - F.col("first")
+    line_no = (F.col("deciding.place") + F.col("shift")).alias("line_no")
+    deciding = F.when(F.col("deciding").isNotNull(), F.struct(line_no, "deciding.closes"))
+    first_filled = F.coalesce(F.min(F.col("filled") + F.col("shift")).over(in_file), F.lit(0))
+    return splits.withColumn("shift", shift).select(
+        *_SPLIT,
+        "shift",
+        (F.lit(dialect.preamble_lines) if dialect.preamble_lines else first_filled).alias("header_no"),
+        _next_of(deciding, in_file, "split").alias("beyond"),
+    )
+
+
+def _next_of(value: Column, group: WindowSpec, order: str) -> Column:
+    """The first value that is not null in a later row. Running backwards takes linear time."""
+    later = group.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(value, ignorenulls=True).over(later)
+
+
+def _count_records_both_ways(lines: DataFrame) -> DataFrame:
+    """Each line with its state ``if_outside`` and ``if_inside`` quotes at the split's start."""
+    line_no, split = F.col("line_no"), Window.partitionBy(_SPLIT)
+    deciding = F.when(F.col("closes").isNotNull(), F.struct("line_no", "closes"))
+    placed = lines.withColumn("line_no", F.col("place") + F.col("shift")).withColumn(
+        "ahead", F.coalesce(_next_of(deciding, split, "line_no"), "beyond")
     )
-    head_line = F.when(F.col("split") == 0, F.row_number().over(in_split) - 1)
-    placed = placed.withColumn("head_line", F.when(head_line <= dialect.preamble_lines, head_line))
-
-    separator = re.escape(dialect.separator)
-    field = rf'(?:{_QUOTED_TEXT}|(?!"))[^{separator}]*+'
-    closed = rf"\A{field}(?:{separator}{field})*+\z"
-    line = F.col("line")
-    has_quotes = F.col("head_line").isNull() & line.contains(QUOTE)
-    opens = has_quotes & ~line.rlike(closed)
-    stays_open = ~has_quotes | ~F.concat(F.lit(QUOTE), line).rlike(closed)
-    tracked = _track_quotes(placed, opens, stays_open, in_split)
+    in_reach = F.col("ahead.line_no") - line_no <= MAX_QUOTED_LINES
+    gets_closed = (line_no > F.col("header_no")) & (F.col("ahead.closes") & in_reach).eqNullSafe(True)
+    in_split = split.orderBy("line_no")
+    opens, stays_open = F.col("opens") & gets_closed, F.col("stays_open") & gets_closed
 
     def state(is_open: str, at_start: bool) -> Column:
         earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
@@ -141,8 +259,11 @@ def _count_records_both_ways(lines: DataFrame, dialect: Dialect) -> DataFrame:
             F.count_if(~F.col(is_open)).over(earlier).alias("ended_before"),
         )
 
-    return tracked.select(
-        *placed.columns,
+    return _track_quotes(placed, opens, stays_open, in_split).select(
+        *_SPLIT,
+        "header_no",
+        "line_no",
+        "line",
         state("open_if_outside", at_start=False).alias("if_outside"),
         state("open_if_inside", at_start=True).alias("if_inside"),
     )
@@ -150,13 +271,15 @@ def _count_records_both_ways(lines: DataFrame, dialect: Dialect) -> DataFrame:
 
 def _settle_splits(counted: DataFrame, dialect: Dialect) -> DataFrame:
     """For each split, whether it ``begins_inside`` quotes, and the ``records_before`` it."""
-    header = F.when(F.col("head_line") == dialect.preamble_lines, F.col("line"))
-    splits = counted.groupBy("file_name", "split").agg(
-        F.max_by("if_outside", "place").alias("if_outside"),
-        F.max_by("if_inside", "place").alias("if_inside"),
-        F.max(_field_count(header, dialect)).alias("header_fields"),
+    after_header = F.col("line_no") - F.col("header_no")
+    splits = counted.groupBy(_SPLIT).agg(
+        F.max_by("if_outside", "line_no").alias("if_outside"),
+        F.max_by("if_inside", "line_no").alias("if_inside"),
+        F.max(F.when(after_header == 0, _field_count(F.col("line"), dialect))).alias("fields"),
+        F.max(after_header).alias("reach"),
     )
-    in_file = Window.partitionBy("file_name").orderBy("split")
+    whole_file = Window.partitionBy("file_name")
+    in_file = whole_file.orderBy("split")
     splits = _track_quotes(splits, F.col("if_outside.is_open"), F.col("if_inside.is_open"), in_file)
     splits = splits.withColumn(
         "begins_inside", F.lag("open_if_outside", default=False).over(in_file)
@@ -164,11 +287,11 @@ def _settle_splits(counted: DataFrame, dialect: Dialect) -> DataFrame:
     last = F.when(F.col("begins_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
     ended = last["ended_before"] + (~last["is_open"]).cast("int")
     return splits.select(
-        "file_name",
-        "split",
+        *_SPLIT,
         "begins_inside",
         (F.sum(ended).over(in_file) - ended).alias("records_before"),
-        F.max("header_fields").over(in_file).alias("header_fields"),
+        F.coalesce(F.max("fields").over(whole_file), F.lit(1)).alias("header_fields"),
+        F.max("reach").over(whole_file).alias("last_record_no"),
     )
 
 
@@ -193,15 +316,3 @@ def _track_quotes(
             "open_if_inside": F.coalesce(last_set, F.lit(True)) != flipped,
         }
     )
-
-
-def _field_count(header: Column, dialect: Dialect) -> Column:
-    return count_of(header, dialect.separator) + 1
-
-
-def _without_line_ends(records: DataFrame) -> DataFrame:
-    """Drop the carriage returns of Windows line ends, and blank lines."""
-    record, record_no = F.col("record"), F.col("record_no")
-    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    filled = records.where((record_no == 0) | ~record.isin("", "\r"))
-    return filled.withColumns({"record_no": record_no.cast("bigint"), "record": bare})

@@ -29,22 +29,28 @@ def restore_export(
     write_csv(fields, folder, rows_per_file=rows_per_file)
 
 
-def restore_station_files(files: DataFrame, readings: DataFrame, folder: str) -> None:
+def restore_station_files(
+    files: DataFrame, readings: DataFrame, folder: str, prefix_ids: bool = True
+) -> None:
     """Add each of ``files`` to a raw weather folder, with its lines out of ``readings``.
 
-    A file is named ``<file_id>-<file_name>``, so that no two can collide.
+    With ``prefix_ids`` a file is named ``<file_id>-<file_name>``, so that no two can collide. A
+    name that Spark would take for a hidden file's gets that prefix in any case.
     """
-    location = Location(files.sparkSession, folder)
-    location.make_folder()
-    safe_name = F.regexp_replace("file_name", r"[/\\:\p{Cntrl}]", "_")
-    heads = files.select(
-        "file_id", F.concat_ws("-", "file_id", safe_name).alias("name"), _head().alias("text")
-    )
     line = F.to_csv(F.struct(*STATION_FIELDS), STATION_DIALECT.options)
-    lines = readings.join(files, "file_id", "semi").select("file_id", "line_no", line.alias("text"))
+    write_station_files(files, readings.withColumn("text", line), folder, prefix_ids)
+
+
+def write_station_files(files: DataFrame, lines: DataFrame, folder: str, prefix_ids: bool) -> None:
+    """Like ``restore_station_files``, for lines that are given as their ``text``."""
+    safe_name = F.regexp_replace("file_name", r"[/\\:\p{Cntrl}]", "_")
+    needs_prefix = F.lit(prefix_ids) | safe_name.rlike(r"\A([_.]|\z)")
+    name = F.concat_ws("-", F.when(needs_prefix, F.col("file_id")), safe_name)
+    heads = files.select("file_id", name.alias("name"), _head().alias("text"))
+    lines = lines.join(files, "file_id", "semi").select("file_id", "line_no", "text")
     texts = heads.unionByName(lines, allowMissingColumns=True)
     in_order = texts.repartition("file_id").sortWithinPartitions("file_id", "line_no")
-    _write_named_files(in_order.select("name", "text"), location, STATION_DIALECT.encoding)
+    write_named_files(in_order.select("name", "text"), folder, STATION_DIALECT.encoding)
 
 
 def _head() -> Column:
@@ -56,13 +62,15 @@ def _head() -> Column:
     return F.array_join(lines, "\n", "")
 
 
-def _write_named_files(texts: DataFrame, folder: Location, encoding: str) -> None:
+def write_named_files(texts: DataFrame, folder: str, encoding: str) -> None:
     """Write lines of ``text``; a row with a ``name`` starts the file of that name.
 
     Spark's writers choose their own file names, so the tasks write through Arrow instead, one
     batch at a time. A file gets its name only when it is complete, which makes retries safe.
     """
-    scheme, _, address = folder.url.partition(":")
+    location = Location(texts.sparkSession, folder)
+    location.make_folder()
+    scheme, _, address = location.url.partition(":")
     url = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{address}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

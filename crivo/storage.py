@@ -51,6 +51,11 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def subfolder_sizes(self) -> dict[str, int]:
+        """The bytes in each subfolder, by name."""
+        paths = (found.getPath() for found in self._fs.listStatus(self._path) if found.isDirectory())
+        return {path.getName(): self._fs.getContentSummary(path).getLength() for path in paths}
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -70,6 +75,12 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def change_endings(self, old: str, new: str) -> None:
+        """Rename the files of this folder that have one ending, so that they have another."""
+        for found in self._fs.globStatus((self / f"*{old}")._path):
+            name = found.getPath().getName()
+            (self / name).move_to(self / (name.removesuffix(old) + new))
+
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
         try:

@@ -83,6 +83,18 @@ class TestWeatherJob:
         assert clean_weather(spark, *paths) == JobCounts(3, 0, 1)
         assert csv_lines(trusted)[1].startswith("01/01/2024,2.0,20.0,")
 
+    def test_ragged_and_unclosed_lines_are_left_out(self, spark, tmp_path):
+        sound = station_line("2024-01-01", temperature="25,4", radiacao_kj_m2="1500")
+        damaged = sound.replace(";", ";;", 1), sound[: sound.index("5,4")], sound.replace("7:", '"7:')
+        write_station_file(tmp_path / "raw/a.csv", *damaged, sound)
+        paths = [str(tmp_path / name) for name in ("raw", "trusted", "problems")]
+        with pytest.raises(DataQualityError):
+            clean_weather(spark, *paths, strict=True)
+        assert clean_weather(spark, *paths) == JobCounts(4, 3, 1)
+        assert csv_lines(tmp_path / "trusted")[1].startswith("01/01/2024,0.0,25.4,25.4,25.4,")
+        problems = spark.read.parquet(paths[2]).select("record_no", "problem")
+        assert_same_rows(problems, [(1, "OTHER_WIDTH"), (2, "OTHER_WIDTH"), (3, "OPEN_QUOTE")])
+
     def test_a_folder_without_csv_files_fails(self, spark, tmp_path):
         write_station_file(tmp_path / "raw" / "a.csv.tmp", station_line("2024-01-01"))
         with pytest.raises(MissingInputError):
@@ -109,7 +121,17 @@ class TestExportJobs:
             "2,,,05/03/2020 00:00:00,YES,\n"
         ]
         quarantined = spark.read.parquet(str(tmp_path / "trusted_quarantine"))
-        assert rows(quarantined) == [(1, "b", "logo", "2020-03-05T00:00:00Z", "No", "1")]
+        ((*raw, why),) = rows(quarantined)
+        assert raw == [1, "b", "logo", "2020-03-05T00:00:00Z", "No", "1"]
+        assert (why["reason"], why["column"]) == ("standardize_timestamps", "ScheduledDay")
+
+    def test_an_unclosed_quote_costs_one_row_and_is_accounted_for(self, spark, tmp_path):
+        content = 'Cancel Date,Booking Date,Note\r\n,,"open\r\n,,"a\r\nb"\r\n,,c\r\n'
+        with pytest.raises(DataQualityError):
+            self.run(clean_cancellations, spark, tmp_path, content, strict=True)
+        assert self.run(clean_cancellations, spark, tmp_path, content) == JobCounts(3, 1, 2)
+        expected = ',CANCEL DATE,BOOKING DATE,NOTE\n1,,,"A\r\nB"\n2,,,C\n'
+        assert csv_parts(tmp_path / "trusted") == [expected]
 
     def test_cancellations_and_a_strict_run_that_changes_nothing(self, spark, tmp_path):
         expected = [

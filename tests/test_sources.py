@@ -3,18 +3,21 @@
 import csv
 import io
 import random
+from codecs import BOM_UTF8
+from dataclasses import replace
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crivo.errors import LayoutError, MissingInputError
-from crivo.sources import csv_files
+from crivo.functions.checks import FAULT
+from crivo.sources import csv_files, records
 from crivo.sources.folders import folder_fingerprint, list_csv_files
-from crivo.sources.layouts import STATION_DIALECT
-from crivo.sources.records import read_records, with_fields
+from crivo.sources.layouts import EXPORT_DIALECT, STATION_DIALECT
 from crivo.sources.restore import restore_station_files
 from tests.support.files import STATION_PREAMBLE, csv_lines, csv_parts, write_file
 from tests.support.tables import assert_same_rows, frame, rows
@@ -34,6 +37,12 @@ def awkward_csv(separator: str, count: int) -> tuple[str, list[list[str]]]:
     return text.getvalue(), list(csv.reader(io.StringIO(text.getvalue()), delimiter=separator))
 
 
+@pytest.fixture(params=[0, 10**6], ids=["in splits", "whole"])
+def any_plan(request, monkeypatch) -> None:
+    """Run a test with every file counting as large, and with every file counting as small."""
+    monkeypatch.setattr(records, "SMALL_FILE_BYTES", request.param)
+
+
 class TestFolders:
     def test_only_the_folders_own_csv_files_count(self, spark, tmp_path):
         folder = tmp_path / "03. Medições + 100%"
@@ -58,15 +67,17 @@ class TestFolders:
 
 
 class TestRecords:
-    @pytest.mark.parametrize("small_file_bytes", [0, 500, 10**6])
-    def test_small_and_split_files_give_the_same(self, split_spark, tmp_path, small_file_bytes):
+    @pytest.mark.parametrize("limit", [0, 500, 10**6])
+    def test_small_and_split_files_give_the_same(self, split_spark, tmp_path, monkeypatch, limit):
+        monkeypatch.setattr(records, "SMALL_FILE_BYTES", limit)
         body, fields = awkward_csv(";", 150)
         head = "\n".join([*STATION_PREAMBLE, "Nº;A;B"])
         write_file(tmp_path / "big.csv", f"{head}\n{body}", "latin-1")
-        write_file(tmp_path / "dos.csv", f"{head};\n1;ç\n\n3;;z".replace("\n", "\r\n"), "latin-1")
+        write_file(tmp_path / "dos.csv", f"{head};\n1;ç;\n\n3;;z".replace("\n", "\r\n"), "latin-1")
 
-        records = read_records(split_spark, str(tmp_path), STATION_DIALECT, None, small_file_bytes)
-        found = with_fields(records, ["n", "a", "b"], STATION_DIALECT).drop("record")
+        dialect = replace(STATION_DIALECT, width=3)
+        cut = records.read_records(split_spark, str(tmp_path), dialect)
+        found = records.with_fields(cut, ["n", "a", "b"], dialect).drop("record", "fault")
         big = enumerate([["Nº", "A", "B"], *fields])
         assert_same_rows(
             found,
@@ -78,28 +89,53 @@ class TestRecords:
             ],
         )
 
+    @pytest.mark.parametrize("dialect", [EXPORT_DIALECT, replace(EXPORT_DIALECT, preamble_lines=2)])
+    def test_both_plans_cut_any_bytes_alike(self, split_spark, tmp_path, monkeypatch, dialect):
+        draw, pieces = random.Random(4), [b'"', b'"', b",", b",", b"\n", b"\n", b"\r\n", b"\r", b"a"]
+        for number, size in enumerate([1, 2, 3, 5, 8, 3000, 3000]):
+            content = b"".join(draw.choices([*pieces * 5, b"\xc9", "é".encode()], k=size))
+            (tmp_path / f"{number}.csv").write_bytes(BOM_UTF8 * (number % 2) + content)
+        monkeypatch.setattr(records, "MAX_QUOTED_LINES", 2)
+
+        def cut(small_file_bytes: int) -> list[tuple]:
+            monkeypatch.setattr(records, "SMALL_FILE_BYTES", small_file_bytes)
+            return rows(records.read_records(split_spark, str(tmp_path), dialect, preamble=True))
+
+        whole = cut(10**6)
+        assert {row[-1] for row in whole} == {None, "OPEN_QUOTE", "BAD_BYTE", "OTHER_WIDTH"}
+        assert_same_rows(cut(0), whole)
+
+    def test_a_broken_record_spoils_no_other(self, split_spark, tmp_path, monkeypatch, any_plan):
+        monkeypatch.setattr(records, "MAX_QUOTED_LINES", 3)
+        lines = [b"", b'n,"text"', b'1,"open', b'2,"x\r\ny"', b"3,JOS\xc9", b"4", b"5,a,b", b'6,"far']
+        lines += [b"7,a", b"8,b", b"9,c", b'10,12"', b'11,"cut off', "12,JOSÉ".encode()]
+        (tmp_path / "a.csv").write_bytes(b"\r\n".join(lines))
+        found = csv_files.read_csv_text(split_spark, str(tmp_path), numbered=True, keep_broken=True)
+        assert [row[0] for row in rows(found.select(F.coalesce(f"{FAULT}.reason", "text")))] == [
+            *["OPEN_QUOTE", "x\r\ny", "BAD_BYTE", "OTHER_WIDTH", "OTHER_WIDTH", "OPEN_QUOTE"],
+            *["a", "b", "c", '12"', "OPEN_QUOTE", "JOSÉ"],
+        ]
+
 
 class TestReadingCsv:
-    @pytest.mark.parametrize("unsplit_file_bytes", [100, 10**6])
-    def test_rows_are_numbered_in_file_order(self, split_spark, tmp_path, unsplit_file_bytes):
+    def test_rows_are_numbered_in_file_order(self, split_spark, tmp_path, any_plan):
         body, fields = awkward_csv(",", 150)
         write_file(tmp_path / "part-9.csv", "\ufeffn,a.b,c d\n" + body)
         write_file(tmp_path / "part-10.csv", "n,a.b,c d\r\nlast,,\r\n")
-        found = csv_files.read_csv_text(
-            split_spark, str(tmp_path), numbered=True, unsplit_file_bytes=unsplit_file_bytes
-        )
+        found = csv_files.read_csv_text(split_spark, str(tmp_path), numbered=True)
         assert found.columns == ["ROW_INDEX", "n", "a.b", "c d"]
         expected = enumerate([*fields, ["last", "", ""]])
         assert rows(found) == [(no, *(value or None for value in row)) for no, row in expected]
 
-    @pytest.mark.parametrize("unsplit_file_bytes", [0, 10**6])
-    @pytest.mark.parametrize("other, error", [("y,x\n2,1", "header"), ("x,y\n1,2,3", "MALFORMED")])
-    def test_misfits_stop_the_job(self, spark, tmp_path, unsplit_file_bytes, other, error):
+    @pytest.mark.parametrize(
+        "other, error",
+        [("y,x\n2,1", "header"), ("X,Y", "header"), ("x,y,z", "header"), ("x,y\n1,2,3", "MALFORMED")],
+    )
+    def test_misfits_stop_the_job(self, spark, tmp_path, any_plan, other, error):
         write_file(tmp_path / "a.csv", "x,y\n1,2\n")
         write_file(tmp_path / "b.csv", other)
         with pytest.raises(Exception, match=error):
-            read = csv_files.read_csv_text
-            read(spark, str(tmp_path), unsplit_file_bytes=unsplit_file_bytes).collect()
+            csv_files.read_csv_text(spark, str(tmp_path)).collect()
 
     def test_a_schema_is_checked_and_applied(self, spark, tmp_path):
         write_file(tmp_path / "a.csv", "n,day,at,text\nNA,02/05/2024,10/03/2024 02:30:00,NA\n")
@@ -112,17 +148,17 @@ class TestReadingCsv:
             csv_files.read_csv(spark, path, f"n int, day int, {rest}").collect()
 
     def test_types_follow_from_all_values_of_all_files(self, spark, tmp_path):
-        header = "flag,count,price,code,serial,at,none\n"
-        write_file(tmp_path / "a.csv", f"{header}TRUE,N/A,2,007,{10**20},2024-01-01,\n")
-        write_file(tmp_path / "b.csv", f"{header}null,-3,1.5E3, x,1,nan,NA\n")
+        header = "flag,count,price,code,serial,at,word,limit,none\n"
+        write_file(tmp_path / "a.csv", f"{header}TRUE,N/A,2,007,{10**20},2024-01-01,true,inf,\n")
+        write_file(tmp_path / "b.csv", f"{header}null,-3,1.5E3, x,1,nan,False,1,NA\n")
         found = csv_files.read_csv_inferred(spark, str(tmp_path))
         kinds = [kind for _, kind in found.dtypes]
-        assert kinds == ["boolean", "bigint", "double"] + ["string"] * 4
+        assert kinds == ["boolean", "bigint", "double"] + ["string"] * 5 + ["double"]
         assert_same_rows(
             found,
             [
-                (True, None, 2.0, "007", str(10**20), "2024-01-01", None),
-                (None, -3, 1500.0, " x", "1", None, None),
+                (True, None, 2.0, "007", str(10**20), "2024-01-01", "true", "inf", None),
+                (None, -3, 1500.0, " x", "1", None, "False", "1", None),
             ],
         )
 
@@ -131,13 +167,28 @@ class TestWritingCsv:
     def test_values_are_written_verbatim_behind_a_byte_order_mark(self, spark, tmp_path):
         schema = "a string, b string, c double, d string, e boolean, f date"
         table = frame(spark, schema, [(" á ", None, 92.0, 'q"x', True, date(2024, 5, 2))])
-        csv_files.write_csv(table, str(tmp_path / "out.csv"), byte_order_mark=True)
+        csv_files.write_csv(table, str(tmp_path / "out.csv"), byte_order_mark=True, single_file=True)
         expected = 'a,b,c,d,e,f\n á ,,92.0,"q""x",TRUE,02/05/2024\n'
         assert (tmp_path / "out.csv").read_bytes() == expected.encode("utf-8-sig")
 
+    @pytest.mark.parametrize("count, parts", [(0, [""]), (3, ["0,x\n1,x\n", "2,x\n"])])
+    def test_the_mark_stays_ahead_of_a_quoted_header(self, spark, tmp_path, count, parts):
+        table = spark.range(0, count, numPartitions=1).select("id", F.lit("x")).toDF("a,b", "c")
+        csv_files.write_csv(table, str(tmp_path / "out"), byte_order_mark=True, rows_per_file=2)
+        assert csv_parts(tmp_path / "out") == ['\ufeff"a,b",c\n' + part for part in parts]
+
+    def test_doubles_get_their_shortest_digits_without_an_exponent(self, spark, tmp_path):
+        draw = random.Random(2)
+        values = [92.0, 0.5, 0.0, 12345678.9, -1e-5, 2e23, 2.82879384806159e17, 1e7, 0.1 + 0.2]
+        values += [round(draw.random(), draw.randrange(1, 14)) * 10.0**n for n in range(-12, 13)]
+        table = frame(spark, "x double", [(value,) for value in values]).coalesce(1)
+        csv_files.write_csv(table, str(tmp_path / "out"))
+        expected = [np.format_float_positional(value, trim="0") for value in values]
+        assert csv_lines(tmp_path / "out")[1:] == expected
+
     def test_an_index_comes_first_and_has_no_header(self, spark, tmp_path):
         table = frame(spark, "A string, place int", [("a", 0), ("b", 1)])
-        csv_files.write_csv(table, str(tmp_path / "out.csv"), index="place")
+        csv_files.write_csv(table, str(tmp_path / "out.csv"), index="place", single_file=True)
         assert (tmp_path / "out.csv").read_text() == ",A\n0,a\n1,b\n"
 
     def test_parts_hold_the_rows_in_order(self, split_spark, tmp_path):

@@ -8,9 +8,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from crivo.errors import LayoutError, MissingInputError, SetupError
+from crivo.errors import DataQualityError, LayoutError, MissingInputError, SetupError
+from crivo.functions.checks import FAULT
 from crivo.operators import cleaning, columns, ordering, rollup, tables
 from crivo.operators.cleaning import Step
+from crivo.plans.csv_job import clean_and_publish
+from tests.support.files import csv_lines
 from tests.support.tables import assert_same_rows, frame, rows
 
 
@@ -97,7 +100,28 @@ class TestCleaning:
             rows(cleaning.apply_steps(table, steps))
         clean, rejected = cleaning.sift(table, steps)
         assert rows(clean) == [("02/05/2018",), (None,)]
-        assert rows(rejected) == [("13/45/2018",)]
+        assert rows(rejected.drop(FAULT)) == [("13/45/2018",)]
+
+    def test_each_rule_is_judged_at_its_place_in_the_chain(self, spark, tmp_path):
+        records = [(" 5/2/2018 ", "1,5", "?"), ("logo", "muito", "1"), ("5/2/2018", " muito", "1")]
+        table = frame(spark, "day string, size string, other string", records)
+        steps = [
+            Step("trim_spaces"),
+            Step("rename_columns", options={"mapping": {"day": "due"}}),
+            Step("standardize_dates", ["due"]),
+            Step("rename_positional", options={"names": ["A", "B", "C"]}),
+            Step("parse_decimals", ["B"]),
+            Step("parse_decimals", ["C"], {"strict": False}),
+        ]
+        with pytest.raises(DataQualityError):
+            clean_and_publish(table.where("day != 'logo'"), steps, str(tmp_path / "out"), strict=True)
+        clean_and_publish(table, steps, str(tmp_path / "out"))
+        assert csv_lines(tmp_path / "out") == ["A,B,C", "02/05/2018,1.5,"]
+        rejected = spark.read.parquet(str(tmp_path / "out_quarantine"))
+        assert_same_rows(
+            rejected.select("day", "size", f"{FAULT}.reason", f"{FAULT}.column"),
+            [("logo", "muito", "standardize_dates", "due"), ("5/2/2018", " muito", "parse_decimals", "B")],
+        )
 
 
 class TestRollUp:
