@@ -7,6 +7,7 @@ from crivo.functions.codes import SEX_CODES, standard_code, yes_no_to_binary
 from crivo.functions.dates import iso_timestamp
 from crivo.functions.text import name_key
 from crivo.operators.columns import with_required_column
+from crivo.scratch import Workspace
 from crivo.sources.incremental import IncrementalTable, by_id_range
 from crivo.sources.stored import write_table
 
@@ -57,21 +58,23 @@ def merge_export(exported: DataFrame, path: str) -> None:
     """Merge exported rows into the current appointments stored at ``path``.
 
     Exports may come in any order and overlap; a ``row_no`` counts once. Rows without two
-    readable timestamps go to the table's ``quarantine`` folder.
+    readable timestamps go to the table's ``quarantine`` folder. Receipts are kept by range of
+    ``row_no``, so a load is checked only against those in its own ranges.
     """
-    table = IncrementalTable(exported.sparkSession, path)
-    new_rows = table.not_yet_loaded(exported, "row_no")
+    table = _stored(exported.sparkSession, path)
     scheduled, due = (iso_timestamp(F.col(name)) for name in ("scheduled_day", "appointment_day"))
-    rejected = new_rows.where(scheduled.isNull() | due.isNull())
-    write_table(rejected, f"{path}/quarantine/load={table.next_load_id()}")
-    table.merge(
-        typed_versions(new_rows),
-        by_id_range("appointment_id"),
-        latest_versions,
-        receipts=new_rows.select("row_no"),
-    )
+    with Workspace() as work:
+        new = work.stage(table.not_yet_loaded(exported, "row_no"))
+        rejected = new.where(scheduled.isNull() | due.isNull())
+        write_table(rejected, f"{path}/quarantine/load={table.next_load_id()}")
+        receipts = new.select("row_no")
+        table.merge(typed_versions(new), by_id_range("appointment_id"), receipts=receipts)
 
 
 def read_current_appointments(spark: SparkSession, path: str) -> DataFrame:
     """The stored appointments after the last finished load."""
-    return IncrementalTable(spark, path).read()
+    return _stored(spark, path).read()
+
+
+def _stored(spark: SparkSession, path: str) -> IncrementalTable:
+    return IncrementalTable(spark, path, latest_versions, receipts_by=by_id_range("row_no"))

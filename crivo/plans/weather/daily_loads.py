@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crivo.operators.rollup import COUNT, Measure, finish_subtotals, merge_subtotals, subtotals
-from crivo.plans.weather.daily_job import read_station_lines
+from crivo.operators.rollup import COUNT, Measure, finish_subtotals, merge_subtotals
+from crivo.plans.weather import daily_job
 from crivo.plans.weather.days import COUNTED_DAY_MEASURES, round_and_label
-from crivo.plans.weather.readings import MAIN_MEASURES, PUBLISHED_SENTINEL, dated_readings
-from crivo.scratch import stage
+from crivo.plans.weather.readings import PUBLISHED_SENTINEL
+from crivo.scratch import Workspace
 from crivo.sources.folders import list_csv_files
 from crivo.sources.incremental import IncrementalTable, by_period
+from crivo.sources.layouts import STATION_DIALECT
+from crivo.sources.records import read_records
 
 FILES_PER_LOAD = 50_000
 
@@ -17,23 +19,35 @@ _STORED_MEASURES = (*COUNTED_DAY_MEASURES, Measure("file_count", COUNT))
 
 
 def load_new_files(
-    spark: SparkSession, raw: str, path: str, files_per_load: int = FILES_PER_LOAD
+    spark: SparkSession,
+    raw: str,
+    path: str,
+    strict: bool = False,
+    files_per_load: int = FILES_PER_LOAD,
 ) -> int:
     """Add the station files that are new in ``raw`` to the days stored at ``path``.
 
     The table keeps exact subtotals, so a late file revises its days without any older file
     being read again. A file is known by its name and counts once. A backlog is worked off in
     several loads, each of which happens whole or not at all. Returns the number of new files.
+
+    Each load reports its problems as the daily job does, under the table's ``quarantine`` folder.
+    A ``strict`` load that stops on them adds nothing, and its files stay new.
     """
-    table = IncrementalTable(spark, path)
+    table = IncrementalTable(spark, path, _merge_days)
     delivered = list_csv_files(spark, raw).select("file_name")
     loaded = 0
     while True:
-        new_files = stage(table.not_yet_loaded(delivered, "file_name").limit(files_per_load))
-        names = [name for (name,) in new_files.collect()]
-        if names or table.next_load_id() == 0:
-            changes = stage(_day_subtotals(read_station_lines(spark, raw, only=names)))
-            table.merge(changes, by_period("DATA", "year"), _merge_days, receipts=new_files)
+        with Workspace() as work:
+            new_files = work.stage(table.not_yet_loaded(delivered, "file_name").limit(files_per_load))
+            names, load_id = [name for (name,) in new_files.collect()], table.next_load_id()
+            if names or load_id == 0:
+                records = read_records(spark, raw, STATION_DIALECT, only=names)
+                digest = daily_job.digest_records(records, PUBLISHED_SENTINEL, ["file_name"])
+                digest, quarantine = work.stage(digest), f"{path}/quarantine/load={load_id}"
+                usual_header = daily_job.commonest_header(digest)
+                daily_job.report_problems(digest, usual_header, quarantine, strict)
+                table.merge(_per_file(digest), by_period("DATA", "year"), receipts=new_files)
         loaded += len(names)
         if len(names) < files_per_load:
             return loaded
@@ -41,14 +55,15 @@ def load_new_files(
 
 def read_loaded_days(spark: SparkSession, path: str) -> DataFrame:
     """The labelled days of all files loaded so far, with ``line_count`` and ``file_count``."""
-    return round_and_label(finish_subtotals(IncrementalTable(spark, path).read(), _STORED_MEASURES))
+    stored = IncrementalTable(spark, path, _merge_days).read()
+    return round_and_label(finish_subtotals(stored, _STORED_MEASURES))
 
 
 def _merge_days(parts: DataFrame) -> DataFrame:
     return merge_subtotals(parts, ["DATA"], _STORED_MEASURES)
 
 
-def _day_subtotals(lines: DataFrame) -> DataFrame:
-    readings = dated_readings(lines, MAIN_MEASURES, PUBLISHED_SENTINEL)
-    per_file = subtotals(readings, ["file_name", "DATA"], COUNTED_DAY_MEASURES)
-    return _merge_days(per_file.withColumn("file_count", F.lit(1)))
+def _per_file(digest: DataFrame) -> DataFrame:
+    dated = daily_job.dated_subtotals(digest)
+    per_file = merge_subtotals(dated, ["file_name", "DATA"], COUNTED_DAY_MEASURES)
+    return per_file.withColumn("file_count", F.lit(1))

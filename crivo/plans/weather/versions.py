@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crivo.operators.tables import findings
 from crivo.plans.weather.readings import timed_readings, with_typed_measures
-from crivo.scratch import stage
+from crivo.scratch import Workspace, stage
 from crivo.sources.incremental import IncrementalTable, Period, by_period
 from crivo.sources.layouts import STATION_MEASURES
 
@@ -35,22 +35,19 @@ def current_readings(
 def merge_deliveries(delivered: DataFrame, path: str, period: Period = "month") -> None:
     """Merge whole files, as lines ``with_arrival``, into the current readings stored at ``path``.
 
-    Files may come in any order. One that was merged before is skipped. The table is divided by
-    ``period``, and only those in which the files have readings are rewritten.
+    Files may come in any order. One that was merged before is skipped. The lines are scanned once,
+    and no stored reading is read or rewritten but by compaction. The table is divided by ``period``.
     """
-    table = IncrementalTable(delivered.sparkSession, path)
-    new_lines = table.not_yet_loaded(delivered, "file_id")
-    table.merge(
-        _versions(new_lines, STATION_MEASURES),
-        by_period("observed_at", period),
-        _latest_versions,
-        receipts=new_lines.select("file_id").distinct(),
-    )
+    table = IncrementalTable(delivered.sparkSession, path, _latest_versions)
+    with Workspace() as work:
+        new = work.stage(_versions(table.not_yet_loaded(delivered, "file_id"), STATION_MEASURES))
+        receipts = new.select("file_id").distinct()
+        table.merge(new, by_period("observed_at", period), receipts=receipts)
 
 
 def read_current_readings(spark: SparkSession, path: str) -> DataFrame:
     """The stored winners, each with the number of its ``versions``."""
-    return IncrementalTable(spark, path).read().drop("received_at")
+    return IncrementalTable(spark, path, _latest_versions).read().drop("received_at")
 
 
 def redelivery_changes(delivered: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 """Parquet tables that are kept current load by load."""
 
-from collections.abc import Callable, Collection
+import time
+import uuid
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crivo.errors import MissingInputError, SetupError
-from crivo.sources.stored import replace_partitions, write_table
-from crivo.storage import Journal
+from crivo.storage import Journal, Location
 
 Period = Literal["year", "month", "week", "day"]
 PERIODS: tuple[Period, ...] = ("year", "month", "week", "day")
 
+MAX_SEGMENTS = 12
+
+Reduction = Callable[[DataFrame], DataFrame]
+Segments = dict[str, dict[str, int]]
+"""For each partition, the folders of its segments with their bytes, oldest first."""
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -29,7 +37,7 @@ class Partitioning:
 
 
 def by_period(name: str, period: Period) -> Partitioning:
-    """By the period of a date or timestamp. With shorter ones, a load rewrites less."""
+    """By the period of a date or timestamp. With shorter ones, a lookup reads less."""
     if period not in PERIODS:
         raise SetupError(f"unknown period {period!r}; there are {PERIODS}")
     start = F.to_date(name) if period == "day" else F.trunc(F.to_date(name), period)
@@ -51,54 +59,84 @@ def by_id_range(name: str, first_range: int = 100_000, growth: float = 0.01) ->
     return Partitioning(f"ranges of {name} from {first_range} growing by {growth}", number)
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 @dataclass(frozen=True)
 class _Commit:
-    """The state of a table after a load, with the live slot of each partition."""
+    """The state of a table after a load, and the folders that the load made superfluous."""
 
     load_id: int = -1
     partitioning: str | None = None
-    slots: dict[str, int] = field(default_factory=dict)
-    receipt_books: int = 0
     schema: dict[str, Any] | None = None
+    rows: Segments = field(default_factory=dict)
+    receipts: Segments = field(default_factory=dict)
+    retired: list[str] = field(default_factory=list)
+    committed_at: float = field(default_factory=time.time)
 
 
 class IncrementalTable:
     """A Parquet table into which loads are merged, each exactly once, by one writer at a time.
 
-    A load reads and rewrites only the partitions that it touches. Each partition has two
-    folders, its slots 0 and 1. A load writes to the idle ones, and then makes them live with one
-    journal entry. So a load that stops half-way has changed nothing.
+    A load writes only its own rows, as one new segment for each partition that they fall into, and
+    makes them live with one journal entry. So a load that stops half-way has changed nothing.
+    Readers ``combine`` the segments of a partition to one row per key; by default, equal rows are
+    kept once. When a partition has over ``MAX_SEGMENTS``, its newest are compacted into one.
+
+    No file is ever changed or removed, so a reader is safe from any number of later loads.
+    ``retired_folders`` lists what a retention job may remove.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Reduction = _distinct,
+        receipts_by: Partitioning | None = None,
+    ) -> None:
         self._spark = spark
         self._path = path
+        self._combine = combine
+        self._receipts_by = receipts_by
         self._journal = Journal(spark, f"{path}/journal")
 
     def next_load_id(self) -> int:
         return self._last_commit().load_id + 1
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows after the last finished load, of all partitions or of some."""
+    def read(
+        self, partitions: Collection[int] | None = None, narrow: Reduction = lambda rows: rows
+    ) -> DataFrame:
+        """The rows after the last finished load, of all partitions or of some.
+
+        ``narrow`` picks the wanted keys before segments are combined, so others are not shuffled.
+        """
         commit = self._last_commit()
         if commit.schema is None:
             raise MissingInputError(f"nothing has been loaded into {self._path}")
-        return self._rows(commit, partitions)
+        schema, chosen = StructType.fromJson(commit.schema), _choose(commit.rows, partitions)
+        settled, layered = (
+            narrow(self._scan([found for found in chosen if (len(found) > 1) == many], schema))
+            for many in (False, True)
+        )
+        return settled.unionByName(self._combine(layered))
 
     def not_yet_loaded(self, offered: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` is not among the receipts of any finished load."""
-        books = self._last_commit().receipt_books
-        if books == 0:
+        """The rows whose ``key`` is not among the receipts of any finished load.
+
+        With ``receipts_by``, only the receipts in the partitions of the offered keys are read.
+        """
+        receipts = self._last_commit().receipts
+        if not receipts:
             return offered
-        schema = StructType([offered.schema[key]]).add("book", "long")
-        receipts = self._spark.read.schema(schema).parquet(f"{self._path}/receipts")
-        return offered.join(receipts.where(F.col("book") < books), key, "anti")
+        needed = self._receipts_by.numbers_in(offered) if self._receipts_by else None
+        loaded = self._scan(_choose(receipts, needed), StructType([offered.schema[key]]))
+        return offered.join(loaded, key, "anti")
 
     def merge(
         self,
         changes: DataFrame,
         partitioning: Partitioning,
-        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
         *,
         load_id: int | None = None,
         receipts: DataFrame | None = None,
@@ -106,10 +144,8 @@ class IncrementalTable:
         """Merge a load.
 
         Args:
-            changes: the new rows. They are evaluated twice and must be the same both times.
+            changes: the new rows, which are evaluated once.
             partitioning: the same for all loads. Rows to be combined must share a partition.
-            combine: reduces stored and new rows, stacked, to one row per key. By default, equal
-                rows are kept once.
             load_id: a rising number, such as that of a stream's batch. A load whose number has
                 been reached is skipped. The default is the next number.
             receipts: the keys of the input behind this load, for ``not_yet_loaded``.
@@ -121,28 +157,72 @@ class IncrementalTable:
         if load_id <= last.load_id:
             return
 
-        touched = partitioning.numbers_in(changes)
-        merged = combine(self._rows(last, touched).unionByName(changes) if last.schema else changes)
-        idle = {str(number): 1 - last.slots.get(str(number), 1) for number in touched}
-        if touched:
-            in_slot_one = partitioning.number.isin([n for n in touched if idle[str(n)]])
-            part = F.concat_ws("_", partitioning.number, in_slot_one.cast("int"))
-            replace_partitions(merged.withColumn("part", part), f"{self._path}/rows", "part")
-        books = last.receipt_books
+        reduced = self._combine(changes)
+        rows, retired = self._append(last.rows, reduced, partitioning.number, self._combine)
+        books, spent = last.receipts, []
         if receipts is not None:
-            write_table(receipts, f"{self._path}/receipts/book={books}")
-            books += 1
-
-        slots, schema = last.slots | idle, merged.schema.jsonValue()
-        self._journal.append(asdict(_Commit(load_id, partitioning.name, slots, books, schema)))
+            number = self._receipts_by.number if self._receipts_by else F.lit(0)
+            books, spent = self._append(books, receipts, number, _distinct)
+        schema = reduced.schema.jsonValue()
+        commit = _Commit(load_id, partitioning.name, schema, rows, books, retired + spent)
+        self._journal.append(asdict(commit))
+
+    def retired_folders(self, unused_for: timedelta) -> DataFrame:
+        """Each ``folder`` that no reader needs if it started less than ``unused_for`` ago."""
+        reader = self._spark.read.schema("retired array<string>, committed_at double")
+        commits = reader.json(f"{self._path}/journal", multiLine=True)
+        old = commits.where(F.col("committed_at") <= time.time() - unused_for.total_seconds())
+        folders = old.select(F.explode("retired").alias("folder"))
+        return folders.select(F.concat(F.lit(f"{self._path}/"), "folder").alias("folder"))
+
+    def _append(
+        self, stored: Segments, rows: DataFrame, number: Column, combine: Reduction
+    ) -> tuple[Segments, list[str]]:
+        """The segments with the rows added and crowded partitions compacted, and those retired."""
+        grown = _joined(stored, self._write(rows, number))
+        crowded = [_newest_tier(found) for found in grown.values() if len(found) > MAX_SEGMENTS]
+        if not crowded:
+            return grown, []
+        compacted = self._write(combine(self._scan(crowded, rows.schema)), number)
+        retired = {folder for found in crowded for folder in found}
+        return _joined(grown, compacted, without=retired), sorted(retired)
+
+    def _write(self, rows: DataFrame, number: Column) -> Segments:
+        folder = f"segments/{uuid.uuid4().hex}"
+        divided = rows.withColumn("part", number).hint("rebalance", "part")
+        divided.write.parquet(f"{self._path}/{folder}", partitionBy="part")
+        sizes = Location(self._spark, f"{self._path}/{folder}").subfolder_sizes()
+        return {name.removeprefix("part="): {f"{folder}/{name}": size} for name, size in sizes.items()}
+
+    def _scan(self, partitions: Iterable[dict[str, int]], schema: StructType) -> DataFrame:
+        folders = [f"{self._path}/{folder}" for found in partitions for folder in found]
+        return self._spark.read.schema(schema).parquet(*folders)
 
     def _last_commit(self) -> _Commit:
         return _Commit(**(self._journal.last() or {}))
 
-    def _rows(self, commit: _Commit, partitions: Collection[int] | None) -> DataFrame:
-        folders = [
-            f"{self._path}/rows/part={number}_{slot}"
-            for number, slot in commit.slots.items()
-            if partitions is None or int(number) in partitions
-        ]
-        return self._spark.read.schema(StructType.fromJson(commit.schema)).parquet(*folders)
+
+def _choose(segments: Segments, partitions: Collection[int] | None) -> list[dict[str, int]]:
+    wanted = segments.keys() if partitions is None else set(map(str, partitions))
+    return [found for number, found in segments.items() if number in wanted]
+
+
+def _joined(older: Segments, newer: Segments, without: Collection[str] = ()) -> Segments:
+    return {
+        number: {
+            folder: size
+            for folder, size in (older.get(number, {}) | newer.get(number, {})).items()
+            if folder not in without
+        }
+        for number in older | newer
+    }
+
+
+def _newest_tier(segments: dict[str, int]) -> dict[str, int]:
+    """The newest segments, back to one that outweighs them, so small loads spare a large one."""
+    tier: dict[str, int] = {}
+    for folder, size in reversed(segments.items()):
+        if len(tier) >= 2 and size > 2 * sum(tier.values()):
+            break
+        tier[folder] = size
+    return tier

@@ -1,8 +1,8 @@
 """Jobs that follow a stream of raw rows.
 
 Rows can be months late and none may be dropped, so no watermark would ever free a streaming
-aggregate's state. The state therefore lives in partitioned tables, of which a batch touches
-only a few partitions. Each job keeps its checkpoint in its own folder, and can be stopped and
+aggregate's state. The state therefore lives in partitioned tables, to which a batch appends
+only its own rows. Each job keeps its checkpoint in its own folder, and can be stopped and
 started again with no row lost or counted twice.
 
 With ``every``, such as ``"1 minute"``, a job keeps running. Without it, the job works off what

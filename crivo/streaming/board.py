@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crivo.functions.dates import HOUR, to_epoch_seconds
 from crivo.plans.weather.readings import TEMPERATURE, timed_readings
-from crivo.scratch import held
 from crivo.sources.incremental import IncrementalTable, by_hash
 from crivo.streaming.running import for_each_batch
 
@@ -16,11 +15,10 @@ PARTITIONS = 8
 
 def start_board(lines: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Update the board stored at ``path`` after each batch. A late line replaces no newer one."""
-    table = IncrementalTable(lines.sparkSession, path)
+    table = IncrementalTable(lines.sparkSession, path, _latest)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with held(_latest(batch)) as changes:
-            table.merge(changes, by_hash("station", PARTITIONS), _latest, load_id=batch_id)
+        table.merge(batch, by_hash("station", PARTITIONS), load_id=batch_id)
 
     measured = timed_readings(lines, [TEMPERATURE]).where(F.col("TEMP_AR_C").isNotNull())
     entries = measured.select(
@@ -33,7 +31,7 @@ def start_board(lines: DataFrame, path: str, every: str | None = None) -> Stream
 
 def read_board(spark: SparkSession, path: str, silent_after_hours: int = 24) -> DataFrame:
     """The board. A station is ``silent`` if it lags that far behind the latest of all."""
-    board = IncrementalTable(spark, path).read()
+    board = IncrementalTable(spark, path, _latest).read()
     last_at = F.col("latest.observed_at")
     newest = board.select(F.max(to_epoch_seconds(last_at))).scalar()
     return board.select(

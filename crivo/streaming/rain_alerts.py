@@ -28,21 +28,21 @@ def start_rain_alerts(
     """Keep at ``path`` the windows in which a station got ``alert_mm`` of rain or more.
 
     The distinct rainy readings are stored too, so a line sent again counts once, however much
-    later it comes. After each batch, the windows that it touched are summed anew.
+    later it comes. After each batch, the windows that it touched are summed anew, from the stored
+    readings of the same stations on the days that those windows cover.
     """
     by_time = by_period("observed_at", period)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         readings = IncrementalTable(batch.sparkSession, f"{path}/readings")
-        alerts = IncrementalTable(batch.sparkSession, f"{path}/alerts")
+        alerts = IncrementalTable(batch.sparkSession, f"{path}/alerts", _newest)
         with held(batch) as new:
             readings.merge(new, by_time, load_id=batch_id)
-            touched = _in_windows(new).select(*_WINDOW_KEY)
-            ends = touched.select(F.explode(F.array(*_WINDOW_KEY[1:])).alias("observed_at"))
-            around = _in_windows(readings.read(by_time.numbers_in(ends)))
-            inside = around.join(touched.distinct(), _WINDOW_KEY, "semi")
-            with held(_alerts_among(inside, alert_mm)) as raised:
-                alerts.merge(raised, by_period("window_start", period), _newest, load_id=batch_id)
+            touched = _in_windows(new).select(*_WINDOW_KEY).distinct()
+            ends = touched.select("station", F.explode(F.array(*_WINDOW_KEY[1:])).alias("observed_at"))
+            around = readings.read(by_time.numbers_in(ends), lambda rows: _on_days_of(ends, rows))
+            raised = _alerts_among(_in_windows(around).join(touched, _WINDOW_KEY, "semi"), alert_mm)
+            alerts.merge(raised, by_period("window_start", period), load_id=batch_id)
 
     rainy = timed_readings(lines, [RAIN]).where(F.col("PRECIPITACAO_MM") > 0)
     return for_each_batch(
@@ -52,7 +52,13 @@ def start_rain_alerts(
 
 def read_rain_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The alerts that stand after the last batch."""
-    return IncrementalTable(spark, f"{path}/alerts").read()
+    return IncrementalTable(spark, f"{path}/alerts", _newest).read()
+
+
+def _on_days_of(moments: DataFrame, readings: DataFrame) -> DataFrame:
+    day = F.to_date("observed_at").alias("day")
+    days = moments.select("station", day).distinct()
+    return readings.select("*", day).join(days, ["station", "day"], "semi").drop("day")
 
 
 def _in_windows(readings: DataFrame) -> DataFrame:

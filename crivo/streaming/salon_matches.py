@@ -27,12 +27,15 @@ def start_matching(
     by_date = by_period("booking_date", period)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        entries = IncrementalTable(batch.sparkSession, f"{path}/entries")
+        entries = IncrementalTable(batch.sparkSession, f"{path}/entries", _first_arrivals)
         identified = batch.dropna(subset=list(BOOKING_KEY)).where(F.col("code") != WALK_IN)
         with held(identified.withColumn("came_in", F.lit(batch_id).cast("bigint"))) as new:
-            entries.merge(new, by_date, _first_arrivals, load_id=batch_id)
-            touched = entries.read(by_date.numbers_in(new))
-        write_table(_completed_by(touched, batch_id), f"{path}/matches/batch={batch_id}")
+            entries.merge(new, by_date, load_id=batch_id)
+            bookings = new.select(*BOOKING_KEY).distinct()
+            touched = entries.read(
+                by_date.numbers_in(new), lambda rows: rows.join(bookings, list(BOOKING_KEY), "semi")
+            )
+            write_table(_completed_by(touched, batch_id), f"{path}/matches/batch={batch_id}")
 
     notice = F.datediff("booking_date", "cancel_date").alias("notice_days")
     cancelled = typed_cancellations(cancellations).select(*BOOKING_KEY, "row_no", notice)

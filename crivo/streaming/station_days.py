@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from crivo.operators.rollup import finish_subtotals, merge_subtotals, subtotals
 from crivo.plans.weather.days import COUNTED_DAY_MEASURES, round_and_label
 from crivo.plans.weather.readings import MAIN_MEASURES, dated_readings
-from crivo.scratch import held
 from crivo.sources.incremental import IncrementalTable, Period, by_period
 from crivo.streaming.running import for_each_batch
 
@@ -19,11 +18,11 @@ def start_station_days(
     lines: DataFrame, path: str, every: str | None = None, period: Period = "month"
 ) -> StreamingQuery:
     """Add each batch's subtotals to the days stored at ``path``."""
-    table = IncrementalTable(lines.sparkSession, path)
+    table = IncrementalTable(lines.sparkSession, path, _merge_days)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with held(subtotals(batch, _KEYS, COUNTED_DAY_MEASURES)) as changes:
-            table.merge(changes, by_period("DATA", period), _merge_days, load_id=batch_id)
+        changes = subtotals(batch, _KEYS, COUNTED_DAY_MEASURES)
+        table.merge(changes, by_period("DATA", period), load_id=batch_id)
 
     readings = dated_readings(lines, MAIN_MEASURES).select(*_KEYS, *map(str.upper, MAIN_MEASURES))
     return for_each_batch(readings, load, path, every)
@@ -31,8 +30,8 @@ def start_station_days(
 
 def read_streamed_days(spark: SparkSession, path: str) -> DataFrame:
     """The station days of all lines so far."""
-    totals = finish_subtotals(IncrementalTable(spark, path).read(), COUNTED_DAY_MEASURES)
-    return round_and_label(totals, ["station"])
+    stored = IncrementalTable(spark, path, _merge_days).read()
+    return round_and_label(finish_subtotals(stored, COUNTED_DAY_MEASURES), ["station"])
 
 
 def _merge_days(parts: DataFrame) -> DataFrame:

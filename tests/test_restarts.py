@@ -3,15 +3,17 @@
 All rows and failures here are made up for the tests.
 """
 
+import shutil
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from crivo.errors import MissingInputError, SetupError
+from crivo.errors import DataQualityError, MissingInputError, SetupError
 from crivo.plans.appointments import current
 from crivo.plans.weather import daily_loads, days, versions
+from crivo.sources import incremental
 from crivo.sources.incremental import (
     PERIODS,
     IncrementalTable,
@@ -64,33 +66,37 @@ def test_a_journal_finds_its_last_record(spark, tmp_path):
 class TestIncrementalTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return IncrementalTable(spark, str(tmp_path))
+        def add_up(stacked):
+            return stacked.groupBy("key").agg(F.sum("n").alias("n"))
+
+        return IncrementalTable(spark, str(tmp_path), add_up, receipts_by=self.by_tens())
+
+    @staticmethod
+    def by_tens() -> Partitioning:
+        return Partitioning("tens", F.floor(F.col("key") / 10))
 
     @pytest.fixture
     def count(self, spark, table):
         """Add 1 to the stored counts of some keys, which are divided by tens."""
 
-        def add_up(stacked):
-            return stacked.groupBy("key").agg(F.sum("n").alias("n"))
-
         def merge(*keys: int, load_id: int | None = None, receipted: bool = False):
             ones = frame(spark, "key int, n bigint", [(key, 1) for key in keys])
-            by_tens = Partitioning("tens", F.floor(F.col("key") / 10))
             receipts = ones.select("key") if receipted else None
-            table.merge(ones, by_tens, add_up, load_id=load_id, receipts=receipts)
+            table.merge(ones, self.by_tens(), load_id=load_id, receipts=receipts)
 
         return merge
 
-    def test_a_load_rewrites_only_its_partitions_and_counts_once(self, table, count):
+    def test_a_load_rewrites_nothing_and_counts_once(self, table, count):
         with pytest.raises(MissingInputError):
             table.read()
         count(1, 11, load_id=0)
-        untouched = table.read([1]).inputFiles()
+        earlier, untouched = table.read().inputFiles(), table.read([1]).inputFiles()
         count(1, 2, load_id=1)
         count(1, 2, load_id=1)
         count()
         assert_same_rows(table.read(), [(1, 2), (2, 1), (11, 1)])
         assert table.read([1]).inputFiles() == untouched
+        assert set(earlier) < set(table.read().inputFiles())
         with pytest.raises(SetupError, match="divided by tens"):
             table.merge(table.read(), by_hash("key", 4))
 
@@ -104,6 +110,28 @@ class TestIncrementalTable:
         offered = frame(spark, "key int", [(1,), (21,)])
         assert rows(table.not_yet_loaded(offered, "key")) == [(21,)]
 
+    def test_compaction_spares_readers_and_large_segments(self, table, count, monkeypatch):
+        monkeypatch.setattr(incremental, "MAX_SEGMENTS", 2)
+        count(1, 11)
+        reader = table.read()
+        for _ in range(4):
+            count(1)
+        assert_same_rows(reader, [(1, 1), (11, 1)])
+        assert len(table.read([0]).inputFiles()) == 1
+
+        assert rows(table.retired_folders(timedelta(hours=1))) == []
+        retired = rows(table.retired_folders(timedelta(0)))
+        for (folder,) in retired:
+            shutil.rmtree(folder)
+        assert len(retired) == 6
+        assert_same_rows(table.read(), [(1, 5), (11, 1)])
+        assert list(incremental._newest_tier({"base": 900, "a": 30, "b": 10, "c": 10})) == list("cba")
+
+    def test_a_load_reads_only_the_receipts_of_its_own_keys(self, spark, table, count):
+        count(1, 11, 21, receipted=True)
+        new = table.not_yet_loaded(frame(spark, "key int", [(11,), (12,)]), "key")
+        assert rows(new) == [(12,)] and len(new.inputFiles()) == 1
+
     def test_partitions_stay_few(self, spark):
         ids = frame(spark, "id bigint", [(n,) for n in (0, 99_999, 150_000, -(2**63), 2**63 - 1)])
         first, second, last = sorted(by_id_range("id").numbers_in(ids))
@@ -133,6 +161,16 @@ class TestLoads:
             [(date(2023, 12, 31), 3.0, 0.0, 1, 1), (date(2024, 1, 1), 2.5, 20.0, 3, 2)],
         )
 
+    def test_a_load_quarantines_broken_lines_and_a_strict_one_adds_nothing(self, spark, tmp_path):
+        raw, table = str(tmp_path / "raw"), str(tmp_path / "days")
+        write_station_file(tmp_path / "raw/a.csv", "2024-01-01;cut", station_line("2024-01-01"))
+        with pytest.raises(DataQualityError):
+            daily_loads.load_new_files(spark, raw, table, strict=True)
+        assert daily_loads.load_new_files(spark, raw, table) == 1
+        assert rows(daily_loads.read_loaded_days(spark, table).select("line_count")) == [(1,)]
+        problems = spark.read.parquet(f"{table}/quarantine")
+        assert rows(problems) == [("a.csv", 1, "OTHER_WIDTH", "2024-01-01;cut", 0)]
+
     def test_an_older_delivery_never_overwrites_a_newer_one(self, spark, tmp_path):
         def delivery(file_id: int, received_at: datetime | None, **measures: str):
             lines = frame(spark, "weather_readings", [line(file_id, "2024-01-01", **measures)])
