@@ -1,75 +1,98 @@
-"""Lasting shifts in the level of daily series, by binary segmentation."""
+"""Lasting shifts in the level of daily series, by optimal partitioning.
 
+Each series is cut where constant levels explain it best, at a price per cut (Killick et al.,
+"Optimal Detection of Changepoints with a Linear Computational Cost", 2012). All cuts are chosen
+together, so there may be any number of them, and a shift that is later undone is found like any
+other. A series has one row per day, so the calendar bounds what a task holds.
+"""
+
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Tasks carry this module's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The median distance of a normal value from its mean, in standard deviations.
+_NORMAL_MEDIAN = 0.6745
+# Successive days resemble each other, so noise is measured between the means of this many rows.
+_BLOCK_ROWS = 10
+
 
 @dataclass(frozen=True)
 class ShiftCriteria:
     """When a change of level counts as a shift.
 
     Attributes:
-        min_rows: the rows needed on each side.
-        min_size: the least difference between the means of the two sides.
-        min_score: the least squared t-statistic of that difference. The test looks at every
+        min_rows: the rows for which a level must last.
+        min_size: the least difference between two levels.
+        min_score: the least squared t-statistic of that difference. The search looks at every
             possible cut, hence the high bar.
-        depth: how often a series is cut again, which finds up to ``2 ** depth - 1`` shifts.
     """
 
-    min_rows: int = 45
+    min_rows: int = 30
     min_size: float = 0.5
-    min_score: float = 40.0
-    depth: int = 3
+    min_score: float = 25.0
 
 
 def find_shifts(
     series: DataFrame, keys: Sequence[str], date: str, value: str, criteria: ShiftCriteria
 ) -> DataFrame:
     """``keys``, the first ``date`` at each new level, and the ``shift`` from the level before."""
-    in_order = Window.partitionBy(*keys).orderBy(date)
-    step = F.col(value) - F.lag(value).over(in_order)
-    rows = series.select(*keys, date, value, (step * step).alias("jitter"), F.lit(0).alias("part"))
-    for _ in range(criteria.depth):
-        rows = _cut_parts(rows, keys, date, value, criteria)
-    levels = rows.groupBy(*keys, "part").agg(F.min(date).alias(date), F.avg(value).alias(value))
-    shifts = levels.select(*keys, date, step.alias("shift"))
-    return shifts.where(F.abs("shift") >= criteria.min_size)
-
-
-def _cut_parts(
-    rows: DataFrame, keys: Sequence[str], date: str, value: str, criteria: ShiftCriteria
-) -> DataFrame:
-    """Cut each part where two levels explain it best, if they explain it well enough."""
-    part = Window.partitionBy(*keys, "part")
-    so_far = part.orderBy(date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    measured = rows.withColumns(
-        {
-            "before": F.count("*").over(so_far),
-            "mean_before": F.avg(value).over(so_far),
-            "rows": F.count("*").over(whole),
-            "mean": F.avg(value).over(whole),
-            "variance": F.var_pop(value).over(whole),
-            "mean_jitter": F.avg("jitter").over(whole),
-        }
-    )
-    count, before = F.col("rows"), F.col("before")
-    after = count - before
-    size = F.try_divide((F.col("mean") - F.col("mean_before")) * count, after)
-    allowed = (F.least(before, after) >= criteria.min_rows) & (F.abs(size) >= criteria.min_size)
-    gain = size * size * before * after / count
-    best = F.max(F.when(allowed, F.struct(gain.alias("gain"), date))).over(whole)
-
-    # Successive days resemble each other, which makes a mean less certain than its rows suggest.
-    noise = F.greatest(F.col("variance") - F.col("best.gain") / count, F.lit(0.0))
-    persistence = F.greatest(F.try_divide(4 * noise, "mean_jitter") - 1, F.lit(1.0))
-    is_shift = F.col("best.gain") >= criteria.min_score * noise * persistence
-    later_half = F.when(is_shift & (F.col(date) > F.col("best")[date]), 1).otherwise(0)
-    return (
-        measured.withColumn("best", best)
-        .withColumn("part", 2 * F.col("part") + later_half)
-        .select(*rows.columns)
-    )
+
+    def shifts_of(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(date)
+        cuts, sizes = level_changes(rows["shift"].to_numpy(), criteria)
+        return rows.iloc[cuts].assign(shift=sizes)
+
+    rows = series.select(*keys, date, F.col(value).cast("double").alias("shift"))
+    return rows.groupBy(*keys).applyInPandas(shifts_of, rows.schema)
+
+
+def level_changes(values: np.ndarray, criteria: ShiftCriteria) -> tuple[list[int], np.ndarray]:
+    """The place of the first value at each new level, and the size of each change."""
+    if len(values) < 2 * max(criteria.min_rows, _BLOCK_ROWS):
+        return [], np.empty(0)
+    values = _without_spikes(values)
+    blocks = np.convolve(values, np.ones(_BLOCK_ROWS), "valid")
+    variance = _spread(blocks[_BLOCK_ROWS:] - blocks[:-_BLOCK_ROWS]) ** 2 / (2 * _BLOCK_ROWS)
+    cuts = _best_cuts(values, criteria.min_score * variance + 1e-6, criteria.min_rows)
+    while True:
+        sizes = np.diff([part.mean() for part in np.split(values, cuts)])
+        if not cuts or np.abs(sizes).min() >= criteria.min_size:
+            return cuts, sizes
+        del cuts[np.abs(sizes).argmin()]
+
+
+def _spread(differences: np.ndarray) -> float:
+    """A standard deviation that the few differences across a shift or a spike do not inflate."""
+    return np.median(np.abs(differences)) / _NORMAL_MEDIAN
+
+
+def _without_spikes(values: np.ndarray) -> np.ndarray:
+    """Pull single wild values, such as a lost decimal comma, towards the running median."""
+    typical = pd.Series(values).rolling(11, center=True, min_periods=1).median().to_numpy()
+    reach = 2 * _spread(np.diff(values))
+    return values.clip(typical - reach, typical + reach)
+
+
+def _best_cuts(values: np.ndarray, price: float, min_rows: int) -> list[int]:
+    """The cuts that minimise the squared error plus their price."""
+    sums = np.concatenate([[0], np.cumsum(values - values.mean())])
+    costs, starts = np.full(len(sums), np.inf), np.zeros(len(sums), int)
+    costs[0] = 0
+    for end in range(min_rows, len(sums)):
+        lengths = np.arange(end, min_rows - 1, -1)
+        options = costs[: len(lengths)] - (sums[end] - sums[: len(lengths)]) ** 2 / lengths
+        starts[end] = options.argmin()
+        costs[end] = options[starts[end]] + price
+    cuts = [len(values)]
+    while starts[cuts[0]]:
+        cuts.insert(0, int(starts[cuts[0]]))
+    return cuts[:-1]

@@ -2,12 +2,12 @@
 
 One salon has too few misses to show a pattern, so the patterns are learnt from the whole
 chain: a day's forecast is the salon's own mean, times a factor for the weekday and one for
-the month.
+the month. All history counts, and older days count for less.
 """
 
 import logging
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,9 +17,11 @@ from crivo.scratch import stage
 
 log = logging.getLogger(__name__)
 
-HISTORY_DAYS = 728
 BASELINE_DAYS = 365
 
+HALF_LIFE_DAYS = 365
+"""A day weighs half as much as the day so much later."""
+
 MIN_DAYS_OPEN = 28
 """A new salon's misses are spread over at least this many days."""
 
@@ -60,41 +62,46 @@ def forecast_misses(missed: DataFrame, start: date, horizon_days: int = 28) -> M
     return MissForecast(days.drop("baseline"), *errors)
 
 
-def _salon_levels(past: DataFrame) -> DataFrame:
-    """Each salon's mean daily misses since the day it ``opened``, within the history."""
+def _weight(day: Column) -> Column:
+    return F.pow(2, day / HALF_LIFE_DAYS)
 
-    def misses_in_last(days: int) -> Column:
-        return F.sum(F.when(F.col("day") >= -days, F.col("actual")).otherwise(0))
 
-    opened = F.least(F.greatest(F.min("day"), F.lit(-HISTORY_DAYS)), F.lit(-MIN_DAYS_OPEN))
+def _salon_levels(past: DataFrame) -> DataFrame:
+    """Each salon's weighted mean of daily misses since the day it ``opened``."""
+    day, actual = F.col("day"), F.col("actual")
+    opened = F.least(F.min(day), F.lit(-MIN_DAYS_OPEN))
+    weighted_days = (1 - _weight(opened)) / (_weight(F.lit(1)) - 1)
+    last_year = F.sum(F.when(day >= -BASELINE_DAYS, actual).otherwise(0))
     return past.groupBy("salon_id").agg(
         opened.alias("opened"),
-        (misses_in_last(HISTORY_DAYS) / -opened).alias("level"),
-        (misses_in_last(BASELINE_DAYS) / BASELINE_DAYS).alias("baseline"),
+        (F.sum(actual * _weight(day)) / weighted_days).alias("level"),
+        (last_year / BASELINE_DAYS).alias("baseline"),
     )
 
 
 def _day_factors(past: DataFrame, salons: DataFrame, start: date, horizon_days: int) -> list[float]:
-    """For each coming day, how far days like it lay above the mean of the salons then open."""
-
-    def per_day(table: DataFrame, day: str, value: str) -> np.ndarray:
-        totals = np.zeros(HISTORY_DAYS)
-        recent = table.where(F.col(day) >= -HISTORY_DAYS)
-        for offset, total in recent.groupBy(day).sum(value).collect():
-            totals[offset] = total
-        return totals
-
-    actual = per_day(past, "day", "actual")
-    usual = per_day(salons, "opened", "level").cumsum()
-    calendar = [start + timedelta(days=day) for day in range(-HISTORY_DAYS, horizon_days)]
-    factors = np.ones(len(calendar))
-    for kinds in ([day.weekday() for day in calendar], [day.month for day in calendar]):
+    """For each coming day, how far days like it lay above the mean of the salons then open.
+
+    Spark sums the history by weekday and month, so at most 84 rows are collected.
+    """
+    openings = salons.groupBy("opened").agg(F.sum("level").alias("usual"))
+    open_days = openings.select(F.explode(F.sequence("opened", F.lit(-1))).alias("day"), "usual")
+    history = open_days.unionByName(past.select("day", "actual"), allowMissingColumns=True)
+    when = F.date_add(F.lit(start), "day")
+    sums = (F.sum(F.col(name) * _weight(F.col("day"))) for name in ("actual", "usual"))
+    actual, usual = np.zeros((2, 7, 12))
+    cells = history.fillna(0).groupBy(F.weekday(when), F.month(when) - 1).agg(*sums)
+    for weekday, month, *totals in cells.collect():
+        actual[weekday, month], usual[weekday, month] = totals
+
+    factors = np.ones_like(usual)
+    for other_axis in (1, 0):
         seen, explained = (
-            np.bincount(kinds[:HISTORY_DAYS], values, minlength=max(kinds) + 1) + PRIOR_MISSES
-            for values in (actual, usual * factors[:HISTORY_DAYS])
+            totals.sum(other_axis, keepdims=True) + PRIOR_MISSES for totals in (actual, usual * factors)
         )
-        factors *= (seen / explained)[kinds]
-    return factors[HISTORY_DAYS:].tolist()
+        factors *= seen / explained
+    coming = map(date.fromordinal, range(start.toordinal(), start.toordinal() + horizon_days))
+    return [float(factors[day.weekday(), day.month - 1]) for day in coming]
 
 
 def _mse(name: str) -> Column:

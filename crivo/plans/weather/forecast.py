@@ -18,8 +18,8 @@ from crivo.scratch import stage
 
 log = logging.getLogger(__name__)
 
-MIN_TRAINING_DAYS = 100
-"""With fewer examples than this, the forecast is yesterday's value."""
+PRIOR_DAYS = 20
+"""The penalty on the coefficients grows by the weight of so many days without any pattern."""
 
 
 @dataclass(frozen=True)
@@ -32,14 +32,18 @@ class TemperatureForecast:
 
 
 def forecast_next_day(days: DataFrame, train_before: date) -> TemperatureForecast:
-    """Learn from the station days before a date, and forecast those from that date on."""
+    """Learn from the station days before a date, and forecast those from that date on.
+
+    Only if there is not one training day is the forecast simply yesterday's value.
+    """
     examples = stage(_examples(days.where(F.col("TEMP_MEDIA_C").isNotNull())))
     examples = examples.withColumn("features", array_to_vector(F.col("features")))
     is_training = F.col("DATA") < F.lit(train_before)
     training, later = examples.where(is_training), examples.where(~is_training)
 
-    if training.count() >= MIN_TRAINING_DAYS:
-        regression = LinearRegression(labelCol="change", regParam=0.02, solver="normal")
+    if training_days := training.count():
+        penalty = 0.02 + PRIOR_DAYS / training_days
+        regression = LinearRegression(labelCol="change", regParam=penalty, solver="normal")
         later = regression.fit(training).transform(later)
     else:
         later = later.withColumn("prediction", F.lit(0.0))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crivo.operators.effects import date_levels
 from crivo.operators.shifts import ShiftCriteria, find_shifts
 from crivo.plans.weather.climate import days_with_temperature
+from crivo.scratch import stage
 
 SAME_WEATHER_M = 100_000
 """Farther neighbours have weather of their own and say little about a station's sensor."""
@@ -13,6 +14,11 @@ SAME_WEATHER_M = 100_000
 SAME_SHIFT_DAYS = 30
 """Shifts against different neighbours are one event if no more days than this lie between."""
 
+MIN_WITNESSES = 2
+"""With fewer neighbours, nothing tells whether a station shifted or its neighbour did."""
+
+_EVENT = ["station", "is_rise", "event"]
+
 
 def network_temperature(days: DataFrame) -> DataFrame:
     """The pooled daily temperature, plain and adjusted for which stations happened to report."""
@@ -20,47 +26,73 @@ def network_temperature(days: DataFrame) -> DataFrame:
     return levels.toDF("DATA", "station_count", "plain_mean_c", "adjusted_mean_c")
 
 
-def series_breaks(
+def homogenise(
     days: DataFrame, neighbours: DataFrame, criteria: ShiftCriteria = ShiftCriteria()
 ) -> DataFrame:
-    """The dates from which a station's temperature lay lastingly higher or lower, by ``shift_c``.
+    """Station days brought to the level of each station's latest state.
 
-    Weather cancels out of the difference between two close stations, and a move or a new
-    sensor shows there as a shift. Either station could be the cause. It is put down to the one
-    that shifts the same way against at least two neighbours, its ``witnesses``. See Menne and
-    Williams, "Homogenization of Temperature Series via Pairwise Comparisons" (2009).
+    ``segment_no`` counts the stretches between breaks, and ``adjustment_c`` is the sum of the
+    shifts that came after the day. A station is not ``examined`` if too few close neighbours have
+    enough days in common with it; its days are then unadjusted, but not known to be sound.
     """
+    differences = stage(neighbour_differences(days, neighbours))
+    pairs = differences.groupBy("station", "neighbour").count()
+    witnesses = F.count_if(F.col("count") >= 2 * criteria.min_rows)
+    examined = pairs.groupBy("station").agg((witnesses >= MIN_WITNESSES).alias("examined"))
+    adjusted = _adjusted(days, series_breaks(differences, criteria))
+    return adjusted.join(examined, "station", "left").fillna({"examined": False})
+
+
+def neighbour_differences(days: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """How much warmer each station was than each close neighbour, on the days that both have."""
     measured = days_with_temperature(days)
-    differences = (
+    difference = (F.col("TEMP_MEDIA_C") - F.col("their_temp_c")).alias("difference")
+    return (
         measured.join(neighbours.where(F.col("distance_m") <= SAME_WEATHER_M), "station")
         .join(measured.toDF("neighbour", "DATA", "their_temp_c"), ["neighbour", "DATA"])
-        .withColumn("difference", F.col("TEMP_MEDIA_C") - F.col("their_temp_c"))
+        .select("station", "neighbour", "DATA", difference)
     )
-    shifts = find_shifts(differences, ["station", "neighbour"], "DATA", "difference", criteria)
 
+
+def series_breaks(differences: DataFrame, criteria: ShiftCriteria = ShiftCriteria()) -> DataFrame:
+    """The dates from which a station's temperature lay lastingly higher or lower, by ``shift_c``.
+
+    Weather cancels out of the difference between two close stations, and a move or a new
+    sensor shows there as a shift. Either station could be the cause. It is put down to the one
+    that shifts the same way against at least two neighbours, its ``witnesses``. A neighbour whose
+    own shift at that time has more witnesses is not one. See Menne and Williams, "Homogenization
+    of Temperature Series via Pairwise Comparisons" (2009).
+    """
+    shifts = find_shifts(differences, ["station", "neighbour"], "DATA", "difference", criteria)
     in_order = Window.partitionBy("station", "is_rise").orderBy("DATA")
     is_new_event = F.datediff("DATA", F.lag("DATA").over(in_order)) > SAME_SHIFT_DAYS
-    return (
+    sightings = stage(
         shifts.withColumn("is_rise", F.col("shift") > 0)
         .withColumn("is_new_event", is_new_event)
         .withColumn("event", F.count_if("is_new_event").over(in_order))
-        .groupBy("station", "is_rise", "event")
+        .withColumn("witnesses", F.size(F.collect_set("neighbour").over(Window.partitionBy(_EVENT))))
+    )
+    is_the_cause = [
+        F.col("other.station") == F.col("own.neighbour"),
+        F.col("other.is_rise") != F.col("own.is_rise"),
+        F.abs(F.datediff("other.DATA", "own.DATA")) <= SAME_SHIFT_DAYS,
+        F.col("other.witnesses") > F.col("own.witnesses"),
+    ]
+    return (
+        sightings.alias("own")
+        .join(sightings.alias("other"), is_the_cause, "anti")
+        .groupBy(_EVENT)
         .agg(
             F.date_from_unix_date(F.median(F.unix_date("DATA")).cast("int")).alias("DATA"),
             F.median("shift").alias("shift_c"),
             F.count_distinct("neighbour").alias("witnesses"),
         )
-        .where(F.col("witnesses") >= 2)
+        .where(F.col("witnesses") >= MIN_WITNESSES)
         .select("station", "DATA", "shift_c", "witnesses")
     )
 
 
-def homogenised(days: DataFrame, breaks: DataFrame) -> DataFrame:
-    """Station days brought to the level of each station's latest state.
-
-    ``segment_no`` counts the stretches between breaks, and ``adjustment_c`` is the sum of the
-    shifts that came after the day.
-    """
+def _adjusted(days: DataFrame, breaks: DataFrame) -> DataFrame:
     timeline = days_with_temperature(days).unionByName(
         breaks.select("station", "DATA", "shift_c"), allowMissingColumns=True
     )

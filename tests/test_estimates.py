@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crivo.functions.text import MISSING_MARKS
 from crivo.operators.sketches import column_profile
+from crivo.operators.shifts import ShiftCriteria, level_changes
 from crivo.plans.appointments import patients, reminders, risk
 from crivo.plans.appointments import queries as appointments
 from crivo.plans.appointments.sql import APPOINTMENTS_WITH_WEATHER, CURRENT_APPOINTMENTS
@@ -141,26 +142,50 @@ class TestWeatherFits:
         assert_same_rows(found.select("station", "cluster_id"), [("A", 0), ("B", 1), ("C", 0)])
 
     def test_shifts_are_put_down_to_the_right_station(self, spark):
+        """A shifts twice for good, and E is 3 degrees too warm for eight months. I stands alone."""
         draw, days = random.Random(12), []
-        for offset in range(600):
+        for offset in range(730):
             shared = 20 + 5 * math.sin(offset / 58) + draw.gauss(0, 3)
-            planted = {"A": 1.5 * (offset >= 200) - 2.5 * (offset >= 420)}
-            for station in "ABCD":
+            planted = {"A": 1.5 * (offset >= 200) - 2.5 * (offset >= 420), "E": 3 * (240 <= offset < 480)}
+            for station in "ABCDEFGHI":
                 value = shared + planted.get(station, 0) + draw.gauss(0, 0.4)
                 is_gap = offset % 53 == 7
                 days.append((station, START + timedelta(offset), None if is_gap else value))
         measured = frame(spark, "station string, DATA date, TEMP_MEDIA_C double", days)
-        pairs = [(a, b, 5000) for a in "ABCD" for b in "ABCD" if a != b]
+        pairs = [(a, b, 5000) for group in ("ABCD", "EFGH") for a in group for b in group if a != b]
+        pairs += [("I", "A", 90_000), ("I", "B", 200_000)]
         neighbours = frame(spark, "station string, neighbour string, distance_m bigint", pairs)
 
-        breaks = network.series_breaks(measured, neighbours)
-        found = network.homogenised(measured, breaks).toPandas()
+        found = network.homogenise(measured, neighbours).toPandas()
         assert len(found) == sum(value is not None for *_, value in days)
-        assert (found[found["station"] != "A"]["adjustment_c"] == 0).all()
-        segments = found[found["station"] == "A"].groupby("segment_no")
-        starts = [(day - START).days for day in segments["DATA"].min()]
-        assert starts == pytest.approx([0, 200, 420], abs=3)
-        assert list(segments["adjustment_c"].mean()) == pytest.approx([-1, -2.5, 0], abs=0.15)
+        assert set(found["station"][found["adjustment_c"] != 0]) == {"A", "E"}
+        assert set(found["station"][~found["examined"]]) == {"I"}
+        planted = {"A": ([0, 200, 420], [-1, -2.5, 0]), "E": ([0, 240, 480], [0, -3, 0])}
+        for station, (starts, adjustments) in planted.items():
+            segments = found[found["station"] == station].groupby("segment_no")
+            assert [(day - START).days for day in segments["DATA"].min()] == pytest.approx(starts, abs=3)
+            assert list(segments["adjustment_c"].mean()) == pytest.approx(adjustments, abs=0.15)
+
+    def test_two_neighbours_that_shift_together_do_not_frame_a_third(self, spark):
+        steps = {"A": 0.0, "B": 0.0, "C": 0.0, "D": 2.0, "E": 3.0}
+        pairs = ["AB", "AD", "AE", "DA", "DB", "DC", "EA", "EB", "EC"]
+        series = [
+            (one, other, START + timedelta(n), (steps[one] - steps[other]) * (n >= 50))
+            for one, other in pairs
+            for n in range(100)
+        ]
+        table = frame(spark, "station string, neighbour string, DATA date, difference double", series)
+        expected = [(station, START + timedelta(50), steps[station], 3) for station in "DE"]
+        assert_same_rows(network.series_breaks(table), expected)
+
+    @pytest.mark.parametrize("levels, length", [([0, 3] * 3 + [0], 365), (range(0, 24, 2), 90), ([0], 3000)])
+    def test_any_number_of_steps_is_found_among_spikes(self, levels, length):
+        draw = np.random.default_rng(3)
+        values = np.repeat(levels, length) + draw.normal(0, 0.57, len(levels) * length)
+        values[17::101] += 200
+        cuts, sizes = level_changes(values, ShiftCriteria())
+        assert cuts == pytest.approx(list(range(length, len(values), length)), abs=2)
+        assert sizes == pytest.approx(np.diff(levels), abs=0.3)
 
     def test_steady_stations_are_left_alone(self, spark, sample_archive, sample_days):
         found = weather.weather_series_homogenisation(spark, sample_archive).toPandas()
@@ -195,6 +220,23 @@ class TestForecasts:
 
         assert_same_rows(forecasts(80, 15), forecasts(80, 0))
 
+    @pytest.mark.parametrize("training_days", [0, 1, 50])
+    def test_a_model_is_fitted_to_however_few_days(self, spark, training_days):
+        draw = random.Random(14)
+        days = [("A", START + timedelta(n), draw.gauss(20, 3), 30.0, 10.0) for n in range(200)]
+        measures = "TEMP_MEDIA_C double, TEMP_MAXIMA_C double, TEMP_MINIMA_C double"
+        table = frame(spark, f"station string, DATA date, {measures}", days)
+        found = forecast_next_day(table, START + timedelta(training_days + 1))
+        assert (found.rmse == found.persistence_rmse) == (training_days == 0)
+        assert training_days < 50 or found.rmse < 0.85 * found.persistence_rmse
+
+    def test_a_booking_three_years_old_moves_the_forecast(self, spark):
+        recent = [(salon, START - timedelta(days)) for salon in (1, 2) for days in (1, 1200)]
+        old = [(salon, START - timedelta(1095)) for salon in (2, 3)]
+        missed = frame(spark, "salon_id bigint, booking_date date", recent + old)
+        totals = dict(rows(forecast_misses(missed, START).days.groupBy("salon_id").sum("expected")))
+        assert totals[2] > totals[1] and totals[3] > 0
+
     def test_missed_bookings_beat_a_flat_mean(self, spark, sample_archive):
         found = salon.salon_miss_forecast(spark, sample_archive).toPandas()
         missed = run_sql(sample_archive, SALON_MISSED_BOOKINGS).to_pandas()
