@@ -6,7 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +18,22 @@ from crivo.plans.appointments import risk
 from crivo.plans.appointments.cleaning import clean_appointments
 from crivo.plans.appointments.current import current_appointments, merge_export
 from crivo.plans.csv_job import clean_and_publish
+from crivo.plans.quality.screening import LAYOUTS, screen_folder
 from crivo.plans.salon import cleaning as salon
 from crivo.plans.weather import days
 from crivo.plans.weather.daily_job import clean_weather
 from crivo.plans.weather.daily_loads import load_new_files
 from crivo.plans.weather.versions import merge_deliveries, with_arrival
+from crivo.plans.zone.archiving import RAW_DATASETS, load_archive
 from crivo.plans.zone.datasets import DATASETS
+from crivo.plans.zone.refined import refine_days
 from crivo.plans.zone.refresh import refresh_zone
 from crivo.plans.zone.restore import restore_raw_zone
 from crivo.plans.zone.tables import load_tables
 from crivo.session import build_session
 from crivo.sources.archive import read_table
 from crivo.sources.csv_files import read_csv_text
-from crivo.sources.incremental import PERIODS
+from crivo.sources.incremental import PERIODS, IncrementalTable
 from crivo.sources.replay import Inbox
 from crivo.sources.stored import write_table
 from crivo.streaming.appointments import start_appointment_cleaning
@@ -64,7 +67,8 @@ STREAMING_JOBS = {
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Clean one dataset from a raw path to a trusted folder."""
     job = CLEANING_JOBS[args.dataset]
-    counts = job(spark, args.raw, args.trusted, args.quarantine, args.strict)
+    options = {"strict": args.strict, "single_file": args.single_file}
+    counts = job(spark, args.raw, args.trusted, args.quarantine, **options)
     print(json.dumps(asdict(counts)))
 
 
@@ -74,8 +78,9 @@ def apply_rules(spark: SparkSession, args: Namespace) -> None:
         steps = [Step(**step) for step in json.loads(Path(args.rules).read_text("utf-8"))]
     except (OSError, ValueError, TypeError) as error:
         raise SetupError(f"cannot read the rules in {args.rules}: {error}") from error
-    rows = read_csv_text(spark, args.raw, numbered=args.index)
-    counts = clean_and_publish(rows, steps, args.trusted, args.quarantine, args.strict)
+    rows = read_csv_text(spark, args.raw, numbered=args.index, keep_broken=True)
+    options = {"strict": args.strict, "single_file": args.single_file}
+    counts = clean_and_publish(rows, steps, args.trusted, args.quarantine, **options)
     print(json.dumps(asdict(counts)))
 
 
@@ -90,6 +95,24 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     load_tables(spark, args.root, args.datasets).orderBy("dataset", "year_month").show(1000)
 
 
+def refine(spark: SparkSession, args: Namespace) -> None:
+    """Join the trusted datasets under a root folder into one table of days."""
+    trusted = (dataset.folder(args.root, "trusted") for dataset in DATASETS.values())
+    refine_days(spark, *trusted, args.refined)
+
+
+def screen(spark: SparkSession, args: Namespace) -> None:
+    """Divide the records of a raw folder into a table of sound ones and a quarantine."""
+    sound, broken = screen_folder(spark, args.raw, args.layout, args.sound, args.quarantine, args.strict)
+    print(json.dumps({"sound": sound.count(), "broken": broken.count()}))
+
+
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Load the raw files under a root folder into an archive, which the queries read."""
+    tables = load_archive(spark, args.root, args.archive, args.datasets, args.strict)
+    print(json.dumps({name: read_table(spark, args.archive, name).count() for name in tables}))
+
+
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Restore the raw files under a root folder from an archive."""
     restore_raw_zone(spark, args.archive, args.root)
@@ -97,7 +120,7 @@ def restore(spark: SparkSession, args: Namespace) -> None:
 
 def load_weather(spark: SparkSession, args: Namespace) -> None:
     """Add the new station files of a raw folder to a stored table of days."""
-    print(json.dumps({"new_files": load_new_files(spark, args.raw, args.table)}))
+    print(json.dumps({"new_files": load_new_files(spark, args.raw, args.table, args.strict)}))
 
 
 def merge_readings(spark: SparkSession, args: Namespace) -> None:
@@ -112,6 +135,13 @@ def merge_appointments(spark: SparkSession, args: Namespace) -> None:
     merge_export(read_table(spark, args.archive, "appointments"), args.table)
 
 
+def retired(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a merged or streamed table that have been out of use for some hours."""
+    folders = IncrementalTable(spark, args.table).retired_folders(timedelta(hours=args.hours))
+    for (folder,) in folders.toLocalIterator():
+        print(folder)
+
+
 def station_days(spark: SparkSession, args: Namespace) -> None:
     """Store each station's days by year, for all years of an archive or for some."""
     lines = read_table(spark, args.archive, "weather_readings")
@@ -181,15 +211,21 @@ def build_parser() -> ArgumentParser:
     refreshing = command(refresh, "root")
     refreshing.add_argument("--force", action="store_true", help="redo datasets that are current")
     publishing = command(publish, "root")
+    screening = command(screen, "raw", "sound", "quarantine", layout=LAYOUTS)
+    ingesting = command(ingest, "root", "archive")
+    ingesting.add_argument("--datasets", nargs="+", choices=RAW_DATASETS, default=RAW_DATASETS)
+    loading = command(load_weather, "raw", "table")
     for added in (cleaning, applying):
         added.add_argument("--quarantine", help="default: TRUSTED_quarantine")
-    for added in (cleaning, applying, refreshing):
-        added.add_argument("--strict", action="store_true", help="stop on unreadable values")
+        added.add_argument("--single-file", action="store_true", help="one file, for small data")
+    for added in (cleaning, applying, refreshing, screening, ingesting, loading):
+        added.add_argument("--strict", action="store_true", help="stop on what cannot be read")
     for added in (refreshing, publishing):
         added.add_argument("--datasets", nargs="+", choices=DATASETS, help="default: all")
 
     command(restore, "archive", "root")
-    command(load_weather, "raw", "table")
+    command(refine, "root", "refined")
+    command(retired, "table").add_argument("--hours", type=float, default=24)
     merging = command(merge_readings, "archive", "table")
     merging.add_argument("--period", choices=PERIODS, default="month", help="of one partition")
     command(merge_appointments, "archive", "table")

@@ -9,7 +9,7 @@ from crivo.functions import dates
 from crivo.functions.checks import Parser, is_unreadable
 from crivo.functions.text import fold_to_ascii, is_ascii, is_missing
 from crivo.operators.cleaning import null_missing_marks
-from crivo.operators.columns import column, text_columns, with_required_column
+from crivo.operators.columns import ColumnRule, column, text_columns, with_required_column
 from crivo.operators.tables import findings
 
 # Combining accents are left out: removing them is the very purpose of folding.
@@ -88,3 +88,16 @@ def fold_losses(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_required_column(counts, "code_point", if_lost).select(
         "column_name", "code_point", "occurrences", "row_count", "first_row_no"
     )
+
+
+def orphan_values(referring: DataFrame, registered: DataFrame, clean: ColumnRule) -> DataFrame:
+    """Each ``orphan_value`` of one single column that another lacks, with its ``row_count``.
+
+    Both sides are compared after ``clean``, and nulls are no fault. Values are counted first, so
+    each is cleaned once, and one that a third of the rows hold is a single row of the join.
+    """
+    counts = referring.toDF("raw").groupBy("raw").count()
+    values = counts.groupBy(clean(F.col("raw")).alias("value")).agg(F.sum("count").alias("row_count"))
+    known = registered.toDF("raw").distinct().select(clean(F.col("raw")).alias("value"))
+    orphans = values.dropna().join(known, "value", "anti")
+    return orphans.select(F.col("value").cast("string").alias("orphan_value"), "row_count")

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crivo.functions.dates import iso_timestamp, month_first_date
+from crivo.functions.text import name_key
 from crivo.operators.cleaning import null_missing_marks
 from crivo.operators.sketches import column_profile
 from crivo.operators.tables import union_by_name
 from crivo.plans.quality import audits
+from crivo.plans.salon.cleaning import salon_key
 from crivo.scratch import scratch_folder
 from crivo.sources.archive import read_table
 from crivo.sources.layouts import STATION_FIELDS
@@ -29,6 +31,21 @@ TEXT_TABLES = (
     "salon_services",
     "salon_products",
 )
+# Each column that refers to another table, and the column that it refers to.
+REFERENCES = {
+    ("weather_readings", "file_id"): ("weather_files", "file_id"),
+    ("observer_readings", "file_id"): ("observer_files", "file_id"),
+    ("neighbourhoods", "station"): ("weather_files", "station"),
+    ("salons", "station"): ("weather_files", "station"),
+    ("salon_cancellations", "salon_id"): ("salons", "salon_id"),
+    ("salon_no_shows", "salon_id"): ("salons", "salon_id"),
+    ("salon_products", "salon_id"): ("salons", "salon_id"),
+    ("salon_cancellations", "service"): ("salon_services", "code"),
+    ("salon_no_shows", "service"): ("salon_services", "code"),
+    ("appointments", "neighbourhood"): ("neighbourhoods", "neighbourhood"),
+}
+# How the joins clean such a column on both sides; the others are compared as they are.
+JOIN_KEYS = {"service": salon_key, "neighbourhood": name_key}
 
 
 def _stacked(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,3 +91,18 @@ def approx_column_profile(spark: SparkSession, archive: str) -> DataFrame:
     """Profile the raw weather fields; their dominant values expose unknown sentinels."""
     lines = null_missing_marks(read_table(spark, archive, "weather_readings"), STATION_FIELDS)
     return column_profile(lines, STATION_FIELDS)
+
+
+def orphan_key_audit(spark: SparkSession, archive: str) -> DataFrame:
+    """List the files, stations, salons, services and places that rows name but no register has."""
+
+    def orphans(table: str, name: str) -> DataFrame:
+        register, key = REFERENCES[table, name]
+        found = audits.orphan_values(
+            read_table(spark, archive, table).select(name),
+            read_table(spark, archive, register).select(key),
+            JOIN_KEYS.get(name, lambda value: value),
+        )
+        return found.select(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), "*")
+
+    return union_by_name(*(orphans(*referring) for referring in REFERENCES))

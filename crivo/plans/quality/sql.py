@@ -5,7 +5,9 @@ from crivo.functions.sql import (
     folded,
     iso_timestamp,
     month_first,
+    name_key,
     present,
+    salon_key,
     upper,
     year_first,
 )
@@ -77,3 +79,27 @@ SELECT column_name, unicode(letter) AS code_point, count(*) AS occurrences,
     count(DISTINCT row_no) AS row_count, min(row_no) AS first_row_no
 FROM characters WHERE {folded("letter")} = '' AND code_point NOT BETWEEN 768 AND 879 GROUP BY 1, 2
 """
+
+
+def _orphans(table: str, name: str, register: str, key: str, clean=str) -> str:
+    return f"""SELECT '{table}' AS table_name, '{name}' AS column_name, v::VARCHAR AS orphan_value,
+        count(*) AS row_count
+    FROM (SELECT {clean(name)} AS v FROM {table})
+    WHERE v IS NOT NULL AND NOT EXISTS (FROM {register} r WHERE {clean(f"r.{key}")} = v)
+    GROUP BY v"""
+
+
+ORPHAN_KEY_AUDIT = " UNION ALL ".join(
+    [
+        _orphans("weather_readings", "file_id", "weather_files", "file_id"),
+        _orphans("observer_readings", "file_id", "observer_files", "file_id"),
+        _orphans("neighbourhoods", "station", "weather_files", "station"),
+        _orphans("salons", "station", "weather_files", "station"),
+        _orphans("salon_cancellations", "salon_id", "salons", "salon_id"),
+        _orphans("salon_no_shows", "salon_id", "salons", "salon_id"),
+        _orphans("salon_products", "salon_id", "salons", "salon_id"),
+        _orphans("salon_cancellations", "service", "salon_services", "code", salon_key),
+        _orphans("salon_no_shows", "service", "salon_services", "code", salon_key),
+        _orphans("appointments", "neighbourhood", "neighbourhoods", "neighbourhood", name_key),
+    ]
+)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crivo.functions.dates import to_epoch_seconds
+from crivo.operators.cleaning import Step
 from crivo.plans.stations import queries as stations
 from crivo.plans.weather import (
     audits,
@@ -16,6 +17,7 @@ from crivo.plans.weather import (
     daily_loads,
     days,
     forecast,
+    line_job,
     network,
     normals,
     profiles,
@@ -96,11 +98,20 @@ def weather_readings_typed(spark: SparkSession, archive: str) -> DataFrame:
     return publish_table(typed, f"{scratch_folder(spark, 'weather')}/readings")
 
 
+def strict_number_chain(
+    spark: SparkSession, archive: str, steps: Sequence[Step] = line_job.STRICT_NUMBER_STEPS
+) -> DataFrame:
+    """Publish the lines whose measures are all readable as CSV, and quarantine the others whole."""
+    folder = scratch_folder(spark, "weather")
+    outputs = f"{folder}/published", f"{folder}/quarantine"
+    return line_job.publish_lines(_lines(spark, archive), *outputs, steps)
+
+
 def weather_readings_upsert(spark: SparkSession, archive: str) -> DataFrame:
-    """Merge the deliveries, in order of arrival, into one current reading per station and time."""
+    """Merge the deliveries, range by range of files, into one current reading per station and time."""
     table = f"{scratch_folder(spark, 'weather')}/current"
     delivered = _delivered(spark, archive)
-    for in_delivery in instalments(_files(spark, archive), to_epoch_seconds(F.col("received_at"))):
+    for in_delivery in instalments(_files(spark, archive), F.col("file_id")):
         versions.merge_deliveries(delivered.where(in_delivery), table)
     return versions.read_current_readings(spark, table)
 
@@ -234,7 +245,7 @@ def weather_series_homogenisation(spark: SparkSession, archive: str) -> DataFram
     """Correct each station's daily means for lasting shifts against its neighbours."""
     measured = _staged_days(spark, archive, "TEMP_MEDIA_C")
     neighbours = stations.station_nearest_neighbours(spark, archive)
-    return network.homogenised(measured, network.series_breaks(measured, neighbours))
+    return network.homogenise(measured, stage(neighbours))
 
 
 def station_seasonal_curve(spark: SparkSession, archive: str) -> DataFrame:

@@ -396,3 +396,38 @@ SELECT station,
 FROM ({READINGS_WITHOUT_SENTINELS})
 WHERE VENTO_VELOCIDADE_MS >= 0 AND VENTO_DIRECAO_GRAUS BETWEEN 0 AND 360 GROUP BY 1, 2
 """
+
+
+def _plain(value: str) -> str:
+    """DuckDB's shortest text of a double, with any exponent written out."""
+    text = f"abs({value})::VARCHAR"
+    digits, power = f"replace(split_part({text}, 'e', 1), '.', '')", f"split_part({text}, 'e', 2)::INT"
+    return f"""CASE WHEN {text} NOT LIKE '%e%' THEN {value}::VARCHAR
+        ELSE CASE WHEN {value} < 0 THEN '-' ELSE '' END || CASE WHEN {power} < 0
+            THEN '0.' || repeat('0', -1 - {power}) || {digits}
+            ELSE rpad({digits}, {power} + 1, '0') || '.0' END END"""
+
+
+def _first_unreadable(answer: str) -> str:
+    cases = (
+        f"WHEN NOT {readable_or_missing(number, f't.{name}')} THEN {answer.format(name)}"
+        for name in map(str.upper, STATION_MEASURES)
+    )
+    return f"CASE {' '.join(cases)} END"
+
+
+STRICT_NUMBER_CHAIN = f"""
+WITH judged AS (
+    SELECT file_id, line_no, {year_first("t.data")} AS day,
+        {_first_unreadable("'{}'")} AS failed_column, {_first_unreadable("t.{}")} AS raw_value,
+        {", ".join(f"{measure(f't.{name}', '0')} AS {name}" for name in STATION_MEASURES)}
+    FROM weather_readings t
+)
+SELECT file_id AS FILE_ID, line_no AS LINE_NO, 'QUARANTINED' AS outcome, failed_column, raw_value,
+    NULL::VARCHAR AS "DATA", NULL::VARCHAR AS measures
+FROM judged WHERE failed_column IS NOT NULL
+UNION ALL
+SELECT file_id, line_no, 'PUBLISHED', NULL, NULL, strftime(day, '%d/%m/%Y'),
+    {" || ',' || ".join(f"coalesce({_plain(name)}, '')" for name in STATION_MEASURES)}
+FROM judged WHERE failed_column IS NULL
+"""

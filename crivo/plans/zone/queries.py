@@ -5,6 +5,9 @@ from dataclasses import asdict
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from crivo.plans.zone.archiving import RAW_DATASETS, describe_archive, load_archive
+from crivo.plans.zone.datasets import DATASETS
+from crivo.plans.zone.refined import refine_days
 from crivo.plans.zone.refresh import refresh_zone
 from crivo.plans.zone.restore import restore_raw_zone
 from crivo.plans.zone.tables import load_tables
@@ -30,3 +33,18 @@ def trusted_tables_load(spark: SparkSession, archive: str) -> DataFrame:
     root = _restored_zone(spark, archive)
     refresh_zone(spark, root)
     return load_tables(spark, root)
+
+
+def refined_daily_table(spark: SparkSession, archive: str) -> DataFrame:
+    """Join the refreshed trusted files by day: weather, medical no-shows and cancellations."""
+    root = _restored_zone(spark, archive)
+    refresh_zone(spark, root)
+    trusted = (dataset.folder(root, "trusted") for dataset in DATASETS.values())
+    return refine_days(spark, *trusted, f"{root}/refined")
+
+
+def raw_archive_load(spark: SparkSession, archive: str) -> DataFrame:
+    """Load the restored raw files of all datasets into a new archive, and describe its columns."""
+    root = scratch_folder(spark, "zone")
+    restore_raw_zone(spark, archive, root, RAW_DATASETS, prefix_ids=False)
+    return describe_archive(spark, f"{root}/archive", load_archive(spark, root, f"{root}/archive"))

@@ -1,25 +1,32 @@
 """Restoring the zone's raw folders from the archive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from crivo.concurrency import side_by_side
-from crivo.plans.zone.datasets import APPOINTMENTS, CANCELLATIONS, DATASETS, Dataset
-from crivo.sources import layouts
+from crivo.plans.zone.archiving import EXPORTS
+from crivo.plans.zone.datasets import DATASETS
 from crivo.sources.archive import read_table
 from crivo.sources.restore import restore_export, restore_station_files
 
-_EXPORTS = {APPOINTMENTS: layouts.APPOINTMENTS, CANCELLATIONS: layouts.CANCELLATIONS}
-
 
-def restore_raw_zone(spark: SparkSession, archive: str, root: str) -> None:
-    """Write every dataset's raw files under ``root``, as they were delivered."""
+def restore_raw_zone(
+    spark: SparkSession,
+    archive: str,
+    root: str,
+    datasets: Sequence[str] = tuple(DATASETS),
+    prefix_ids: bool = True,
+) -> None:
+    """Write the raw files of some datasets under ``root``, as they were delivered."""
 
-    def restore(dataset: Dataset) -> None:
-        raw = dataset.folder(root, "raw")
-        if export := _EXPORTS.get(dataset):
+    def restore(dataset: str) -> None:
+        raw = f"{root}/{dataset}/raw"
+        if export := EXPORTS.get(dataset):
             restore_export(read_table(spark, archive, export.table), export, raw)
         else:
-            files = read_table(spark, archive, "weather_files")
-            restore_station_files(files, read_table(spark, archive, "weather_readings"), raw)
+            files = read_table(spark, archive, f"{dataset}_files")
+            lines = read_table(spark, archive, f"{dataset}_readings")
+            restore_station_files(files, lines, raw, prefix_ids)
 
-    side_by_side(spark, restore, list(DATASETS.values()))
+    side_by_side(spark, restore, datasets)

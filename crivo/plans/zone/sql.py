@@ -1,8 +1,15 @@
 """What the zone's queries return, stated in DuckDB's SQL."""
 
+from collections.abc import Iterator
+
+from crivo.functions.sql import season, weekday
 from crivo.plans.appointments.sql import APPOINTMENTS_CLEAN
 from crivo.plans.salon.sql import CANCELLATIONS_CLEAN
+from crivo.plans.weather.days import MEASURE_NAMES
 from crivo.plans.weather.sql import ACCEPTED_FILES, POOLED_DAYS, WEATHER_DAILY
+from crivo.plans.zone.archiving import EXPORTS, NETWORKS
+from crivo.sources.archive import SCHEMAS
+from crivo.sources.layouts import STATION_FIELDS
 
 TRUSTED_ZONE_REFRESH = f"""
 WITH counts(dataset, rows_read, rows_used, rows_written) AS (
@@ -31,3 +38,58 @@ SELECT dataset, coalesce(strftime(day, '%Y-%m'), 'UNKNOWN') AS year_month, count
     count(DISTINCT day) AS distinct_dates, min(day) AS first_date, max(day) AS last_date
 FROM dated GROUP BY 1, 2
 """
+
+REFINED_DAILY_TABLE = f"""
+WITH weather AS ({WEATHER_DAILY}), events(day_text, kind, outcome) AS (
+    SELECT "DATA", 'weather', NULL FROM weather
+    UNION ALL SELECT BOOKING_DATE, 'cancellation', NULL FROM ({CANCELLATIONS_CLEAN})
+    UNION ALL (
+        SELECT left(APPOINTMENTDAY, 10), 'appointment', NO_SHOW FROM ({APPOINTMENTS_CLEAN})
+        QUALIFY ROW_INDEX = max(ROW_INDEX) OVER (PARTITION BY APPOINTMENTID)
+    )
+), days AS (
+    SELECT day_text, strptime(day_text, '%d/%m/%Y')::DATE AS day,
+        count(*) FILTER (kind = 'appointment') AS appointment_count,
+        count(*) FILTER (outcome = '1') AS no_shows, count(*) FILTER (outcome = '0') AS attended,
+        count(*) FILTER (kind = 'cancellation') AS cancellations
+    FROM events WHERE day_text IS NOT NULL GROUP BY day_text
+)
+SELECT day AS "DATA", {", ".join(MEASURE_NAMES)}, {season("day")} AS CLASSIFICACAO_ESTACAO,
+    CLASSIFICACAO_TEMP_MEDIA, {weekday("day")} AS DIA_SEMANA, appointment_count, no_shows, attended,
+    no_shows / nullif(no_shows + attended, 0) AS no_show_rate, cancellations
+FROM days LEFT JOIN weather ON day_text = weather."DATA"
+"""
+
+
+def _archived_columns() -> Iterator[tuple[str, str, str, str]]:
+    """Table, column, value and source of all that comes back from the raw files."""
+
+    def latin_1(text: str) -> str:
+        return rf"regexp_replace({text}, '[^\x00-\xFF]', '?', 'g')"
+
+    safe_name = r"regexp_replace(file_name, '[/\\:[:cntrl:]]', '_', 'g')"
+    name = f"CASE WHEN left({safe_name}, 1) IN ('_', '.') THEN file_id || '-' ELSE '' END || {safe_name}"
+    station = {"station": f"split_part({name}, '_', 1)"}
+    preamble = " || chr(10) || ".join(f"coalesce(preamble[{line}], '')" for line in range(1, 9))
+    heads = {"file_name": name, "preamble": latin_1(preamble), "header_line": latin_1("header_line")}
+    fields = {field: f"nullif({latin_1(f't.{field}')}, '')" for field in STATION_FIELDS}
+    for network in NETWORKS:
+        files, lines = f"{network}_files", f"{network}_readings"
+        for column, value in (station | heads).items():
+            yield files, column, value, files
+        for column, value in (station | fields).items():
+            yield lines, column, value, f"{lines} t JOIN {files} USING (file_id)"
+    for export in EXPORTS.values():
+        for column in export.headers:
+            yield export.table, column, f"nullif(t.{column}::VARCHAR, '')", f"{export.table} t"
+
+
+def _described(table: str, column: str, value: str, source: str) -> str:
+    kinds = dict(declared.split() for declared in SCHEMAS[table].split(","))
+    characters = "coalesce(sum(length(v)), 0)" if "string" in kinds[column] else "NULL"
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+        count(v) AS filled, count(DISTINCT v) AS distinct_values, {characters}::BIGINT AS characters
+    FROM (SELECT {value} AS v FROM {source})"""
+
+
+RAW_ARCHIVE_LOAD = " UNION ALL ".join(_described(*column) for column in _archived_columns())

@@ -46,6 +46,8 @@ def split_spark(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_archive() -> str:
     """Two years of realistic data."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -233,5 +233,6 @@ def write_archive(folder: Path, tables: dict[str, list]) -> str:
 
 
 def odd_tables(seed: int = 7) -> dict[str, list]:
-    """The rows of all nine tables."""
-    return _Maker(seed).tables()
+    """The rows of all eleven tables."""
+    files, lines = _Maker(seed + 1).weather()
+    return _Maker(seed).tables() | {"observer_files": files[:9], "observer_readings": lines[:600]}

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state is compared with that SQL, on two archives."""
 
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -60,6 +61,7 @@ def runs(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
         (item.callspec.params["archive"], item.callspec.params["name"])
         for item in request.session.items
         if item.originalname == "test_query_matches_its_sql"
+        and (item.callspec.params["archive"] == "odd_archive" or "TEST_DATA_DIR" in os.environ)
     ]
     with ThreadPoolExecutor(max_workers=6) as pool:
         yield {
@@ -71,7 +73,8 @@ def runs(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 
 @pytest.mark.parametrize("archive", ["sample_archive", "odd_archive"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(runs, archive, name):
+def test_query_matches_its_sql(request, runs, archive, name):
+    request.getfixturevalue(archive)
     actual, expected = runs.pop((archive, name)).result()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
