@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crivo.functions.geo import chord_m, distance_m, in_space, is_located
 from crivo.operators.components import connected_components
 from crivo.operators.tables import spread, union_by_name
-from crivo.scratch import stage
+from crivo.scratch import Workspace, stage
 
 DIRECT_PAIRS = 1024
 """Two cells are compared point by point if that takes no more distances than this."""
@@ -65,20 +65,22 @@ def _links_between_cells(points: DataFrame, edge: float, max_distance_m: int) ->
 
     boxes = _boxes(points, edge)
     pairs = _nearby_pairs(boxes)
-    found = []
-    while True:
-        in_reach = _beside(pairs, boxes).where(_box_gap() <= chord_m(max_distance_m + 0.5))
-        judged = stage(in_reach.select(*pairs.columns, verdict.alias("verdict")))
-        linked = judged.where(F.col("verdict") == "LINKED").select(*homes)
-        unsettled = judged.join(linked, homes, "anti")
-        sparse, crowded = (unsettled.where(F.col("verdict") == v) for v in ("SPARSE", "CROWDED"))
-        members = points.select(_cell(edge).alias("cell"), "position")
-        found += [linked, _beside(sparse, members).where(is_link).select(*homes)]
-        if edge < _SAME_PLACE_M or crowded.isEmpty():
-            return union_by_name(*found).distinct()
-        edge /= 2
-        boxes = _boxes(points, edge)
-        pairs = _halved(crowded, boxes)
+    with Workspace() as work:
+        found, judged = [], None
+        while True:
+            in_reach = _beside(pairs, boxes).where(_box_gap() <= chord_m(max_distance_m + 0.5))
+            judged = work.stage(in_reach.select(*pairs.columns, verdict.alias("verdict")), judged)
+            linked = judged.where(F.col("verdict") == "LINKED").select(*homes)
+            waiting = judged.join(linked, homes, "anti")
+            sparse, crowded = (waiting.where(F.col("verdict") == v) for v in ("SPARSE", "CROWDED"))
+            members = points.select(_cell(edge).alias("cell"), "position")
+            compared = _beside(sparse, members).where(is_link).select(*homes)
+            found.append(work.stage(linked.union(compared).distinct()))
+            if edge < _SAME_PLACE_M or crowded.isEmpty():
+                return work.keep(union_by_name(*found))
+            edge /= 2
+            boxes = _boxes(points, edge)
+            pairs = _halved(crowded, boxes)
 
 
 def _cell(edge: float) -> Column:

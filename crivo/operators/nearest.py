@@ -2,7 +2,8 @@
 
 Points that follow each other on a Z-order curve are usually close, and the distance to them
 is a bound on that to the true neighbours. Each position then searches only that radius, in a
-grid whose cells fit it: small ones in a city, huge ones for a lone island.
+grid whose cells fit it: small ones in a city, huge ones for a lone island. Where a huge cell
+holds a city, the city is dealt out to many tasks.
 """
 
 from functools import reduce
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crivo.functions.geo import EARTH_RADIUS_M, distance_m, in_space, is_located
+from crivo.operators.salting import salted_join
 from crivo.scratch import stage
 
 _POSITION = ["latitude", "longitude"]
@@ -82,24 +84,34 @@ def _interleaved(coordinates: list[Column]) -> Column:
 
 def _within_radius(searches: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each position with the candidates inside its radius, which touches eight cells at most."""
-    edges = [edge for (edge,) in searches.select("edge").distinct().collect()]
-    placed = candidates.withColumn("edge", F.explode(F.lit(edges).cast("array<bigint>")))
     edge, radius = F.col("edge"), F.col("radius")
+    placed = _in_searched_grids(candidates, searches)
     for axis in _AXES:
         first, last = (F.floor((F.col(axis) + reach) / edge) for reach in (-radius, radius))
         searches = searches.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
         placed = placed.withColumn(f"cell_{axis}", F.floor(F.col(axis) / edge))
-    placed = placed.select(*_CELL, "neighbour", F.struct(*_POSITION).alias("there"))
-
-    # Spark's size estimates overlook how both sides were multiplied, so it must not broadcast.
+    placed = stage(placed.select(*_CELL, "neighbour", F.struct(*_POSITION).alias("there")))
+    crowds = placed.groupBy(*_CELL).agg(F.count("*").alias("n_rows"))
     return (
-        searches.join(placed.hint("merge"), _CELL)
+        salted_join(placed, stage(searches.drop(*_AXES)), _CELL, "neighbour", sizes=crowds)
         .withColumn("distance_m", distance_m(F.struct(*_POSITION), F.col("there")))
         .where(F.col("distance_m") <= radius)
         .select(*_POSITION, "neighbour", "distance_m")
     )
 
 
+def _in_searched_grids(candidates: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each candidate with every cell ``edge`` in whose searches' bounding box it lies."""
+    lows = (F.min(F.col(axis) - F.col("radius")).alias(f"low_{axis}") for axis in _AXES)
+    highs = (F.max(F.col(axis) + F.col("radius")).alias(f"high_{axis}") for axis in _AXES)
+    # Edges are powers of two up to the size of the Earth, so there are fewer than thirty boxes.
+    boxes = searches.groupBy("edge").agg(*lows, *highs).select(F.collect_list(F.struct("*")))
+    placed = candidates.withColumn("boxes", boxes.scalar()).select("*", F.inline("boxes"))
+    for axis in _AXES:
+        placed = placed.where(F.col(axis).between(F.col(f"low_{axis}"), F.col(f"high_{axis}")))
+    return placed
+
+
 def _ranked(pairs: DataFrame, per: list[str], count: int) -> DataFrame:
     closest_first = Window.partitionBy(*per).orderBy("distance_m", "neighbour")
     ranked = pairs.withColumn("rank", F.row_number().over(closest_first))

@@ -1,15 +1,20 @@
 """What keeps the jobs fast and safe on a cluster: the shape of their plans, and shared scratch."""
 
 import re
+from collections import Counter
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from crivo import scratch
 from crivo.catalog import queries
 from crivo.errors import SetupError
+from crivo.operators import salting
 from crivo.operators.cleaning import sift
 from crivo.plans.appointments.cleaning import TRUSTED_STEPS
+from crivo.plans.appointments.places import with_weather
 from crivo.plans.salon.cleaning import CANCELLATION_STEPS
 from crivo.plans.weather.daily_job import read_station_lines
 from crivo.plans.weather.days import pooled_days
@@ -17,7 +22,7 @@ from crivo.sources.archive import read_table
 from crivo.sources.layouts import APPOINTMENTS, CANCELLATIONS
 from crivo.storage import Location
 from tests.support.files import station_line, write_station_file
-from tests.support.tables import plan_of
+from tests.support.tables import frame, plan_of, rows
 
 
 @pytest.fixture
@@ -75,6 +80,56 @@ def test_no_task_gets_all_readings_of_a_station(plan, name):
     assert not re.search(r"hashpartitioning\(station#\d+, \d+\)|SinglePartition", plan(name))
 
 
+@pytest.fixture
+def shuffling_spark(spark):
+    """A session that broadcasts nothing by itself, and to which a few kilobytes are a lot."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    return session
+
+
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 50)
+    shuffling_spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    table = shuffling_spark.range(6000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 500))
+    groups = table.groupBy("key").agg(F.count("*").alias("n_rows"))
+    joined = salting.salted_join(table, groups, ["key"], "id")
+    found = rows(joined.select("id", "key", "n_rows", F.spark_partition_id()))
+    assert sorted(row[0] for row in found) == list(range(6000))
+    assert {row[2] for row in found if row[1] is None} == {2000}
+    assert max(Counter(row[3] for row in found).values()) < 1300
+
+
+def test_the_join_of_a_crowded_neighbourhood_is_split(shuffling_spark):
+    place = F.when(F.col("id") % 3 == 0, "SE").otherwise(F.format_string("%d", F.col("id") % 99))
+    visits = shuffling_spark.range(0, 30_000, numPartitions=4).withColumns(
+        {"place": place, "appointment_date": F.date_add(F.lit(date(2024, 1, 1)), F.hash("id") % 99)}
+    )
+    days = "station string, DATA date, PRECIPITACAO_TOTAL_MM double, TEMP_MEDIA_C double"
+    joined = with_weather(
+        visits,
+        frame(shuffling_spark, "neighbourhoods", [(1, "Sé", "S")]),
+        frame(shuffling_spark, f"{days}, CLASSIFICACAO_TEMP_MEDIA string", [("S", date(2024, 1, 1))]),
+    )
+    assert len(joined.collect()) == 30_000
+    assert re.search(r"Join\(skew=true\) \[place", plan_of(joined))
+
+
+def test_a_workspace_removes_its_own_spent_tables_and_nothing_else(spark, tmp_path):
+    with scratch.Workspace() as work:
+        first = work.stage(spark.range(3))
+        second = work.stage(first.where("id > 0"), replacing=first)
+        result = work.keep(second.where("id > 1"))
+    assert not any(Location(spark, path).exists() for path in first.inputFiles() + second.inputFiles())
+    assert rows(result) == [(2,)]
+    Location(spark, str(tmp_path)).discard_scratch()
+    assert tmp_path.exists()
+
+
 def test_a_preview_does_not_sort_the_table(plan):
     assert plan("ordered_preview").startswith("TakeOrderedAndProject")
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crivo.operators import linkage
+from crivo.operators import linkage, salting
 from crivo.operators.components import connected_components
 from crivo.operators.effects import date_levels
 from crivo.operators.fuzzy import similar_pairs
@@ -59,7 +59,9 @@ def scattered_points():
 
 
 class TestSpatial:
-    def test_nearest_neighbours(self, split_spark, scattered_points):
+    @pytest.mark.parametrize("rows_per_salt", [10, 10_000])
+    def test_nearest_neighbours(self, split_spark, scattered_points, monkeypatch, rows_per_salt):
+        monkeypatch.setattr(salting, "ROWS_PER_SALT", rows_per_salt)
         names = [point[0] for point in scattered_points]
         expected = []
         for name, distances in zip(names, distance_matrix(scattered_points).tolist()):
