@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from crivo.llm.batches import Columns, Ragged, arrow_schema, as_table, map_slices
 from crivo.llm.corpus import lot, texts_of
 from crivo.llm.signature_tree import similar_sets
-from crivo.llm.skew import only_ids, salted_join, without_ids
+from crivo.llm.skew import only_ids, without_ids
 from crivo.llm.words import lower_words, scramble, shingles
 from crivo.operators.components import connected_components
+from crivo.operators.salting import salted_join
 from crivo.scratch import Workspace
 
 _SET = ["set_id", "n_shingles"]

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crivo.llm.corpus import lot, symbol_share, texts_of, word_count
-from crivo.llm.skew import salted_join, with_sum_before
+from crivo.llm.skew import with_sum_before
 from crivo.operators.ordering import with_row_index
+from crivo.operators.salting import salted_join
 from crivo.scratch import Workspace
 
 _LEAST_QUALITY = 1e-9

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from crivo.llm.corpus import lot, texts_of
 from crivo.llm.kneser_ney import fit_kneser_ney, perplexities
-from crivo.llm.skew import only_ids, salted_join
+from crivo.llm.skew import only_ids
+from crivo.operators.salting import salted_join
 from crivo.scratch import Workspace
 
 # Quantiles come from exact counts per thousandth of a power of ten.

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from crivo.llm.corpus import lot, texts_of
-from crivo.llm.skew import salted_join, with_sum_before
+from crivo.llm.skew import with_sum_before
+from crivo.operators.salting import salted_join
 from crivo.scratch import Workspace, stage
 
 _LOTS_PER_SHARD = 128

@@ -1,47 +1,16 @@
-"""Joins and running sums that stay even when one key holds a large share of the rows."""
+"""Running sums over hot keys, and filters by id that spare texts a shuffle where they can."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crivo.llm.corpus import lot
+from crivo.operators.salting import join_with_nulls
 from crivo.scratch import stage
 
-ROWS_PER_SALT = 20_000
-MAX_SALTED_KEYS = 10_000
 MAX_BROADCAST_IDS = 1_000_000
 
 
-def salted_join(
-    rows: DataFrame,
-    groups: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "inner",
-    sizes: DataFrame | None = None,
-) -> DataFrame:
-    """Give rows the columns of their group. Null keys match each other.
-
-    The column ``n_rows`` of ``sizes``, by default of ``groups``, tells how many rows each key has.
-    The rows of a large key are dealt by ``spread_by`` into parts of about ``ROWS_PER_SALT``, each
-    of which meets its own copy of the group. Only the ``MAX_SALTED_KEYS`` largest keys are
-    broadcast for that; no other key can hold more than a ten-thousandth of the rows.
-    """
-    large = (groups if sizes is None else sizes).where(F.col("n_rows") > ROWS_PER_SALT)
-    largest = large.orderBy(F.desc("n_rows"), *keys).limit(MAX_SALTED_KEYS)
-    hot = largest.select(*keys, F.ceil(F.col("n_rows") / ROWS_PER_SALT).alias("_salts"))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(table: DataFrame, salt: Column) -> DataFrame:
-        marked = _join_with_nulls(table, F.broadcast(hot), keys, "left")
-        return marked.withColumn("_salt", salt).drop("_salts")
-
-    dealt = salted(rows, lot(salts, spread_by))
-    copied = salted(groups, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join_with_nulls(dealt, copied, [*keys, "_salt"], how).drop("_salt")
-
-
 def with_sum_before(
     table: DataFrame, key: str, bucket: Column, order_by: Sequence[str], amount: Column, name: str
 ) -> DataFrame:
@@ -61,7 +30,7 @@ def with_sum_before(
     totals = rows.groupBy(*group).agg(F.sum(amount).alias("_total"))
     starts = totals.select(*group, sum_before(F.col("_total"), [key], ["_bucket"]).alias("_start"))
     before = F.col("_start") + sum_before(amount, group, order_by)
-    return _join_with_nulls(rows, starts, group, "inner").select(*table.columns, before.alias(name))
+    return join_with_nulls(rows, starts, group, "inner").select(*table.columns, before.alias(name))
 
 
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -79,9 +48,3 @@ def _filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     listed = stage(ids.select(F.col(ids.columns[0]).alias("listed_id")).distinct())
     side = F.broadcast(listed) if listed.count() <= MAX_BROADCAST_IDS else listed
     return docs.join(side, docs["doc_id"] == listed["listed_id"], how)
-
-
-def _join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    twins = {key: f"_other_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
