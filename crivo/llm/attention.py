@@ -62,7 +62,8 @@ class Windows:
         inputs, targets = stream[:-1].reshape(-1, context), stream[1:].reshape(-1, context)
         left = ids.lengths()[owners.values] - owners.places() * context
         scored = np.arange(context) <= left[:, None]
-        return cls(np.hstack([inputs[rows - 1], inputs[rows]]), targets[rows], scored, owners.values)
+        overlapping = np.hstack([inputs[rows - 1], inputs[rows]])
+        return cls(overlapping, targets[rows], scored, owners.values)
 
     def batches(self, size: int, order: np.ndarray | None = None) -> Iterator["Windows"]:
         order = np.arange(len(self.owners)) if order is None else order

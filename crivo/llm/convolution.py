@@ -47,7 +47,8 @@ def hashed_words(column: pa.Array) -> Ragged:
     """Per text, a row for each run of letters and digits: the buckets of its word and its stem."""
     texts = Ragged.of_bytes(pc.utf8_lower(column))
     data = texts.values
-    starts, ends = find_runs(texts, between(data, "a", "z") | between(data, "0", "9") | (data > 127))
+    in_word = between(data, "a", "z") | between(data, "0", "9") | (data > 127)
+    starts, ends = find_runs(texts, in_word)
     words = hash_runs(texts, starts, ends)
     stems = hash_runs(texts, starts, np.minimum(ends, starts + STEM_BYTES))
     buckets = np.column_stack([words.values, stems.values >> 32]).astype(np.uint32)
@@ -99,7 +100,7 @@ class TextClassifier:
         """Of the mean log loss: by the parameters, and rows of the embeddings with theirs."""
         weights = named_views(self.parameters, self._shapes)
         padded, responses, offsets = self._convolve(rows)
-        peaks = np.array([at + responses[:, at:end].argmax(axis=1) for at, end in pairwise(offsets)])
+        peaks = np.array([at + responses[:, at:end].argmax(1) for at, end in pairwise(offsets)])
         features, scores = self._classify(responses[np.arange(len(responses)), peaks])
 
         gradient = np.zeros_like(self.parameters)

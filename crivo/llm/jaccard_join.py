@@ -125,7 +125,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     if repeated.isEmpty():
         return single
     longest = F.struct(F.octet_length("text"), "text")
-    chosen = only_ids(docs, repeated).groupBy("doc_id").agg(F.max_by(F.struct("*"), longest).alias("row"))
+    versions = only_ids(docs, repeated).groupBy("doc_id")
+    chosen = versions.agg(F.max_by(F.struct("*"), longest).alias("row"))
     return single.union(chosen.select("row.*"))
 
 
@@ -207,7 +208,8 @@ def _in_blocks(work: Workspace, candidates: DataFrame, similarity: Similarity) -
         F.slice("shared", 1, shared - needed + 1).alias("prefix"),
         lot(shelves, _anchor(similarity)).alias("shelf"),
     )
-    fill = F.greatest(F.count("*") / similarity.block_sets, F.sum("volume") / similarity.block_shingles)
+    by_count = F.count("*") / similarity.block_sets
+    fill = F.greatest(by_count, F.sum("volume") / similarity.block_shingles)
     parts = shelved.groupBy("shelf").agg(F.count("*").alias("n_rows"), F.ceil(fill).alias("parts"))
     block = lot(F.col("parts"), "set_id") * shelves + F.col("shelf")
     placed = salted_join(shelved, work.stage(parts), ["shelf"], "set_id")
@@ -250,7 +252,8 @@ def _join_blocks(
         return as_table(report(tile, *similar_sets(shared, sizes, similarity.ratio, split)), fields)
 
     ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    tiles = candidates.withColumn("anchor", _anchor(similarity)).join(visits.withColumns(ends), _SET)
+    anchored = candidates.withColumn("anchor", _anchor(similarity))
+    tiles = anchored.join(visits.withColumns(ends), _SET)
     return tiles.groupBy(*ends).applyInArrow(join, schema)
 
 
@@ -260,7 +263,8 @@ def _anchor(similarity: Similarity) -> Column:
 
 def _pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray, overlaps: np.ndarray) -> Columns:
     ids, sizes = tile["first_id"].to_numpy(), tile["n_shingles"].to_numpy()
-    return *np.sort([ids[left], ids[right]], axis=0), overlaps / (sizes[left] + sizes[right] - overlaps)
+    unions = sizes[left] + sizes[right] - overlaps
+    return *np.sort([ids[left], ids[right]], axis=0), overlaps / unions
 
 
 def _spanning_edges(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> Columns:

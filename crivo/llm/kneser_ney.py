@@ -145,5 +145,6 @@ def _key(words: Sequence[str]) -> Column:
     key = F.lit(len(words))
     for back, word in enumerate(words):
         bits = back * ROTATION % 64
-        key = key.bitwiseXOR(F.shiftleft(word, bits).bitwiseOR(F.shiftrightunsigned(word, -bits % 64)))
+        rotated = F.shiftleft(word, bits).bitwiseOR(F.shiftrightunsigned(word, -bits % 64))
+        key = key.bitwiseXOR(rotated)
     return key

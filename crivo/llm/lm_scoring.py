@@ -2,7 +2,7 @@
 
 Both models learn from every training document. The attention model is trained by local steps and
 averaging (McDonald et al., "Distributed Training Strategies for the Structured Perceptron",
-2010): in each round every task goes on from the shared parameters with its own documents, and Spark
+2010): in each phase every task goes on from the shared parameters with its own documents, and Spark
 averages the results by the tokens behind them.
 """
 
@@ -29,13 +29,13 @@ from crivo.scratch import Workspace
 
 @dataclass(frozen=True)
 class Training:
-    """An epoch deals all documents out to the ``rounds``, each a share and a learning rate.
+    """An epoch deals all documents out to the ``phases``, each a share and a learning rate.
 
-    The first rounds are short, so that the tasks agree on a direction before they work for long.
+    The first phases are short, so that the tasks agree on a direction before they work for long.
     """
 
     sizes: Architecture = Architecture()
-    rounds: tuple[tuple[int, float], ...] = ((1, 0.02), (3, 0.02), (12, 0.01), (48, 0.004))
+    phases: tuple[tuple[int, float], ...] = ((1, 0.02), (3, 0.02), (12, 0.01), (48, 0.004))
     epochs: int = 1
     batch_windows: int = 128
     seed: int = 0
@@ -98,10 +98,10 @@ def train_attention_model(
 ) -> AttentionModel:
     """Learn from all rows of ``doc_id`` and binary ``ids``. Only model-sized sums are collected."""
     model = AttentionModel(_subword_counts(encoded, subwords), training.sizes, training.seed)
-    shares = sum(share for share, _ in training.rounds)
+    shares = sum(share for share, _ in training.phases)
     for epoch in range(training.epochs):
         turn, first = lot(shares, "doc_id", F.lit(training.seed), F.lit(epoch)), 0
-        for share, rate in training.rounds:
+        for share, rate in training.phases:
             lesson = encoded.where(turn.between(first, first + share - 1)).select("ids")
             model.parameters = _averaged_steps(lesson, model, subwords.dtype, rate, training)
             first += share
@@ -109,7 +109,7 @@ def train_attention_model(
 
 
 def attention_scores(encoded: DataFrame, model: AttentionModel, subwords: Subwords) -> DataFrame:
-    """Per ``doc_id``: the ``n_subwords`` that were scored, the end included, and their ``score``."""
+    """Per ``doc_id``: the ``n_subwords`` that were scored, with the end, and their ``score``."""
     dtype = subwords.dtype
 
     def score(batch: pa.RecordBatch) -> Columns:
@@ -136,7 +136,7 @@ def _subword_counts(encoded: DataFrame, subwords: Subwords) -> np.ndarray:
 def _averaged_steps(
     lesson: DataFrame, model: AttentionModel, dtype: np.dtype, rate: float, training: Training
 ) -> np.ndarray:
-    """The parameters after one round. Each task's token count follows its weighted parameters."""
+    """The parameters after one phase. Each task's token count follows its weighted parameters."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         learner, random, tokens = copy.deepcopy(model), np.random.default_rng(training.seed), 0

@@ -104,7 +104,9 @@ def pack_documents(
     return grouped.applyInArrow(pack, PIECES)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """Per ``sequence_id``: its ``n_tokens``, its padded ``ids``, and the ``offsets`` of its pieces.
 
     The offsets are what a trainer needs to keep attention within each document.

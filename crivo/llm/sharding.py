@@ -1,7 +1,7 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
 After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs" (WSDM
-2013). Linked documents start in random shards and move, round by round, to the shard of most of
+2013). Linked documents start in random shards and move, sweep by sweep, to the shard of most of
 their neighbours, as far as its capacity allows. Documents without links then level the shards.
 Everything is DataFrame operations; only totals per lot are collected, and the number of lots
 depends on the number of shards alone.
@@ -42,7 +42,7 @@ def shard_documents(
     links: DataFrame,
     shards: int,
     slack: float = 0.005,
-    max_rounds: int = 10,
+    max_sweeps: int = 10,
     seed: int = 0,
 ) -> DataFrame:
     """The manifest of the shards. Per row: ``doc_id``, ``size``, ``crc32``, ``shard``, ``slot``.
@@ -50,7 +50,7 @@ def shard_documents(
     A size is the UTF-8 bytes of the text and one for a separator. ``links`` has two columns of
     ids; direction and repeats do not matter, and null or unknown ends are ignored. No move takes
     a shard above the mean size by more than ``slack``, so a group too large for one shard is split.
-    Every round lowers the number of cut links. Slots count from 0 in a random order.
+    Every sweep lowers the number of cut links. Slots count from 0 in a random order.
 
     A null or empty text has size 1 and checksum 0. Rows that share an id share a shard, each in its
     own slot. A document stays where it is if another shard only ties with its own.
@@ -65,8 +65,8 @@ def shard_documents(
 
         linked, loads = _deal(nodes.where(F.col("n_rows") > 0), np.zeros(shards, np.int64), seed)
         linked, closed = work.stage(linked), set()
-        for round_number in range(max_rounds):
-            draw = F.xxhash64("doc_id", F.lit(seed), F.lit(round_number))
+        for sweep in range(max_sweeps):
+            draw = F.xxhash64("doc_id", F.lit(seed), F.lit(sweep))
             wishes = work.stage(_wishes(linked, edges, closed, draw))
             if wishes.isEmpty():
                 break

@@ -1,6 +1,6 @@
 """Joining two blocks of sets by Jaccard similarity, in a dual traversal of signature trees.
 
-A leaf is a set, as a bitmap of its tokens. A node holds the OR of the bitmaps below it and the range
+A leaf is the bitmap of a set's tokens. A node holds the OR of the bitmaps below it and the range
 of their sizes. What two nodes have in common bounds the overlap of every pair of sets below them,
 so a pair of nodes that cannot reach the threshold is dropped with all its descendants.
 """

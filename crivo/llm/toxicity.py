@@ -51,7 +51,7 @@ def judge_toxicity(
     unknown words, and repeated rows get the same score. Without labels nothing is toxic.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
-    known = marks.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = marks.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     reserved = lot(settings.calibration_part, "doc_id") == 0
     classifier = train_classifier(docs, known.where(~reserved), settings)
     with Workspace() as work:
@@ -98,7 +98,8 @@ def language_thresholds(scores: DataFrame, labels: DataFrame, min_docs: int) ->
     Thresholds are tried in hundredths. Of equally good ones, the nearest to the default wins.
     """
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
-    steps = scores.join(labels, "doc_id", "left").groupBy("lang", step.alias("step"), "label").count()
+    labelled = scores.join(labels, "doc_id", "left")
+    steps = labelled.groupBy("lang", step.alias("step"), "label").count()
     languages = steps.groupBy("lang").agg(
         F.sum("count").alias("n_rows"),
         F.collect_list(F.struct("step", "label", "count")).alias("histogram"),
@@ -114,7 +115,8 @@ def language_thresholds(scores: DataFrame, labels: DataFrame, min_docs: int) ->
         return F.struct(errors, F.abs(value - DEFAULT_THRESHOLD), value.alias("value"))
 
     best = F.array_min(F.transform(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1)), trial))
-    fewer = F.least(documents(lambda cell: cell.label == 0), documents(lambda cell: cell.label == 1))
+    clean, toxic = documents(lambda cell: cell.label == 0), documents(lambda cell: cell.label == 1)
+    fewer = F.least(clean, toxic)
     threshold = F.when(fewer >= min_docs, best["value"]).otherwise(DEFAULT_THRESHOLD)
     return languages.select("lang", "n_rows", threshold.alias("threshold"))
 

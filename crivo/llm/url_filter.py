@@ -111,7 +111,8 @@ def judge_urls(
 
         ruling = _longest_rule(rules)
         learnt = F.when(F.col("purity") >= settings.block_purity, BLOCK).otherwise(ALLOW)
-        verdict = ruling["name"].alias("rule"), F.coalesce(ruling["verdict"], learnt).alias("verdict")
+        final = F.coalesce(ruling["verdict"], learnt)
+        verdict = ruling["name"].alias("rule"), final.alias("verdict")
         judged = salted_join(urls, rated, ["host", "route"], "page_id")
         return work.keep(judged.select("page_id", "host", "path", *verdict, "template", "purity"))
 
@@ -158,7 +159,8 @@ def _with_templates(work: Workspace, routes: DataFrame, settings: TemplateSettin
 def _named_branches(branches: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The branches without siblings, and those that a two-proportion test tells from theirs."""
     nodes = _totals(branches, ["template"], "all_")
-    rows = salted_join(branches.withColumnRenamed("n_rows", "routes"), nodes, ["template"], "segment")
+    sized = branches.withColumnRenamed("n_rows", "routes")
+    rows = salted_join(sized, nodes, ["template"], "segment")
     own, everyone = F.col("labelled"), F.col("all_labelled")
     share = F.try_divide("all_bad", everyone)
     variance = own * share * (1 - share) * (1 - F.try_divide(own, everyone))

@@ -39,7 +39,9 @@ def test_remembered_words_give_the_ids_of_the_plain_tokenizer(subwords):
     letters = list("aB's1é日 \t\n\r\x00\u00a0\u2003\u0085.   ")
     chance = np.random.default_rng(0)
     texts = [text or "" for text in ODD_TEXTS]
-    texts += ["".join(letters[n] for n in chance.integers(len(letters), size=25)) for _ in range(3000)]
+    texts += [
+        "".join(letters[n] for n in chance.integers(len(letters), size=25)) for _ in range(3000)
+    ]
     plain = Tokenizer.from_str(subwords.definition)
     plain.encode_special_tokens = True
     batches = pa.table({"text": texts}).to_batches(500)
@@ -49,13 +51,17 @@ def test_remembered_words_give_the_ids_of_the_plain_tokenizer(subwords):
 
 def test_slices_are_bounded_and_keep_every_row_whole():
     texts = ["ab", "", "c" * 50, "de", "fg", "hi", ""]
-    parts = [part["text"].to_pylist() for part in slices([pa.record_batch({"text": texts})], size=4)]
+    parts = [
+        part["text"].to_pylist() for part in slices([pa.record_batch({"text": texts})], size=4)
+    ]
     assert parts == [["ab", "", "c" * 50], ["de", "fg"], ["hi", ""]]
 
 
 def test_sums_before_match_a_running_total(split_spark):
     table = split_spark.range(200).withColumn("key", F.nullif(F.col("id") % 3, F.lit(0)))
-    summed = skew.with_sum_before(table, "key", F.floor(F.col("id") / 17), ["id"], F.col("id"), "sum")
+    summed = skew.with_sum_before(
+        table, "key", F.floor(F.col("id") / 17), ["id"], F.col("id"), "sum"
+    )
     for number, _, before in rows(summed):
         assert before == sum(range(number % 3, number, 3))
 
@@ -79,7 +85,9 @@ def test_weights_add_up_alike_by_broadcast_and_by_join(spark, monkeypatch, frequ
     texts = [prose(n) for n in range(12)] + [""]
     keys = [row.view(np.int64).tolist() for row in tokens_of(pa.array(texts))]
     counts = Counter(sum(keys[:6], []))
-    table = frame(spark, "key long, count long, weight double", [(k, n, n / 4) for k, n in counts.items()])
+    table = frame(
+        spark, "key long, count long, weight double", [(k, n, n / 4) for k, n in counts.items()]
+    )
     found = records(lookup.sum_weights(texts_of(documents(spark, texts)), tokens_of, table))
     assert [(row["n_tokens"], row["n_found"], row["weight"]) for row in found] == [
         (len(row), sum(key in counts for key in row), sum(counts[key] for key in row) / 4)

@@ -13,7 +13,7 @@ from crivo.llm import signature_tree
 from crivo.llm.batches import Ragged
 from crivo.llm.jaccard_join import Similarity, similar_pairs, similarity_classes
 from crivo.operators import salting
-from tests.llm.support import documents, edited, odd_documents, prose, records, words_in
+from tests.llm.support import documents, edited, odd_documents, prose, words_in
 from tests.support.tables import frame, rows
 
 
@@ -53,7 +53,7 @@ def test_dual_traversal_finds_the_pairs_of_brute_force(sets, threshold):
 def test_unrelated_subtrees_are_pruned(monkeypatch):
     compared, count = [], signature_tree._common_bits
     monkeypatch.setattr(
-        signature_tree, "_common_bits", lambda *nodes: compared.append(len(nodes[1])) or count(*nodes)
+        signature_tree, "_common_bits", lambda *at: compared.append(len(at[1])) or count(*at)
     )
     twins = [frozenset(range(n // 2 * 100, n // 2 * 100 + 90 + n % 2)) for n in range(256)]
     assert len(tree_links(twins, Fraction(3, 4))) == 128
@@ -84,7 +84,7 @@ def test_classes_and_link_counts_match_brute_force(spark, monkeypatch, block_set
         low, high = sorted((components[one], components[other]))
         components = [low if found == high else found for found in components]
     expected = [
-        (n, len(sets[n]), components[n], sum(n in pair for pair in links)) for n in range(len(texts))
+        (n, len(sets[n]), components[n], sum(n in pair for pair in links)) for n in range(len(sets))
     ]
     found = similarity_classes(documents(spark, texts), Similarity(block_sets=block_sets))
     assert sorted(rows(found)) == expected
@@ -106,7 +106,7 @@ def test_pairs_and_membership_lose_no_link_at_other_settings(spark):
 def test_odd_rows(spark):
     twice = [(60, prose(7)), (61, prose(8)), (62, prose(7)), (62, prose(8))]
     docs = odd_documents(spark).unionByName(frame(spark, "doc_id long, text string", twice), True)
-    found = [(row["doc_id"], row["component_id"], row["n_links"]) for row in records(similarity_classes(docs))]
+    found = sorted(rows(similarity_classes(docs).drop("n_shingles")))
     assert found[:5] == [(0, 0, 0), (1, 1, 0), (2, 2, 0), (3, 3, 1), (4, 3, 1)]
     assert found[5:11] == [(5, 5, 0), (6, 6, 0), (7, 7, 0), (8, 8, 0), (50, 50, 1), (50, 50, 1)]
     assert found[11:] == [(60, 60, 1), (61, 60, 1), (62, 60, 1), (62, 60, 1)]

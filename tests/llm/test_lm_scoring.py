@@ -81,14 +81,16 @@ def test_the_trained_model_attends_beyond_the_last_token(spark, subwords):
         return "".join(f" {one} and {one if faithful else other} ." for one, other in pairs)
 
     texts = [echoes(n, True) for n in range(210)] + [echoes(n, False) for n in range(210, 220)]
-    training = Training(rounds=((1, 0.02), (3, 0.01)), epochs=2, batch_windows=16)
-    found = records(score_documents(documents(spark, texts), F.col("doc_id") < 200, subwords, training))
+    training = Training(phases=((1, 0.02), (3, 0.01)), epochs=2, batch_windows=16)
+    found = records(
+        score_documents(documents(spark, texts), F.col("doc_id") < 200, subwords, training)
+    )
     scores = [row["score"] for row in found]
     assert min(scores[200:210]) > max(scores[210:]) + 30
 
 
 def test_odd_rows_get_the_unigram_figures_of_plain_counting(spark, subwords):
-    training = Training(rounds=((1, 0.01),))
+    training = Training(phases=((1, 0.01),))
     found = records(score_documents(odd_documents(spark), F.col("doc_id") != 6, subwords, training))
     tokens = {n: [*words_in(text, lower=True), None] for n, text in enumerate(ODD_TEXTS)}
     tokens[50] = [*words_in(prose(50)), None] * 2
@@ -105,7 +107,7 @@ def test_odd_rows_get_the_unigram_figures_of_plain_counting(spark, subwords):
 
 
 def test_without_training_rows_all_subwords_are_equally_probable(spark, subwords):
-    docs, training = documents(spark, ["one two"]), Training(rounds=((1, 0.01),))
+    docs, training = documents(spark, ["one two"]), Training(phases=((1, 0.01),))
     (row,) = records(score_documents(docs, F.lit(None), subwords, training))
     assert row["score"] == pytest.approx(-3 * math.log10(subwords.size + 1))
     assert (row["train_tokens"], row["n_known"], row["base_score"]) == (0, 0, 0)

@@ -53,7 +53,8 @@ def test_symbols_lower_the_quality(spark):
 
 def test_odd_rows(spark):
     docs = odd_documents(spark)
-    quality = F.get(F.array(*map(F.lit, [None, float("nan"), -1.0, float("inf")])), F.col("doc_id").cast("int"))
+    odd_qualities = F.lit([None, float("nan"), -1.0, float("inf")])
+    quality = F.get(odd_qualities, F.col("doc_id").cast("int"))
     mix = mix_sources(docs, repeating_weights(docs, (1,)), quality)
     found = records(mix)
     assert [row["doc_id"] for row in found] == ODD_IDS

@@ -25,7 +25,8 @@ def test_the_tournament_tree_picks_the_first_bin_with_room(sizes):
 
 def test_odd_rows_can_be_read_back_from_the_sequences(spark, subwords):
     pieces = pack_documents(odd_documents(spark), subwords, 256, group_bytes=50_000).cache()
-    sequences = {row["sequence_id"]: row for row in records(assemble_sequences(pieces, 256, 7), "sequence_id")}
+    assembled = records(assemble_sequences(pieces, 256, pad_id=7), "sequence_id")
+    sequences = {row["sequence_id"]: row for row in assembled}
     parts, filled = defaultdict(Counter), Counter()
     for piece in records(pieces, "offset"):
         sequence = sequences[piece["sequence_id"]]
@@ -50,7 +51,8 @@ def test_odd_rows_can_be_read_back_from_the_sequences(spark, subwords):
 def test_packing_is_tight_and_does_not_depend_on_partitions(spark, subwords):
     docs = documents(spark, [prose(n, 3 + n * n % 211 // (1 + n % 3)) for n in range(600)])
     pieces = sorted(rows(pack_documents(docs, subwords, 512, group_bytes=80_000)))
-    assert pieces == sorted(rows(pack_documents(docs.repartition(3), subwords, 512, group_bytes=80_000)))
+    again = pack_documents(docs.repartition(3), subwords, 512, group_bytes=80_000)
+    assert pieces == sorted(rows(again))
     assert sum(piece[2] for piece in pieces) > 0.97 * 512 * len({piece[4] for piece in pieces})
 
 

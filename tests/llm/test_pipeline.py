@@ -16,7 +16,12 @@ def corpus(spark, tmp_path_factory) -> str:
     """300 texts, every fourth toxic; then a copy, a text and its near copy, and junk."""
     folder = tmp_path_factory.mktemp("corpus")
     texts, labels = labelled_texts(300)
-    texts += [texts[1], prose(900, 200), edited(prose(900, 200), 2, 0), prose(7).replace(" ", " | ")]
+    texts += [
+        texts[1],
+        prose(900, 200),
+        edited(prose(900, 200), 2, 0),
+        prose(7).replace(" ", " | "),
+    ]
     docs = documents(spark, texts, sources=("a", "b", "c"))
     pq.write_table(docs.toArrow(), folder / "documents.parquet")
     known = [(n, 1, label) for n, label in enumerate(labels[:200])]
@@ -48,7 +53,9 @@ def test_each_stage_acts_on_its_planted_cases_alone(spark, corpus):
 
 
 def test_odd_rows_and_extra_columns_pass_through_the_stages(spark, corpus):
-    harmless, sound, distinct, mixed, packed = ids_after_each_stage(spark, odd_documents(spark), corpus)
+    harmless, sound, distinct, mixed, packed = ids_after_each_stage(
+        spark, odd_documents(spark), corpus
+    )
     assert set(harmless) <= set(ODD_IDS) and harmless[-2:] == sound[-2:] == [50, 50]
     assert distinct == sorted(set(sound)) and set(sound) <= {6, 8, 50}
     assert packed == mixed and mixed.count(50) == 3

@@ -7,7 +7,14 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crivo.llm.quality_rules import RULES, Rule, cheapest_order, first_rejections, judge_by_rules, order_rules
+from crivo.llm.quality_rules import (
+    RULES,
+    Rule,
+    cheapest_order,
+    first_rejections,
+    judge_by_rules,
+    order_rules,
+)
 from crivo.llm.text_measures import Measures
 from tests.llm.support import ODD_IDS, ODD_TEXTS, documents, odd_documents, prose, records, words_in
 
@@ -47,7 +54,7 @@ def test_each_rule_catches_its_junk_and_limits_are_inclusive():
         " ".join(distinct[:10]): None,
         " ".join([refrain, *distinct[:39], refrain]): "repetitive",
         " ".join([refrain, *distinct, refrain]): None,
-        "\n".join(f"menu\nhome\nback\n{word} {word}s {word}y" for word in distinct): "repeated_lines",
+        "\n".join(f"menu\nhome\nback\n{w} {w}s {w}y" for w in distinct): "repeated_lines",
         " ".join(f"{word} {word}" for word in distinct): "stuttering",
         " | ".join(word * 2 for word in distinct): "symbols",
         " ".join("abcdefghijklmnop"): "short_words",
@@ -57,7 +64,8 @@ def test_each_rule_catches_its_junk_and_limits_are_inclusive():
         prose(1): None,
     }
     for rules in (RULES, RULES[::-1]):
-        assert first_rejections(Measures(pa.array(list(cases))), rules).to_pylist() == list(cases.values())
+        reasons = first_rejections(Measures(pa.array(list(cases))), rules)
+        assert reasons.to_pylist() == list(cases.values())
 
 
 def test_a_rejected_text_reaches_no_later_rule():

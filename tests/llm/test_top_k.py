@@ -42,7 +42,9 @@ def test_bounds_hold_and_spare_most_pairs(monkeypatch):
     scored, score = [], top_k._inner_products
     monkeypatch.setattr(top_k, "_inner_products", lambda *a: scored.append(len(a[1])) or score(*a))
     lengths, bars = np.linalg.norm(matrix, axis=1), np.full(6000, -np.inf)
-    block = pa.table({"vec_id": range(6000), "vector": list(matrix), "length": lengths, "bar": bars})
+    block = pa.table(
+        {"vec_id": range(6000), "vector": list(matrix), "length": lengths, "bar": bars}
+    )
     search_block(block[::60], block, 5, False)
     assert len(scored) < 20 and sum(scored[1:]) < 0.01 * 100 * 6000
 
@@ -51,7 +53,9 @@ def test_odd_rows(spark):
     records = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-3.0]), (3, []), (None, [9.0, 9.0])]
     records += [(4, None), (5, [None, 1.0]), (6, [math.nan, 1.0]), (7, [-math.inf, 1.0])]
     vectors = frame(spark, "vec_id long, vector array<double>", records)
-    vectors = vectors.selectExpr("*", *(f"'extra' AS {name}" for name in ("length", "block", "score")))
+    vectors = vectors.selectExpr(
+        "*", *(f"'extra' AS {name}" for name in ("length", "block", "score"))
+    )
     assert sorted(rows(top_inner_products(vectors.where("vec_id != 2"), vectors, 5))) == [
         (1, 1, 1, 5.0),
         (1, 2, 3, 0.0),

@@ -8,7 +8,12 @@ import pytest
 
 from crivo.llm.batches import Ragged
 from crivo.llm.convolution import Network, TextClassifier, hashed_words
-from crivo.llm.toxicity import ToxicitySettings, _bounded_sample, judge_toxicity, language_thresholds
+from crivo.llm.toxicity import (
+    ToxicitySettings,
+    _bounded_sample,
+    judge_toxicity,
+    language_thresholds,
+)
 from tests.llm.support import ODD_IDS, documents, odd_documents, prose, records
 from tests.support.tables import frame, rows
 
@@ -25,7 +30,8 @@ def with_phrase(text: str, phrase: str, seed: int) -> str:
 def labelled_texts(count: int) -> tuple[list[str], list[int]]:
     labels = [int(n % 4 == 0) for n in range(count)]
     texts = [prose(n, 40) for n in range(count)]
-    return [with_phrase(t, INSULTS[n % 3], n) if labels[n] else t for n, t in enumerate(texts)], labels
+    texts[::4] = [with_phrase(text, INSULTS[n % 3], n) for n, text in enumerate(texts[::4])]
+    return texts, labels
 
 
 def fitted(texts: list[str], labels: list[int], network: Network) -> TextClassifier:
@@ -51,7 +57,9 @@ def test_gradients_match_finite_differences():
     for at in np.flatnonzero(gradient):
         assert gradient[at] == pytest.approx(slope(model.parameters, at), abs=1e-6)
     for row in touched[:10]:
-        assert d_rows[touched == row, 1].sum() == pytest.approx(slope(model.embeddings, (row, 1)), abs=1e-6)
+        assert d_rows[touched == row, 1].sum() == pytest.approx(
+            slope(model.embeddings, (row, 1)), abs=1e-6
+        )
 
 
 def test_wide_filters_learn_the_order_of_words():
@@ -81,9 +89,16 @@ def test_each_language_gets_the_best_threshold_nearest_to_the_default(spark):
     cases = [("de", 0.1, 0), ("de", 0.305, 1), ("en", 0.2, 0), ("en", 1.0, 1)]
     cases += [(None, 0.705, 0), (None, 0.9, 1)]
     cases = [*cases, *cases, ("fr", 0.8, 0), ("fr", 0.9, 1), ("es", 0.3, None)]
-    table = frame(spark, "doc_id long, lang string, score double, label int", [(n, *case) for n, case in enumerate(cases)])
+    numbered = [(number, *case) for number, case in enumerate(cases)]
+    table = frame(spark, "doc_id long, lang string, score double, label int", numbered)
     found = language_thresholds(table.drop("label"), table.select("doc_id", "label"), min_docs=2)
-    assert set(rows(found)) == {("de", 4, 0.3), ("en", 4, 0.5), (None, 4, 0.71), ("fr", 2, 0.5), ("es", 1, 0.5)}
+    assert set(rows(found)) == {
+        ("de", 4, 0.3),
+        ("en", 4, 0.5),
+        (None, 4, 0.71),
+        ("fr", 2, 0.5),
+        ("es", 1, 0.5),
+    }
 
 
 def test_the_sample_keeps_to_both_bounds(spark):
@@ -93,7 +108,9 @@ def test_the_sample_keeps_to_both_bounds(spark):
     assert sorted(sample["label"].to_pylist()) == [0] * 3 + [1] * 8
 
 
-@pytest.mark.parametrize("labels", [[], [(3, 0), (3, 1), (0, 1), (1, 0), (50, 0), (5, None), (None, 1)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(3, 0), (3, 1), (0, 1), (1, 0), (50, 0), (5, None), (None, 1)]]
+)
 def test_odd_rows(spark, labels):
     known = frame(spark, "doc_id long, toxic int", labels)
     found = records(judge_toxicity(odd_documents(spark), known, ToxicitySettings(Network(steps=5))))

@@ -58,7 +58,11 @@ def test_the_last_level_holds_the_rest_of_a_deep_path(spark):
 
 
 def test_only_visible_text_labels_a_page(spark):
-    pages = ["<p>Best CASINO</p>", "<p>a | b | c</p>", "<script>poker</script><a href=xxx>Betsy</a>"]
+    pages = [
+        "<p>Best CASINO</p>",
+        "<p>a | b | c</p>",
+        "<script>poker</script><a href=xxx>Betsy</a>",
+    ]
     assert evaluate(spark, looks_like_spam, [*pages, "", None]) == [True, True, False, False, None]
 
 
