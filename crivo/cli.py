@@ -103,7 +103,8 @@ def refine(spark: SparkSession, args: Namespace) -> None:
 
 def screen(spark: SparkSession, args: Namespace) -> None:
     """Divide the records of a raw folder into a table of sound ones and a quarantine."""
-    sound, broken = screen_folder(spark, args.raw, args.layout, args.sound, args.quarantine, args.strict)
+    outputs = args.sound, args.quarantine
+    sound, broken = screen_folder(spark, args.raw, args.layout, *outputs, args.strict)
     print(json.dumps({"sound": sound.count(), "broken": broken.count()}))
 
 

@@ -148,7 +148,7 @@ def standardize_timestamps(table: DataFrame, columns: Names, strict: bool = True
 
 
 def standardize_dates(table: DataFrame, columns: Names, strict: bool = True) -> DataFrame:
-    """Rewrite month-first dates day first. An unreadable one is an error or, if not strict, null."""
+    """Rewrite month-first dates day first. An unreadable one is an error, or null if not strict."""
     parse = _parser(dates.month_first_date, strict)
     return map_columns(table, lambda value: dates.format_date(parse(value)), columns)
 
@@ -222,7 +222,7 @@ class Step:
 
 
 class Sifted(NamedTuple):
-    """The cleaned rows, and those that could not be cleaned, as they came and with their ``FAULT``."""
+    """The cleaned rows, and the rejected ones as they came, with their ``FAULT``."""
 
     clean: DataFrame
     rejected: DataFrame

@@ -97,7 +97,8 @@ def orphan_values(referring: DataFrame, registered: DataFrame, clean: ColumnRule
     each is cleaned once, and one that a third of the rows hold is a single row of the join.
     """
     counts = referring.toDF("raw").groupBy("raw").count()
-    values = counts.groupBy(clean(F.col("raw")).alias("value")).agg(F.sum("count").alias("row_count"))
+    cleaned = counts.groupBy(clean(F.col("raw")).alias("value"))
+    values = cleaned.agg(F.sum("count").alias("row_count"))
     known = registered.toDF("raw").distinct().select(clean(F.col("raw")).alias("value"))
     orphans = values.dropna().join(known, "value", "anti")
     return orphans.select(F.col("value").cast("string").alias("orphan_value"), "row_count")

@@ -32,7 +32,7 @@ TEXT_TABLES = (
     "salon_products",
 )
 # Each column that refers to another table, and the column that it refers to.
-REFERENCES = {
+FOREIGN_KEYS = {
     ("weather_readings", "file_id"): ("weather_files", "file_id"),
     ("observer_readings", "file_id"): ("observer_files", "file_id"),
     ("neighbourhoods", "station"): ("weather_files", "station"),
@@ -97,7 +97,7 @@ def orphan_key_audit(spark: SparkSession, archive: str) -> DataFrame:
     """List the files, stations, salons, services and places that rows name but no register has."""
 
     def orphans(table: str, name: str) -> DataFrame:
-        register, key = REFERENCES[table, name]
+        register, key = FOREIGN_KEYS[table, name]
         found = audits.orphan_values(
             read_table(spark, archive, table).select(name),
             read_table(spark, archive, register).select(key),
@@ -105,4 +105,4 @@ def orphan_key_audit(spark: SparkSession, archive: str) -> DataFrame:
         )
         return found.select(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), "*")
 
-    return union_by_name(*(orphans(*referring) for referring in REFERENCES))
+    return union_by_name(*(orphans(*referring) for referring in FOREIGN_KEYS))

@@ -97,7 +97,8 @@ def _day_factors(past: DataFrame, salons: DataFrame, start: date, horizon_days:
     factors = np.ones_like(usual)
     for other_axis in (1, 0):
         seen, explained = (
-            totals.sum(other_axis, keepdims=True) + PRIOR_MISSES for totals in (actual, usual * factors)
+            totals.sum(other_axis, keepdims=True) + PRIOR_MISSES
+            for totals in (actual, usual * factors)
         )
         factors *= seen / explained
     coming = map(date.fromordinal, range(start.toordinal(), start.toordinal() + horizon_days))

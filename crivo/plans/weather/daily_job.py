@@ -66,7 +66,8 @@ def clean_weather(
         quarantine = quarantine or quarantine_beside(trusted)
         dropped = report_problems(digest, usual_header, quarantine, strict)
 
-        totals = work.stage(merge_subtotals(dated_subtotals(digest), ["DATA"], COUNTED_DAY_MEASURES))
+        dated = dated_subtotals(digest)
+        totals = work.stage(merge_subtotals(dated, ["DATA"], COUNTED_DAY_MEASURES))
         days = round_and_label(finish_subtotals(totals.drop("line_count"), DAY_MEASURES))
         write_csv(days, trusted, order_by="DATA", byte_order_mark=True, single_file=single_file)
         day_count, lines_used = totals.agg(F.count("*"), F.sum("line_count")).first()

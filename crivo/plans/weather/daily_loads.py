@@ -39,7 +39,8 @@ def load_new_files(
     loaded = 0
     while True:
         with Workspace() as work:
-            new_files = work.stage(table.not_yet_loaded(delivered, "file_name").limit(files_per_load))
+            waiting = table.not_yet_loaded(delivered, "file_name")
+            new_files = work.stage(waiting.limit(files_per_load))
             names, load_id = [name for (name,) in new_files.collect()], table.next_load_id()
             if names or load_id == 0:
                 records = read_records(spark, raw, STATION_DIALECT, only=names)

@@ -70,13 +70,13 @@ def series_breaks(differences: DataFrame, criteria: ShiftCriteria = ShiftCriteri
         shifts.withColumn("is_rise", F.col("shift") > 0)
         .withColumn("is_new_event", is_new_event)
         .withColumn("event", F.count_if("is_new_event").over(in_order))
-        .withColumn("witnesses", F.size(F.collect_set("neighbour").over(Window.partitionBy(_EVENT))))
+        .withColumn("witnesses", F.collect_set("neighbour").over(Window.partitionBy(_EVENT)))
     )
     is_the_cause = [
         F.col("other.station") == F.col("own.neighbour"),
         F.col("other.is_rise") != F.col("own.is_rise"),
         F.abs(F.datediff("other.DATA", "own.DATA")) <= SAME_SHIFT_DAYS,
-        F.col("other.witnesses") > F.col("own.witnesses"),
+        F.size("other.witnesses") > F.size("own.witnesses"),
     ]
     return (
         sightings.alias("own")

@@ -108,7 +108,7 @@ def strict_number_chain(
 
 
 def weather_readings_upsert(spark: SparkSession, archive: str) -> DataFrame:
-    """Merge the deliveries, range by range of files, into one current reading per station and time."""
+    """Merge the deliveries, in several loads, into one current reading per station and time."""
     table = f"{scratch_folder(spark, 'weather')}/current"
     delivered = _delivered(spark, archive)
     for in_delivery in instalments(_files(spark, archive), F.col("file_id")):

@@ -401,7 +401,8 @@ WHERE VENTO_VELOCIDADE_MS >= 0 AND VENTO_DIRECAO_GRAUS BETWEEN 0 AND 360 GROUP B
 def _plain(value: str) -> str:
     """DuckDB's shortest text of a double, with any exponent written out."""
     text = f"abs({value})::VARCHAR"
-    digits, power = f"replace(split_part({text}, 'e', 1), '.', '')", f"split_part({text}, 'e', 2)::INT"
+    digits = f"replace(split_part({text}, 'e', 1), '.', '')"
+    power = f"split_part({text}, 'e', 2)::INT"
     return f"""CASE WHEN {text} NOT LIKE '%e%' THEN {value}::VARCHAR
         ELSE CASE WHEN {value} < 0 THEN '-' ELSE '' END || CASE WHEN {power} < 0
             THEN '0.' || repeat('0', -1 - {power}) || {digits}

@@ -36,7 +36,7 @@ def merge_deliveries(delivered: DataFrame, path: str, period: Period = "month")
     """Merge whole files, as lines ``with_arrival``, into the current readings stored at ``path``.
 
     Files may come in any order. One that was merged before is skipped. The lines are scanned once,
-    and no stored reading is read or rewritten but by compaction. The table is divided by ``period``.
+    and only compaction reads stored readings. The table is divided by ``period``.
     """
     table = IncrementalTable(delivered.sparkSession, path, _latest_versions)
     with Workspace() as work:

@@ -73,17 +73,18 @@ def load_archive(
         log.warning(message)
 
     tables = {name: rows for found, _ in loaded for name, rows in found.items()}
+    places = {name: Location(spark, table_path(archive, name)) for name in tables}
     with ExitStack() as replacements:
         drafts = {
-            name: replacements.enter_context(Location(spark, table_path(archive, name)).replacement())
-            for name in tables
+            name: replacements.enter_context(place.replacement())
+            for name, place in places.items()
         }
         side_by_side(spark, lambda name: tables[name].write.parquet(drafts[name]), list(tables))
     return list(tables)
 
 
 def describe_archive(spark: SparkSession, archive: str, tables: Sequence[str]) -> DataFrame:
-    """Per delivered column: the table's rows, the filled and distinct values, and their characters."""
+    """Per delivered column: the rows, the filled and the distinct values, and the characters."""
     return union_by_name(*(_describe(read_table(spark, archive, name), name) for name in tables))
 
 

@@ -22,7 +22,9 @@ def refine_days(
     return publish_table(days, refined)
 
 
-def refined_days(weather: DataFrame, appointments: DataFrame, cancellations: DataFrame) -> DataFrame:
+def refined_days(
+    weather: DataFrame, appointments: DataFrame, cancellations: DataFrame
+) -> DataFrame:
     """One row for each date that any dataset has. An appointment counts as it was last exported.
 
     Each dataset is reduced to days before the join, so the join is as small as the calendar.
@@ -38,8 +40,8 @@ def refined_days(weather: DataFrame, appointments: DataFrame, cancellations: Dat
     cancelled = bookings.agg(F.count("*").alias("cancellations"))
 
     day, counts = F.col("DATA"), visits.columns[1:]
-    days = weather.join(visits, "DATA", "full").join(cancelled, "DATA", "full").where(day.isNotNull())
-    return days.fillna(0, [*counts, "cancellations"]).select(
+    days = weather.join(visits, "DATA", "full").join(cancelled, "DATA", "full")
+    return days.where(day.isNotNull()).fillna(0, [*counts, "cancellations"]).select(
         day,
         *MEASURE_NAMES,
         labels.season(day).alias("CLASSIFICACAO_ESTACAO"),

@@ -68,10 +68,11 @@ def _archived_columns() -> Iterator[tuple[str, str, str, str]]:
         return rf"regexp_replace({text}, '[^\x00-\xFF]', '?', 'g')"
 
     safe_name = r"regexp_replace(file_name, '[/\\:[:cntrl:]]', '_', 'g')"
-    name = f"CASE WHEN left({safe_name}, 1) IN ('_', '.') THEN file_id || '-' ELSE '' END || {safe_name}"
+    prefix = f"CASE WHEN left({safe_name}, 1) IN ('_', '.') THEN file_id || '-' ELSE '' END"
+    name = f"{prefix} || {safe_name}"
     station = {"station": f"split_part({name}, '_', 1)"}
     preamble = " || chr(10) || ".join(f"coalesce(preamble[{line}], '')" for line in range(1, 9))
-    heads = {"file_name": name, "preamble": latin_1(preamble), "header_line": latin_1("header_line")}
+    heads = dict(file_name=name, preamble=latin_1(preamble), header_line=latin_1("header_line"))
     fields = {field: f"nullif({latin_1(f't.{field}')}, '')" for field in STATION_FIELDS}
     for network in NETWORKS:
         files, lines = f"{network}_files", f"{network}_readings"

@@ -48,7 +48,8 @@ def read_csv_text(
     """
     rows = read_csv_records(spark, path)
     if not keep_broken:
-        told = F.format_string("record %d of %s is MALFORMED: %s", RECORD_NO, FILE_NAME, f"{FAULT}.reason")
+        details = RECORD_NO, FILE_NAME, f"{FAULT}.reason"
+        told = F.format_string("record %d of %s is MALFORMED: %s", *details)
         rows = rows.where(F.assert_true(F.col(FAULT).isNull(), told).isNull()).drop(FAULT)
     if not numbered:
         return rows.drop(FILE_NAME, RECORD_NO)
@@ -104,7 +105,7 @@ def read_csv(
     header = rows.drop(FAULT).columns[numbered:]
     if header != declared.names:
         raise LayoutError(f"{path} has the header {header}, not {declared.names}")
-    left_as_text = (T.StringType,) if parse_dates else (T.StringType, T.DateType, T.TimestampNTZType)
+    left_as_text = (T.StringType, *(() if parse_dates else (T.DateType, T.TimestampNTZType)))
     fields = [field for field in declared if not isinstance(field.dataType, left_as_text)]
     if not keep_broken:
         return _typed(rows, fields)

@@ -192,7 +192,7 @@ class IncrementalTable:
         divided = rows.withColumn("part", number).hint("rebalance", "part")
         divided.write.parquet(f"{self._path}/{folder}", partitionBy="part")
         sizes = Location(self._spark, f"{self._path}/{folder}").subfolder_sizes()
-        return {name.removeprefix("part="): {f"{folder}/{name}": size} for name, size in sizes.items()}
+        return {name.removeprefix("part="): {f"{folder}/{name}": sizes[name]} for name in sizes}
 
     def _scan(self, partitions: Iterable[dict[str, int]], schema: StructType) -> DataFrame:
         folders = [f"{self._path}/{folder}" for found in partitions for folder in found]

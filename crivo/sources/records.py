@@ -83,7 +83,8 @@ def read_records(
 
     record_no = F.col("record_no")
     is_data = (record_no > 0) & ~F.col("record").isin("", "\r")
-    return _judged(records.where(is_data | (record_no <= 0 if preamble else record_no == 0)), dialect)
+    is_head = record_no <= 0 if preamble else record_no == 0
+    return _judged(records.where(is_head | is_data), dialect)
 
 
 def scan_lines(spark: SparkSession, path: str, pattern: str = CSV_FILES) -> DataFrame:
@@ -133,7 +134,8 @@ def _judged(records: DataFrame, dialect: Dialect) -> DataFrame:
 
 def _field_count(record: Column, dialect: Dialect) -> Column:
     unquoted = F.regexp_replace(record, _Grammar(dialect).quoted_field, "")
-    return count_of(F.when(record.contains(QUOTE), unquoted).otherwise(record), dialect.separator) + 1
+    bare = F.when(record.contains(QUOTE), unquoted).otherwise(record)
+    return count_of(bare, dialect.separator) + 1
 
 
 def _cut_whole_files(contents: DataFrame, dialect: Dialect) -> DataFrame:
@@ -187,7 +189,8 @@ def _cut_split_files(scanned: DataFrame, dialect: Dialect) -> DataFrame:
     whole = numbered.where(F.col("is_whole") & (F.col("record_no") >= -dialect.preamble_lines))
     # A file that ends before its header is filled up with blank lines.
     short = splits.where((F.col("split") == 0) & (F.col("last_record_no") < 0))
-    blanks = short.withColumn("record_no", F.explode(F.sequence(F.col("last_record_no") + 1, F.lit(0))))
+    missing = F.sequence(F.col("last_record_no") + 1, F.lit(0))
+    blanks = short.withColumn("record_no", F.explode(missing))
     return rejoined.union(whole.select(*keys, "line")).union(blanks.select(*keys, F.lit("")))
 
 
@@ -225,10 +228,11 @@ def _place_splits(lines: DataFrame, dialect: Dialect) -> DataFrame:
     line_no = (F.col("deciding.place") + F.col("shift")).alias("line_no")
     deciding = F.when(F.col("deciding").isNotNull(), F.struct(line_no, "deciding.closes"))
     first_filled = F.coalesce(F.min(F.col("filled") + F.col("shift")).over(in_file), F.lit(0))
+    header_no = F.lit(dialect.preamble_lines) if dialect.preamble_lines else first_filled
     return splits.withColumn("shift", shift).select(
         *_SPLIT,
         "shift",
-        (F.lit(dialect.preamble_lines) if dialect.preamble_lines else first_filled).alias("header_no"),
+        header_no.alias("header_no"),
         _next_of(deciding, in_file, "split").alias("beyond"),
     )
 
@@ -247,7 +251,8 @@ def _count_records_both_ways(lines: DataFrame) -> DataFrame:
         "ahead", F.coalesce(_next_of(deciding, split, "line_no"), "beyond")
     )
     in_reach = F.col("ahead.line_no") - line_no <= MAX_QUOTED_LINES
-    gets_closed = (line_no > F.col("header_no")) & (F.col("ahead.closes") & in_reach).eqNullSafe(True)
+    is_data = line_no > F.col("header_no")
+    gets_closed = (is_data & F.col("ahead.closes") & in_reach).eqNullSafe(True)
     in_split = split.orderBy("line_no")
     opens, stays_open = F.col("opens") & gets_closed, F.col("stays_open") & gets_closed
 

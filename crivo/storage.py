@@ -53,7 +53,7 @@ class Location:
 
     def subfolder_sizes(self) -> dict[str, int]:
         """The bytes in each subfolder, by name."""
-        paths = (found.getPath() for found in self._fs.listStatus(self._path) if found.isDirectory())
+        paths = (item.getPath() for item in self._fs.listStatus(self._path) if item.isDirectory())
         return {path.getName(): self._fs.getContentSummary(path).getLength() for path in paths}
 
     def make_folder(self) -> None:

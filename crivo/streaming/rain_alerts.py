@@ -39,7 +39,8 @@ def start_rain_alerts(
         with held(batch) as new:
             readings.merge(new, by_time, load_id=batch_id)
             touched = _in_windows(new).select(*_WINDOW_KEY).distinct()
-            ends = touched.select("station", F.explode(F.array(*_WINDOW_KEY[1:])).alias("observed_at"))
+            end = F.explode(F.array("window_start", "window_end"))
+            ends = touched.select("station", end.alias("observed_at"))
             around = readings.read(by_time.numbers_in(ends), lambda rows: _on_days_of(ends, rows))
             raised = _alerts_among(_in_windows(around).join(touched, _WINDOW_KEY, "semi"), alert_mm)
             alerts.merge(raised, by_period("window_start", period), load_id=batch_id)

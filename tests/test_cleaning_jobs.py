@@ -85,7 +85,8 @@ class TestWeatherJob:
 
     def test_ragged_and_unclosed_lines_are_left_out(self, spark, tmp_path):
         sound = station_line("2024-01-01", temperature="25,4", radiacao_kj_m2="1500")
-        damaged = sound.replace(";", ";;", 1), sound[: sound.index("5,4")], sound.replace("7:", '"7:')
+        cut_off = sound[: sound.index("5,4")]
+        damaged = sound.replace(";", ";;", 1), cut_off, sound.replace("7:", '"7:')
         write_station_file(tmp_path / "raw/a.csv", *damaged, sound)
         paths = [str(tmp_path / name) for name in ("raw", "trusted", "problems")]
         with pytest.raises(DataQualityError):

@@ -146,7 +146,10 @@ class TestWeatherFits:
         draw, days = random.Random(12), []
         for offset in range(730):
             shared = 20 + 5 * math.sin(offset / 58) + draw.gauss(0, 3)
-            planted = {"A": 1.5 * (offset >= 200) - 2.5 * (offset >= 420), "E": 3 * (240 <= offset < 480)}
+            planted = {
+                "A": 1.5 * (offset >= 200) - 2.5 * (offset >= 420),
+                "E": 3 * (240 <= offset < 480),
+            }
             for station in "ABCDEFGHI":
                 value = shared + planted.get(station, 0) + draw.gauss(0, 0.4)
                 is_gap = offset % 53 == 7
@@ -163,7 +166,8 @@ class TestWeatherFits:
         planted = {"A": ([0, 200, 420], [-1, -2.5, 0]), "E": ([0, 240, 480], [0, -3, 0])}
         for station, (starts, adjustments) in planted.items():
             segments = found[found["station"] == station].groupby("segment_no")
-            assert [(day - START).days for day in segments["DATA"].min()] == pytest.approx(starts, abs=3)
+            firsts = [(day - START).days for day in segments["DATA"].min()]
+            assert firsts == pytest.approx(starts, abs=3)
             assert list(segments["adjustment_c"].mean()) == pytest.approx(adjustments, abs=0.15)
 
     def test_two_neighbours_that_shift_together_do_not_frame_a_third(self, spark):
@@ -174,11 +178,15 @@ class TestWeatherFits:
             for one, other in pairs
             for n in range(100)
         ]
-        table = frame(spark, "station string, neighbour string, DATA date, difference double", series)
+        table = frame(
+            spark, "station string, neighbour string, DATA date, difference double", series
+        )
         expected = [(station, START + timedelta(50), steps[station], 3) for station in "DE"]
         assert_same_rows(network.series_breaks(table), expected)
 
-    @pytest.mark.parametrize("levels, length", [([0, 3] * 3 + [0], 365), (range(0, 24, 2), 90), ([0], 3000)])
+    @pytest.mark.parametrize(
+        "levels, length", [([0, 3] * 3 + [0], 365), (range(0, 24, 2), 90), ([0], 3000)]
+    )
     def test_any_number_of_steps_is_found_among_spikes(self, levels, length):
         draw = np.random.default_rng(3)
         values = np.repeat(levels, length) + draw.normal(0, 0.57, len(levels) * length)

@@ -19,11 +19,17 @@ SERVICES = "Code,IsActive,Desc,Cate,Price,Cost\n"
 
 
 def test_raw_files_reach_the_analyses(spark, tmp_path):
-    lines = [station_line("2024-02-29", "1,5", "20"), "2024-02-29;cut", station_line("2024/2/29", ",5", "23")]
+    lines = [
+        station_line("2024-02-29", "1,5", "20"),
+        "2024-02-29;cut",
+        station_line("2024/2/29", ",5", "23"),
+    ]
     station_file = tmp_path / "weather/raw/M1_2024_02.csv.tmp"
     write_file(station_file, "\r\n".join([*PREAMBLE, STATION_HEADER, *lines]), "latin-1")
     os.utime(station_file, (0, datetime(2024, 3, 10, 2, 30, tzinfo=UTC).timestamp()))
-    write_file(tmp_path / "services/raw/a.csv", SERVICES + 'côr,TRUE," a\r\nb",N/A,40,\nb,TRUE,,,muito,\n')
+    write_file(
+        tmp_path / "services/raw/a.csv", SERVICES + 'côr,TRUE," a\r\nb",N/A,40,\nb,TRUE,,,muito,\n'
+    )
     archive = str(tmp_path / "archive")
     assert main(["ingest", str(tmp_path), archive, "--datasets", "weather", "services"]) == 0
 
@@ -34,19 +40,30 @@ def test_raw_files_reach_the_analyses(spark, tmp_path):
     assert rows(read_table(spark, archive, "weather_files").drop("file_id")) == [
         ("M1_2024_02.csv.tmp", "M1", datetime(2024, 3, 10, 2, 30), PREAMBLE, STATION_HEADER)
     ]
-    assert_same_rows(read_table(spark, archive, "weather_readings").select("line_no"), [(10,), (12,)])
-    assert rows(read_table(spark, archive, "salon_services")) == [("côr", True, " a\r\nb", "N/A", 40, None)]
+    assert_same_rows(
+        read_table(spark, archive, "weather_readings").select("line_no"), [(10,), (12,)]
+    )
+    assert rows(read_table(spark, archive, "salon_services")) == [
+        ("côr", True, " a\r\nb", "N/A", 40, None),
+    ]
     assert_same_rows(
         spark.read.parquet(f"{archive}/quarantine").select("dataset", "reason", "content"),
-        [("weather", "OTHER_WIDTH", "2024-02-29;cut"), ("services", "BAD_VALUE", "b,TRUE,,,muito,")],
+        [
+            ("weather", "OTHER_WIDTH", "2024-02-29;cut"),
+            ("services", "BAD_VALUE", "b,TRUE,,,muito,"),
+        ],
     )
 
 
 def test_a_failed_load_leaves_every_earlier_table_whole(spark, tmp_path):
     def load(code: str, **options) -> None:
         write_file(tmp_path / "services/raw/a.csv", f"{SERVICES}{code},,,,,\n")
-        write_file(tmp_path / "no-shows/raw/a.csv", f"Salon,Date,Code,Service,Staff\n1,,{code[0]},,\n")
-        load_archive(spark, str(tmp_path), str(tmp_path / "archive"), ["no-shows", "services"], **options)
+        write_file(
+            tmp_path / "no-shows/raw/a.csv", f"Salon,Date,Code,Service,Staff\n1,,{code[0]},,\n"
+        )
+        load_archive(
+            spark, str(tmp_path), str(tmp_path / "archive"), ["no-shows", "services"], **options
+        )
 
     load("A")
     with pytest.raises(DataQualityError):

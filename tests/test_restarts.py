@@ -125,7 +125,8 @@ class TestIncrementalTable:
             shutil.rmtree(folder)
         assert len(retired) == 6
         assert_same_rows(table.read(), [(1, 5), (11, 1)])
-        assert list(incremental._newest_tier({"base": 900, "a": 30, "b": 10, "c": 10})) == list("cba")
+        tier = incremental._newest_tier({"base": 900, "a": 30, "b": 10, "c": 10})
+        assert list(tier) == ["c", "b", "a"]
 
     def test_a_load_reads_only_the_receipts_of_its_own_keys(self, spark, table, count):
         count(1, 11, 21, receipted=True)

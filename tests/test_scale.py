@@ -95,7 +95,9 @@ def shuffling_spark(spark):
 def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(shuffling_spark, monkeypatch):
     monkeypatch.setattr(salting, "ROWS_PER_SALT", 50)
     shuffling_spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
-    table = shuffling_spark.range(6000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 500))
+    table = shuffling_spark.range(6000).withColumn(
+        "key", F.when(F.col("id") % 3 > 0, F.col("id") % 500)
+    )
     groups = table.groupBy("key").agg(F.count("*").alias("n_rows"))
     joined = salting.salted_join(table, groups, ["key"], "id")
     found = rows(joined.select("id", "key", "n_rows", F.spark_partition_id()))
@@ -113,7 +115,9 @@ def test_the_join_of_a_crowded_neighbourhood_is_split(shuffling_spark):
     joined = with_weather(
         visits,
         frame(shuffling_spark, "neighbourhoods", [(1, "Sé", "S")]),
-        frame(shuffling_spark, f"{days}, CLASSIFICACAO_TEMP_MEDIA string", [("S", date(2024, 1, 1))]),
+        frame(
+            shuffling_spark, f"{days}, CLASSIFICACAO_TEMP_MEDIA string", [("S", date(2024, 1, 1))]
+        ),
     )
     assert len(joined.collect()) == 30_000
     assert re.search(r"Join\(skew=true\) \[place", plan_of(joined))
@@ -124,7 +128,9 @@ def test_a_workspace_removes_its_own_spent_tables_and_nothing_else(spark, tmp_pa
         first = work.stage(spark.range(3))
         second = work.stage(first.where("id > 0"), replacing=first)
         result = work.keep(second.where("id > 1"))
-    assert not any(Location(spark, path).exists() for path in first.inputFiles() + second.inputFiles())
+    assert not any(
+        Location(spark, path).exists() for path in first.inputFiles() + second.inputFiles()
+    )
     assert rows(result) == [(2,)]
     Location(spark, str(tmp_path)).discard_scratch()
     assert tmp_path.exists()

@@ -91,7 +91,8 @@ class TestRecords:
 
     @pytest.mark.parametrize("dialect", [EXPORT_DIALECT, replace(EXPORT_DIALECT, preamble_lines=2)])
     def test_both_plans_cut_any_bytes_alike(self, split_spark, tmp_path, monkeypatch, dialect):
-        draw, pieces = random.Random(4), [b'"', b'"', b",", b",", b"\n", b"\n", b"\r\n", b"\r", b"a"]
+        draw = random.Random(4)
+        pieces = [b'"', b'"', b",", b",", b"\n", b"\n", b"\r\n", b"\r", b"a"]
         for number, size in enumerate([1, 2, 3, 5, 8, 3000, 3000]):
             content = b"".join(draw.choices([*pieces * 5, b"\xc9", "é".encode()], k=size))
             (tmp_path / f"{number}.csv").write_bytes(BOM_UTF8 * (number % 2) + content)
@@ -107,8 +108,8 @@ class TestRecords:
 
     def test_a_broken_record_spoils_no_other(self, split_spark, tmp_path, monkeypatch, any_plan):
         monkeypatch.setattr(records, "MAX_QUOTED_LINES", 3)
-        lines = [b"", b'n,"text"', b'1,"open', b'2,"x\r\ny"', b"3,JOS\xc9", b"4", b"5,a,b", b'6,"far']
-        lines += [b"7,a", b"8,b", b"9,c", b'10,12"', b'11,"cut off', "12,JOSÉ".encode()]
+        lines = [b"", b'n,"text"', b'1,"open', b'2,"x\r\ny"', b"3,JOS\xc9", b"4", b"5,a,b"]
+        lines += [b'6,"far', b"7,a", b"8,b", b"9,c", b'10,12"', b'11,"cut off', "12,JOSÉ".encode()]
         (tmp_path / "a.csv").write_bytes(b"\r\n".join(lines))
         found = csv_files.read_csv_text(split_spark, str(tmp_path), numbered=True, keep_broken=True)
         assert [row[0] for row in rows(found.select(F.coalesce(f"{FAULT}.reason", "text")))] == [
@@ -129,7 +130,12 @@ class TestReadingCsv:
 
     @pytest.mark.parametrize(
         "other, error",
-        [("y,x\n2,1", "header"), ("X,Y", "header"), ("x,y,z", "header"), ("x,y\n1,2,3", "MALFORMED")],
+        [
+            ("y,x\n2,1", "header"),
+            ("X,Y", "header"),
+            ("x,y,z", "header"),
+            ("x,y\n1,2,3", "MALFORMED"),
+        ],
     )
     def test_misfits_stop_the_job(self, spark, tmp_path, any_plan, other, error):
         write_file(tmp_path / "a.csv", "x,y\n1,2\n")
@@ -167,7 +173,9 @@ class TestWritingCsv:
     def test_values_are_written_verbatim_behind_a_byte_order_mark(self, spark, tmp_path):
         schema = "a string, b string, c double, d string, e boolean, f date"
         table = frame(spark, schema, [(" á ", None, 92.0, 'q"x', True, date(2024, 5, 2))])
-        csv_files.write_csv(table, str(tmp_path / "out.csv"), byte_order_mark=True, single_file=True)
+        csv_files.write_csv(
+            table, str(tmp_path / "out.csv"), byte_order_mark=True, single_file=True
+        )
         expected = 'a,b,c,d,e,f\n á ,,92.0,"q""x",TRUE,02/05/2024\n'
         assert (tmp_path / "out.csv").read_bytes() == expected.encode("utf-8-sig")
 

@@ -114,13 +114,18 @@ class TestCleaning:
             Step("parse_decimals", ["C"], {"strict": False}),
         ]
         with pytest.raises(DataQualityError):
-            clean_and_publish(table.where("day != 'logo'"), steps, str(tmp_path / "out"), strict=True)
+            clean_and_publish(
+                table.where("day != 'logo'"), steps, str(tmp_path / "out"), strict=True
+            )
         clean_and_publish(table, steps, str(tmp_path / "out"))
         assert csv_lines(tmp_path / "out") == ["A,B,C", "02/05/2018,1.5,"]
         rejected = spark.read.parquet(str(tmp_path / "out_quarantine"))
         assert_same_rows(
             rejected.select("day", "size", f"{FAULT}.reason", f"{FAULT}.column"),
-            [("logo", "muito", "standardize_dates", "due"), ("5/2/2018", " muito", "parse_decimals", "B")],
+            [
+                ("logo", "muito", "standardize_dates", "due"),
+                ("5/2/2018", " muito", "parse_decimals", "B"),
+            ],
         )
 
 

@@ -57,20 +57,25 @@ def salon_day(offset: int) -> str:
 
 
 def bookings(cancelled: list[tuple], absent: list[tuple]) -> dict:
-    """Cancellations of client, service, due day, notice and recorded notice; no-shows of the first three."""
+    """Rows of client, service and due day; a cancellation also has true and recorded notice."""
     return {
         "salon_cancellations": [
             (number, 1, salon_day(due - notice), code, service, None, salon_day(due), None, days)
             for number, (code, service, due, notice, days) in enumerate(cancelled, 1)
         ],
-        "salon_no_shows": [(1, salon_day(due), code, service, None) for code, service, due in absent],
+        "salon_no_shows": [
+            (1, salon_day(due), code, service, None) for code, service, due in absent
+        ],
     }
 
 
 class TestReadings:
     def test_exactly_six_hours_continue_a_rain_event(self, check):
-        lines = (hour(0), "0,1"), (hour(3), "0"), (hour(6), "0,2"), (hour(7), ",2"), (hour(13.5), "5")
-        expected = [(hour(0), hour(7), 3, 0.5, hour(6)), (hour(13.5), hour(13.5), 1, 5.0, hour(13.5))]
+        lines = zip(map(hour, (0, 3, 6, 7, 13.5)), ("0,1", "0", "0,2", ",2", "5"))
+        expected = [
+            (hour(0), hour(7), 3, 0.5, hour(6)),
+            (hour(13.5), hour(13.5), 1, 5.0, hour(13.5)),
+        ]
         columns = "first_at last_at reading_count rain_mm peak_at"
         check("weather_rain_events", readings("precipitacao_mm", *lines), columns, expected)
 
@@ -88,8 +93,10 @@ class TestReadings:
         check("weather_hourly_interpolation", lines, "hour_at temp_c interpolated", expected)
 
     def test_north_starts_at_337_and_a_half_degrees(self, check):
-        winds = ("337,4", "1"), ("337,5", "2"), ("360", "4"), ("22,5", "5"), ("90", "0"), ("361", "9")
-        lines = readings("vento_direcao_graus vento_velocidade_ms", *((NEW_YEAR, *w) for w in winds))
+        winds = zip(("337,4", "337,5", "360", "22,5", "90", "361"), ("1", "2", "4", "5", "0", "9"))
+        lines = readings(
+            "vento_direcao_graus vento_velocidade_ms", *((NEW_YEAR, *w) for w in winds)
+        )
         expected = [("NW", 0.2, 1.0), ("N", 0.4, 3.0), ("NE", 0.2, 5.0), ("CALM", 0.2, 0.0)]
         check("weather_wind_rose", lines, "sector share mean_speed_ms", expected)
 
@@ -116,7 +123,9 @@ class TestStationDays:
     def test_21_december_opens_the_next_years_summer(self, check):
         lines = readings("temp_ar_c", (day(-12), "24"), (day(-11), "24"), (day(0), None))
         expected = [(2023, "PRIMAVERA", 1, 1, 0), (2024, "VERAO", 2, 1, 1)]
-        check("weather_season_bands", lines, "season_year season day_count quente no_band", expected)
+        check(
+            "weather_season_bands", lines, "season_year season day_count quente no_band", expected
+        )
 
     def test_a_tied_record_goes_to_the_earlier_day(self, check):
         lines = readings("precipitacao_mm", *zip(map(day, range(-1, 4)), "05755"))
@@ -136,7 +145,8 @@ class TestStationDays:
 
 class TestAppointments:
     def test_a_rebooking_may_be_made_on_the_missed_day_and_ties_go_to_the_lower_id(self, check):
-        rows = (7, 5, 5, "Yes"), (7, 4, 9, "No"), (7, 5, 20, "Yes"), (7, 5, 8, "No"), (None, 0, 1, "Yes")
+        rows = [(7, 5, 5, "Yes"), (7, 4, 9, "No"), (7, 5, 20, "Yes"), (7, 5, 8, "No")]
+        rows += [(None, 0, 1, "Yes")]
         expected = [(1, 3, 0, 1), (3, None, None, None)]
         columns = "appointment_id next_appointment_id days_to_rebook next_no_show"
         check("no_show_rebooking", visits(*((*row, None) for row in rows)), columns, expected)
@@ -152,7 +162,9 @@ class TestAppointments:
         check("neighbourhood_no_show_ranking", visits(*rows), "place rate_rank", expected)
 
     def test_lead_bands_and_the_waiting_list(self, check):
-        rows = visits(*((1, 0, due, "Yes" if due == 7 else "No", "Sé") for due in (-1, 0, 7, 8, 30, 31)))
+        rows = visits(
+            *((1, 0, due, "Yes" if due == 7 else "No", "Sé") for due in (-1, 0, 7, 8, 30, 31))
+        )
         expected = [("0", 0.0, 0.0), ("1-7", 1.0, 7.0), ("8-30", 0.0, 19.0), ("31+", 0.0, 31.0)]
         check("no_show_by_lead_time", rows, "lead_band no_show_rate median_lead_days", expected)
         expected = list(zip(map(day, (0, 7, 8, 30, 31)), (5, 0, 0, 0, 0), (4, 3, 2, 1, 0)))
@@ -161,7 +173,13 @@ class TestAppointments:
 
 class TestSalons:
     def test_90_consecutive_days_end_89_days_after_the_first(self, check):
-        absent = [("A", "COR", 0), ("A", "COR", 89), ("B", "COR", 0), ("B", "TES", 0), ("B", "COR", 90)]
+        absent = [
+            ("A", "COR", 0),
+            ("A", "COR", 89),
+            ("B", "COR", 0),
+            ("B", "TES", 0),
+            ("B", "COR", 90),
+        ]
         tables = bookings([], [*absent, ("AVULSO", "COR", 0), ("AVULSO", "COR", 1)])
         expected = [("A", 2, 2), ("B", 2, 1)]
         check("salon_client_reliability", tables, "code missed_days most_in_90_days", expected)
@@ -175,16 +193,22 @@ class TestSalons:
         check("cancellation_days_audit", tables, "row_no finding", expected)
 
         entries = ("cor", "Later", 40), ("COR", "First", 40), ("COR ", "Cheap", 10)
-        tables["salon_services"] = [(code, True, None, kind, price, 0) for code, kind, price in entries]
+        tables["salon_services"] = [
+            (code, True, None, kind, price, 0) for code, kind, price in entries
+        ]
         expected = [("FIRST", 1, 0, 40), ("UNKNOWN", 1, 1, 0)]
-        check("salon_lost_revenue", tables, "category lost_bookings unpriced lost_revenue", expected)
+        check(
+            "salon_lost_revenue", tables, "category lost_bookings unpriced lost_revenue", expected
+        )
 
     def test_stock_at_its_minimum_is_not_reordered(self, check):
         usual = {"salon_id": 1, "is_active": True, "code": "P", "minimum": 2, "maximum": 5}
         stocks = (2, 9.0), (1, 1.5), (1, 1.5), (-1, None)
         products = [usual | {"on_hand": units, "cost": cost} for units, cost in stocks]
         columns = "supplier product_count units order_cost"
-        check("product_reorder_list", {"salon_products": products}, columns, [("UNKNOWN", 2, 10, 6.0)])
+        check(
+            "product_reorder_list", {"salon_products": products}, columns, [("UNKNOWN", 2, 10, 6.0)]
+        )
 
     def test_dates_that_read_both_ways_and_keys_that_lead_nowhere(self, check):
         dates = "12/12/2024", "12/13/2024", "29/2/2024", "29/2/2023", "NA"
