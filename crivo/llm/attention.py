@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from types import SimpleNamespace
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from crivo.llm.batches import Ragged
 from crivo.llm.learning import Shapes, named_views, zero_parameters
 
-# Scores are clipped to this size before they are exponentiated, so that none can overflow.
-_MAX_SCORE = 30.0
+# Larger scores are clipped before they are exponentiated, so that none can overflow.
+_SAFE_SCORE = 40.0
 # What each subword counts for on top of its occurrences.
 _PSEUDO_COUNT = 0.01
 
@@ -25,11 +26,12 @@ _PSEUDO_COUNT = 0.01
 class Architecture:
     """The sizes of the model.
 
-    A prediction attends to the last token and the ``context`` tokens before it. The most frequent
-    subwords each have one of the ``embeddings``, and all others share the last.
+    A window predicts ``stride`` new tokens and repeats the ``overlap`` before them as context. The
+    most frequent subwords each have one of the ``embeddings``, and all others share the last.
     """
 
-    context: int = 8
+    overlap: int = 8
+    stride: int = 24
     width: int = 16
     hidden: int = 32
     classes: int = 64
@@ -38,10 +40,10 @@ class Architecture:
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of twice the context, each overlapping the one before it by half.
+    """Overlapping windows over some texts; ``owners`` names the text of each.
 
-    The first half of ``inputs`` is only looked at. Each place in the second half predicts its
-    entry of ``targets``, if that is ``scored``. ``owners`` names the text of each window.
+    The overlap at the start of ``inputs`` is only looked at. Each later place predicts its entry of
+    ``targets``, if that is ``scored``.
     """
 
     inputs: np.ndarray
@@ -49,27 +51,32 @@ class Windows:
     scored: np.ndarray
     owners: np.ndarray
 
-    @classmethod
-    def over(cls, ids: Ragged, context: int, boundary: int) -> "Windows":
-        """Windows that score each id once, and then one ``boundary``, which also pads the text."""
-        counts = ids.lengths() // context + 1
-        owners = Ragged.of_lengths(np.repeat(np.arange(len(ids)), counts), counts)
-        # Each text takes one row of padding and then its rows of inputs, led by a boundary.
-        first_ids = (owners.offsets[:-1] + np.arange(len(ids)) + 1) * context + 1
-        stream = np.full((len(owners.values) + len(ids)) * context + 1, boundary, np.int32)
-        stream[np.repeat(first_ids, ids.lengths()) + ids.places()] = ids.values
-        rows = np.arange(len(owners.values)) + owners.values + 1
-        inputs, targets = stream[:-1].reshape(-1, context), stream[1:].reshape(-1, context)
-        left = ids.lengths()[owners.values] - owners.places() * context
-        scored = np.arange(context) <= left[:, None]
-        overlapping = np.hstack([inputs[rows - 1], inputs[rows]])
-        return cls(overlapping, targets[rows], scored, owners.values)
-
-    def batches(self, size: int, order: np.ndarray | None = None) -> Iterator["Windows"]:
-        order = np.arange(len(self.owners)) if order is None else order
-        for start in range(0, len(order), size):
-            at = order[start : start + size]
-            yield Windows(self.inputs[at], self.targets[at], self.scored[at], self.owners[at])
+
+def window_batches(
+    ids: Ragged,
+    sizes: Architecture,
+    boundary: int,
+    batch_windows: int,
+    random: np.random.Generator | None = None,
+) -> Iterator[Windows]:
+    """Windows that score each id once and then one ``boundary``, which also pads both ends."""
+    overlap, stride, lengths = sizes.overlap, sizes.stride, ids.lengths()
+    counts = lengths // stride + 1
+    windows = Ragged.of_lengths(np.repeat(np.arange(len(ids)), counts), counts)
+    text_starts = windows.offsets * stride + np.arange(len(ids) + 1) * (overlap + 1)
+    stream = np.full(text_starts[-1] + overlap + stride + 1, boundary)
+    for start, text in zip(text_starts + overlap + 1, ids):
+        stream[start : start + len(text)] = text
+
+    spans = sliding_window_view(stream, overlap + stride + 1)
+    done = windows.places() * stride
+    order = random.permutation(len(done)) if random else np.arange(len(done))
+    for first in range(0, len(order), batch_windows):
+        chosen = order[first : first + batch_windows]
+        owners = windows.values[chosen]
+        tokens = spans[text_starts[owners] + done[chosen]]
+        scored = np.arange(stride) <= (lengths[owners] - done[chosen])[:, None]
+        yield Windows(tokens[:, :-1], tokens[:, overlap + 1 :], scored, owners)
 
 
 class AttentionModel:
@@ -79,7 +86,7 @@ class AttentionModel:
     """
 
     def __init__(self, counts: np.ndarray, sizes: Architecture, seed: int = 0) -> None:
-        self.context, self.boundary = sizes.context, len(counts) - 1
+        self.sizes, self.boundary = sizes, len(counts) - 1
         shares = (counts + _PSEUDO_COUNT) / (counts + _PSEUDO_COUNT).sum()
         by_count = np.argsort(-counts, kind="stable")
         ranks = np.argsort(by_count)
@@ -88,104 +95,111 @@ class AttentionModel:
         class_shares = np.bincount(self._classes, shares)
         self._log_within_class = np.log(shares / class_shares[self._classes])
         self._rows = np.minimum(ranks, sizes.embeddings - 1)
+        self._cells = np.arange(sizes.embeddings * sizes.width).reshape(-1, sizes.width)
 
-        distances = sizes.context + np.arange(sizes.context)[:, None] - np.arange(2 * sizes.context)
-        self._mask = ((distances >= 0) & (distances <= sizes.context)).astype(np.float32)
-        self._distances = distances.clip(0, sizes.context)
+        window = sizes.overlap + sizes.stride
+        distances = sizes.overlap + np.arange(sizes.stride)[:, None] - np.arange(window)
+        self._causal_mask, self._distances = distances >= 0, distances.clip(0)
 
         self._shapes: Shapes = {
             "embedding": (sizes.embeddings, sizes.width),
             # With one head, the query and key projections only ever act as their product.
             "query_key": (sizes.width, sizes.width),
-            "distance_bias": (sizes.context + 1,),
-            "value": (sizes.width, sizes.hidden),
-            "residual": (sizes.width, sizes.hidden),
-            "hidden_bias": (sizes.hidden,),
-            "output": (sizes.hidden, len(class_shares)),
-            "output_bias": (len(class_shares),),
+            "distance_bias": (window,),
+            "value": (sizes.hidden, sizes.width),
+            "residual": (sizes.hidden, sizes.width),
+            # The last hidden unit is always 1, which makes the last column a bias.
+            "output": (len(class_shares), sizes.hidden),
         }
         self.parameters = zero_parameters(self._shapes)
-        weights, random = named_views(self.parameters, self._shapes), np.random.default_rng(seed)
+        weights, random = self.weights, np.random.default_rng(seed)
         for matrix in (weights.embedding, weights.query_key, weights.value, weights.residual):
             matrix[:] = random.normal(0, sizes.width**-0.5, matrix.shape)
-        weights.distance_bias[:] = -np.log1p(np.arange(sizes.context + 1))
-        weights.output_bias[:] = np.log(class_shares)
+        weights.distance_bias[:] = -2 * np.log1p(np.arange(window))
+        weights.output[:, -1] = np.log(class_shares)
+
+    @property
+    def weights(self) -> SimpleNamespace:
+        return named_views(self.parameters, self._shapes)
 
-    def windows(self, ids: Ragged) -> Windows:
-        return Windows.over(ids, self.context, self.boundary)
+    def windows(
+        self, ids: Ragged, batch_windows: int, random: np.random.Generator | None = None
+    ) -> Iterator[Windows]:
+        return window_batches(ids, self.sizes, self.boundary, batch_windows, random)
 
     def log10_probabilities(self, ids: Ragged, batch_windows: int = 128) -> np.ndarray:
         """Of each whole text, its end included."""
-        windows = self.windows(ids)
-        weights = named_views(self.parameters, self._shapes)
-        totals = [np.empty(0)]
-        for batch in windows.batches(batch_windows):
+        weights, totals = self.weights, np.zeros(len(ids))
+        for batch in self.windows(ids, batch_windows):
             state = self._forward(weights, batch)
-            of_class = np.log(state.odds.ravel()[state.truth] / state.total_odds)
+            of_class = np.log(state.odds.take(state.truth) / state.total_odds)
             logs = of_class.reshape(batch.targets.shape) + self._log_within_class[batch.targets]
-            totals.append(_row_sums(logs * batch.scored))
-        return np.bincount(windows.owners, np.concatenate(totals), len(ids)) / np.log(10)
+            np.add.at(totals, batch.owners, _row_sums(logs * batch.scored))
+        return totals / np.log(10)
 
     def gradient(self, batch: Windows) -> np.ndarray:
         """Of the mean negative log probability of the scored tokens, laid out as the parameters."""
-        weights = named_views(self.parameters, self._shapes)
-        state = self._forward(weights, batch)
-        gradient = np.zeros_like(self.parameters)
-        by = named_views(gradient, self._shapes)
-        count, _, width = state.seen.shape
-
-        share = (batch.scored.ravel() / batch.scored.sum()).astype(gradient.dtype)
-        d_logits = state.odds
-        d_logits *= (share / state.total_odds)[:, None]
-        d_logits.ravel()[state.truth] -= share
-        by.output[:], by.output_bias[:] = state.hidden.T @ d_logits, _row_sums(d_logits.T)
-
-        d_hidden = (d_logits @ weights.output.T) * (state.hidden > 0)
-        by.value[:], by.residual[:] = state.attended.T @ d_hidden, state.last.T @ d_hidden
-        by.hidden_bias[:] = _row_sums(d_hidden.T)
-
-        d_attended = (d_hidden @ weights.value.T).reshape(count, -1, width)
-        d_scores = d_attended @ state.keys
-        d_scores -= _row_sums(d_attended * state.attended.reshape(d_attended.shape))[..., None]
+        weights, gradient = self.weights, np.zeros_like(self.parameters)
+        state, by = self._forward(weights, batch), named_views(gradient, self._shapes)
+        by_window, by_place = state.queries.shape, state.last.shape
+
+        # The errors of the classes lack a factor per place, which costs less on the hidden units.
+        errors = state.odds
+        errors.ravel()[state.truth] -= state.total_odds
+        factor = batch.scored.ravel() / (state.total_odds * int(batch.scored.sum()))
+        by.output[:] = errors @ (state.hidden * factor).T
+        d_hidden = weights.output.T @ errors
+        d_hidden *= factor
+        d_hidden *= 1 - np.square(state.hidden, out=state.hidden)
+        by.value[:], by.residual[:] = d_hidden @ state.attended, d_hidden @ state.last
+
+        d_attended = d_hidden.T @ weights.value
+        d_attended *= state.attention_scale
+        d_scores = d_attended.reshape(by_window) @ state.keys
+        d_scores -= _row_sums((d_attended * state.attended).reshape(by_window))[..., None]
         d_scores *= state.attention
         by.distance_bias[:] = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
-        d_queries = (d_scores @ state.seen).reshape(-1, width)
+        d_queries = (d_scores @ state.seen).reshape(by_place)
         by.query_key[:] = state.last.T @ d_queries
 
-        d_seen = state.attention.mT @ d_attended + d_scores.mT @ state.queries
-        d_last = d_hidden @ weights.residual.T + d_queries @ weights.query_key.T
-        d_seen[:, self.context :] += d_last.reshape(count, -1, width)
-        cells = (state.rows[..., None] * width + np.arange(width)).ravel()
-        np.add.at(by.embedding.ravel(), cells, d_seen.ravel())
+        d_seen = state.attention.mT @ d_attended.reshape(by_window)
+        d_seen += d_scores.mT @ state.queries
+        d_last = d_hidden.T @ weights.residual
+        d_last += d_queries @ weights.query_key.T.copy()
+        d_seen[:, self.sizes.overlap :] += d_last.reshape(by_window)
+        np.add.at(by.embedding.ravel(), self._cells.take(state.rows, 0).ravel(), d_seen.ravel())
         return gradient
 
     def _forward(self, weights: SimpleNamespace, batch: Windows) -> SimpleNamespace:
-        """The ``odds`` of the classes at each predicting place, and all steps on the way."""
+        """The ``odds`` of the classes, a column per predicting place, and all steps to them."""
         state = SimpleNamespace(rows=self._rows[batch.inputs])
         state.seen = weights.embedding.take(state.rows, axis=0)
         count, _, width = state.seen.shape
         state.keys = np.ascontiguousarray(state.seen.mT)
-        state.last = state.seen[:, self.context :].reshape(-1, width)
+        state.last = state.seen[:, self.sizes.overlap :].reshape(-1, width)
         state.queries = (state.last @ weights.query_key).reshape(count, -1, width)
 
-        bias = weights.distance_bias[self._distances]
-        state.attention = _exponentiate(state.queries @ state.keys, bias)
-        state.attention *= self._mask
-        state.attention /= _row_sums(state.attention)[..., None]
+        state.attention = _exponentiate(state.queries @ state.keys)
+        state.attention *= np.exp(weights.distance_bias)[self._distances] * self._causal_mask
+        state.attention_scale = 1 / _row_sums(state.attention).reshape(-1, 1)
         state.attended = (state.attention @ state.seen).reshape(-1, width)
-
-        mixed = state.attended @ weights.value + state.last @ weights.residual
-        state.hidden = np.maximum(mixed + weights.hidden_bias, 0)
-        state.odds = _exponentiate(state.hidden @ weights.output, weights.output_bias)
-        state.total_odds = _row_sums(state.odds)
-        places, classes = state.odds.shape
-        state.truth = np.arange(places) * classes + self._classes[batch.targets.ravel()]
+        state.attended *= state.attention_scale
+
+        mixed = weights.value @ state.attended.T
+        mixed += weights.residual @ state.last.T
+        state.hidden = np.tanh(mixed, out=mixed)
+        state.hidden[-1] = 1
+        state.odds = _exponentiate(weights.output @ state.hidden)
+        state.total_odds = _row_sums(state.odds.T)
+        places = len(state.last)
+        state.truth = self._classes[batch.targets].ravel() * places + np.arange(places)
         return state
 
 
-def _exponentiate(scores: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    scores += bias
-    return np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)
+def _exponentiate(scores: np.ndarray) -> np.ndarray:
+    if max(scores.max(), -scores.min()) > _SAFE_SCORE:
+        scores.clip(-_SAFE_SCORE, _SAFE_SCORE, out=scores)
+    return np.exp(scores, out=scores)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -142,11 +142,10 @@ def _averaged_steps(
         learner, random, tokens = copy.deepcopy(model), np.random.default_rng(training.seed), 0
         optimizer = Adam(learner.parameters, rate)
         for part in slices(batches, "ids"):
-            windows = learner.windows(Ragged.of_bytes(part["ids"], dtype))
-            order = random.permutation(len(windows.owners))
-            for batch in windows.batches(training.batch_windows, order):
+            ids = Ragged.of_bytes(part["ids"], dtype)
+            for batch in learner.windows(ids, training.batch_windows, random):
                 optimizer.step(learner.gradient(batch))
-            tokens += windows.scored.sum()
+            tokens += len(ids.values) + len(ids)
         if tokens:
             amounts = np.append(learner.parameters.astype(float), 1) * tokens
             yield np.arange(len(amounts)), amounts

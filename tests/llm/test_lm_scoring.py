@@ -8,13 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crivo.llm.attention import Architecture, AttentionModel, Windows
+from crivo.llm.attention import Architecture, AttentionModel
 from crivo.llm.batches import Ragged
-from crivo.llm.learning import named_views
 from crivo.llm.lm_scoring import Training, score_documents
 from tests.llm.support import ODD_TEXTS, documents, odd_documents, prose, records, words_in
 
-TINY = Architecture(context=3, width=4, hidden=5, classes=4, embeddings=6)
+TINY = Architecture(overlap=2, stride=3, width=4, hidden=5, classes=4, embeddings=6)
 
 
 def random_model() -> AttentionModel:
@@ -28,13 +27,13 @@ def ragged(texts: list[list[int]]) -> Ragged:
 
 
 def next_token_probabilities(model: AttentionModel, history: list[int]) -> np.ndarray:
-    weights = named_views(model.parameters, model._shapes)
-    seen = ([model.boundary] * (model.context + 1) + history)[::-1][: model.context + 1]
+    weights, reach = model.weights, TINY.overlap + 1 + len(history) % TINY.stride
+    seen = ([model.boundary] * reach + history)[::-1][:reach]
     vectors = weights.embedding[model._rows[seen]]
-    attention = np.exp(vectors @ (vectors[0] @ weights.query_key) + weights.distance_bias)
+    attention = np.exp(vectors @ (vectors[0] @ weights.query_key) + weights.distance_bias[:reach])
     attended = attention / attention.sum() @ vectors
-    hidden = attended @ weights.value + vectors[0] @ weights.residual + weights.hidden_bias
-    odds = np.exp(np.maximum(hidden, 0) @ weights.output + weights.output_bias)
+    hidden = np.tanh(weights.value @ attended + weights.residual @ vectors[0])
+    odds = np.exp(weights.output @ [*hidden[:-1], 1])
     return (odds / odds.sum())[model._classes] * np.exp(model._log_within_class)
 
 
@@ -42,11 +41,11 @@ TEXTS = [random.Random(n).choices(range(7), k=n) for n in (0, 1, 2, 3, 4, 6, 0,
 
 
 def test_windows_overlap_and_score_each_token_once():
-    windows = Windows.over(ragged(TEXTS), context=3, boundary=7)
+    (windows,) = random_model().windows(ragged(TEXTS), 99)
     for number, text in enumerate(TEXTS):
         own = windows.owners == number
         assert windows.targets[own][windows.scored[own]].tolist() == [*text, 7]
-        assert (windows.inputs[own][1:, :3] == windows.inputs[own][:-1, 3:]).all()
+        assert (windows.inputs[own][1:, :2] == windows.inputs[own][:-1, 3:]).all()
 
 
 def test_batched_attention_equals_scoring_token_by_token():
@@ -64,7 +63,7 @@ def test_batched_attention_equals_scoring_token_by_token():
 
 def test_the_gradient_matches_finite_differences():
     model, ids = random_model(), ragged(TEXTS)
-    start, gradient = model.parameters, model.gradient(model.windows(ids))
+    start, gradient = model.parameters, model.gradient(*model.windows(ids, 99))
 
     def loss(step: np.ndarray) -> float:
         model.parameters = start + step
@@ -81,7 +80,7 @@ def test_the_trained_model_attends_beyond_the_last_token(spark, subwords):
         return "".join(f" {one} and {one if faithful else other} ." for one, other in pairs)
 
     texts = [echoes(n, True) for n in range(210)] + [echoes(n, False) for n in range(210, 220)]
-    training = Training(phases=((1, 0.02), (3, 0.01)), epochs=2, batch_windows=16)
+    training = Training(phases=((1, 0.02), (3, 0.01)), epochs=2, batch_windows=6)
     found = records(
         score_documents(documents(spark, texts), F.col("doc_id") < 200, subwords, training)
     )
