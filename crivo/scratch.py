@@ -68,12 +68,13 @@ class Workspace:
         """Stage a table, and then release the one that it is ``replacing``."""
         spark = table.sparkSession
         folder = scratch_folder(spark, "stage")
-        setting = spark.conf.get(_DROP_SPENT_SHUFFLES)
+        was_off = spark.conf.get(_DROP_SPENT_SHUFFLES) == "false"
         spark.conf.set(_DROP_SPENT_SHUFFLES, "true")
         try:
             staged = _stage_in(folder, table)
         finally:
-            spark.conf.set(_DROP_SPENT_SHUFFLES, setting)
+            if was_off:
+                spark.conf.set(_DROP_SPENT_SHUFFLES, "false")
         self._folders[staged] = Location(spark, folder)
         if replacing is not None:
             self.release(replacing)
