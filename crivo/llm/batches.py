@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 

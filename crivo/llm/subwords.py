@@ -1,5 +1,10 @@
-"""Subword ids by a byte-level BPE file of the ``tokenizers`` library."""
+"""Subword ids by a byte-level BPE file of the ``tokenizers`` library.
 
+The ids are that library's. The merges are carried out by ``tiktoken``, which gives the same ids for
+such a vocabulary in a fraction of the time, and a task remembers the ids of the words it has met.
+"""
+
+import json
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -7,7 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import tiktoken
 
 from crivo.errors import SetupError
 from crivo.llm.batches import Ragged, slices
@@ -16,8 +21,9 @@ from crivo.llm.words import between
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 200_000
+# How byte-level BPE cuts a text before it merges.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @dataclass(frozen=True)
@@ -27,7 +33,7 @@ class Subwords:
     The spelling of a special token is ordinary text, so no document can forge a boundary.
     """
 
-    definition: str
+    ranks: dict[bytes, int]
     size: int
 
     @property
@@ -49,15 +55,37 @@ def load_subwords(path: str | None = None) -> Subwords:
     """Read a tokenizer, by default ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``."""
     if path is None and FOLDER_VARIABLE not in os.environ:
         raise SetupError(f"name a tokenizer file, or set {FOLDER_VARIABLE} to its folder")
-    definition = Path(path or f"{os.environ[FOLDER_VARIABLE]}/{DEFAULT_FILE}").read_text("utf-8")
-    return Subwords(definition, Tokenizer.from_str(definition).get_vocab_size())
+    path = path or f"{os.environ[FOLDER_VARIABLE]}/{DEFAULT_FILE}"
+    definition = json.loads(Path(path).read_text("utf-8"))
+    cutting, vocabulary = definition["pre_tokenizer"] or {}, definition["model"]["vocab"]
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    if definition["normalizer"] or not plain.items() <= cutting.items():
+        raise SetupError(f"{path} is not a plain byte-level BPE tokenizer")
+
+    # The file spells a visible byte as its Latin-1 character, and the others from U+0100 on.
+    hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+    spelling = dict(enumerate(hidden, 256))
+    special = {token["id"] for token in definition["added_tokens"]}
+    ranks = {
+        token.translate(spelling).encode("latin-1"): number
+        for token, number in vocabulary.items()
+        if number not in special
+    }
+    return Subwords(ranks, max(*ranks.values(), *special) + 1)
 
 
 def _cut_into_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that touches visible ASCII, a place that no subword spans."""
+    """Cut texts at places that ``_PATTERN`` never spans, whatever lies around them.
+
+    Those are before a space that touches visible ASCII, and between an ASCII letter and any other
+    ASCII character after it.
+    """
     texts = Ragged.of_bytes(column)
-    visible = np.pad(between(texts.values, "!", "~"), 1)
-    is_cut = np.append((texts.values == ord(" ")) & (visible[:-2] | visible[2:]), True)
+    data = texts.values
+    visible = np.pad(between(data, "!", "~"), 1)
+    is_cut = np.append((data == ord(" ")) & (visible[:-2] | visible[2:]), True)
+    is_letter = between(data, "a", "z") | between(data, "A", "Z")
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
     is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = Ragged(texts.values, cuts).to_bytes().view(pa.large_string())
@@ -68,24 +96,16 @@ class _WordMemo:
     """Tokenizes each distinct word once, which spares most of the work on natural text."""
 
     def __init__(self, subwords: Subwords) -> None:
-        self._tokenizer = Tokenizer.from_str(subwords.definition)
-        self._tokenizer.encode_special_tokens = True
-        self._dtype = subwords.dtype
+        self._tokenize = tiktoken.Encoding(
+            "subwords", pat_str=_PATTERN, mergeable_ranks=subwords.ranks, special_tokens={}
+        ).encode_ordinary
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.from_numpy_dtype(subwords.dtype)))
 
     def ids_of(self, words: pa.Array) -> Ragged:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        starts = range(known, len(coded.dictionary), _WORDS_PER_CALL)
-        fresh = [self._tokenize(coded.dictionary.slice(at, _WORDS_PER_CALL)) for at in starts]
-        ids = pa.concat_arrays([self._ids, *fresh])
+        fresh = list(map(self._tokenize, coded.dictionary[known:].to_numpy(zero_copy_only=False)))
+        ids = pa.concat_arrays([self._ids, pa.array(fresh, self._ids.type)])
         self._words, self._ids = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
         return Ragged.of_lists(ids.take(coded.indices[known:]))
-
-    def _tokenize(self, words: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
-        )
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(offsets, np.array(encoding.ids, self._dtype))

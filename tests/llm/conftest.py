@@ -1,10 +1,21 @@
 """The tokenizer that the tests share."""
 
+import os
+
 import pytest
+from tokenizers import Tokenizer
 
-from crivo.llm.subwords import Subwords, load_subwords
+from crivo.llm.subwords import DEFAULT_FILE, FOLDER_VARIABLE, Subwords, load_subwords
 
 
 @pytest.fixture(scope="session")
 def subwords() -> Subwords:
     return load_subwords()
+
+
+@pytest.fixture(scope="session")
+def tokenizer() -> Tokenizer:
+    """The same file in the library that defines its ids."""
+    plain = Tokenizer.from_file(os.path.join(os.environ[FOLDER_VARIABLE], DEFAULT_FILE))
+    plain.encode_special_tokens = True
+    return plain

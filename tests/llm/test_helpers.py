@@ -8,7 +8,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from crivo.llm import lookup, skew
 from crivo.llm.batches import slices
@@ -35,18 +34,16 @@ def test_every_byte_of_a_long_word_counts():
     assert len(set(lower_words(pa.array(words)).values.tolist())) == 100
 
 
-def test_remembered_words_give_the_ids_of_the_plain_tokenizer(subwords):
+def test_remembered_words_give_the_ids_of_the_plain_tokenizer(subwords, tokenizer):
     letters = list("aB's1é日 \t\n\r\x00\u00a0\u2003\u0085.   ")
     chance = np.random.default_rng(0)
     texts = [text or "" for text in ODD_TEXTS]
     texts += [
         "".join(letters[n] for n in chance.integers(len(letters), size=25)) for _ in range(3000)
     ]
-    plain = Tokenizer.from_str(subwords.definition)
-    plain.encode_special_tokens = True
     batches = pa.table({"text": texts}).to_batches(500)
     found = [row.tolist() for _, ids in subwords.encode(batches) for row in ids]
-    assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_slices_are_bounded_and_keep_every_row_whole():

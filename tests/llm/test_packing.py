@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from crivo.llm.packing import ID_TYPE, assemble_sequences, first_fit_decreasing, pack_documents
 from tests.llm.support import ODD_IDS, ODD_TEXTS, documents, odd_documents, prose, records
@@ -23,7 +22,7 @@ def test_the_tournament_tree_picks_the_first_bin_with_room(sizes):
     assert dict(enumerate(zip(*first_fit_decreasing(np.array(sizes, int), 10)))) == expected
 
 
-def test_odd_rows_can_be_read_back_from_the_sequences(spark, subwords):
+def test_odd_rows_can_be_read_back_from_the_sequences(spark, subwords, tokenizer):
     pieces = pack_documents(odd_documents(spark), subwords, 256, group_bytes=50_000).cache()
     assembled = records(assemble_sequences(pieces, 256, pad_id=7), "sequence_id")
     sequences = {row["sequence_id"]: row for row in assembled}
@@ -40,7 +39,6 @@ def test_odd_rows_can_be_read_back_from_the_sequences(spark, subwords):
         assert padding.tolist() == [7] * (256 - sequence["n_tokens"])
     texts = {**dict(enumerate(ODD_TEXTS)), 50: prose(50)}
     assert sorted(doc_id for doc_id, _ in parts) == list(texts)
-    tokenizer = Tokenizer.from_str(subwords.definition)
     for (doc_id, doc_tokens), found in parts.items():
         *ids, end = (token for _, piece in sorted(found) for token in piece)
         assert (len(ids) + 1, end, set(found.values())) == (doc_tokens, 0, {ODD_IDS.count(doc_id)})
