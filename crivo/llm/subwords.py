@@ -22,8 +22,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _REMEMBERED_WORDS = 200_000
-# How byte-level BPE cuts a text before it merges.
-_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE cuts a text before it merges. White space is matched in bounded steps, as a
+# million blanks in one step would overflow the stack of the pattern engine.
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{1,4096}(?!\S))+|\s+"
 
 
 @dataclass(frozen=True)

@@ -37,7 +37,7 @@ def test_every_byte_of_a_long_word_counts():
 def test_remembered_words_give_the_ids_of_the_plain_tokenizer(subwords, tokenizer):
     letters = list("aB's1é日 \t\n\r\x00\u00a0\u2003\u0085.   ")
     chance = np.random.default_rng(0)
-    texts = [text or "" for text in ODD_TEXTS]
+    texts = [text or "" for text in ODD_TEXTS] + ["\n" * 1_100_000 + "a", "\n" * 4097 + "a"]
     texts += [
         "".join(letters[n] for n in chance.integers(len(letters), size=25)) for _ in range(3000)
     ]
