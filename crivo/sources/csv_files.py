@@ -18,7 +18,7 @@ from crivo.operators.cleaning import null_missing_marks
 from crivo.operators.columns import column, map_columns, require_columns, require_distinct
 from crivo.operators.ordering import place_in_partition, with_row_index
 from crivo.sources.layouts import EXPORT_DIALECT, QUOTE
-from crivo.sources.records import read_records, record_fault, scan_lines, with_fields
+from crivo.sources.records import fields_of, read_records, record_fault, scan_lines, with_fields
 from crivo.storage import Location
 
 ROW_INDEX = "ROW_INDEX"
@@ -59,16 +59,19 @@ def read_csv_text(
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """``FILE_NAME``, ``RECORD_NO``, the fields under their headers, and ``FAULT``."""
-    header = read_header(spark, path)
+    line = _first_header(spark, path)
+    header = next(csv.reader([line]))
     names = [FILE_NAME, RECORD_NO, *(title or ROW_INDEX for title in header), FAULT]
     require_distinct(names)
-    places = [f"field_{place}" for place in range(len(header))]
-    records = with_fields(read_records(spark, path, EXPORT_DIALECT), places, EXPORT_DIALECT)
 
-    usual = F.lit([title or None for title in header]).cast("array<string>")
-    is_usual = (F.col("header_fields") == len(header)) & (F.array(*places) == usual)
+    own = fields_of(F.col("record"), len(header), EXPORT_DIALECT)
+    usual = fields_of(F.lit(line), len(header), EXPORT_DIALECT)
+    is_usual = (F.col("header_fields") == len(header)) & F.col("fault").isNull() & (own == usual)
     check = F.assert_true(is_usual, F.concat(F.lit(f"the header is not {header} in "), "file_name"))
-    rows = records.where(F.when(F.col("record_no") == 0, check.isNotNull()).otherwise(True))
+    is_data = F.when(F.col("record_no") == 0, check.isNotNull()).otherwise(True)
+    records = read_records(spark, path, EXPORT_DIALECT).where(is_data)
+    places = [f"field_{place}" for place in range(len(header))]
+    rows = with_fields(records, places, EXPORT_DIALECT)
     return rows.select("file_name", "record_no", *places, record_fault()).toDF(*names)
 
 
@@ -77,13 +80,13 @@ def file_order(file_name: str, record_no: str) -> list[Column]:
     return [F.octet_length(file_name), F.col(file_name), F.col(record_no)]
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The names in the header of one of the CSV files at ``path``."""
+def _first_header(spark: SparkSession, path: str) -> str:
+    """The header line of one of the CSV files at ``path``."""
     at_start = F.col("_metadata.file_block_start") == 0
     first = scan_lines(spark, path).where(at_start & ~F.col("value").isin("", "\r")).first()
     if first is None:
         raise MissingInputError(f"{path} holds no CSV file")
-    return next(csv.reader([first.value]))
+    return first.value.removesuffix("\r")
 
 
 def read_csv(

@@ -97,12 +97,17 @@ def with_fields(records: DataFrame, names: Sequence[str], dialect: Dialect) -> D
 
     All fields of a faulty data record are null, so that none can be taken for another.
     """
-    schema = ", ".join(f"field_{place} string" for place in range(len(names)))
     sound = F.when(F.col("fault").isNull() | (F.col("record_no") == 0), F.col("record"))
-    parsed = records.withColumn("_fields", F.from_csv(sound, schema, dialect.options))
+    parsed = records.withColumn("_fields", fields_of(sound, len(names), dialect))
     return parsed.select(*records.columns, "_fields.*").toDF(*records.columns, *names)
 
 
+def fields_of(record: Column, count: int, dialect: Dialect) -> Column:
+    """A struct of the first fields of a record."""
+    schema = ", ".join(f"field_{place} string" for place in range(count))
+    return F.from_csv(record, schema, dialect.options)
+
+
 def record_fault() -> Column:
     """The ``FAULT`` of a record, with its content and where it is."""
     reason, place = F.col("fault"), (F.col("file_name"), F.col("record_no"))
