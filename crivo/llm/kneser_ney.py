@@ -12,7 +12,7 @@ per n-gram, and a text is scored by adding up the weights of its n-grams, in any
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +32,9 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class KneserNey:
-    """``weights`` has a ``key``, ``count`` and log10 ``weight`` for each n-gram up to ``order``."""
+    """``weights`` has a table per order from 1: each n-gram's ``key``, ``count`` and ``weight``."""
 
-    order: int
-    weights: DataFrame
+    weights: Sequence[DataFrame]
     log10_floor: float
 
 
@@ -45,64 +44,54 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3) -> KneserNey:
     Texts are padded at their start. The lowest order is interpolated with a uniform distribution
     over the known words and one unknown word. Without texts every token has probability 1.
     """
-    # Word 0 is the predicted one, and word k lies k places before it.
-    words = [f"word_{back}" for back in range(order)]
-
-    def histories(batch: pa.RecordBatch) -> Columns:
-        columns = [tokens_of(batch["text"])]
-        while len(columns) < order:
-            columns.append(previous(columns[-1]))
-        return [column.values.view(np.int64) for column in columns]
-
     with Workspace() as work:
-        longer = map_slices(texts_of(docs), histories, ", ".join(f"{word} long" for word in words))
-        longer, tables = longer.withColumn("count", F.lit(1)), []
-        # An n-gram counts once for each longer one that it ends: only the longest count their uses.
-        for size in range(order, 0, -1):
-            totals = F.count("*").alias("kinds"), F.sum("count").alias("count")
-            longer = work.stage(longer.groupBy(words[:size]).agg(*totals))
-            tables.insert(0, longer)
-
-        uniform = 1 / (tables[0].count() + 1)
-        lower, log10_floor, parts = None, 0.0, []
-        for size, counted in enumerate(tables, 1):
-            gram, context = words[:size], words[1:size]
-            rows = counted.withColumn("discount", _discount(counted))
-            contexts = work.stage(_contexts(rows, context))
-            if context:
-                rows = salted_join(rows, contexts, context, words[0]).drop("n_rows")
-                rows = salted_join(rows, lower, gram[:-1], gram[-1])
-                parts.append(_backoff_weights(contexts, context))
-            else:
-                _, total, backoff = contexts.fillna(1).first()
-                fixed = {"total": total, "backoff": backoff, "lower": uniform}
-                rows = rows.withColumns({name: F.lit(value) for name, value in fixed.items()})
-                log10_floor = math.log10(backoff * uniform)
-            rated = work.stage(_interpolated(rows, gram))
-            lower = rated.select(*gram, F.col("kinds").alias("n_rows"), F.col("p").alias("lower"))
-            parts.append(rated.select(_key(gram).alias("key"), "count", "gain"))
-
-        weights = reduce(DataFrame.union, parts).groupBy("key")
-        totals = F.sum("count").alias("count"), F.sum("gain").alias("weight")
-        return KneserNey(order, work.keep(weights.agg(*totals)), log10_floor)
+        unigrams, *longer = _count_grams(work, docs, order)
+        rows = _discounted(unigrams)
+        known, total, backoff = _contexts(rows, []).fillna(1).first()
+        uniform = 1 / (known + 1)
+        fixed = {"total": F.lit(total), "backoff": F.lit(backoff), "lower": F.lit(uniform)}
+        rated = work.stage(_interpolated(rows.withColumns(fixed), _words(1)), replacing=unigrams)
+
+        weights, opening = [], 0.0
+        for size, counted in enumerate(longer, 2):
+            gram, rows = _words(size), _discounted(counted)
+            contexts = work.stage(_contexts(rows, gram[1:]))
+            rows = work.stage(salted_join(rows, contexts, gram[1:], gram[0]), replacing=counted)
+            weights.append(work.keep(_with_backoffs(_gains(rated, size - 1), contexts, gram[1:])))
+            start = contexts.where(F.col(gram[1]) == START).first()
+            opening += math.log10(start.backoff) if start else 0
+            work.release(contexts)
+
+            lower = rated.selectExpr(*gram[:-1], "kinds AS n_rows", "p AS lower")
+            joined = salted_join(rows.drop("n_rows"), lower, gram[:-1], gram[-1])
+            rated = work.stage(_interpolated(joined, gram), replacing=rated)
+            work.release(rows)
+        weights.append(work.keep(_gains(rated, order)))
+
+    # Every text starts once and ends once, so the backoffs of the start are booked on the end.
+    extra = F.when(F.col("key") == END, opening).otherwise(0)
+    weights[0] = weights[0].withColumn("weight", F.col("weight") + extra)
+    return KneserNey(weights, math.log10(backoff * uniform))
 
 
 def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
-    """Per ``doc_id``: ``n_tokens``, their ``log10_probability``, and the ``perplexity``."""
-    order = model.order
-
-    def keys_of(texts: pa.Array) -> Ragged:
-        tokens = tokens_of(texts)
-        keys = [grams(tokens, size).values ^ size for size in range(1, order + 1)]
-        return Ragged(np.column_stack(keys), tokens.offsets)
-
-    log10_probability = F.col("weight") + F.col("n_tokens") * model.log10_floor
-    return sum_weights(texts_of(docs), keys_of, model.weights).select(
-        "doc_id",
-        "n_tokens",
-        log10_probability.alias("log10_probability"),
-        F.pow(10, -log10_probability / F.col("n_tokens")).alias("perplexity"),
-    )
+    """Per ``doc_id``: ``n_tokens``, their ``log10_probability``, and the ``perplexity``.
+
+    The orders are joined one after the other, so only one needs disk for its shuffle at a time.
+    """
+    with Workspace() as work:
+        by_order = (
+            work.stage(sum_weights(texts_of(docs), partial(_gram_keys, size=size), table))
+            for size, table in enumerate(model.weights, 1)
+        )
+        tokens = F.max("n_tokens")
+        log10_probability = F.sum("weight") + tokens * model.log10_floor
+        scores = reduce(DataFrame.union, by_order).groupBy("doc_id").agg(
+            tokens.alias("n_tokens"),
+            log10_probability.alias("log10_probability"),
+            F.pow(10, -log10_probability / tokens).alias("perplexity"),
+        )
+        return work.keep(scores)
 
 
 def discounts(grams_with: Mapping[int, int]) -> tuple[float, ...]:
@@ -114,10 +103,40 @@ def discounts(grams_with: Mapping[int, int]) -> tuple[float, ...]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def _discount(counted: DataFrame) -> Column:
+def _words(size: int) -> list[str]:
+    """The columns of an n-gram: word 0 is the predicted one, and word k lies k places before it."""
+    return [f"word_{back}" for back in range(size)]
+
+
+def _gram_keys(texts: pa.Array, size: int) -> Ragged:
+    return grams(tokens_of(texts), size)
+
+
+def _count_grams(work: Workspace, docs: DataFrame, order: int) -> list[DataFrame]:
+    """Per order from 1, the n-grams with their ``count``, and the ``kinds`` that the model counts.
+
+    Those are the different words that an n-gram follows. Only the longest count their occurrences.
+    """
+
+    def histories(batch: pa.RecordBatch) -> Columns:
+        columns = [tokens_of(batch["text"])]
+        while len(columns) < order:
+            columns.append(previous(columns[-1]))
+        return [column.values.view(np.int64) for column in columns]
+
+    schema = ", ".join(f"{word} long" for word in _words(order))
+    tables = [map_slices(texts_of(docs), histories, schema).withColumn("count", F.lit(1))]
+    totals = F.count("*").alias("kinds"), F.sum("count").alias("count")
+    for size in range(order, 0, -1):
+        tables.insert(0, work.stage(tables[0].groupBy(_words(size)).agg(*totals)))
+    return tables[:-1]
+
+
+def _discounted(counted: DataFrame) -> DataFrame:
     kinds = F.col("kinds")
     one, two, more = discounts(dict(counted.where(kinds <= 4).groupBy(kinds).count().collect()))
-    return F.when(kinds == 1, one).when(kinds == 2, two).otherwise(more)
+    discount = F.when(kinds == 1, one).when(kinds == 2, two).otherwise(more)
+    return counted.withColumn("discount", discount)
 
 
 def _contexts(rows: DataFrame, context: Sequence[str]) -> DataFrame:
@@ -134,15 +153,18 @@ def _interpolated(rows: DataFrame, gram: Sequence[str]) -> DataFrame:
     return rows.select(*gram, "kinds", "count", p.alias("p"), F.log10(p / backed_off).alias("gain"))
 
 
-def _backoff_weights(contexts: DataFrame, context: Sequence[str]) -> DataFrame:
-    """Every text starts once and ends once, so the backoff of the start is booked on the end."""
-    key = F.when(F.col(context[0]) == START, END ^ 1).otherwise(_key(context))
-    return contexts.select(key, F.lit(0), F.log10("backoff"))
+def _gains(rated: DataFrame, size: int) -> DataFrame:
+    return rated.select(_key(_words(size)).alias("key"), "count", F.col("gain").alias("weight"))
+
+
+def _with_backoffs(gains: DataFrame, contexts: DataFrame, context: Sequence[str]) -> DataFrame:
+    both = gains.union(contexts.select(_key(context), F.lit(0), F.log10("backoff")))
+    return both.groupBy("key").agg(*(F.sum(name).alias(name) for name in ("count", "weight")))
 
 
 def _key(words: Sequence[str]) -> Column:
-    """The hash that ``grams`` gives these words, latest first, marked with their number."""
-    key = F.lit(len(words))
+    """The hash that ``grams`` gives these words, latest first."""
+    key = F.lit(0)
     for back, word in enumerate(words):
         bits = back * ROTATION % 64
         rotated = F.shiftleft(word, bits).bitwiseOR(F.shiftrightunsigned(word, -bits % 64))

@@ -21,18 +21,19 @@ _BIT_SHIFTS = (40, 46, 52)
 def sum_weights(
     texts: DataFrame, keys_of: Callable[[pa.Array], Ragged], table: DataFrame
 ) -> DataFrame:
-    """Per ``doc_id``: ``n_tokens``, the ``n_found`` keys that the table has, and their ``weight``.
+    """Per ``doc_id``: ``n_tokens``, the ``n_found`` of them in the table, and their ``weight``.
 
-    ``keys_of`` gives each token of each text one key or a row of keys. The staged ``table`` has a
-    distinct ``key``, its ``weight``, and the ``count`` of its occurrences.
+    ``keys_of`` gives each token of each text a key. The staged ``table`` has a distinct ``key``,
+    its ``weight``, and the ``count`` of its occurrences.
 
     The table stays sharded by key and the lookups are joined to it. Two kinds of lookup are
     settled before the shuffle: those of the frequent keys, which would overload single shards,
-    and those that a Bloom filter of fixed size proves futile. A key is frequent if it has more
-    than one in ``MAX_FREQUENT_KEYS`` of all occurrences, which bounds how many are broadcast.
+    and those that a Bloom filter of fixed size proves futile. A key is frequent if it recurs and
+    has more than one in ``MAX_FREQUENT_KEYS`` of all occurrences, which bounds the broadcast. Spark
+    splits the shard of a key that is rare in the table but frequent in the texts.
     """
     occurrences = table.agg(F.sum("count")).first()[0] or 0
-    is_frequent = F.col("count") > occurrences / MAX_FREQUENT_KEYS
+    is_frequent = F.col("count") > max(occurrences / MAX_FREQUENT_KEYS, 1)
     frequent = table.where(is_frequent).select("key", "weight").toArrow()
     frequent_keys, frequent_weights = (values.to_numpy() for values in frequent.columns)
     rare = table.where(~is_frequent).select("key", "weight")
@@ -43,8 +44,7 @@ def sum_weights(
         for batch in slices(batches):
             ids = batch["doc_id"].to_numpy()
             tokens = keys_of(batch["text"])
-            keys = tokens.values.view(np.int64).ravel()
-            owners = np.repeat(tokens.owners(), np.prod(tokens.values.shape[1:], dtype=int))
+            keys, owners = tokens.values.view(np.int64), tokens.owners()
             at = index.get_indexer(keys)
             hit = at >= 0
             found = np.bincount(owners[hit], minlength=len(ids))

@@ -117,5 +117,6 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's main measures, whether it fails a base rule, and whether it passes all."""
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_by_rules(read_corpus_table(spark, sf_dir, "documents"), report=names)
+    # These rules only compare reported measures, so they apply to columns just as to arrays.
     too_short, repetitive = (rule.rejects(judged) for rule in BASE_RULES)
     return judged.select("doc_id", *names, (too_short | repetitive).alias("base_failed"), "kept")
