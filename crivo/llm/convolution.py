@@ -9,6 +9,7 @@ an unseen inflection still carries its meaning.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ STEM_BYTES = 6
 
 # The slope of the activation below zero, by which faint evidence still ranks texts.
 _LEAK = 0.1
+_PLACES_PER_STEP = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -56,18 +58,15 @@ def hashed_words(column: pa.Array) -> Ragged:
 
 
 class TextClassifier:
-    """A network that is fitted, when it is made, to texts from ``hashed_words`` and 0/1 labels.
+    """The ``parameters`` of a network, and the ``embeddings`` of its ``buckets`` after a blank."""
 
-    Without examples of both labels it gives every text their smoothed mean, and 0.25 if there are
-    none at all.
-    """
-
-    def __init__(self, texts: Sequence[np.ndarray], labels: np.ndarray, network: Network) -> None:
-        random = np.random.default_rng(network.seed)
+    def __init__(self, network: Network, buckets: np.ndarray) -> None:
+        self.buckets = pd.Index(buckets)
+        self.embeddings = np.zeros((len(buckets) + 1, network.dimensions), np.float32)
         self._span = max(network.widths)
         widths = np.repeat(network.widths, network.filters)
         # All filters are stored at the widest width; the taps beyond a filter's own stay zero.
-        self._taps = (np.arange(self._span)[:, None] < widths)[..., None].astype(np.float32)
+        self.taps = (np.arange(self._span)[:, None] < widths)[..., None]
         self._shapes: Shapes = {
             "filters": (self._span, len(widths), network.dimensions),
             "filter_bias": (len(widths),),
@@ -75,90 +74,114 @@ class TextClassifier:
             "output_bias": (1,),
         }
         self.parameters = zero_parameters(self._shapes)
-        weights = named_views(self.parameters, self._shapes)
-        weights.output_bias[:] = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1.5))
-
-        # Max pooling only teaches the words that it already picks. So the first dimension starts
-        # as the evidence of the labels, and the filters start out responding to it.
-        buckets, evidence = _bucket_evidence(texts, labels, network.min_texts)
-        self._buckets = pd.Index(buckets)
-        noise = random.normal(0, 0.01, (len(buckets), network.dimensions - 1))
-        blank = np.zeros(network.dimensions)
-        self.embeddings = np.vstack([blank, np.column_stack([evidence, noise])]).astype(np.float32)
-        if 0 < labels.sum() < len(labels):
-            weights.filters[:] = random.normal(0, 0.1, weights.filters.shape) * self._taps
-            weights.filters[0, :, 0] += 1
-            weights.output[:] = 0.1
-            self._fit([self._rows(text) for text in texts], labels, network, random)
+
+    @property
+    def weights(self) -> SimpleNamespace:
+        return named_views(self.parameters, self._shapes)
+
+    def rows(self, buckets: np.ndarray) -> np.ndarray:
+        """The embedding of each bucket. An unknown one gets the blank."""
+        found = self.buckets.get_indexer(buckets.ravel()) + 1
+        return found.astype(np.int32).reshape(buckets.shape)
 
     def scores(self, texts: Ragged) -> np.ndarray:
-        """How likely label 1 is for each text, from 0 to 1."""
-        _, responses, offsets = self._convolve(Ragged(self._rows(texts.values), texts.offsets))
-        return self._classify(np.maximum.reduceat(responses, offsets[:-1], axis=1).T)[1]
+        """How likely label 1 is for each text. A long text is pooled a stretch at a time."""
+        padded, places = self._lay_out(Ragged(self.rows(texts.values), texts.offsets))
+        owners = places.owners()
+        peaks = np.full((len(texts), len(self.weights.output)), -np.inf)
+        for start in range(0, len(owners), _PLACES_PER_STEP):
+            stretch = slice(start, start + _PLACES_PER_STEP)
+            present, firsts = np.unique(owners[stretch], return_index=True)
+            responses = self._responses(padded[start:], places.values[stretch])
+            peaks[present] = np.maximum(peaks[present], np.maximum.reduceat(responses, firsts, 1).T)
+        return self._classify(peaks)[1]
 
     def gradients(self, rows: Ragged, labels: np.ndarray) -> tuple[np.ndarray, ...]:
         """Of the mean log loss: by the parameters, and rows of the embeddings with theirs."""
-        weights = named_views(self.parameters, self._shapes)
-        padded, responses, offsets = self._convolve(rows)
-        peaks = np.array([at + responses[:, at:end].argmax(1) for at, end in pairwise(offsets)])
+        padded, places = self._lay_out(rows)
+        responses = self._responses(padded, places.values)
+        bounds = pairwise(places.offsets)
+        peaks = np.array([start + responses[:, start:end].argmax(1) for start, end in bounds])
         features, scores = self._classify(responses[np.arange(len(responses)), peaks])
 
         gradient = np.zeros_like(self.parameters)
         by = named_views(gradient, self._shapes)
         d_logits = (scores - labels) / len(labels)
         by.output[:], by.output_bias[:] = d_logits @ features, d_logits.sum()
-        d_peaks = np.outer(d_logits, weights.output) * np.where(features > 0, 1, _LEAK)
+        d_peaks = np.outer(d_logits, self.weights.output) * np.where(features > 0, 1, _LEAK)
         by.filter_bias[:] = d_peaks.sum(axis=0)
         picked = padded[peaks[:, None, :] + np.arange(self._span)[:, None]]
         seen = self.embeddings[picked].sum(axis=-2)
-        by.filters[:] = np.einsum("bf,btfd->tfd", d_peaks, seen) * self._taps
-        d_seen = d_peaks[:, None, :, None] * weights.filters
+        by.filters[:] = np.einsum("bf,btfd->tfd", d_peaks, seen) * self.taps
+        d_seen = d_peaks[:, None, :, None] * self.weights.filters
         d_rows = np.broadcast_to(d_seen[..., None, :], (*picked.shape, d_seen.shape[-1]))
         return gradient, picked[picked > 0], d_rows[picked > 0]
 
-    def _fit(
-        self,
-        texts: Sequence[np.ndarray],
-        labels: np.ndarray,
-        network: Network,
-        random: np.random.Generator,
-    ) -> None:
-        optimizer = Adam(self.parameters, network.rate)
-        turns = np.resize(random.permutation(len(texts)), (network.steps, network.batch_texts))
-        for chosen in turns[:, : len(texts)]:
-            batch = [texts[number] for number in chosen]
-            rows = Ragged.of_lengths(np.concatenate(batch), list(map(len, batch)))
-            gradient, touched, d_rows = self.gradients(rows, labels[chosen])
-            optimizer.step(gradient)
-            np.subtract.at(self.embeddings, touched, network.embedding_rate * d_rows)
-
-    def _rows(self, buckets: np.ndarray) -> np.ndarray:
-        """The embedding of each bucket. Row 0 is blank, for padding and unknown buckets."""
-        found = self._buckets.get_indexer(buckets.ravel()) + 1
-        return found.astype(np.int32).reshape(buckets.shape)
+    def _lay_out(self, rows: Ragged) -> tuple[np.ndarray, Ragged]:
+        """The rows with blanks after each text, and per text the places where a window may start.
 
-    def _convolve(self, rows: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows with blanks after each text, each filter's response at each, and the offsets."""
-        weights = named_views(self.parameters, self._shapes)
+        One that started after the first blank would reach into the next text.
+        """
         offsets = rows.offsets + self._span * np.arange(len(rows) + 1)
         padded = np.zeros((offsets[-1] + self._span, 2), np.int32)
         padded[np.arange(len(rows.values)) + self._span * rows.owners()] = rows.values
-        words = self.embeddings.take(padded[:, 0], 0) + self.embeddings.take(padded[:, 1], 0)
-        responses = weights.filters[0] @ words[: offsets[-1]].T
+        may_start = np.ones(offsets[-1], bool)
+        may_start[offsets[1:, None] - np.arange(1, self._span)] = False
+        return padded, Ragged(may_start, offsets)
+
+    def _responses(self, padded: np.ndarray, may_start: np.ndarray) -> np.ndarray:
+        """Each filter's response at each of the first places."""
+        filters, count = self.weights.filters, len(may_start)
+        word, stem = padded[: count + self._span].T
+        words = self.embeddings.take(word, 0) + self.embeddings.take(stem, 0)
+        responses = filters[0] @ words[:count].T
         for tap in range(1, self._span):
-            responses += weights.filters[tap] @ words[tap : tap + offsets[-1]].T
-            # A window that starts in the later blanks would reach into the next text.
-            responses[:, offsets[1:] - tap] = -np.inf
-        return padded, responses, offsets
+            responses += filters[tap] @ words[tap : tap + count].T
+        responses[:, ~may_start] = -np.inf
+        return responses
 
     def _classify(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = named_views(self.parameters, self._shapes)
+        weights = self.weights
         shifted = peaks.astype(float) + weights.filter_bias
         features = np.maximum(shifted, _LEAK * shifted)
         logits = features @ weights.output + weights.output_bias
         return features, np.exp(-np.logaddexp(0, -logits))
 
 
+def fit_classifier(
+    texts: Sequence[np.ndarray], labels: np.ndarray, network: Network
+) -> TextClassifier:
+    """Fit a network to texts from ``hashed_words`` and their labels, 0 or 1.
+
+    Without examples of both labels it gives every text their smoothed mean, and 0.25 if there are
+    none at all.
+    """
+    buckets, evidence = _bucket_evidence(texts, labels, network.min_texts)
+    model, random = TextClassifier(network, buckets), np.random.default_rng(network.seed)
+    weights = model.weights
+    weights.output_bias[:] = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1.5))
+    if labels.all() or not labels.any():
+        return model
+
+    # Max pooling only teaches the words that it already picks. So the first dimension starts as
+    # the evidence of the labels, and the filters start out responding to it.
+    model.embeddings[1:, 0] = evidence
+    model.embeddings[1:, 1:] = random.normal(0, 0.01, (len(buckets), network.dimensions - 1))
+    weights.filters[:] = random.normal(0, 0.1, weights.filters.shape) * model.taps
+    weights.filters[0, :, 0] += 1
+    weights.output[:] = 0.1
+
+    optimizer = Adam(model.parameters, network.rate)
+    turns = np.resize(random.permutation(len(texts)), (network.steps, network.batch_texts))
+    for chosen in turns[:, : len(texts)]:
+        batch = [texts[number] for number in chosen]
+        rows = Ragged.of_lengths(model.rows(np.concatenate(batch)), list(map(len, batch)))
+        gradient, touched, d_rows = model.gradients(rows, labels[chosen])
+        optimizer.step(gradient)
+        np.subtract.at(model.embeddings, touched, network.embedding_rate * d_rows)
+    return model
+
+
 def _bucket_evidence(
     texts: Sequence[np.ndarray], labels: np.ndarray, min_texts: int
 ) -> tuple[np.ndarray, np.ndarray]:

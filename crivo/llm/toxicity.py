@@ -4,7 +4,7 @@ The classifier is fitted to a bounded sample of the labelled documents and then
 its end. It sees nothing but the text; the language only chooses the threshold.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crivo.llm.batches import Columns, Ragged, map_slices, slices
-from crivo.llm.convolution import Network, TextClassifier, hashed_words
+from crivo.llm.batches import Columns, Ragged, map_partitions, map_slices, slices
+from crivo.llm.convolution import Network, TextClassifier, fit_classifier, hashed_words
 from crivo.llm.corpus import lot, texts_of
 from crivo.llm.words import lower_words, shingles
 from crivo.operators.salting import salted_join
@@ -64,22 +64,40 @@ def judge_toxicity(
 def train_classifier(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 ) -> TextClassifier:
-    """Fit the network to a sample of the documents that have a ``label``.
+    """Fit the network to the bounded sample, on an executor. Only its weights are collected."""
+    network = settings.network
 
-    A text that mostly repeats earlier ones is left out, or the ordinary words of a much-copied
-    toxic text would all look toxic.
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        model = fit_classifier(*_fresh_examples(batches), network)
+        yield [model.buckets.to_numpy()], [model.embeddings.ravel()], [model.parameters]
+
+    with Workspace() as work:
+        sample = _bounded_sample(work, docs, labels, settings).repartition(1)
+        schema = "buckets array<long>, embeddings array<float>, parameters array<float>"
+        fitted = map_partitions(sample.sortWithinPartitions("draw"), fit, schema).toArrow()
+    if not len(fitted):
+        return fit_classifier([], np.empty(0), network)
+    buckets, embeddings, parameters = (Ragged.of_lists(found).values for found in fitted.columns)
+    model = TextClassifier(network, buckets.astype(np.uint32))
+    model.embeddings.flat, model.parameters[:] = embeddings, parameters
+    return model
+
+
+def _fresh_examples(batches: Iterator[pa.RecordBatch]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The hashed texts and their labels, without the texts that mostly repeat earlier ones.
+
+    Otherwise the ordinary words of a much-copied toxic text would all look toxic.
     """
-    sample = _bounded_sample(docs, labels, settings)
-    texts, sketches = [], []
-    for batch in slices(sample.to_batches()):
+    texts, labels, sketches = [], [], []
+    for batch in slices(batches, size=1 << 20):
         texts.extend(hashed_words(batch["text"]))
+        labels.extend(batch["label"].to_pylist())
         found = shingles(lower_words(batch["text"]), 5)
         sketches.extend(found.where(found.values % 8 == 0))
     hashes = np.concatenate([np.empty(0, np.uint64), *sketches])
     sketch = Ragged.of_lengths(hashes, list(map(len, sketches)))
     fresh = sketch.sums(pd.Index(hashes).duplicated()) <= sketch.lengths() / 2 + 1
-    marks = sample["label"].to_numpy()[fresh].astype(float)
-    return TextClassifier(list(compress(texts, fresh)), marks, settings.network)
+    return list(compress(texts, fresh)), np.array(labels, float)[fresh]
 
 
 def score_texts(docs: DataFrame, classifier: TextClassifier) -> DataFrame:
@@ -89,7 +107,7 @@ def score_texts(docs: DataFrame, classifier: TextClassifier) -> DataFrame:
         return batch["doc_id"], batch["lang"], classifier.scores(hashed_words(batch["text"]))
 
     schema = "doc_id long, lang string, score double"
-    return map_slices(texts_of(docs, "lang"), score, schema, size=1 << 18)
+    return map_slices(texts_of(docs, "lang"), score, schema, size=1 << 20)
 
 
 def language_thresholds(scores: DataFrame, labels: DataFrame, min_docs: int) -> DataFrame:
@@ -121,18 +139,19 @@ def language_thresholds(scores: DataFrame, labels: DataFrame, min_docs: int) ->
     return languages.select("lang", "n_rows", threshold.alias("threshold"))
 
 
-def _bounded_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> pa.Table:
+def _bounded_sample(
+    work: Workspace, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
+) -> DataFrame:
     """Per label the documents with the lowest hashes, as many as both bounds allow."""
     texts = texts_of(docs).withColumn("draw", F.xxhash64("doc_id", "text"))
     sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("bytes"))
-    with Workspace() as work:
-        fitting = sizes.where(F.col("bytes") <= settings.sample_bytes)
-        offered = work.stage(fitting.join(labels, "doc_id").distinct())
-        clean, toxic = (
-            offered.where(F.col("label") == label).orderBy("draw").limit(settings.sample_docs)
-            for label in (0, 1)
-        )
-        filled = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw"))
-        queued = clean.union(toxic).withColumn("fits", filled <= settings.sample_bytes)
-        chosen = F.broadcast(queued.where("fits").select("doc_id", "draw", "label"))
-        return texts.join(chosen, ["doc_id", "draw"]).distinct().toArrow().sort_by("draw")
+    fitting = sizes.where(F.col("bytes") <= settings.sample_bytes)
+    offered = work.stage(fitting.join(labels, "doc_id").distinct())
+    clean, toxic = (
+        offered.where(F.col("label") == label).orderBy("draw").limit(settings.sample_docs)
+        for label in (0, 1)
+    )
+    filled = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw"))
+    queued = clean.union(toxic).withColumn("fits", filled <= settings.sample_bytes)
+    chosen = queued.where("fits").select("doc_id", "draw", "label")
+    return texts.join(F.broadcast(chosen), ["doc_id", "draw"]).distinct()

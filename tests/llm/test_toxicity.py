@@ -7,13 +7,14 @@ import pyarrow as pa
 import pytest
 
 from crivo.llm.batches import Ragged
-from crivo.llm.convolution import Network, TextClassifier, hashed_words
+from crivo.llm.convolution import Network, TextClassifier, fit_classifier, hashed_words
 from crivo.llm.toxicity import (
     ToxicitySettings,
     _bounded_sample,
     judge_toxicity,
     language_thresholds,
 )
+from crivo.scratch import Workspace
 from tests.llm.support import ODD_IDS, documents, odd_documents, prose, records
 from tests.support.tables import frame, rows
 
@@ -35,7 +36,7 @@ def labelled_texts(count: int) -> tuple[list[str], list[int]]:
 
 
 def fitted(texts: list[str], labels: list[int], network: Network) -> TextClassifier:
-    return TextClassifier(list(hashed_words(pa.array(texts))), np.array(labels, float), network)
+    return fit_classifier(list(hashed_words(pa.array(texts))), np.array(labels, float), network)
 
 
 def test_gradients_match_finite_differences():
@@ -44,7 +45,7 @@ def test_gradients_match_finite_differences():
     chance, words = np.random.default_rng(0), hashed_words(pa.array(texts))
     model.parameters = chance.normal(0, 0.3, model.parameters.shape) * (model.parameters != 0)
     model.embeddings = chance.normal(0, 0.3, model.embeddings.shape) * (model.embeddings != 0)
-    placed = Ragged(model._rows(words.values), words.offsets)
+    placed = Ragged(model.rows(words.values), words.offsets)
     gradient, touched, d_rows = model.gradients(placed, np.array(labels))
 
     def slope(values: np.ndarray, at) -> float:
@@ -104,7 +105,9 @@ def test_each_language_gets_the_best_threshold_nearest_to_the_default(spark):
 def test_the_sample_keeps_to_both_bounds(spark):
     docs = documents(spark, ["x" * (10 if n % 2 else 100) for n in range(60)])
     labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS label")
-    sample = _bounded_sample(docs, labels, ToxicitySettings(sample_docs=8, sample_bytes=350))
+    settings = ToxicitySettings(sample_docs=8, sample_bytes=350)
+    with Workspace() as work:
+        sample = _bounded_sample(work, docs, labels, settings).toArrow()
     assert sorted(sample["label"].to_pylist()) == [0] * 3 + [1] * 8
 
 
