@@ -91,4 +91,5 @@ def test_odd_rows(spark):
     assert [row["doc_id"] for row in found] == ODD_IDS
     for row, text in zip(found, ODD_TEXTS):
         assert {name: row[name] for name in names} == plain_measures(text)
-    assert [row["doc_id"] for row in found if row["kept"]] == [6, 8, 50, 50]
+    assert [row["doc_id"] for row in found if row["kept"]] == [8, 50, 50]
+    assert (found[6]["n_symbols"], found[6]["rejected_by"]) == (4, "symbols")
