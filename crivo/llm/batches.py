@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 BATCH_BYTES = 2 << 20
 
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
@@ -100,12 +102,19 @@ def slices(
 def map_partitions(
     table: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Hand each partition's batches to a generator of columns in the order of ``schema``."""
-    fields = arrow_schema(schema)
+    """Hand each partition's batches to a generator of columns in the order of ``schema``.
+
+    Spark holds several copies of a batch outside its heap. So unless the session has a limit of its
+    own, it is told to send no more at a time than is worked on.
+    """
+    settings, fields = table.sparkSession.conf, arrow_schema(schema)
+    if settings.get(_TRANSFER_BYTES, None) is None:
+        settings.set(_TRANSFER_BYTES, BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield from as_table(columns, fields).to_batches()
+        pa.default_memory_pool().release_unused()
 
     return table.mapInArrow(run, schema)
 
