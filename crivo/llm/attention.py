@@ -16,6 +16,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from crivo.llm.batches import Ragged
 from crivo.llm.learning import Shapes, named_views, zero_parameters
 
+# So many windows, with all that is computed from them, still fit a core's share of the cache.
+BATCH_WINDOWS = 64
+
 # Larger scores are clipped before they are exponentiated, so that none can overflow.
 _SAFE_SCORE = 40.0
 # What each subword counts for on top of its occurrences.
@@ -127,7 +130,7 @@ class AttentionModel:
     ) -> Iterator[Windows]:
         return window_batches(ids, self.sizes, self.boundary, batch_windows, random)
 
-    def log10_probabilities(self, ids: Ragged, batch_windows: int = 128) -> np.ndarray:
+    def log10_probabilities(self, ids: Ragged, batch_windows: int = BATCH_WINDOWS) -> np.ndarray:
         """Of each whole text, its end included."""
         weights, totals = self.weights, np.zeros(len(ids))
         for batch in self.windows(ids, batch_windows):

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crivo.llm.attention import Architecture, AttentionModel
+from crivo.llm.attention import BATCH_WINDOWS, Architecture, AttentionModel
 from crivo.llm.batches import Columns, Ragged, map_partitions, map_slices, slices
 from crivo.llm.corpus import lot, texts_of
 from crivo.llm.learning import Adam
@@ -37,7 +37,7 @@ class Training:
     sizes: Architecture = Architecture()
     phases: tuple[tuple[int, float], ...] = ((1, 0.02), (3, 0.02), (12, 0.01), (48, 0.004))
     epochs: int = 1
-    batch_windows: int = 128
+    batch_windows: int = BATCH_WINDOWS
     seed: int = 0
 
 

@@ -22,6 +22,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _REMEMBERED_WORDS = 200_000
+# Parts words that are tokenized in one call. It is in none of them, as texts are cut inside it.
+_SEPARATOR = "a\x00"
 # How byte-level BPE cuts a text before it merges. White space is matched in bounded steps, as a
 # million blanks in one step would overflow the stack of the pattern engine.
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{1,4096}(?!\S))+|\s+"
@@ -97,16 +99,26 @@ class _WordMemo:
     """Tokenizes each distinct word once, which spares most of the work on natural text."""
 
     def __init__(self, subwords: Subwords) -> None:
-        self._tokenize = tiktoken.Encoding(
-            "subwords", pat_str=_PATTERN, mergeable_ranks=subwords.ranks, special_tokens={}
-        ).encode_ordinary
+        self._separator_id, self._dtype = subwords.size, subwords.dtype
+        self._encoding = tiktoken.Encoding(
+            "subwords",
+            pat_str=_PATTERN,
+            mergeable_ranks=subwords.ranks,
+            special_tokens={_SEPARATOR: self._separator_id},
+        )
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.from_numpy_dtype(subwords.dtype)))
 
     def ids_of(self, words: pa.Array) -> Ragged:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        fresh = list(map(self._tokenize, coded.dictionary[known:].to_numpy(zero_copy_only=False)))
-        ids = pa.concat_arrays([self._ids, pa.array(fresh, self._ids.type)])
+        ids = pa.concat_arrays([self._ids, self._tokenize(coded.dictionary[known:])])
         self._words, self._ids = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
         return Ragged.of_lists(ids.take(coded.indices[known:]))
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        joined = _SEPARATOR.join([*words.to_numpy(zero_copy_only=False), ""])
+        ids = self._encoding.encode_to_numpy(joined, allowed_special="all")
+        is_end = ids == self._separator_id
+        offsets = np.append(0, np.flatnonzero(is_end) - np.arange(len(words)))
+        return pa.LargeListArray.from_arrays(offsets, ids[~is_end].astype(self._dtype))

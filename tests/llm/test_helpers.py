@@ -41,6 +41,7 @@ def test_remembered_words_give_the_ids_of_the_plain_tokenizer(subwords, tokenize
     texts += [
         "".join(letters[n] for n in chance.integers(len(letters), size=25)) for _ in range(3000)
     ]
+    texts += ["one"] * 1000
     batches = pa.table({"text": texts}).to_batches(500)
     found = [row.tolist() for _, ids in subwords.encode(batches) for row in ids]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
