@@ -6,7 +6,9 @@ size and lets a task join the trees of two blocks, but only where a link is poss
 
 1. Documents with equal sets are one set from here on, however many copies there are.
 2. A set is left alone if too many of its shingles are proven to be in no other set.
-3. With the shingles of the rest ordered from rare to frequent, two similar sets must agree in their
+3. Sets of one size that differ only in shingles of their own are twins, such as the same page with
+   another time stamp. They overlap alike with every other set, so one stands for them all.
+4. With the shingles of the rest ordered from rare to frequent, two similar sets must agree in their
    first few (Bayardo et al., "Scaling Up All Pairs Similarity Search", WWW 2007). A set visits only
    the blocks where that can happen, so a passage that many documents quote brings none together.
 
@@ -74,20 +76,23 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     A component is named by the least ``doc_id`` that links lead to, and ``n_links`` counts the
     other rows that a row is linked with. Tasks return counts and spanning edges, never all pairs.
-    To count exactly, a group of distinct near copies is still compared block against block.
+    Near copies that are not twins are compared block against block, so that the counts are exact.
 
     A text that is null or has no words has an empty set and no links. Repeated rows are linked
     with each other, and different texts under one id join their components.
     """
     with Workspace() as work:
         members, sets = _distinct_sets(work, docs, similarity)
-        schema = "set_id long, n_shingles long, doc_id long, root long, n_links long"
-        found = work.stage(_join_blocks(work, docs, sets, similarity, _spanning_edges, schema))
-
-        edges = found.select("doc_id", "root").union(_shared_id_edges(members, sets))
-        components = connected_components(edges).toDF("first_id", "component")
-        degrees = found.groupBy(_SET).agg(F.sum("n_links").alias("n_links"))
-        classes = sets.join(degrees, _SET, "left").join(components, "first_id", "left")
+        twins, leaders = _twins(work, _candidates(work, docs, sets, similarity))
+        schema = "twin_id long, doc_id long, root long, n_links long"
+        found = work.stage(_join_blocks(work, leaders, similarity, _spanning_edges, schema))
+        linked = work.stage(_links_of_twins(twins, leaders, found, similarity))
+
+        edges = found.select("doc_id", "root").union(linked.select("first_id", "leader_id"))
+        components = connected_components(edges.union(_shared_id_edges(members, sets)))
+        classes = sets.join(linked.select(*_SET, "n_links"), _SET, "left").join(
+            components.toDF("first_id", "component"), "first_id", "left"
+        )
         n_links = F.coalesce(F.col("n_rows") - 1, F.lit(0)) + F.coalesce("n_links", F.lit(0))
         rows = salted_join(members, classes, _SET, "doc_id", "left", sizes=sets).select(
             "doc_id",
@@ -109,7 +114,8 @@ def similar_pairs(
     with Workspace() as work:
         members, sets = _distinct_sets(work, docs, similarity)
         schema = "left_id long, right_id long, jaccard double"
-        pairs = work.keep(_join_blocks(work, docs, sets, similarity, _pairs, schema))
+        candidates = _candidates(work, docs, sets, similarity)
+        pairs = work.keep(_join_blocks(work, candidates, similarity, _pairs, schema))
         membership = salted_join(members, sets, _SET, "doc_id").select("doc_id", "first_id")
         return pairs, work.keep(membership)
 
@@ -184,14 +190,41 @@ def _candidates(
     postings = spelt.select(*_SET, F.explode("shingles").alias("shingle"))
     counts = postings.groupBy("shingle").agg(F.count("*").alias("n_rows"))
     counts = work.stage(counts.where(F.col("n_rows") > 1))
+    counted = work.stage(salted_join(postings, counts, ["shingle"], "set_id"))
+    work.release(spelt, counts)
 
     by_rarity = F.sort_array(F.collect_list(F.struct("n_rows", "shingle")))["shingle"]
-    counted = salted_join(postings, counts, ["shingle"], "set_id").repartition(*_SET)
-    lists = counted.groupBy(_SET).agg(by_rarity.alias("shared"))
+    lists = counted.repartition(*_SET).groupBy(_SET).agg(by_rarity.alias("shared"))
     enough = lists.where(F.size("shared") >= similarity.least_overlap())
-    candidates = work.stage(enough.join(suspects, _SET))
-    work.release(suspects, spelt, counts)
-    return candidates
+    return work.stage(enough.join(suspects, _SET), replacing=counted)
+
+
+def _twins(work: Workspace, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each candidate's ``twin_id``; and a leader for each, with the least id and all their rows."""
+    marked = candidates.withColumn("twin_id", F.xxhash64("shared", "n_shingles"))
+    twins = work.stage(marked.drop("shared"))
+    least = (F.min(name).alias(name) for name in (*_SET, "first_id"))
+    families = twins.groupBy("twin_id").agg(*least, F.sum("n_rows").alias("n_rows"))
+    leaders = candidates.select(*_SET, "shared").join(families, _SET)
+    return twins, work.stage(leaders, replacing=candidates)
+
+
+def _links_of_twins(
+    twins: DataFrame, leaders: DataFrame, found: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The linked sets. Each has its leader's ``n_links``, and its twins if they are close."""
+    top, bottom = similarity.ratio.as_integer_ratio()
+    overlap = F.size("shared").cast("long")
+    are_close = overlap * bottom >= (2 * F.col("n_shingles") - overlap) * top
+    outward = found.groupBy("twin_id").agg(F.sum("n_links").alias("outward"))
+    families = leaders.select(
+        "twin_id", "n_rows", F.col("first_id").alias("leader_id"), are_close.alias("are_close")
+    ).join(outward, "twin_id", "left")
+    own = twins.withColumnRenamed("n_rows", "own_rows")
+    inward = F.when(F.col("are_close"), F.col("n_rows") - F.col("own_rows")).otherwise(0)
+    n_links = (inward + F.coalesce("outward", F.lit(0))).alias("n_links")
+    rows = salted_join(own, families, ["twin_id"], "set_id", sizes=leaders)
+    return rows.select(*_SET, "first_id", "leader_id", n_links).where(F.col("n_links") > 0)
 
 
 def _in_blocks(work: Workspace, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -232,15 +265,9 @@ def _visits(work: Workspace, placed: DataFrame) -> DataFrame:
 
 
 def _join_blocks(
-    work: Workspace,
-    docs: DataFrame,
-    sets: DataFrame,
-    similarity: Similarity,
-    report: Report,
-    schema: str,
+    work: Workspace, candidates: DataFrame, similarity: Similarity, report: Report, schema: str
 ) -> DataFrame:
     """What ``report`` makes of the links in each pair of blocks. A link is in exactly one."""
-    candidates = _candidates(work, docs, sets, similarity)
     visits = _visits(work, _in_blocks(work, candidates, similarity))
     fields = arrow_schema(schema)
 
@@ -275,7 +302,7 @@ def _spanning_edges(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.n
     while (roots[ones] != roots[others]).any():
         np.minimum.at(roots, ones, roots[others])
     n_links = np.bincount(ones, tile["n_rows"].to_numpy()[others], len(ids)).astype(np.int64)
-    columns = *(tile[name].to_numpy() for name in _SET), ids, roots, n_links
+    columns = tile["twin_id"].to_numpy(), ids, roots, n_links
     return [values[n_links > 0] for values in columns]
 
 

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crivo.llm import signature_tree
+from crivo.llm import jaccard_join, signature_tree
 from crivo.llm.batches import Ragged
 from crivo.llm.jaccard_join import Similarity, similar_pairs, similarity_classes
 from crivo.operators import salting
@@ -67,6 +67,9 @@ def tangled_corpus() -> list[str]:
     chain = prose(4, 400).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
     texts += [f"{passage} {prose(100 + n, chance.randrange(1, 60))}" for n in range(50)]
+    # Twins that link with each other, twins that link only through a third text, and lone twins.
+    texts += [f"{prose(5)} stamp{n // 2}" for n in range(30)] + [prose(6, 24)]
+    texts += [f"{prose(seed, 24)} a{n} b c d e" for seed in (6, 7) for n in range(4)]
     numbered = [f"w{n}" for n in range(21)]
     texts += [" ".join(numbered[:size]) for size in (15, 16, 20, 21)]
     texts += ["a b c", "A  B\nC", "a b", "a b c d e", "", *(prose(200 + n) for n in range(30))]
@@ -103,6 +106,16 @@ def test_pairs_and_membership_lose_no_link_at_other_settings(spark):
     ]
 
 
+def test_a_crowd_of_stamped_copies_meets_the_trees_as_one_set(spark, monkeypatch):
+    offered, deal = [], jaccard_join._in_blocks
+    monkeypatch.setattr(
+        jaccard_join, "_in_blocks", lambda *given: offered.append(given[1].count()) or deal(*given)
+    )
+    found = similarity_classes(documents(spark, [f"{prose(1)} at {n}" for n in range(3000)]))
+    assert set(rows(found.select("component_id", "n_links"))) == {(0, 2999)}
+    assert offered == [1]
+
+
 def test_odd_rows(spark):
     twice = [(60, prose(7)), (61, prose(8)), (62, prose(7)), (62, prose(8))]
     docs = odd_documents(spark).unionByName(frame(spark, "doc_id long, text string", twice), True)
