@@ -6,6 +6,7 @@ class, and the corpus counts share a class out among its subwords. That is a pro
 over the whole vocabulary at a small fraction of the cost of a full softmax.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from types import SimpleNamespace
@@ -14,13 +15,17 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from crivo.llm.batches import Ragged
-from crivo.llm.learning import Shapes, named_views, zero_parameters
+from crivo.llm.learning import Shapes, aligned_zeros, named_views, zero_parameters
 
 # So many windows, with all that is computed from them, still fit a core's share of the cache.
 BATCH_WINDOWS = 64
 
+# BLAS multiplies the places of so many windows as they lie; larger matrices it first repacks.
+_BLOCK_WINDOWS = 16
+# Scores are worked out in bits, as powers of two cost half as much as those of e.
+_BITS = math.log2(math.e)
 # Larger scores are clipped before they are exponentiated, so that none can overflow.
-_SAFE_SCORE = 40.0
+_SAFE_SCORE = 40 * _BITS
 # What each subword counts for on top of its occurrences.
 _PSEUDO_COUNT = 0.01
 
@@ -40,6 +45,10 @@ class Architecture:
     classes: int = 64
     embeddings: int = 2048
 
+    def __post_init__(self) -> None:
+        if self.width % 2:
+            raise ValueError(f"the width must be even, not {self.width}")
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -74,12 +83,45 @@ def window_batches(
     spans = sliding_window_view(stream, overlap + stride + 1)
     done = windows.places() * stride
     order = random.permutation(len(done)) if random else np.arange(len(done))
+    owners, done = windows.values[order], done[order]
+    starts, last_scored = text_starts[owners] + done, np.minimum(lengths[owners] - done, stride - 1)
+    scored = np.tri(stride, dtype=bool).take(last_scored, axis=0)
     for first in range(0, len(order), batch_windows):
-        chosen = order[first : first + batch_windows]
-        owners = windows.values[chosen]
-        tokens = spans[text_starts[owners] + done[chosen]]
-        scored = np.arange(stride) <= (lengths[owners] - done[chosen])[:, None]
-        yield Windows(tokens[:, :-1], tokens[:, overlap + 1 :], scored, owners)
+        chosen = slice(first, first + batch_windows)
+        tokens = spans[starts[chosen]]
+        yield Windows(tokens[:, :-1], tokens[:, overlap + 1 :], scored[chosen], owners[chosen])
+
+
+class _Activations:
+    """All that is computed from a batch of ``count`` windows; the next batch writes over it.
+
+    To stay in the cache, each derivative takes the room of an array that is spent by its turn.
+    """
+
+    def __init__(self, count: int, sizes: Architecture, classes: int, dtype: np.dtype) -> None:
+        window, width = sizes.overlap + sizes.stride, sizes.width
+
+        def sharing_room(*lengths: int) -> list[np.ndarray]:
+            room = aligned_zeros((count, sizes.stride, max(lengths)), dtype)
+            return [np.ndarray((count, sizes.stride, length), dtype, room) for length in lengths]
+
+        self.seen = self.d_keys = aligned_zeros((count, window, width), dtype)
+        self.keys = aligned_zeros((count, width, window), dtype)
+        self.d_seen = self.keys.reshape(self.seen.shape)
+        self.queries = aligned_zeros((count, sizes.stride, width), dtype)
+        self.attention = aligned_zeros((count, sizes.stride, window), dtype)
+        # The features of a place are what it attends to, and then its own, last token.
+        self.features = aligned_zeros((count, sizes.stride, 2 * width), dtype)
+        self.hidden, self.d_features = sharing_room(sizes.hidden, 2 * width)
+        self.d_hidden, self.d_scores = sharing_room(sizes.hidden, window)
+        self.odds, self.d_queries = sharing_room(classes, width)
+        self.attended, self.last = np.split(self.features, 2, axis=-1)
+        self.d_attended, self.d_last = np.split(self.d_features, 2, axis=-1)
+        self.total_odds = np.zeros((count, sizes.stride), dtype)
+        self.rows = np.zeros((count, window), int)
+        # Where the odds of each place start, and where those of its true class lie.
+        self.first_odds = classes * np.arange(count * sizes.stride).reshape(count, -1)
+        self.truth = np.zeros_like(self.first_odds)
 
 
 class AttentionModel:
@@ -98,7 +140,8 @@ class AttentionModel:
         class_shares = np.bincount(self._classes, shares)
         self._log_within_class = np.log(shares / class_shares[self._classes])
         self._rows = np.minimum(ranks, sizes.embeddings - 1)
-        self._cells = np.arange(sizes.embeddings * sizes.width).reshape(-1, sizes.width)
+        self._pairs = np.arange(sizes.embeddings * sizes.width // 2).reshape(sizes.embeddings, -1)
+        self._state: _Activations | None = None
 
         window = sizes.overlap + sizes.stride
         distances = sizes.overlap + np.arange(sizes.stride)[:, None] - np.arange(window)
@@ -132,77 +175,113 @@ class AttentionModel:
 
     def log10_probabilities(self, ids: Ragged, batch_windows: int = BATCH_WINDOWS) -> np.ndarray:
         """Of each whole text, its end included."""
-        weights, totals = self.weights, np.zeros(len(ids))
+        layers, totals = self._layers(), np.zeros(len(ids))
         for batch in self.windows(ids, batch_windows):
-            state = self._forward(weights, batch)
-            of_class = np.log(state.odds.take(state.truth) / state.total_odds)
-            logs = of_class.reshape(batch.targets.shape) + self._log_within_class[batch.targets]
+            state = self._forward(layers, batch)
+            logs = self._log_within_class.take(batch.targets)
+            logs += np.log(state.odds.take(state.truth) / state.total_odds)
             np.add.at(totals, batch.owners, _row_sums(logs * batch.scored))
         return totals / np.log(10)
 
     def gradient(self, batch: Windows) -> np.ndarray:
         """Of the mean negative log probability of the scored tokens, laid out as the parameters."""
-        weights, gradient = self.weights, np.zeros_like(self.parameters)
-        state, by = self._forward(weights, batch), named_views(gradient, self._shapes)
-        by_window, by_place = state.queries.shape, state.last.shape
+        layers, gradient, width = self._layers(), np.zeros_like(self.parameters), self.sizes.width
+        state, by = self._forward(layers, batch), named_views(gradient, self._shapes)
 
         # The errors of the classes lack a factor per place, which costs less on the hidden units.
         errors = state.odds
-        errors.ravel()[state.truth] -= state.total_odds
-        factor = batch.scored.ravel() / (state.total_odds * int(batch.scored.sum()))
-        by.output[:] = errors @ (state.hidden * factor).T
-        d_hidden = weights.output.T @ errors
-        d_hidden *= factor
-        d_hidden *= 1 - np.square(state.hidden, out=state.hidden)
-        by.value[:], by.residual[:] = d_hidden @ state.attended, d_hidden @ state.last
-
-        d_attended = d_hidden.T @ weights.value
-        d_attended *= state.attention_scale
-        d_scores = d_attended.reshape(by_window) @ state.keys
-        d_scores -= _row_sums((d_attended * state.attended).reshape(by_window))[..., None]
+        errors.ravel()[state.truth.ravel()] -= state.total_odds.ravel()
+        factor = (batch.scored / (state.total_odds * int(batch.scored.sum())))[..., None]
+        scaled = np.multiply(state.hidden, factor, out=state.d_hidden)
+        by.output[:] = _sum_of_outer_products(errors, scaled)
+        state.hidden *= scaled
+        slopes = np.subtract(factor, state.hidden, out=state.hidden)
+        _project(errors, layers.output, state.d_hidden)
+        state.d_hidden *= slopes
+        by_features = _sum_of_outer_products(state.d_hidden, state.features)
+        by.value[:], by.residual[:] = by_features[:, :width], by_features[:, width:]
+        _project(state.d_hidden, layers.from_hidden, state.d_features)
+
+        d_scores = np.matmul(state.d_attended, state.keys, out=state.d_scores)
+        d_scores -= np.einsum("wpi,wpi->wp", state.d_attended, state.attended)[..., None]
         d_scores *= state.attention
         by.distance_bias[:] = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
-        d_queries = (d_scores @ state.seen).reshape(by_place)
-        by.query_key[:] = state.last.T @ d_queries
-
-        d_seen = state.attention.mT @ d_attended.reshape(by_window)
-        d_seen += d_scores.mT @ state.queries
-        d_last = d_hidden.T @ weights.residual
-        d_last += d_queries @ weights.query_key.T.copy()
-        d_seen[:, self.sizes.overlap :] += d_last.reshape(by_window)
-        np.add.at(by.embedding.ravel(), self._cells.take(state.rows, 0).ravel(), d_seen.ravel())
+        np.matmul(d_scores, state.seen, out=state.d_queries)
+        by.query_key[:] = _sum_of_outer_products(state.last, state.d_queries)
+
+        d_seen = np.matmul(state.attention.mT, state.d_attended, out=state.d_seen)
+        state.queries *= 1 / _BITS
+        d_seen += np.matmul(d_scores.mT, state.queries, out=state.d_keys)
+        d_last = _project(state.d_queries, layers.query_key.T.copy(), state.queries)
+        d_last += state.d_last
+        d_seen[:, self.sizes.overlap :] += d_last
+        pairs = self._pairs.take(state.rows, axis=0).ravel()
+        np.add.at(_in_pairs(by.embedding), pairs, _in_pairs(d_seen))
         return gradient
 
-    def _forward(self, weights: SimpleNamespace, batch: Windows) -> SimpleNamespace:
-        """The ``odds`` of the classes, a column per predicting place, and all steps to them."""
-        state = SimpleNamespace(rows=self._rows[batch.inputs])
-        state.seen = weights.embedding.take(state.rows, axis=0)
-        count, _, width = state.seen.shape
-        state.keys = np.ascontiguousarray(state.seen.mT)
-        state.last = state.seen[:, self.sizes.overlap :].reshape(-1, width)
-        state.queries = (state.last @ weights.query_key).reshape(count, -1, width)
-
-        state.attention = _exponentiate(state.queries @ state.keys)
-        state.attention *= np.exp(weights.distance_bias)[self._distances] * self._causal_mask
-        state.attention_scale = 1 / _row_sums(state.attention).reshape(-1, 1)
-        state.attended = (state.attention @ state.seen).reshape(-1, width)
-        state.attended *= state.attention_scale
-
-        mixed = weights.value @ state.attended.T
-        mixed += weights.residual @ state.last.T
-        state.hidden = np.tanh(mixed, out=mixed)
-        state.hidden[-1] = 1
-        state.odds = _exponentiate(weights.output @ state.hidden)
-        state.total_odds = _row_sums(state.odds.T)
-        places = len(state.last)
-        state.truth = self._classes[batch.targets].ravel() * places + np.arange(places)
+    def _layers(self) -> SimpleNamespace:
+        """The weights, and the forms of them that batches are multiplied by."""
+        layers = self.weights
+        layers.to_queries = layers.query_key * _BITS
+        layers.decay = np.exp(layers.distance_bias).take(self._distances) * self._causal_mask
+        layers.from_hidden = np.concatenate([layers.value, layers.residual], axis=1)
+        layers.to_hidden = layers.from_hidden.T.copy()
+        layers.to_classes = np.multiply(layers.output.T, _BITS, order="C")
+        return layers
+
+    def _forward(self, layers: SimpleNamespace, batch: Windows) -> _Activations:
+        """The ``odds`` of the classes at each predicting place, and all steps to them."""
+        state, count, dtype = self._state, len(batch.inputs), self.parameters.dtype
+        if state is None or (len(state.seen), state.seen.dtype) != (count, dtype):
+            state = self._state = _Activations(count, self.sizes, len(layers.output), dtype)
+
+        # No index is out of range, and "clip" spares numpy a copy of the output.
+        self._rows.take(batch.inputs, out=state.rows, mode="clip")
+        layers.embedding.take(state.rows, axis=0, out=state.seen, mode="clip")
+        state.keys[:], state.last[:] = state.seen.mT, state.seen[:, self.sizes.overlap :]
+        _project(state.last, layers.to_queries, state.queries)
+        _exponentiate(np.matmul(state.queries, state.keys, out=state.attention))
+        state.attention *= layers.decay
+        state.attention *= (1 / _row_sums(state.attention))[..., None]
+        np.matmul(state.attention, state.seen, out=state.attended)
+
+        np.tanh(_project(state.features, layers.to_hidden, state.hidden), out=state.hidden)
+        state.hidden[..., -1] = 1
+        _exponentiate(_project(state.hidden, layers.to_classes, state.odds))
+        state.total_odds[:] = _row_sums(state.odds)
+        np.add(state.first_odds, self._classes.take(batch.targets), out=state.truth)
         return state
 
+    def __getstate__(self) -> dict[str, object]:
+        """A copy makes its own activations, as their views of one another would not survive."""
+        return {**vars(self), "_state": None}
+
+
+def _in_blocks(values: np.ndarray) -> np.ndarray:
+    """A view of values by window and place, as a few matrices with a row per place."""
+    count, stride, size = values.shape
+    return values.reshape(-1, math.gcd(count, _BLOCK_WINDOWS) * stride, size)
+
+
+def _project(values: np.ndarray, matrix: np.ndarray, out: np.ndarray) -> np.ndarray:
+    np.matmul(_in_blocks(values), matrix, out=_in_blocks(out))
+    return out
+
+
+def _sum_of_outer_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (_in_blocks(left).mT @ _in_blocks(right)).sum(axis=0)
+
+
+def _in_pairs(values: np.ndarray) -> np.ndarray:
+    """A flat view as complex numbers, which ``add.at`` adds up in half as many steps."""
+    return values.ravel().view(np.result_type(values, 1j))
+
 
-def _exponentiate(scores: np.ndarray) -> np.ndarray:
+def _exponentiate(scores: np.ndarray) -> None:
+    """Turn scores in bits into odds, in place."""
     if max(scores.max(), -scores.min()) > _SAFE_SCORE:
         scores.clip(-_SAFE_SCORE, _SAFE_SCORE, out=scores)
-    return np.exp(scores, out=scores)
+    np.exp2(scores, out=scores)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

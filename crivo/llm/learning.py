@@ -8,10 +8,19 @@ import numpy as np
 
 Shapes = Mapping[str, tuple[int, ...]]
 
+_CACHE_LINE = 64
+
+
+def aligned_zeros(shape: tuple[int, ...], dtype: np.dtype | type) -> np.ndarray:
+    """Zeros that start on a cache line, so that no vector instruction has to straddle two."""
+    size = math.prod(shape) * np.dtype(dtype).itemsize
+    room = np.zeros(size + _CACHE_LINE, np.uint8)
+    return np.ndarray(shape, dtype, room, -room.ctypes.data % _CACHE_LINE)
+
 
 def zero_parameters(shapes: Shapes) -> np.ndarray:
     """One flat vector with room for arrays of all the shapes."""
-    return np.zeros(sum(map(math.prod, shapes.values())), np.float32)
+    return aligned_zeros((sum(map(math.prod, shapes.values())),), np.float32)
 
 
 def named_views(parameters: np.ndarray, shapes: Shapes) -> SimpleNamespace:
@@ -28,12 +37,19 @@ class Adam:
 
     def __init__(self, parameters: np.ndarray, rate: float) -> None:
         self._parameters, self._rate, self._steps = parameters, rate, 0
-        self._mean, self._square = np.zeros_like(parameters), np.zeros_like(parameters)
+        self._sum, self._squares, self._change = (
+            aligned_zeros(parameters.shape, parameters.dtype) for _ in range(3)
+        )
 
     def step(self, gradient: np.ndarray) -> None:
         self._steps += 1
+        # Decaying sums stand for the two moments, which are a tenth and a hundredth of them.
         # The tiny constants keep idle entries from decaying into slow subnormal numbers.
-        self._mean += 0.1 * (gradient + 1e-20 - self._mean)
-        self._square += 0.01 * (gradient * gradient + 1e-16 - self._square)
-        rate = self._rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
-        self._parameters -= rate * self._mean / np.sqrt(self._square)
+        self._sum *= 0.9
+        self._sum += np.add(gradient, 1e-20, out=self._change)
+        self._squares *= 0.99
+        self._squares += np.square(gradient, out=self._change)
+        self._squares += 1e-16
+        change = np.divide(self._sum, np.sqrt(self._squares, out=self._change), out=self._change)
+        change *= self._rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
+        self._parameters -= change
