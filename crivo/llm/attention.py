@@ -21,7 +21,7 @@ from crivo.llm.learning import Shapes, aligned_zeros, named_views, zero_paramete
 BATCH_WINDOWS = 64
 
 # BLAS multiplies the places of so many windows as they lie; larger matrices it first repacks.
-_BLOCK_WINDOWS = 16
+_BLOCK_WINDOWS = 4
 # Scores are worked out in bits, as powers of two cost half as much as those of e.
 _BITS = math.log2(math.e)
 # Larger scores are clipped before they are exponentiated, so that none can overflow.
@@ -188,16 +188,13 @@ class AttentionModel:
         layers, gradient, width = self._layers(), np.zeros_like(self.parameters), self.sizes.width
         state, by = self._forward(layers, batch), named_views(gradient, self._shapes)
 
-        # The errors of the classes lack a factor per place, which costs less on the hidden units.
         errors = state.odds
         errors.ravel()[state.truth.ravel()] -= state.total_odds.ravel()
-        factor = (batch.scored / (state.total_odds * int(batch.scored.sum())))[..., None]
-        scaled = np.multiply(state.hidden, factor, out=state.d_hidden)
-        by.output[:] = _sum_of_outer_products(errors, scaled)
-        state.hidden *= scaled
-        slopes = np.subtract(factor, state.hidden, out=state.hidden)
+        errors *= (batch.scored / (state.total_odds * int(batch.scored.sum())))[..., None]
+        by.output[:] = _sum_of_outer_products(errors, state.hidden)
         _project(errors, layers.output, state.d_hidden)
-        state.d_hidden *= slopes
+        squares = np.square(state.hidden, out=state.hidden)
+        state.d_hidden *= np.subtract(1, squares, out=squares)
         by_features = _sum_of_outer_products(state.d_hidden, state.features)
         by.value[:], by.residual[:] = by_features[:, :width], by_features[:, width:]
         _project(state.d_hidden, layers.from_hidden, state.d_features)
@@ -205,7 +202,8 @@ class AttentionModel:
         d_scores = np.matmul(state.d_attended, state.keys, out=state.d_scores)
         d_scores -= np.einsum("wpi,wpi->wp", state.d_attended, state.attended)[..., None]
         d_scores *= state.attention
-        by.distance_bias[:] = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
+        by_cell = _row_sums(d_scores.reshape(len(d_scores), -1).T)
+        by.distance_bias[:] = np.bincount(self._distances.ravel(), by_cell)
         np.matmul(d_scores, state.seen, out=state.d_queries)
         by.query_key[:] = _sum_of_outer_products(state.last, state.d_queries)
 
@@ -227,6 +225,8 @@ class AttentionModel:
         layers.from_hidden = np.concatenate([layers.value, layers.residual], axis=1)
         layers.to_hidden = layers.from_hidden.T.copy()
         layers.to_classes = np.multiply(layers.output.T, _BITS, order="C")
+        # No hidden unit exceeds 1, so the weights bound the scores of the classes.
+        layers.class_bound = np.abs(layers.to_classes).sum(axis=0).max()
         return layers
 
     def _forward(self, layers: SimpleNamespace, batch: Windows) -> _Activations:
@@ -247,7 +247,7 @@ class AttentionModel:
 
         np.tanh(_project(state.features, layers.to_hidden, state.hidden), out=state.hidden)
         state.hidden[..., -1] = 1
-        _exponentiate(_project(state.hidden, layers.to_classes, state.odds))
+        _exponentiate(_project(state.hidden, layers.to_classes, state.odds), layers.class_bound)
         state.total_odds[:] = _row_sums(state.odds)
         np.add(state.first_odds, self._classes.take(batch.targets), out=state.truth)
         return state
@@ -277,9 +277,9 @@ def _in_pairs(values: np.ndarray) -> np.ndarray:
     return values.ravel().view(np.result_type(values, 1j))
 
 
-def _exponentiate(scores: np.ndarray) -> None:
-    """Turn scores in bits into odds, in place."""
-    if max(scores.max(), -scores.min()) > _SAFE_SCORE:
+def _exponentiate(scores: np.ndarray, bound: float = math.inf) -> None:
+    """Turn scores in bits into odds, in place. A safe ``bound`` on them spares looking at them."""
+    if bound > _SAFE_SCORE and max(scores.max(), -scores.min()) > _SAFE_SCORE:
         scores.clip(-_SAFE_SCORE, _SAFE_SCORE, out=scores)
     np.exp2(scores, out=scores)
 
