@@ -10,6 +10,7 @@ import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from crivo.llm.subwords import Subwords
 from crivo.llm.words import tokens_of
 from crivo.scratch import Workspace
 
+_SLICES_PER_COUNT = 32
+
 
 @dataclass(frozen=True)
 class Training:
@@ -73,12 +76,9 @@ def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     training tokens of V kinds has the probability (c + 1) / (N + V + 1), and is known if c > 0.
     ``base_score`` is the sum of the log10 probabilities.
     """
-
-    def count(batch: pa.RecordBatch) -> Columns:
-        return np.unique(tokens_of(batch["text"]).values.view(np.int64), return_counts=True)
-
     with Workspace() as work:
-        counted = map_slices(texts_of(docs.where(is_training)), count, "key long, count long")
+        lessons = texts_of(docs.where(is_training))
+        counted = map_partitions(lessons, _token_counts, "key long, count long")
         counts = work.stage(counted.groupBy("key").agg(F.sum("count").alias("count")))
         kinds, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
         table = counts.withColumn("weight", F.log10(F.col("count") + 1))
@@ -120,6 +120,15 @@ def attention_scores(encoded: DataFrame, model: AttentionModel, subwords: Subwor
     return scored.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in scored.columns[1:]))
 
 
+def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Keys and counts, summed over many slices so that Spark has fewer rows to add up."""
+    keys = (tokens_of(batch["text"]).values.view(np.int64) for batch in slices(batches))
+    counts = (pa.table([*np.unique(own, return_counts=True)], ["key", "count"]) for own in keys)
+    while some := list(islice(counts, _SLICES_PER_COUNT)):
+        grouped = pa.concat_tables(some).group_by("key", use_threads=False)
+        yield grouped.aggregate([("count", "sum")]).select(["key", "count_sum"]).columns
+
+
 def _subword_counts(encoded: DataFrame, subwords: Subwords) -> np.ndarray:
     """The occurrences of each id, and last those of the end of a text."""
     size, dtype = subwords.size, subwords.dtype
