@@ -96,13 +96,20 @@ def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
 def train_attention_model(
     encoded: DataFrame, subwords: Subwords, training: Training
 ) -> AttentionModel:
-    """Learn from all rows of ``doc_id`` and binary ``ids``. Only model-sized sums are collected."""
+    """Learn from all rows of ``doc_id`` and binary ``ids``. Only model-sized sums are collected.
+
+    Every task sends back a whole model. So a short phase runs in fewer tasks, each with as much to
+    learn from as those of the longest phase, as far as that leaves no core idle.
+    """
     model = AttentionModel(_subword_counts(encoded, subwords), training.sizes, training.seed)
     shares = sum(share for share, _ in training.phases)
+    tasks_per_share = encoded.rdd.getNumPartitions() / max(share for share, _ in training.phases)
+    cores = encoded.sparkSession.sparkContext.defaultParallelism
     for epoch in range(training.epochs):
         turn, first = lot(shares, "doc_id", F.lit(training.seed), F.lit(epoch)), 0
         for share, rate in training.phases:
             lesson = encoded.where(turn.between(first, first + share - 1)).select("ids")
+            lesson = lesson.coalesce(max(math.ceil(share * tasks_per_share), cores))
             model.parameters = _averaged_steps(lesson, model, subwords.dtype, rate, training)
             first += share
     return model
