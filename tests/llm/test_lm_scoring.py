@@ -1,15 +1,19 @@
 """The attention model against a token-by-token version, and the scores of a corpus."""
 
+import copy
 import math
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from crivo.llm import lm_scoring
 from crivo.llm.attention import Architecture, AttentionModel
 from crivo.llm.batches import Ragged
+from crivo.llm.learning import Adam
 from crivo.llm.lm_scoring import Training, score_documents
 from tests.llm.support import ODD_TEXTS, documents, odd_documents, prose, records, words_in
 
@@ -73,6 +77,51 @@ def test_the_gradient_matches_finite_differences():
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
+def test_a_gradient_is_the_mean_over_its_windows_whatever_came_before():
+    model, ids = random_model(), ragged([*TEXTS, [1, 2, 3, 4]] * 2)
+
+    def total(learner: AttentionModel, batch_windows: int) -> np.ndarray:
+        batches = learner.windows(ids, batch_windows)
+        return sum(learner.gradient(batch) * batch.scored.sum() for batch in batches)
+
+    expected = total(random_model(), 1)
+    model.gradient(next(model.windows(ids, 8)))
+    assert total(copy.deepcopy(model), 8) == pytest.approx(expected)
+    assert total(model, 8) == pytest.approx(expected)
+
+
+def test_huge_weights_give_finite_scores():
+    model = random_model()
+    model.parameters = model.parameters.astype(np.float32)
+    model.weights.query_key[:] *= 1000
+    model.weights.output[:] *= 1000
+    assert np.isfinite(model.log10_probabilities(ragged(TEXTS))).all()
+
+
+def test_an_odd_width_is_refused():
+    with pytest.raises(ValueError, match="even"):
+        Architecture(width=5)
+
+
+def test_adam_takes_the_published_steps():
+    parameters, (expected, mean, square) = np.zeros(6), np.zeros((3, 6))
+    optimizer = Adam(parameters, rate=0.01)
+    for step, gradient in enumerate(np.random.default_rng(2).normal(size=(20, 6)), 1):
+        optimizer.step(gradient)
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        expected -= 0.01 * mean / (1 - 0.9**step) / np.sqrt(square / (1 - 0.99**step))
+    assert parameters == pytest.approx(expected)
+
+
+def test_counts_cover_every_slice_of_a_long_partition():
+    texts = [prose(n) for n in range(70)]
+    found = Counter()
+    for keys, counts in lm_scoring._token_counts(pa.record_batch({"text": [t]}) for t in texts):
+        found.update(dict(zip(keys.to_pylist(), counts.to_pylist())))
+    expected = Counter(token for text in texts for token in [*words_in(text, lower=True), None])
+    assert sorted(found.values()) == sorted(expected.values())
+
+
 def test_the_trained_model_attends_beyond_the_last_token(spark, subwords):
     def echoes(seed: int, faithful: bool) -> str:
         chance, animals = random.Random(seed), "cat dog bird fish horse cow fox bear".split()
