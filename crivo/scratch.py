@@ -7,10 +7,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from crivo.errors import SetupError
+from crivo.session import LEAN_SETTINGS, default_settings
 from crivo.storage import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_DROP_SPENT_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +44,8 @@ def stage(table: DataFrame) -> DataFrame:
 
 
 def _stage_in(folder: str, table: DataFrame) -> DataFrame:
-    table.write.parquet(f"{folder}/rows")
+    with default_settings(table.sparkSession, LEAN_SETTINGS):
+        table.write.parquet(f"{folder}/rows")
     return table.sparkSession.read.schema(table.schema).parquet(f"{folder}/rows")
 
 
@@ -68,13 +69,7 @@ class Workspace:
         """Stage a table, and then release the one that it is ``replacing``."""
         spark = table.sparkSession
         folder = scratch_folder(spark, "stage")
-        was_off = spark.conf.get(_DROP_SPENT_SHUFFLES) == "false"
-        spark.conf.set(_DROP_SPENT_SHUFFLES, "true")
-        try:
-            staged = _stage_in(folder, table)
-        finally:
-            if was_off:
-                spark.conf.set(_DROP_SPENT_SHUFFLES, "false")
+        staged = _stage_in(folder, table)
         self._folders[staged] = Location(spark, folder)
         if replacing is not None:
             self.release(replacing)

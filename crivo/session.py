@@ -3,11 +3,22 @@
 The library also works with other sessions, if they leave column names case-insensitive.
 """
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+LEAN_SETTINGS = {
+    # A long job then needs disk for its largest step, and not for the sum of its steps.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark holds several copies of an Arrow batch outside its heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+}
+
 SETTINGS = {
+    **LEAN_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # One station, neighbourhood or patient can hold a large share of the rows of a join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -22,6 +33,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_lending = threading.Lock()
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(
     name: str = "crivo", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,3 +45,29 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend a session the settings that it has no value of its own for, until the block ends.
+
+    Blocks may overlap in several threads; a setting is taken back when the last of them ends.
+    """
+    with _lending:
+        lent = [
+            name
+            for name in settings
+            if _borrowers[spark, name] or spark.conf.get(name, None) is None
+        ]
+        for name in lent:
+            _borrowers[spark, name] += 1
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _lending:
+            for name in lent:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
