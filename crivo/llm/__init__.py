@@ -2,7 +2,8 @@
 
 - Scores and filters: ``lm_scoring``, ``perplexity_filter``, ``toxicity``, ``quality_rules``,
   ``url_filter``.
-- Similarity: ``jaccard_join``, ``top_k``.
+- Similarity: ``jaccard_join``, ``fingerprints``, ``top_k``.
+- Repetition: ``periodic_runs`` within a text, ``prefix_trie`` among conversations.
 - Laying the corpus out: ``mixing``, ``sharding``, ``packing``.
 
 All operators on documents treat their input alike. They read only the columns they name, so other

@@ -1,5 +1,7 @@
 """The tables of a corpus, and expressions that several operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>",
     "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -48,3 +51,8 @@ def symbol_share(text: Column) -> Column:
 def lot(count: int | Column, *values: str | Column) -> Column:
     """A number below ``count`` that looks random but depends on the values alone."""
     return F.pmod(F.xxhash64(*values), F.lit(count))
+
+
+def given(value: Column, rule: Callable[[Column], Column]) -> Column:
+    """``rule(value)``, with the value computed once however often the rule looks at it."""
+    return F.transform(F.array(value), lambda computed: rule(computed))[0]
