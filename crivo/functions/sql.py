@@ -138,7 +138,7 @@ def trusted_timestamp(text: str) -> str:
 
 def exact_sum(value: str) -> str:
     """Aggregate: the double nearest to the decimal sum; 0 without values."""
-    return f"coalesce(sum(({value})::DECIMAL(30, 9))::VARCHAR::DOUBLE, 0)"
+    return f"coalesce(sum(({value})::VARCHAR::DECIMAL(38, 17))::VARCHAR::DOUBLE, 0)"
 
 
 def exact_mean(value: str) -> str:

@@ -1,23 +1,34 @@
-"""Sums of decimal readings that do not depend on the order of the rows.
+"""Sums of decimal readings that are exact, and so do not depend on the order of the rows.
 
-A daily mean often lands on a rounding tie, where the last bit of a floating-point sum decides
-the published digit. So each value is split into whole units and billionths. Both parts are
-whole numbers, which doubles add without error, at less than half the cost of Spark's decimals.
-The two sums and the count form a *tally*, and tallies can be merged later.
+A daily mean often lands on a rounding tie, where the last bit of a floating-point sum decides the
+published digit. So each value counts as the decimal that it was written as, and is split into its
+whole units and three groups of nine decimals. Those are whole numbers, which add up without error
+at a fraction of the cost of Spark's decimals. Their sums and the count form a *tally*, tallies can
+be merged later, and the only rounding is that of the final sum to a double.
+
+Twenty-seven decimals hold every digit of every double from 1e-10 up. The units are exact below
+2**53, and a tally has room for nine billion values at the very least.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BILLION = 1e9
-_TALLY_FIELDS = ("units", "billionths", "count")
+_GROUP_DIGITS = 9
+_BILLION = 10**_GROUP_DIGITS
+# The groups of decimals, named by their SI prefixes.
+_GROUPS = ("nanos", "attos", "rontos")
+_TALLY_FIELDS = ("units", *_GROUPS, "count")
+# Below this, a value of nine decimals has at most the fifteen digits that a double always keeps.
+_SHORT_VALUES = 1e6
+
+Tally = Column | Mapping[str, Column]
 
 
 def tally(value: Column) -> Column:
-    """Aggregate: the tally of the non-null values, exact to nine decimal places."""
-    units = F.rint(value)
-    parts = F.sum(units), F.sum(F.rint((value - units) * _BILLION)), F.count(value)
-    return F.struct(*(part.alias(name) for name, part in zip(_TALLY_FIELDS, parts)))
+    """Aggregate: the tally of the non-null values."""
+    return F.struct(*(part.alias(name) for name, part in _tally_parts(value).items()))
 
 
 def merge_tallies(tallies: Column) -> Column:
@@ -25,29 +36,62 @@ def merge_tallies(tallies: Column) -> Column:
     return F.struct(*(F.sum(tallies[name]).alias(name) for name in _TALLY_FIELDS))
 
 
-def tally_sum(counted: Column) -> Column:
+def tally_sum(counted: Tally) -> Column:
     """The double nearest to a tally's exact sum; 0 without values."""
-    units = counted["units"]
-    fraction = (counted["billionths"] / _BILLION).try_cast("decimal(27,9)")
-    exact = units.try_cast("decimal(27,0)") + fraction
-    return F.coalesce(exact.cast("double"), units, F.lit(0.0))
+    units, nanos, attos, rontos = (counted[name] for name in ("units", *_GROUPS))
+    scaled = units * _BILLION
+    is_short = (attos == 0) & (rontos == 0) & (F.abs(scaled) + F.abs(nanos) < 2.0**53)
+
+    digits, finest_first = units.try_cast("decimal(38,0)"), []
+    for place, group in enumerate((nanos, attos, rontos), 1):
+        digits = F.try_add(F.try_multiply(digits, F.lit(_BILLION)), group)
+        finest_first.insert(0, F.concat(digits, F.lit(f"e-{place * _GROUP_DIGITS}")))
+    long_sum = F.coalesce(F.coalesce(*finest_first).cast("double"), units, F.lit(0.0))
+    return F.when(is_short, (scaled + nanos) / _BILLION).otherwise(long_sum)
 
 
-def tally_mean(counted: Column) -> Column:
+def tally_mean(counted: Tally) -> Column:
     """A tally's sum over its count; null without values."""
     return F.try_divide(tally_sum(counted), counted["count"])
 
 
 def exact_sum(value: Column) -> Column:
     """Aggregate: the exact sum, as a double; 0 without values."""
-    return tally_sum(tally(value))
+    return tally_sum(_tally_parts(value))
 
 
 def exact_mean(value: Column) -> Column:
     """Aggregate: the exact sum over the count; null without values."""
-    return tally_mean(tally(value))
+    return tally_mean(_tally_parts(value))
+
+
+def exact_product(count: Column, amount: Column) -> Column:
+    """A whole number times an amount without binary noise, so that 3 * 0.1 is 0.3."""
+    product = count.try_cast("decimal(11,0)") * amount.try_cast("decimal(26,15)")
+    return F.coalesce(product.cast("double"), count * amount)
 
 
 def exact_difference(left: Column, right: Column) -> Column:
-    """``left - right`` without binary noise, so that 20.1 - 10.1 is 10 and not above it."""
+    """``left - right`` to nine decimals, so that 20.1 - 10.1 is 10 and not above it."""
     return F.rint((left - right) * _BILLION) / _BILLION
+
+
+def _tally_parts(value: Column) -> dict[str, Column]:
+    """Arithmetic splits a value of up to nine decimals; only a longer one is spelt out."""
+    units, size, sign = F.rint(value), F.abs(value), F.signum(value).cast("long")
+    is_short = (size < _SHORT_VALUES) & (F.rint(value * _BILLION) / _BILLION == value)
+    is_long = ~is_short & (units != value)
+    spelt = F.format_string(f"%.{len(_GROUPS) * _GROUP_DIGITS}f", size)
+    nanos, attos, rontos = (
+        F.substring(spelt, place * _GROUP_DIGITS, _GROUP_DIGITS).cast("long")
+        for place in range(-len(_GROUPS), 0)
+    )
+    rounded_up = F.when(F.abs(units) > size, _BILLION).otherwise(0)
+    short_nanos = F.rint((value - units) * _BILLION).try_cast("long")
+    return {
+        "units": F.sum(units),
+        "nanos": F.sum(F.when(is_long, sign * (nanos - rounded_up)).otherwise(short_nanos)),
+        "attos": F.sum(F.when(is_long, sign * attos).otherwise(0)),
+        "rontos": F.sum(F.when(is_long, sign * rontos).otherwise(0)),
+        "count": F.count(value),
+    }

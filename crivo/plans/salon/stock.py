@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crivo.functions.codes import TOTAL, or_unknown
-from crivo.functions.sums import exact_difference, exact_sum, merge_tallies, tally, tally_sum
+from crivo.functions.sums import (
+    exact_difference,
+    exact_product,
+    exact_sum,
+    merge_tallies,
+    tally,
+    tally_sum,
+)
 from crivo.functions.text import single_spaced
 from crivo.plans.salon.cleaning import salon_key
 
@@ -23,14 +30,14 @@ def reorder_list(products: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("product_count"),
             F.sum(quantity).alias("units"),
-            exact_sum(quantity * F.col("cost")).alias("order_cost"),
+            exact_sum(exact_product(quantity, F.col("cost"))).alias("order_cost"),
         )
     )
 
 
 def stock_value(products: DataFrame) -> DataFrame:
     """The stock's value per supplier and brand, with subtotals, and the book values that differ."""
-    worth = F.col("on_hand") * F.col("cost")
+    worth = exact_product(F.col("on_hand"), F.col("cost"))
     amounts = {"stock_value": worth, "book_value": F.col("cog"), "ytd_sales": F.col("ytd")}
     is_stale = F.abs(exact_difference(F.col("cog"), worth)) > BOOK_VALUE_TOLERANCE
     brands = (

@@ -115,6 +115,35 @@ class TestSums:
         found = table.agg(sums.exact_sum(F.col("x")), sums.exact_mean(F.col("x")))
         assert rows(found) == [(total, total / len(exact))]
 
+    @pytest.mark.parametrize("partitions", [1, 7])
+    def test_no_decimal_is_lost_even_when_tallies_are_merged(self, spark, partitions):
+        draw, groups = random.Random(2), []
+        for digits, places in product([3, 9, 15], [0, 2, 9, 12, 15, 21, 27]):
+            for low in (0, -(10**digits)):
+                values = (draw.randrange(low, 10**digits) for _ in range(8 if not places else 60))
+                groups.append([Fraction(value, 10**places) for value in values])
+        groups.append([Fraction(repr(draw.uniform(-50, 50))) for _ in range(200)])
+        groups.append([Fraction(text) for text in ("123456789012.3", "1e-12", "-123456789012.3")])
+        listed = [(k, n % 5, float(x)) for k, own in enumerate(groups) for n, x in enumerate(own)]
+        table = frame(spark, "key int, load int, x double", listed).repartition(partitions)
+        loads = table.groupBy("key", "load").agg(sums.tally(F.col("x")).alias("tally"))
+        merged = loads.groupBy("key").agg(sums.merge_tallies(F.col("tally")).alias("tally"))
+        found = merged.select("key", sums.tally_sum(merged.tally), sums.tally_mean(merged.tally))
+        totals = [(float(sum(values)), len(values)) for values in groups]
+        expected = [(key, total, total / count) for key, (total, count) in enumerate(totals)]
+        assert sorted(rows(found)) == expected
+
+    def test_the_twelfth_decimal_decides_a_rounding_tie(self, spark):
+        pairs = [(20.125, 20.125), (20.124999999999, 20.125000000001), (20.125, 20.125000000001)]
+        listed = [(key, x) for key, pair in enumerate(pairs) for x in pair]
+        mean = numbers.round_half_even(sums.exact_mean(F.col("x")))
+        found = frame(spark, "key int, x double", listed).groupBy("key").agg(mean)
+        assert sorted(rows(found)) == [(0, 20.12), (1, 20.12), (2, 20.13)]
+
+    def test_products_carry_no_binary_noise(self, spark):
+        expected = {0.1: 0.3, 1.015: 3.045, 1e40: 3e40, None: None}
+        assert_maps(spark, lambda x: sums.exact_product(F.lit(3), x), expected, "double")
+
     def test_empty_and_enormous_sums(self, spark):
         table = frame(spark, "key int, x double", [(1, None), (2, 1e40), (3, math.inf)])
         found = table.groupBy("key").agg(sums.exact_sum(F.col("x")), sums.exact_mean(F.col("x")))
