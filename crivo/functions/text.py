@@ -37,19 +37,19 @@ _FOLDABLE_CODE_POINTS = range(0x80, 0x20000)
 
 
 @cache
-def _missing_marks() -> tuple[Column, ...]:
+def _missing_marks() -> Column:
     """Built once, because each literal costs several calls into the JVM."""
-    return tuple(map(F.lit, MISSING_MARKS))
+    return F.lit(list(MISSING_MARKS))
 
 
 def is_missing(text: Column) -> Column:
     """True for null and for the missing marks; never null itself."""
-    return text.isNull() | text.isin(*_missing_marks())
+    return text.isNull() | F.array_contains(_missing_marks(), text)
 
 
 def null_if_missing(text: Column) -> Column:
     """Null in place of a missing mark."""
-    return F.when(~text.isin(*_missing_marks()), text)
+    return F.when(~F.array_contains(_missing_marks(), text), text)
 
 
 def null_if_empty(text: Column) -> Column:
