@@ -7,8 +7,7 @@ A text rule without ``columns`` applies to every string column. Order matters: `
 import inspect
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crivo.errors import SetupError
 from crivo.functions import codes, dates, numbers, text
-from crivo.functions.checks import FAULT, Parser, fault, is_unreadable, parse_or_fail
+from crivo.functions.checks import FAULT, Parser, fault, parse_or_fail
 from crivo.operators.columns import (
     column,
     drop_columns,
@@ -31,8 +30,10 @@ from crivo.operators.columns import (
 
 Names = Sequence[str]
 
+RAW = "_RAW"
+"""The column in which a judged row carries its values as they came."""
+
 _PARSES_PER_METHOD = 6
-_RAW = "_RAW"
 
 
 def null_missing_marks(table: DataFrame, columns: Names | None = None) -> DataFrame:
@@ -185,10 +186,11 @@ RULES: Mapping[str, Callable[..., DataFrame]] = {
     )
 }
 
-_PARSER_OF_RULE: Mapping[str, Parser] = {
-    "parse_decimals": numbers.parse_decimal,
-    "standardize_timestamps": dates.iso_timestamp,
-    "standardize_dates": dates.month_first_date,
+# The rules that can reject a row: how each reads a value, and how it writes what it has read.
+_CHECKED_RULES: Mapping[str, tuple[Parser, Callable[[Column], Column]]] = {
+    "parse_decimals": (numbers.parse_decimal, lambda number: number),
+    "standardize_timestamps": (dates.iso_timestamp, dates.format_timestamp),
+    "standardize_dates": (dates.month_first_date, dates.format_date),
 }
 
 
@@ -215,7 +217,7 @@ class Step:
     @property
     def is_checked(self) -> bool:
         """Whether ``sift`` sets aside the rows that this step cannot read."""
-        return self.rule in _PARSER_OF_RULE and self.options.get("strict", True)
+        return self.rule in _CHECKED_RULES and self.options.get("strict", True)
 
     def with_options(self, **options: Any) -> "Step":
         return Step(self.rule, self.columns, {**self.options, **options})
@@ -235,46 +237,45 @@ def apply_steps(table: DataFrame, steps: Sequence[Step]) -> DataFrame:
     return table
 
 
-def sift(table: DataFrame, steps: Sequence[Step]) -> Sifted:
-    """Clean rows by a chain, and set aside those with an unreadable number, date or timestamp.
+def judge(table: DataFrame, steps: Sequence[Step], carry: Names = ()) -> DataFrame:
+    """Clean rows by a chain, and give those with an unreadable number or date a ``FAULT``.
 
-    Each rule is judged at its place, on the names and values that the rules before it left, and a
-    row is rejected by the first that it breaks. A step with the option ``strict`` off rejects
-    nothing. Rows that come with a ``FAULT``, as broken records do, are set aside as well.
+    Each value is parsed once, for the verdict and for the clean value alike. A rule is judged at
+    its place, on the names and values that the rules before it left, and a row is faulted by the
+    first that it breaks, unless it came with a fault as broken records do. A step with the option
+    ``strict`` off rejects nothing. After the cleaned columns come ``RAW``, ``FAULT``, and the
+    upper-case, non-text columns to ``carry`` along.
     """
     if FAULT not in table.columns:
         table = table.withColumn(FAULT, F.when(F.lit(False), fault("", F.lit(""))))
-    clean = table.where(F.col(FAULT).isNull()).drop(FAULT)
+    values = [column(name) for name in table.columns if name not in (FAULT, *carry)]
+    rows = table.select(*values, F.struct(*values).alias(RAW), FAULT, *carry)
     for step in steps:
-        if step.is_checked:
-            clean = clean.where(~reduce(or_, _unreadable(clean, step).values(), F.lit(False)))
-            step = step.with_options(strict=False)
-        clean = apply_steps(clean, [step])
-    return Sifted(clean, _rejected(table, steps))
-
+        if step.rule == "rename_positional":
+            step = step.with_options(names=[*step.options["names"], RAW, FAULT, *carry])
+        rows = _checked(rows, step) if step.is_checked else apply_steps(rows, [step])
+    return rows
 
-def _unreadable(table: DataFrame, step: Step) -> dict[str, Column]:
-    require_columns(table, step.columns)
-    return {name: is_unreadable(column(name), _PARSER_OF_RULE[step.rule]) for name in step.columns}
 
-
-def _rejected(table: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """Follow the chain up to its last check, carrying each raw row and its first fault along."""
-    values = [column(name) for name in table.columns if name != FAULT]
-    rows, waiting = table.select(*values, F.struct(*values).alias(_RAW), FAULT), []
-    for step in steps:
-        if step.is_checked:
-            rows, waiting = apply_steps(rows, waiting), []
-            faults = (
-                F.when(unreadable, fault(step.rule, column(name), name))
-                for name, unreadable in _unreadable(rows, step).items()
-            )
-            rows = rows.withColumn(FAULT, F.coalesce(FAULT, *faults))
-            step = step.with_options(strict=False)
-        elif step.rule == "rename_positional":
-            step = step.with_options(names=[*step.options["names"], _RAW, FAULT])
-        waiting.append(step)
-    return rows.where(F.col(FAULT).isNotNull()).select(f"{_RAW}.*", FAULT)
+def sift(table: DataFrame, steps: Sequence[Step]) -> Sifted:
+    """What ``judge`` accepts and what it rejects, as two tables, for a caller that needs one."""
+    judged, is_clean = judge(table, steps), F.col(FAULT).isNull()
+    rejected = judged.where(~is_clean).select(f"{RAW}.*", FAULT)
+    return Sifted(judged.where(is_clean).drop(RAW, FAULT), rejected)
+
+
+def _checked(rows: DataFrame, step: Step) -> DataFrame:
+    parse, write = _CHECKED_RULES[step.rule]
+    for start in range(0, len(step.columns), _PARSES_PER_METHOD):
+        rows, values = _parse_apart(rows, step.columns[start : start + _PARSES_PER_METHOD], parse)
+        faults = (
+            F.when(value.isNull() & ~text.is_missing(raw), fault(step.rule, raw, name))
+            for (name, value), raw in zip(values.items(), map(column, values))
+        )
+        rows = rows.withColumn(FAULT, F.coalesce(FAULT, *faults))
+        rows = rows.withColumns({name: write(value) for name, value in values.items()})
+        rows = rows.drop("_parsed")
+    return rows
 
 
 def parse_or_drop(table: DataFrame, columns: Names, parse: Parser) -> DataFrame:

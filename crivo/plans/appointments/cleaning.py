@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from crivo.functions.codes import SEX_CODES
 from crivo.operators.cleaning import Step
 from crivo.plans.csv_job import JobCounts, clean_and_publish
-from crivo.sources.csv_files import ROW_INDEX, read_csv_text
+from crivo.sources.csv_files import ROW_INDEX, read_export
 
 _COMMON_STEPS = (
     Step("null_missing_marks"),
@@ -48,5 +48,5 @@ def clean_appointments(
     columns. Rows keep their order, and their index shows where rejected rows stood. The ``options``
     are ``strict`` and ``single_file``, as in ``clean_and_publish``.
     """
-    rows = read_csv_text(spark, raw, numbered=True, keep_broken=True)
+    rows = read_export(spark, raw)
     return clean_and_publish(rows, TRUSTED_STEPS, trusted, quarantine, **options)

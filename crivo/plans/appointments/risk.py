@@ -17,8 +17,8 @@ from crivo.functions.labels import RAINY_DAY_MM
 from crivo.plans.appointments.patients import MAX_AGE, VISIT_COLUMNS, with_history
 from crivo.plans.appointments.places import with_weather
 from crivo.plans.appointments.rates import with_outcome
+from crivo.publication import Publication, current
 from crivo.scratch import stage
-from crivo.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -83,14 +83,15 @@ def train_risk_model(examples: DataFrame, before: date, model_path: str) -> None
     if past.isEmpty():
         raise MissingInputError(f"no appointment before {before} has a known outcome")
     regression = LogisticRegression(labelCol="no_show", family="binomial", regParam=0.002, tol=1e-5)
-    with Location(examples.sparkSession, model_path).replacement() as draft:
-        regression.fit(_vectorised(past)).save(draft)
+    with Publication(examples.sparkSession) as publication:
+        regression.fit(_vectorised(past)).save(str(publication.draft(model_path).folder))
 
 
 def score_risk(examples: DataFrame, since: date, model_path: str) -> DataFrame:
     """A saved model's ``probability`` of a no-show, never 0 or 1, for those due from a date on."""
     later = examples.where(F.col("appointment_date") >= F.lit(since))
-    scored = LogisticRegressionModel.load(model_path).transform(_vectorised(later))
+    model = LogisticRegressionModel.load(str(current(examples.sparkSession, model_path)))
+    scored = model.transform(_vectorised(later))
     chance = vector_to_array(F.col("probability"))[1]
     bounded = F.least(F.greatest(chance, F.lit(_MIN_PROBABILITY)), F.lit(1 - _MIN_PROBABILITY))
     return scored.select("appointment_id", "no_show", bounded.alias("probability"))

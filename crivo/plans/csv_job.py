@@ -1,20 +1,20 @@
-"""The frame of every job that cleans a CSV export: sift, quarantine, publish and count."""
+"""The frame of every job that cleans a CSV export: judge, quarantine, publish and count."""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from crivo.errors import DataQualityError
-from crivo.operators.cleaning import Step, sift
+from crivo.operators.cleaning import Step, judge
+from crivo.publication import Publication
 from crivo.scratch import scratch_folder
 from crivo.sources.archive import read_table
-from crivo.sources.csv_files import ROW_INDEX, write_csv
+from crivo.sources.csv_files import draft_judged
 from crivo.sources.layouts import Export
+from crivo.sources.pieces import PIECE
 from crivo.sources.restore import restore_export
-from crivo.sources.stored import write_table
 
 log = logging.getLogger(__name__)
 
@@ -44,25 +44,23 @@ def clean_and_publish(
     """Clean rows by a chain of rules and replace the trusted CSV with them.
 
     Broken records and rows with an unreadable number, date or timestamp go to a Parquet
-    quarantine, as they came and with their ``FAULT``. A ``strict`` job stops after that and leaves
-    the trusted folder as it was. A ``ROW_INDEX`` column is written first, under an empty header.
+    quarantine, as they came and with their ``FAULT``. One pass over the rows feeds both outputs,
+    and they are committed together. If a ``strict`` job rejects anything, it publishes only the
+    quarantine and stops. A ``ROW_INDEX`` column is written first, under an empty header.
     """
-    clean, rejected = sift(raw, steps)
-    quarantine = quarantine or quarantine_beside(trusted)
-    dropped, written = Observation(), Observation()
-    write_table(rejected.observe(dropped, F.count("*").alias("rows")), quarantine)
-    rows_dropped = dropped.get["rows"]
-    if rows_dropped:
-        message = f"{rows_dropped} rows are broken or have an unreadable value; see {quarantine}"
-        if strict:
-            raise DataQualityError(message)
-        log.warning(message)
-
-    index = ROW_INDEX if ROW_INDEX in clean.columns else None
-    counted = clean.observe(written, F.count("*").alias("rows"))
-    write_csv(counted, trusted, index=index, single_file=single_file)
-    rows_written = written.get["rows"]
-    return JobCounts(rows_dropped + rows_written, rows_dropped, rows_written)
+    judged = judge(raw, steps, carry=[PIECE] if PIECE in raw.columns else [])
+    quarantine, counts = quarantine or quarantine_beside(trusted), Observation()
+    with Publication(raw.sparkSession) as publication:
+        clean, aside = publication.draft(trusted, single_file), publication.draft(quarantine)
+        draft_judged(judged, clean, counts).write.parquet(str(aside.folder))
+        rows_read, rows_dropped = counts.get["rows"], counts.get["rejected"]
+        if rows_dropped:
+            message = f"{rows_dropped} rows are broken or have unreadable values; see {quarantine}"
+            if strict:
+                publication.commit(aside)
+                raise DataQualityError(message)
+            log.warning(message)
+    return JobCounts(rows_read, rows_dropped, rows_read - rows_dropped)
 
 
 def restored_dataset(spark: SparkSession, archive: str, export: Export) -> tuple[str, str]:

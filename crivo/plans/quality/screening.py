@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from crivo.errors import DataQualityError
 from crivo.functions.checks import FAULT
-from crivo.scratch import stage
+from crivo.publication import Publication
+from crivo.scratch import Workspace
 from crivo.sources.csv_files import FILE_NAME, RECORD_NO, read_csv_records
 from crivo.sources.folders import ALL_FILES
 from crivo.sources.layouts import STATION_DIALECT, STATION_FIELDS
 from crivo.sources.records import read_records, record_fault, with_fields
-from crivo.sources.stored import publish_table
+from crivo.sources.stored import draft_table, read_published
 
 
 def _station_records(spark: SparkSession, raw: str) -> DataFrame:
@@ -31,11 +32,16 @@ def screen_folder(
 
     ``sound`` gets the unchanged values, behind ``FILE_NAME`` and ``RECORD_NO``. ``quarantine`` gets
     the file, number, reason and content of each record with an unclosed quote, an undecodable byte
-    or the wrong number of fields. If there is one, a ``strict`` run publishes no sound records.
+    or the wrong number of fields. Both are committed together, but if there is such a record, a
+    ``strict`` run publishes no sound ones.
     """
-    records = stage(LAYOUTS[layout](spark, raw))
-    faults = records.where(F.col(FAULT).isNotNull()).select(f"{FAULT}.*")
-    broken = publish_table(faults.select("file_name", "record_no", "reason", "content"), quarantine)
-    if strict and not broken.isEmpty():
-        raise DataQualityError(f"{raw} has broken records; see {quarantine}")
-    return publish_table(records.where(F.col(FAULT).isNull()).drop(FAULT), sound), broken
+    with Workspace() as work, Publication(spark) as publication:
+        records = work.stage(LAYOUTS[layout](spark, raw))
+        faults = records.where(F.col(FAULT).isNotNull()).select(f"{FAULT}.*")
+        aside = publication.draft(quarantine)
+        broken = draft_table(faults.select("file_name", "record_no", "reason", "content"), aside)
+        if strict and not broken.isEmpty():
+            publication.commit(aside)
+            raise DataQualityError(f"{raw} has broken records; see {quarantine}")
+        draft_table(records.where(F.col(FAULT).isNull()).drop(FAULT), publication.draft(sound))
+    return read_published(spark, sound), read_published(spark, quarantine)

@@ -12,7 +12,7 @@ from crivo.operators.cleaning import Step
 from crivo.operators.tables import union_by_name
 from crivo.plans.csv_job import JobCounts, clean_and_publish
 from crivo.sources.archive import export_schema
-from crivo.sources.csv_files import ROW_INDEX, read_csv, read_csv_text
+from crivo.sources.csv_files import ROW_INDEX, read_csv, read_export
 from crivo.sources.layouts import NO_SHOWS, PRODUCTS, SERVICES
 
 LIST_STEPS = (
@@ -52,7 +52,7 @@ def clean_cancellations(
     The file needs ``Cancel Date`` and ``Booking Date``, and may have any other columns. Rows
     keep their order, and their index shows where rejected rows stood.
     """
-    rows = read_csv_text(spark, raw, numbered=True, keep_broken=True)
+    rows = read_export(spark, raw)
     return clean_and_publish(rows, CANCELLATION_STEPS, trusted, quarantine, **options)
 
 

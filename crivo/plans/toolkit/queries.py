@@ -14,6 +14,7 @@ from crivo.plans.weather.daily_job import read_station_lines
 from crivo.scratch import scratch_folder
 from crivo.sources import csv_files, layouts
 from crivo.sources.archive import export_schema, read_table
+from crivo.sources.pieces import PIECE
 from crivo.sources.restore import restore_export, restore_station_files
 
 _LINE_KEY = ["file_id", "line_no"]
@@ -65,7 +66,8 @@ def sink_csv_indexed(spark: SparkSession, archive: str) -> DataFrame:
     cancellations = read_table(spark, archive, "salon_cancellations")
     numbered = with_row_index(cancellations, ["row_no"], csv_files.ROW_INDEX)
     folder = f"{scratch_folder(spark, 'cancellations')}/csv"
-    csv_files.write_csv(numbered, folder, index=csv_files.ROW_INDEX)
+    in_pieces = numbered.withColumn(PIECE, F.spark_partition_id())
+    csv_files.write_csv(in_pieces, folder, index=csv_files.ROW_INDEX)
     return csv_files.read_csv(spark, folder, numbered.schema)
 
 

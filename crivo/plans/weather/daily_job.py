@@ -19,11 +19,12 @@ from crivo.plans.weather.days import (
     round_and_label,
 )
 from crivo.plans.weather.readings import MAIN_MEASURES, PUBLISHED_SENTINEL, with_typed_measures
+from crivo.publication import Publication
 from crivo.scratch import Workspace
-from crivo.sources.csv_files import write_csv
+from crivo.sources.csv_files import draft_csv
 from crivo.sources.layouts import STATION_DIALECT, STATION_FIELDS, STATION_MEASURES
 from crivo.sources.records import OTHER_WIDTH, read_records, with_fields
-from crivo.sources.stored import publish_table
+from crivo.sources.stored import draft_table
 
 log = logging.getLogger(__name__)
 
@@ -55,43 +56,49 @@ def clean_weather(
 ) -> JobCounts:
     """Pool the station files in ``raw`` by day, and replace the trusted CSV with the days.
 
-    Problems are reported as by ``report_problems``. A ``strict`` job that stops on them leaves the
-    trusted folder as it was.
+    Problems are reported as by ``report_problems``, and committed together with the days. A
+    ``strict`` job that stops on them leaves the trusted folder as it was.
     """
-    with Workspace() as work:
+    with Workspace() as work, Publication(spark) as publication:
         digest = work.stage(digest_records(read_records(spark, raw, STATION_DIALECT), sentinel_as))
         usual_header = commonest_header(digest)
         if usual_header is None:
             raise MissingInputError(f"{raw} holds no CSV file")
         quarantine = quarantine or quarantine_beside(trusted)
-        dropped = report_problems(digest, usual_header, quarantine, strict)
+        dropped = report_problems(digest, usual_header, publication, quarantine, strict)
 
         dated = dated_subtotals(digest)
         totals = work.stage(merge_subtotals(dated, ["DATA"], COUNTED_DAY_MEASURES))
         days = round_and_label(finish_subtotals(totals.drop("line_count"), DAY_MEASURES))
-        write_csv(days, trusted, order_by="DATA", byte_order_mark=True, single_file=single_file)
+        draft = publication.draft(trusted, single_file)
+        draft_csv(days, draft, order_by="DATA", byte_order_mark=True)
         day_count, lines_used = totals.agg(F.count("*"), F.sum("line_count")).first()
     return JobCounts((lines_used or 0) + dropped, dropped, day_count)
 
 
-def report_problems(digest: DataFrame, usual_header: str | None, path: str, strict: bool) -> int:
+def report_problems(
+    digest: DataFrame, usual_header: str | None, publication: Publication, path: str, strict: bool
+) -> int:
     """Quarantine each ``problem`` with its file and record, and count the lines that are left out.
 
     - ``OTHER_WIDTH``: a line has not 20 fields and is left out; for a header, its whole file is.
+      A file that ends before its header, or is empty, is reported so too.
     - ``OPEN_QUOTE``: a quote is never closed, and its line is left out.
     - ``OTHER_HEADER``: the header differs from the usual one. Fields count by position anyway.
     - ``BAD_DATE``: the line has no readable date and is left out.
     - ``BAD_NUMBER``: the line has unreadable measures, which count as missing.
 
-    If ``strict``, all but ``BAD_DATE`` are an error.
+    If ``strict``, all but ``BAD_DATE`` are an error, before which the quarantine is committed.
     """
-    problems = publish_table(_problems(digest, usual_header), path)
+    draft = publication.draft(path)
+    problems = draft_table(_problems(digest, usual_header), draft)
     is_left_out = (F.col("record_no") > 0) & (F.col("problem") != "BAD_NUMBER")
     counts = problems.groupBy("problem").agg(F.count("*"), F.count_if(is_left_out)).collect()
     found = {problem: count for problem, count, _ in counts}
     if found:
         message = f"the station files have the problems {found}; see {path}"
         if strict and found.keys() - {"BAD_DATE"}:
+            publication.commit(draft)
             raise DataQualityError(message)
         log.warning(message)
     return sum(left_out for _, _, left_out in counts)

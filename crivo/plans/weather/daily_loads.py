@@ -7,6 +7,7 @@ from crivo.operators.rollup import COUNT, Measure, finish_subtotals, merge_subto
 from crivo.plans.weather import daily_job
 from crivo.plans.weather.days import COUNTED_DAY_MEASURES, round_and_label
 from crivo.plans.weather.readings import PUBLISHED_SENTINEL
+from crivo.publication import Publication
 from crivo.scratch import Workspace
 from crivo.sources.folders import list_csv_files
 from crivo.sources.incremental import IncrementalTable, by_period
@@ -32,10 +33,11 @@ def load_new_files(
     several loads, each of which happens whole or not at all. Returns the number of new files.
 
     Each load reports its problems as the daily job does, under the table's ``quarantine`` folder.
-    A ``strict`` load that stops on them adds nothing, and its files stay new.
+    A ``strict`` load that stops on them adds nothing, and its files stay new. So does a file of
+    zero bytes, whose upload may only have begun.
     """
     table = IncrementalTable(spark, path, _merge_days)
-    delivered = list_csv_files(spark, raw).select("file_name")
+    delivered = list_csv_files(spark, raw).where(F.col("size") > 0).select("file_name")
     loaded = 0
     while True:
         with Workspace() as work:
@@ -47,7 +49,8 @@ def load_new_files(
                 digest = daily_job.digest_records(records, PUBLISHED_SENTINEL, ["file_name"])
                 digest, quarantine = work.stage(digest), f"{path}/quarantine/load={load_id}"
                 usual_header = daily_job.commonest_header(digest)
-                daily_job.report_problems(digest, usual_header, quarantine, strict)
+                with Publication(spark) as publication:
+                    daily_job.report_problems(digest, usual_header, publication, quarantine, strict)
                 table.merge(_per_file(digest), by_period("DATA", "year"), receipts=new_files)
         loaded += len(names)
         if len(names) < files_per_load:

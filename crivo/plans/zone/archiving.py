@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +11,15 @@ from crivo.errors import DataQualityError, SetupError
 from crivo.functions.checks import FAULT
 from crivo.operators.columns import column
 from crivo.operators.tables import union_by_name
-from crivo.scratch import stage
+from crivo.publication import Publication
+from crivo.scratch import Workspace
 from crivo.sources import layouts
 from crivo.sources.archive import export_schema, read_table, table_path
 from crivo.sources.csv_files import ROW_INDEX, read_csv
-from crivo.sources.folders import ALL_FILES, list_csv_files
+from crivo.sources.folders import ALL_FILES, find_files
 from crivo.sources.layouts import STATION_DIALECT, STATION_FIELDS
-from crivo.sources.records import read_records, record_fault, with_fields
-from crivo.sources.stored import publish_table
-from crivo.storage import Location
+from crivo.sources.records import cut_records, record_fault, with_fields
+from crivo.sources.stored import draft_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -50,36 +49,35 @@ def load_archive(
 ) -> list[str]:
     """Replace the archive tables of some datasets by what ``<root>/<dataset>/raw`` holds.
 
-    Nothing is cleaned, and every station file is loaded whatever its ending or header. A file's id
-    is a hash of its name, so it stays the same from load to load, and it counts as received when it
-    was last modified. Broken records go to ``<archive>/quarantine``; a ``strict`` load stops on
-    them. No table is replaced until all are written. Returns the names of the tables.
+    Nothing is cleaned, and every station file is loaded whatever its ending, header or size. A
+    file's id is a hash of its name, so it stays the same from load to load, and it counts as
+    received when it was last modified. Broken records go to ``<archive>/quarantine``, which is
+    committed in one step with all tables. A ``strict`` load that meets any lists them in
+    ``<archive>/refused`` instead, and changes nothing else. Returns the names of the tables.
     """
     if not datasets or not set(datasets) <= set(RAW_DATASETS):
         raise SetupError(f"cannot load the datasets {datasets}; there are {RAW_DATASETS}")
 
-    def read(dataset: str) -> Loaded:
-        reader = _read_network if dataset in NETWORKS else _read_export
-        tables, records = reader(spark, f"{root}/{dataset}/raw", dataset)
-        broken = records.where(F.col(FAULT).isNotNull())
-        return tables, broken.select(F.lit(dataset).alias("dataset"), f"{FAULT}.*")
-
-    loaded = side_by_side(spark, read, list(dict.fromkeys(datasets)))
-    quarantine = f"{archive}/quarantine"
-    if count := publish_table(union_by_name(*(broken for _, broken in loaded)), quarantine).count():
-        message = f"{count} raw records are broken; see {quarantine}"
-        if strict:
-            raise DataQualityError(message)
-        log.warning(message)
-
-    tables = {name: rows for found, _ in loaded for name, rows in found.items()}
-    places = {name: Location(spark, table_path(archive, name)) for name in tables}
-    with ExitStack() as replacements:
-        drafts = {
-            name: replacements.enter_context(place.replacement())
-            for name, place in places.items()
-        }
-        side_by_side(spark, lambda name: tables[name].write.parquet(drafts[name]), list(tables))
+    with Workspace() as work, Publication(spark) as publication:
+
+        def read(dataset: str) -> Loaded:
+            reader = _read_network if dataset in NETWORKS else _read_export
+            tables, records = reader(spark, work, f"{root}/{dataset}/raw", dataset)
+            broken = records.where(F.col(FAULT).isNotNull())
+            return tables, broken.select(F.lit(dataset).alias("dataset"), f"{FAULT}.*")
+
+        loaded = side_by_side(spark, read, list(dict.fromkeys(datasets)))
+        quarantine = publication.draft(f"{archive}/quarantine")
+        broken = draft_table(union_by_name(*(faults for _, faults in loaded)), quarantine)
+        if count := broken.count():
+            if strict:
+                write_table(broken, f"{archive}/refused")
+                raise DataQualityError(f"{count} raw records are broken; see {archive}/refused")
+            log.warning("%d raw records are broken; see %s", count, quarantine.target)
+
+        tables = {name: rows for found, _ in loaded for name, rows in found.items()}
+        drafts = {name: publication.draft(table_path(archive, name)) for name in tables}
+        side_by_side(spark, lambda name: draft_table(tables[name], drafts[name]), list(tables))
     return list(tables)
 
 
@@ -88,16 +86,18 @@ def describe_archive(spark: SparkSession, archive: str, tables: Sequence[str]) -
     return union_by_name(*(_describe(read_table(spark, archive, name), name) for name in tables))
 
 
-def _read_network(spark: SparkSession, raw: str, network: str) -> Loaded:
+def _read_network(spark: SparkSession, work: Workspace, raw: str, network: str) -> Loaded:
     name, number = F.col("file_name"), F.col("record_no")
     file_id = F.shiftrightunsigned(F.xxhash64(name), 1).alias("file_id")
     station = F.substring_index(name, "_", 1).alias("station")
-    records = stage(read_records(spark, raw, STATION_DIALECT, pattern=ALL_FILES, preamble=True))
+    found = find_files(spark, raw, ALL_FILES)
+    records = cut_records(found, STATION_DIALECT).select(name, number, "record", "fault")
+    records = work.stage(records)
 
     head = F.sort_array(F.collect_list(F.struct(number, "record")))["record"]
     heads = records.where(number <= 0).groupBy(name).agg(head.alias("head"))
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    files = heads.join(list_csv_files(spark, raw, ALL_FILES), "file_name").select(
+    files = heads.join(found.table(), "file_name").select(
         file_id,
         name,
         station,
@@ -114,10 +114,11 @@ def _read_network(spark: SparkSession, raw: str, network: str) -> Loaded:
     return tables, lines.select(record_fault())
 
 
-def _read_export(spark: SparkSession, raw: str, dataset: str) -> Loaded:
+def _read_export(spark: SparkSession, work: Workspace, raw: str, dataset: str) -> Loaded:
     export = EXPORTS[dataset]
     numbered = export in _NUMBERED
     rows = read_csv(spark, raw, export_schema(export), numbered=numbered, keep_broken=True)
+    rows = work.stage(rows)
     headers = {"row_no": ROW_INDEX, **export.headers} if numbered else export.headers
     values = (column(header).alias(name) for name, header in headers.items())
     return {export.table: rows.where(F.col(FAULT).isNull()).select(*values)}, rows

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from crivo.publication import current
 from crivo.sources.layouts import STATION_FIELDS, Export
 
 SCHEMAS = {
@@ -42,8 +43,8 @@ def table_path(archive: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(archive, name))
+    """The last committed version of a table, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(str(current(spark, table_path(archive, name))))
 
 
 def export_schema(export: Export) -> StructType:

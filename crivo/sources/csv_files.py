@@ -2,10 +2,11 @@
 
 import csv
 import io
+import re
 from collections.abc import Iterable, Sequence
 from enum import IntFlag
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,12 +15,24 @@ from crivo.functions import dates
 from crivo.functions.checks import FAULT, Parser, fault, is_unreadable, parse_or_fail
 from crivo.functions.numbers import plain_decimal
 from crivo.functions.text import is_missing
-from crivo.operators.cleaning import null_missing_marks
+from crivo.operators.cleaning import RAW, null_missing_marks
 from crivo.operators.columns import column, map_columns, require_columns, require_distinct
-from crivo.operators.ordering import place_in_partition, with_row_index
+from crivo.operators.ordering import place_in_partition
+from crivo.publication import Draft, Publication
+from crivo.sources.folders import Files, find_files
+from crivo.sources.grammar import Grammar, grammar_of
 from crivo.sources.layouts import EXPORT_DIALECT, QUOTE
-from crivo.sources.records import fields_of, read_records, record_fault, scan_lines, with_fields
-from crivo.storage import Location
+from crivo.sources.pieces import (
+    ASIDE,
+    PIECE,
+    PLACE,
+    as_aside_line,
+    name_parts,
+    read_aside,
+    with_headers,
+    write_pieces,
+)
+from crivo.sources.records import cut_records, fields_of, read_head, record_fault, with_fields
 
 ROW_INDEX = "ROW_INDEX"
 """The name in a DataFrame of the index column, whose header in a file is empty."""
@@ -29,7 +42,10 @@ BAD_VALUE = "BAD_VALUE"
 
 BYTE_ORDER_MARK = "\ufeff"
 
-_DAY_FIRST_OPTIONS = {"dateFormat": dates.DATE_FORMAT, "timestampNTZFormat": dates.TIMESTAMP_FORMAT}
+_WRITING_OPTIONS = EXPORT_DIALECT.options | {
+    "dateFormat": dates.DATE_FORMAT,
+    "timestampNTZFormat": dates.TIMESTAMP_FORMAT,
+}
 
 FILE_NAME, RECORD_NO = "_FILE_NAME", "_RECORD_NO"
 """The names of the columns that tell where a row was read."""
@@ -40,53 +56,66 @@ def read_csv_text(
 ) -> DataFrame:
     """Read a CSV file or folder with every column as text and empty fields as null.
 
-    Quoted commas, quotes and line breaks stay intact, and all files must have the same header. A
-    record with an unclosed quote, a byte that is not UTF-8, or more or fewer fields stops the job
-    or, with ``keep_broken``, is a row of nulls with a ``FAULT``. With ``numbered``, the rows come
-    in file order behind a ``ROW_INDEX``. Files go by name, shorter names first, so that ``part-9``
-    precedes ``part-10``.
+    Quoted commas, quotes and line breaks stay intact, in the header too, and lines may end in LF,
+    CRLF or CR. All files but blank ones must have the same header. A record with an unclosed quote,
+    a byte that is not UTF-8, or more or fewer fields stops the job or, with ``keep_broken``, is a
+    row of nulls with a ``FAULT``. With ``numbered``, a ``ROW_INDEX`` tells each row's place in the
+    files, from 0. Files go by name, shorter names first, so that ``part-9`` precedes ``part-10``.
     """
-    rows = read_csv_records(spark, path)
+    rows = read_csv_records(spark, path, numbered)
     if not keep_broken:
         details = RECORD_NO, FILE_NAME, f"{FAULT}.reason"
         told = F.format_string("record %d of %s is MALFORMED: %s", *details)
         rows = rows.where(F.assert_true(F.col(FAULT).isNull(), told).isNull()).drop(FAULT)
-    if not numbered:
-        return rows.drop(FILE_NAME, RECORD_NO)
-    require_distinct([ROW_INDEX, *rows.columns])
-    return with_row_index(rows, file_order(FILE_NAME, RECORD_NO), ROW_INDEX, [FILE_NAME, RECORD_NO])
+    return rows.drop(FILE_NAME, RECORD_NO, PIECE)
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """``FILE_NAME``, ``RECORD_NO``, the fields under their headers, and ``FAULT``."""
-    line = _first_header(spark, path)
-    header = next(csv.reader([line]))
-    names = [FILE_NAME, RECORD_NO, *(title or ROW_INDEX for title in header), FAULT]
-    require_distinct(names)
+def read_export(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """``read_csv_text`` for a job: with broken records, and with the ``PIECE`` of numbered rows.
 
-    own = fields_of(F.col("record"), len(header), EXPORT_DIALECT)
-    usual = fields_of(F.lit(line), len(header), EXPORT_DIALECT)
-    is_usual = (F.col("header_fields") == len(header)) & F.col("fault").isNull() & (own == usual)
-    check = F.assert_true(is_usual, F.concat(F.lit(f"the header is not {header} in "), "file_name"))
-    is_data = F.when(F.col("record_no") == 0, check.isNotNull()).otherwise(True)
-    records = read_records(spark, path, EXPORT_DIALECT).where(is_data)
-    places = [f"field_{place}" for place in range(len(header))]
-    rows = with_fields(records, places, EXPORT_DIALECT)
-    return rows.select("file_name", "record_no", *places, record_fault()).toDF(*names)
+    As long as nothing shuffles them, such rows can be written in order without a sort.
+    """
+    return read_csv_records(spark, path, numbered).drop(FILE_NAME, RECORD_NO)
 
 
-def file_order(file_name: str, record_no: str) -> list[Column]:
-    """The order of the records of an export that comes in several files."""
-    return [F.octet_length(file_name), F.col(file_name), F.col(record_no)]
+def read_csv_records(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """``FILE_NAME``, ``RECORD_NO``, the fields under their headers, and ``FAULT``.
 
+    If ``numbered``, ``PIECE`` and ``ROW_INDEX`` come before the fields.
+    """
+    files, grammar = find_files(spark, path), grammar_of(EXPORT_DIALECT)
+    line = _first_header(files, grammar)
+    header, record = grammar.values_of(line), F.col("record")
+    places = {FILE_NAME: F.col("file_name"), RECORD_NO: F.col("record_no")}
+    if numbered:
+        places |= {PIECE: F.col("rows_before"), ROW_INDEX: F.col("rows_before") + F.col("row")}
+    names = [*places, *(title or ROW_INDEX for title in header), FAULT]
+    require_distinct(names)
 
-def _first_header(spark: SparkSession, path: str) -> str:
-    """The header line of one of the CSV files at ``path``."""
-    at_start = F.col("_metadata.file_block_start") == 0
-    first = scan_lines(spark, path).where(at_start & ~F.col("value").isin("", "\r")).first()
-    if first is None:
-        raise MissingInputError(f"{path} holds no CSV file")
-    return first.value.removesuffix("\r")
+    own, usual = (fields_of(text, len(header), EXPORT_DIALECT) for text in (record, F.lit(line)))
+    is_usual = (F.col("header_fields") == len(header)) & F.col("fault").isNull() & (own == usual)
+    told = F.concat(F.lit(f"the header is not {header} in "), "file_name")
+    check = F.assert_true((record == "") | is_usual, told)
+    is_data = F.when(F.col("record_no") == 0, check.isNotNull()).otherwise(True)
+    records = cut_records(files, EXPORT_DIALECT, numbered).where(is_data)
+    fields = [f"field_{place}" for place in range(len(header))]
+    rows = with_fields(records, fields, EXPORT_DIALECT)
+    return rows.select(*places.values(), *fields, record_fault()).toDF(*names)
+
+
+def _first_header(files: Files, grammar: Grammar) -> str:
+    """The header record of the first file that has one."""
+    for entry in files.entries:
+        file = files.folder / entry.name
+        try:
+            header = read_head(file, grammar).stored_header.decode()
+        except UnicodeDecodeError as error:
+            raise LayoutError(f"the header of {file} is not UTF-8") from error
+        if not re.match(grammar.sound, header):
+            raise LayoutError(f"the header of {file} has an unclosed quote")
+        if header:
+            return header
+    raise MissingInputError(f"{files.folder} holds no CSV file with a header")
 
 
 def read_csv(
@@ -204,30 +233,84 @@ def write_csv(
             decimals without an exponent, and dates are written day first.
         path: a folder of part files, each with a header, that hold the rows in order.
         order_by: a column to sort by.
-        index: a column by which the table is sorted, to be written first under an empty header.
+        index: a column to be written first under an empty header, and to sort by. Rows that come
+            with their ``PIECE``, as those of ``read_export`` do, need no sort.
         byte_order_mark: start each file with the mark by which spreadsheets know UTF-8.
         rows_per_file: in a folder, start a new part after this many rows.
         single_file: make ``path`` one file. One task writes it, so this suits only small tables,
             and it is in order only with ``order_by`` or ``index``.
     """
-    order = order_by or index
-    require_columns(table, filter(None, [order_by, index]))
-    if single_file:
-        table, rows_per_file = table.repartition(1), None
-        table = table.sortWithinPartitions(column(order)) if order else table
-    elif order_by:
-        table = table.orderBy(column(order_by))
+    with Publication(table.sparkSession) as publication:
+        draft = publication.draft(path, single_file)
+        draft_csv(table, draft, order_by, index, byte_order_mark, rows_per_file)
+
 
-    rows, options = _as_written(table, index), EXPORT_DIALECT.options | _DAY_FIRST_OPTIONS
+def draft_csv(
+    table: DataFrame,
+    draft: Draft,
+    order_by: str | None = None,
+    index: str | None = None,
+    byte_order_mark: bool = False,
+    rows_per_file: int | None = None,
+) -> None:
+    """``write_csv`` for a draft, which can be committed together with others."""
+    require_columns(table, filter(None, [order_by, index]))
+    rows_per_file = 0 if draft.single_file else rows_per_file or 0
+    table = table.drop(PIECE) if order_by or not index else table
+    table = _in_order(table, order_by or index, draft)
+    rows, mark = _as_written(table, index), BYTE_ORDER_MARK * byte_order_mark
     first, *others = rows.columns
-    if byte_order_mark and _header_line([first, ""]).startswith(QUOTE):
-        writer = _marked_lines(rows, options, rows_per_file).write.format("text")
+    named, folder = rows.toDF(mark + first, *others), str(draft.folder)
+    options = {**_WRITING_OPTIONS, "header": True, "maxRecordsPerFile": rows_per_file}
+    if PIECE in others:
+        pieces = write_pieces(named.withColumn(PLACE, named[0]), draft, "csv", **options)
+        name_parts(pieces, draft, _header_line(named.drop(PIECE).columns))
+    elif mark and _header_line([first, ""]).startswith(QUOTE):
+        lines = _marked_lines(rows, rows_per_file)
+        lines.write.save(folder, "text", maxRecordsPerFile=rows_per_file)
+        draft.folder.change_endings(".txt", ".csv")
+    else:
+        named.write.save(folder, "csv", **options)
+
+
+def draft_judged(judged: DataFrame, draft: Draft, counts: Observation) -> DataFrame:
+    """Write the clean rows of ``judge`` as CSV, and return the others, from one pass over all.
+
+    The tasks that write the parts put their rejected rows aside in the draft's scratch folder, so
+    those can be read, as they came and with their ``FAULT``, until the draft is committed. A
+    ``ROW_INDEX`` is written first, under an empty header, and gives the parts their order. The same
+    pass ``counts`` the ``rows`` and the ``rejected`` among them.
+    """
+    index = ROW_INDEX if ROW_INDEX in judged.columns else None
+    judged = _in_order(judged, index, draft)
+    if PIECE in judged.columns:
+        judged = judged.withColumn(PLACE, F.col(RAW)[ROW_INDEX])
     else:
-        named = rows.toDF(BYTE_ORDER_MARK * byte_order_mark + first, *others)
-        writer = named.write.format("csv").options(header=True, **options)
-    with Location(table.sparkSession, path).replacement(single_file) as draft:
-        writer.option("maxRecordsPerFile", rows_per_file or 0).save(draft)
-        Location(table.sparkSession, draft).change_endings(".txt", ".csv")
+        place = F.monotonically_increasing_id()
+        judged = judged.withColumns({PIECE: place - place_in_partition(), PLACE: place})
+
+    rows = _as_written(judged, index)
+    names = [name for name in rows.columns if name not in (RAW, FAULT, PIECE, PLACE)]
+    is_clean, start = F.col(FAULT).isNull(), F.col("start")
+    clean = F.to_csv(F.struct(*map(column, names)), _WRITING_OPTIONS)
+    line = F.when(is_clean, clean).otherwise(as_aside_line(F.struct(RAW, FAULT)))
+    piece = F.when(is_clean, F.col(PIECE)).otherwise(ASIDE)
+    lines = rows.select(PIECE, piece, PLACE, line).toDF("start", PIECE, PLACE, "line")
+    rejects = F.count_if(F.col(PIECE) == ASIDE).alias("rejected")
+    lines, header = lines.observe(counts, F.count("*").alias("rows"), rejects), _header_line(names)
+    headed = with_headers(lines, F.col(PLACE) == start, start, F.lit(header[:-1]))
+    pieces, schema = write_pieces(headed, draft), rows.select(RAW, FAULT).schema
+    rejected = read_aside(judged.sparkSession, pieces, schema)
+    name_parts(pieces, draft, header)
+    return rejected.select(f"{RAW}.*", FAULT)
+
+
+def _in_order(table: DataFrame, order: str | None, draft: Draft) -> DataFrame:
+    """The table in one task for a single file, else sorted unless it comes in pieces."""
+    if draft.single_file:
+        table = table.drop(PIECE).repartition(1)
+        return table.sortWithinPartitions(column(order)) if order else table
+    return table.orderBy(column(order)) if order and PIECE not in table.columns else table
 
 
 def _as_written(table: DataFrame, index: str | None) -> DataFrame:
@@ -249,11 +332,11 @@ def _header_line(names: Sequence[str]) -> str:
     return line.getvalue()
 
 
-def _marked_lines(rows: DataFrame, options: dict[str, str], rows_per_file: int | None) -> DataFrame:
+def _marked_lines(rows: DataFrame, rows_per_file: int) -> DataFrame:
     """The files as lines, for a first name inside whose quotes Spark would put the mark."""
     header = BYTE_ORDER_MARK + _header_line(rows.columns)
     if rows.isEmpty():
         return rows.sparkSession.range(0, 1, numPartitions=1).select(F.lit(header[:-1]))
     place = place_in_partition() % rows_per_file if rows_per_file else place_in_partition()
-    line = F.to_csv(F.struct("*"), options)
+    line = F.to_csv(F.struct("*"), _WRITING_OPTIONS)
     return rows.select(F.concat(F.when(place == 0, header).otherwise(""), line))

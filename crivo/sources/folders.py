@@ -1,31 +1,99 @@
-"""Finding the CSV files of a raw folder."""
+"""Finding the files of a raw folder.
 
+Spark's own listing goes down into every subfolder, takes one named like ``year=2023`` for a
+partition, and hides files of zero bytes. So a folder is listed here, one level deep, and Spark is
+told which of its files to scan.
+"""
+
+import hashlib
+import re
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
+from fnmatch import fnmatchcase
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from crivo.errors import MissingInputError
-from crivo.storage import Location
+from crivo.publication import current
+from crivo.storage import Entry, Location
 
 CSV_FILES = "*.[cC][sS][vV]"
 ALL_FILES = "*"
 
+# The names that Spark's readers pass over: markers, checksums, drafts and unfinished uploads.
+_HIDDEN = re.compile(r"\A[_.]|\._COPYING_\Z")
+
+
+@dataclass(frozen=True)
+class Files:
+    """Some ``entries`` out of the ``listing`` of a folder, shorter names first and then by name."""
+
+    spark: SparkSession
+    folder: Location
+    listing: list[Entry]
+    entries: list[Entry]
+
+    def where(self, is_wanted: Callable[[Entry], bool]) -> "Files":
+        return replace(self, entries=list(filter(is_wanted, self.entries)))
+
+    def only(self, names: Collection[str]) -> "Files":
+        wanted = set(names)
+        return self.where(lambda entry: entry.name in wanted)
+
+    def paths(self) -> list[str]:
+        """The files as a reader of Spark must be given them."""
+        folder = str(self.folder)
+        return [_literal(f"{folder}/{entry.name}") for entry in self.entries]
+
+    def scan(self, reader: DataFrameReader) -> DataFrame:
+        """Load these files and no others. One of zero bytes gives no row.
+
+        Spark looks up each path that it is given on its own. So if most of a folder without
+        subfolders is wanted, it is given the folder and the names to pass over.
+        """
+        others = set(self.listing) - set(self.entries)
+        unwanted = [entry for entry in others if "=" in entry.name or _is_visible(entry)]
+        if len(unwanted) >= len(self.entries) - 1 or any(entry.is_folder for entry in unwanted):
+            return reader.load(self.paths())
+        everything = reader.load(_literal(str(self.folder)))
+        return everything.where(~file_name().isin([entry.name for entry in unwanted]))
+
+    def table(self) -> DataFrame:
+        """``file_name``, ``size`` and ``modified_at`` of each file."""
+        names, _, sizes, times = zip(*self.entries) if self.entries else [()] * 4
+        described = {
+            "file_name": pa.array(names, pa.string()),
+            "size": pa.array(sizes, pa.int64()),
+            "modified_at": pa.array(times, pa.timestamp("ms", "UTC")),
+        }
+        return self.spark.createDataFrame(pa.table(described))
 
-def scan_files(
-    spark: SparkSession, reader: DataFrameReader, path: str, pattern: str = CSV_FILES
-) -> DataFrame:
-    """Load one file, or the files of a folder whose names fit a pattern.
 
-    Subfolders are not read. They are listed all the same, because Spark would otherwise take
-    one named like ``year=2023`` for a partition and read it instead of the folder itself.
-    """
-    location = Location(spark, path)
-    if not location.exists():
+def find_files(spark: SparkSession, path: str, pattern: str = CSV_FILES) -> Files:
+    """One file, or a folder's own files whose names fit a pattern, empty ones too."""
+    place = current(spark, path)
+    if not place.exists():
         raise MissingInputError(f"{path} does not exist")
-    if not location.is_folder():
-        return reader.load(str(location))
-    files = reader.load(str(location), pathGlobFilter=pattern, recursiveFileLookup=True)
-    in_folder = F.concat(F.lit(location.url_path.rstrip("/") + "/"), "_metadata.file_name")
-    return files.where(F.col("_metadata.file_path").endswith(in_folder))
+    listing = place.entries()
+    if not place.is_folder():
+        return Files(spark, place.parent, listing, listing)
+    files = (entry for entry in listing if _is_visible(entry) and not entry.is_folder)
+    fitting = (entry for entry in files if fnmatchcase(entry.name, pattern))
+    in_order = sorted(fitting, key=lambda entry: (len(entry.name.encode()), entry.name))
+    return Files(spark, place, listing, in_order)
+
+
+def list_csv_files(spark: SparkSession, path: str, pattern: str = CSV_FILES) -> DataFrame:
+    """``file_name``, ``size`` and ``modified_at`` of each CSV file. None is opened."""
+    return find_files(spark, path, pattern).table()
+
+
+def folder_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a CSV file is added, removed or rewritten."""
+    entries = find_files(spark, path).entries
+    return f"{len(entries)}:{hashlib.sha256(repr(entries).encode()).hexdigest()[:16]}"
 
 
 def file_name() -> Column:
@@ -33,22 +101,14 @@ def file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
-def file_size() -> Column:
-    """The bytes of the file that a scanned row comes from. A filter on it skips whole files."""
-    return F.col("_metadata.file_size")
+def file_order(name: str, *then: str) -> list[Column]:
+    """The order of an export's files: shorter names first, so ``part-9`` precedes ``part-10``."""
+    return [F.octet_length(name), *map(F.col, [name, *then])]
 
 
-def list_csv_files(spark: SparkSession, path: str, pattern: str = CSV_FILES) -> DataFrame:
-    """``file_name``, ``size`` and ``modified_at`` of each non-empty CSV file. None is opened."""
-    return scan_files(spark, spark.read.format("binaryFile"), path, pattern).select(
-        file_name().alias("file_name"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+def _is_visible(entry: Entry) -> bool:
+    return not _HIDDEN.search(entry.name)
 
 
-def folder_fingerprint(spark: SparkSession, path: str) -> str:
-    """A short text that changes when a CSV file is added, removed or rewritten."""
-    files = list_csv_files(spark, path)
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
-    return f"{count}:{digest}"
+def _literal(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -9,6 +9,8 @@ from crivo.operators.columns import rename_columns
 
 QUOTE = '"'
 
+Encoding = Literal["UTF-8", "ISO-8859-1"]
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -19,7 +21,7 @@ class Dialect:
     """
 
     separator: str = ","
-    encoding: Literal["UTF-8", "ISO-8859-1"] = "UTF-8"
+    encoding: Encoding = "UTF-8"
     preamble_lines: int = 0
     width: int | None = None
 

@@ -1,58 +1,39 @@
 """Cutting delimited files into records, and telling the broken ones from the sound.
 
-Spark's CSV reader cannot skip a preamble, cannot split a file whose quoted fields may hold line
-breaks, and lets an unclosed quote swallow the rest of a file. So all files are cut here, by one
-grammar:
-
-- A field that starts with a quote runs to the next quote that is not doubled. That quote must end
-  the field, at most ``MAX_QUOTED_LINES`` lines further on.
-- Otherwise the quote is unclosed. Its record ends with its line and spoils no later one.
-- Any other quote is an ordinary character. Lines end in LF or CRLF.
-
-Size chooses the plan and never the result. A small file is cut in the task that reads it, without
-a shuffle. A large one is read in splits, and window functions find the lines that belong together.
-Both work on Latin-1, which gives every byte a character; the records are decoded afterwards.
+``grammar`` says what a record is. Size chooses the plan and never the result: a small file is cut
+in the task that reads it, and a large one as ``splits`` describes.
 """
 
 import re
 from codecs import BOM_UTF8
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crivo.errors import LayoutError
 from crivo.functions.checks import FAULT, fault
-from crivo.functions.text import count_of
-from crivo.scratch import Workspace
-from crivo.sources.folders import CSV_FILES, file_name, file_size, scan_files
+from crivo.operators.tables import union_by_name
+from crivo.sources.folders import CSV_FILES, Files, file_name, file_order, find_files
+from crivo.sources.grammar import ANY_BYTE, Grammar, Head, exchange_line_ends, grammar_of, is_filled
 from crivo.sources.layouts import QUOTE, Dialect
+from crivo.sources.splits import FILE_COLUMNS, Cut, broadcast_if_small, cut_split_files
+from crivo.storage import Location
 
-SMALL_FILE_BYTES = 16 * 1024 * 1024
-MAX_QUOTED_LINES = 10_000
+SMALL_FILE_BYTES = 16 << 20
 
 OPEN_QUOTE, BAD_BYTE, OTHER_WIDTH = "OPEN_QUOTE", "BAD_BYTE", "OTHER_WIDTH"
 
-_ANY_BYTE = "ISO-8859-1"
-_IN_QUOTES = r'(?:[^"\n]++|"")*+'
-_SPLIT = ["file_name", "split"]
+WHOLE_FILE = -1
+"""The piece of a file that is cut in one task; of a larger file, the piece of its head."""
 
+# How much of a file is read to find its header, at first and at most.
+_HEAD_BYTES = (1 << 13, 1 << 18, 1 << 25)
+_PIECE = ["file_name", "piece"]
 
-class _Grammar:
-    """The patterns of a dialect."""
-
-    def __init__(self, dialect: Dialect) -> None:
-        separator = re.escape(dialect.separator)
-        closing = rf'"(?={separator}|\r?(?:\n|\z))'
-        quoted = rf'"{_IN_QUOTES}(?:\n{_IN_QUOTES}){{0,{MAX_QUOTED_LINES}}}+{closing}'
-        field = rf'(?>{quoted}|(?!")[^{separator}\n]*+)'
-        all_but_last = rf"(?:{field}{separator})*+"
-
-        self.record = rf"({all_but_last}(?:{quoted})?+[^\n]*+)(?:\n|\z)"
-        self.sound = rf"\A{all_but_last}{field}\z"
-        self.quoted_field = rf"(?<![^{separator}]){quoted}"
-        self.ends_in_quotes = rf'\A{all_but_last}"{_IN_QUOTES}\z'
-        self.has_no_lone_quote = rf"\A{_IN_QUOTES}\z"
-        self.closes_quote = rf"\A{_IN_QUOTES}{closing}"
+Steps = Sequence[dict[str, Column]]
 
 
 def read_records(
@@ -67,29 +48,60 @@ def read_records(
 
     The columns are ``file_name``, the ``header_fields`` of the file, ``record_no``, ``record`` and
     ``fault``. The header is record 0, and the lines of the ``preamble``, if wanted, have negative
-    numbers. Without a preamble, the header is the first line that is not blank. Later blank lines
-    count as records but are not returned.
+    numbers. Without a preamble, the header is the first record that is not blank. Later blank lines
+    count as records but are not returned. A file that ends early, even at zero bytes, has a blank
+    header.
 
     The fault is null or the first that applies of ``OPEN_QUOTE``, ``BAD_BYTE`` (the record is then
     given in Latin-1), and ``OTHER_WIDTH`` than the dialect's or, if it has none, the header's.
     """
-    chosen = F.lit(True) if only is None else file_name().isin(*only)
-    is_small = file_size() <= SMALL_FILE_BYTES
-    contents = scan_files(spark, spark.read.format("binaryFile"), path, pattern)
-    records = _cut_whole_files(contents.where(chosen & is_small), dialect)
-    if not contents.where(chosen & ~is_small).isEmpty():
-        lines = scan_lines(spark, path, pattern).where(chosen & ~is_small)
-        records = records.unionByName(_cut_split_files(lines, dialect))
+    files = find_files(spark, path, pattern)
+    records = cut_records(files if only is None else files.only(only), dialect)
+    wanted = records if preamble else records.where(F.col("record_no") >= 0)
+    return wanted.select("file_name", "header_fields", "record_no", "record", "fault")
 
-    record_no = F.col("record_no")
-    is_data = (record_no > 0) & ~F.col("record").isin("", "\r")
-    is_head = record_no <= 0 if preamble else record_no == 0
-    return _judged(records.where(is_head | is_data), dialect)
 
+def cut_records(files: Files, dialect: Dialect, numbered: bool = False) -> DataFrame:
+    """All that ``read_records`` gives, the ``line_end`` and ``header`` of the file, and the place.
 
-def scan_lines(spark: SparkSession, path: str, pattern: str = CSV_FILES) -> DataFrame:
-    """The undecoded lines of the files at ``path``, blank ones too, as column ``value``."""
-    return scan_files(spark, spark.read.format("text").option("lineSep", "\n"), path, pattern)
+    A ``piece`` is a stretch of a file whose records lie in one task, and ``row`` counts its data
+    records from 0. If ``numbered``, ``rows_before`` tells how many precede the piece in all files.
+    That takes one count for each piece, and no sort.
+    """
+    grammar = grammar_of(dialect)
+    heads = _heads_apart(files, grammar)
+    whole = _cut_whole(_parted_texts(files, heads, grammar), grammar, len(files.entries))
+    large = files.where(lambda entry: entry.size > SMALL_FILE_BYTES)
+    splits = cut_split_files(large, heads, grammar) if large.entries else []
+    if numbered:
+        records = _placed([whole, *splits])
+    elif splits:
+        records = whole.records.unionByName(_placed(splits).drop("rows_before"))
+    else:
+        records = whole.records
+    return _extended(records, _judging_steps(grammar))
+
+
+def read_headers(files: Files, dialect: Dialect) -> DataFrame:
+    """``file_name``, ``line_end`` and the undecoded ``header`` of each file."""
+    grammar = grammar_of(dialect)
+    parted = _parted_texts(files, _heads_apart(files, grammar), grammar)
+    return parted.select("file_name", "line_end", "header")
+
+
+def read_head(file: Location, grammar: Grammar) -> Head:
+    """The head of one file, from as few of its first bytes as settle where the header ends."""
+    for limit in _HEAD_BYTES:
+        start = file.read_bytes(limit)
+        text = start.removeprefix(BOM_UTF8).decode(ANY_BYTE)
+        head = grammar.head_of(text)
+        rest = text[len(head.text) :].rstrip('"\r\n')
+        is_open = not grammar.dialect.preamble_lines and QUOTE in head.header
+        is_open = is_open and re.match(grammar.ends_in_quotes, head.header)
+        is_settled = not is_open or re.match(grammar.has_lone_quote, rest)
+        if len(start) < limit or (rest and is_settled):
+            return head
+    raise LayoutError(f"the header of {file} does not end in its first {limit} bytes")
 
 
 def with_fields(records: DataFrame, names: Sequence[str], dialect: Dialect) -> DataFrame:
@@ -99,7 +111,7 @@ def with_fields(records: DataFrame, names: Sequence[str], dialect: Dialect) -> D
     """
     sound = F.when(F.col("fault").isNull() | (F.col("record_no") == 0), F.col("record"))
     parsed = records.withColumn("_fields", fields_of(sound, len(names), dialect))
-    return parsed.select(*records.columns, "_fields.*").toDF(*records.columns, *names)
+    return parsed.selectExpr("*", "_fields.*").drop("_fields").toDF(*records.columns, *names)
 
 
 def fields_of(record: Column, count: int, dialect: Dialect) -> Column:
@@ -108,221 +120,120 @@ def fields_of(record: Column, count: int, dialect: Dialect) -> Column:
     return F.from_csv(record, schema, dialect.options)
 
 
+@cache
 def record_fault() -> Column:
     """The ``FAULT`` of a record, with its content and where it is."""
     reason, place = F.col("fault"), (F.col("file_name"), F.col("record_no"))
     return F.when(reason.isNotNull(), fault(reason, F.col("record"), None, *place)).alias(FAULT)
 
 
-def _judged(records: DataFrame, dialect: Dialect) -> DataFrame:
-    """Drop the carriage return of a Windows line end, decode, and add the ``fault``."""
-    record, stored = F.col("record"), F.col("stored")
-    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    as_stored = bare if dialect.encoding == _ANY_BYTE else F.encode(bare, _ANY_BYTE).cast("string")
-    width = F.lit(dialect.width) if dialect.width else F.col("header_fields")
-    reason = (
-        F.when(F.col("record_no") < 0, None)
-        .when(stored.contains(QUOTE) & ~stored.rlike(_Grammar(dialect).sound), OPEN_QUOTE)
-        .when(~F.is_valid_utf8(stored), BAD_BYTE)
-        .when(_field_count(stored, dialect) != width, OTHER_WIDTH)
-    )
-    text = F.coalesce(F.try_validate_utf8(stored), F.decode(stored.cast("binary"), _ANY_BYTE))
-    # A generator keeps Spark from copying the checks into every filter on their result.
-    return records.withColumn("stored", as_stored).select(
-        "file_name",
-        "header_fields",
-        F.col("record_no").cast("bigint"),
-        text.alias("record"),
-        F.explode(F.array(reason)).alias("fault"),
-    )
+def _heads_apart(files: Files, grammar: Grammar) -> dict[str, Head]:
+    """The heads of the files that no task reads whole: large ones, and those of zero bytes."""
+    apart = files.where(lambda entry: not 0 < entry.size <= SMALL_FILE_BYTES)
+    return {entry.name: read_head(files.folder / entry.name, grammar) for entry in apart.entries}
 
 
-def _field_count(record: Column, dialect: Dialect) -> Column:
-    unquoted = F.regexp_replace(record, _Grammar(dialect).quoted_field, "")
-    bare = F.when(record.contains(QUOTE), unquoted).otherwise(record)
-    return count_of(bare, dialect.separator) + 1
+def _parted_texts(files: Files, heads: Mapping[str, Head], grammar: Grammar) -> DataFrame:
+    """Each file's ``FILE_COLUMNS``, ``head`` and, unless it is among ``heads``, its ``body``."""
+    reading, parting = _parting_steps(grammar)
+    small = files.where(lambda entry: entry.name not in heads)
+    texts = _extended(small.scan(files.spark.read.format("binaryFile")), reading)
+    if heads:
+        listed = [(name, head.text, head.line_end) for name, head in heads.items()]
+        known = pa.table(list(map(list, zip(*listed))), ["file_name", "text", "line_end"])
+        texts = texts.select(known.column_names).union(files.spark.createDataFrame(known))
+    return _extended(texts, parting)
 
 
-def _cut_whole_files(contents: DataFrame, dialect: Dialect) -> DataFrame:
-    """The records of a ``binaryFile`` scan, whose files must each fit a task's memory."""
-    content, head_lines = F.col("content"), dialect.preamble_lines + 1
+@cache
+def _parting_steps(grammar: Grammar) -> tuple[Steps, Steps]:
+    content, text = F.col("content"), F.col("text")
     marked = F.substring(content, 1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
     unmarked = F.when(marked, F.substr(content, F.lit(len(BOM_UTF8) + 1))).otherwise(content)
-    text = F.decode(unmarked, _ANY_BYTE)
-    if not dialect.preamble_lines:
-        text = F.regexp_replace(text, r"\A(?:\r?\n)++", "")
-    parts = F.split(F.concat(text, F.lit("\n" * head_lines)), "\n", head_lines + 1)
-    files = contents.select(file_name().alias("file_name"), parts.alias("parts")).select(
-        "file_name",
-        _field_count(F.get("parts", head_lines - 1), dialect).alias("header_fields"),
-        F.slice("parts", 1, head_lines).alias("head"),
-        F.get("parts", head_lines).alias("body"),
+    reading = (
+        {"file_name": file_name(), "text": F.decode(unmarked, ANY_BYTE)},
+        {"line_end": grammar.line_end(text)},
+        {"text": F.concat(exchange_line_ends(text, F.col("line_end")), F.lit(grammar.padding))},
     )
+    header = F.regexp_extract("head", grammar.head, 1)
+    parts = {
+        "header": header,
+        "header_fields": grammar.field_count(header),
+        "body": F.substr(text, F.length("head") + 1),
+        "piece": F.lit(WHOLE_FILE),
+    }
+    return reading, ({"head": F.regexp_extract(text, grammar.head, 0)}, parts)
 
-    body = F.col("body")
-    quote_aware = F.regexp_extract_all(body, F.lit(_Grammar(dialect).record), 1)
-    records = F.when(body.contains(QUOTE), quote_aware).otherwise(F.split(body, "\n"))
-    numbered = F.posexplode(F.concat("head", records)).alias("record_no", "record")
-    cut = files.select("file_name", "header_fields", numbered)
-    return cut.withColumn("record_no", F.col("record_no") - dialect.preamble_lines)
 
+def _cut_whole(files: DataFrame, grammar: Grammar, count: int) -> Cut:
+    listed, rows = _whole_file(grammar)
+    row = F.expr(f"place - {grammar.dialect.preamble_lines + 1} AS row")
+    records = files.select("*", listed).select(*FILE_COLUMNS, "piece", "one.*", row)
+    return Cut(records, files.select("file_name", "piece", F.lit(0).alias("records"), rows), count)
 
-def _cut_split_files(scanned: DataFrame, dialect: Dialect) -> DataFrame:
-    """The records behind ``scan_lines``. No task sees more than one split of a file.
 
-    A split cannot know whether it begins inside quotes, so its records are counted both ways.
-    A pass over the totals of a file's splits then settles which count is right.
-    """
-    with Workspace() as work:
-        lines = work.stage(_classify_lines(scanned, dialect))
-        placed = lines.join(work.stage(_place_splits(lines, dialect)), _SPLIT)
-        counted = work.keep(_count_records_both_ways(placed))
-        splits = work.keep(_settle_splits(counted, dialect))
-
-    state = F.when(F.col("begins_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    record_no = F.col("records_before") + state["ended_before"] - F.col("header_no")
-    numbered = counted.join(splits, _SPLIT).withColumns(
-        {"record_no": record_no, "is_whole": ~state["was_open"] & ~state["is_open"]}
-    )
-    keys = ["file_name", "header_fields", "record_no"]
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    rejoined = (
-        numbered.where(~F.col("is_whole"))
-        .groupBy(*keys)
-        .agg(F.array_join(in_order["line"], "\n").alias("record"))
-    )
-    whole = numbered.where(F.col("is_whole") & (F.col("record_no") >= -dialect.preamble_lines))
-    # A file that ends before its header is filled up with blank lines.
-    short = splits.where((F.col("split") == 0) & (F.col("last_record_no") < 0))
-    missing = F.sequence(F.col("last_record_no") + 1, F.lit(0))
-    blanks = short.withColumn("record_no", F.explode(missing))
-    return rejoined.union(whole.select(*keys, "line")).union(blanks.select(*keys, F.lit("")))
-
-
-def _classify_lines(scanned: DataFrame, dialect: Dialect) -> DataFrame:
-    """What each line does to quotes. ``closes`` is null if an open quote would just run on."""
-    grammar, line = _Grammar(dialect), F.col("line")
-    has_quotes = line.contains(QUOTE)
-    decides = has_quotes & ~line.rlike(grammar.has_no_lone_quote)
-    return scanned.select(
-        file_name().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.decode(F.col("value").cast("binary"), _ANY_BYTE).alias("line"),
-    ).withColumns(
-        {
-            "opens": has_quotes & line.rlike(grammar.ends_in_quotes),
-            "stays_open": ~has_quotes | F.concat(F.lit(QUOTE), line).rlike(grammar.ends_in_quotes),
-            "closes": F.when(decides, line.rlike(grammar.closes_quote)),
-        }
-    )
+@cache
+def _whole_file(grammar: Grammar) -> tuple[Column, Column]:
+    """A generator of each record of a file with its ``place``, and the number of its ``rows``."""
+    preamble_lines, data = grammar.dialect.preamble_lines, grammar.body_records
 
+    def numbered(record: Column, place: Column) -> Column:
+        return F.struct(record.alias("record"), (place - preamble_lines).alias("record_no"))
 
-def _place_splits(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Per split: the ``shift`` from places to line numbers, the ``header_no`` of its file, and as
-    ``beyond`` the first later line that decides about an open quote."""
-    place = F.col("place")
-    splits = lines.groupBy(_SPLIT).agg(
-        F.count("*").alias("lines"),
-        F.min(place).alias("first"),
-        F.min(F.when(~F.col("line").isin("", "\r"), place)).alias("filled"),
-        F.min(F.when(F.col("closes").isNotNull(), F.struct(place, "closes"))).alias("deciding"),
-    )
-    in_file = Window.partitionBy("file_name")
-    shift = F.sum("lines").over(in_file.orderBy("split")) - F.col("lines") - F.col("first")
-    line_no = (F.col("deciding.place") + F.col("shift")).alias("line_no")
-    deciding = F.when(F.col("deciding").isNotNull(), F.struct(line_no, "deciding.closes"))
-    first_filled = F.coalesce(F.min(F.col("filled") + F.col("shift")).over(in_file), F.lit(0))
-    header_no = F.lit(dialect.preamble_lines) if dialect.preamble_lines else first_filled
-    return splits.withColumn("shift", shift).select(
-        *_SPLIT,
-        "shift",
-        header_no.alias("header_no"),
-        _next_of(deciding, in_file, "split").alias("beyond"),
-    )
+    head = F.slice(F.split("head", "\n"), 1, preamble_lines), F.array("header")
+    listed = F.transform(F.concat(*head, data), numbered)
+    kept = F.filter(listed, lambda one: (one["record_no"] <= 0) | is_filled(one["record"]))
+    return F.posexplode(kept).alias("place", "one"), F.size(F.filter(data, is_filled)).alias("rows")
 
 
-def _next_of(value: Column, group: WindowSpec, order: str) -> Column:
-    """The first value that is not null in a later row. Running backwards takes linear time."""
-    later = group.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
-    return F.last(value, ignorenulls=True).over(later)
+def _placed(cuts: Sequence[Cut]) -> DataFrame:
+    """The records with their numbers in their files, and the ``rows_before`` their pieces.
 
+    The running sums go over one row for each file or split, of which Spark holds a list anyway.
+    """
 
-def _count_records_both_ways(lines: DataFrame) -> DataFrame:
-    """Each line with its state ``if_outside`` and ``if_inside`` quotes at the split's start."""
-    line_no, split = F.col("line_no"), Window.partitionBy(_SPLIT)
-    deciding = F.when(F.col("closes").isNotNull(), F.struct("line_no", "closes"))
-    placed = lines.withColumn("line_no", F.col("place") + F.col("shift")).withColumn(
-        "ahead", F.coalesce(_next_of(deciding, split, "line_no"), "beyond")
-    )
-    in_reach = F.col("ahead.line_no") - line_no <= MAX_QUOTED_LINES
-    is_data = line_no > F.col("header_no")
-    gets_closed = (is_data & F.col("ahead.closes") & in_reach).eqNullSafe(True)
-    in_split = split.orderBy("line_no")
-    opens, stays_open = F.col("opens") & gets_closed, F.col("stays_open") & gets_closed
-
-    def state(is_open: str, at_start: bool) -> Column:
-        earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
-        return F.struct(
-            F.lag(is_open, default=at_start).over(in_split).alias("was_open"),
-            F.col(is_open).alias("is_open"),
-            F.count_if(~F.col(is_open)).over(earlier).alias("ended_before"),
-        )
-
-    return _track_quotes(placed, opens, stays_open, in_split).select(
-        *_SPLIT,
-        "header_no",
-        "line_no",
-        "line",
-        state("open_if_outside", at_start=False).alias("if_outside"),
-        state("open_if_inside", at_start=True).alias("if_inside"),
-    )
+    def before(name: str, group: Column) -> Column:
+        in_order = Window.partitionBy(group).orderBy(*file_order(*_PIECE))
+        return (F.sum(name).over(in_order) - F.col(name)).alias(f"{name}_before")
 
+    records, sizes, pieces = zip(*cuts)
+    sums = before("records", F.col("file_name")), before("rows", F.col("rows") >= 0)
+    starts = broadcast_if_small(union_by_name(*sizes).select(*_PIECE, *sums), sum(pieces))
+    placed = union_by_name(*records).join(starts, _PIECE, "left")
+    record_no = F.col("records_before") + F.col("record_no")
+    return placed.withColumn("record_no", record_no).drop("records_before")
 
-def _settle_splits(counted: DataFrame, dialect: Dialect) -> DataFrame:
-    """For each split, whether it ``begins_inside`` quotes, and the ``records_before`` it."""
-    after_header = F.col("line_no") - F.col("header_no")
-    splits = counted.groupBy(_SPLIT).agg(
-        F.max_by("if_outside", "line_no").alias("if_outside"),
-        F.max_by("if_inside", "line_no").alias("if_inside"),
-        F.max(F.when(after_header == 0, _field_count(F.col("line"), dialect))).alias("fields"),
-        F.max(after_header).alias("reach"),
-    )
-    whole_file = Window.partitionBy("file_name")
-    in_file = whole_file.orderBy("split")
-    splits = _track_quotes(splits, F.col("if_outside.is_open"), F.col("if_inside.is_open"), in_file)
-    splits = splits.withColumn(
-        "begins_inside", F.lag("open_if_outside", default=False).over(in_file)
-    )
-    last = F.when(F.col("begins_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    ended = last["ended_before"] + (~last["is_open"]).cast("int")
-    return splits.select(
-        *_SPLIT,
-        "begins_inside",
-        (F.sum(ended).over(in_file) - ended).alias("records_before"),
-        F.coalesce(F.max("fields").over(whole_file), F.lit(1)).alias("header_fields"),
-        F.max("reach").over(whole_file).alias("last_record_no"),
-    )
 
+@cache
+def _judging_steps(grammar: Grammar) -> Steps:
+    """Drop the carriage return of a Windows line end, add the ``fault``, and decode."""
 
-def _track_quotes(
-    pieces: DataFrame, opens: Column, stays_open: Column, order: WindowSpec
-) -> DataFrame:
-    """Append whether a quote is open after each piece of text, for both states at the start.
+    def as_stored(text: Column) -> Column:
+        bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+        is_latin = grammar.dialect.encoding == ANY_BYTE
+        return bare if is_latin else F.encode(bare, ANY_BYTE).cast("string")
 
-    ``opens`` and ``stays_open`` tell that of one piece alone, entered outside and inside quotes.
-    So a piece keeps the state, flips it, or sets it whatever it was; and the state after many
-    is the last one set, flipped as often as was asked since.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pieces = pieces.withColumns({"_opens": opens, "_stays_open": stays_open})
-    opens, stays_open = F.col("_opens"), F.col("_stays_open")
-    pieces = pieces.withColumn("_flipped", F.count_if(opens & ~stays_open).over(so_far) % 2 == 1)
-    flipped = F.col("_flipped")
-    last_set = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(so_far)
-    return pieces.withColumns(
-        {
-            "open_if_outside": F.coalesce(last_set, F.lit(False)) != flipped,
-            "open_if_inside": F.coalesce(last_set, F.lit(True)) != flipped,
-        }
+    def decoded(text: Column) -> Column:
+        readable = F.coalesce(F.try_validate_utf8(text), F.decode(text.cast("binary"), ANY_BYTE))
+        return exchange_line_ends(readable, F.col("line_end"))
+
+    texts, record = ("header", "record"), F.col("record")
+    reason = (
+        F.when(F.col("record_no") < 0, None)
+        .when(record.contains(QUOTE) & ~record.rlike(grammar.sound), OPEN_QUOTE)
+        .when(~F.is_valid_utf8(record), BAD_BYTE)
+        .when(grammar.field_count(record) != grammar.width, OTHER_WIDTH)
     )
+    number = {"record_no": F.col("record_no").cast("long")}
+    return (
+        {name: as_stored(F.col(name)) for name in texts},
+        # A generator keeps Spark from copying the checks into every filter on their result.
+        {"fault": F.explode(F.array(reason))},
+        {name: decoded(F.col(name)) for name in texts} | number,
+    )
+
+
+def _extended(table: DataFrame, steps: Steps) -> DataFrame:
+    for columns in steps:
+        table = table.withColumns(columns)
+    return table

@@ -62,7 +62,7 @@ def _head() -> Column:
     return F.array_join(lines, "\n", "")
 
 
-def write_named_files(texts: DataFrame, folder: str, encoding: str) -> None:
+def write_named_files(texts: DataFrame, folder: str, encoding: str, line_end: str = "\n") -> None:
     """Write lines of ``text``; a row with a ``name`` starts the file of that name.
 
     Spark's writers choose their own file names, so the tasks write through Arrow instead, one
@@ -83,7 +83,7 @@ def write_named_files(texts: DataFrame, folder: str, encoding: str) -> None:
                 cuts = sorted({0, *names.nonzero()[0], len(names)})
                 for start, end in pairwise(cuts):
                     name = names[start] or name
-                    yield name, "\n".join(lines[start:end]) + "\n"
+                    yield name, line_end.join(lines[start:end]) + line_end
 
         for name, its_pieces in groupby(pieces(), key=itemgetter(0)):
             draft = f"{base}/_draft-{uuid.uuid4().hex}"

@@ -1,16 +1,22 @@
 """Parquet tables that jobs publish."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from crivo.operators.columns import column
-from crivo.storage import Location
+from crivo.publication import Draft, Publication, current
+
+
+def draft_table(table: DataFrame, draft: Draft) -> DataFrame:
+    """Write a table as a draft, and return it as it can be read until the draft is committed."""
+    table.write.parquet(str(draft.folder))
+    return table.sparkSession.read.schema(table.schema).parquet(str(draft.folder))
 
 
 def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace the Parquet table at ``path``. A failure leaves the earlier one whole."""
     balanced = table.hint("rebalance", partition_by) if partition_by else table
-    with Location(table.sparkSession, path).replacement() as draft:
-        balanced.write.parquet(draft, partitionBy=partition_by)
+    with Publication(table.sparkSession) as publication:
+        balanced.write.parquet(str(publication.draft(path).folder), partitionBy=partition_by)
 
 
 def publish_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -20,6 +26,11 @@ def publish_table(table: DataFrame, path: str, partition_by: str | None = None)
     return stored.select(*map(column, table.columns)) if partition_by else stored
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The last committed version of a table, even if its job was stopped while moving it."""
+    return spark.read.parquet(str(current(spark, path)))
+
+
 def replace_partitions(table: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions for which ``table`` has rows, and leave the others as they are.
 

@@ -3,14 +3,19 @@
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import UTC, datetime
-from typing import Any
+from functools import cached_property
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-REPLACED_FOLDER = "_replaced"
+
+class Entry(NamedTuple):
+    """A file or subfolder, with its bytes and the milliseconds from 1970 to its last change."""
+
+    name: str
+    is_folder: bool
+    size: int
+    modified_ms: int
 
 
 class Location:
@@ -18,23 +23,35 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
+        self._text = self._fs.makeQualified(given).toString()
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        return self._nearby(f"{self._text.rstrip('/')}/{name}")
+
+    def _nearby(self, text: str, kind: type | None = None) -> "Location":
+        """Another place on this file system, made without the calls into the JVM that find it."""
+        place = object.__new__(kind or Location)
+        place._spark, place._path_class, place._fs = self._spark, self._path_class, self._fs
+        place._text = text
+        return place
+
+    @cached_property
+    def _path(self) -> Any:
+        return self._path_class(self._text)
 
     @property
     def name(self) -> str:
-        return self._path.getName()
+        return self._text.rpartition("/")[2]
 
-    @property
+    @cached_property
     def parent(self) -> "Location":
-        return Location(self._spark, self._path.getParent().toString())
+        return self._nearby(self._path.getParent().toString())
 
     @property
     def url(self) -> str:
@@ -51,6 +68,21 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def entries(self) -> list[Entry]:
+        """What lies directly in this folder, from one listing; of a file, its own entry."""
+        jvm, commons = self._spark._jvm, "org.apache.commons.collections4"
+        collect = getattr(jvm, f"{commons}.CollectionUtils").collect
+        getter = getattr(jvm, f"{commons}.TransformerUtils").invokerTransformer
+        iterators = getattr(jvm, f"{commons}.IteratorUtils")
+        # Each property is fetched for all entries at once, as every call into the JVM takes time.
+        found = iterators.toList(iterators.getIterator(self._fs.listStatus(self._path)))
+        names = collect(collect(found, getter("getPath")), getter("getName"))
+        properties = (
+            json.loads(collect(found, getter(method)).toString())
+            for method in ("isDirectory", "getLen", "getModificationTime")
+        )
+        return list(map(Entry, jvm.java.lang.String.join("/", names).split("/"), *properties))
+
     def subfolder_sizes(self) -> dict[str, int]:
         """The bytes in each subfolder, by name."""
         paths = (item.getPath() for item in self._fs.listStatus(self._path) if item.isDirectory())
@@ -66,6 +98,12 @@ class Location:
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    def new_subfolder(self, prefix: str) -> "OwnLocation":
+        """Make a uniquely named subfolder, which stays until it is removed."""
+        folder = self._nearby(str(self / f"{prefix}-{uuid.uuid4().hex}"), OwnLocation)
+        folder.make_folder()
+        return folder
+
     def discard_scratch(self) -> None:
         """Remove a scratch folder of this application ahead of time. Any other path is left."""
         if self._fs.cancelDeleteOnExit(self._path):
@@ -81,56 +119,37 @@ class Location:
             name = found.getPath().getName()
             (self / name).move_to(self / (name.removesuffix(old) + new))
 
-    def read_json(self) -> Any:
+    def read_bytes(self, limit: int | None = None) -> bytes:
+        """The content of a small file, or the first bytes of any."""
         stream = self._fs.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
         finally:
             stream.close()
 
-    def create_json(self, record: Any) -> None:
+    def read_json(self) -> Any:
+        return json.loads(self.read_bytes())
+
+    def create(self, content: str) -> "OwnLocation":
         """Create this file in one step, so that nobody reads half of it. It must be new."""
         draft = self.parent / f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(json.dumps(record, indent=1).encode())
+            stream.write(content.encode())
         finally:
             stream.close()
         draft.move_to(self)
+        return self._nearby(self._text, OwnLocation)
 
-    @contextmanager
-    def replacement(self, single_file: bool = False) -> Iterator[str]:
-        """Yield a folder to write to, which takes this one's place if the block succeeds.
-
-        If the block fails, the earlier content stays whole. Otherwise it is kept under
-        ``_replaced`` in the parent folder, from where a bad publication can be undone. With
-        ``single_file``, the folder's one part file takes the place instead.
-        """
-        # Spark overlooks a name that starts with an underscore, unless it looks like a partition.
-        name = self.name.replace("=", "-")
-        stamp = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        draft = self.parent / f"_draft-{stamp}"
-        try:
-            yield str(draft)
-            new = draft._only_part() if single_file else draft
-            self._swap(new, kept_as=self.parent / f"{REPLACED_FOLDER}/{stamp}")
-        finally:
-            self._fs.delete(draft._path, True)
+    def create_json(self, record: Any) -> "OwnLocation":
+        return self.create(json.dumps(record, indent=1))
 
-    def _only_part(self) -> "Location":
-        (part,) = self._fs.globStatus((self / "part-*")._path)
-        return self / part.getPath().getName()
 
-    def _swap(self, draft: "Location", kept_as: "Location") -> None:
-        if self.exists():
-            kept_as.parent.make_folder()
-            self.move_to(kept_as)
-        try:
-            draft.move_to(self)
-        except BaseException:
-            if kept_as.exists() and not self.exists():
-                kept_as.move_to(self)
-            raise
+class OwnLocation(Location):
+    """A file or folder that this run has just made, and so may remove."""
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
 
 
 class Journal:

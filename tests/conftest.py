@@ -8,6 +8,7 @@ from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from crivo.session import build_session
+from crivo.sources import records, splits
 from tests.support.odd_archive import odd_tables, write_archive
 
 settings.register_profile("spark", max_examples=10, deadline=None, database=None, derandomize=True)
@@ -43,6 +44,13 @@ def split_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(params=[0, 10**6], ids=["in splits", "whole"])
+def any_plan(request, monkeypatch) -> None:
+    """Run a test with every file counting as large, and with every file counting as small."""
+    monkeypatch.setattr(records, "SMALL_FILE_BYTES", request.param)
+    monkeypatch.setattr(splits, "BLOCK_LINES", 3)
+
+
 @pytest.fixture(scope="session")
 def sample_archive() -> str:
     """Two years of realistic data."""

@@ -11,7 +11,9 @@ from crivo.errors import DataQualityError, SetupError
 from crivo.plans.quality.screening import screen_folder
 from crivo.plans.zone.archiving import load_archive
 from crivo.sources.archive import read_table
+from crivo.sources.stored import read_published
 from tests.support.files import STATION_HEADER, station_line, write_file
+from tests.support.stops import Killed, stop_at
 from tests.support.tables import assert_same_rows, rows
 
 PREAMBLE = ["REGIÃO:;SUL", "", "ESTAÇÃO:;Praça", "", "LATITUDE:;-23,5", "LONGITUDE:;-46,6", "", ""]
@@ -55,7 +57,16 @@ def test_raw_files_reach_the_analyses(spark, tmp_path):
     )
 
 
-def test_a_failed_load_leaves_every_earlier_table_whole(spark, tmp_path):
+def test_a_station_file_of_zero_bytes_gets_its_row(spark, tmp_path):
+    write_file(tmp_path / "weather/raw/M7_2024.csv", "")
+    archive = str(tmp_path / "archive")
+    load_archive(spark, str(tmp_path), archive, ["weather"], strict=True)
+    files = read_table(spark, archive, "weather_files").drop("file_id", "received_at")
+    assert rows(files) == [("M7_2024.csv", "M7", [""] * 8, "")]
+    assert read_table(spark, archive, "weather_readings").isEmpty()
+
+
+def test_a_stopped_load_leaves_all_tables_old_or_all_new(spark, tmp_path):
     def load(code: str, **options) -> None:
         write_file(tmp_path / "services/raw/a.csv", f"{SERVICES}{code},,,,,\n")
         write_file(
@@ -65,11 +76,27 @@ def test_a_failed_load_leaves_every_earlier_table_whole(spark, tmp_path):
             spark, str(tmp_path), str(tmp_path / "archive"), ["no-shows", "services"], **options
         )
 
+    def state() -> list:
+        tables = (read_table(spark, archive, name) for name in ("salon_services", "salon_no_shows"))
+        codes = [code for table in tables for (code,) in rows(table.select("code"))]
+        return [*codes, read_published(spark, f"{archive}/quarantine").count()]
+
+    archive = str(tmp_path / "archive")
     load("A")
     with pytest.raises(DataQualityError):
         load("B,surplus", strict=True)
-    for table in ("salon_services", "salon_no_shows"):
-        assert rows(read_table(spark, str(tmp_path / "archive"), table).select("code")) == [("A",)]
+    assert state() == ["A", "A", 0]
+    assert read_published(spark, f"{archive}/refused").count() == 1
+
+    # Three notes come first, and then two moves each for the quarantine and the tables.
+    with pytest.raises(OSError), stop_at(8, OSError, for_good=False):
+        load("C,surplus\nC")
+    assert state() == ["A", "A", 0]
+    with pytest.raises(Killed), stop_at(6):
+        load("D,surplus\nD")
+    assert state() == ["D", "D", 1]
+    load("E")
+    assert state() == ["E", "E", 0]
     with pytest.raises(SetupError):
         load_archive(spark, str(tmp_path), str(tmp_path / "archive"), ["tides"])
 

@@ -12,12 +12,14 @@ from crivo import scratch
 from crivo.catalog import queries
 from crivo.errors import SetupError
 from crivo.operators import salting
-from crivo.operators.cleaning import sift
+from crivo.operators.cleaning import judge, sift
 from crivo.plans.appointments.cleaning import TRUSTED_STEPS
 from crivo.plans.appointments.places import with_weather
+from crivo.plans.csv_job import clean_and_publish
 from crivo.plans.salon.cleaning import CANCELLATION_STEPS
 from crivo.plans.weather.daily_job import read_station_lines
 from crivo.plans.weather.days import pooled_days
+from crivo.session import default_settings
 from crivo.sources.archive import read_table
 from crivo.sources.layouts import APPOINTMENTS, CANCELLATIONS
 from crivo.storage import Location
@@ -38,6 +40,35 @@ def test_cleaning_needs_neither_a_shuffle_nor_python(spark, odd_archive, export,
     assert not re.search("Exchange|Python", plan_of(sift(raw, steps).clean))
 
 
+def test_each_timestamp_is_judged_once_for_both_outputs(spark, odd_archive, tmp_path):
+    raw = APPOINTMENTS.with_headers(read_table(spark, odd_archive, "appointments"))
+    for table in (judge(raw, TRUSTED_STEPS), *sift(raw, TRUSTED_STEPS)):
+        assert plan_of(table).count("RLIKE") == 2
+
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    watched = raw.mapInArrow(counted, raw.schema)
+    counts = clean_and_publish(watched, TRUSTED_STEPS, str(tmp_path / "trusted"))
+    assert counts.rows_dropped and passed.value == counts.rows_read == raw.count()
+    quarantined = spark.read.parquet(str(tmp_path / "trusted_quarantine")).orderBy("row_no")
+    assert rows(quarantined) == rows(sift(raw, TRUSTED_STEPS).rejected.orderBy("row_no"))
+
+
+def test_settings_are_only_lent_and_never_replace_the_sessions_own(spark):
+    session, own, lent = spark.newSession(), "spark.sql.shuffle.partitions", "spark.sql.cbo.enabled"
+    first, second = (default_settings(session, {own: "3", lent: "true"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert (session.conf.get(own), session.conf.get(lent)) == ("8", "true")
+    assert session.conf.get(lent, None) is None
+
+
 def test_station_files_become_days_with_one_shuffle_of_subtotals(spark, tmp_path):
     write_station_file(tmp_path / "a.csv", station_line("2024-01-01"))
     found = plan_of(pooled_days(read_station_lines(spark, str(tmp_path))))

@@ -37,12 +37,6 @@ def awkward_csv(separator: str, count: int) -> tuple[str, list[list[str]]]:
     return text.getvalue(), list(csv.reader(io.StringIO(text.getvalue()), delimiter=separator))
 
 
-@pytest.fixture(params=[0, 10**6], ids=["in splits", "whole"])
-def any_plan(request, monkeypatch) -> None:
-    """Run a test with every file counting as large, and with every file counting as small."""
-    monkeypatch.setattr(records, "SMALL_FILE_BYTES", request.param)
-
-
 class TestFolders:
     def test_only_the_folders_own_csv_files_count(self, spark, tmp_path):
         folder = tmp_path / "03. Medições + 100%"
@@ -52,6 +46,18 @@ class TestFolders:
         assert_same_rows(list_csv_files(spark, str(folder)).select("file_name"), expected)
         assert_same_rows(csv_files.read_csv_text(spark, str(folder)), expected)
 
+    @pytest.mark.parametrize("subfolder", ["", "old/2023/", "folder.csv/"])
+    def test_empty_files_are_listed_and_subfolders_are_not(self, spark, tmp_path, subfolder):
+        names = [f"{number}.csv" for number in range(5)]
+        for name in [*names, f"{subfolder}other.txt", "_hidden.csv", "_a=1.csv"]:
+            write_file(tmp_path / name, f"name\n{name}\n")
+        write_file(tmp_path / "empty.csv", "")
+        listed = list_csv_files(spark, str(tmp_path)).select("file_name", "size")
+        assert rows(listed) == [*((name, 11) for name in names), ("empty.csv", 0)]
+        found = csv_files.read_csv_text(spark, str(tmp_path))
+        assert_same_rows(found, [(name,) for name in names])
+        assert not subfolder or not any(subfolder in path for path in found.inputFiles())
+
     def test_a_fingerprint_follows_the_files(self, spark, tmp_path):
         write_file(tmp_path / "a.csv", "x\n1\n")
         first = folder_fingerprint(spark, str(tmp_path))
@@ -96,7 +102,6 @@ class TestRecords:
         for number, size in enumerate([1, 2, 3, 5, 8, 3000, 3000]):
             content = b"".join(draw.choices([*pieces * 5, b"\xc9", "é".encode()], k=size))
             (tmp_path / f"{number}.csv").write_bytes(BOM_UTF8 * (number % 2) + content)
-        monkeypatch.setattr(records, "MAX_QUOTED_LINES", 2)
 
         def cut(small_file_bytes: int) -> list[tuple]:
             monkeypatch.setattr(records, "SMALL_FILE_BYTES", small_file_bytes)
@@ -106,15 +111,15 @@ class TestRecords:
         assert {row[-1] for row in whole} == {None, "OPEN_QUOTE", "BAD_BYTE", "OTHER_WIDTH"}
         assert_same_rows(cut(0), whole)
 
-    def test_a_broken_record_spoils_no_other(self, split_spark, tmp_path, monkeypatch, any_plan):
-        monkeypatch.setattr(records, "MAX_QUOTED_LINES", 3)
+    def test_a_broken_record_spoils_no_other(self, split_spark, tmp_path, any_plan):
         lines = [b"", b'n,"text"', b'1,"open', b'2,"x\r\ny"', b"3,JOS\xc9", b"4", b"5,a,b"]
-        lines += [b'6,"far', b"7,a", b"8,b", b"9,c", b'10,12"', b'11,"cut off', "12,JOSÉ".encode()]
+        lines += [b'6,"far', b"7,a", b"8,b", b"9,c", b'12",10', b'11,"cut off', "12,JOSÉ".encode()]
         (tmp_path / "a.csv").write_bytes(b"\r\n".join(lines))
         found = csv_files.read_csv_text(split_spark, str(tmp_path), numbered=True, keep_broken=True)
+        found = found.orderBy(csv_files.ROW_INDEX)
         assert [row[0] for row in rows(found.select(F.coalesce(f"{FAULT}.reason", "text")))] == [
             *["OPEN_QUOTE", "x\r\ny", "BAD_BYTE", "OTHER_WIDTH", "OTHER_WIDTH", "OPEN_QUOTE"],
-            *["a", "b", "c", '12"', "OPEN_QUOTE", "JOSÉ"],
+            *["a", "b", "c", "10", "OPEN_QUOTE", "JOSÉ"],
         ]
 
 
@@ -126,7 +131,7 @@ class TestReadingCsv:
         found = csv_files.read_csv_text(split_spark, str(tmp_path), numbered=True)
         assert found.columns == ["ROW_INDEX", "n", "a.b", "c d"]
         expected = enumerate([*fields, ["last", "", ""]])
-        assert rows(found) == [(no, *(value or None for value in row)) for no, row in expected]
+        assert_same_rows(found, [(no, *(value or None for value in row)) for no, row in expected])
 
     @pytest.mark.parametrize(
         "other, error",
