@@ -8,9 +8,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, timedelta
 from pathlib import Path
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crivo import publication
 from crivo.catalog import queries
 from crivo.errors import CrivoError, SetupError
 from crivo.operators.cleaning import Step
@@ -19,6 +21,7 @@ from crivo.plans.appointments.cleaning import clean_appointments
 from crivo.plans.appointments.current import current_appointments, merge_export
 from crivo.plans.csv_job import clean_and_publish
 from crivo.plans.quality.screening import LAYOUTS, screen_folder
+from crivo.plans.quality.unifying import unify_exports
 from crivo.plans.salon import cleaning as salon
 from crivo.plans.weather import days
 from crivo.plans.weather.daily_job import clean_weather
@@ -32,8 +35,9 @@ from crivo.plans.zone.restore import restore_raw_zone
 from crivo.plans.zone.tables import load_tables
 from crivo.session import build_session
 from crivo.sources.archive import read_table
-from crivo.sources.csv_files import read_csv_text
+from crivo.sources.csv_files import read_export
 from crivo.sources.incremental import PERIODS, IncrementalTable
+from crivo.sources.layouts import Encoding
 from crivo.sources.replay import Inbox
 from crivo.sources.stored import write_table
 from crivo.streaming.appointments import start_appointment_cleaning
@@ -78,7 +82,7 @@ def apply_rules(spark: SparkSession, args: Namespace) -> None:
         steps = [Step(**step) for step in json.loads(Path(args.rules).read_text("utf-8"))]
     except (OSError, ValueError, TypeError) as error:
         raise SetupError(f"cannot read the rules in {args.rules}: {error}") from error
-    rows = read_csv_text(spark, args.raw, numbered=args.index, keep_broken=True)
+    rows = read_export(spark, args.raw, numbered=args.index)
     options = {"strict": args.strict, "single_file": args.single_file}
     counts = clean_and_publish(rows, steps, args.trusted, args.quarantine, **options)
     print(json.dumps(asdict(counts)))
@@ -108,6 +112,13 @@ def screen(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps({"sound": sound.count(), "broken": broken.count()}))
 
 
+def unify(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite spreadsheet exports of any separator and line end as UTF-8 with commas and LF."""
+    options = args.quarantine, args.strict, args.encoding
+    for export in unify_exports(spark, args.raw, args.output, *options):
+        print(json.dumps(asdict(export)))
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the raw files under a root folder into an archive, which the queries read."""
     tables = load_archive(spark, args.root, args.archive, args.datasets, args.strict)
@@ -136,6 +147,11 @@ def merge_appointments(spark: SparkSession, args: Namespace) -> None:
     merge_export(read_table(spark, args.archive, "appointments"), args.table)
 
 
+def settle(spark: SparkSession, args: Namespace) -> None:
+    """Move a committed output into place, if its job was killed before it had done so."""
+    publication.settle(spark, args.output)
+
+
 def retired(spark: SparkSession, args: Namespace) -> None:
     """List the folders of a merged or streamed table that have been out of use for some hours."""
     folders = IncrementalTable(spark, args.table).retired_folders(timedelta(hours=args.hours))
@@ -216,16 +232,20 @@ def build_parser() -> ArgumentParser:
     ingesting = command(ingest, "root", "archive")
     ingesting.add_argument("--datasets", nargs="+", choices=RAW_DATASETS, default=RAW_DATASETS)
     loading = command(load_weather, "raw", "table")
+    unifying = command(unify, "raw", "output")
+    unifying.add_argument("--encoding", choices=get_args(Encoding), default="UTF-8")
+    for added in (cleaning, applying, unifying):
+        added.add_argument("--quarantine", help="default: the output's name and _quarantine")
     for added in (cleaning, applying):
-        added.add_argument("--quarantine", help="default: TRUSTED_quarantine")
         added.add_argument("--single-file", action="store_true", help="one file, for small data")
-    for added in (cleaning, applying, refreshing, screening, ingesting, loading):
+    for added in (cleaning, applying, refreshing, screening, unifying, ingesting, loading):
         added.add_argument("--strict", action="store_true", help="stop on what cannot be read")
     for added in (refreshing, publishing):
         added.add_argument("--datasets", nargs="+", choices=DATASETS, help="default: all")
 
     command(restore, "archive", "root")
     command(refine, "root", "refined")
+    command(settle, "output")
     command(retired, "table").add_argument("--hours", type=float, default=24)
     merging = command(merge_readings, "archive", "table")
     merging.add_argument("--period", choices=PERIODS, default="month", help="of one partition")
