@@ -6,8 +6,10 @@ such a vocabulary in a fraction of the time, and a task remembers the ids of the
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -33,10 +35,11 @@ _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{
 class Subwords:
     """A tokenizer that travels with the tasks, so executors need not see its file.
 
-    The spelling of a special token is ordinary text, so no document can forge a boundary.
+    A text that spells one of the ``added`` tokens, such as ``<|endoftext|>``, gets its id there.
     """
 
     ranks: dict[bytes, int]
+    added: dict[str, int]
     size: int
 
     @property
@@ -49,13 +52,17 @@ class Subwords:
         memo = None
         for batch in slices(batches):
             memo = memo or _WordMemo(self)
-            words, first_words = _cut_into_words(batch["text"])
+            words, first_words = _cut_into_words(batch["text"], self.added)
             ids = memo.ids_of(words)
             yield batch, Ragged(ids.values, ids.offsets[first_words])
 
 
-def load_subwords(path: str | None = None) -> Subwords:
-    """Read a tokenizer, by default ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``."""
+def load_subwords(path: str | None = None, match_added: bool = True) -> Subwords:
+    """Read a tokenizer, by default ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``.
+
+    Without ``match_added``, an added token's spelling is ordinary text, so that no document can
+    forge a boundary.
+    """
     if path is None and FOLDER_VARIABLE not in os.environ:
         raise SetupError(f"name a tokenizer file, or set {FOLDER_VARIABLE} to its folder")
     path = path or f"{os.environ[FOLDER_VARIABLE]}/{DEFAULT_FILE}"
@@ -68,33 +75,46 @@ def load_subwords(path: str | None = None) -> Subwords:
     # The file spells a visible byte as its Latin-1 character, and the others from U+0100 on.
     hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
     spelling = dict(enumerate(hidden, 256))
-    special = {token["id"] for token in definition["added_tokens"]}
+    added = {token["content"]: token["id"] for token in definition["added_tokens"]}
     ranks = {
         token.translate(spelling).encode("latin-1"): number
         for token, number in vocabulary.items()
-        if number not in special
+        if token not in added
     }
-    return Subwords(ranks, max(*ranks.values(), *special) + 1)
+    return Subwords(ranks, added if match_added else {}, max(*ranks.values(), *added.values()) + 1)
 
 
-def _cut_into_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts at places that ``_PATTERN`` never spans, whatever lies around them.
+def _cut_into_words(column: pa.Array, added: Collection[str]) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts around added tokens, and at places that ``_PATTERN`` never spans.
 
     Those are before a space that touches visible ASCII, and between an ASCII letter and any other
     ASCII character after it.
     """
     texts = Ragged.of_bytes(column)
-    data = texts.values
+    data, spans = texts.values, list(_spans_of(added, texts))
     visible = np.pad(between(data, "!", "~"), 1)
+    for start, end in spans:
+        visible[start + 1 : end + 1] = False
     is_cut = np.append((data == ord(" ")) & (visible[:-2] | visible[2:]), True)
     is_letter = between(data, "a", "z") | between(data, "A", "Z")
     is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
+    for start, end in spans:
+        is_cut[start + 1 : end], is_cut[[start, end]] = False, True
     is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = Ragged(texts.values, cuts).to_bytes().view(pa.large_string())
     return words, np.searchsorted(cuts, texts.offsets)
 
 
+def _spans_of(tokens: Collection[str], texts: Ragged) -> Iterator[tuple[int, int]]:
+    """Where some tokens are spelt in the bytes of the texts; of two at one place, the longer."""
+    spellings, content = sorted(map(str.encode, tokens), key=len), texts.values.tobytes()
+    if any(spelling in content for spelling in spellings):
+        pattern = re.compile(b"|".join(map(re.escape, reversed(spellings))))
+        for start, end in pairwise(texts.offsets):
+            yield from (found.span() for found in pattern.finditer(content, start, end))
+
+
 class _WordMemo:
     """Tokenizes each distinct word once, which spares most of the work on natural text."""
 
@@ -104,7 +124,7 @@ class _WordMemo:
             "subwords",
             pat_str=_PATTERN,
             mergeable_ranks=subwords.ranks,
-            special_tokens={_SEPARATOR: self._separator_id},
+            special_tokens={**subwords.added, _SEPARATOR: self._separator_id},
         )
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.from_numpy_dtype(subwords.dtype)))

@@ -9,13 +9,18 @@ from crivo.llm.subwords import DEFAULT_FILE, FOLDER_VARIABLE, Subwords, load_sub
 
 
 @pytest.fixture(scope="session")
-def subwords() -> Subwords:
-    return load_subwords()
+def tokenizer_file() -> str:
+    if FOLDER_VARIABLE not in os.environ:
+        pytest.skip(f"set {FOLDER_VARIABLE} to the folder that holds {DEFAULT_FILE}")
+    return os.path.join(os.environ[FOLDER_VARIABLE], DEFAULT_FILE)
 
 
 @pytest.fixture(scope="session")
-def tokenizer() -> Tokenizer:
+def subwords(tokenizer_file: str) -> Subwords:
+    return load_subwords(tokenizer_file)
+
+
+@pytest.fixture(scope="session")
+def tokenizer(tokenizer_file: str) -> Tokenizer:
     """The same file in the library that defines its ids."""
-    plain = Tokenizer.from_file(os.path.join(os.environ[FOLDER_VARIABLE], DEFAULT_FILE))
-    plain.encode_special_tokens = True
-    return plain
+    return Tokenizer.from_file(tokenizer_file)

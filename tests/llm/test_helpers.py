@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crivo.llm import lookup, skew
 from crivo.llm.batches import slices
 from crivo.llm.corpus import texts_of
+from crivo.llm.subwords import load_subwords
 from crivo.llm.words import lower_words, tokens_of
 from tests.llm.support import ODD_TEXTS, documents, prose, records, words_in
 from tests.support.tables import frame, plan_of, rows
@@ -35,18 +36,24 @@ def test_every_byte_of_a_long_word_counts():
 
 
 def test_remembered_words_give_the_ids_of_the_plain_tokenizer(subwords, tokenizer):
-    letters = list("aB's1é日 \t\n\r\x00\u00a0\u2003\u0085.   ")
+    letters = list("aB's1é日 \t\n\r\x00\u00a0\u2003\u0085.   ") + ["<|endoftext|>", "<|endof"]
     chance = np.random.default_rng(0)
     texts = [text or "" for text in ODD_TEXTS] + ["\n" * 1_100_000 + "a", "\n" * 4097 + "a"]
     texts += [
         "".join(letters[n] for n in chance.integers(len(letters), size=25)) for _ in range(3000)
     ]
-    texts += ["one"] * 1000
+    texts += ["one"] * 1000 + ["one <|endof", "text|> two"]
     batches = pa.table({"text": texts}).to_batches(500)
     found = [row.tolist() for _, ids in subwords.encode(batches) for row in ids]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_an_added_token_can_be_read_as_ordinary_text(tokenizer_file, tokenizer):
+    batch = pa.record_batch({"text": ["one <|endoftext|> two"]})
+    ((_, ids),) = load_subwords(tokenizer_file, match_added=False).encode([batch])
+    assert len(ids.values) == 9 and tokenizer.decode(ids.values.tolist()) == "one <|endoftext|> two"
+
+
 def test_slices_are_bounded_and_keep_every_row_whole():
     texts = ["ab", "", "c" * 50, "de", "fg", "hi", ""]
     parts = [

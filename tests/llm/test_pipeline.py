@@ -12,7 +12,7 @@ from tests.support.tables import arrow_table
 
 
 @pytest.fixture(scope="module")
-def corpus(spark, tmp_path_factory) -> str:
+def corpus(spark, tmp_path_factory, tokenizer_file) -> str:
     """300 texts, every fourth toxic; then a copy, a text and its near copy, and junk."""
     folder = tmp_path_factory.mktemp("corpus")
     texts, labels = labelled_texts(300)
