@@ -35,7 +35,8 @@ class Architecture:
     """The sizes of the model.
 
     A window predicts ``stride`` new tokens and repeats the ``overlap`` before them as context. The
-    most frequent subwords each have one of the ``embeddings``, and all others share the last.
+    most frequent subwords each have one of the ``embeddings``, and the last quarter of those is
+    dealt out in turn to all the others.
     """
 
     overlap: int = 8
@@ -139,7 +140,9 @@ class AttentionModel:
         _, self._classes = np.unique((mass_before * sizes.classes).astype(int), return_inverse=True)
         class_shares = np.bincount(self._classes, shares)
         self._log_within_class = np.log(shares / class_shares[self._classes])
-        self._rows = np.minimum(ranks, sizes.embeddings - 1)
+        shared = max(sizes.embeddings // 4, 1)
+        own = sizes.embeddings - shared
+        self._rows = np.where(ranks < own, ranks, own + (ranks - own) % shared)
         self._pairs = np.arange(sizes.embeddings * sizes.width // 2).reshape(sizes.embeddings, -1)
         self._state: _Activations | None = None
 

@@ -2,15 +2,17 @@
 
 Both models learn from every training document. The attention model is trained by local steps and
 averaging (McDonald et al., "Distributed Training Strategies for the Structured Perceptron",
-2010): in each phase every task goes on from the shared parameters with its own documents, and Spark
-averages the results by the tokens behind them.
+2010): in each phase every group of documents goes on from the shared parameters, and Spark averages
+the results by the tokens behind them. The groups, and the order within them, follow from hashes and
+from the number of tokens, so the model does not depend on the cluster or on how the input is split.
 """
 
 import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +28,29 @@ from crivo.llm.lookup import sum_weights
 from crivo.llm.subwords import Subwords
 from crivo.llm.words import tokens_of
 from crivo.scratch import Workspace
+from crivo.session import LEAN_SETTINGS, default_settings
 
 _SLICES_PER_COUNT = 32
+# The windows of about so many tokens, a *lesson*, are shuffled among themselves.
+_LESSON_TOKENS = 1 << 20
+# Parameters are averaged as whole multiples of this, whose sum is the same in any order.
+_QUANTUM = 2.0**-36
 
 
 @dataclass(frozen=True)
 class Training:
     """An epoch deals all documents out to the ``phases``, each a share and a learning rate.
 
-    The first phases are short, so that the tasks agree on a direction before they work for long.
+    The first phases are short, so that the groups agree on a direction before they work for long.
+    A group has about ``group_tokens``, or more if a phase would otherwise exceed ``max_groups``.
     """
 
     sizes: Architecture = Architecture()
     phases: tuple[tuple[int, float], ...] = ((1, 0.02), (3, 0.02), (12, 0.01), (48, 0.004))
     epochs: int = 1
     batch_windows: int = BATCH_WINDOWS
+    group_tokens: int = 5_000_000
+    max_groups: int = 20_000
     seed: int = 0
 
 
@@ -96,21 +106,17 @@ def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
 def train_attention_model(
     encoded: DataFrame, subwords: Subwords, training: Training
 ) -> AttentionModel:
-    """Learn from all rows of ``doc_id`` and binary ``ids``. Only model-sized sums are collected.
-
-    Every task sends back a whole model. So a short phase runs in fewer tasks, each with as much to
-    learn from as those of the longest phase, as far as that leaves no core idle.
-    """
-    model = AttentionModel(_subword_counts(encoded, subwords), training.sizes, training.seed)
+    """Learn from all rows of ``doc_id`` and binary ``ids``. Only model-sized sums are collected."""
+    counts = _subword_counts(encoded, subwords)
+    model = AttentionModel(counts, training.sizes, training.seed)
     shares = sum(share for share, _ in training.phases)
-    tasks_per_share = encoded.rdd.getNumPartitions() / max(share for share, _ in training.phases)
-    cores = encoded.sparkSession.sparkContext.defaultParallelism
     for epoch in range(training.epochs):
-        turn, first = lot(shares, "doc_id", F.lit(training.seed), F.lit(epoch)), 0
+        draw, first = F.xxhash64("doc_id", F.lit(training.seed), F.lit(epoch)), 0
         for share, rate in training.phases:
-            lesson = encoded.where(turn.between(first, first + share - 1)).select("ids")
-            lesson = lesson.coalesce(max(math.ceil(share * tasks_per_share), cores))
-            model.parameters = _averaged_steps(lesson, model, subwords.dtype, rate, training)
+            own = encoded.where(F.pmod(draw, F.lit(shares)).between(first, first + share - 1))
+            tokens = max(counts.sum() * share / shares, 1)
+            lessons = _in_groups(own, draw, tokens, training)
+            model.parameters = _averaged(lessons, tokens, model, subwords.dtype, rate, training)
             first += share
     return model
 
@@ -149,30 +155,57 @@ def _subword_counts(encoded: DataFrame, subwords: Subwords) -> np.ndarray:
     return _summed_vector(counted, size + 1)
 
 
-def _averaged_steps(
-    lesson: DataFrame, model: AttentionModel, dtype: np.dtype, rate: float, training: Training
+def _in_groups(encoded: DataFrame, draw: Column, tokens: float, training: Training) -> DataFrame:
+    """``lesson`` and ``ids``, with the lessons of each group in order in one partition."""
+    groups = min(math.ceil(tokens / training.group_tokens), training.max_groups)
+    lessons = groups * math.ceil(tokens / groups / _LESSON_TOKENS)
+    dealt = encoded.select(lot(lessons, draw).alias("lesson"), draw.alias("draw"), "ids")
+    grouped = dealt.repartitionById(groups, (F.col("lesson") % groups).cast("int"))
+    return grouped.sortWithinPartitions(dealt.columns).drop("draw")
+
+
+def _lessons(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[Ragged]:
+    """The ids of one lesson after the other, wherever the batches happen to end."""
+
+    def parts() -> Iterator[tuple[int, pa.Array]]:
+        for batch in batches:
+            numbers, starts = np.unique(batch["lesson"], return_index=True)
+            for number, (start, end) in zip(numbers, pairwise([*starts, len(batch)])):
+                yield number, batch["ids"][start:end]
+
+    for _, own in groupby(parts(), key=itemgetter(0)):
+        yield Ragged.of_bytes(pa.concat_arrays([ids for _, ids in own]), dtype)
+
+
+def _averaged(
+    lessons: DataFrame,
+    all_tokens: float,
+    model: AttentionModel,
+    dtype: np.dtype,
+    rate: float,
+    training: Training,
 ) -> np.ndarray:
-    """The parameters after one phase. Each task's token count follows its weighted parameters."""
+    """The parameters after one phase. Each group's weight follows its weighted parameters."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         learner, random, tokens = copy.deepcopy(model), np.random.default_rng(training.seed), 0
         optimizer = Adam(learner.parameters, rate)
-        for part in slices(batches, "ids"):
-            ids = Ragged.of_bytes(part["ids"], dtype)
+        for ids in _lessons(batches, dtype):
             for batch in learner.windows(ids, training.batch_windows, random):
                 optimizer.step(learner.gradient(batch))
             tokens += len(ids.values) + len(ids)
         if tokens:
-            amounts = np.append(learner.parameters.astype(float), 1) * tokens
-            yield np.arange(len(amounts)), amounts
+            amounts = np.append(learner.parameters.astype(float), 1) * tokens / all_tokens
+            yield np.arange(len(amounts)), np.rint(amounts / _QUANTUM)
 
-    learnt = map_partitions(lesson, learn, "index long, amount double")
+    learnt = map_partitions(lessons, learn, "index long, amount double")
     sums = _summed_vector(learnt, len(model.parameters) + 1)
     return (sums[:-1] / sums[-1]).astype(np.float32) if sums[-1] else model.parameters
 
 
 def _summed_vector(entries: DataFrame, size: int) -> np.ndarray:
-    sums = entries.groupBy("index").agg(F.sum("amount").alias("amount")).toArrow()
+    with default_settings(entries.sparkSession, LEAN_SETTINGS):
+        sums = entries.groupBy("index").agg(F.sum("amount").alias("amount")).toArrow()
     vector = np.zeros(size)
     vector[sums["index"].to_numpy()] = sums["amount"].to_numpy()
     return vector

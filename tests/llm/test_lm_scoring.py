@@ -15,7 +15,9 @@ from crivo.llm.attention import Architecture, AttentionModel
 from crivo.llm.batches import Ragged
 from crivo.llm.learning import Adam
 from crivo.llm.lm_scoring import Training, score_documents
+from crivo.scratch import stage
 from tests.llm.support import ODD_TEXTS, documents, odd_documents, prose, records, words_in
+from tests.support.tables import frame
 
 TINY = Architecture(overlap=2, stride=3, width=4, hidden=5, classes=4, embeddings=6)
 
@@ -137,6 +139,21 @@ def test_the_trained_model_attends_beyond_the_last_token(spark, subwords):
     assert min(scores[200:210]) > max(scores[210:]) + 30
 
 
+def test_the_model_does_not_depend_on_partitions_or_batches(spark, subwords):
+    draw = np.random.default_rng(3)
+    texts = [(n, draw.zipf(1.5, 200).clip(0, 999).astype(np.uint16).tobytes()) for n in range(300)]
+    training = Training(phases=((1, 0.02), (3, 0.01)), batch_windows=8, group_tokens=12_000)
+
+    def trained(partitions: int, batch_rows: int) -> np.ndarray:
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        encoded = stage(frame(session, "doc_id long, ids binary", texts).repartition(partitions))
+        return lm_scoring.train_attention_model(encoded, subwords, training).parameters
+
+    alone = trained(1, 10_000)
+    assert (trained(8, 7) == alone).all() and (trained(211, 50) == alone).all()
+
+
 def test_odd_rows_get_the_unigram_figures_of_plain_counting(spark, subwords):
     training = Training(phases=((1, 0.01),))
     found = records(score_documents(odd_documents(spark), F.col("doc_id") != 6, subwords, training))
