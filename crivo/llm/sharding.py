@@ -1,16 +1,21 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
 After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs" (WSDM
-2013). Linked documents start in random shards and move, sweep by sweep, to the shard of most of
-their neighbours, as far as its capacity allows. Documents without links then level the shards.
-Everything is DataFrame operations; only totals per lot are collected, and the number of lots
-depends on the number of shards alone.
+2013). Linked documents are dealt out to the shards and move, sweep by sweep, to the shard of most
+of their neighbours, as far as its capacity allows.
+
+A document with a single link is a *follower* of the one at its other end. Followers that gathered
+wherever their leaders happened to be would fill some shards and then be stuck. So the leaders move
+first, each with the weight of its followers, and then the followers move into the room kept for
+them. Documents without links level the shards at the end. Everything is DataFrame operations; only
+totals per lot are collected, and the number of lots depends on the number of shards alone.
 """
 
-import heapq
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Collection, Sequence
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -19,22 +24,27 @@ from pyspark.sql import functions as F
 from crivo.llm.corpus import lot, texts_of
 from crivo.llm.skew import with_sum_before
 from crivo.operators.salting import salted_join
-from crivo.scratch import Workspace, stage
+from crivo.scratch import Workspace
+
+log = logging.getLogger(__name__)
 
 _LOTS_PER_SHARD = 128
 # Moves are admitted in lots: about so many in all for each of the levels of gain.
 _MOVE_LOTS = 1 << 13
 _GAIN_LEVELS = 8
+# The share of a shard's size that is not worth a swap of lots.
+_NEGLIGIBLE = 1e-4
 
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
     """A link from each document to the lowest ``doc_id`` with the same text."""
-    digests = stage(texts_of(docs).select("doc_id", F.unhex(F.md5("text")).alias("digest")))
-    groups = digests.groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")
-    )
-    copies = salted_join(digests, stage(groups.where(F.col("n_rows") > 1)), ["digest"], "doc_id")
-    return copies.where(F.col("doc_id") != F.col("first_id")).select("doc_id", "first_id")
+    with Workspace() as work:
+        digest = F.unhex(F.md5("text")).alias("digest")
+        digests = work.stage(texts_of(docs).select("doc_id", digest))
+        totals = F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")
+        groups = work.stage(digests.groupBy("digest").agg(*totals).where(F.col("n_rows") > 1))
+        copies = salted_join(digests, groups, ["digest"], "doc_id").select("doc_id", "first_id")
+        return work.keep(copies.where(F.col("doc_id") != F.col("first_id")))
 
 
 def shard_documents(
@@ -42,15 +52,16 @@ def shard_documents(
     links: DataFrame,
     shards: int,
     slack: float = 0.005,
-    max_sweeps: int = 10,
+    max_sweeps: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """The manifest of the shards. Per row: ``doc_id``, ``size``, ``crc32``, ``shard``, ``slot``.
 
     A size is the UTF-8 bytes of the text and one for a separator. ``links`` has two columns of
     ids; direction and repeats do not matter, and null or unknown ends are ignored. No move takes
-    a shard above the mean size by more than ``slack``, so a group too large for one shard is split.
-    Every sweep lowers the number of cut links. Slots count from 0 in a random order.
+    a shard above the mean size by more than ``slack``, so a group too large for one shard is split,
+    into as few as it needs. Sweeps go on until no move that lowers the cut has room; a stop at
+    ``max_sweeps`` is logged. Slots count from 0 in a random order.
 
     A null or empty text has size 1 and checksum 0. Rows that share an id share a shard, each in its
     own slot. A document stays where it is if another shard only ties with its own.
@@ -60,28 +71,60 @@ def shard_documents(
         rows = work.stage(texts_of(docs).select("doc_id", size, F.crc32("text").alias("crc32")))
         edges = work.stage(_both_ways(links))
         nodes = work.stage(_nodes(rows, edges))
-        total = nodes.agg(F.sum("size")).first()[0] or 0
-        capacity = (1 + slack) * total / shards
-
-        linked, loads = _deal(nodes.where(F.col("n_rows") > 0), np.zeros(shards, np.int64), seed)
-        linked, closed = work.stage(linked), set()
-        for sweep in range(max_sweeps):
-            draw = F.xxhash64("doc_id", F.lit(seed), F.lit(sweep))
-            wishes = work.stage(_wishes(linked, edges, closed, draw))
-            if wishes.isEmpty():
-                break
-            moves = work.stage(_ranked(_unopposed(wishes, edges), shards))
-            lots = moves.groupBy("shard", "target", "rank").agg(F.sum("size").alias("size"))
-            cutoffs, loads, refusing = admit_moves(lots.collect(), loads, capacity)
-            closed |= refusing
-            linked = work.stage(_moved(linked, moves, cutoffs), replacing=linked)
-            work.release(wishes, moves)
+        capacity = (1 + slack) * (nodes.agg(F.sum("size")).first()[0] or 0) / shards
+        members = _with_leaders(work, nodes.where(F.col("n_rows") > 0), edges, capacity)
+
+        def propagate(dealt: DataFrame, loads: np.ndarray, along: DataFrame):
+            return _propagate(work, dealt, along, loads, capacity, max_sweeps, seed)
+
+        totals = (F.sum(name).alias(name) for name in ("size", "n_rows"))
+        units = work.stage(members.groupBy(F.col("leader").alias("doc_id")).agg(*totals))
+        units, _ = propagate(*_deal(units, np.zeros(shards, np.int64), seed), edges)
+
+        leaders = units.drop("size").join(members.select("doc_id", "size"), "doc_id")
+        following = members.where(F.col("doc_id") != F.col("leader"))
+        followers, loads = _deal(following.drop("leader"), _loads(leaders, shards), seed)
+        to_leaders = following.select("doc_id", F.col("leader").alias("peer"))
+        linked, loads = propagate(leaders.unionByName(followers), loads, to_leaders)
 
         free, _ = _deal(nodes.where(F.col("n_rows") == 0), loads, seed)
         homes = linked.unionByName(free).select("doc_id", "shard")
         return work.keep(_with_slots(work.stage(rows.join(homes, "doc_id")), shards, seed))
 
 
+def _propagate(
+    work: Workspace,
+    nodes: DataFrame,
+    edges: DataFrame,
+    loads: np.ndarray,
+    capacity: float,
+    max_sweeps: int | None,
+    seed: int,
+) -> tuple[DataFrame, np.ndarray]:
+    """The nodes and the loads after all sweeps.
+
+    A shard that admits nobody is closed, so that nodes turn to their next choice; but only until
+    some other move has been made.
+    """
+    nodes, closed = work.stage(nodes), set()
+    for sweep in count() if max_sweeps is None else range(max_sweeps):
+        draw = F.xxhash64("doc_id", F.lit(seed), F.lit(sweep))
+        wishes = work.stage(_wishes(nodes, edges, closed, draw))
+        if wishes.isEmpty():
+            break
+        moves = work.stage(_ranked(_unopposed(wishes, edges), len(loads)))
+        lots = moves.groupBy("shard", "target", "rank").agg(F.sum("size").alias("size")).collect()
+        cutoffs, loads, refusing = admit_moves(lots, loads, capacity)
+        if refusing == {move.target for move in lots}:
+            closed |= refusing
+        else:
+            nodes, closed = work.stage(_moved(nodes, moves, cutoffs), replacing=nodes), set()
+        work.release(wishes, moves)
+    else:
+        log.warning("label propagation was stopped after %d sweeps", max_sweeps)
+    return nodes, loads
+
+
 def admit_moves(
     lots: Sequence[Row], loads: np.ndarray, capacity: float
 ) -> tuple[np.ndarray, np.ndarray, set[int]]:
@@ -116,17 +159,75 @@ def _nodes(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return nodes.where(F.col("size").isNotNull())
 
 
+def _with_leaders(work: Workspace, nodes: DataFrame, edges: DataFrame, room: float) -> DataFrame:
+    """Append each node's ``leader``: its only neighbour, or else itself.
+
+    Of two that have only each other, the lower id leads. A group that exceeds the ``room`` of a
+    shard is cut into full parts and a rest, each with a leader of its own.
+    """
+    ends = edges.join(nodes.where(F.col("n_rows") == 1), "doc_id", "left_semi")
+    peers = nodes.select(F.col("doc_id").alias("peer"), "n_rows")
+    follows = (F.col("n_rows") > 1) | (F.col("peer") < F.col("doc_id"))
+    led = salted_join(ends, peers, ["peer"], "doc_id").where(follows).drop("n_rows")
+    leader = F.coalesce("peer", "doc_id").alias("leader")
+    members = work.stage(nodes.join(led, "doc_id", "left").select(*nodes.columns, leader))
+
+    groups = members.groupBy("leader").agg(F.sum("size").alias("all"), F.max("size").alias("most"))
+    # There are fewer such groups than shards, and so there are few parts.
+    large = work.stage(groups.where(F.col("all") > room))
+    if large.isEmpty():
+        return members
+    crowd = members.join(F.broadcast(large), "leader")
+    bucket = lot(math.isqrt(crowd.count()) + 1, "doc_id")
+    bucket = F.when(F.col("doc_id") == F.col("leader"), -1).otherwise(bucket)
+    queued = with_sum_before(crowd, "leader", bucket, ["doc_id"], F.col("size"), "before")
+    part = F.floor(F.col("before") / F.greatest(room - F.col("most"), F.lit(room / 4)))
+    parts = work.stage(queued.withColumn("part", part))
+    firsts = parts.groupBy("leader", "part").agg(F.min_by("doc_id", "before").alias("first"))
+    parted = parts.join(F.broadcast(firsts), ["leader", "part"]).select(*nodes.columns, "first")
+    others = members.join(F.broadcast(large), "leader", "left_anti").select(members.columns)
+    return work.stage(others.union(parted), replacing=members)
+
+
+def _loads(nodes: DataFrame, shards: int) -> np.ndarray:
+    sizes = dict(nodes.groupBy("shard").agg(F.sum("size")).collect())
+    return np.array([sizes.get(shard, 0) for shard in range(shards)], np.int64)
+
+
 def _deal(nodes: DataFrame, loads: np.ndarray, seed: int) -> tuple[DataFrame, np.ndarray]:
-    """Hash nodes into lots, and give each lot, largest first, to the lightest shard."""
-    homes, loads = np.zeros(_LOTS_PER_SHARD * len(loads), np.int64), loads.copy()
-    number = lot(len(homes), "doc_id", F.lit(seed))
-    sizes = nodes.groupBy(number).agg(F.sum("size")).collect()
-    lightest = sorted((load, shard) for shard, load in enumerate(loads))
-    for dealt, size in sorted(sizes, key=lambda row: (-row[1], row[0])):
-        homes[dealt] = shard = lightest[0][1]
-        loads[shard] += size
-        heapq.heapreplace(lightest, (loads[shard], shard))
-    return nodes.withColumn("shard", _element(homes, number).cast("int")), loads
+    """Give nodes a ``shard`` so as to level the loads: the largest one by one, the rest in lots."""
+    lots = _LOTS_PER_SHARD * len(loads)
+    largest = nodes.orderBy(F.desc("size"), "doc_id").limit(lots).select("doc_id").toArrow()
+    alone = largest.append_column("own_lot", [np.arange(len(largest)) + lots])
+    number = F.coalesce("own_lot", lot(lots, "doc_id", F.lit(seed)))
+    marked = nodes.join(F.broadcast(nodes.sparkSession.createDataFrame(alone)), "doc_id", "left")
+    sizes = np.zeros(2 * lots, np.int64)
+    for dealt, size in marked.groupBy(number).agg(F.sum("size")).collect():
+        sizes[dealt] = size
+    homes, loads = level(sizes, loads)
+    return marked.withColumn("shard", _element(homes, number).cast("int")).drop("own_lot"), loads
+
+
+def level(sizes: np.ndarray, loads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A shard for each lot, and the loads then.
+
+    The largest lots go first, each to the lightest shard. Then the heaviest shard swaps lots with
+    others for as long as that lowers it.
+    """
+    homes, loads = np.zeros(len(sizes), np.int64), loads.copy()
+    for dealt in np.argsort(-sizes, kind="stable"):
+        homes[dealt] = loads.argmin()
+        loads[homes[dealt]] += sizes[dealt]
+    while len(own := np.flatnonzero((homes == loads.argmax()) & (sizes > 0))):
+        shifts = sizes[own, None] - sizes
+        relief = np.minimum(shifts, loads.max() - loads[homes] - shifts)
+        if relief.max() <= _NEGLIGIBLE * loads.max():
+            break
+        row, other = np.unravel_index(relief.argmax(), relief.shape)
+        pair = [own[row], other]
+        loads[homes[pair]] += -shifts[row, other], shifts[row, other]
+        homes[pair] = homes[pair[::-1]]
+    return homes, loads
 
 
 def _wishes(nodes: DataFrame, edges: DataFrame, closed: Collection[int], draw: Column) -> DataFrame:

@@ -3,8 +3,10 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
+import pytest
 from pyspark.sql import Row
 
 from crivo.llm.sharding import admit_moves, equal_text_links, shard_documents
@@ -43,7 +45,30 @@ def test_a_group_of_a_third_of_the_rows_is_split_to_keep_sizes_even(spark):
     docs = documents(spark, [prose(n if n % 3 else 0, 30) for n in range(900)])
     manifest = records(shard_documents(docs, equal_text_links(docs), 8))
     assert all(0.97 < load < 1.02 for load in loads_of(manifest))
-    assert Counter(row["shard"] for row in manifest[::3])[manifest[0]["shard"]] > 100
+    spread = Counter(row["shard"] for row in manifest[::3])
+    assert spread[manifest[0]["shard"]] > 100 and len(spread) == 3
+
+
+@pytest.mark.parametrize("groups, copies, free", [(24, 100, 0), (6, 200, 1200)])
+def test_large_groups_stay_whole_if_they_fit(spark, groups, copies, free):
+    texts = [prose(n) for n in range(groups)] * copies + [prose(100 + n) for n in range(free)]
+    docs = documents(spark, texts)
+    manifest = records(shard_documents(docs, equal_text_links(docs), 8))
+    assert all(0.99 < load < 1.01 for load in loads_of(manifest))
+    assert len({(text, row["shard"]) for text, row in zip(texts, manifest)}) == groups + free
+
+
+def test_the_cut_of_a_small_graph_is_that_of_an_exhaustive_search(spark):
+    """Three stars of six, three and three, whose hubs form a chain."""
+    links = [*((0, n) for n in range(1, 6)), (6, 7), (6, 8), (9, 10), (9, 11), (0, 6), (6, 9)]
+
+    def cut(shards) -> int:
+        return sum(shards[one] != shards[other] for one, other in links)
+
+    best = min(cut(shards) for shards in product(range(2), repeat=12) if sum(shards) == 6)
+    docs = documents(spark, ["text"] * 12)
+    manifest = records(shard_documents(docs, frame(spark, "a long, b long", links), 2))
+    assert loads_of(manifest) == [1, 1] and cut([row["shard"] for row in manifest]) == best
 
 
 def test_communities_of_a_graph_are_gathered_within_the_capacity(spark):
