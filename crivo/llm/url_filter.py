@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crivo.llm.corpus import symbol_share
+from crivo.llm.corpus import WORD, given, symbol_share
 from crivo.operators.salting import salted_join
+from crivo.operators.tables import union_by_name
 from crivo.scratch import Workspace
 
 ALLOW, BLOCK = "allow", "block"
@@ -25,7 +26,10 @@ WILDCARD = "{*}"
 SPAM_WORDS = ("bets", "casino", "jackpot", "poker", "pills", "viagra", "porn", "xxx")
 
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
+_MAX_SYMBOL_SHARE = 0.02
+_MAX_LOUD_SHARE = 0.3
 _COUNTS = ("labelled", "bad")
+_BRANCH = ["template", "level", "segment"]
 
 
 @dataclass(frozen=True)
@@ -51,14 +55,13 @@ class TemplateSettings:
     A branch keeps its name if it has ``min_labelled`` pages and differs from its siblings by
     ``min_z`` standard errors. A template's share of bad pages is smoothed with ``prior_pages`` at
     the share of its host, and the host's likewise with the share of all pages. It is blocked from
-    ``block_purity`` on. The last of ``levels`` holds all the rest of a deeper path.
+    ``block_purity`` on.
     """
 
     min_labelled: int = 5
     min_z: float = 3.0
     prior_pages: float = 4.0
     block_purity: float = 0.7
-    levels: int = 8
 
 
 def url_host(url: Column) -> Column:
@@ -72,13 +75,28 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
-def looks_like_spam(
-    html: Column, words: Sequence[str] = SPAM_WORDS, max_symbol_share: float = 0.02
-) -> Column:
-    """A weak label from a page's visible text: a spam word or many symbols. Null without a page."""
-    text = F.regexp_replace(html, _MARKUP, " ")
+def looks_like_spam(html: Column, words: Sequence[str] = SPAM_WORDS) -> Column:
+    """A weak label from all of a page's visible text, however long it is; null without a page.
+
+    A page is bad if it is strewn with symbols, is largely capitals and digits, keeps saying the
+    same few words, or has one of the listed ``words``.
+    """
     listed = rf"(?i)\b(?:{'|'.join(map(re.escape, words))})\b"
-    return (symbol_share(text) > max_symbol_share) | text.rlike(listed)
+
+    def is_monotonous(tokens: Column) -> Column:
+        # The vocabulary of natural text grows at least with the root of its length (Heaps' law).
+        return F.size(F.array_distinct(tokens)) < F.sqrt(F.size(tokens))
+
+    def is_bad(text: Column) -> Column:
+        quiet = F.octet_length(F.regexp_replace(text, "[0-9A-Z]+", ""))
+        return (
+            (symbol_share(text) > _MAX_SYMBOL_SHARE)
+            | (quiet < (1 - _MAX_LOUD_SHARE) * F.octet_length(text))
+            | given(F.regexp_extract_all(text, F.lit(WORD), 0), is_monotonous)
+            | (text.rlike(listed) if words else F.lit(False))
+        )
+
+    return F.when(html.isNotNull(), given(F.regexp_replace(html, _MARKUP, " "), is_bad))
 
 
 def judge_urls(
@@ -140,34 +158,54 @@ def _totals(table: DataFrame, keys: Sequence[str], prefix: str = "") -> DataFram
 
 
 def _with_templates(work: Workspace, routes: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Grow each route's ``template`` from its host, by one segment or wildcard per level."""
-    segments = F.split(F.nullif("route", F.lit("")), "/+", settings.levels)
-    routes = work.stage(routes.withColumn("template", F.col("host")))
-    fork = ["template", "segment"]
-    for level in range(routes.agg(F.max(F.array_size(segments))).first()[0] or 0):
-        walking = routes.withColumn("segment", F.get(segments, level))
-        branches = work.stage(_totals(walking.where(F.col("segment").isNotNull()), fork))
-        named = work.stage(_named_branches(branches, settings))
-        step = F.when(F.col("n_rows").isNull() & F.col("segment").isNotNull(), WILDCARD)
-        longer = F.concat_ws("/", "template", step.otherwise(F.col("segment")))
-        grown = salted_join(walking, named, fork, "route", "left").withColumn("template", longer)
-        routes = work.stage(grown.select(*routes.columns), replacing=routes)
-        work.release(branches, named)
-    return routes
-
-
-def _named_branches(branches: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The branches without siblings, and those that a two-proportion test tells from theirs."""
-    nodes = _totals(branches, ["template"], "all_")
-    sized = branches.withColumnRenamed("n_rows", "routes")
-    rows = salted_join(sized, nodes, ["template"], "segment")
+    """Grow each route's ``template`` from its host, by a segment or a wildcard for each level.
+
+    Until a branch is set apart, all routes under a template stay together. So a pass judges all
+    their remaining levels at once, and keeps its findings down to the first that forks. The number
+    of passes is that of the forks below one another, however deep the paths are.
+    """
+    rest = F.coalesce(F.split(F.nullif("route", F.lit("")), "/+"), F.array())
+    key = F.unhex(F.md5(F.concat_ws("/", "host", "route")))
+    start = routes.withColumns({"template": F.col("host"), "rest": rest, "route_key": key})
+    passes = [work.stage(start)]
+    while not (walking := passes[-1].where(F.size("rest") > 0)).isEmpty():
+        levels = F.posexplode("rest").alias("level", "segment")
+        steps = walking.select("route_key", "template", *_COUNTS, levels)
+        branches = work.stage(_totals(steps, _BRANCH))
+        judged = work.stage(_judged_branches(work, branches, settings))
+        findings = F.sort_array(F.collect_list(F.struct("level", "name", "forks"))).alias("found")
+        ways = salted_join(steps, judged, _BRANCH, "route_key").groupBy("route_key").agg(findings)
+
+        first_fork = F.nullif(F.array_position("found.forks", True), F.lit(0))
+        taken = F.coalesce(first_fork, F.size("rest")).cast("int")
+        longer = {
+            "template": F.concat_ws("/", "template", F.slice("found.name", 1, taken)),
+            "rest": F.slice("rest", taken + 1, F.size("rest")),
+        }
+        passes.append(work.stage(walking.join(ways, "route_key").withColumns(longer).drop("found")))
+        work.release(branches, judged)
+    return union_by_name(*passes).where(F.size("rest") == 0).select(*routes.columns, "template")
+
+
+def _judged_branches(work: Workspace, branches: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Each branch's ``name`` in a template, and whether its level ``forks``.
+
+    A branch keeps its name if it has no siblings, or if a two-proportion test tells it from them.
+    """
+    level = _BRANCH[:-1]
+    nodes = _totals(branches, level, "all_")
+    rows = salted_join(branches.withColumnRenamed("n_rows", "routes"), nodes, level, "segment")
     own, everyone = F.col("labelled"), F.col("all_labelled")
     share = F.try_divide("all_bad", everyone)
     variance = own * share * (1 - share) * (1 - F.try_divide(own, everyone))
     z = F.try_divide(F.abs(F.col("bad") - own * share), F.sqrt(variance))
-    apart = (own >= settings.min_labelled) & (z >= settings.min_z)
-    named = rows.where((F.col("n_rows") == 1) | apart)
-    return named.select("template", "segment", F.col("routes").alias("n_rows"))
+    is_apart = (own >= settings.min_labelled) & (z >= settings.min_z)
+    rows = work.stage(rows.withColumn("apart", is_apart))
+
+    forks = rows.groupBy(*level, "n_rows").agg(F.max("apart").alias("forks"))
+    name = F.when((F.col("n_rows") == 1) | F.col("apart"), F.col("segment")).otherwise(WILDCARD)
+    judged = salted_join(rows.drop("n_rows"), forks, level, "segment")
+    return judged.select(*_BRANCH, name.alias("name"), "forks", F.col("routes").alias("n_rows"))
 
 
 def _with_purity(work: Workspace, routes: DataFrame, prior_pages: float) -> DataFrame:

@@ -1,10 +1,14 @@
 """Listed rules and learnt templates. All addresses and pages are made up for the tests."""
 
+import math
+import random
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from crivo.llm.queries import URL_RULES
 from crivo.llm.url_filter import TemplateSettings, judge_urls, looks_like_spam
-from tests.llm.support import records
+from tests.llm.support import prose, records
 from tests.support.tables import evaluate, frame
 
 PAGES = "page_id long, url string, spam boolean"
@@ -50,11 +54,37 @@ def test_similar_branches_merge_and_an_impure_one_is_blocked(spark):
     assert abs(found[-3]["purity"] - (30 + 4 * host) / (30 + 4)) < 1e-12
 
 
-def test_the_last_level_holds_the_rest_of_a_deep_path(spark):
-    deep = "http://example.org/" + "x/" * 3000
-    pages = [(deep + "good", False)] * 20 + [(deep + "spam", True)] * 20
-    found = judged(spark, pages, (), TemplateSettings(levels=2))
-    assert [row["verdict"] for row in found] == ["allow"] * 20 + ["block"] * 20
+def test_depth_never_changes_a_verdict(spark):
+    ends = [(f"{'u' * n}/{end}", end == "spam") for end in ("good", "spam") for n in range(1, 31)]
+    sites = [f"http://{name}.org/" + "x/" * depth for name, depth in zip("abc", (2, 8, 500))]
+    found = judged(spark, [(site + end, is_spam) for site in sites for end, is_spam in ends])
+    assert [row["verdict"] for row in found] == (["allow"] * 30 + ["block"] * 30) * 3
+
+
+def test_the_templates_are_those_of_a_plain_tree(spark):
+    draw, settings = random.Random(1), TemplateSettings(min_labelled=3, min_z=1.5)
+    paths = [draw.choices("xyzw", [8, 4, 2, 1], k=draw.randint(0, 5)) for _ in range(400)]
+    labels = [draw.random() < 0.1 + 0.8 * ("y" in path[1:4:2]) for path in paths]
+    expected = ["site.org"] * len(paths)
+
+    def fold(pages: list[int], level: int) -> None:
+        pages, merged = [page for page in pages if len(paths[page]) > level], defaultdict(list)
+        share = sum(labels[page] for page in pages) / max(len(pages), 1)
+        for segment in {paths[page][level] for page in pages}:
+            own = [page for page in pages if paths[page][level] == segment]
+            error = math.sqrt(len(own) * share * (1 - share) * (1 - len(own) / len(pages)))
+            excess = abs(sum(labels[page] for page in own) - len(own) * share)
+            apart = len(own) >= settings.min_labelled and error and excess / error >= settings.min_z
+            merged[segment if apart or own == pages else "{*}"] += own
+        for name, own in merged.items():
+            for page in own:
+                expected[page] += f"/{name}"
+            fold(own, level + 1)
+
+    fold(list(range(len(paths))), 0)
+    pages = zip((f"http://site.org/{'/'.join(path)}" for path in paths), labels)
+    assert len(set(expected)) > 15
+    assert [row["template"] for row in judged(spark, pages, (), settings)] == expected
 
 
 def test_only_visible_text_labels_a_page(spark):
@@ -66,6 +96,12 @@ def test_only_visible_text_labels_a_page(spark):
     assert evaluate(spark, looks_like_spam, [*pages, "", None]) == [True, True, False, False, None]
 
 
+def test_measured_junk_is_labelled_without_any_listed_word(spark):
+    pages = [prose(1).upper(), "0 800 123 call " * 3, "buy now " * 40, prose(2, 200_000)]
+    labels = evaluate(spark, lambda html: looks_like_spam(html, ()), map("<p>{}</p>".format, pages))
+    assert labels == [True, True, True, False]
+
+
 def test_odd_rows(spark):
     pages = frame(spark, PAGES, [(1, "http://a.example.org/", True)] * 2 + [(None, "", None)])
     pages = pages.withColumns(dict.fromkeys(["host", "path", "route", "is_bad"], F.lit(0)))
