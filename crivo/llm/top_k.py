@@ -15,15 +15,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from crivo.errors import DataQualityError
 from crivo.llm.batches import Ragged, arrow_schema, as_table
 from crivo.llm.corpus import lot
 from crivo.operators.ordering import with_row_index
-from crivo.scratch import stage
+from crivo.scratch import Workspace
+
+MAX_BLOCK_BYTES = 32 << 20
 
 # The share of the squared lengths that the partial sums cover.
 _HEAD_ENERGY = 0.85
 # Bounds are widened by this share of the product of the lengths, far above any rounding error.
 _MARGIN = 1e-9
+_MIN_BLOCKS = 32
+_QUERIES_PER_STEP = 2048
 _VECTORS_PER_STEP = 256
 _COMPONENTS_PER_STEP = 1 << 20
 
@@ -33,16 +38,18 @@ def top_inner_products(
     vectors: DataFrame,
     k: int,
     skip_own_id: bool = False,
-    block_rows: int = 2048,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best vectors, or all if fewer: ``query_id, rank, vec_id, score``.
 
-    Both tables have ``vec_id`` and ``vector``. Scores are exact longs if both hold integers (whose
-    products must fit a long), and otherwise doubles. Ties go to the smaller ``vec_id``.
+    Both tables have ``vec_id`` and ``vector``. Scores are exact longs if both hold integers, and
+    otherwise doubles. Integers so large that a score might not fit a long are refused. Ties go to
+    the smaller ``vec_id``.
 
     A task meets one block of queries and one of vectors, each of about ``block_rows``, and nothing
-    is broadcast. The block of the longest vectors goes first; its scores decide which of the other
-    blocks a query still has to visit.
+    is broadcast. Every row is sent once for each block of the other side, so by default the blocks
+    grow with the table, up to ``MAX_BLOCK_BYTES``. The block of the longest vectors goes first; its
+    scores decide which of the other blocks a query still has to visit.
 
     Rows with a null id, a null vector, or a null or non-finite component take no part. A shorter
     vector counts as padded with zeros, a repeated row counts once, and queries that share an id
@@ -50,13 +57,32 @@ def top_inner_products(
     """
     kinds = [table.schema["vector"].dataType.elementType for table in (queries, vectors)]
     kind = "long" if all(isinstance(found, IntegralType) for found in kinds) else "double"
-
-    asked = stage(_usable(queries, kind))
-    query_blocks = max(math.ceil(asked.count() / block_rows), 1)
+    with Workspace() as work:
+        asked = work.stage(_usable(queries, kind))
+        by_length = with_row_index(_usable(vectors, kind), [F.desc("length"), "vec_id"], "place")
+        figures = F.count("*"), F.max(F.size("vector")), F.coalesce(F.max("length"), F.lit(0.0))
+        counts, widths, lengths = zip(*(side.agg(*figures).first() for side in (asked, by_length)))
+        if kind == "long" and math.prod(lengths) * (1 + _MARGIN) >= 2**63:
+            raise DataQualityError(f"inner products of vectors as long as {lengths} may overflow")
+
+        fitting = MAX_BLOCK_BYTES // (8 * max(filter(None, widths), default=1)) + 1
+        block_rows = block_rows or min(max(counts[1] // _MIN_BLOCKS, _QUERIES_PER_STEP), fitting)
+        by_length = by_length.withColumn("block", F.floor(F.col("place") / block_rows))
+        query_blocks, blocks = (max(math.ceil(count / block_rows), 1) for count in counts)
+        return work.keep(_search(work, asked, query_blocks, by_length, blocks, k, skip_own_id))
+
+
+def _search(
+    work: Workspace,
+    asked: DataFrame,
+    query_blocks: int,
+    by_length: DataFrame,
+    blocks: int,
+    k: int,
+    skip_own_id: bool,
+) -> DataFrame:
+    kind = asked.schema["vector"].dataType.elementType.simpleString()
     asked = asked.withColumn("query_block", lot(query_blocks, "vec_id"))
-    by_length = with_row_index(_usable(vectors, kind), [F.desc("length"), "vec_id"], "place")
-    blocks = math.ceil(by_length.count() / block_rows)
-    by_length = by_length.withColumn("block", F.floor(F.col("place") / block_rows))
     each_query_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1)))
 
     def search(visits: DataFrame, offered: DataFrame) -> DataFrame:
@@ -66,7 +92,10 @@ def top_inner_products(
         def run(asking: pa.Table, block: pa.Table) -> pa.Table:
             if not len(asking) or not len(block):
                 return fields.empty_table()
-            return as_table(search_block(asking, block.sort_by("place"), k, skip_own_id), fields)
+            block, starts = block.sort_by("place"), range(0, len(asking), _QUERIES_PER_STEP)
+            steps = (asking.slice(start, _QUERIES_PER_STEP) for start in starts)
+            found = (search_block(some, block, k, skip_own_id) for some in steps)
+            return pa.concat_tables(as_table(columns, fields) for columns in found)
 
         tile = "query_block", "block"
         copies = offered.withColumn("query_block", each_query_block)
@@ -74,17 +103,17 @@ def top_inner_products(
 
     opening = asked.withColumns({"block": F.lit(0).cast("long"), "bar": F.lit(-math.inf)})
     leaders = _best(search(opening, by_length.where(F.col("block") == 0)), k)
-    if blocks <= 1:
+    if blocks == 1:
         return leaders
 
-    leaders, later = stage(leaders), by_length.where(F.col("block") > 0)
+    leaders, later = work.stage(leaders), by_length.where(F.col("block") > 0)
     bars = leaders.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
-    reach = later.groupBy("block").agg(F.max("length").alias("longest"))
+    reach = work.stage(later.groupBy("block").agg(F.max("length").alias("longest")))
     visits = (
         asked.join(bars, "vec_id", "left")
         .withColumn("bar", F.coalesce(F.col("score").cast("double"), F.lit(-math.inf)))
         .withColumn("block", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(blocks - 1))))
-        .join(stage(reach).withColumn("query_block", each_query_block), ["query_block", "block"])
+        .join(reach.withColumn("query_block", each_query_block), ["query_block", "block"])
         .where(F.col("length") * F.col("longest") * (1 + _MARGIN) >= F.col("bar"))
     )
     return _best(search(visits, later).unionByName(leaders.drop("rank")), k)

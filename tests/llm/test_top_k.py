@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from crivo.errors import DataQualityError
 from crivo.llm import top_k
 from crivo.llm.top_k import bounding_factors, search_block, top_inner_products
 from tests.support.tables import assert_same_rows, frame, rows
@@ -19,7 +20,7 @@ def varied_vectors(count: int) -> np.ndarray:
     return spread @ axes * 10 ** chance.uniform(0, 2, (count, 1))
 
 
-@pytest.mark.parametrize("kind, block_rows", [("long", 3), ("long", 2048), ("double", 100)])
+@pytest.mark.parametrize("kind, block_rows", [("long", 3), ("long", None), ("double", 100)])
 def test_the_search_equals_brute_force(spark, kind, block_rows):
     matrix = varied_vectors(60 if block_rows == 3 else 700).astype(int if kind == "long" else float)
     matrix[5::3], matrix[10] = matrix[5], 0
@@ -49,6 +50,16 @@ def test_bounds_hold_and_spare_most_pairs(monkeypatch):
     assert len(scored) < 20 and sum(scored[1:]) < 0.01 * 100 * 6000
 
 
+def test_scores_that_might_overflow_are_refused(spark):
+    def search(component: int) -> list[tuple]:
+        vectors = frame(spark, "vec_id long, vector array<long>", [(1, [component, 1])])
+        return rows(top_inner_products(vectors, vectors, 1))
+
+    assert search(3 * 10**9) == [(1, 1, 1, 9 * 10**18 + 1)]
+    with pytest.raises(DataQualityError, match="overflow"):
+        search(4 * 10**9)
+
+
 def test_odd_rows(spark):
     records = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-3.0]), (3, []), (None, [9.0, 9.0])]
     records += [(4, None), (5, [None, 1.0]), (6, [math.nan, 1.0]), (7, [-math.inf, 1.0])]
