@@ -11,8 +11,11 @@ size and lets a task join the trees of two blocks, but only where a link is poss
 4. With the shingles of the rest ordered from rare to frequent, two similar sets must agree in their
    first few (Bayardo et al., "Scaling Up All Pairs Similarity Search", WWW 2007). A set visits only
    the blocks where that can happen, so a passage that many documents quote brings none together.
+5. If only the components are wanted, a crowd that fills many blocks is first tied together by a few
+   probes. Sets that are then known to be connected need not meet, so the work grows with the crowd
+   and not with its square.
 
-No step loses a link. Shingles are compared by 64-bit hashes.
+Steps 1 to 4 lose no link, and step 5 no connection. Shingles are compared by 64-bit hashes.
 """
 
 import math
@@ -35,6 +38,10 @@ from crivo.operators.salting import salted_join
 from crivo.scratch import Workspace
 
 _SET = ["set_id", "n_shingles"]
+_VISIT = [*_SET, "block", "other"]
+# A prefix shingle in more blocks than this marks a crowd, and two blocks exchange so many probes.
+_CROWD_BLOCKS = 8
+_PROBES = 8
 
 Report = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], Columns]
 
@@ -71,12 +78,15 @@ class Similarity:
         return F.expr(f"int((n_shingles * {top} + {bottom - 1}) div {bottom})")
 
 
-def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     A component is named by the least ``doc_id`` that links lead to, and ``n_links`` counts the
     other rows that a row is linked with. Tasks return counts and spanning edges, never all pairs.
     Near copies that are not twins are compared block against block, so that the counts are exact.
+    Without ``count_links`` there is no such column, and a crowd of near copies costs far less.
 
     A text that is null or has no words has an empty set and no links. Repeated rows are linked
     with each other, and different texts under one id join their components.
@@ -85,7 +95,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
         members, sets = _distinct_sets(work, docs, similarity)
         twins, leaders = _twins(work, _candidates(work, docs, sets, similarity))
         schema = "twin_id long, doc_id long, root long, n_links long"
-        found = work.stage(_join_blocks(work, leaders, similarity, _spanning_edges, schema))
+        found = _join_blocks(work, leaders, similarity, _spanning_edges, schema, count_links)
+        found = work.stage(found)
         linked = work.stage(_links_of_twins(twins, leaders, found, similarity))
 
         edges = found.select("doc_id", "root").union(linked.select("first_id", "leader_id"))
@@ -100,7 +111,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
             F.coalesce("component", "first_id", "doc_id").alias("component_id"),
             n_links.alias("n_links"),
         )
-        return work.keep(rows)
+        return work.keep(rows if count_links else rows.drop("n_links"))
 
 
 def similar_pairs(
@@ -121,8 +132,11 @@ def similar_pairs(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each component the row with the least ``doc_id``, unchanged; just one if it repeats."""
-    ids = similarity_classes(docs, similarity).groupBy("doc_id").agg(
+    """Of each component the row with the least ``doc_id``, unchanged.
+
+    Of several rows with that id, the longest text stays; ties go by the text and the other columns.
+    """
+    ids = similarity_classes(docs, similarity, count_links=False).groupBy("doc_id").agg(
         (F.min("component_id") == F.col("doc_id")).alias("leads"),
         (F.count("*") > 1).alias("repeated"),
     )
@@ -130,7 +144,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     repeated = ids.where("repeated AND leads")
     if repeated.isEmpty():
         return single
-    longest = F.struct(F.octet_length("text"), "text")
+    longest = F.struct(F.octet_length("text"), "text", F.to_json(F.struct("*")))
     versions = only_ids(docs, repeated).groupBy("doc_id")
     chosen = versions.agg(F.max_by(F.struct("*"), longest).alias("row"))
     return single.union(chosen.select("row.*"))
@@ -249,26 +263,89 @@ def _in_blocks(work: Workspace, candidates: DataFrame, similarity: Similarity) -
     return work.stage(placed.select(*_SET, "prefix", block.alias("block")))
 
 
-def _visits(work: Workspace, placed: DataFrame) -> DataFrame:
-    """Each set with its own block and every ``other`` that has one of its prefix shingles."""
+def _bridging(work: Workspace, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each set with those of its prefix shingles that several ``blocks`` have; and their totals."""
     postings = placed.select(*_SET, "block", F.explode("prefix").alias("shingle"))
-    holders = postings.groupBy("shingle", F.col("block").alias("other")).count()
+    holders = postings.groupBy("shingle", "block").count()
     spans = holders.groupBy("shingle").agg(
         F.sum("count").alias("n_rows"), F.count("*").alias("blocks")
     )
     spans = work.stage(spans.where(F.col("blocks") > 1))
-    bridging = work.stage(salted_join(postings, spans, ["shingle"], "set_id"))
-    others = bridging.select("shingle", F.col("block").alias("other")).distinct()
-    away = salted_join(bridging, others, ["shingle"], "set_id", sizes=spans)
-    at_home = placed.select(*_SET, "block", F.col("block").alias("other"))
-    return work.stage(away.select(*at_home.columns).union(at_home).distinct())
+    return work.stage(salted_join(postings, spans, ["shingle"], "set_id")), spans
+
+
+def _visits(bridging: DataFrame, spans: DataFrame) -> DataFrame:
+    """An ``outsider`` visits every block that has its shingle, and is visited by all holders."""
+    hosts = bridging.groupBy("shingle", F.col("block").alias("other"))
+    guests = F.explode(F.array_distinct(F.array(F.lit(True), ~F.max("outsider"))))
+    others = hosts.agg(guests.alias("outsider"))
+    sizes = spans.withColumn("outsider", F.explode(F.lit([True, False])))
+    keys = ["shingle", "outsider"]
+    return salted_join(bridging, others, keys, "set_id", sizes=sizes).select(_VISIT)
+
+
+def _probes(crowded: DataFrame, spans: DataFrame) -> DataFrame:
+    """A few visits, both ways, between each block and the first that has one of its shingles."""
+    drawn = F.struct(F.xxhash64("set_id", "shingle").alias("draw"), *_SET, "block")
+    envoys = crowded.groupBy("shingle", "block").agg(F.min(drawn).alias("own"))
+    firsts = envoys.groupBy("shingle").agg(F.min_by("own", "block").alias("first"))
+    met = salted_join(envoys, firsts, ["shingle"], "block", sizes=spans)
+    chosen = met.groupBy("block", F.col("first.block").alias("other"), lot(_PROBES, "shingle"))
+    ways = (
+        F.col(one).dropFields("draw").withField("other", F.col(f"{other}.block"))
+        for one, other in (("pair.own", "pair.first"), ("pair.first", "pair.own"))
+    )
+    pairs = chosen.agg(F.min(F.struct("own", "first")).alias("pair"))
+    return pairs.select(F.inline(F.array(*ways)))
+
+
+def _with_outsiders(
+    work: Workspace, bridging: DataFrame, spans: DataFrame, candidates: DataFrame, edges: DataFrame
+) -> DataFrame:
+    """An ``outsider`` is not yet known to be connected with most holders of its shingle."""
+    known = connected_components(edges).toDF("first_id", "component")
+    component = F.coalesce("component", "first_id").alias("component")
+    classes = candidates.join(known, "first_id", "left").select(*_SET, component)
+    classed = work.stage(bridging.join(classes, _SET))
+    counts = classed.groupBy("shingle", "component").count().groupBy("shingle")
+    usual = counts.agg(F.max(F.struct("count", "component"))["component"].alias("usual"))
+    rows = salted_join(classed, usual, ["shingle"], "set_id", sizes=spans)
+    outsider = (F.col("component") != F.col("usual")).alias("outsider")
+    return work.stage(rows.select(*_SET, "block", "shingle", outsider), replacing=classed)
 
 
 def _join_blocks(
-    work: Workspace, candidates: DataFrame, similarity: Similarity, report: Report, schema: str
+    work: Workspace,
+    candidates: DataFrame,
+    similarity: Similarity,
+    report: Report,
+    schema: str,
+    every_link: bool = True,
+) -> DataFrame:
+    """What ``report`` makes of the links in each pair of blocks.
+
+    With ``every_link``, each is in exactly one. Otherwise ``report`` must give spanning edges, and
+    links within a component that is already known may be left out.
+    """
+    placed = _in_blocks(work, candidates, similarity)
+    at_home = placed.withColumn("other", F.col("block")).select(_VISIT)
+    bridging, spans = _bridging(work, placed)
+
+    def meet(visits: DataFrame) -> DataFrame:
+        return _tiles(candidates, work.stage(visits.distinct()), similarity, report, schema)
+
+    is_crowded = F.col("blocks") > _CROWD_BLOCKS
+    if every_link or spans.where(is_crowded).isEmpty():
+        return meet(at_home.union(_visits(bridging.withColumn("outsider", F.lit(True)), spans)))
+    first = work.stage(meet(at_home.union(_probes(bridging.where(is_crowded), spans))))
+    marked = _with_outsiders(work, bridging, spans, candidates, first.select("doc_id", "root"))
+    return first.union(meet(_visits(marked, spans).where(F.col("block") != F.col("other"))))
+
+
+def _tiles(
+    candidates: DataFrame, visits: DataFrame, similarity: Similarity, report: Report, schema: str
 ) -> DataFrame:
-    """What ``report`` makes of the links in each pair of blocks. A link is in exactly one."""
-    visits = _visits(work, _in_blocks(work, candidates, similarity))
+    """Join the trees of the sets that two blocks have sent to each other."""
     fields = arrow_schema(schema)
 
     def join(tile: pa.Table) -> pa.Table:

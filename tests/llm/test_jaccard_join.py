@@ -77,8 +77,8 @@ def tangled_corpus() -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("block_sets", [8, 256])
-def test_classes_and_link_counts_match_brute_force(spark, monkeypatch, block_sets):
+@pytest.mark.parametrize("block_sets, counted", [(8, True), (256, True), (3, False)])
+def test_classes_and_link_counts_match_brute_force(spark, monkeypatch, block_sets, counted):
     monkeypatch.setattr(salting, "ROWS_PER_SALT", block_sets)
     texts = tangled_corpus()
     sets = list(map(shingle_set, texts))
@@ -89,8 +89,20 @@ def test_classes_and_link_counts_match_brute_force(spark, monkeypatch, block_set
     expected = [
         (n, len(sets[n]), components[n], sum(n in pair for pair in links)) for n in range(len(sets))
     ]
-    found = similarity_classes(documents(spark, texts), Similarity(block_sets=block_sets))
-    assert sorted(rows(found)) == expected
+    found = similarity_classes(documents(spark, texts), Similarity(block_sets=block_sets), counted)
+    assert sorted(rows(found)) == [row[: 3 + counted] for row in expected]
+
+
+def test_a_crowd_of_edited_copies_is_connected_in_linear_work(spark, monkeypatch):
+    sent, meet = [], jaccard_join._tiles
+    monkeypatch.setattr(
+        jaccard_join, "_tiles", lambda *given: sent.append(given[1].count()) or meet(*given)
+    )
+    crowd = documents(spark, [edited(prose(3, 200), 2, n) for n in range(2000)])
+    found = similarity_classes(crowd, Similarity(block_sets=32), count_links=False)
+    assert set(rows(found.select("component_id"))) == {(0,)}
+    # Counting the links would send each set to some sixty blocks.
+    assert sum(sent) < 3 * 2000
 
 
 def test_pairs_and_membership_lose_no_link_at_other_settings(spark):
