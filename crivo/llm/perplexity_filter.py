@@ -24,14 +24,14 @@ _STEPS = 1000
 class PerplexitySettings:
     """The model learns from at most ``max_training_docs``, and three quarters, of the trusted.
 
-    All other trusted documents set the thresholds, at their ``quantile``. A language with fewer
-    than ``min_calibration_docs`` of them gets the quantile of all languages together.
+    All other trusted documents set the thresholds, at their ``quantile``. A language's threshold
+    lies between its own quantile and that of all languages, halfway if it has ``prior_docs``.
     """
 
     order: int = 3
     max_training_docs: int = 5_000
     quantile: float = 0.995
-    min_calibration_docs: int = 50
+    prior_docs: float = 20
 
 
 def judge_by_perplexity(
@@ -39,6 +39,8 @@ def judge_by_perplexity(
 ) -> DataFrame:
     """Per ``doc_id``: ``lang``, the columns of ``perplexities``, ``threshold`` and ``kept``.
 
+    ``calibration_docs`` tells on how many documents of its language a threshold rests.
+
     ``trusted`` lists the ``doc_id`` of good documents. A perplexity at the threshold is kept. A
     null or empty text is scored as its end alone. Rows that share an id are each scored, added up,
     and judged in the least of their languages. Without trusted documents to calibrate on, the
@@ -58,13 +60,15 @@ def judge_by_perplexity(
         everyone = histogram.withColumn("lang", F.lit(""))
         pooled = _quantiles(everyone, settings.quantile).agg(F.max("threshold")).first()[0]
         own = _quantiles(histogram, settings.quantile)
-        own = own.where(F.col("docs") >= settings.min_calibration_docs)
 
         sizes = languages.groupBy("lang").agg(F.count("*").alias("n_rows"))
         rows = salted_join(languages.join(scores, "doc_id"), own, ["lang"], "doc_id", "left", sizes)
-        threshold = F.coalesce("threshold", F.lit(pooled))
+        evidence, everywhere = F.coalesce("docs", F.lit(0)), F.lit(pooled).cast("double")
+        weight = F.try_divide(evidence, evidence + settings.prior_docs)
+        threshold = everywhere * F.coalesce((F.col("threshold") / everywhere) ** weight, F.lit(1))
         kept = threshold.isNull() | (F.col("perplexity") <= threshold)
         verdict = threshold.alias("threshold"), kept.alias("kept")
+        verdict += (evidence.alias("calibration_docs"),)
         return work.keep(rows.select("doc_id", "lang", *scores.columns[1:], *verdict))
 
 

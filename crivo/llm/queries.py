@@ -77,6 +77,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
         F.col("threshold").alias("language_threshold"),
+        "calibration_docs",
         F.col("toxic").alias("rejected"),
     )
 

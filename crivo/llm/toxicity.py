@@ -30,15 +30,15 @@ _THRESHOLD_STEPS = 100
 class ToxicitySettings:
     """The sample holds at most ``sample_docs`` documents and ``sample_bytes`` of text per label.
 
-    One labelled document in ``calibration_part`` is never sampled, and sets the thresholds. A
-    language with fewer than ``min_calibration_docs`` of those for either label keeps the default.
+    One labelled document in ``calibration_part`` is never sampled, and sets the thresholds. With
+    ``prior_docs`` of those for the rarer label, a language's own evidence counts for half.
     """
 
     network: Network = Network()
     sample_docs: int = 6_000
     sample_bytes: int = 16 << 20
     calibration_part: int = 10
-    min_calibration_docs: int = 20
+    prior_docs: float = 20
 
 
 def judge_toxicity(
@@ -46,6 +46,8 @@ def judge_toxicity(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, a ``score`` from 0 to 1, the ``threshold``, and ``toxic``.
 
+    ``calibration_docs`` tells on how much evidence a threshold rests.
+
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels are ignored, and of two labels for
     one id 1 wins. A score at the threshold is toxic. A null or empty text is scored as a text of
     unknown words, and repeated rows get the same score. Without labels nothing is toxic.
@@ -56,7 +58,7 @@ def judge_toxicity(
     classifier = train_classifier(docs, known.where(~reserved), settings)
     with Workspace() as work:
         scores = work.stage(score_texts(docs, classifier))
-        limits = language_thresholds(scores, known.where(reserved), settings.min_calibration_docs)
+        limits = language_thresholds(scores, known.where(reserved), settings.prior_docs)
         judged = salted_join(scores, work.stage(limits), ["lang"], "doc_id").drop("n_rows")
         return work.keep(judged.withColumn("toxic", F.col("score") >= F.col("threshold")))
 
@@ -110,18 +112,20 @@ def score_texts(docs: DataFrame, classifier: TextClassifier) -> DataFrame:
     return map_slices(texts_of(docs, "lang"), score, schema, size=1 << 20)
 
 
-def language_thresholds(scores: DataFrame, labels: DataFrame, min_docs: int) -> DataFrame:
-    """Per ``lang``: its ``n_rows``, and the ``threshold`` with the fewest errors on ``labels``.
+def language_thresholds(scores: DataFrame, labels: DataFrame, prior_docs: float) -> DataFrame:
+    """Per ``lang``: ``n_rows``, its ``threshold``, and its ``calibration_docs`` of the rarer label.
 
-    Thresholds are tried in hundredths. Of equally good ones, the nearest to the default wins.
+    The best threshold has the fewest errors on ``labels``; they are tried in hundredths, and of
+    equally good ones the nearest to the default wins. A language gets its own best as far as its
+    evidence outweighs ``prior_docs``, and for the rest that of all languages together, which is
+    likewise drawn towards the default.
     """
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
     labelled = scores.join(labels, "doc_id", "left")
     steps = labelled.groupBy("lang", step.alias("step"), "label").count()
-    languages = steps.groupBy("lang").agg(
-        F.sum("count").alias("n_rows"),
-        F.collect_list(F.struct("step", "label", "count")).alias("histogram"),
-    )
+    cells = F.collect_list(F.struct("step", "label", "count")).alias("histogram")
+    languages = steps.groupBy("lang").agg(F.sum("count").alias("n_rows"), cells)
+    together = steps.groupBy("step", "label").agg(F.sum("count").alias("count")).agg(cells)
 
     def documents(test: Callable[[Column], Column]) -> Column:
         cells = F.filter("histogram", test)
@@ -135,8 +139,14 @@ def language_thresholds(scores: DataFrame, labels: DataFrame, min_docs: int) ->
     best = F.array_min(F.transform(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1)), trial))
     clean, toxic = documents(lambda cell: cell.label == 0), documents(lambda cell: cell.label == 1)
     fewer = F.least(clean, toxic)
-    threshold = F.when(fewer >= min_docs, best["value"]).otherwise(DEFAULT_THRESHOLD)
-    return languages.select("lang", "n_rows", threshold.alias("threshold"))
+
+    def drawn_towards(prior: float) -> Column:
+        weight = F.coalesce(F.try_divide(fewer, fewer + prior_docs), F.lit(0))
+        return (prior + weight * (best["value"] - prior)).alias("threshold")
+
+    (pooled,) = together.select(drawn_towards(DEFAULT_THRESHOLD)).first()
+    evidence = fewer.alias("calibration_docs")
+    return languages.select("lang", "n_rows", drawn_towards(pooled), evidence)
 
 
 def _bounded_sample(

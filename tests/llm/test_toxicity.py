@@ -16,7 +16,7 @@ from crivo.llm.toxicity import (
 )
 from crivo.scratch import Workspace
 from tests.llm.support import ODD_IDS, documents, odd_documents, prose, records
-from tests.support.tables import frame, rows
+from tests.support.tables import assert_same_rows, frame
 
 # Made-up words that stand for insults.
 INSULTS = ("grobnik", "snarfle", "wuzzock")
@@ -71,6 +71,23 @@ def test_wide_filters_learn_the_order_of_words():
     assert (verdicts == labels[400:]).mean() >= 0.95
 
 
+def test_scores_equal_a_convolution_word_by_word():
+    model = fitted(*labelled_texts(80), Network(steps=50))
+    weights, texts = model.weights, hashed_words(pa.array(["", "grobnik", *labelled_texts(6)[0]]))
+
+    def plain_score(buckets: np.ndarray) -> float:
+        words = [model.embeddings[rows].sum(axis=0) for rows in model.rows(buckets)]
+        responses = [
+            sum(map(np.matmul, weights.filters, words[at:]), weights.filter_bias)
+            for at in range(len(words) + 1)
+        ]
+        peaks = np.max(responses, axis=0)
+        logit = np.maximum(peaks, 0.1 * peaks) @ weights.output + weights.output_bias[0]
+        return 1 / (1 + np.exp(-logit))
+
+    assert model.scores(texts) == pytest.approx(list(map(plain_score, texts)), rel=1e-4)
+
+
 def test_a_score_does_not_depend_on_the_neighbours_in_a_batch():
     model = fitted(*labelled_texts(80), Network(steps=50))
     texts = ["grobnik", "", "baba", "snarfle wuzzock", prose(1), "grobnik"]
@@ -86,20 +103,21 @@ def test_held_out_documents_are_judged_by_their_whole_text(spark):
     assert [int(row["toxic"]) for row in found[300:]] == [*labels[300:], 0, 1]
 
 
-def test_each_language_gets_the_best_threshold_nearest_to_the_default(spark):
+def test_each_language_moves_to_its_best_threshold_as_far_as_its_evidence_goes(spark):
     cases = [("de", 0.1, 0), ("de", 0.305, 1), ("en", 0.2, 0), ("en", 1.0, 1)]
     cases += [(None, 0.705, 0), (None, 0.9, 1)]
     cases = [*cases, *cases, ("fr", 0.8, 0), ("fr", 0.9, 1), ("es", 0.3, None)]
     numbered = [(number, *case) for number, case in enumerate(cases)]
     table = frame(spark, "doc_id long, lang string, score double, label int", numbered)
-    found = language_thresholds(table.drop("label"), table.select("doc_id", "label"), min_docs=2)
-    assert set(rows(found)) == {
-        ("de", 4, 0.3),
-        ("en", 4, 0.5),
-        (None, 4, 0.71),
-        ("fr", 2, 0.5),
-        ("es", 1, 0.5),
-    }
+    # Together, 0.81 makes the fewest errors, with seven documents of each label as evidence.
+    pooled = 0.5 + 7 / 9 * (0.81 - 0.5)
+    own = {"de": (4, 0.3, 2), "en": (4, 0.5, 2), None: (4, 0.71, 2), "fr": (2, 0.81, 1)}
+    expected = [
+        (lang, size, pooled + count / (count + 2) * (best - pooled), count)
+        for lang, (size, best, count) in {**own, "es": (1, 0.5, 0)}.items()
+    ]
+    found = language_thresholds(table.drop("label"), table.select("doc_id", "label"), prior_docs=2)
+    assert_same_rows(found, expected)
 
 
 def test_the_sample_keeps_to_both_bounds(spark):
