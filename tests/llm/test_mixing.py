@@ -1,5 +1,6 @@
 """Targets, epochs and the weighted sample of a mix."""
 
+import math
 from collections import Counter
 
 import pytest
@@ -47,6 +48,23 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     assert sum(row["copies"] for row in mix[::2]) == pytest.approx(3500, abs=60)
 
 
+def test_the_sample_is_that_of_a_plain_sort_and_running_sum(spark):
+    docs = documents(spark, [prose(n, 1 + n % 40) for n in range(600)], sources=("a", "b", "b"))
+    weights = frame(spark, WEIGHTS, [("a", 3), ("b", 1)])
+    mix = records(mix_sources(docs, weights, F.col("doc_id") % 5 + 1))
+    draws = dict(rows(docs.select("doc_id", F.xxhash64("doc_id", F.lit(0)))))
+
+    def key(row: dict) -> float:
+        return -math.log((draws[row["doc_id"]] % 2**52 + 0.5) / 2**52) / (row["doc_id"] % 5 + 1)
+
+    for source, share in [("a", 0.75), ("b", 0.25)]:
+        own = sorted((row for row in mix if row["source"] == source), key=key)
+        epochs, left = divmod(share * sum(r["size"] for r in mix), sum(r["size"] for r in own))
+        for row in own:
+            assert row["copies"] == epochs + (row["size"] / 2 < left)
+            left -= row["size"]
+
+
 def test_symbols_lower_the_quality(spark):
     assert evaluate(spark, prose_quality, [None, "", "plain", "a" * 99 + "$"]) == [1, 1, 1, 0.5]
 

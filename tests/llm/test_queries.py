@@ -1,13 +1,17 @@
 """The corpus queries on the sample tables."""
 
 from pathlib import Path
+from zlib import crc32
 
 import duckdb
+import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from crivo.llm import queries, sql
 from crivo.llm.corpus import SCHEMAS
+from tests.llm.support import ODD_TEXTS, documents, records
 from tests.support.tables import assert_same_rows
 
 
@@ -51,6 +55,58 @@ def test_quality_filters_agree_with_the_labels(spark, sample_archive, query):
     assert kept[1] > 0.93 and kept[0] < 0.25
 
 
-def test_sequences_need_little_padding(spark, sample_archive):
+def test_sequences_need_little_padding(spark, sample_archive, tokenizer_file):
     pieces = queries.packed_pieces(spark, sample_archive).toArrow().to_pandas()
     assert pieces.groupby("sequence_id")["length"].sum().mean() > 0.98 * 1024
+
+
+def test_pieces_have_the_checksums_of_the_tokenizers_own_ids(spark, tmp_path, tokenizer):
+    texts = [*ODD_TEXTS, "one <|endoftext|> two", "<|endoftext|>" * 1500]
+    pq.write_table(documents(spark, texts).toArrow(), tmp_path / "documents.parquet")
+    ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
+    pieces = records(queries.packed_pieces(spark, str(tmp_path)))
+    assert sum(piece["length"] for piece in pieces) == sum(map(len, ids))
+    for piece in pieces:
+        own = np.array(ids[piece["doc_id"]], "<u4")
+        expected = len(own), crc32(own[piece["start"] :][: piece["length"]])
+        assert (piece["doc_tokens"], piece["ids_crc32"]) == expected
+
+
+def test_training_halves_the_perplexity_of_held_out_documents(spark, sample_archive, tokenizer):
+    scores = queries.language_model_scores(spark, sample_archive).toArrow().to_pandas()
+    docs = scores.merge(pd.read_parquet(f"{sample_archive}/documents.parquet"))
+    assert list(docs["held_out"]) == [crc32(b"%d" % doc_id) % 7 == 2 for doc_id in docs["doc_id"]]
+
+    def subwords_of(texts: pd.Series) -> np.ndarray:
+        lowered = [text.encode().lower().decode() for text in texts.fillna("")]
+        return np.concatenate([[*found.ids, 50257] for found in tokenizer.encode_batch(lowered)])
+
+    counts = np.bincount(subwords_of(docs["text"][~docs["held_out"]])) + 0.01
+    held_out = docs[docs["held_out"]]
+    untrained = np.log10(counts / counts.sum())[subwords_of(held_out["text"])]
+    assert held_out["n_subwords"].sum() == len(untrained)
+    assert 10 ** ((untrained.sum() - held_out["score"].sum()) / len(untrained)) < 0.5
+
+
+def test_the_base_rules_follow_from_the_reported_measures(spark, sample_archive):
+    found = queries.rule_verdicts(spark, sample_archive).toArrow().to_pandas()
+    failed = (found["n_words"] < 10) | (100 * found["n_repeat_words"] > 20 * found["n_words"])
+    assert failed.any() and failed.equals(found["base_failed"]) and not found["kept"][failed].any()
+
+
+def test_equal_texts_share_a_class_and_a_shard(spark, sample_archive):
+    docs = pd.read_parquet(f"{sample_archive}/documents.parquet")
+    for query in (queries.near_duplicate_classes, queries.balanced_shards):
+        docs = docs.merge(query(spark, sample_archive).toArrow().to_pandas(), validate="1:1")
+    assert (docs.groupby("text")[["component_id", "shard"]].nunique() == 1).all(axis=None)
+    assert (docs["n_links"] >= docs.groupby("text")["text"].transform("size") - 1).all()
+    sizes = docs.groupby("shard")["size"].sum()
+    assert list(sizes.index) == list(range(8)) and sizes.max() < 1.01 * sizes.min()
+
+
+def test_listed_rules_decide_and_templates_judge_the_other_pages(spark, sample_archive):
+    found = queries.url_verdicts(spark, sample_archive).toArrow().to_pandas()
+    assert len(found) == len(pd.read_parquet(f"{sample_archive}/pages.parquet"))
+    listed = found["rule"].map({rule.name: rule.verdict for rule in queries.URL_RULES})
+    learnt = (found["purity"] >= 0.7).map({True: "block", False: "allow"})
+    assert listed.notna().any() and list(found["verdict"]) == list(listed.fillna(learnt))
