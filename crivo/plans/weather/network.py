@@ -1,12 +1,12 @@
 """Temperatures that stay comparable although stations come, go and change."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crivo.operators.effects import date_levels
 from crivo.operators.shifts import ShiftCriteria, find_shifts
 from crivo.plans.weather.climate import days_with_temperature
-from crivo.scratch import stage
+from crivo.scratch import Workspace, stage
 
 SAME_WEATHER_M = 100_000
 """Farther neighbours have weather of their own and say little about a station's sensor."""
@@ -17,6 +17,7 @@ SAME_SHIFT_DAYS = 30
 MIN_WITNESSES = 2
 """With fewer neighbours, nothing tells whether a station shifted or its neighbour did."""
 
+_PAIR = ["station", "neighbour"]
 _EVENT = ["station", "is_rise", "event"]
 
 
@@ -27,20 +28,30 @@ def network_temperature(days: DataFrame) -> DataFrame:
 
 
 def homogenise(
-    days: DataFrame, neighbours: DataFrame, criteria: ShiftCriteria = ShiftCriteria()
+    days: DataFrame,
+    neighbours: DataFrame,
+    criteria: ShiftCriteria = ShiftCriteria(),
+    revisions: int = 0,
 ) -> DataFrame:
     """Station days brought to the level of each station's latest state.
 
     ``segment_no`` counts the stretches between breaks, and ``adjustment_c`` is the sum of the
-    shifts that came after the day. A station is not ``examined`` if too few close neighbours have
-    enough days in common with it; its days are then unadjusted, but not known to be sound.
+    shifts that came after the day. A station's *partners* are the close neighbours that have enough
+    days in common with it. With too few it is not ``examined``; its days are then unadjusted, but
+    not known to be sound. Where neighbours shift too, two or three ``revisions`` untangle them.
     """
-    differences = stage(neighbour_differences(days, neighbours))
-    pairs = differences.groupBy("station", "neighbour").count()
-    witnesses = F.count_if(F.col("count") >= 2 * criteria.min_rows)
-    examined = pairs.groupBy("station").agg((witnesses >= MIN_WITNESSES).alias("examined"))
-    adjusted = _adjusted(days, series_breaks(differences, criteria))
-    return adjusted.join(examined, "station", "left").fillna({"examined": False})
+    with Workspace() as work:
+        differences = work.stage(neighbour_differences(days, neighbours))
+        pairs = differences.groupBy(_PAIR).count()
+        partners = work.stage(pairs.where(F.col("count") >= 2 * criteria.min_rows))
+        breaks = work.stage(series_breaks(differences, criteria))
+        for _ in range(revisions):
+            revised = revise_breaks(differences, partners, breaks, criteria)
+            breaks = work.stage(revised, replacing=breaks)
+        is_examined = (F.count("*") >= MIN_WITNESSES).alias("examined")
+        examined = partners.groupBy("station").agg(is_examined)
+        adjusted = _adjusted(days, breaks).join(examined, "station", "left")
+        return work.keep(adjusted.fillna({"examined": False}))
 
 
 def neighbour_differences(days: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -63,7 +74,7 @@ def series_breaks(differences: DataFrame, criteria: ShiftCriteria = ShiftCriteri
     own shift at that time has more witnesses is not one. See Menne and Williams, "Homogenization
     of Temperature Series via Pairwise Comparisons" (2009).
     """
-    shifts = find_shifts(differences, ["station", "neighbour"], "DATA", "difference", criteria)
+    shifts = find_shifts(differences, _PAIR, "DATA", "difference", criteria)
     in_order = Window.partitionBy("station", "is_rise").orderBy("DATA")
     is_new_event = F.datediff("DATA", F.lag("DATA").over(in_order)) > SAME_SHIFT_DAYS
     sightings = stage(
@@ -92,6 +103,48 @@ def series_breaks(differences: DataFrame, criteria: ShiftCriteria = ShiftCriteri
     )
 
 
+def revise_breaks(
+    differences: DataFrame, partners: DataFrame, breaks: DataFrame, criteria: ShiftCriteria
+) -> DataFrame:
+    """Find each station's breaks anew, against partners that are rid of their known ``breaks``.
+
+    Two stations that shift within weeks of each other blur their difference, so that pair by pair a
+    break is missed or misdated. Here each partner tells day by day how far off the station's level
+    still is, and the median outvotes one that is itself wrong. If there are just two, both must
+    agree.
+    """
+
+    def level(steps: Column) -> Column:
+        earlier = F.filter(F.coalesce(steps, F.array()), lambda step: step["DATA"] <= F.col("DATA"))
+        return F.aggregate(earlier, F.lit(0.0), lambda total, step: total + step["shift_c"])
+
+    listed = F.sort_array(F.collect_list(F.struct("DATA", "shift_c"))).alias("steps")
+    steps = breaks.groupBy("station").agg(listed)
+    known = (
+        partners.join(steps.toDF("neighbour", "steps"), "neighbour", "left")
+        .groupBy("station")
+        .agg(F.map_from_entries(F.collect_list(F.struct("neighbour", "steps"))).alias("theirs"))
+        .join(steps, "station", "left")
+    )
+    theirs, error, is_two = F.col("theirs"), F.col("error"), F.col("is_two")
+    gap = F.col("difference") - F.col("own") + level(theirs[F.col("neighbour")])
+    errors = (
+        differences.repartition("station")
+        .join(known, "station")
+        .where(F.map_contains_key(theirs, F.col("neighbour")))
+        .withColumns({"own": level(F.col("steps")), "is_two": F.size(theirs) == MIN_WITNESSES})
+        .select("station", "neighbour", "DATA", "own", is_two, gap.alias("gap"))
+        .withColumn("error", F.col("gap") - F.median("gap").over(Window.partitionBy(_PAIR)))
+    )
+    agreed = F.least(F.max(error), F.greatest(F.min(error), F.lit(0.0)))
+    estimate = F.col("own") + F.when(is_two, agreed).otherwise(F.median(error))
+    levels = errors.groupBy("station", "DATA", "own", is_two).agg(
+        F.when(F.count("*") >= MIN_WITNESSES, estimate).alias("level")
+    )
+    shifts = find_shifts(levels.dropna(subset="level"), ["station"], "DATA", "level", criteria)
+    return shifts.withColumnRenamed("shift", "shift_c")
+
+
 def _adjusted(days: DataFrame, breaks: DataFrame) -> DataFrame:
     timeline = days_with_temperature(days).unionByName(
         breaks.select("station", "DATA", "shift_c"), allowMissingColumns=True

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from crivo.functions.dates import to_epoch_seconds
 from crivo.operators.cleaning import Step
+from crivo.operators.nearest import nearest_neighbours
 from crivo.plans.stations import queries as stations
+from crivo.plans.stations.catalog import catalog
 from crivo.plans.weather import (
     audits,
     backfill,
@@ -25,7 +27,7 @@ from crivo.plans.weather import (
     series,
     versions,
 )
-from crivo.scratch import scratch_folder, stage
+from crivo.scratch import Workspace, scratch_folder, stage
 from crivo.sources.archive import read_table
 from crivo.sources.csv_files import read_csv
 from crivo.sources.replay import instalments
@@ -248,6 +250,18 @@ def weather_series_homogenisation(spark: SparkSession, archive: str) -> DataFram
     return network.homogenise(measured, stage(neighbours))
 
 
+def observer_series_homogenisation(spark: SparkSession, archive: str) -> DataFrame:
+    """Correct the hand-read stations for shifts, also those that return or strike neighbours."""
+    observers = catalog(read_table(spark, archive, "observer_files"))
+    their_days = days.station_days(read_table(spark, archive, "observer_readings"))
+    with Workspace() as work:
+        measured = work.stage(their_days.select("station", "DATA", "TEMP_MEDIA_C"))
+        neighbours = work.stage(nearest_neighbours(observers, "station", stations.NEIGHBOURS))
+        corrected = network.homogenise(measured, neighbours, revisions=3)
+    findings = "examined", "segment_no", "adjustment_c", F.col("homogenised_c").alias("corrected_c")
+    return corrected.select(*measured.columns, *findings)
+
+
 def station_seasonal_curve(spark: SparkSession, archive: str) -> DataFrame:
     """Fit a yearly temperature curve to each station, as a smooth normal for any date."""
     return normals.seasonal_curves(_days(spark, archive))

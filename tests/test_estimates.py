@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from crivo.functions.text import MISSING_MARKS
-from crivo.operators.sketches import column_profile
+from crivo.operators.nearest import nearest_neighbours
 from crivo.operators.shifts import ShiftCriteria, level_changes
+from crivo.operators.sketches import column_profile
 from crivo.plans.appointments import patients, reminders, risk
 from crivo.plans.appointments import queries as appointments
 from crivo.plans.appointments.sql import APPOINTMENTS_WITH_WEATHER, CURRENT_APPOINTMENTS
@@ -19,10 +20,12 @@ from crivo.plans.quality import queries as quality
 from crivo.plans.salon import queries as salon
 from crivo.plans.salon.forecast import forecast_misses
 from crivo.plans.salon.sql import SALON_MISSED_BOOKINGS
+from crivo.plans.stations.catalog import catalog
 from crivo.plans.weather import network, normals
 from crivo.plans.weather import queries as weather
 from crivo.plans.weather.forecast import forecast_next_day
 from crivo.plans.weather.sql import READINGS_WITHOUT_SENTINELS, STATION_DAYS
+from crivo.sources.archive import read_table
 from crivo.sources.layouts import STATION_FIELDS, STATION_MEASURES
 from tests.support.tables import assert_same_rows, frame, rows, run_sql
 
@@ -195,6 +198,50 @@ class TestWeatherFits:
         assert cuts == pytest.approx(list(range(length, len(values), length)), abs=2)
         assert sizes == pytest.approx(np.diff(levels), abs=0.3)
 
+    def test_a_revision_mends_missed_misdated_and_false_breaks(self, spark):
+        """A and B shift nine days apart, C never does, and E has only two partners."""
+        draw, planted = random.Random(3), {"A": (100, 2.0), "B": (109, 3.0), "E": (50, -1.5)}
+        pairs = ["AB", "AC", "AD", "BA", "BC", "BD", "CB", "CD", "CF", "ED", "EF"]
+
+        def level(station: str, day: int) -> float:
+            start, shift = planted.get(station, (0, 0))
+            return ord(station) + shift * (day >= start) + draw.gauss(0, 0.1)
+
+        series = [
+            (one, other, START + timedelta(n), level(one, n) - level(other, n))
+            for one, other in pairs
+            for n in range(200)
+        ]
+        known = [("B", START + timedelta(120), 2.0), ("C", START + timedelta(60), 1.0)]
+        found = network.revise_breaks(
+            frame(spark, "station string, neighbour string, DATA date, difference double", series),
+            frame(spark, "station string, neighbour string", map(tuple, pairs)),
+            frame(spark, "station string, DATA date, shift_c double", known),
+            ShiftCriteria(),
+        )
+        expected = [(name, START + timedelta(day), size) for name, (day, size) in planted.items()]
+        assert_same_rows(found, expected, tolerance=0.2)
+
+    def test_hand_read_stations_stop_drifting_apart(self, spark, sample_archive):
+        found = weather.observer_series_homogenisation(spark, sample_archive).toPandas()
+        observers = catalog(read_table(spark, sample_archive, "observer_files"))
+        pairs = nearest_neighbours(observers, "station", 3).where("distance_m <= 100000").toPandas()
+        theirs = found.rename(columns={"station": "neighbour"})
+        both = pairs.merge(found).merge(theirs, on=["neighbour", "DATA"], suffixes=("", "_2"))
+        both["month"] = [(day.year, day.month) for day in both["DATA"]]
+
+        def drift(name: str):
+            months = (both[name] - both[f"{name}_2"]).groupby(
+                [both["station"], both["neighbour"], both["month"]]
+            )
+            return months.median()[months.size() >= 20].groupby(level=[0, 1]).agg(np.ptp)
+
+        raw, corrected = drift("TEMP_MEDIA_C"), drift("corrected_c")
+        assert (raw > 1.5).sum() >= 50 and (corrected[raw > 1.5] <= 1).mean() > 0.95
+        calm_pairs = (raw < 0.8).groupby(level=0).sum()
+        segments = found.groupby("station")["segment_no"].max()[calm_pairs.index[calm_pairs >= 2]]
+        assert len(segments) >= 15 and (segments == 1).mean() > 0.95
+
     def test_steady_stations_are_left_alone(self, spark, sample_archive, sample_days):
         found = weather.weather_series_homogenisation(spark, sample_archive).toPandas()
         assert len(found) == len(sample_days)

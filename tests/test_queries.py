@@ -40,6 +40,7 @@ ESTIMATES_AND_MODELS = {
     "approx_weather_quantiles",
     "no_show_model",
     "no_show_odds_ratios",
+    "observer_series_homogenisation",
     "salon_miss_forecast",
     "sms_reminder_effect",
     "station_climate_clusters",
