@@ -2,7 +2,8 @@
 
 Each stage works on all that the stage before it kept. All but the last return rows of their input
 unchanged, with whatever extra columns it has. Every stage drops rows without ``doc_id``, reads a
-null text as an empty one, and turns an empty table into an empty table.
+null text as an empty one and a very long text to its end, and turns an empty table into an empty
+table. Ties are broken by ids, content and hashes of them, so reruns agree.
 """
 
 import argparse
