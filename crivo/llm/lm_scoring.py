@@ -189,10 +189,13 @@ def _averaged(
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         learner, random, tokens = copy.deepcopy(model), np.random.default_rng(training.seed), 0
-        optimizer = Adam(learner.parameters, rate)
+        optimizer, query_key = Adam(learner.parameters, rate), learner.weights.query_key
         for ids in _lessons(batches, dtype):
             for batch in learner.windows(ids, training.batch_windows, random):
                 optimizer.step(learner.gradient(batch))
+                # Without decay the attention scores grow until they are clipped, which spoils the
+                # model and fills the gradient with slow subnormal numbers.
+                query_key *= 1 - rate
             tokens += len(ids.values) + len(ids)
         if tokens:
             amounts = np.append(learner.parameters.astype(float), 1) * tokens / all_tokens
