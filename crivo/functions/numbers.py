@@ -74,25 +74,24 @@ def round_half_even(value: Column, places: int = 2) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
-def plain_decimal(value: Column) -> Column:
+def plain_decimal(value: str) -> Column:
     """The fewest digits that give the same double, with a point and without an exponent.
 
-    Java's own text is that, unless it has an exponent or, before version 19, a needless digit.
+    Java's own text is that, unless it has an exponent or, before version 19, a needless digit. The
+    ``value`` is given as SQL, so that all of this takes one call into the JVM instead of hundreds.
     """
-    usual = value.cast("string")
-    shorter = (F.format_string(f"%.{places}e", F.abs(value)) for places in (14, 15))
-    fitting = (F.when(text.cast("double") == F.abs(value), text) for text in shorter)
-    scientific = F.coalesce(*fitting, F.format_string("%.16e", F.abs(value)))
-
-    def spelt_out(text: Column) -> Column:
-        point = F.substring_index(text, "e", -1).cast("int") + 1
-        digits = F.replace(F.substring_index(text, "e", 1), F.lit("."))
-        padded = F.concat(F.repeat(F.lit("0"), 1 - point), digits, F.repeat(F.lit("0"), point))
-        whole = F.greatest(point, F.lit(1))
-        fraction = F.regexp_replace(F.substr(padded, whole + 1), r"(?<=.)0+\z", "")
-        sign = F.when(value < 0, "-").otherwise("")
-        return F.concat(sign, F.left(padded, whole), F.lit("."), fraction)
+    usual, size = f"string({value})", f"abs({value})"
+    *shorter, longest = (f"format_string('%.{places}e', {size})" for places in (14, 15, 16))
+    fitting = ", ".join(f"if(double({text}) = {size}, {text}, NULL)" for text in shorter)
+
+    point = "(int(substring_index(scientific, 'e', -1)) + 1)"
+    digits = "replace(substring_index(scientific, 'e', 1), '.')"
+    padded = f"concat(repeat('0', 1 - {point}), {digits}, repeat('0', {point}))"
+    whole = f"greatest({point}, 1)"
+    fraction = f"regexp_replace(substr({padded}, {whole} + 1), '(?<=.)0+$', '')"
+    spelt_out = f"concat(left({padded}, {whole}), '.', {fraction})"
 
     # As the argument of a lambda the text is computed once, however often it is used.
-    unusual = F.transform(F.array(scientific), spelt_out)[0]
-    return F.when(usual.contains("E") | (F.length(usual) > 16), unusual).otherwise(usual)
+    unsigned = f"transform(array(coalesce({fitting}, {longest})), scientific -> {spelt_out})[0]"
+    unusual = f"concat(if({value} < 0, '-', ''), {unsigned})"
+    return F.expr(f"if(contains({usual}, 'E') OR length({usual}) > 16, {unusual}, {usual})")

@@ -7,6 +7,7 @@ the plan is being built. Names may hold spaces, hyphens and dots.
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,15 @@ from crivo.errors import LayoutError
 ColumnRule = Callable[[Column], Column]
 
 
+def quoted(name: str) -> str:
+    """A name as SQL must write it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+@lru_cache(maxsize=4096)
 def column(name: str) -> Column:
-    """The column of exactly this name, whatever characters it holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name. Every rule of a chain asks for the same ones again."""
+    return F.col(quoted(name))
 
 
 def text_columns(table: DataFrame) -> list[str]:

@@ -16,7 +16,7 @@ from crivo.functions.checks import FAULT, Parser, fault, is_unreadable, parse_or
 from crivo.functions.numbers import plain_decimal
 from crivo.functions.text import is_missing
 from crivo.operators.cleaning import RAW, null_missing_marks
-from crivo.operators.columns import column, map_columns, require_columns, require_distinct
+from crivo.operators.columns import column, map_columns, quoted, require_columns, require_distinct
 from crivo.operators.ordering import place_in_partition
 from crivo.publication import Draft, Publication
 from crivo.sources.folders import Files, find_files
@@ -319,7 +319,7 @@ def _as_written(table: DataFrame, index: str | None) -> DataFrame:
 
     booleans, doubles = of_type(T.BooleanType()), of_type(T.DoubleType())
     table = map_columns(table, lambda flag: F.when(flag, "TRUE").when(~flag, "FALSE"), booleans)
-    table = map_columns(table, plain_decimal, doubles)
+    table = table.withColumns({name: plain_decimal(quoted(name)) for name in doubles})
     if index is None:
         return table
     names = [name for name in table.columns if name != index]
