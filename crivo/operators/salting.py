@@ -1,12 +1,39 @@
-"""A join that stays even when one key holds a large share of the rows."""
+"""Joins that stay even when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crivo.operators.columns import column
+from crivo.scratch import stage
+
 ROWS_PER_SALT = 20_000
 MAX_SALTED_KEYS = 10_000
+MAX_BROADCAST_BYTES = 256 << 20
+
+_BYTES_PER_ROW = 100
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table against ``MAX_BROADCAST_BYTES``. The size of its files cannot tell."""
+    text = F.concat_ws("", *(column(name).cast("string") for name in table.columns))
+    (size,) = table.agg(F.sum(F.octet_length(text) + _BYTES_PER_ROW)).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def look_up(rows: DataFrame, entries: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Append to each row the columns of its entry, or nulls. A null key finds no entry.
+
+    The entries go to the rows if they are small enough. Otherwise the keys of the rows are counted
+    first, and those that are crowded, with or without an entry, are salted.
+    """
+    entries = stage(entries.dropna(subset=list(keys)))
+    if fits_broadcast(entries):
+        return join_with_nulls(rows, F.broadcast(entries), keys, "left")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    crowded = stage(sizes.where(F.col("n_rows") > ROWS_PER_SALT))
+    return salted_join(rows, entries, keys, spread_by, "left", crowded)
 
 
 def salted_join(
