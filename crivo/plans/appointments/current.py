@@ -77,4 +77,6 @@ def read_current_appointments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, path: str) -> IncrementalTable:
-    return IncrementalTable(spark, path, latest_versions, receipts_by=by_id_range("row_no"))
+    return IncrementalTable(
+        spark, path, latest_versions, receipts_by=by_id_range("row_no"), keys=["appointment_id"]
+    )

@@ -47,7 +47,8 @@ def merge_deliveries(delivered: DataFrame, path: str, period: Period = "month")
 
 def read_current_readings(spark: SparkSession, path: str) -> DataFrame:
     """The stored winners, each with the number of its ``versions``."""
-    return IncrementalTable(spark, path, _latest_versions).read().drop("received_at")
+    table = IncrementalTable(spark, path, _latest_versions, keys=READING_KEY)
+    return table.read().drop("received_at")
 
 
 def redelivery_changes(delivered: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import time
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from typing import Any, Literal
@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crivo.errors import MissingInputError, SetupError
+from crivo.operators.salting import fits_broadcast, join_with_nulls
 from crivo.storage import Journal, Location
 
 Period = Literal["year", "month", "week", "day"]
 PERIODS: tuple[Period, ...] = ("year", "month", "week", "day")
 
 MAX_SEGMENTS = 12
+MAX_PATCH_BYTES = 32 << 20
+
+# A base is scanned twice to spare it the shuffle, which pays only if its patches are much smaller.
+_MAX_PATCH_SHARE = 0.25
 
 Reduction = Callable[[DataFrame], DataFrame]
 Segments = dict[str, dict[str, int]]
@@ -84,6 +89,10 @@ class IncrementalTable:
     Readers ``combine`` the segments of a partition to one row per key; by default, equal rows are
     kept once. When a partition has over ``MAX_SEGMENTS``, its newest are compacted into one.
 
+    The largest segment of a partition is its *base*, and the others are *patches*. A reader that
+    names the ``keys`` by which it combines shuffles only small patches and the rows that they
+    revise, so a late line does not cost every later read a whole partition.
+
     No file is ever changed or removed, so a reader is safe from any number of later loads.
     ``retired_folders`` lists what a retention job may remove.
     """
@@ -94,11 +103,13 @@ class IncrementalTable:
         path: str,
         combine: Reduction = _distinct,
         receipts_by: Partitioning | None = None,
+        keys: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._path = path
         self._combine = combine
         self._receipts_by = receipts_by
+        self._keys = keys
         self._journal = Journal(spark, f"{path}/journal")
 
     def next_load_id(self) -> int:
@@ -115,11 +126,22 @@ class IncrementalTable:
         if commit.schema is None:
             raise MissingInputError(f"nothing has been loaded into {self._path}")
         schema, chosen = StructType.fromJson(commit.schema), _choose(commit.rows, partitions)
-        settled, layered = (
-            narrow(self._scan([found for found in chosen if (len(found) > 1) == many], schema))
-            for many in (False, True)
+        single = [found for found in chosen if len(found) == 1]
+        layered = [found for found in chosen if len(found) > 1]
+
+        def scan(segments: Iterable[dict[str, int]]) -> DataFrame:
+            return narrow(self._scan(segments, schema))
+
+        keys, (bases, patches, others) = self._keys, _bases_and_patches(layered)
+        revised = self._scan(patches, schema).select(*keys) if keys and patches else None
+        if revised is None or not fits_broadcast(revised):
+            return scan(single).unionByName(self._combine(scan(layered)))
+        untouched, touched = (
+            join_with_nulls(scan(bases), F.broadcast(revised), keys, how)
+            for how in ("anti", "semi")
         )
-        return settled.unionByName(self._combine(layered))
+        combined = self._combine(touched.unionByName(scan(patches + others)))
+        return scan(single).unionByName(untouched).unionByName(combined)
 
     def not_yet_loaded(self, offered: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` is not among the receipts of any finished load.
@@ -207,6 +229,21 @@ def _choose(segments: Segments, partitions: Collection[int] | None) -> list[dict
     return [found for number, found in segments.items() if number in wanted]
 
 
+def _bases_and_patches(partitions: Iterable[dict[str, int]]) -> tuple[list[dict[str, int]], ...]:
+    """The bases and the patches of the most lightly patched partitions, and all the others."""
+    bases, patches, others, room = [], [], [], MAX_PATCH_BYTES
+    for segments in sorted(partitions, key=lambda found: sum(found.values()) / max(found.values())):
+        base = max(segments, key=segments.get)
+        rest = {folder: size for folder, size in segments.items() if folder != base}
+        if (size := sum(rest.values())) <= min(room, _MAX_PATCH_SHARE * segments[base]):
+            bases.append({base: segments[base]})
+            patches.append(rest)
+            room -= size
+        else:
+            others.append(segments)
+    return bases, patches, others
+
+
 def _joined(older: Segments, newer: Segments, without: Collection[str] = ()) -> Segments:
     return {
         number: {

@@ -30,7 +30,7 @@ def start_station_days(
 
 def read_streamed_days(spark: SparkSession, path: str) -> DataFrame:
     """The station days of all lines so far."""
-    stored = IncrementalTable(spark, path, _merge_days).read()
+    stored = IncrementalTable(spark, path, _merge_days, keys=_KEYS).read()
     return round_and_label(finish_subtotals(stored, COUNTED_DAY_MEASURES), ["station"])
 
 

@@ -20,6 +20,7 @@ from crivo.sources.csv_files import read_csv_text, read_export
 from crivo.sources.folders import find_files
 from crivo.sources.layouts import EXPORT_DIALECT, Dialect
 from tests.support.files import csv_lines, csv_parts, write_file
+from tests.support.shuffles import shuffled_rows
 from tests.support.tables import assert_same_rows, plan_of, rows
 
 WITH_PREAMBLE = Dialect(preamble_lines=2, width=3)
@@ -162,32 +163,17 @@ class TestLargeFiles:
     def export(self, path, notes: list[str]) -> None:
         write_file(path, "\n".join([self.HEADER, *(f"1/2/2024,,{note}" for note in notes), "", ""]))
 
-    @staticmethod
-    def shuffled_rows(table) -> int:
-        """Run a table, and count the rows that all its shuffles wrote."""
-
-        def written(node) -> int:
-            if node.nodeName().endswith("QueryStage"):
-                return written(node.plan())
-            own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-            is_shuffle = own.isDefined() and node.nodeName() == "Exchange"
-            below = (written(children.apply(place)) for place in range(children.size()))
-            return sum(below, own.get().value() if is_shuffle else 0)
-
-        table.collect()
-        return written(table._jdf.queryExecution().executedPlan().executedPlan())
-
     def test_only_splits_with_line_breaks_in_quotes_are_shuffled(self, session, tmp_path):
         notes = [f'"{number}, quoted"' for number in range(3000)]
         self.export(tmp_path / "plain/a.csv", notes)
         plain = read_export(session, str(tmp_path / "plain"))
         assert not re.search("rangepartitioning|ExistingRDD|Python|InArrow", plan_of(plain))
-        assert self.shuffled_rows(plain) < 100
+        assert shuffled_rows(plain) < 100
 
         self.export(tmp_path / "one/a.csv", [*notes[:1500], '"two\nlines"', *notes[1500:]])
-        assert 100 < self.shuffled_rows(read_export(session, str(tmp_path / "one"))) < 400
+        assert 100 < shuffled_rows(read_export(session, str(tmp_path / "one"))) < 400
         self.export(tmp_path / "all/a.csv", ['"two\nlines"'] * 1500)
-        assert 3000 < self.shuffled_rows(read_export(session, str(tmp_path / "all"))) < 3100
+        assert 3000 < shuffled_rows(read_export(session, str(tmp_path / "all"))) < 3100
 
     def test_parts_are_in_order_although_no_row_was_sorted(self, session, tmp_path):
         notes = [f'"{n},\n"' if n == 700 else str(n) for n in range(2000)]
@@ -214,7 +200,7 @@ class TestLargeFiles:
         lines = ["a,b,c", '1,a,"open', *["2,b,ok"] * 5000, '4,12",ok']
         write_file(tmp_path / "a.csv", "\n".join(lines))
         found = read_export(session, str(tmp_path))
-        assert self.shuffled_rows(found) < 1300
+        assert shuffled_rows(found) < 1300
         reasons = found.groupBy(f"{FAULT}.reason").count()
         assert_same_rows(reasons, [("OPEN_QUOTE", 1), (None, 5001)])
 
