@@ -7,6 +7,7 @@ from crivo.functions import labels
 from crivo.functions.text import name_key
 from crivo.operators.columns import with_required_column
 from crivo.operators.fuzzy import closest_matches
+from crivo.operators.salting import look_up
 from crivo.scratch import stage
 
 _DAY_WEATHER = ("PRECIPITACAO_TOTAL_MM", "TEMP_MEDIA_C", "CLASSIFICACAO_TEMP_MEDIA")
@@ -24,14 +25,14 @@ def registered_places(neighbourhoods: DataFrame) -> DataFrame:
 def with_weather(appointments: DataFrame, neighbourhoods: DataFrame, days: DataFrame) -> DataFrame:
     """Append the station of each appointment's place, and the weather and labels of its day.
 
-    Both lookups grow with the data. They are staged, so Spark broadcasts them while they are
-    small, and beyond that can split the partition of a crowded neighbourhood.
+    Both lookups grow with the data, and are broadcast only while they are small. Beyond that, a
+    crowded neighbourhood is spread by its days: as a salt in the first, and as a key in the second.
     """
-    stations = stage(registered_places(neighbourhoods).select("place", "station"))
+    stations = registered_places(neighbourhoods).select("place", "station")
     weather = stage(days.select("station", F.col("DATA").alias("appointment_date"), *_DAY_WEATHER))
     due = F.col("appointment_date")
     return (
-        appointments.join(stations, "place", "left")
+        look_up(appointments, stations, ["place"], spread_by="appointment_date")
         .join(weather, ["station", "appointment_date"], "left")
         .select(
             *appointments.columns,

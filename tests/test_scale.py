@@ -137,7 +137,25 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(shuffling_spark, monke
     assert max(Counter(row[3] for row in found).values()) < 1300
 
 
-def test_the_join_of_a_crowded_neighbourhood_is_split(shuffling_spark):
+@pytest.mark.parametrize("limit", [0, 10**6], ids=["salted", "broadcast"])
+def test_a_lookup_stays_even_without_adaptive_execution(spark, monkeypatch, limit):
+    monkeypatch.setattr(salting, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    key = F.expr("CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END")
+    visits = session.range(0, 6000, numPartitions=8).withColumn("key", key)
+    entries = frame(session, "key string, found int", [("hot", 1), ("4", 2), (None, 3), ("x", 4)])
+    joined = salting.look_up(visits, entries, ["key"], "id")
+    ids, found, tasks = zip(*rows(joined.select("id", "found", F.spark_partition_id())))
+    expected = [(id_, 2 if id_ == 4 else None if id_ % 3 else 1) for id_ in range(6000)]
+    assert sorted(zip(ids, found)) == expected
+    assert max(map(tasks.count, range(8))) < 1200
+
+
+def test_the_join_of_a_crowded_neighbourhood_is_split(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(salting, "MAX_BROADCAST_BYTES", 0)
     place = F.when(F.col("id") % 3 == 0, "SE").otherwise(F.format_string("%d", F.col("id") % 99))
     visits = shuffling_spark.range(0, 30_000, numPartitions=4).withColumns(
         {"place": place, "appointment_date": F.date_add(F.lit(date(2024, 1, 1)), F.hash("id") % 99)}
@@ -151,7 +169,7 @@ def test_the_join_of_a_crowded_neighbourhood_is_split(shuffling_spark):
         ),
     )
     assert len(joined.collect()) == 30_000
-    assert re.search(r"Join\(skew=true\) \[place", plan_of(joined))
+    assert re.search(r"Join\(skew=true\) \[coalesce\(place", plan_of(joined))
 
 
 def test_a_workspace_removes_its_own_spent_tables_and_nothing_else(spark, tmp_path):
