@@ -7,38 +7,55 @@ passes grows with the logarithm of the longest chain, and the edges never multip
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crivo.operators import salting
 from crivo.scratch import Workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of a two-column edge list with its ``component``, named by its least node.
 
-    Nodes that name their component, those without an edge among them, have no row.
+    Nodes that name their component, those without an edge among them, have no row. The steps draw
+    all edges of a component to one node, so each pass looks for such *hubs* and salts their joins.
     """
     ends = F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")
+    is_hub = F.col("n_rows") > salting.ROWS_PER_SALT
+    # In a star, a node with a lower neighbour has no other edge.
+    is_unsettled = F.col("has_lower") & (F.col("n_rows") > 1)
     with Workspace() as work:
         links = work.stage(edges.select(*ends).where(F.col("high") != F.col("low")).distinct())
-        while not _are_stars(links):
-            links = work.stage(_small_star(_large_star(links)), replacing=links)
-        return work.keep(links).toDF("node", "component")
+        while True:
+            nodes = _nodes(links)
+            any_unsettled, any_hub = nodes.agg(F.bool_or(is_unsettled), F.bool_or(is_hub)).first()
+            if not any_unsettled:
+                return work.keep(links).toDF("node", "component")
+            hubs = work.stage(nodes.where(is_hub)) if any_hub else None
+            links = work.stage(_small_star(_large_star(links, hubs), hubs), replacing=links)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Each node hands its higher neighbours to the least node that it knows."""
-    least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+def _nodes(links: DataFrame) -> DataFrame:
+    """Each ``node``, the ``n_rows`` of its links, and whether it ``has_lower`` neighbours."""
+    ends = links.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
+    has_lower = F.bool_or(F.col("end") == 0).alias("has_lower")
+    return ends.groupBy("node").agg(F.count("*").alias("n_rows"), has_lower)
+
 
+def _large_star(links: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """Each ``giver`` hands its higher neighbours to the least node that it knows."""
+    known = _with_least(links, "low", "high", hubs)
+    return known.select("high", F.coalesce("least", "low"), "low").toDF("high", "low", "giver")
 
-def _small_star(links: DataFrame) -> DataFrame:
+
+def _small_star(links: DataFrame, hubs: DataFrame | None) -> DataFrame:
     """Each node hands itself and its lower neighbours to the least of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
     handed = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    moved = links.join(least, "high").select(handed.alias("high"), F.col("least").alias("low"))
-    return moved.distinct()
+    known = _with_least(links, "high", "giver", hubs)
+    return known.select(handed, "least").toDF("high", "low").distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other edge."""
-    ends = links.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
-    nodes = ends.groupBy("node").agg(F.count("*").alias("edges"), F.min("end").alias("end"))
-    return nodes.where((F.col("end") == 0) & (F.col("edges") > 1)).isEmpty()
+def _with_least(links: DataFrame, end: str, spread_by: str, hubs: DataFrame | None) -> DataFrame:
+    """Append the ``least`` lower neighbour of one end of each link, or null if it has none."""
+    least = links.groupBy("high").agg(F.min("low")).toDF(end, "least")
+    if hubs is None:
+        return links.join(least, end, "left")
+    sizes = hubs.withColumnRenamed("node", end)
+    return salting.salted_join(links, least, [end], spread_by, "left", sizes)

@@ -1,6 +1,7 @@
 """The operators that avoid all-pairs work or whole-series windows, against brute force."""
 
 import random
+from collections import Counter
 from datetime import date, timedelta
 from itertools import groupby
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crivo.operators import linkage, salting
+from crivo.operators import components, linkage, salting
 from crivo.operators.components import connected_components
 from crivo.operators.effects import date_levels
 from crivo.operators.fuzzy import similar_pairs
@@ -107,6 +108,24 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark):
     assert_same_rows(connected_components(frame(spark, "a int, b int", edges * 2)), expected)
 
 
+def test_no_task_gets_all_edges_of_a_hub(spark, monkeypatch):
+    session, loads, with_least = spark.newSession(), [], components._with_least
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def watched(*arguments):
+        joined = with_least(*arguments)
+        loads.extend(Counter(rows(joined.select(F.spark_partition_id(), "least"))).values())
+        return joined
+
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(components, "_with_least", watched)
+    edges = [(0, 1), *((hub, spoke) for hub in (1, 2002) for spoke in range(2, 2002))]
+    found = connected_components(frame(session, "a int, b int", edges))
+    assert_same_rows(found, [(node, 0) for node in range(1, 2003)])
+    assert max(loads) < 1000
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_no_name_within_the_edit_distance_is_missed(spark, edits):
     draw = random.Random(8)
