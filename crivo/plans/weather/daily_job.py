@@ -2,10 +2,12 @@
 
 import logging
 from collections.abc import Sequence
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crivo.concurrency import side_by_side
 from crivo.errors import DataQualityError, MissingInputError
 from crivo.functions import dates
 from crivo.functions.numbers import any_bad_number
@@ -19,7 +21,7 @@ from crivo.plans.weather.days import (
     round_and_label,
 )
 from crivo.plans.weather.readings import MAIN_MEASURES, PUBLISHED_SENTINEL, with_typed_measures
-from crivo.publication import Publication
+from crivo.publication import Draft, Publication
 from crivo.scratch import Workspace
 from crivo.sources.csv_files import draft_csv
 from crivo.sources.layouts import STATION_DIALECT, STATION_FIELDS, STATION_MEASURES
@@ -61,19 +63,28 @@ def clean_weather(
     """
     with Workspace() as work, Publication(spark) as publication:
         digest = work.stage(digest_records(read_records(spark, raw, STATION_DIALECT), sentinel_as))
-        usual_header = commonest_header(digest)
-        if usual_header is None:
-            raise MissingInputError(f"{raw} holds no CSV file")
-        quarantine = quarantine or quarantine_beside(trusted)
-        dropped = report_problems(digest, usual_header, publication, quarantine, strict)
+        draft = publication.draft(trusted, single_file)
+
+        def report() -> int:
+            if (usual_header := commonest_header(digest)) is None:
+                raise MissingInputError(f"{raw} holds no CSV file")
+            path = quarantine or quarantine_beside(trusted)
+            return report_problems(digest, usual_header, publication, path, strict)
+
+        both = side_by_side(spark, call, [report, lambda: _draft_days(digest, draft)])
+    dropped, (day_count, lines_used) = both
+    return JobCounts(lines_used + dropped, dropped, day_count)
 
+
+def _draft_days(digest: DataFrame, draft: Draft) -> tuple[int, int]:
+    """Write the pooled days, and count them and the lines behind them."""
+    with Workspace() as work:
         dated = dated_subtotals(digest)
         totals = work.stage(merge_subtotals(dated, ["DATA"], COUNTED_DAY_MEASURES))
         days = round_and_label(finish_subtotals(totals.drop("line_count"), DAY_MEASURES))
-        draft = publication.draft(trusted, single_file)
         draft_csv(days, draft, order_by="DATA", byte_order_mark=True)
         day_count, lines_used = totals.agg(F.count("*"), F.sum("line_count")).first()
-    return JobCounts((lines_used or 0) + dropped, dropped, day_count)
+    return day_count, lines_used or 0
 
 
 def report_problems(
