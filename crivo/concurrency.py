@@ -1,12 +1,17 @@
-"""Running independent jobs side by side, so that none leaves the cluster idle."""
+"""Running independent jobs and requests side by side, so that none leaves the cluster idle."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_OPEN_REQUESTS = 32
+
+_REQUESTS_PER_TURN = 8
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -18,3 +23,15 @@ def side_by_side(
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [run.result() for run in runs]
+
+
+def overlapped(request: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Ask a file system about any number of items, and return the answers in their order.
+
+    Such a request mostly waits, so up to ``MAX_OPEN_REQUESTS`` are open at a time. An error is
+    raised only when none is open any more, so that the caller can safely clean up.
+    """
+    starts = range(0, len(items), _REQUESTS_PER_TURN)
+    turns = (map(request, items[start : start + _REQUESTS_PER_TURN]) for start in starts)
+    with ThreadPoolExecutor(MAX_OPEN_REQUESTS) as pool:
+        return list(chain.from_iterable(pool.map(list, turns)))

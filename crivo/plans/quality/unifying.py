@@ -21,15 +21,15 @@ from crivo.sources.pieces import (
     ASIDE,
     PIECE,
     PLACE,
+    Pieces,
     as_aside_line,
-    files_of,
+    move_parts,
     read_aside,
     with_headers,
     write_pieces,
 )
 from crivo.sources.records import WHOLE_FILE, cut_records, record_fault
 from crivo.sources.stored import draft_table
-from crivo.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -122,23 +122,22 @@ def _with_commas(record: Column, grammar: Grammar) -> Column:
     return F.when(is_simple, F.replace(record, separator, F.lit(","))).otherwise(rejoined)
 
 
-def _name_parts(
-    pieces: dict[str, Location], names: list[str], draft: Draft
-) -> dict[str, list[str]]:
+def _name_parts(pieces: Pieces, names: list[str], draft: Draft) -> dict[str, list[str]]:
     """Move the written pieces into the draft under the names of their raw files."""
     by_file = defaultdict(dict)
-    for key, folder in pieces.items():
+    for key, parts in pieces.items():
         digest, _, piece = key.partition("_")
-        by_file[digest][int(piece)] = folder
+        by_file[digest][int(piece)] = parts
 
-    draft.folder.make_folder()
-    named = {}
+    named, moves = {}, {}
     for name in names:
         own = by_file[hashlib.sha256(name.encode()).hexdigest()]
         # Each split has brought the header along, so a large file needs no part for it alone.
-        parts = files_of(own[piece] for piece in sorted(own.keys() - {WHOLE_FILE} or own))
+        parts = [part for piece in sorted(own.keys() - {WHOLE_FILE} or own) for part in own[piece]]
         numbered = [f"{name}.part-{number:05d}.csv" for number in range(len(parts))]
         named[name] = numbered if len(parts) > 1 else [name]
-        for part, its_name in zip(parts, named[name]):
-            part.move_to(draft.folder / its_name)
+        moves.update(zip(named[name], parts))
+    if len(moves) < sum(map(len, named.values())):
+        raise LayoutError("a raw file has the name that a part of another one needs")
+    move_parts(moves, draft)
     return named

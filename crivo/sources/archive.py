@@ -44,7 +44,8 @@ def table_path(archive: str, name: str) -> str:
 
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     """The last committed version of a table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(str(current(spark, table_path(archive, name))))
+    place = current(spark, table_path(archive, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(place.literal)
 
 
 def export_schema(export: Export) -> StructType:

@@ -44,8 +44,7 @@ class Files:
 
     def paths(self) -> list[str]:
         """The files as a reader of Spark must be given them."""
-        folder = str(self.folder)
-        return [_literal(f"{folder}/{entry.name}") for entry in self.entries]
+        return [(self.folder / entry.name).literal for entry in self.entries]
 
     def scan(self, reader: DataFrameReader) -> DataFrame:
         """Load these files and no others. One of zero bytes gives no row.
@@ -57,7 +56,7 @@ class Files:
         unwanted = [entry for entry in others if "=" in entry.name or _is_visible(entry)]
         if len(unwanted) >= len(self.entries) - 1 or any(entry.is_folder for entry in unwanted):
             return reader.load(self.paths())
-        everything = reader.load(_literal(str(self.folder)))
+        everything = reader.load(self.folder.literal)
         return everything.where(~file_name().isin([entry.name for entry in unwanted]))
 
     def table(self) -> DataFrame:
@@ -108,7 +107,3 @@ def file_order(name: str, *then: str) -> list[Column]:
 
 def _is_visible(entry: Entry) -> bool:
     return not _HIDDEN.search(entry.name)
-
-
-def _literal(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

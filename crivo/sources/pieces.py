@@ -5,12 +5,13 @@ task and follow each other. So each piece is written to a file of its own, and t
 named in the order of the pieces; no row changes its task.
 """
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crivo.concurrency import overlapped
 from crivo.publication import Draft
 from crivo.storage import Location
 
@@ -23,6 +24,9 @@ PLACE = "_PLACE"
 ASIDE = -1
 """The piece of the lines that are no part of the output, but hold rejected rows as JSON."""
 
+Pieces = dict[str, list[Location]]
+"""The files that were written for each piece, in order."""
+
 # By default, JSON would cut timestamps short and refuse long texts.
 _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -35,13 +39,19 @@ _JSON_OPTIONS = {
 
 def write_pieces(
     rows: DataFrame, draft: Draft, file_format: str = "text", **options: str | int | bool
-) -> dict[str, Location]:
-    """Write all columns but ``PIECE`` and ``PLACE``, and tell the scratch folder of each piece."""
+) -> Pieces:
+    """Write all columns but ``PIECE`` and ``PLACE`` to the draft's scratch folder."""
     in_order = rows.sortWithinPartitions(PIECE, PLACE).drop(PLACE)
     writer, scratch = in_order.write.option("maxRecordsPerFile", 0), draft.scratch
     writer.partitionBy(PIECE).save(str(scratch), file_format, **options)
-    folders = (entry.name for entry in scratch.entries() if entry.is_folder)
-    return {name.removeprefix(f"{PIECE}="): scratch / name for name in folders}
+    folders = [scratch / entry.name for entry in scratch.entries() if entry.is_folder]
+    pieces = (folder.name.removeprefix(f"{PIECE}=") for folder in folders)
+    return dict(zip(pieces, overlapped(_parts_in, folders)))
+
+
+def _parts_in(folder: Location) -> list[Location]:
+    names = (entry.name for entry in folder.entries() if entry.name.startswith("part-"))
+    return [folder / name for name in sorted(names, key=lambda name: (len(name), name))]
 
 
 def with_headers(lines: DataFrame, is_first: Column, piece: Column, header: Column) -> DataFrame:
@@ -56,31 +66,24 @@ def as_aside_line(rejected: Column) -> Column:
     return F.to_json(rejected, _JSON_OPTIONS)
 
 
-def read_aside(
-    spark: SparkSession, pieces: dict[str, Location], schema: StructType | str
-) -> DataFrame:
+def read_aside(spark: SparkSession, pieces: Pieces, schema: StructType | str) -> DataFrame:
     """Take ``ASIDE`` out of the written pieces, and return the structs of its lines as rows."""
     aside = pieces.pop(str(ASIDE), None)
-    return spark.read.load([str(aside)] if aside else [], "json", schema, **_JSON_OPTIONS)
+    folders = [aside[0].parent.literal] if aside else []
+    return spark.read.load(folders, "json", schema, **_JSON_OPTIONS)
 
 
-def files_of(folders: Iterable[Location]) -> list[Location]:
-    """The files that were written for some pieces, in order."""
-    return [
-        folder / name
-        for folder in folders
-        for name in sorted((entry.name for entry in folder.entries()), key=lambda n: (len(n), n))
-        if name.startswith("part-")
-    ]
+def move_parts(parts: Mapping[str, Location], draft: Draft) -> None:
+    """Move written files into a draft, under the names by which they are given."""
+    draft.folder.make_folder()
+    overlapped(lambda name: parts[name].move_to(draft.folder / name), list(parts))
 
 
-def name_parts(pieces: dict[str, Location], draft: Draft, header_line: str) -> None:
+def name_parts(pieces: Pieces, draft: Draft, header_line: str) -> None:
     """Move numbered pieces into a draft as its CSV parts. Without any, it gets a bare header."""
-    parts, folder = files_of(pieces[number] for number in sorted(pieces, key=int)), draft.folder
-    folder.make_folder()
+    parts = [part for number in sorted(pieces, key=int) for part in pieces[number]]
     digits = max(len(str(len(parts))), 5)
-    for number, part in enumerate(parts):
-        part.move_to(folder / f"part-{number:0{digits}d}.csv")
+    move_parts({f"part-{place:0{digits}d}.csv": part for place, part in enumerate(parts)}, draft)
     if not parts:
-        (folder / "part-00000.csv").create(header_line)
-    (folder / "_SUCCESS").create("")
+        (draft.folder / "part-00000.csv").create(header_line)
+    (draft.folder / "_SUCCESS").create("")

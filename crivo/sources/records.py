@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crivo.concurrency import overlapped
 from crivo.errors import LayoutError
 from crivo.functions.checks import FAULT, fault
 from crivo.operators.tables import union_by_name
@@ -129,8 +130,8 @@ def record_fault() -> Column:
 
 def _heads_apart(files: Files, grammar: Grammar) -> dict[str, Head]:
     """The heads of the files that no task reads whole: large ones, and those of zero bytes."""
-    apart = files.where(lambda entry: not 0 < entry.size <= SMALL_FILE_BYTES)
-    return {entry.name: read_head(files.folder / entry.name, grammar) for entry in apart.entries}
+    names = [entry.name for entry in files.entries if not 0 < entry.size <= SMALL_FILE_BYTES]
+    return dict(zip(names, overlapped(lambda name: read_head(files.folder / name, grammar), names)))
 
 
 def _parted_texts(files: Files, heads: Mapping[str, Head], grammar: Grammar) -> DataFrame:

@@ -9,7 +9,7 @@ from crivo.publication import Draft, Publication, current
 def draft_table(table: DataFrame, draft: Draft) -> DataFrame:
     """Write a table as a draft, and return it as it can be read until the draft is committed."""
     table.write.parquet(str(draft.folder))
-    return table.sparkSession.read.schema(table.schema).parquet(str(draft.folder))
+    return table.sparkSession.read.schema(table.schema).parquet(draft.folder.literal)
 
 
 def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -22,13 +22,14 @@ def write_table(table: DataFrame, path: str, partition_by: str | None = None) ->
 def publish_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """``write_table``, and return the table as stored."""
     write_table(table, path, partition_by)
-    stored = table.sparkSession.read.schema(table.schema).parquet(path)
+    spark = table.sparkSession
+    stored = spark.read.schema(table.schema).parquet(current(spark, path).literal)
     return stored.select(*map(column, table.columns)) if partition_by else stored
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The last committed version of a table, even if its job was stopped while moving it."""
-    return spark.read.parquet(str(current(spark, path)))
+    return spark.read.parquet(current(spark, path).literal)
 
 
 def replace_partitions(table: DataFrame, path: str, partition_by: str) -> None:

@@ -1,6 +1,7 @@
 """Folder housekeeping and small records, on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from functools import cached_property
@@ -8,6 +9,8 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+from crivo.concurrency import overlapped
+
 
 class Entry(NamedTuple):
     """A file or subfolder, with its bytes and the milliseconds from 1970 to its last change."""
@@ -53,6 +56,11 @@ class Location:
     def parent(self) -> "Location":
         return self._nearby(self._path.getParent().toString())
 
+    @property
+    def literal(self) -> str:
+        """The path as Spark's readers must be given it, who take ``[`` or ``*`` for a pattern."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._text)
+
     @property
     def url(self) -> str:
         return self._path.toUri().toASCIIString()
@@ -115,9 +123,8 @@ class Location:
 
     def change_endings(self, old: str, new: str) -> None:
         """Rename the files of this folder that have one ending, so that they have another."""
-        for found in self._fs.globStatus((self / f"*{old}")._path):
-            name = found.getPath().getName()
-            (self / name).move_to(self / (name.removesuffix(old) + new))
+        names = [entry.name for entry in self.entries() if entry.name.endswith(old)]
+        overlapped(lambda name: (self / name).move_to(self / (name.removesuffix(old) + new)), names)
 
     def read_bytes(self, limit: int | None = None) -> bytes:
         """The content of a small file, or the first bytes of any."""

@@ -19,6 +19,7 @@ from crivo.sources import csv_files, records, splits
 from crivo.sources.csv_files import read_csv_text, read_export
 from crivo.sources.folders import find_files
 from crivo.sources.layouts import EXPORT_DIALECT, Dialect
+from crivo.sources.stored import read_published
 from tests.support.files import csv_lines, csv_parts, write_file
 from tests.support.shuffles import shuffled_rows
 from tests.support.tables import assert_same_rows, plan_of, rows
@@ -148,6 +149,17 @@ def test_blank_files_have_a_blank_header_and_no_rows(spark, tmp_path, any_plan):
     assert rows(found) == [("a.csv", 1, 0, "", "OTHER_WIDTH")]
 
 
+def test_many_files_keep_their_order_in_a_folder_named_like_a_pattern(spark, tmp_path, any_plan):
+    folder = tmp_path / "salon [1] {a,b}"
+    for number in range(40):
+        text = f"Cancel Date,Booking Date,Note\n1/2/2024,,{number}\nnever,,x\n"
+        write_file(folder / f"raw/{number}.csv", text)
+    counts = clean_cancellations(spark, str(folder / "raw"), str(folder / "trusted"))
+    assert csv_lines(folder / "trusted")[1:] == [f"{2 * n},02/01/2024,,{n}" for n in range(40)]
+    quarantined = read_published(spark, str(folder / "trusted_quarantine"))
+    assert counts.rows_dropped == quarantined.count() == 40
+
+
 class TestLargeFiles:
     HEADER = "Cancel Date,Booking Date,Note"
 
