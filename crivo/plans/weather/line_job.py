@@ -11,6 +11,7 @@ from crivo.operators.tables import union_by_name
 from crivo.plans.csv_job import clean_and_publish
 from crivo.sources.csv_files import read_csv_text
 from crivo.sources.layouts import STATION_MEASURES
+from crivo.sources.stored import read_published
 
 _MEASURES = [name.upper() for name in STATION_MEASURES]
 
@@ -34,7 +35,7 @@ def publish_lines(
     clean_and_publish(lines, steps, published, quarantine, strict)
     spark = lines.sparkSession
     key = [F.col(name).cast("bigint").alias(name) for name in ("FILE_ID", "LINE_NO")]
-    rejected = spark.read.parquet(quarantine).select(
+    rejected = read_published(spark, quarantine).select(
         *key,
         F.lit("QUARANTINED").alias("outcome"),
         F.col(FAULT)["column"].alias("failed_column"),

@@ -217,7 +217,8 @@ class IncrementalTable:
         return {name.removeprefix("part="): {f"{folder}/{name}": sizes[name]} for name in sizes}
 
     def _scan(self, partitions: Iterable[dict[str, int]], schema: StructType) -> DataFrame:
-        folders = [f"{self._path}/{folder}" for found in partitions for folder in found]
+        root = Location(self._spark, self._path)
+        folders = [(root / folder).literal for found in partitions for folder in found]
         return self._spark.read.schema(schema).parquet(*folders)
 
     def _last_commit(self) -> _Commit:

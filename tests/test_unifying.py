@@ -75,3 +75,12 @@ def test_broken_records_and_headers(spark, tmp_path, capsys):
     assert (tmp_path / "out/a.csv").read_bytes().decode() == 'Preço,b\n"1,5",ç\n3,\n'
     quarantine = spark.read.parquet(f"{output}_quarantine")
     assert rows(quarantine) == [("a.csv", 3, "OTHER_WIDTH", "ragged")]
+
+
+def test_a_part_never_takes_the_place_of_another_file(split_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("crivo.sources.records.SMALL_FILE_BYTES", 100)
+    write_file(tmp_path / "raw/a.csv", "n;m\n" + "1;2\n" * 50)
+    write_file(tmp_path / "raw/a.csv.part-00000.csv", "n;m\n3;4\n")
+    with pytest.raises(LayoutError, match="a part of another"):
+        unify_exports(split_spark, str(tmp_path / "raw"), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
