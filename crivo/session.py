@@ -47,6 +47,15 @@ def build_session(
     return builder.getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like this one but for some settings, by which its scans go wherever they run."""
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in [*inherited, *settings.items()]:
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Lend a session the settings that it has no value of its own for, until the block ends.

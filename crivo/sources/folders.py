@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 
 from crivo.errors import MissingInputError
 from crivo.publication import current
+from crivo.session import sibling_session
 from crivo.storage import Entry, Location
 
 CSV_FILES = "*.[cC][sS][vV]"
 ALL_FILES = "*"
 
+# Opening a file takes about as long as cutting this many bytes into records.
+_OPEN_COST_BYTES = 64 << 10
+_FEW_FILES = 32
+
 # The names that Spark's readers pass over: markers, checksums, drafts and unfinished uploads.
 _HIDDEN = re.compile(r"\A[_.]|\._COPYING_\Z")
 
@@ -59,6 +64,24 @@ class Files:
         everything = reader.load(self.folder.literal)
         return everything.where(~file_name().isin([entry.name for entry in unwanted]))
 
+    def contents(self) -> DataFrame:
+        """``file_name`` and ``content`` of each file that has any.
+
+        Spark reckons 4 MB for opening a file, and would start a task and an output file for every
+        few small ones. Here the tasks are filled by what the files hold.
+        """
+
+        def read(session: SparkSession) -> DataFrame:
+            scanned = self.scan(session.read.format("binaryFile"))
+            return scanned.select(file_name().alias("file_name"), "content")
+
+        if len(self.entries) <= _FEW_FILES:
+            return read(self.spark)
+        settings = {"spark.sql.files.openCostInBytes": _OPEN_COST_BYTES}
+        # A union belongs to the session of its first table, which here is the caller's.
+        nothing = self.spark.sql("SELECT '' file_name, X'' content WHERE false")
+        return nothing.union(read(sibling_session(self.spark, settings)))
+
     def table(self) -> DataFrame:
         """``file_name``, ``size`` and ``modified_at`` of each file."""
         names, _, sizes, times = zip(*self.entries) if self.entries else [()] * 4

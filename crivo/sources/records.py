@@ -17,7 +17,7 @@ from crivo.concurrency import overlapped
 from crivo.errors import LayoutError
 from crivo.functions.checks import FAULT, fault
 from crivo.operators.tables import union_by_name
-from crivo.sources.folders import CSV_FILES, Files, file_name, file_order, find_files
+from crivo.sources.folders import CSV_FILES, Files, file_order, find_files
 from crivo.sources.grammar import ANY_BYTE, Grammar, Head, exchange_line_ends, grammar_of, is_filled
 from crivo.sources.layouts import QUOTE, Dialect
 from crivo.sources.splits import FILE_COLUMNS, Cut, broadcast_if_small, cut_split_files
@@ -138,7 +138,7 @@ def _parted_texts(files: Files, heads: Mapping[str, Head], grammar: Grammar) ->
     """Each file's ``FILE_COLUMNS``, ``head`` and, unless it is among ``heads``, its ``body``."""
     reading, parting = _parting_steps(grammar)
     small = files.where(lambda entry: entry.name not in heads)
-    texts = _extended(small.scan(files.spark.read.format("binaryFile")), reading)
+    texts = _extended(small.contents(), reading)
     if heads:
         listed = [(name, head.text, head.line_end) for name, head in heads.items()]
         known = pa.table(list(map(list, zip(*listed))), ["file_name", "text", "line_end"])
@@ -152,7 +152,7 @@ def _parting_steps(grammar: Grammar) -> tuple[Steps, Steps]:
     marked = F.substring(content, 1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
     unmarked = F.when(marked, F.substr(content, F.lit(len(BOM_UTF8) + 1))).otherwise(content)
     reading = (
-        {"file_name": file_name(), "text": F.decode(unmarked, ANY_BYTE)},
+        {"text": F.decode(unmarked, ANY_BYTE)},
         {"line_end": grammar.line_end(text)},
         {"text": F.concat(exchange_line_ends(text, F.col("line_end")), F.lit(grammar.padding))},
     )

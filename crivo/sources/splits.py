@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from crivo.operators.ordering import place_in_partition
 from crivo.scratch import stage
+from crivo.session import sibling_session
 from crivo.sources.folders import Files
 from crivo.sources.grammar import ANY_BYTE, CR, Grammar, Head, exchange_line_ends, is_filled
 from crivo.sources.layouts import QUOTE
@@ -136,11 +137,8 @@ def _split_bytes(files: Files) -> int:
 
 
 def _with_split_size(spark: SparkSession, size: int) -> SparkSession:
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.files.maxPartitionBytes", size)
-    session.conf.set("spark.sql.files.openCostInBytes", size)
+    sizes = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": size}
+    session = sibling_session(spark, sizes)
     session.conf.unset("spark.sql.files.maxPartitionNum")
     return session
 
