@@ -7,14 +7,16 @@ other. A series has one row per day, so the calendar bounds what a task holds.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 # Tasks carry this module's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,6 +26,9 @@ _NORMAL_MEDIAN = 0.6745
 # Successive days resemble each other, so noise is measured between the means of this many rows.
 _BLOCK_ROWS = 10
 
+Series = tuple[np.ndarray, np.ndarray]
+"""Days since 1970 in rising order, and a value for each."""
+
 
 @dataclass(frozen=True)
 class ShiftCriteria:
@@ -41,18 +46,54 @@ class ShiftCriteria:
     min_score: float = 25.0
 
 
+def as_series(rows: DataFrame, keys: Sequence[str], date: str, value: str) -> DataFrame:
+    """One row per series, with its dates and values as two lists, unless it has that form already.
+
+    Spark joins, shuffles and hands over such a row at a fraction of the cost of one row per day.
+    """
+    if isinstance(rows.schema[date].dataType, ArrayType):
+        return rows.select(*keys, date, value)
+    day = F.struct(date, F.col(value).cast("double").alias(value))
+    listed = rows.groupBy(*keys).agg(F.collect_list(day).alias("_days"))
+    return listed.select(*keys, *(F.col("_days")[name].alias(name) for name in (date, value)))
+
+
+def series_in(batch: pa.RecordBatch | pa.Table, date: str, value: str) -> Iterator[Series]:
+    """The series in some rows of ``as_series``, each in order. Null lists count as empty."""
+    for dates, values in zip(batch[date], batch[value]):
+        if dates.is_valid:
+            days = dates.values.view(pa.int32()).to_numpy()
+            order = days.argsort(kind="stable")
+            yield days[order], values.values.to_numpy(zero_copy_only=False)[order]
+        else:
+            yield np.empty(0, np.int32), np.empty(0)
+
+
+def series_lists(series: Sequence[Series]) -> list[pa.ListArray]:
+    """The two columns of ``as_series`` for one or more series."""
+    days, values = zip(*series)
+    offsets = pa.array(np.cumsum([0, *map(len, days)]), pa.int32())
+    flat = pa.array(np.concatenate(days), pa.date32()), pa.array(np.concatenate(values))
+    return [pa.ListArray.from_arrays(offsets, items) for items in flat]
+
+
 def find_shifts(
     series: DataFrame, keys: Sequence[str], date: str, value: str, criteria: ShiftCriteria
 ) -> DataFrame:
     """``keys``, the first ``date`` at each new level, and the ``shift`` from the level before."""
 
-    def shifts_of(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(date)
-        cuts, sizes = level_changes(rows["shift"].to_numpy(), criteria)
-        return rows.iloc[cuts].assign(shift=sizes)
+    def shifts_of(days: np.ndarray, values: np.ndarray) -> Series:
+        cuts, sizes = level_changes(values, criteria)
+        return days[cuts], sizes
 
-    rows = series.select(*keys, date, F.col(value).cast("double").alias("shift"))
-    return rows.groupBy(*keys).applyInPandas(shifts_of, rows.schema)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            found = series_lists([shifts_of(*one) for one in series_in(batch, date, value)])
+            yield pa.record_batch([*batch.columns[:-2], *found], batch.schema.names)
+
+    listed = as_series(series, keys, date, value)
+    shifts = listed.mapInArrow(search, listed.schema.toNullable())
+    return shifts.select(*keys, F.inline(F.arrays_zip(date, value))).toDF(*keys, date, "shift")
 
 
 def level_changes(values: np.ndarray, criteria: ShiftCriteria) -> tuple[list[int], np.ndarray]:
@@ -83,15 +124,23 @@ def _without_spikes(values: np.ndarray) -> np.ndarray:
 
 
 def _best_cuts(values: np.ndarray, price: float, min_rows: int) -> list[int]:
-    """The cuts that minimise the squared error plus their price."""
+    """The cuts that minimise the squared error plus their price.
+
+    A level lasts ``min_rows``, so that many ends do not depend on each other and go in one step.
+    """
     sums = np.concatenate([[0], np.cumsum(values - values.mean())])
     costs, starts = np.full(len(sums), np.inf), np.zeros(len(sums), int)
-    costs[0] = 0
-    for end in range(min_rows, len(sums)):
-        lengths = np.arange(end, min_rows - 1, -1)
-        options = costs[: len(lengths)] - (sums[end] - sums[: len(lengths)]) ** 2 / lengths
-        starts[end] = options.argmin()
-        costs[end] = options[starts[end]] + price
+    costs[0], places = 0, np.arange(len(sums), dtype=float)
+    for first in range(min_rows, len(sums), min_rows):
+        ends = slice(first, first + min_rows)
+        lengths = places[ends, None] - places[:first]
+        options = sums[ends, None] - sums[:first]
+        options *= options
+        options /= lengths
+        np.subtract(costs[:first], options, out=options)
+        options[:, -min_rows:][lengths[:, -min_rows:] < min_rows] = np.inf
+        starts[ends] = options.argmin(axis=1)
+        costs[ends] = options[np.arange(len(options)), starts[ends]] + price
     cuts = [len(values)]
     while starts[cuts[0]]:
         cuts.insert(0, int(starts[cuts[0]]))

@@ -1,13 +1,31 @@
 """Temperatures that stay comparable although stations come, go and change."""
 
-from pyspark.sql import Column, DataFrame, Window
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crivo.operators.effects import date_levels
-from crivo.operators.shifts import ShiftCriteria, find_shifts
+from crivo.operators.shifts import (
+    Series,
+    ShiftCriteria,
+    as_series,
+    find_shifts,
+    series_in,
+    series_lists,
+)
+from crivo.operators.tables import spread
 from crivo.plans.weather.climate import days_with_temperature
 from crivo.scratch import Workspace, stage
 
+# Tasks carry this module's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SAME_WEATHER_M = 100_000
 """Farther neighbours have weather of their own and say little about a station's sensor."""
 
@@ -42,8 +60,7 @@ def homogenise(
     """
     with Workspace() as work:
         differences = work.stage(neighbour_differences(days, neighbours))
-        pairs = differences.groupBy(_PAIR).count()
-        partners = work.stage(pairs.where(F.col("count") >= 2 * criteria.min_rows))
+        partners = work.stage(differences.where(F.size("DATA") >= 2 * criteria.min_rows)[_PAIR])
         breaks = work.stage(series_breaks(differences, criteria))
         for _ in range(revisions):
             revised = revise_breaks(differences, partners, breaks, criteria)
@@ -55,14 +72,27 @@ def homogenise(
 
 
 def neighbour_differences(days: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """How much warmer each station was than each close neighbour, on the days that both have."""
-    measured = days_with_temperature(days)
-    difference = (F.col("TEMP_MEDIA_C") - F.col("their_temp_c")).alias("difference")
-    return (
-        measured.join(neighbours.where(F.col("distance_m") <= SAME_WEATHER_M), "station")
-        .join(measured.toDF("neighbour", "DATA", "their_temp_c"), ["neighbour", "DATA"])
-        .select("station", "neighbour", "DATA", difference)
-    )
+    """How much warmer each station was than each close neighbour, on the days that both have.
+
+    A pair is one row, in which ``DATA`` and ``difference`` are lists as long as the calendar.
+    """
+
+    def difference(own: Series, theirs: Series) -> Series:
+        shared, here, there = np.intersect1d(own[0], theirs[0], True, return_indices=True)
+        return shared, own[1][here] - theirs[1][there]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            own = series_in(batch, "DATA", "TEMP_MEDIA_C")
+            found = list(map(difference, own, series_in(batch, "their_days", "their_temp_c")))
+            yield pa.record_batch(batch.select(_PAIR).columns + series_lists(found), schema.names)
+
+    measured = spread(days_with_temperature(days), "station")
+    series = as_series(measured, ["station"], "DATA", "TEMP_MEDIA_C")
+    close = neighbours.where(F.col("distance_m") <= SAME_WEATHER_M).select(_PAIR)
+    theirs = close.join(series.toDF("neighbour", "their_days", "their_temp_c"), "neighbour")
+    schema = _series_schema(close, "difference")
+    return spread(theirs, "station").join(series, "station").mapInArrow(compare, schema)
 
 
 def series_breaks(differences: DataFrame, criteria: ShiftCriteria = ShiftCriteria()) -> DataFrame:
@@ -114,37 +144,53 @@ def revise_breaks(
     agree.
     """
 
-    def level(steps: Column) -> Column:
-        earlier = F.filter(F.coalesce(steps, F.array()), lambda step: step["DATA"] <= F.col("DATA"))
-        return F.aggregate(earlier, F.lit(0.0), lambda total, step: total + step["shift_c"])
+    def levels_of(pairs: pa.Table) -> pa.Table:
+        return pa.table([pairs["station"][:1], *series_lists([_own_level(pairs)])], schema.names)
 
-    listed = F.sort_array(F.collect_list(F.struct("DATA", "shift_c"))).alias("steps")
-    steps = breaks.groupBy("station").agg(listed)
+    steps = as_series(breaks, ["station"], "DATA", "shift_c")
     known = (
-        partners.join(steps.toDF("neighbour", "steps"), "neighbour", "left")
-        .groupBy("station")
-        .agg(F.map_from_entries(F.collect_list(F.struct("neighbour", "steps"))).alias("theirs"))
-        .join(steps, "station", "left")
+        partners.select(_PAIR)
+        .join(steps.toDF("neighbour", "their_breaks", "their_shifts"), "neighbour", "left")
+        .join(steps.toDF("station", "own_breaks", "own_shifts"), "station", "left")
     )
-    theirs, error, is_two = F.col("theirs"), F.col("error"), F.col("is_two")
-    gap = F.col("difference") - F.col("own") + level(theirs[F.col("neighbour")])
-    errors = (
-        differences.repartition("station")
-        .join(known, "station")
-        .where(F.map_contains_key(theirs, F.col("neighbour")))
-        .withColumns({"own": level(F.col("steps")), "is_two": F.size(theirs) == MIN_WITNESSES})
-        .select("station", "neighbour", "DATA", "own", is_two, gap.alias("gap"))
-        .withColumn("error", F.col("gap") - F.median("gap").over(Window.partitionBy(_PAIR)))
-    )
-    agreed = F.least(F.max(error), F.greatest(F.min(error), F.lit(0.0)))
-    estimate = F.col("own") + F.when(is_two, agreed).otherwise(F.median(error))
-    levels = errors.groupBy("station", "DATA", "own", is_two).agg(
-        F.when(F.count("*") >= MIN_WITNESSES, estimate).alias("level")
-    )
-    shifts = find_shifts(levels.dropna(subset="level"), ["station"], "DATA", "level", criteria)
+    pairs = as_series(differences, _PAIR, "DATA", "difference").join(known, _PAIR)
+    schema = _series_schema(pairs.select("station"), "level")
+    levels = spread(pairs, "station").groupBy("station").applyInArrow(levels_of, schema)
+    shifts = find_shifts(levels, ["station"], "DATA", "level", criteria)
     return shifts.withColumnRenamed("shift", "shift_c")
 
 
+def _series_schema(keys: DataFrame, value: str) -> StructType:
+    lists = StructType.fromDDL(f"DATA array<date>, {value} array<double>")
+    return StructType([*keys.schema.toNullable(), *lists])
+
+
+def _own_level(pairs: pa.Table) -> Series:
+    """A station's level on the days for which enough of its partners, one per row, can tell it."""
+
+    def level(steps: Series, days: np.ndarray) -> np.ndarray:
+        return np.append(0.0, steps[1].cumsum())[steps[0].searchsorted(days, "right")]
+
+    differences = list(series_in(pairs, "DATA", "difference"))
+    days = np.unique(np.concatenate([shared for shared, _ in differences]))
+    own = level(next(series_in(pairs, "own_breaks", "own_shifts")), days)
+    errors = np.full((len(days), len(pairs)), np.nan)
+    for partner, theirs in enumerate(series_in(pairs, "their_breaks", "their_shifts")):
+        shared, difference = differences[partner]
+        places = days.searchsorted(shared)
+        gap = difference - own[places] + level(theirs, shared)
+        errors[places, partner] = gap - np.median(gap)
+
+    errors.sort(axis=1)
+    counts, each = (~np.isnan(errors)).sum(axis=1), np.arange(len(days))
+    if len(pairs) == MIN_WITNESSES:
+        error = np.minimum(errors[:, -1], np.maximum(errors[:, 0], 0.0))
+    else:
+        error = (errors[each, (counts - 1) // 2] + errors[each, counts // 2]) / 2
+    is_told = counts >= MIN_WITNESSES
+    return days[is_told], (own + error)[is_told]
+
+
 def _adjusted(days: DataFrame, breaks: DataFrame) -> DataFrame:
     timeline = days_with_temperature(days).unionByName(
         breaks.select("station", "DATA", "shift_c"), allowMissingColumns=True
