@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crivo.operators.rollup import Measure, finish_subtotals
+from crivo.operators.tables import tasks_for
 
 
 def find_runs(
@@ -108,7 +109,8 @@ def with_close_neighbours(
     """Append ``previous`` and ``next``: the ``at`` and ``value`` of the adjacent rows.
 
     A neighbour that is more than ``reach`` away is null. Blocks are ``span`` long, and each
-    also gets a copy of the rows that lie within reach of its ends.
+    also gets a copy of the rows that lie within reach of its ends. The rows are counted first,
+    so that more of them make more tasks and not larger ones.
     """
     position = F.col(at)
     blocks = F.sequence(F.floor((position - reach) / span), F.floor((position + reach) / span))
@@ -121,6 +123,7 @@ def with_close_neighbours(
 
     return (
         rows.withColumn("_block", F.explode(blocks))
+        .repartition(tasks_for(rows), *keys, "_block")
         .withColumns({"previous": neighbour(-1), "next": neighbour(1)})
         .where(F.col("_block") == F.floor(position / span))
         .drop("_block")

@@ -1,5 +1,6 @@
 """Stacking, previewing and reshaping tables, and looking a year back."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -11,6 +12,8 @@ from crivo.operators.columns import column, rename_columns, require_columns
 
 PRIOR_YEAR_SUFFIX = "_ANO_ANTERIOR"
 
+ROWS_PER_TASK = 250_000
+
 
 def union_by_name(*tables: DataFrame) -> DataFrame:
     """Stack tables, matching columns by name. Absent columns are null, and repeats stay."""
@@ -34,6 +37,15 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     return table.repartition(partitions, column(key))
 
 
+def tasks_for(table: DataFrame) -> int:
+    """A task for every ``ROWS_PER_TASK`` rows of a table that is cheap to count, or for each core.
+
+    Spark goes by a fixed number and by compressed bytes, so its sorts grow with the table.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(table.count() / ROWS_PER_TASK), cores)
+
+
 def select_with_suffix(
     table: DataFrame, names: Sequence[str], suffix: str, keys: Sequence[str] = ()
 ) -> DataFrame:

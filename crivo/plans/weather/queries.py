@@ -50,7 +50,8 @@ def _delivered(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, archive: str, measures: Sequence[str]) -> DataFrame:
-    return versions.current_readings(_delivered(spark, archive), measures)
+    current = versions.current_readings(_delivered(spark, archive), measures)
+    return stage(current.select(*versions.READING_KEY, *map(str.upper, measures)))
 
 
 def _days(spark: SparkSession, archive: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """What the order of a station's readings reveals: outages, faults, rain events and gaps.
 
 All take current readings, one per station and minute at most. Series are cut into blocks of
-30 days, so a window never holds more than about 45,000 readings, however busy the station.
+30 days, so a window never holds more than about 45,000 readings, however busy the station. The
+readings are counted to deal the blocks out to enough tasks, so they are best given as stored.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,7 @@ from crivo.functions.dates import DAY, HOUR, from_epoch_seconds, to_epoch_second
 from crivo.functions.sums import exact_difference
 from crivo.operators.rollup import MAX, SUM, Measure
 from crivo.operators.sequences import find_runs, with_close_neighbours
+from crivo.operators.tables import tasks_for
 from crivo.plans.weather.readings import MAIN_MEASURES
 
 BLOCK_SECONDS = 30 * DAY
@@ -20,7 +22,7 @@ def sensor_outages(readings: DataFrame, min_readings: int = 3) -> DataFrame:
     """The runs of readings in which a main sensor gave nothing, and when it recovered."""
     in_block = Window.partitionBy("station", "block").orderBy("at")
     silent = F.array(*map(F.isnull, MAIN_MEASURES))
-    rows = _on_time_axis(readings).withColumn("now", silent)
+    rows = _by_block(_on_time_axis(readings)).withColumn("now", silent)
     rows = rows.withColumn("before", F.lag("now").over(in_block))
 
     # Of the readings in which a sensor works, only the first of each stretch ends an outage.
@@ -38,9 +40,8 @@ def sensor_outages(readings: DataFrame, min_readings: int = 3) -> DataFrame:
 
 def stuck_thermometers(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """The runs of readings that show the same temperature, whatever the time between them."""
-    runs = find_runs(
-        _temperatures(readings), ["station"], "at", "block", alike=["temp_c"], min_rows=min_readings
-    )
+    rows = _by_block(_temperatures(readings))
+    runs = find_runs(rows, ["station"], "at", "block", alike=["temp_c"], min_rows=min_readings)
     return runs.select("station", F.lit("STUCK").alias("fault"), *_extent(), "temp_c")
 
 
@@ -72,7 +73,7 @@ def rain_events(readings: DataFrame, dry_hours: int = 6) -> DataFrame:
     """Rainy readings grouped into events, which end after more than ``dry_hours`` without rain."""
     rain = F.col("PRECIPITACAO_MM")
     peak = F.struct(rain.alias("mm"), (-F.col("at")).alias("earliness"))
-    rainy = _on_time_axis(readings.where(rain > 0)).withColumn("peak", peak)
+    rainy = _by_block(_on_time_axis(readings.where(rain > 0))).withColumn("peak", peak)
     measures = [Measure("rain_mm", SUM, "PRECIPITACAO_MM"), Measure("peak", MAX, "peak")]
     events = find_runs(
         rainy, ["station"], "at", "block", max_gap=dry_hours * HOUR, measures=measures
@@ -111,6 +112,10 @@ def _on_time_axis(readings: DataFrame) -> DataFrame:
     return timed.withColumn("block", F.floor(F.col("at") / BLOCK_SECONDS))
 
 
+def _by_block(rows: DataFrame) -> DataFrame:
+    return rows.repartition(tasks_for(rows), "station", "block")
+
+
 def _temperatures(readings: DataFrame) -> DataFrame:
     measured = readings.where(F.col("TEMP_AR_C").isNotNull())
     return _on_time_axis(measured).withColumnRenamed("TEMP_AR_C", "temp_c")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crivo.operators.tables import findings
+from crivo.operators.tables import findings, tasks_for
 from crivo.plans.weather.readings import timed_readings, with_typed_measures
 from crivo.scratch import Workspace, stage
 from crivo.sources.incremental import IncrementalTable, Period, by_period
@@ -29,7 +29,8 @@ def current_readings(
     delivered: DataFrame, measures: Sequence[str] = STATION_MEASURES
 ) -> DataFrame:
     """One typed reading per station and time, out of lines ``with_arrival``."""
-    return _latest_versions(_versions(delivered, measures)).drop("received_at")
+    dealt = _versions(delivered, measures).repartition(tasks_for(delivered), *READING_KEY)
+    return _latest_versions(dealt).drop("received_at")
 
 
 def merge_deliveries(delivered: DataFrame, path: str, period: Period = "month") -> None:
