@@ -83,7 +83,11 @@ def load_archive(
 
 def describe_archive(spark: SparkSession, archive: str, tables: Sequence[str]) -> DataFrame:
     """Per delivered column: the rows, the filled and the distinct values, and the characters."""
-    return union_by_name(*(_describe(read_table(spark, archive, name), name) for name in tables))
+
+    def describe(name: str) -> DataFrame:
+        return _describe(read_table(spark, archive, name), name)
+
+    return union_by_name(*side_by_side(spark, describe, tables))
 
 
 def _read_network(spark: SparkSession, work: Workspace, raw: str, network: str) -> Loaded:
@@ -128,18 +132,25 @@ def _describe(table: DataFrame, name: str) -> DataFrame:
     if "preamble" in table.columns:
         table = table.withColumn("preamble", F.array_join("preamble", "\n", ""))
     kinds = {title: kind for title, kind in table.dtypes if title not in _BOOKKEEPING}
-    texts = table.select(*(F.col(title).cast("string") for title in kinds), F.lit(1).alias("rows"))
-    # A row that counts for nothing gives the columns of an empty table their line.
-    padded = union_by_name(texts, table.sparkSession.range(1).select(F.lit(0).alias("rows")))
-    cells = padded.unpivot("rows", list(kinds), "column_name", "value")
-    values = cells.groupBy("column_name", "value").agg(F.sum("rows").alias("rows"))
-    filled = F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)
-    characters = F.coalesce(F.sum(F.length("value") * F.col("rows")), F.lit(0))
-    is_text = F.col("column_name").isin([title for title in kinds if kinds[title] == "string"])
-    described = values.groupBy("column_name").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum(filled).alias("filled"),
+    # A null that counts for nothing gives a column without any value its line.
+    blanks = table.sparkSession.range(0, len(kinds), numPartitions=1)
+    padding = blanks.select(F.col("id").cast("int").alias("place"), F.lit(0).alias("count"))
+    values = union_by_name(_value_counts(table.select(*kinds)), padding)
+    title, kind = (F.get(F.lit(list(names)), "place") for names in (kinds, kinds.values()))
+    characters = F.coalesce(F.sum(F.length("value") * F.col("count")), F.lit(0))
+    described = values.groupBy("place").agg(
+        F.lit(name).alias("table_name"),
+        title.alias("column_name"),
+        F.lit(table.count()).cast("bigint").alias("row_count"),
+        F.sum("count").alias("filled"),
         F.count("value").alias("distinct_values"),
-        F.when(is_text, characters).alias("characters"),
+        F.when(kind == "string", characters).alias("characters"),
     )
-    return described.select(F.lit(name).alias("table_name"), "*")
+    return described.drop("place")
+
+
+def _value_counts(table: DataFrame) -> DataFrame:
+    """The ``count`` of each ``value`` in the column at each ``place``. Nulls are never hashed."""
+    texts = F.array(*(F.col(title).cast("string") for title in table.columns))
+    cells = table.select(F.posexplode(texts).alias("place", "value"))
+    return cells.where(F.col("value").isNotNull()).groupBy("place", "value").count()
