@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crivo.operators.salting import fits_broadcast
 from crivo.operators.tables import findings, tasks_for
 from crivo.plans.weather.readings import timed_readings, with_typed_measures
 from crivo.scratch import Workspace, stage
@@ -22,7 +23,10 @@ _RANK = ("received_at", *_LINE_KEY)
 
 def with_arrival(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines with the ``received_at`` of their file, null if it is not on record."""
-    return lines.join(files.select("file_id", "received_at"), "file_id", "left")
+    arrivals = files.select("file_id", "received_at")
+    if fits_broadcast(arrivals):
+        arrivals = F.broadcast(arrivals)
+    return lines.join(arrivals, "file_id", "left")
 
 
 def current_readings(
@@ -59,15 +63,16 @@ def redelivery_changes(delivered: DataFrame) -> DataFrame:
     then fetched and parsed.
     """
     rank = F.struct(*_RANK)
-    ends = (
+    ends = stage(
         timed_readings(delivered, measures=())
+        .repartition(tasks_for(delivered), *READING_KEY)
         .groupBy(*READING_KEY)
         .agg(F.min(rank).alias("old"), F.max(rank).alias("new"))
         .where(F.col("old") != F.col("new"))
         .unpivot("observed_at", ["old", "new"], "end", "line")
         .select("observed_at", "end", "line.file_id", "line.line_no")
     )
-    lines = delivered.join(stage(ends), list(_LINE_KEY))
+    lines = _narrowed(delivered, ends).join(ends, list(_LINE_KEY))
     values = F.struct(*STATION_MEASURES)
     pairs = (
         with_typed_measures(lines, STATION_MEASURES, sentinel_as=None)
@@ -92,6 +97,19 @@ def redelivery_changes(delivered: DataFrame) -> DataFrame:
     )
 
 
+def _narrowed(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the lines that are not ``wanted`` where they are read, so that no join shuffles them.
+
+    The tasks get one bit for each line, in words of 64. If even those are too many, all lines stay.
+    """
+    word, bit = F.shiftright("line_no", 6), F.expr("shiftleft(1L, int(line_no & 63))")
+    marks = wanted.groupBy("file_id", word.alias("_word")).agg(F.bit_or(bit).alias("_marks"))
+    if not fits_broadcast(marks):
+        return lines
+    marked = lines.withColumn("_word", word).join(F.broadcast(marks), ["file_id", "_word"])
+    return marked.where(F.col("_marks").bitwiseAND(bit) != 0).drop("_word", "_marks")
+
+
 def _versions(delivered: DataFrame, measures: Sequence[str]) -> DataFrame:
     return timed_readings(delivered, measures).select(
         *READING_KEY, *_RANK, F.lit(1).cast("bigint").alias("versions"), *map(str.upper, measures)

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from crivo.operators import tables
+from crivo.operators import salting, tables
 from crivo.plans.weather import series, versions
+from tests.support.shuffles import shuffled_rows
 from tests.support.tables import frame, plan_of, rows
 
 LINES = 600
@@ -37,3 +38,14 @@ def test_more_readings_make_more_tasks_and_not_larger_ones(spark, monkeypatch, r
     assert found["block"] == found["_block"] == tasks and int(found["observed_at"]) >= int(tasks)
     counts = sorted(rows(faults.select("fault", "reading_count")))
     assert counts == [("SPIKE", 1), ("STUCK", 100), ("STUCK", 499)]
+
+
+def test_only_the_lines_of_repeated_readings_are_shuffled_whole(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines = delivered(session, (0, "21"), (63, "22"), (64, "23"), (300, "20,0"))
+    changes = versions.redelivery_changes(lines)
+    assert 0 < shuffled_rows(changes) <= 40
+    assert sorted(rows(changes.select("old_value", "new_value"))) == [(20, 21), (20, 22), (20, 23)]
+    monkeypatch.setattr(salting, "MAX_BROADCAST_BYTES", 0)
+    assert sorted(rows(versions.redelivery_changes(lines))) == sorted(rows(changes))
