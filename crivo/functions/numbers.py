@@ -11,7 +11,7 @@ SENTINEL = -9999.0
 _DECIMAL = r" *[+-]?(?:\d+(?:[.,]\d*)?|[.,]\d+) *"
 _MISSING = "|".join(rf"\Q{mark}\E" for mark in MISSING_MARKS)
 _READABLE_FIELD = f"(?>(?:{_DECIMAL}|{_MISSING});)"
-_USUAL_FIELD = r"-?+\d*+[.,]?+\d*+(?<![-.,]);"
+USUAL_FIELD = r"-?+\d*+[.,]?+\d*+(?<![-.,]);"
 
 
 def is_decimal(text: Column) -> Column:
@@ -30,7 +30,7 @@ def any_bad_number(*texts: Column | str) -> Column:
     The values are matched as one line, and a quick pattern clears those written the usual way.
     """
     line = F.array_join(F.array(*texts, F.lit("")), ";", "")
-    is_usual = line.rlike(rf"\A{_USUAL_FIELD * len(texts)}\z")
+    is_usual = line.rlike(rf"\A{USUAL_FIELD * len(texts)}\z")
     return ~is_usual & ~line.rlike(rf"\A{_READABLE_FIELD}{{{len(texts)}}}\z")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crivo.concurrency import side_by_side
 from crivo.errors import DataQualityError, MissingInputError
 from crivo.functions import dates
-from crivo.functions.numbers import any_bad_number
+from crivo.functions.numbers import USUAL_FIELD, any_bad_number
 from crivo.operators.rollup import finish_subtotals, merge_subtotals, subtotals
 from crivo.plans.csv_job import JobCounts, quarantine_beside
 from crivo.plans.weather.days import (
@@ -38,6 +38,9 @@ TRUSTED_SCHEMA = ", ".join(
     ]
 )
 
+_PLAIN_FIELD = r'[^;"\r\n]*+'
+_USUAL_LINE = rf"\A(?:{_PLAIN_FIELD};){{2}}{USUAL_FIELD * len(STATION_MEASURES)}{_PLAIN_FIELD}\z"
+
 
 def read_station_lines(spark: SparkSession, raw: str) -> DataFrame:
     """``file_name``, ``record_no`` and the raw fields of the sound lines of the accepted files."""
@@ -136,15 +139,36 @@ def digest_records(
     """
     is_header = F.col("record_no") == 0
     wanted = records.where(is_header | _is_accepted_line())
-    lines = with_fields(wanted, STATION_FIELDS, STATION_DIALECT)
+    lines = _with_day_fields(wanted)
     day = dates.year_first_date(F.col("data"))
-    lines = lines.withColumns({"DATA": day, "is_header": is_header})
-    worth_noting = is_header | F.col("DATA").isNull() | any_bad_number(*STATION_MEASURES)
+    # A generator ends the generated method, which would grow too long for the JVM to compile.
+    lines = lines.withColumns({"DATA": F.explode(F.array(day)), "is_header": is_header})
+    worth_noting = is_header | F.col("DATA").isNull() | F.col("has_bad_number")
     lines = lines.withColumn("noted", F.when(worth_noting, F.struct(*records.columns)))
     readings = with_typed_measures(lines, MAIN_MEASURES, sentinel_as)
     return subtotals(readings, [*keys, "is_header", "DATA", "noted"], COUNTED_DAY_MEASURES)
 
 
+def _with_day_fields(records: DataFrame) -> DataFrame:
+    """Append the fields that count towards a day, and whether the line ``has_bad_number``.
+
+    One pattern clears a line without quotes whose numbers are written the usual way. Its five
+    fields are cut out directly, and only the other lines go through the CSV parser.
+    """
+    record, is_usual, separator = F.col("record"), F.col("is_usual"), STATION_DIALECT.separator
+
+    def field(name: str) -> Column:
+        leading = F.substring_index(record, separator, STATION_FIELDS.index(name) + 1)
+        cut_out = F.substring_index(leading, separator, -1)
+        return F.when(is_usual, cut_out).otherwise(F.col(name)).alias(name)
+
+    marked = records.withColumn("is_usual", F.col("fault").isNull() & record.rlike(_USUAL_LINE))
+    parsed = with_fields(marked, STATION_FIELDS, STATION_DIALECT, unless=is_usual)
+    is_bad = F.when(is_usual, False).otherwise(any_bad_number(*STATION_MEASURES))
+    fields = map(field, ["data", *MAIN_MEASURES])
+    return parsed.select(*records.columns, *fields, is_bad.alias("has_bad_number"))
+
+
 def dated_subtotals(digest: DataFrame) -> DataFrame:
     """The part of a digest that counts towards the days."""
     return digest.where(~F.col("is_header") & F.col("DATA").isNotNull())

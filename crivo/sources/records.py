@@ -105,12 +105,17 @@ def read_head(file: Location, grammar: Grammar) -> Head:
     raise LayoutError(f"the header of {file} does not end in its first {limit} bytes")
 
 
-def with_fields(records: DataFrame, names: Sequence[str], dialect: Dialect) -> DataFrame:
+def with_fields(
+    records: DataFrame, names: Sequence[str], dialect: Dialect, unless: Column | None = None
+) -> DataFrame:
     """Append the fields of each sound record as text, named by position. Empty ones are null.
 
-    All fields of a faulty data record are null, so that none can be taken for another.
+    All fields of a faulty data record are null, so that none can be taken for another. So are
+    those of a record that meets ``unless``, which is not parsed.
     """
     sound = F.when(F.col("fault").isNull() | (F.col("record_no") == 0), F.col("record"))
+    if unless is not None:
+        sound = F.when(~unless, sound)
     parsed = records.withColumn("_fields", fields_of(sound, len(names), dialect))
     return parsed.selectExpr("*", "_fields.*").drop("_fields").toDF(*records.columns, *names)
 
