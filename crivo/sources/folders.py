@@ -54,12 +54,13 @@ class Files:
     def scan(self, reader: DataFrameReader) -> DataFrame:
         """Load these files and no others. One of zero bytes gives no row.
 
-        Spark looks up each path that it is given on its own. So if most of a folder without
-        subfolders is wanted, it is given the folder and the names to pass over.
+        Spark looks up each path that it is given on its own. So if all but a few files of a folder
+        without subfolders are wanted, it is given the folder and the names to pass over.
         """
         others = set(self.listing) - set(self.entries)
         unwanted = [entry for entry in others if "=" in entry.name or _is_visible(entry)]
-        if len(unwanted) >= len(self.entries) - 1 or any(entry.is_folder for entry in unwanted):
+        too_many = min(len(self.entries) - 1, _FEW_FILES)
+        if len(unwanted) >= too_many or any(entry.is_folder for entry in unwanted):
             return reader.load(self.paths())
         everything = reader.load(self.folder.literal)
         return everything.where(~file_name().isin([entry.name for entry in unwanted]))
@@ -68,7 +69,8 @@ class Files:
         """``file_name`` and ``content`` of each file that has any.
 
         Spark reckons 4 MB for opening a file, and would start a task and an output file for every
-        few small ones. Here the tasks are filled by what the files hold.
+        few small ones. Here the tasks are filled by what the files hold. Nor does each chosen
+        path get a task of its own just to be looked up.
         """
 
         def read(session: SparkSession) -> DataFrame:
@@ -77,7 +79,11 @@ class Files:
 
         if len(self.entries) <= _FEW_FILES:
             return read(self.spark)
-        settings = {"spark.sql.files.openCostInBytes": _OPEN_COST_BYTES}
+        cores = self.spark.sparkContext.defaultParallelism
+        settings = {
+            "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        }
         # A union belongs to the session of its first table, which here is the caller's.
         nothing = self.spark.sql("SELECT '' file_name, X'' content WHERE false")
         return nothing.union(read(sibling_session(self.spark, settings)))

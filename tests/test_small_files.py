@@ -26,3 +26,17 @@ def test_small_files_share_their_tasks_and_output_files(spark, raw, tmp_path):
     assert (sound.count(), broken.count()) == (len(NAMES), 0)
     assert len(sound.inputFiles()) <= 3
     assert read_records(session, raw, STATION_DIALECT).sparkSession is session
+
+
+def test_chosen_files_are_not_looked_up_in_a_task_each(spark, raw):
+    context, chosen = spark.sparkContext, NAMES[::2]
+    context.setLocalProperty("spark.jobGroup.id", raw)
+    try:
+        found = read_records(spark, raw, STATION_DIALECT, only=chosen)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert {name for (name,) in found.select("file_name").collect()} == set(chosen)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(raw))
+    tasks = sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+    assert tasks <= context.defaultParallelism
