@@ -6,13 +6,13 @@ by ``file_id`` and ``line_no``. Lines of files that are not on record rank as th
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crivo.operators.salting import fits_broadcast
 from crivo.operators.tables import findings, tasks_for
 from crivo.plans.weather.readings import timed_readings, with_typed_measures
-from crivo.scratch import Workspace, stage
+from crivo.scratch import stage
 from crivo.sources.incremental import IncrementalTable, Period, by_period
 from crivo.sources.layouts import STATION_MEASURES
 
@@ -40,14 +40,13 @@ def current_readings(
 def merge_deliveries(delivered: DataFrame, path: str, period: Period = "month") -> None:
     """Merge whole files, as lines ``with_arrival``, into the current readings stored at ``path``.
 
-    Files may come in any order. One that was merged before is skipped. The lines are scanned once,
+    Files may come in any order. One that was merged before is skipped. The lines are parsed once,
     and only compaction reads stored readings. The table is divided by ``period``.
     """
     table = IncrementalTable(delivered.sparkSession, path, _latest_versions)
-    with Workspace() as work:
-        new = work.stage(_versions(table.not_yet_loaded(delivered, "file_id"), STATION_MEASURES))
-        receipts = new.select("file_id").distinct()
-        table.merge(new, by_period("observed_at", period), receipts=receipts)
+    new = table.not_yet_loaded(delivered, "file_id")
+    readings, receipts = _versions(new, STATION_MEASURES), new.select("file_id").distinct()
+    table.merge(readings, by_period("observed_at", period), receipts=receipts)
 
 
 def read_current_readings(spark: SparkSession, path: str) -> DataFrame:
@@ -117,10 +116,16 @@ def _versions(delivered: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
-    """The whole winning line, nulls too. Each task keeps only its own best before the shuffle."""
+    """The whole winning line, nulls too.
+
+    Few readings come twice, so a sort ahead of the shuffle would spare it hardly a row. The one
+    sort goes by time first, which tells more rows apart than the station does.
+    """
     known = {*READING_KEY, *_RANK, "versions"}
     measures = [name for name in versions.columns if name not in known]
-    winners = versions.groupBy(*READING_KEY).agg(
-        F.max(F.struct(*_RANK, *measures)).alias("line"), F.sum("versions").alias("versions")
+    best_first = Window.partitionBy(*READING_KEY[::-1]).orderBy(*map(F.desc, [*_RANK, *measures]))
+    whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = versions.withColumns(
+        {"_place": F.row_number().over(best_first), "versions": F.sum("versions").over(whole)}
     )
-    return winners.select(*READING_KEY, "versions", "line.*").select(*versions.columns)
+    return ranked.where(F.col("_place") == 1).drop("_place")

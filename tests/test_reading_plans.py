@@ -49,3 +49,12 @@ def test_only_the_lines_of_repeated_readings_are_shuffled_whole(spark, monkeypat
     assert sorted(rows(changes.select("old_value", "new_value"))) == [(20, 21), (20, 22), (20, 23)]
     monkeypatch.setattr(salting, "MAX_BROADCAST_BYTES", 0)
     assert sorted(rows(versions.redelivery_changes(lines))) == sorted(rows(changes))
+
+
+def test_loads_are_combined_with_a_single_sort(spark, tmp_path):
+    lines = delivered(spark, *((minute, None) for minute in range(LINES)))
+    for file_id in (2, 1, 2):
+        versions.merge_deliveries(lines.where(f"file_id = {file_id}"), str(tmp_path))
+    stored = versions.read_current_readings(spark, str(tmp_path))
+    assert plan_of(stored).count("Sort [") == 1
+    assert rows(stored.select("file_id", "versions", "TEMP_AR_C")) == [(2, 2, None)] * LINES
