@@ -46,8 +46,7 @@ def month_first_date(text: Column) -> Column:
 
 def day_first_date(text: Column) -> Column:
     """A real day written ``31/1/2024`` or ``31/01/2024``."""
-    iso = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1")
-    return F.when(text.rlike(_DAY_FIRST), iso.try_cast("date"))
+    return F.when(text.rlike(_DAY_FIRST), _turned(text).try_cast("date"))
 
 
 def date_in_formats(text: Column, formats: Sequence[str]) -> Column:
@@ -63,10 +62,17 @@ def iso_timestamp(text: Column) -> Column:
 
 def day_first_timestamp(text: Column) -> Column:
     """A timestamp as the trusted zone writes it."""
-    iso = F.regexp_replace(text, _DAY_FIRST_TIMESTAMP, "$3-$2-$1 $4")
+    iso = F.concat(_turned(F.substring_index(text, " ", 1)), F.substring(text, -9, 9))
     return F.when(text.rlike(_DAY_FIRST_TIMESTAMP), iso.try_cast("timestamp_ntz"))
 
 
+def _turned(day_first: Column) -> Column:
+    """``31/1/2024`` as ``2024-1-31``, at a fraction of the cost of a second pattern match."""
+    day, year = (F.substring_index(day_first, "/", end) for end in (1, -1))
+    month = F.substring_index(F.substring_index(day_first, "/", 2), "/", -1)
+    return F.concat_ws("-", year, month, day)
+
+
 def second_of_day(text: Column) -> Column:
     """The seconds since midnight of a time written ``7:00`` or ``07:00``."""
     hours = F.substring_index(text, ":", 1).try_cast("int")

@@ -1,10 +1,14 @@
 """Plainly written values skip the general parsers, and come out the same. All are made up."""
 
+from datetime import date, datetime
+
+import pytest
 from pyspark.sql import functions as F
 
+from crivo.functions import dates
 from crivo.plans.weather import daily_job
 from crivo.sources import records
-from tests.support.tables import frame, rows
+from tests.support.tables import evaluate, frame, plan_of, rows
 
 
 def test_only_unusual_station_lines_reach_the_csv_parser(spark, monkeypatch):
@@ -21,3 +25,17 @@ def test_only_unusual_station_lines_reach_the_csv_parser(spark, monkeypatch):
         ("DAY", "1", "6,5", "14", "17", False),
         ("DAY", "1", "6", "14", "17", True),
     ]
+
+
+@pytest.mark.parametrize(
+    "parse, clock, expected",
+    [
+        (dates.day_first_date, "", date(2024, 5, 2)),
+        (dates.day_first_timestamp, " 09:15:42", datetime(2024, 5, 2, 9, 15, 42)),
+    ],
+)
+def test_a_day_first_value_is_matched_once(spark, parse, clock, expected):
+    days = ["02/05/2024", "2/5/2024", "02/5/2024", "30/02/2024", "2/5", "2/5/2024/1", ""]
+    assert evaluate(spark, parse, [day + clock for day in days]) == [expected] * 3 + [None] * 4
+    plan = plan_of(spark.range(1).select(parse(F.col("id").cast("string"))))
+    assert plan.count("RLIKE") == 1 and "regexp_replace" not in plan
