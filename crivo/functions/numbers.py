@@ -94,4 +94,8 @@ def plain_decimal(value: str) -> Column:
     # As the argument of a lambda the text is computed once, however often it is used.
     unsigned = f"transform(array(coalesce({fitting}, {longest})), scientific -> {spelt_out})[0]"
     unusual = f"concat(if({value} < 0, '-', ''), {unsigned})"
-    return F.expr(f"if(contains({usual}, 'E') OR length({usual}) > 16, {unusual}, {usual})")
+    checked = f"if(contains({usual}, 'E') OR length({usual}) > 16, {unusual}, {usual})"
+
+    # Looking at the text writes the number three times. Arithmetic clears most readings instead.
+    is_short = f"{size} < 1e7 AND rint({value} * 1e3) / 1e3 = {value}"
+    return F.expr(f"if({is_short}, {usual}, {checked})")

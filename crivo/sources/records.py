@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from crivo.concurrency import overlapped
 from crivo.errors import LayoutError
 from crivo.functions.checks import FAULT, fault
+from crivo.functions.text import is_ascii
 from crivo.operators.tables import union_by_name
 from crivo.sources.folders import CSV_FILES, Files, file_order, find_files
 from crivo.sources.grammar import ANY_BYTE, Grammar, Head, exchange_line_ends, grammar_of, is_filled
@@ -216,8 +217,9 @@ def _judging_steps(grammar: Grammar) -> Steps:
 
     def as_stored(text: Column) -> Column:
         bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-        is_latin = grammar.dialect.encoding == ANY_BYTE
-        return bare if is_latin else F.encode(bare, ANY_BYTE).cast("string")
+        if grammar.dialect.encoding == ANY_BYTE:
+            return bare
+        return F.when(is_ascii(text), bare).otherwise(F.encode(bare, ANY_BYTE).cast("string"))
 
     def decoded(text: Column) -> Column:
         readable = F.coalesce(F.try_validate_utf8(text), F.decode(text.cast("binary"), ANY_BYTE))

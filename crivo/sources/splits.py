@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crivo.functions.text import is_ascii
 from crivo.operators.ordering import place_in_partition
 from crivo.scratch import stage
 from crivo.session import sibling_session
@@ -109,11 +110,13 @@ class _Scan:
         """``file_no``, ``header_fields``, ``split``, and each ``line`` with its ``place`` there."""
         # A union belongs to the session of its first table, which here is the caller's.
         scanned = files.spark.sql("SELECT '' stored_name, 0L start, 0L place, '' line WHERE false")
+        value = F.col("value")
+        decoded = F.decode(value.cast("binary"), ANY_BYTE)
+        line = F.when(is_ascii(value) & F.is_valid_utf8(value), value).otherwise(decoded)
         for has_cr, separator in ((False, "\n"), (True, "\r")):
             alike = files.where(lambda entry: (self._line_ends[entry.name] == CR) == has_cr)
             if alike.entries:
                 text = self._session.read.text(alike.paths(), lineSep=separator)
-                line = F.decode(F.col("value").cast("binary"), ANY_BYTE)
                 split = "_metadata.file_name", "_metadata.file_block_start"
                 scanned = scanned.union(text.select(*split, place_in_partition(), line))
         skipped = F.when(F.col("start") == 0, F.col("head_lines")).otherwise(0)

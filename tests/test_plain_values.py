@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from crivo.functions import dates
+from crivo.functions import dates, numbers
 from crivo.plans.weather import daily_job
 from crivo.sources import records
 from tests.support.tables import evaluate, frame, plan_of, rows
@@ -39,3 +39,12 @@ def test_a_day_first_value_is_matched_once(spark, parse, clock, expected):
     assert evaluate(spark, parse, [day + clock for day in days]) == [expected] * 3 + [None] * 4
     plan = plan_of(spark.range(1).select(parse(F.col("id").cast("string"))))
     assert plan.count("RLIKE") == 1 and "regexp_replace" not in plan
+
+
+def test_a_short_number_is_cleared_without_a_look_at_its_text(spark):
+    values = [0.0, -0.0, 0.001, 0.002, 9999999.999, 1e7, *(step / 1000 for step in range(-3000, 0))]
+    written = numbers.plain_decimal("value")
+    assert evaluate(spark, lambda _: written, [*values, None]) == [*map(repr, values), None]
+    plan = plan_of(spark.range(1).select(F.rand().alias("value")).select(written))
+    first_branch, _, _ = plan.partition(" else ")
+    assert first_branch.count("as string") == 1
