@@ -37,14 +37,15 @@ def test_only_unusual_station_lines_reach_the_csv_parser(spark, monkeypatch):
 def test_a_day_first_value_is_matched_once(spark, parse, clock, expected):
     days = ["02/05/2024", "2/5/2024", "02/5/2024", "30/02/2024", "2/5", "2/5/2024/1", ""]
     assert evaluate(spark, parse, [day + clock for day in days]) == [expected] * 3 + [None] * 4
-    plan = plan_of(spark.range(1).select(parse(F.col("id").cast("string"))))
+    plan = plan_of(spark.range(1).select(parse(F.col("id").cast("string")).alias("value")))
     assert plan.count("RLIKE") == 1 and "regexp_replace" not in plan
 
 
 def test_a_short_number_is_cleared_without_a_look_at_its_text(spark):
     values = [0.0, -0.0, 0.001, 0.002, 9999999.999, 1e7, *(step / 1000 for step in range(-3000, 0))]
     written = numbers.plain_decimal("value")
-    assert evaluate(spark, lambda _: written, [*values, None]) == [*map(repr, values), None]
+    texts = evaluate(spark, lambda _: written, [*values, None], "double")
+    assert texts == [*map(repr, values), None]
     plan = plan_of(spark.range(1).select(F.rand().alias("value")).select(written))
     first_branch, _, _ = plan.partition(" else ")
     assert first_branch.count("as string") == 1
