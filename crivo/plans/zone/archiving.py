raw_archive_load: write and describe each table in one pass

Symptom: Every raw record was copied to scratch and read back two or three times, and each stored table was scanned once to count its rows and again to describe it.
Evidence: On the 0.01 GB input the job read 4,817,741 rows in 57 scans and 81 stages and wrote 52 MB; 1.93 million of those rows were scratch copies and 0.91 million were row counts.
Fix: The pass that cuts the records now writes the table and sets file heads and broken records aside, and the counts come from scans that run anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3203 -> 2948 s, shuffle 4.98 -> 4.97 GB, spill 0.00 -> 0.00 GB, read 15.83 -> 10.44 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 13692 -> 13981 s, shuffle 29.62 -> 29.56 GB, spill 0.07 -> 0.14 GB, read 96.65 -> 64.11 GB, longest task 61 -> 52 s, peak JVM execution memory of a task 884 -> 860 MB; with hot keys, at 1 GB of input CPU 3005 -> 2707 s, shuffle 4.91 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 15.83 -> 10.44 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,9 +1,9 @@
 """Loading the raw folders into the archive, from which all audits, merges and models read."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crivo.concurrency import side_by_side
@@ -11,7 +11,7 @@ from crivo.errors import DataQualityError, SetupError
 from crivo.functions.checks import FAULT
 from crivo.operators.columns import column
 from crivo.operators.tables import union_by_name
-from crivo.publication import Publication
+from crivo.publication import Draft, Publication
 from crivo.scratch import Workspace
 from crivo.sources import layouts
 from crivo.sources.archive import export_schema, read_table, table_path
@@ -19,7 +19,7 @@ from crivo.sources.csv_files import ROW_INDEX, read_csv
 from crivo.sources.folders import ALL_FILES, find_files
 from crivo.sources.layouts import STATION_DIALECT, STATION_FIELDS
 from crivo.sources.records import cut_records, record_fault, with_fields
-from crivo.sources.stored import draft_table, write_table
+from crivo.sources.stored import draft_sifted, draft_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +36,6 @@ RAW_DATASETS = (*NETWORKS, *EXPORTS)
 _NUMBERED = (layouts.APPOINTMENTS, layouts.CANCELLATIONS)
 _BOOKKEEPING = ("file_id", "line_no", "row_no", "received_at")
 
-Loaded = tuple[dict[str, DataFrame], DataFrame]
-"""A dataset's archive tables by name, and rows whose ``FAULT`` tells of its broken records."""
-
 
 def load_archive(
     spark: SparkSession,
@@ -58,27 +55,28 @@ def load_archive(
     if not datasets or not set(datasets) <= set(RAW_DATASETS):
         raise SetupError(f"cannot load the datasets {datasets}; there are {RAW_DATASETS}")
 
+    datasets = list(dict.fromkeys(datasets))
+    tables = [name for dataset in datasets for name in _tables_of(dataset)]
     with Workspace() as work, Publication(spark) as publication:
-
-        def read(dataset: str) -> Loaded:
-            reader = _read_network if dataset in NETWORKS else _read_export
-            tables, records = reader(spark, work, f"{root}/{dataset}/raw", dataset)
-            broken = records.where(F.col(FAULT).isNotNull())
-            return tables, broken.select(F.lit(dataset).alias("dataset"), f"{FAULT}.*")
-
-        loaded = side_by_side(spark, read, list(dict.fromkeys(datasets)))
         quarantine = publication.draft(f"{archive}/quarantine")
-        broken = draft_table(union_by_name(*(faults for _, faults in loaded)), quarantine)
-        if count := broken.count():
+        drafts = {name: publication.draft(table_path(archive, name)) for name in tables}
+
+        def load(dataset: str) -> DataFrame:
+            raw = f"{root}/{dataset}/raw"
+            if dataset in NETWORKS:
+                faults = _draft_network(spark, work, raw, dataset, drafts)
+            else:
+                faults = _draft_export(spark, raw, dataset, drafts)
+            return faults.select(F.lit(dataset).alias("dataset"), f"{FAULT}.*")
+
+        faults, counts = union_by_name(*side_by_side(spark, load, datasets)), Observation()
+        broken = draft_table(faults.observe(counts, F.count("*").alias("broken")), quarantine)
+        if count := counts.get["broken"]:
             if strict:
                 write_table(broken, f"{archive}/refused")
                 raise DataQualityError(f"{count} raw records are broken; see {archive}/refused")
             log.warning("%d raw records are broken; see %s", count, quarantine.target)
-
-        tables = {name: rows for found, _ in loaded for name, rows in found.items()}
-        drafts = {name: publication.draft(table_path(archive, name)) for name in tables}
-        side_by_side(spark, lambda name: draft_table(tables[name], drafts[name]), list(tables))
-    return list(tables)
+    return tables
 
 
 def describe_archive(spark: SparkSession, archive: str, tables: Sequence[str]) -> DataFrame:
@@ -90,16 +88,32 @@ def describe_archive(spark: SparkSession, archive: str, tables: Sequence[str]) -
     return union_by_name(*side_by_side(spark, describe, tables))
 
 
-def _read_network(spark: SparkSession, work: Workspace, raw: str, network: str) -> Loaded:
+def _tables_of(dataset: str) -> list[str]:
+    if dataset in NETWORKS:
+        return [f"{dataset}_files", f"{dataset}_readings"]
+    return [EXPORTS[dataset].table]
+
+
+def _draft_network(
+    spark: SparkSession, work: Workspace, raw: str, network: str, drafts: Mapping[str, Draft]
+) -> DataFrame:
+    """Draft a network's files and readings, and return the ``FAULT`` of each broken line."""
     name, number = F.col("file_name"), F.col("record_no")
     file_id = F.shiftrightunsigned(F.xxhash64(name), 1).alias("file_id")
     station = F.substring_index(name, "_", 1).alias("station")
     found = find_files(spark, raw, ALL_FILES)
     records = cut_records(found, STATION_DIALECT).select(name, number, "record", "fault")
-    records = work.stage(records)
+
+    is_no_reading = (number <= 0) | F.col("fault").isNotNull()
+    other = F.when(is_no_reading, F.struct(*records.columns)).alias("other")
+    line_no = (number + STATION_DIALECT.preamble_lines + 1).alias("line_no")
+    fields = with_fields(records, STATION_FIELDS, STATION_DIALECT, unless=is_no_reading)
+    readings = fields.select(file_id, line_no, station, *STATION_FIELDS, other)
+    others = draft_sifted(readings, "other", drafts[f"{network}_readings"])
+    others = work.stage(others.select("other.*"))
 
     head = F.sort_array(F.collect_list(F.struct(number, "record")))["record"]
-    heads = records.where(number <= 0).groupBy(name).agg(head.alias("head"))
+    heads = others.where(number <= 0).groupBy(name).agg(head.alias("head"))
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     files = heads.join(found.table(), "file_name").select(
         file_id,
@@ -109,39 +123,44 @@ def _read_network(spark: SparkSession, work: Workspace, raw: str, network: str)
         F.slice("head", 1, STATION_DIALECT.preamble_lines).alias("preamble"),
         F.get("head", STATION_DIALECT.preamble_lines).alias("header_line"),
     )
-
-    lines = records.where(number > 0)
-    line_no = (number + STATION_DIALECT.preamble_lines + 1).alias("line_no")
-    fields = with_fields(lines.where("fault IS NULL"), STATION_FIELDS, STATION_DIALECT)
-    readings = fields.select(file_id, line_no, station, *STATION_FIELDS)
-    tables = {f"{network}_files": files, f"{network}_readings": readings}
-    return tables, lines.select(record_fault())
+    draft_table(files, drafts[f"{network}_files"])
+    return others.where((number > 0) & F.col("fault").isNotNull()).select(record_fault())
 
 
-def _read_export(spark: SparkSession, work: Workspace, raw: str, dataset: str) -> Loaded:
+def _draft_export(
+    spark: SparkSession, raw: str, dataset: str, drafts: Mapping[str, Draft]
+) -> DataFrame:
+    """Draft an export's table, and return the ``FAULT`` of each broken record."""
     export = EXPORTS[dataset]
     numbered = export in _NUMBERED
     rows = read_csv(spark, raw, export_schema(export), numbered=numbered, keep_broken=True)
-    rows = work.stage(rows)
     headers = {"row_no": ROW_INDEX, **export.headers} if numbered else export.headers
     values = (column(header).alias(name) for name, header in headers.items())
-    return {export.table: rows.where(F.col(FAULT).isNull()).select(*values)}, rows
+    return draft_sifted(rows.select(*values, FAULT), FAULT, drafts[export.table])
 
 
 def _describe(table: DataFrame, name: str) -> DataFrame:
     if "preamble" in table.columns:
         table = table.withColumn("preamble", F.array_join("preamble", "\n", ""))
     kinds = {title: kind for title, kind in table.dtypes if title not in _BOOKKEEPING}
-    # A null that counts for nothing gives a column without any value its line.
+    # An added column with a value in every row counts the rows in the same scan, for all places.
+    counts = _value_counts(table.select(*kinds, F.lit("").alias("any_row")))
+    is_added, places = F.col("place") == len(kinds), F.lit(list(range(len(kinds))))
+    counts = counts.select(
+        F.explode(F.when(is_added, places).otherwise(F.array("place"))).alias("place"),
+        F.when(is_added, F.col("count")).alias("rows"),
+        *(F.when(~is_added, F.col(own)).alias(own) for own in ("value", "count")),
+    )
+    # A null that counts for nothing gives each column of a table without rows its line.
     blanks = table.sparkSession.range(0, len(kinds), numPartitions=1)
-    padding = blanks.select(F.col("id").cast("int").alias("place"), F.lit(0).alias("count"))
-    values = union_by_name(_value_counts(table.select(*kinds)), padding)
+    zeros = F.lit(0).alias("rows"), F.lit(0).alias("count")
+    values = union_by_name(counts, blanks.select(F.col("id").cast("int").alias("place"), *zeros))
     title, kind = (F.get(F.lit(list(names)), "place") for names in (kinds, kinds.values()))
     characters = F.coalesce(F.sum(F.length("value") * F.col("count")), F.lit(0))
     described = values.groupBy("place").agg(
         F.lit(name).alias("table_name"),
         title.alias("column_name"),
-        F.lit(table.count()).cast("bigint").alias("row_count"),
+        F.sum("rows").alias("row_count"),
         F.sum("count").alias("filled"),
         F.count("value").alias("distinct_values"),
         F.when(kind == "string", characters).alias("characters"),

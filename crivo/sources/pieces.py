@@ -66,6 +66,11 @@ def as_aside_line(rejected: Column) -> Column:
     return F.to_json(rejected, _JSON_OPTIONS)
 
 
+def from_aside_line(line: Column, schema: StructType) -> Column:
+    """The struct that a line of the piece ``ASIDE`` holds."""
+    return F.from_json(line, schema, _JSON_OPTIONS)
+
+
 def read_aside(spark: SparkSession, pieces: Pieces, schema: StructType | str) -> DataFrame:
     """Take ``ASIDE`` out of the written pieces, and return the structs of its lines as rows."""
     aside = pieces.pop(str(ASIDE), None)

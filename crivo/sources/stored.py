@@ -1,9 +1,16 @@
 """Parquet tables that jobs publish."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crivo.operators.columns import column
 from crivo.publication import Draft, Publication, current
+from crivo.session import LEAN_SETTINGS, default_settings
+from crivo.sources.pieces import ASIDE, PIECE, as_aside_line, from_aside_line
+
+_KEPT = 0
+# Below this limit a task keeps a file open for each piece, instead of sorting its rows by piece.
+_SIFTING_SETTINGS = {**LEAN_SETTINGS, "spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def draft_table(table: DataFrame, draft: Draft) -> DataFrame:
@@ -12,6 +19,29 @@ def draft_table(table: DataFrame, draft: Draft) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(draft.folder.literal)
 
 
+def draft_sifted(rows: DataFrame, aside: str, draft: Draft) -> DataFrame:
+    """Write the rows whose struct ``aside`` is null as a draft, and return that column of the rest.
+
+    One pass over the rows yields both. A write has one schema, so the structs go to the draft's
+    scratch folder as JSON in the table's first text column. They can be read until the commit.
+    """
+    spark, table, is_aside = rows.sparkSession, rows.drop(aside), column(aside).isNotNull()
+    text = next(name for name, kind in table.dtypes if kind == "string")
+    line = F.when(is_aside, as_aside_line(column(aside))).otherwise(column(text))
+    pieces = rows.withColumns({text: line, PIECE: F.when(is_aside, ASIDE).otherwise(_KEPT)})
+    with default_settings(spark, _SIFTING_SETTINGS):
+        pieces.drop(aside).write.parquet(str(draft.scratch), partitionBy=PIECE)
+
+    kept, rest = (draft.scratch / f"{PIECE}={piece}" for piece in (_KEPT, ASIDE))
+    if kept.exists():
+        kept.move_to(draft.folder)
+        (draft.folder / "_SUCCESS").touch()
+    else:
+        draft_table(table.limit(0), draft)
+    lines = spark.read.load([rest.literal] if rest.exists() else [], "parquet", table.schema)
+    return lines.select(from_aside_line(column(text), rows.schema[aside].dataType).alias(aside))
+
+
 def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace the Parquet table at ``path``. A failure leaves the earlier one whole."""
     balanced = table.hint("rebalance", partition_by) if partition_by else table

@@ -137,6 +137,10 @@ class Location:
     def read_json(self) -> Any:
         return json.loads(self.read_bytes())
 
+    def touch(self) -> None:
+        """Create this file empty, unless it exists."""
+        self._fs.createNewFile(self._path)
+
     def create(self, content: str) -> "OwnLocation":
         """Create this file in one step, so that nobody reads half of it. It must be new."""
         draft = self.parent / f"_draft-{uuid.uuid4().hex}"

@@ -88,7 +88,7 @@ def test_a_stopped_load_leaves_all_tables_old_or_all_new(spark, tmp_path):
     assert state() == ["A", "A", 0]
     assert read_published(spark, f"{archive}/refused").count() == 1
 
-    # Three notes come first, and then two moves each for the quarantine and the tables.
+    # Two moves fill the drafts; then come three notes, and two moves for each output.
     with pytest.raises(OSError), stop_at(8, OSError, for_good=False):
         load("C,surplus\nC")
     assert state() == ["A", "A", 0]
