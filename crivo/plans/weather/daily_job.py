@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from operator import call
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crivo.concurrency import side_by_side
@@ -12,6 +12,7 @@ from crivo.errors import DataQualityError, MissingInputError
 from crivo.functions import dates
 from crivo.functions.numbers import USUAL_FIELD, any_bad_number
 from crivo.operators.rollup import finish_subtotals, merge_subtotals, subtotals
+from crivo.operators.tables import ROWS_PER_TASK
 from crivo.plans.csv_job import JobCounts, quarantine_beside
 from crivo.plans.weather.days import (
     COUNTED_DAY_MEASURES,
@@ -25,7 +26,7 @@ from crivo.publication import Draft, Publication
 from crivo.scratch import Workspace
 from crivo.sources.csv_files import draft_csv
 from crivo.sources.layouts import STATION_DIALECT, STATION_FIELDS, STATION_MEASURES
-from crivo.sources.records import OTHER_WIDTH, read_records, with_fields
+from crivo.sources.records import BAD_BYTE, OPEN_QUOTE, OTHER_WIDTH, read_records, with_fields
 from crivo.sources.stored import draft_table
 
 log = logging.getLogger(__name__)
@@ -38,6 +39,8 @@ TRUSTED_SCHEMA = ", ".join(
     ]
 )
 
+_PROBLEMS = (OTHER_WIDTH, OPEN_QUOTE, BAD_BYTE, "OTHER_HEADER", "BAD_DATE", "BAD_NUMBER")
+
 _PLAIN_FIELD = r'[^;"\r\n]*+'
 _USUAL_LINE = rf"\A(?:{_PLAIN_FIELD};){{2}}{USUAL_FIELD * len(STATION_MEASURES)}{_PLAIN_FIELD}\z"
 
@@ -81,12 +84,16 @@ def clean_weather(
 
 def _draft_days(digest: DataFrame, draft: Draft) -> tuple[int, int]:
     """Write the pooled days, and count them and the lines behind them."""
+    counts = Observation()
+    tallies = F.count("*").alias("days"), F.sum("line_count").alias("lines")
     with Workspace() as work:
-        dated = dated_subtotals(digest)
-        totals = work.stage(merge_subtotals(dated, ["DATA"], COUNTED_DAY_MEASURES))
-        days = round_and_label(finish_subtotals(totals.drop("line_count"), DAY_MEASURES))
+        merged = merge_subtotals(dated_subtotals(digest), ["DATA"], COUNTED_DAY_MEASURES)
+        totals = work.stage(merged.observe(counts, *tallies))
+        day_count, lines_used = counts.get["days"], counts.get["lines"]
+        # Days that fit one task are sorted without a scan for samples and without a shuffle.
+        totals = totals.drop("line_count").coalesce(day_count // ROWS_PER_TASK + 1)
+        days = round_and_label(finish_subtotals(totals, DAY_MEASURES))
         draft_csv(days, draft, order_by="DATA", byte_order_mark=True)
-        day_count, lines_used = totals.agg(F.count("*"), F.sum("line_count")).first()
     return day_count, lines_used or 0
 
 
@@ -104,18 +111,19 @@ def report_problems(
 
     If ``strict``, all but ``BAD_DATE`` are an error, before which the quarantine is committed.
     """
-    draft = publication.draft(path)
-    problems = draft_table(_problems(digest, usual_header), draft)
+    draft, counts = publication.draft(path), Observation()
     is_left_out = (F.col("record_no") > 0) & (F.col("problem") != "BAD_NUMBER")
-    counts = problems.groupBy("problem").agg(F.count("*"), F.count_if(is_left_out)).collect()
-    found = {problem: count for problem, count, _ in counts}
+    tallies = [F.count_if(F.col("problem") == problem).alias(problem) for problem in _PROBLEMS]
+    tallies.append(F.count_if(is_left_out).alias("left_out"))
+    draft_table(_problems(digest, usual_header).observe(counts, *tallies), draft)
+    found = {problem: count for problem in _PROBLEMS if (count := counts.get[problem])}
     if found:
         message = f"the station files have the problems {found}; see {path}"
         if strict and found.keys() - {"BAD_DATE"}:
             publication.commit(draft)
             raise DataQualityError(message)
         log.warning(message)
-    return sum(left_out for _, _, left_out in counts)
+    return counts.get["left_out"]
 
 
 def problems_per_file(quarantined: DataFrame) -> DataFrame:
