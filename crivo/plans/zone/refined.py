@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crivo.functions import labels
+from crivo.operators.tables import union_by_name
 from crivo.plans.weather.days import MEASURE_NAMES
 from crivo.plans.zone.datasets import APPOINTMENTS, CANCELLATIONS, WEATHER
 from crivo.sources.csv_files import ROW_INDEX, read_csv
@@ -27,20 +28,23 @@ def refined_days(
 ) -> DataFrame:
     """One row for each date that any dataset has. An appointment counts as it was last exported.
 
-    Each dataset is reduced to days before the join, so the join is as small as the calendar.
+    Visits and cancellations are counted by day together, so one join as small as the calendar is
+    enough.
     """
     visit = F.struct(F.to_date("APPOINTMENTDAY").alias("DATA"), F.col("NO-SHOW").alias("outcome"))
     latest = appointments.groupBy("APPOINTMENTID").agg(F.max_by(visit, ROW_INDEX).alias("visit"))
-    visits = latest.groupBy("visit.DATA").agg(
-        F.count("*").alias("appointment_count"),
-        F.count_if(F.col("visit.outcome") == "1").alias("no_shows"),
-        F.count_if(F.col("visit.outcome") == "0").alias("attended"),
+    visits = latest.select("visit.*").withColumn("is_visit", F.lit(True))
+    bookings = cancellations.select(F.col("BOOKING DATE").alias("DATA"))
+    events = union_by_name(visits, bookings.withColumn("is_visit", F.lit(False)))
+    counted = events.groupBy("DATA").agg(
+        F.count_if("is_visit").alias("appointment_count"),
+        F.count_if(F.col("outcome") == "1").alias("no_shows"),
+        F.count_if(F.col("outcome") == "0").alias("attended"),
+        F.count_if(~F.col("is_visit")).alias("cancellations"),
     )
-    bookings = cancellations.groupBy(F.col("BOOKING DATE").alias("DATA"))
-    cancelled = bookings.agg(F.count("*").alias("cancellations"))
 
-    day, counts = F.col("DATA"), visits.columns[1:]
-    days = weather.join(visits, "DATA", "full").join(cancelled, "DATA", "full")
+    day, counts = F.col("DATA"), ["appointment_count", "no_shows", "attended"]
+    days = weather.join(counted, "DATA", "full")
     return days.where(day.isNotNull()).fillna(0, [*counts, "cancellations"]).select(
         day,
         *MEASURE_NAMES,
